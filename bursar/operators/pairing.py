@@ -1,0 +1,122 @@
+"""Setting the two snapshots of each run side by side.
+
+Holdings are paired by asset. An asset with several holdings at an end is paired in all combinations, and an
+end at which it is absent counts as a gap and price of 0. `pair_totals` sums over those pairs without forming
+them. `pair_holdings` forms them, for the reports that list them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.numbers import or_zero, unsigned_zero
+from bursar.operators.runs import ENDS, at_end, change, compare_ends, of_runs
+from bursar.session import materialize
+
+LANE_SIZE = 64
+
+_MEASURES = ("price", "diff_native")
+
+
+def pair_holdings(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """One row per run and pair, with both ends' gap and price and the move of the gap at the later price.
+
+    `held_at` is `both`, `t` or `t_1`, and `snapshot_ts` is the time of the later holding. An asset with more
+    than `LANE_SIZE` holdings in an epoch is salted into lanes, so that no task forms all of its pairs.
+    """
+    holdings = materialize(of_runs(holdings, runs).select("epoch", "snapshot_ts", "asset", *_MEASURES))
+    crowded = holdings.groupBy("epoch", "asset").agg(F.ceil(F.count("*") / LANE_SIZE).alias("lanes")).where("lanes > 1")
+    lanes_per_run = at_end(crowded, runs, "t").drop("epoch")
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def side(end: str, lane: Column, extra: str) -> DataFrame:
+        rows = at_end(holdings, runs, end).join(lanes_per_run, ["run_id", "asset"], "left")
+        measures = (F.col(name).alias(f"{name}_{end}") for name in _MEASURES)
+        return rows.select("run_id", "asset", lane.alias("lane"), *measures, extra)
+
+    later = side("t", F.pmod(F.xxhash64("snapshot_ts", "price"), lanes), "snapshot_ts")
+    earlier = side("t_1", F.explode(F.sequence(F.lit(0), lanes - 1)), "lanes")
+    in_empty_lane = F.col("lanes").isNotNull() & F.col("price_t").isNull()
+    filled = {f"{name}_{end}": or_zero(f"{name}_{end}") for name in _MEASURES for end in ENDS}
+    if desk.carry_price:
+        filled["price_t"] = F.coalesce("price_t", "price_t_1")
+    held_at = F.when(F.col("price_t").isNull(), "t_1").when(F.col("price_t_1").isNull(), "t").otherwise("both")
+    move = change("diff_native")
+    return (
+        later.join(earlier, ["run_id", "asset", "lane"], "full")
+        .where(~in_empty_lane)
+        .withColumns({"held_at": held_at, **filled})
+        .withColumns({"delta_native": move, "delta_nominal": unsigned_zero(move * F.col("price_t"))})
+        .drop("lane", "lanes")
+    )
+
+
+def pair_totals(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """Per run and asset, sums over all its pairs, before FX conversion.
+
+    With gap d and price p at the later (1) and earlier (0) end, they are: `value_t` of d1*p1, split into
+    `long_value` and `short_value`; `value_t_1` of d0*p0; `lag_value` of d0*p1; `price_effect` of (p1-p0)*d0;
+    `position_effect` of (d1-d0)*p1; and `held_t` and `held_t_1` of the value of the units held. Every one of
+    them factors into sums over a single end, so the cost is linear in the number of holdings.
+    """
+    value = F.col("diff_native") * F.col("price")
+    amounts = {
+        "count": F.lit(1.0),
+        "gap": F.col("diff_native"),
+        "price": F.col("price"),
+        "value": value,
+        "long": F.greatest(value, F.lit(0.0)),
+        "short": F.least(value, F.lit(0.0)),
+        "held": F.col("current_nominal"),
+    }
+    # A holding is in one pair per holding of the other end, or in a single pair if there is none.
+    later_repeats, earlier_repeats = F.greatest("count_t_1", F.lit(1.0)), F.greatest("count_t", F.lit(1.0))
+    value_t, value_t_1 = F.col("value_t") * later_repeats, F.col("value_t_1") * earlier_repeats
+    carried = F.lit(desk.carry_price) & (F.col("count_t") == 0)
+    lag_value = F.when(carried, value_t_1).otherwise(F.col("gap_t_1") * F.col("price_t"))
+    # For a lone pair, subtracting before multiplying keeps the digits of a small move in a large position.
+    lone_pair = (later_repeats * earlier_repeats == 1) & ~carried
+    return compare_ends(holdings, runs, ["asset"], amounts).select(
+        "run_id",
+        "asset",
+        value_t.alias("value_t"),
+        value_t_1.alias("value_t_1"),
+        (F.col("long_t") * later_repeats).alias("long_value"),
+        (F.col("short_t") * later_repeats).alias("short_value"),
+        lag_value.alias("lag_value"),
+        F.when(lone_pair, change("price") * F.col("gap_t_1")).otherwise(lag_value - value_t_1).alias("price_effect"),
+        F.when(lone_pair, change("gap") * F.col("price_t")).otherwise(value_t - lag_value).alias("position_effect"),
+        (F.col("held_t") * later_repeats).alias("held_t"),
+        (F.col("held_t_1") * earlier_repeats).alias("held_t_1"),
+    )
+
+
+def entries_and_exits(holdings: DataFrame, positions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, the assets held at only one end, with the value at stake.
+
+    `only_unpriced` tells that the other end does have rows for the asset, all without a price or a time.
+    """
+    unpriced = positions.where(F.col("asset").isNotNull() & (F.col("price").isNull() | F.col("snapshot_ts").isNull()))
+    rows = holdings.unionByName(unpriced.select("epoch", "asset"), allowMissingColumns=True)
+    is_holding = F.col("price").isNotNull()
+    amounts = {
+        "count": is_holding.cast("double"),
+        "unpriced": (~is_holding).cast("double"),
+        "held": F.col("current_nominal"),
+        "value": F.col("diff_native") * F.col("price"),
+    }
+    entered = F.col("count_t") > 0
+    return (
+        compare_ends(rows, runs, ["asset"], amounts)
+        .where(entered != (F.col("count_t_1") > 0))
+        .select(
+            "run_id",
+            "asset",
+            F.when(entered, "entered").otherwise("left").alias("direction"),
+            (F.col("held_t") + F.col("held_t_1")).alias("held_value"),
+            (F.col("value_t") + F.col("value_t_1")).alias("gap_value"),
+            (F.when(entered, F.col("unpriced_t_1")).otherwise(F.col("unpriced_t")) > 0).alias("only_unpriced"),
+        )
+    )
