@@ -17,16 +17,22 @@ from bursar.sources.schemas import HISTORY, conform
 from bursar.sources.stored import SnapshotTable
 
 
+def current_history(books: Books, location: str, before: str | None = None) -> DataFrame:
+    """The wide history stored at `location`, or `books.history` while nothing is stored there."""
+    store = SnapshotTable(books.spark, location)
+    return store.read(before) if store.exists(before) else books.history
+
+
 def update_history(books: Books, location: str) -> DataFrame:
     """Apply the requested runs to the wide history stored at `location`, and return it as stored.
 
-    The store starts from `books.history`. A second pass of the same runs would accept assets that only the
-    first pass made known, so the change is labelled by its runs and a restart redoes it from the same base.
+    A second pass of the same runs would accept assets that only the first pass made known. The change is
+    therefore labelled by its runs, and a restart redoes it from the same base.
     """
-    store, runs = SnapshotTable(books.spark, location), books.dated_requests
+    runs = books.dated_requests
     label = f"runs {runs.agg(F.bit_xor(F.xxhash64('run_id', 'epoch_t'))).first()[0]}"
-    current = store.read(before=label) if store.exists(before=label) else books.history
-    return store.replace(upsert_history(current, books.holdings, runs, books.desk), label)
+    updated = upsert_history(current_history(books, location, before=label), books.holdings, runs, books.desk)
+    return SnapshotTable(books.spark, location).replace(updated, label)
 
 
 def import_history(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.books import Books
@@ -16,13 +16,18 @@ from bursar.session import materialize
 from bursar.sources.stored import EpochTable
 
 
+def reconciled_table(spark: SparkSession, output: str) -> EpochTable:
+    """The stored holdings under `output`."""
+    return EpochTable(spark, f"{output}/reconciled")
+
+
 def store_reconciled(books: Books, output: str, epochs: Sequence[int] | None = None) -> DataFrame:
     """Reconcile and correct the given epochs, by default all, into `<output>/reconciled`. Other epochs stay.
 
     The table keeps each `computed_gap` next to the corrected one. Returns the whole table.
     """
     positions = books.positions if epochs is None else books.positions.where(F.col("epoch").isin(list(epochs)))
-    table = _table(books, output)
+    table = reconciled_table(books.spark, output)
     table.replace_epochs(apply_corrections(_computed(positions), books.corrections, books.desk), epochs or ())
     return table.read()
 
@@ -33,7 +38,7 @@ def restate(books: Books, output: str) -> DataFrame:
     Only epochs that have corrections are rewritten. Also writes the `correction_trail`, which it returns, and
     the `unmatched_corrections`.
     """
-    table, corrections = _table(books, output), books.corrections
+    table, corrections = reconciled_table(books.spark, output), books.corrections
     if table.exists():
         touched = restrict(table.read(), "epoch", corrections.select("epoch").distinct())
         computed = touched.withColumn("diff_native", F.col("computed_gap")).drop("comments")
@@ -48,9 +53,5 @@ def restate(books: Books, output: str) -> DataFrame:
     return trail
 
 
-def _table(books: Books, output: str) -> EpochTable:
-    return EpochTable(books.spark, f"{output}/reconciled")
-
-
 def _computed(positions: DataFrame) -> DataFrame:
     return reconcile_assets(positions).withColumn("computed_gap", F.col("diff_native"))

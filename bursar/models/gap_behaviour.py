@@ -123,7 +123,7 @@ def gap_clusters(wide: DataFrame, groups: int = 4) -> DataFrame:
         .repartition(_GRID_PARTITIONS, *FEATURES)
         .sortWithinPartitions(*FEATURES)
     )
-    if cells.isEmpty():
+    if cells.count() < 2:
         return features.withColumn("cluster_id", F.lit(0))
     kmeans = KMeans(k=groups, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=0.0005, seed=_SEED)
     return kmeans.fit(assembler.transform(cells)).transform(assembler.transform(features)).drop("features")
