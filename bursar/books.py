@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.operators import breaks, flows, holdings, inventory, levels, pairing, runs, trading
-from bursar.plans.small import pin
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
 from bursar.sources.tables import Tables
 
@@ -71,7 +70,7 @@ class Books:
     @cached_property
     def requests(self) -> DataFrame:
         """The pairs of epochs to compare."""
-        return pin(self.tables.read("recon_runs"))
+        return self.tables.read("recon_runs")
 
     @cached_property
     def dated_requests(self) -> DataFrame:

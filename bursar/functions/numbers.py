@@ -19,7 +19,7 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number, or null. Stricter than a cast, which accepts `7.5d` and hexadecimal."""
-    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double"))
+    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bursar.functions.nulls import present
+
 BUY = "BUY"
 SELL = "SELL"
 DELETE = "D"
@@ -12,12 +14,12 @@ DELETE = "D"
 
 def is_open() -> Column:
     """The quote has been accepted but not executed."""
-    return F.col("accepted_at").isNotNull() & F.col("executed_at").isNull()
+    return present("accepted_at") & F.col("executed_at").isNull()
 
 
 def is_executed() -> Column:
     """The quote has been both accepted and executed."""
-    return F.col("accepted_at").isNotNull() & F.col("executed_at").isNotNull()
+    return present("accepted_at", "executed_at")
 
 
 def on_side(side: str, amount: str) -> Column:
@@ -33,4 +35,4 @@ def signed(amount: Column | str) -> Column:
 
 def is_usable_tick() -> Column:
     """The tick has a market time and a positive price. Never null."""
-    return F.col("tick_at").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0)
+    return present("tick_at", "price") & (F.col("price") > 0)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bursar.books import Books
-from bursar.jobs.output import together, write_report
+from bursar.jobs.output import write_report
 from bursar.operators import feeds
 from bursar.plans.small import restrict
+from bursar.session import together
 from bursar.sources.stored import EpochTable, UpsertTable
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from bursar.books import Books
 from bursar.functions.times import MARK_MINUTES, day_of, midnight, time_literal
-from bursar.jobs.output import together, write_report
+from bursar.jobs.output import write_report
 from bursar.operators import inventory
 from bursar.operators.exposure import inventory_at_marks
-from bursar.session import materialize
+from bursar.session import materialize, together
 from bursar.sources.csv_files import read_csv, write_csv
 from bursar.sources.logs import PassLog
 from bursar.sources.schemas import SCHEMAS

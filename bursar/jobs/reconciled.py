@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.books import Books
-from bursar.jobs.output import together, write_report
+from bursar.jobs.output import write_report
 from bursar.operators.corrections import apply_corrections, correction_trail, unmatched_corrections
 from bursar.operators.holdings import reconcile_assets
 from bursar.plans.small import restrict
-from bursar.session import materialize
+from bursar.session import materialize, together
 from bursar.sources.stored import EpochTable
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from bursar.books import Books
 from bursar.jobs.history import update_history
-from bursar.jobs.output import together, write_report
+from bursar.jobs.output import write_report
 from bursar.operators import attribution, breaks, flows, income
 from bursar.operators.corrections import corrections_audit
 from bursar.operators.history import recent_history
 from bursar.operators.runs import of_runs
-from bursar.session import materialize
+from bursar.session import materialize, together
 
 
 def reconcile(books: Books, output: str, history: str | None = None) -> dict[str, DataFrame]:

@@ -2,94 +2,114 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero
+from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import rank_largest_first
 from bursar.session import materialize
 
 # An account's habits start from this many movements that follow the habits of the whole desk.
 PRIOR_MOVEMENTS = 5
 HOURS_PER_BAND = 3
+# A movement of this score is about 150 times less likely than a typical one.
+REVIEW_SCORE = 5.0
 
 _MIN_VARIANCE = 0.05
-_ASPECTS = ("amount", "asset", "hour")
+_KIND = ["account", "asset", "sub_type"]
 
 
-def anomaly_scores(ledger: DataFrame, positions: DataFrame) -> DataFrame:
-    """Every movement with a surprise for its amount, asset and hour, their sum `score`, and its `review_rank`.
+def anomaly_scores(ledger: DataFrame, positions: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
+    """Every movement with a surprise for its amount, asset and hour, their sum `score` and the main `reason`.
 
     A surprise is how much less likely the movement is than a typical one of its account, in natural log units.
     Each movement is judged against the account's other movements, so an outlier cannot vouch for itself.
     Amounts are compared by value, at the asset's mean snapshot price, among movements of the same type.
-    `reason` names the aspect that contributes most.
+    Movements that reach `review_score` get a `review_rank`, with the most unusual first.
     """
-    prices = positions.where(F.col("price") > 0).groupBy("asset").agg(F.avg("price").alias("price"))
-    shown = ["mutation_id", "booked_at", "account", "asset", "sub_type", "quantity"]
-    movements = materialize(
-        ledger.join(prices, "asset", "left").select(
-            *shown,
-            (F.abs("quantity").cast("double") * F.col("price")).alias("value"),
-            F.floor(F.hour("booked_at") / HOURS_PER_BAND).alias("hour"),
-        )
+    movements = ledger.select("mutation_id", "booked_at", *_KIND, "quantity")
+    surprises = {
+        "amount": _amount_surprise(),
+        "asset": F.col("asset_surprise"),
+        "hour": F.try_element_at("hour_surprises", _hour_band()),
+    }
+    shown = {f"{aspect}_surprise": F.rint(or_zero(value) * 1e4) / 1e4 for aspect, value in surprises.items()}
+    largest = F.greatest(*shown)
+    reason = F.coalesce(*(F.when(F.col(f"{aspect}_surprise") == largest, aspect) for aspect in surprises))
+    scored = materialize(
+        join_lookup(movements, learn_habits(ledger, positions), _KIND)
+        .withColumn("value", _units() * F.col("price"))
+        .withColumns(shown)
+        .select(*movements.columns, "value", *shown)
+        .withColumns({"score": sum(map(F.col, shown)), "reason": F.when(largest > 0, reason)})
+    )
+    unusual = F.col("score") >= review_score
+    ranked = rank_largest_first(scored.where(unusual), [], F.col("score"), "review_rank")
+    return ranked.unionByName(scored.where(~unusual), allowMissingColumns=True)
+
+
+def learn_habits(ledger: DataFrame, positions: DataFrame) -> DataFrame:
+    """One row per account, asset and type with all that scoring needs, so that the ledger is joined only once."""
+    prices = positions.where(present("asset") & (F.col("price") > 0)).groupBy("asset").agg(F.avg("price").alias("price"))
+    size = F.log(_units())
+    kinds = ledger.groupBy(*_KIND).agg(
+        F.count("*").alias("uses"), F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
+    )
+    kinds = materialize(join_lookup(kinds, prices, ["asset"]))
+    assets = _surprises(kinds, "asset").withColumnRenamed("surprise", "asset_surprise")
+    hours = (
+        _surprises(ledger.withColumns({"hour": _hour_band(), "uses": F.lit(1)}), "hour")
+        .groupBy("account")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "surprise"))).alias("hour_surprises"))
     )
-    scored = _with_amount_surprise(movements)
-    for aspect in ("asset", "hour"):
-        scored = scored.join(_category_surprise(movements, aspect), ["account", aspect], "left")
-    surprises = {f"{aspect}_surprise": F.round(or_zero(f"{aspect}_surprise"), 4) for aspect in _ASPECTS}
-    strongest = F.greatest(*(F.struct(F.col(f"{a}_surprise").alias("size"), F.lit(a).alias("aspect")) for a in _ASPECTS))
-    summed = scored.withColumns(surprises).select(
-        *shown,
-        "value",
-        *surprises,
-        F.round(sum(map(F.col, surprises)), 4).alias("score"),
-        F.when(strongest["size"] > 0, strongest["aspect"]).alias("reason"),
+    per_type = join_lookup(_amount_habits(kinds), hours, ["account"])
+    habits = join_lookup(kinds.select(*_KIND, "price"), assets, ["account", "asset"])
+    return join_lookup(habits, per_type, ["account", "sub_type"])
+
+
+def _amount_habits(kinds: DataFrame) -> DataFrame:
+    """Per account and type, the count, sum and squares of the log values, and the desk's mean and variance."""
+    n, log_units, log_price = F.col("n"), F.col("sum"), F.log("price")
+    per_account = kinds.groupBy("account", "sub_type").agg(
+        F.sum(F.when(present("price"), n)).alias("n"),
+        F.sum(log_units + n * log_price).alias("sum"),
+        F.sum(F.col("squares") + 2 * log_units * log_price + n * log_price * log_price).alias("squares"),
     )
-    return rank_largest_first(summed, [], F.col("score"), "review_rank")
+    mean, mean_square = (F.try_divide(F.sum(name), F.sum(n)) for name in ("sum", "squares"))
+    desk = per_account.groupBy("sub_type").agg(mean.alias("desk_mean"), (mean_square - mean * mean).alias("desk_variance"))
+    return join_lookup(per_account, desk, ["sub_type"])
 
 
-def _with_amount_surprise(movements: DataFrame) -> DataFrame:
+def _amount_surprise() -> Column:
     """Half the squared z-score of the log value, beyond the half that a typical movement has."""
     size = F.log("value")
-    per_account = movements.groupBy("account", "sub_type").agg(
-        F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
-    )
-    desk_mean = F.try_divide(F.sum("sum"), F.sum("n"))
-    per_type = per_account.groupBy("sub_type").agg(
-        desk_mean.alias("desk_mean"),
-        (F.try_divide(F.sum("squares"), F.sum("n")) - desk_mean * desk_mean).alias("desk_variance"),
-    )
     others, others_sum = F.col("n") - 1, F.col("sum") - size
     others_scatter = F.col("squares") - size * size - or_zero(F.try_divide(others_sum * others_sum, others))
     mean = (others_sum + F.col("desk_mean")) / (others + 1)
     variance = (others_scatter + PRIOR_MOVEMENTS * F.col("desk_variance")) / (others + PRIOR_MOVEMENTS)
-    squared_z = F.when(size.isNotNull(), (size - mean) ** 2 / F.greatest(variance, F.lit(_MIN_VARIANCE)))
-    habits = _join_with_nulls(per_account, per_type, ["sub_type"])
-    return _join_with_nulls(movements, habits, ["account", "sub_type"]).select(
-        *movements.columns, F.greatest((squared_z - 1) / 2, F.lit(0.0)).alias("amount_surprise")
-    )
+    return F.greatest(((size - mean) ** 2 / F.greatest(variance, F.lit(_MIN_VARIANCE)) - 1) / 2, F.lit(0.0))
 
 
-def _category_surprise(movements: DataFrame, aspect: str) -> DataFrame:
+def _surprises(rows: DataFrame, aspect: str) -> DataFrame:
     """Per account and value of `aspect`, how far its information content exceeds the account's average."""
-    counts = movements.select("account", aspect).dropna().groupBy("account", aspect).agg(F.count("*").alias("uses"))
-    per_value = counts.groupBy(aspect).agg(F.sum("uses").alias("desk_uses"))
-    entropy = F.log(F.sum("uses")) - F.sum(F.col("uses") * F.log("uses")) / F.sum("uses")
-    per_account = counts.groupBy("account").agg(F.sum("uses").alias("account_uses"), entropy.alias("entropy"))
-    desk_share = F.col("desk_uses") / counts.agg(F.sum("uses")).scalar()
-    chance = (F.col("uses") - 1 + PRIOR_MOVEMENTS * desk_share) / (F.col("account_uses") - 1 + PRIOR_MOVEMENTS)
+    uses = F.col("uses")
+    counts = materialize(rows.where(present("account", aspect)).groupBy("account", aspect).agg(F.sum(uses).alias("uses")))
+    per_value = counts.groupBy(aspect).agg(F.sum(uses).alias("desk_uses"))
+    entropy = F.log(F.sum(uses)) - F.sum(uses * F.log(uses)) / F.sum(uses)
+    per_account = counts.groupBy("account").agg((F.sum(uses) - 1).alias("others"), entropy.alias("entropy"))
+    desk_share, evidence = F.col("desk_uses") / counts.agg(F.sum(uses)).scalar(), F.col("others") + PRIOR_MOVEMENTS
+    chance = (uses - 1 + PRIOR_MOVEMENTS * desk_share) / evidence
     # An account with hardly any history has no habits to break.
-    confidence = (F.col("account_uses") - 1) / (F.col("account_uses") - 1 + PRIOR_MOVEMENTS)
-    surprise = confidence * F.greatest(-F.log(chance) - F.col("entropy"), F.lit(0.0))
-    joined = counts.join(per_value, aspect).join(per_account, "account")
-    return joined.select("account", aspect, surprise.alias(f"{aspect}_surprise"))
+    surprise = F.col("others") / evidence * F.greatest(-F.log(chance) - F.col("entropy"), F.lit(0.0))
+    joined = join_lookup(join_lookup(counts, per_value, [aspect]), per_account, ["account"])
+    return joined.select("account", aspect, surprise.alias("surprise"))
+
+
+def _units() -> Column:
+    return F.abs(F.col("quantity").cast("double"))
 
 
-def _join_with_nulls(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which null is a key like any other."""
-    renamed = {key: f"_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
+def _hour_band() -> Column:
+    return F.floor(F.hour("booked_at") / HOURS_PER_BAND)

@@ -6,6 +6,7 @@ An asset's history is one row, so its series is an array no longer than the tabl
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.numbers import denoise
 from bursar.operators.history import history_cells, tidy_history, to_long
-from bursar.session import materialize
+from bursar.session import materialize, together
 from bursar.sources.schemas import history_dates
 
 FEATURES = ("activity", "drift", "jumpiness")
@@ -22,7 +23,7 @@ GRID_STEPS = 64
 
 _NOISE = 0.000001
 _GRID_PARTITIONS = 4
-_SEED = 7
+_STARTS = 5
 
 
 def drift_fit(wide: DataFrame, min_points: int = 5) -> DataFrame:
@@ -114,6 +115,7 @@ def gap_clusters(wide: DataFrame, groups: int = 4) -> DataFrame:
 
     The centres are fitted to a weighted grid of at most 65^3 cells instead of to the assets. That makes the
     iterations independent of the number of assets, and the result independent of how they were partitioned.
+    A single start can settle in a poor optimum, so the tightest of several is kept.
     """
     features = materialize(gap_features(wide))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -125,8 +127,11 @@ def gap_clusters(wide: DataFrame, groups: int = 4) -> DataFrame:
     )
     if cells.count() < 2:
         return features.withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(k=groups, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=0.0005, seed=_SEED)
-    return kmeans.fit(assembler.transform(cells)).transform(assembler.transform(features)).drop("features")
+    kmeans = partial(KMeans, k=groups, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=0.0005)
+    points = assembler.transform(cells)
+    fits = together(wide.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(_STARTS)))
+    tightest = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
+    return tightest.transform(assembler.transform(features)).drop("features")
 
 
 def _sum(values: Column, term: Callable[[Column], Column]) -> Column:

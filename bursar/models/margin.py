@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero
 from bursar.operators.income import traded_volume_estimate
 from bursar.operators.runs import change, compare_ends
@@ -21,7 +22,7 @@ def margin_fit(
     surpluses = compare_ends(trading, runs, ["asset"], {"surplus": F.col("nominal_difference")})
     volume, income, rate = F.col("volume"), or_zero(change("surplus")), F.col("margin_rate")
     return (
-        volumes.where(F.col("asset").isNotNull() & (volume > 0))
+        volumes.where(present("asset") & (volume > 0))
         .join(surpluses, ["run_id", "asset"], "left")
         .groupBy("asset")
         .agg(

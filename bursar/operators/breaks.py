@@ -11,8 +11,10 @@ from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
 from bursar.functions.numbers import or_zero, total, unsigned_zero
 from bursar.operators.runs import at_end, change, of_runs, run_ends, totals_per_end
+from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import rank_largest_first
-from bursar.plans.small import broadcast_if_small
+from bursar.plans.small import broadcast_if_small, pin
+from bursar.session import materialize
 
 SWEEP_THRESHOLDS = (500, 1000, 2000, 5000, 10000)
 
@@ -24,7 +26,7 @@ def delta_breaks(pairs: DataFrame, threshold: float) -> DataFrame:
 
 def rank_breaks(breaks: DataFrame, amount: str) -> DataFrame:
     """Add each row's `break_rank` in its run by the magnitude of `amount`. Ties share a rank."""
-    return rank_largest_first(breaks, ["run_id"], F.abs(amount), "break_rank")
+    return rank_largest_first(materialize(breaks), ["run_id"], F.abs(amount), "break_rank")
 
 
 def threshold_breaks(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -46,8 +48,7 @@ def net_of_flows(pairs: DataFrame, flows: DataFrame, desk: Desk = DEFAULT_DESK)
     known = flows.select("run_id", "asset", F.col("flow_native").alias("in_out_flow"))
     rest = F.col("delta_native") - F.col("in_out_flow")
     return (
-        pairs.where(~is_stable(desk))
-        .join(known, ["run_id", "asset"], "left")
+        join_lookup(pairs.where(~is_stable(desk)), known, ["run_id", "asset"])
         .withColumn("in_out_flow", or_zero("in_out_flow"))
         .withColumns({"breaks_native": rest, "breaks_nominal": unsigned_zero(rest * F.col("price_t"))})
     )
@@ -143,9 +144,9 @@ def breaking_assets(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_D
 
 def account_drilldown(assets: DataFrame, positions: DataFrame, runs: DataFrame) -> DataFrame:
     """For each `(run_id, asset)` of `assets`, the accounts whose own raw gap moved, and their share of the moves."""
-    ends = assets.select("run_id", "asset").join(run_ends(broadcast_if_small(runs)), "run_id")
+    ends = pin(materialize(assets.select("run_id", "asset").join(run_ends(broadcast_if_small(runs)), "run_id")))
     own_gap = or_zero("current_quantity") - or_zero("global_desired_quantity")
-    moves = (
+    moves = materialize(
         of_runs(positions, runs)
         .join(ends, ["epoch", "asset"])
         .groupBy("run_id", "asset", "account")
@@ -155,7 +156,7 @@ def account_drilldown(assets: DataFrame, positions: DataFrame, runs: DataFrame)
     )
     gross = moves.groupBy("run_id", "asset").agg(F.sum(F.abs("change_native")).alias("gross"))
     share = F.abs("change_native") / F.col("gross")
-    return moves.join(gross, ["run_id", "asset"]).select(*moves.columns, share.alias("share"))
+    return join_lookup(moves, gross, ["run_id", "asset"]).select(*moves.columns, share.alias("share"))
 
 
 def _exceeds(amount: str, threshold: float | Column) -> Column:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.numbers import unsigned_zero
+from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import Ordering
+from bursar.plans.small import broadcast_if_small
 
 CORRECTION_KEY = ["epoch", "asset"]
 
 
 def overrides_in_force(corrections: DataFrame) -> DataFrame:
     """Per epoch and asset, the newest non-null value of every column, each column on its own."""
-    named = corrections.withColumnRenamed("difference_native", "diff_native")
+    named = corrections.where(present(*CORRECTION_KEY)).withColumnRenamed("difference_native", "diff_native")
     columns = [name for name in named.columns if name not in ("correction_id", *CORRECTION_KEY)]
     return named.groupBy(*CORRECTION_KEY).agg(
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("correction_id"))).alias(name) for name in columns)
@@ -30,7 +33,7 @@ def apply_corrections(holdings: DataFrame, corrections: DataFrame, desk: Desk =
     overrides = overrides_in_force(corrections)
     names = {name: f"_corrected_{name}" for name in overrides.columns if name not in CORRECTION_KEY}
     values = {name: F.coalesce(new, name) if name in holdings.columns else F.col(new) for name, new in names.items()}
-    joined = holdings.join(overrides.withColumnsRenamed(names), CORRECTION_KEY, "left")
+    joined = join_lookup(holdings, overrides.withColumnsRenamed(names), CORRECTION_KEY)
     corrected = joined.withColumns(values).select(*dict.fromkeys([*holdings.columns, *names]))
     if desk.recompute_nominal:
         return corrected.withColumn("diff_nominal", unsigned_zero(F.col("diff_native") * F.col("price")))
@@ -40,14 +43,14 @@ def apply_corrections(holdings: DataFrame, corrections: DataFrame, desk: Desk =
 def corrections_audit(corrections: DataFrame, requests: DataFrame) -> DataFrame:
     """Per requested run, every correction to either of its epochs, whether or not it is in force."""
     epochs = requests.select("run_id", F.explode(F.array_distinct(F.array("epoch_t", "epoch_t_1"))).alias("epoch"))
-    return corrections.join(epochs, "epoch").select(
+    return corrections.join(broadcast_if_small(epochs), "epoch").select(
         "run_id", "correction_id", "epoch", "asset", F.col("difference_native").alias("diff_native"), "comments"
     )
 
 
 def unmatched_corrections(corrections: DataFrame, holdings: DataFrame) -> DataFrame:
     """The corrections whose epoch and asset have no holding, and which therefore do nothing."""
-    return corrections.join(holdings, CORRECTION_KEY, "left_anti").select(*corrections.columns)
+    return join_lookup(corrections, holdings.select(*CORRECTION_KEY).distinct(), CORRECTION_KEY, "left_anti")
 
 
 def correction_trail(holdings: DataFrame, corrections: DataFrame) -> DataFrame:

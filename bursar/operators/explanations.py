@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.assets import is_stable
+from bursar.functions.nulls import present
 from bursar.functions.times import midnight
 from bursar.operators.breaks import unexplained
 from bursar.operators.flows import REPORTING_LAG, daily_net_flows
 from bursar.operators.runs import during_runs
+from bursar.plans.joins import join_lookup
 from bursar.plans.latest import latest_per_key
 from bursar.plans.ordered import Ordering
 from bursar.session import materialize
@@ -39,38 +42,50 @@ def explain_breaks(
 
     Suspects fit if they leave at most `tolerance` of the break, and no more than the threshold. One suspect is
     preferred to two, and then the closer fit. The result has a row per proposed suspect, and a single row with
-    `items` 0 for a break that nothing fits. The more `suspects` a break has, the likelier a fit is chance.
+    `items` 0 for a break that nothing fits. The more `records` lie nearby, the likelier a fit is chance.
     """
     sized = unexplained(candidates, desk).select(
         *_BREAK, "breaks_native", "breaks_nominal", "price_t", F.abs("breaks_nominal").alias("size")
     )
     breaks = materialize(latest_per_key(sized, _BREAK, ["size"]))
-    suspects = _ledger_suspects(ledger, runs, margin).unionByName(_reward_suspects(rewards, runs, margin, desk))
-    proposals = _proposals(suspects.join(breaks, _BREAK))
+    crypto = ~is_stable(desk)
+    records = _movements(ledger.where(crypto), runs, margin).union(_rewards(rewards.where(crypto), runs, margin, desk))
+    nearby = materialize(join_lookup(records, breaks, _BREAK, "inner"))
+    largest = F.max(F.greatest(F.abs("amount"), F.abs("erased")) / F.abs("breaks_native"))
+    reach = nearby.groupBy(*_BREAK).agg(F.count("*").alias("records"), largest.alias("largest_share"))
+    # One of any two suspects that fit accounts for about half the break, which rules out most searches.
+    least_share = 0.5 - tolerance
+    searched = join_lookup(nearby, reach.where(F.col("largest_share") >= least_share), _BREAK, "left_semi")
 
     explained = F.aggregate("proposal", F.lit(0.0), lambda amount, suspect: amount + suspect["effect_native"])
     residual = (F.col("breaks_native") - explained) * F.col("price_t")
-    fits = F.abs(residual) <= F.least(F.col("size") * tolerance, F.lit(desk.break_threshold))
     merit = F.struct(F.size("proposal").alias("items"), F.abs(residual), residual.alias("residual"), "proposal")
-    best = proposals.groupBy(*_BREAK).agg(
-        F.count_if(F.size("proposal") == 1).alias("suspects"), F.min(F.when(fits, merit)).alias("best")
+    best = (
+        _proposals(_suspects(searched), least_share)
+        .where(F.abs(residual) <= F.least(F.col("size") * tolerance, F.lit(desk.break_threshold)))
+        .groupBy(*_BREAK)
+        .agg(F.min(merit).alias("best"))
     )
-    return breaks.join(best, _BREAK, "left").select(
-        *_BREAK,
-        "breaks_native",
-        "breaks_nominal",
-        F.coalesce("suspects", F.lit(0)).alias("suspects"),
-        F.coalesce("best.items", F.lit(0)).alias("items"),
-        F.coalesce("best.residual", "breaks_nominal").alias("residual_nominal"),
-        F.inline_outer("best.proposal"),
+    return (
+        breaks.join(reach, _BREAK, "left")
+        .join(best, _BREAK, "left")
+        .select(
+            *_BREAK,
+            "breaks_native",
+            "breaks_nominal",
+            F.coalesce("records", F.lit(0)).alias("records"),
+            F.coalesce("best.items", F.lit(0)).alias("items"),
+            F.coalesce("best.residual", "breaks_nominal").alias("residual_nominal"),
+            F.inline_outer("best.proposal"),
+        )
     )
 
 
-def _proposals(suspects: DataFrame) -> DataFrame:
-    """Every suspect alone, and with each of the two suspects nearest to the rest of its break.
+def _proposals(suspects: DataFrame, least_share: float) -> DataFrame:
+    """Every suspect with `least_share` of its break: alone, and with the two suspects nearest to the rest.
 
-    The best pair is always among these. Each suspect is sorted in once at its own effect and once at the effect
-    that it still needs, where it meets its neighbours, so the search costs a sort and not all pairs.
+    The best pair is always among these. Such a suspect is sorted in a second time at the effect that it still
+    needs, where it meets its neighbours, so the search costs a sort and not all pairs.
     """
     effect = F.col("suspect.effect_native")
     places = F.array(
@@ -79,7 +94,8 @@ def _proposals(suspects: DataFrame) -> DataFrame:
     )
     by_effect = Ordering(_BREAK, ["at", "asks", "suspect"])
     offered = F.when(~F.col("asks"), F.col("suspect"))
-    line = by_effect.split(suspects.select("*", F.inline(places)))
+    is_large = effect / F.col("breaks_native") >= least_share
+    line = by_effect.split(suspects.select("*", F.inline(places)).where(~F.col("asks") | is_large))
     line = by_effect.reversed().previous(by_effect.previous(line, {"below": offered}), {"above": offered})
 
     def with_partner(name: str) -> Column:
@@ -92,33 +108,44 @@ def _proposals(suspects: DataFrame) -> DataFrame:
     return line.where("asks").withColumn("proposal", F.explode(options))
 
 
-def _ledger_suspects(ledger: DataFrame, runs: DataFrame, margin: timedelta) -> DataFrame:
-    booked_at, quantity = F.col("booked_at"), F.col("quantity").cast("double")
-    nearby = during_runs(ledger, booked_at, runs, before=margin, after=margin)
-    inside = (booked_at > F.col("time_t_1")) & (booked_at <= F.col("time_t"))
-    return _suspects(nearby, "ledger", F.col("mutation_id"), booked_at, _effects(inside, quantity))
-
-
-def _reward_suspects(rewards: DataFrame, runs: DataFrame, margin: timedelta, desk: Desk) -> DataFrame:
-    dated_at = midnight(F.col("flow_date"))
-    nearby = during_runs(daily_net_flows(rewards, desk), dated_at, runs, before=margin, after=REPORTING_LAG + margin)
-    inside = dated_at.between(F.col("time_t_1"), F.col("time_t") + REPORTING_LAG)
-    effects = {**_effects(inside, F.col("flow_native")), "blank_amount": F.when(inside, F.col("erased_native"))}
-    return _suspects(nearby, "reward", F.lit(None).cast("bigint"), dated_at, effects)
+def _suspects(records: DataFrame) -> DataFrame:
+    """Each record once per cause, with how far it would have moved the gap under that cause."""
+    inside, amount = F.col("inside"), F.col("amount")
+    effects = {
+        "lost": F.when(inside, -amount),
+        "repeated": F.when(inside, amount),
+        "late": F.when(~inside, amount),
+        "blank_amount": F.when(inside, F.col("erased")),
+    }
+    causes = (
+        F.struct("source", "mutation_id", "recorded_at", F.lit(cause).alias("cause"), effect.alias("effect_native"))
+        for cause, effect in effects.items()
+    )
+    suspects = records.select(*_BREAK, "breaks_native", "price_t", "size", F.explode(F.array(*causes)).alias("suspect"))
+    return suspects.where(F.col("suspect.effect_native") != 0)
 
 
-def _effects(inside: Column, amount: Column) -> dict[str, Column]:
-    """How far a record of `amount` would have moved the gap under each cause."""
-    return {"lost": F.when(inside, -amount), "repeated": F.when(inside, amount), "late": F.when(~inside, amount)}
+def _movements(ledger: DataFrame, runs: DataFrame, margin: timedelta) -> DataFrame:
+    booked_at = F.col("booked_at")
+    return during_runs(ledger.where(present("quantity")), booked_at, runs, before=margin, after=margin).select(
+        *_BREAK,
+        F.lit("ledger").alias("source"),
+        "mutation_id",
+        booked_at.alias("recorded_at"),
+        ((booked_at > F.col("time_t_1")) & (booked_at <= F.col("time_t"))).alias("inside"),
+        F.col("quantity").cast("double").alias("amount"),
+        F.lit(0.0).alias("erased"),
+    )
 
 
-def _suspects(
-    records: DataFrame, source: str, mutation_id: Column, recorded_at: Column, effects: dict[str, Column]
-) -> DataFrame:
-    identity = (F.lit(source).alias("source"), mutation_id.alias("mutation_id"), recorded_at.alias("recorded_at"))
-    causes = (
-        F.struct(*identity, F.lit(cause).alias("cause"), effect.alias("effect_native"))
-        for cause, effect in effects.items()
+def _rewards(rewards: DataFrame, runs: DataFrame, margin: timedelta, desk: Desk) -> DataFrame:
+    days, dated_at = daily_net_flows(rewards, desk), midnight(F.col("flow_date"))
+    return during_runs(days, dated_at, runs, before=margin, after=REPORTING_LAG + margin).select(
+        *_BREAK,
+        F.lit("reward").alias("source"),
+        F.lit(None).alias("mutation_id"),
+        dated_at.alias("recorded_at"),
+        dated_at.between(F.col("time_t_1"), F.col("time_t") + REPORTING_LAG).alias("inside"),
+        F.col("flow_native").alias("amount"),
+        F.col("erased_native").alias("erased"),
     )
-    suspects = records.select(*_BREAK, F.explode(F.array(*causes)).alias("suspect"))
-    return suspects.where(F.col("suspect.effect_native") != 0)

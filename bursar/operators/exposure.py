@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import market_pair
+from bursar.functions.nulls import present
 from bursar.functions.numbers import ExactAmount, or_zero
 from bursar.functions.quotes import is_usable_tick, signed
 from bursar.functions.times import mark_at_or_after
@@ -46,7 +47,7 @@ def inventory_at_marks(quotes: DataFrame, ticks: DataFrame, desk: Desk = DEFAULT
         steps.withColumn("pair", market_pair(F.col("ticker"), desk))
         .unionByName(marks.select("pair", "at", "price"), allowMissingColumns=True)
         .withColumns({**running, "price": F.last("price", ignorenulls=True).over(so_far)})
-        .where(F.col("ticker").isNotNull())
+        .where(present("ticker"))
         .select(
             "ticker",
             F.col("at").alias("logged_at"),
@@ -79,14 +80,14 @@ def delta_limit_breaches(quotes: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFr
 def _steps(quotes: DataFrame, opens: Column, closes: Column, amounts: Mapping[str, Column]) -> DataFrame:
     """Per ticker and moment `at`, the amounts of the quotes that open then minus those of the ones that close."""
     spans = (
-        quotes.where(F.col("base_asset").isNotNull() & F.col("accepted_at").isNotNull())
+        quotes.where(present("base_asset", "accepted_at"))
         .withColumns({"opens": opens, "closes": closes, **amounts})
         .where(F.col("closes").isNull() | (F.col("closes") > F.col("opens")))
     )
     edges = (F.struct(F.col(edge).alias("at"), F.lit(sign).alias("sign")) for edge, sign in (("opens", 1), ("closes", -1)))
     return (
         spans.select(F.col("base_asset").alias("ticker"), F.inline(F.array(*edges)), *amounts)
-        .where(F.col("at").isNotNull())
+        .where(present("at"))
         .groupBy("ticker", "at")
         .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in amounts))
     )

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bursar.functions.nulls import present
 from bursar.functions.numbers import parse_number
 from bursar.functions.quotes import DELETE
+from bursar.plans.joins import join_lookup
 from bursar.plans.latest import latest_per_key
+from bursar.session import materialize
 from bursar.sources.schemas import POSITION_MEASURES, SCHEMAS
 
 RECONCILED_MEASURES = tuple(name for name in POSITION_MEASURES if name != "nominal_pending")
@@ -26,14 +31,16 @@ def parse_feed(feed: DataFrame, measures: Sequence[str] = POSITION_MEASURES) ->
 
 def normalize_positions(feed: DataFrame) -> DataFrame:
     """Each delivered row once and typed, with the number of its measures that were `unreadable`."""
-    counted = feed.drop("nominal_pending").withColumn("unreadable", F.size(_unreadable_measures()).cast("long"))
-    return parse_feed(counted, RECONCILED_MEASURES).distinct()
+    counted = feed.drop("nominal_pending").withColumn("unreadable", _filled_measures())
+    typed = parse_feed(counted, RECONCILED_MEASURES)
+    return typed.withColumn("unreadable", F.col("unreadable") - _filled_measures()).distinct()
 
 
 def rows_for_review(feed: DataFrame) -> DataFrame:
     """Each raw row with unreadable numbers once, and the names of those measures."""
-    named = feed.withColumn("unreadable_measures", _unreadable_measures())
-    return named.where(F.size("unreadable_measures") > 0).distinct()
+    lost = {name: present(name) & parse_number(F.col(name)).isNull() for name in RECONCILED_MEASURES}
+    names = F.array_compact(F.array(*(F.when(is_lost, name) for name, is_lost in lost.items())))
+    return feed.where(reduce(or_, lost.values())).distinct().withColumn("unreadable_measures", names)
 
 
 def invalid_feed_rows(feed: DataFrame) -> DataFrame:
@@ -53,22 +60,22 @@ def merge_position_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
     Stored rows remember the `feed_id` that wrote them, so a repeated or older feed row changes nothing.
     """
-    valid = parse_feed(feed).dropna(subset=[*_REQUIRED, "current_quantity"])
-    newest = latest_per_key(valid, _POSITION_KEY, ["feed_id"])
-    present = (
-        stored.join(newest, _POSITION_KEY, "left_semi")
+    valid = parse_feed(feed).where(present(*_REQUIRED, "current_quantity"))
+    newest = materialize(latest_per_key(valid, _POSITION_KEY, ["feed_id"]))
+    offered = newest.select(*_POSITION_KEY, F.col("feed_id").alias("offered_id"))
+    known = (
+        join_lookup(stored, offered, _POSITION_KEY, "left_semi")
         .groupBy(*_POSITION_KEY)
-        .agg(F.max("feed_id").alias("stored_feed_id"), F.lit("replaced").alias("origin"))
+        .agg(F.max("feed_id").alias("stored_id"), F.lit("replaced").alias("origin"))
     )
     applied = (
-        newest.join(present, _POSITION_KEY, "left")
-        .where(F.col("stored_feed_id").isNull() | (F.col("feed_id") > F.col("stored_feed_id")))
+        newest.join(known, _POSITION_KEY, "left")
+        .where(F.col("stored_id").isNull() | (F.col("feed_id") > F.col("stored_id")))
         .fillna({"origin": "inserted"})
     )
-    superseded = F.col("stored.feed_id").isNull() | (F.col("feed.feed_id") > F.col("stored.feed_id"))
-    same_key = [F.col(f"stored.{name}") == F.col(f"feed.{name}") for name in _POSITION_KEY]
-    kept = stored.alias("stored").join(newest.alias("feed"), [*same_key, superseded], "left_anti")
-    return kept.unionByName(applied.select(*stored.columns))
+    stays = F.col("offered_id").isNull() | (F.col("feed_id") >= F.col("offered_id"))
+    kept = join_lookup(stored, offered, _POSITION_KEY).where(stays)
+    return kept.select(*stored.columns).union(applied.select(*stored.columns))
 
 
 def as_quote_versions(quotes: DataFrame) -> DataFrame:
@@ -91,7 +98,5 @@ def existing_quotes(newest: DataFrame) -> DataFrame:
     return newest.where(~F.col("deleted")).select(*SCHEMAS["rfqs"])
 
 
-def _unreadable_measures() -> Column:
-    """The names of the measures that have text but no number."""
-    lost = (F.when(F.col(name).isNotNull() & parse_number(F.col(name)).isNull(), name) for name in RECONCILED_MEASURES)
-    return F.array_compact(F.array(*lost))
+def _filled_measures() -> Column:
+    return sum(present(name).cast("long") for name in RECONCILED_MEASURES)

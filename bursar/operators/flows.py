@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero, total
 from bursar.functions.times import midnight
 from bursar.operators.runs import during_runs
@@ -20,7 +21,7 @@ def daily_net_flows(rewards: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """Rewards received minus paid per day and asset. `erased_native` is what blank amounts took with them."""
     native = _net("", desk.blank_reward_as_zero)
     return (
-        rewards.dropna(subset=["flow_date", "asset"])
+        rewards.where(present("flow_date", "asset"))
         .groupBy("flow_date", "asset")
         .agg(
             F.count("*").alias("source_rows"),
@@ -40,7 +41,7 @@ def rewards_in_window(rewards: DataFrame, runs: DataFrame) -> DataFrame:
 def expected_flows(rewards: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """Per run and asset, the net reward flow in units and in fiat."""
     return (
-        rewards_in_window(rewards.where(F.col("asset").isNotNull()), runs)
+        rewards_in_window(rewards.where(present("asset")), runs)
         .groupBy("run_id", "asset")
         .agg(
             total(_net("", desk.blank_reward_as_zero)).alias("flow_native"),
@@ -64,7 +65,7 @@ def weekly_reward_margin(rewards: DataFrame, desk: Desk = DEFAULT_DESK) -> DataF
     """Per asset and week from Monday, the fiat rewards received against those paid, and the net to date."""
     monday = F.date_sub("flow_date", F.weekday("flow_date"))
     weeks = (
-        rewards.dropna(subset=["flow_date", "asset"])
+        rewards.where(present("flow_date", "asset"))
         .groupBy("asset", monday.alias("week_start"))
         .agg(
             total(_leg("in_fiat", desk.blank_reward_as_zero)).alias("fiat_in"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.times import day_of
 from bursar.plans.small import broadcast_if_small, pin, restrict
 from bursar.sources.schemas import history_column, history_dates
@@ -22,15 +23,14 @@ MAX_DATES = 10_000
 
 def tidy_history(wide: DataFrame) -> DataFrame:
     """One row per named asset, with the largest of its cells for each date and the dates in order."""
-    named = wide.where(F.col("asset").isNotNull())
-    columns = [F.max(name).alias(name) for name in map(history_column, history_dates(wide.columns))]
-    return named.groupBy("asset").agg(*columns) if columns else named.select("asset").distinct()
+    named, columns = wide.where(present("asset")), [history_column(day) for day in history_dates(wide.columns)]
+    return named.groupBy("asset").max(*columns).toDF("asset", *columns) if columns else named.select("asset").distinct()
 
 
 def history_cells(dates: Sequence[date]) -> Column:
     """The cells of a wide row for the given dates, as an array of `(history_date, diff_native)`."""
-    cells = F.arrays_zip(F.array(*map(F.lit, dates)), F.array(*map(history_column, dates)))
-    return cells.cast("array<struct<history_date: date, diff_native: double>>")
+    cells = ", ".join(f"(DATE '{day}', {history_column(day)} AS diff_native)" for day in dates)
+    return F.expr(f"array({cells})").cast("array<struct<history_date: date, diff_native: double>>")
 
 
 def to_long(wide: DataFrame) -> DataFrame:
@@ -43,12 +43,12 @@ def filled_cells(tidy: DataFrame) -> DataFrame:
     return tidy.select("asset", F.inline(history_cells(history_dates(tidy.columns)))).dropna()
 
 
-def to_wide(cells: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """One row per asset with its largest gap on each of the `dates`."""
-    columns = (
-        F.max(F.when(F.col("history_date") == day, F.col("diff_native"))).alias(history_column(day)) for day in dates
-    )
-    return cells.groupBy("asset").agg(*columns) if dates else cells.select("asset").distinct()
+def to_wide(cells: DataFrame, dates: Sequence[date], pick: Column | None = None) -> DataFrame:
+    """One row per asset with a column for each of the `dates`. `pick` settles rival cells; by default the largest wins."""
+    if not dates:
+        return cells.select("asset").distinct()
+    by_date = cells.groupBy("asset").pivot("history_date", [day.isoformat() for day in dates])
+    return by_date.agg(F.max("diff_native") if pick is None else pick).toDF("asset", *map(history_column, dates))
 
 
 def closing_history(holdings: DataFrame, calendar: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -73,33 +73,30 @@ def upsert_history(wide: DataFrame, holdings: DataFrame, runs: DataFrame, desk:
     cells of known assets only. So an asset is known from the first run that opened a date with it, and a cell
     ends up with the last gap offered since then. That lets all runs be applied in a single pass.
     """
-    history = tidy_history(wide)
-    offers = _gaps_per_run(holdings, runs)
-    openings = pin(offers.groupBy("history_date").agg(F.min("run_id").alias("opening_run")))
-    offered_dates = sorted(row.history_date for row in openings.take(MAX_DATES + 1))
-    known_dates = history_dates(wide.columns)
+    history, known_dates = tidy_history(wide), history_dates(wide.columns)
+    later = restrict(holdings, "epoch", runs.select("epoch_t"))
+    snapshots = _snapshots_to_apply(runs, later.select("epoch").distinct(), known_dates)
+    offered_dates = sorted(row[0] for row in snapshots.select("history_date").distinct().take(MAX_DATES + 1))
     if len(offered_dates) > MAX_DATES:
         raise ValueError(f"The runs span more than {MAX_DATES} dates, which is too many for a wide table")
 
+    gaps = later.groupBy("epoch", "asset").agg(F.max("diff_native").alias("diff_native"))
+    offers = gaps.join(broadcast_if_small(snapshots), "epoch")
     if not desk.admit_new_assets:
-        opens = (F.col("run_id") == F.col("opening_run")) & ~F.col("history_date").isin(known_dates)
-        known_since = F.min(F.when(opens, F.col("run_id"))).over(Window.partitionBy("asset"))
+        known_since = F.min("opening_run").over(Window.partitionBy("asset"))
         offers = (
-            offers.join(broadcast_if_small(openings), "history_date")
-            .join(history.select("asset", F.lit(True).alias("was_known")), "asset", "left")
-            .withColumn("accepted", F.col("was_known") | (F.col("run_id") >= known_since))
+            offers.join(history.select("asset", F.lit(True).alias("was_known")), "asset", "left")
+            .withColumn("accepted", F.col("was_known") | (F.col("last_run") >= known_since))
             .where("accepted")
         )
-    cells = offers.groupBy("asset", "history_date").agg(F.max_by("diff_native", "run_id").alias("diff_native"))
-    versions = {"new": offered_dates, "old": known_dates}
-    columns = (
-        F.coalesce(*(f"{side}.{history_column(day)}" for side, dates in versions.items() if day in dates)).alias(
-            history_column(day)
-        )
-        for day in sorted({*known_dates, *offered_dates})
-    )
-    merged = history.alias("old").join(to_wide(cells, offered_dates).alias("new"), "asset", "full")
-    return merged.select("asset", *columns)
+    update = to_wide(offers, offered_dates, F.max_by("diff_native", "last_run"))
+
+    def newest(day: date) -> str:
+        sides = (side for side, dates in (("new", offered_dates), ("old", known_dates)) if day in dates)
+        return f"coalesce({', '.join(f'{side}.{history_column(day)}' for side in sides)}) AS {history_column(day)}"
+
+    merged = history.alias("old").join(update.alias("new"), "asset", "full")
+    return merged.selectExpr("asset", *map(newest, sorted({*known_dates, *offered_dates})))
 
 
 def recent_history(tidy: DataFrame, watched: DataFrame, length: int) -> DataFrame:
@@ -109,11 +106,14 @@ def recent_history(tidy: DataFrame, watched: DataFrame, length: int) -> DataFram
     return rows.select("asset", F.inline(history_cells(dates)))
 
 
-def _gaps_per_run(holdings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each asset's largest gap in the later snapshot of each run, dated by that snapshot."""
-    later = restrict(holdings, "epoch", runs.select("epoch_t"))
-    gaps = later.groupBy("epoch", "asset").agg(F.max("diff_native").alias("diff_native"))
-    dated = broadcast_if_small(runs).select(
-        "run_id", F.col("epoch_t").alias("epoch"), day_of("time_t").alias("history_date")
+def _snapshots_to_apply(runs: DataFrame, filled_epochs: DataFrame, known_dates: Sequence[date]) -> DataFrame:
+    """Each offered snapshot's date, the `last_run` that offers it, and the `opening_run` if it opens that date."""
+    first_on_date = F.col("run_id") == F.min("run_id").over(Window.partitionBy("history_date"))
+    opens = first_on_date & ~F.col("history_date").cast("string").isin([day.isoformat() for day in known_dates])
+    return pin(
+        runs.select("run_id", F.col("epoch_t").alias("epoch"), day_of("time_t").alias("history_date"))
+        .join(filled_epochs, "epoch")
+        .withColumn("opening_run", F.when(opens, F.col("run_id")))
+        .groupBy("epoch", "history_date")
+        .agg(F.max("run_id").alias("last_run"), F.min("opening_run").alias("opening_run"))
     )
-    return gaps.join(dated, "epoch")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import all_segments
+from bursar.functions.nulls import present
 from bursar.functions.numbers import total, unsigned_zero
 from bursar.operators.corrections import apply_corrections
 
@@ -20,7 +21,7 @@ HOLDING_KEY = ("epoch", "snapshot_ts", "asset", "price")
 def sum_holdings(positions: DataFrame) -> DataFrame:
     """The row count, units held and units to hold of each holding. Rows lacking part of the key are dropped."""
     return (
-        positions.dropna(subset=list(HOLDING_KEY))
+        positions.where(present(*HOLDING_KEY))
         .groupBy(*HOLDING_KEY)
         .agg(
             F.count("*").alias("source_rows"),

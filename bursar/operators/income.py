@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
+from bursar.functions.nulls import present
 from bursar.functions.numbers import decimal_total, or_zero, total
 from bursar.functions.quotes import is_executed
 from bursar.functions.times import close_at_or_before, day_of, days_until
-from bursar.operators.runs import change, compare_ends, during_runs, snapshot_calendar
+from bursar.operators.runs import ENDS, change, compare_ends, during_runs, of_runs, snapshot_calendar
 
 BALANCES = ("bank_surplus", "si_balance", "yield_farm_balance")
 FUNDING_FEE = "FUNDING_FEE"
@@ -129,25 +130,41 @@ def converted_balances(positions: DataFrame, desk: Desk = DEFAULT_DESK) -> DataF
 
 def account_income_rollup(positions: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """Per run, the income of every account by asset class. Class `all` and a null account are totals."""
-    asset_class = F.when(is_stable(desk), "stable").otherwise("crypto").alias("asset_class")
-    per_epoch = (
-        positions.where(F.col("account").isNotNull())
-        .groupBy("epoch", "account", asset_class)
-        .agg(F.sum("nominal_difference").alias("balance"))
+    stable, surplus = F.coalesce(is_stable(desk), F.lit(False)), F.col("nominal_difference")
+    amounts = {
+        "stable": F.when(stable, surplus),
+        "crypto": F.when(~stable, surplus),
+        "stable_rows": stable.cast("double"),
+        "crypto_rows": (~stable).cast("double"),
+    }
+    accounts = (
+        of_runs(positions, runs)
+        .where(present("account"))
+        .groupBy("epoch", "account")
+        .agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     )
-    key = ["run_id", "account", "asset_class"]
+    whole_desk = accounts.groupBy("epoch").agg(*(F.sum(name).alias(name) for name in amounts))
+    per_epoch = accounts.unionByName(whole_desk, allowMissingColumns=True)
+
+    # The classes stay side by side through the shuffles and only become rows at the end.
+    def line(name: str, *classes: str) -> Column:
+        balances = (sum(F.col(f"{each}_{end}") for each in classes).alias(f"balance_{end}") for end in ENDS)
+        rows = sum(F.col(f"{each}_rows_{end}") for each in classes for end in ENDS)
+        return F.struct(F.lit(name).alias("asset_class"), *balances, rows.alias("rows"))
+
+    lines = F.array(line("stable", "stable"), line("crypto", "crypto"), line("all", "stable", "crypto"))
     return (
-        compare_ends(per_epoch, runs, ["account", "asset_class"], {"balance": F.col("balance")})
-        .groupingSets([key, ["run_id", "account"], ["run_id", "asset_class"], ["run_id"]], *key)
-        .agg(F.sum("balance_t").alias("balance_t"), F.sum("balance_t_1").alias("balance_t_1"))
-        .fillna({"asset_class": "all"})
+        compare_ends(per_epoch, runs, ["account"], {name: F.col(name) for name in amounts})
+        .select("run_id", "account", F.inline(lines))
+        .where(F.col("rows") > 0)
         .withColumn("income", change("balance"))
+        .drop("rows")
     )
 
 
 def funding_income_trend(ledger: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """Per account and day from its first fee to its last: that day's income, the week's and the total so far."""
-    fees = funding_fees(ledger, desk).dropna(subset=["account", "booked_at", "quantity"])
+    fees = funding_fees(ledger, desk).where(present("account", "booked_at", "quantity"))
     daily = fees.groupBy("account", day_of("booked_at").alias("fee_date")).agg(F.sum("quantity").alias("earned"))
     next_fee_date = F.lead("fee_date").over(Window.partitionBy("account").orderBy("fee_date"))
     income = F.when(F.col("income_date") == F.col("fee_date"), F.col("earned")).otherwise(0)
@@ -170,7 +187,7 @@ def funding_per_period(fees: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     start = close_at_or_before(F.col("booked_at"), desk.close_hour)
     inside = F.col("booked_at") > F.col("period_start")
     return (
-        fees.where(F.col("booked_at").isNotNull())
+        fees.where(present("booked_at"))
         .withColumn("period_start", start)
         .groupBy("period_start", "account")
         .agg(

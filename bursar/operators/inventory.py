@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import market_pair
+from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero, round_cents, total, unsigned_zero
 from bursar.functions.quotes import BUY, SELL, is_open, on_side
 from bursar.functions.times import time_literal
@@ -60,7 +61,7 @@ def rejected_baskets(baskets: DataFrame) -> DataFrame:
         "open_quotes",
         "current_delta",
         _net_quantity().alias("net_quantity"),
-    ).where(F.col("reject_reason").isNotNull())
+    ).where(present("reject_reason"))
 
 
 def exposures(baskets: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def inventory_risk(
 
 def alert_messages(risk: DataFrame, priority: int = 1) -> DataFrame:
     """The notification for each risk row that breaches a limit."""
-    return risk.where(F.col("kind").isNotNull()).select(
+    return risk.where(present("kind")).select(
         "ticker",
         "kind",
         F.format_string(ALERT_TITLE, "ticker", "kind").alias("title"),
@@ -128,7 +129,7 @@ def quote_ageing(waiting: DataFrame, report_time: datetime | None = None) -> Dat
     band = F.coalesce(*(F.when(F.col("age") < limit, name) for name, limit in AGE_BANDS.items()), F.lit("older"))
     bought, sold = total(on_side(BUY, "quote_quantity")), total(on_side(SELL, "quote_quantity"))
     return (
-        waiting.where(F.col("base_asset").isNotNull())
+        waiting.where(present("base_asset"))
         .withColumn("age", now - F.col("accepted_at"))
         .groupBy("base_asset", band.alias("age_band"))
         .agg(

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.numbers import decimal_total, or_zero, total
 from bursar.functions.quotes import is_executed, signed
 from bursar.operators.runs import snapshot_calendar
 from bursar.plans.components import connected_components
-from bursar.plans.joins import join_periods
+from bursar.plans.joins import join_lookup, join_periods
 from bursar.plans.ordered import Ordering, calendar_window
 from bursar.plans.small import broadcast_if_small, pin, restrict
 from bursar.session import materialize
@@ -24,7 +25,7 @@ def booked_balances(ledger: DataFrame) -> DataFrame:
     """The exact inflow, outflow and balance of every account and asset. Works on a stream too."""
     quantity = F.col("quantity")
     return (
-        ledger.dropna(subset=_BOOK)
+        ledger.where(present(*_BOOK))
         .groupBy(*_BOOK)
         .agg(
             F.count("*").alias("mutations"),
@@ -38,10 +39,10 @@ def booked_balances(ledger: DataFrame) -> DataFrame:
 
 def running_balances(ledger: DataFrame) -> DataFrame:
     """The exact balance of the account and asset after each movement. A movement without a quantity shows none."""
-    movements = ledger.dropna(subset=[*_BOOK, "booked_at"]).select("mutation_id", *_BOOK, "booked_at", "quantity")
+    movements = ledger.where(present(*_BOOK, "booked_at")).select("mutation_id", *_BOOK, "booked_at", "quantity")
     in_time = Ordering(_BOOK, ["booked_at", "mutation_id"])
     scanned = in_time.running_sum(in_time.split(movements), {"balance": F.col("quantity")})
-    return scanned.select(*movements.columns, F.when(F.col("quantity").isNotNull(), F.col("balance")).alias("balance"))
+    return scanned.select(*movements.columns, F.when(present("quantity"), F.col("balance")).alias("balance"))
 
 
 def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -53,12 +54,12 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     cutoffs = pin(snapshot_calendar(positions).select("epoch", F.col("snapshot_ts").alias("cutoff")).dropna())
     intervals = pin(cutoffs.select("cutoff", F.lag("cutoff").over(calendar_window("cutoff")).alias("since")))
     bookings = (
-        join_periods(ledger.dropna(subset=_BOOK), F.col("booked_at"), intervals, F.col("since"), F.col("cutoff"), "end")
+        join_periods(ledger.where(present(*_BOOK)), F.col("booked_at"), intervals, F.col("since"), F.col("cutoff"), "end")
         .groupBy(*_BOOK, "cutoff")
         .agg(F.sum("quantity").alias("quantity"))
     )
     balances = (
-        positions.dropna(subset=[*_BOOK, "current_quantity"])
+        positions.where(present(*_BOOK, "current_quantity"))
         .groupBy(*_BOOK, "epoch")
         .agg(F.max("current_quantity").alias("balance"))
         .join(broadcast_if_small(cutoffs), "epoch")
@@ -71,7 +72,7 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         balances.unionByName(bookings, allowMissingColumns=True)
         .withColumn("to_date", to_date)
-        .where(F.col("epoch").isNotNull())
+        .where(present("epoch"))
         .select(
             *_BOOK,
             "epoch",
@@ -87,7 +88,7 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
 def match_quotes(quotes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every executed quote and every booked trade, with the first way in which the two records disagree."""
     bookings = (
-        ledger.where((F.col("sub_type") == "TRADE") & F.col("rfq_id").isNotNull())
+        ledger.where((F.col("sub_type") == "TRADE") & present("rfq_id"))
         .groupBy("rfq_id")
         .agg(
             F.count("*").alias("bookings"),
@@ -132,4 +133,4 @@ def transfer_groups(ledger: DataFrame, positions: DataFrame, desk: Desk = DEFAUL
         .groupBy("component")
         .agg(F.min("account").alias("group_name"), F.count("*").alias("group_size"), total("gap").alias("group_gap"))
     )
-    return members.join(groups, "component").drop("component")
+    return join_lookup(members, groups, ["component"]).drop("component")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
+from bursar.functions.nulls import present
 from bursar.functions.numbers import denoise, total
 from bursar.operators.corrections import apply_corrections
 from bursar.operators.runs import with_previous_epoch
@@ -23,7 +24,7 @@ SNAPSHOTS_PER_PAGE = 256
 def sum_levels(positions: DataFrame) -> DataFrame:
     """Per epoch and asset, over the rows with a price: the highest price and the uncorrected gap."""
     gap = total("current_quantity") - total("global_desired_quantity")
-    priced = positions.dropna(subset=["asset", "price"])
+    priced = positions.where(present("asset", "price"))
     return priced.groupBy("epoch", "asset").agg(F.max("price").alias("price"), gap.alias("diff_native"))
 
 
@@ -51,7 +52,7 @@ def chained_attribution(levels: DataFrame) -> DataFrame:
     position_effect = F.col("delta_nominal")
     return (
         level_steps(levels)
-        .where(F.col("previous_epoch").isNotNull())
+        .where(present("previous_epoch"))
         .select(
             "asset",
             "epoch",
@@ -129,7 +130,7 @@ def price_stress(levels: DataFrame, positions: DataFrame) -> DataFrame:
         "epoch", exposure.alias("exposure"), (exposure * price_return).alias("pnl")
     )
     return (
-        outcomes.where(F.col("pnl").isNotNull())
+        outcomes.where(present("pnl"))
         .unionByName(epochs.where(F.col("place") > 1).select("epoch"), allowMissingColumns=True)
         .groupBy("epoch")
         .agg(

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero, unsigned_zero
 from bursar.operators.runs import ENDS, at_end, change, compare_ends, of_runs
+from bursar.plans.small import pin
 from bursar.session import materialize
 
 LANE_SIZE = 64
@@ -28,7 +30,8 @@ def pair_holdings(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DES
     """
     holdings = materialize(of_runs(holdings, runs).select("epoch", "snapshot_ts", "asset", *_MEASURES))
     crowded = holdings.groupBy("epoch", "asset").agg(F.ceil(F.count("*") / LANE_SIZE).alias("lanes")).where("lanes > 1")
-    lanes_per_run = at_end(crowded, runs, "t").drop("epoch")
+    # Pinning lets the optimizer drop the joins with this table in the usual case that it is empty.
+    lanes_per_run = at_end(pin(crowded), runs, "t").drop("epoch")
     lanes = F.coalesce("lanes", F.lit(1))
 
     def side(end: str, lane: Column, extra: str) -> DataFrame:
@@ -38,7 +41,7 @@ def pair_holdings(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DES
 
     later = side("t", F.pmod(F.xxhash64("snapshot_ts", "price"), lanes), "snapshot_ts")
     earlier = side("t_1", F.explode(F.sequence(F.lit(0), lanes - 1)), "lanes")
-    in_empty_lane = F.col("lanes").isNotNull() & F.col("price_t").isNull()
+    in_empty_lane = present("lanes") & F.col("price_t").isNull()
     filled = {f"{name}_{end}": or_zero(f"{name}_{end}") for name in _MEASURES for end in ENDS}
     if desk.carry_price:
         filled["price_t"] = F.coalesce("price_t", "price_t_1")
@@ -98,9 +101,9 @@ def entries_and_exits(holdings: DataFrame, positions: DataFrame, runs: DataFrame
 
     `only_unpriced` tells that the other end does have rows for the asset, all without a price or a time.
     """
-    unpriced = positions.where(F.col("asset").isNotNull() & (F.col("price").isNull() | F.col("snapshot_ts").isNull()))
+    unpriced = positions.where(present("asset") & (F.col("price").isNull() | F.col("snapshot_ts").isNull()))
     rows = holdings.unionByName(unpriced.select("epoch", "asset"), allowMissingColumns=True)
-    is_holding = F.col("price").isNotNull()
+    is_holding = present("price")
     amounts = {
         "count": is_holding.cast("double"),
         "unpriced": (~is_holding).cast("double"),

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
+from bursar.functions.nulls import present
 from bursar.operators.ledger import TOLERANCE
 from bursar.plans.ordered import calendar_window
+from bursar.plans.small import broadcast_if_small, pin
+
+EPOCHS_PER_MASK = 60
 
 
 def snapshot_quality(positions: DataFrame) -> DataFrame:
@@ -18,16 +22,10 @@ def snapshot_quality(positions: DataFrame) -> DataFrame:
     `split_assets` have several prices. `inconsistent` rows state a difference that their quantities contradict.
     `dropped_holdings` are the accounts' assets that both neighbouring epochs have and this one lacks.
     """
-    in_order = calendar_window("epoch")
-    counts = _row_counts(positions).withColumns(
-        {"seen": F.lag("epoch").over(in_order), "seen_next": F.lead("epoch").over(in_order)}
-    )
-    sightings = _sightings(positions)
-    distinct = sightings.groupBy(F.col("seen").alias("epoch")).agg(F.sum("count").alias("distinct_rows"))
+    counts = pin(_row_counts(positions).withColumn("place", F.row_number().over(calendar_window("epoch"))))
     return (
-        counts.join(distinct, "epoch", "left")
+        counts.join(_presence(positions, counts), "epoch", "left")
         .join(_split_assets(positions), "epoch", "left")
-        .join(sightings.withColumnRenamed("count", "dropped_holdings"), ["seen", "seen_next"], "left")
         .fillna(0)
         .select(
             "epoch",
@@ -48,7 +46,7 @@ def stale_prices(positions: DataFrame, min_snapshots: int = 4, desk: Desk = DEFA
     in_order = Window.partitionBy("asset").orderBy("epoch")
     moved = ~F.col("price").eqNullSafe(F.lag("price").over(in_order))
     return (
-        positions.where(~is_stable(desk) & F.col("price").isNotNull())
+        positions.where(~is_stable(desk) & present("price"))
         .groupBy("asset", "epoch")
         .agg(F.max("price").alias("price"))
         .withColumns({"moved": moved.cast("int"), "next_price": F.lead("price").over(in_order)})
@@ -67,12 +65,12 @@ def stale_prices(positions: DataFrame, min_snapshots: int = 4, desk: Desk = DEFA
 
 
 def _row_counts(positions: DataFrame) -> DataFrame:
-    is_named = F.col("account").isNotNull() & F.col("asset").isNotNull()
+    is_named = present("account", "asset")
     misstated = F.col("native_difference") - (F.col("current_quantity") - F.col("desired_quantity"))
     tests = {
         "row_count": F.lit(True),
         "named_rows": is_named,
-        "timed_rows": F.col("snapshot_ts").isNotNull(),
+        "timed_rows": present("snapshot_ts"),
         "missing_keys": F.col("snapshot_ts").isNull() | ~is_named,
         "unpriced": F.col("price").isNull(),
         "inconsistent": F.abs(misstated) > TOLERANCE,
@@ -86,16 +84,39 @@ def _row_counts(positions: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(positions: DataFrame) -> DataFrame:
-    """How many of the accounts' assets were `seen` in one epoch and `seen_next` in another, or never again."""
-    seen_next = F.lead("epoch").over(Window.partitionBy("account", "asset").orderBy("epoch"))
-    present = positions.select("account", "asset", "epoch").dropna().distinct()
-    return present.select(F.col("epoch").alias("seen"), seen_next.alias("seen_next")).groupBy("seen", "seen_next").count()
+def _presence(positions: DataFrame, epochs: DataFrame) -> DataFrame:
+    """Per epoch, how many of the accounts' assets it has, and how many only its two neighbours have.
+
+    The epochs in which an account has an asset are gathered as bit masks, which takes one aggregation and no
+    sort. A page of the mask also covers the epoch before its first and the one after its last.
+    """
+    place, page, bit, mask = F.col("place"), F.col("page"), F.col("bit"), F.col("mask")
+    pages = F.sequence(F.floor((place - 1) / EPOCHS_PER_MASK), F.floor((place + 1) / EPOCHS_PER_MASK))
+    slots = (
+        broadcast_if_small(epochs)
+        .select("epoch", place, F.explode(pages).alias("page"))
+        .withColumn("bit", F.pow(2, place - page * EPOCHS_PER_MASK + 1).cast("long"))
+    )
+    neighbours = F.shiftleft(bit, 1) + F.shiftright(bit, 1)
+    return (
+        positions.where(present("account", "asset"))
+        .join(slots, "epoch")
+        .groupBy("account", "asset", page)
+        .agg(F.bit_or(bit).alias("mask"))
+        .groupBy(page, mask)
+        .count()
+        .join(slots.where(page == F.floor(place / EPOCHS_PER_MASK)), "page")
+        .groupBy("epoch")
+        .agg(
+            F.sum(F.when(mask.bitwiseAND(bit) == bit, F.col("count"))).alias("distinct_rows"),
+            F.sum(F.when(mask.bitwiseAND(neighbours + bit) == neighbours, F.col("count"))).alias("dropped_holdings"),
+        )
+    )
 
 
 def _split_assets(positions: DataFrame) -> DataFrame:
     return (
-        positions.where(F.col("asset").isNotNull())
+        positions.where(present("asset"))
         .groupBy("epoch", "asset")
         .agg((F.min("price") != F.max("price")).alias("is_split"))
         .groupBy("epoch")

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from bursar.functions.numbers import total
 from bursar.plans.joins import join_periods
 from bursar.plans.ordered import calendar_window
 from bursar.plans.small import broadcast_if_small, pin, restrict
-from bursar.sources.schemas import SCHEMAS, ddl
+from bursar.sources.schemas import SCHEMAS
 
 ENDS = ("t", "t_1")
 
@@ -49,7 +50,8 @@ def with_previous_epoch(calendar: DataFrame) -> DataFrame:
 
 def request_pairs(spark: SparkSession, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Requests for the given `(epoch_t, epoch_t_1)` pairs, numbered from 1."""
-    return spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs, 1)], ddl(SCHEMAS["recon_runs"]))
+    rows = [dict(zip(SCHEMAS["recon_runs"], (number, *pair))) for number, pair in enumerate(pairs, 1)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(SCHEMAS["recon_runs"], pa.int64()))))
 
 
 def request_consecutive(positions: DataFrame) -> DataFrame:
@@ -71,14 +73,14 @@ def resolve_runs(
     With `require_earlier` off only `epoch_t` has to occur, and `has_earlier` tells the two cases apart.
     """
     calendar = snapshot_calendar(of_runs(positions, requests), desk)
-    ends = run_ends(requests).join(calendar, "epoch", "left")
-    facts = {"epoch": "epoch", "time": "snapshot_ts", "fx": "fx"}
-    runs = ends.groupBy("run_id").agg(
-        *(F.max(_at(end, F.col(source))).alias(f"{name}_{end}") for name, source in facts.items() for end in ENDS),
-        *(F.bool_or(_at(end, F.col("fx_status").isNotNull())).alias(f"has_{end}") for end in ENDS),
+    ends = requests.select("*", _each_end()).join(calendar, "epoch")
+    facts = {"time": F.col("snapshot_ts"), "fx": F.col("fx")}
+    runs = ends.groupBy("run_id", "epoch_t", "epoch_t_1").agg(
+        *(F.max(_at(end, fact)).alias(f"{name}_{end}") for name, fact in facts.items() for end in ENDS),
+        F.bool_or(F.col("end") == "t").alias("has_later"),
+        F.bool_or(F.col("end") == "t_1").alias("has_earlier"),
     )
-    usable = F.col("has_t") & (F.col("has_t_1") | F.lit(not require_earlier))
-    return pin(runs.where(usable).drop("has_t").withColumnRenamed("has_t_1", "has_earlier"))
+    return pin(runs.where("has_later AND has_earlier" if require_earlier else "has_later").drop("has_later"))
 
 
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -88,8 +90,7 @@ def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_ends(runs: DataFrame) -> DataFrame:
     """Two rows `(run_id, end, epoch)` per run."""
-    ends = (F.struct(F.lit(end).alias("end"), F.col(f"epoch_{end}").alias("epoch")) for end in ENDS)
-    return runs.select("run_id", F.inline(F.array(*ends)))
+    return runs.select("run_id", _each_end())
 
 
 def at_end(rows: DataFrame, runs: DataFrame, end: str) -> DataFrame:
@@ -126,5 +127,10 @@ def during_runs(
     return join_periods(rows, moment, periods, F.col("time_t_1") - before, F.col("time_t") + after, inclusive)
 
 
+def _each_end() -> Column:
+    ends = (F.struct(F.lit(end).alias("end"), F.col(f"epoch_{end}").alias("epoch")) for end in ENDS)
+    return F.inline(F.array(*ends))
+
+
 def _at(end: str, value: Column) -> Column:
     return F.when(F.col("end") == end, value)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.quotes import is_executed
 from bursar.functions.times import day_of, seconds_between
 from bursar.plans.ordered import calendar_window
@@ -19,7 +20,7 @@ DISTINCT_PRECISION_BITS = 16
 
 def execution_delays(quotes: DataFrame) -> DataFrame:
     """Quantiles of the seconds from acceptance to execution per asset, and over all under a null asset."""
-    delays = quotes.where(F.col("base_asset").isNotNull() & (F.col("executed_at") >= F.col("accepted_at")))
+    delays = quotes.where(present("base_asset") & (F.col("executed_at") >= F.col("accepted_at")))
     delay = seconds_between(F.col("accepted_at"), F.col("executed_at"))
     return _quantiles(delays, "base_asset", delay, (50, 95, 99), {"quotes": F.count("*")})
 
@@ -34,7 +35,7 @@ def difference_quantiles(positions: DataFrame, desk: Desk = DEFAULT_DESK) -> Dat
 def active_traders(quotes: DataFrame) -> DataFrame:
     """Per trading day, the estimated number of distinct traders that day, in the trailing week and so far."""
     days = (
-        quotes.where(is_executed() & F.col("trader_id").isNotNull())
+        quotes.where(is_executed() & present("trader_id"))
         .groupBy(day_of("executed_at").alias("trade_date"))
         .agg(F.count("*").alias("quotes"), F.hll_sketch_agg("trader_id", DISTINCT_PRECISION_BITS).alias("traders"))
     )
@@ -64,7 +65,7 @@ def busiest_holdings(ledger: DataFrame, share: float = 0.002) -> DataFrame:
     counts = movements.groupBy(suspect.alias("holding")).agg(F.count("*").alias("mutations"))
     return (
         counts.withColumn("total_mutations", F.sum("mutations").over(Window.partitionBy()))
-        .where(F.col("holding").isNotNull() & (F.col("mutations") / F.col("total_mutations") >= share))
+        .where(present("holding") & (F.col("mutations") / F.col("total_mutations") >= share))
         .select("holding.*", "mutations", "total_mutations")
     )
 

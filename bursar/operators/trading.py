@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import market_pair
+from bursar.functions.nulls import present
 from bursar.functions.numbers import ExactAmount, denoise, or_zero, total, unsigned_zero
 from bursar.functions.quotes import BUY, SELL, is_executed, is_usable_tick, on_side, signed
 from bursar.functions.times import MARK_MINUTES, day_of, mark_at_or_before
@@ -20,7 +21,7 @@ def valid_trades(quotes: DataFrame) -> DataFrame:
     """The executed purchases and sales of a named asset that have positive amounts, with their `unit_price`."""
     return quotes.where(
         is_executed()
-        & F.col("base_asset").isNotNull()
+        & present("base_asset")
         & F.col("side").isin(BUY, SELL)
         & (F.col("quantity") > 0)
         & (F.col("quote_quantity") > 0)
@@ -139,7 +140,7 @@ def hourly_volume(quotes: DataFrame) -> DataFrame:
 
     Quotes are summed per five minutes before they are copied into their twelve windows.
     """
-    executed = quotes.where(is_executed() & F.col("base_asset").isNotNull())
+    executed = quotes.where(is_executed() & present("base_asset"))
     sums = {"quotes": F.count("*"), "volume": total("quote_quantity"), "net_value": total(signed("quote_quantity"))}
     return (
         executed.groupBy(mark_at_or_before(F.col("executed_at")).alias("mark"), "base_asset")

@@ -1,9 +1,10 @@
-"""Joins on time and on nearest values, each as an equi-join or an ordered scan."""
+"""Joins on a dominant key, on time and on nearest values, each as an equi-join or an ordered scan."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from statistics import fmean
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,18 @@ from bursar.plans.ordered import Ordering
 _SLOTS_PER_PERIOD = 4
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which one key may dominate, to a `lookup` with one row per key. Null is a key like any other.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A lookup that was aggregated by
+    `keys` would be joined where it lies, and the dominant key would meet it in a single task. A null-safe
+    comparison hashes the keys differently, which gives the lookup the shuffle that makes the split possible.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def join_periods(
     rows: DataFrame,
     moment: Column,
@@ -28,22 +41,26 @@ def join_periods(
 
     A join on inequalities alone is a nested loop. Time is therefore cut into slots a quarter as long as the
     average period, and rows meet only the periods that touch their slot. That makes at most six entries per
-    period on average, however long the periods are. The overall time range is pushed down to the scan.
+    period on average, however long the periods are. If there are few periods, they are broadcast and their
+    overall time range is pushed down to the scan.
     """
-    periods = periods.where(start <= end)
-    count, first, last, seconds = periods.agg(
-        F.count("*"), F.min(start), F.max(end), F.avg((end - start).cast("long"))
-    ).first()
-    width = math.ceil(((seconds or 0) + 1) / _SLOTS_PER_PERIOD)
+    rows = rows.withColumn("_moment", moment)
+    periods = periods.withColumns({"_start": start, "_end": end}).where(start <= end)
+    moment, start, end = F.col("_moment"), F.col("_start"), F.col("_end")
+
+    spans = periods.select(start, end).take(small.MAX_ROWS + 1)
+    seconds = fmean([(last - first).total_seconds() for first, last in spans] or [0])
+    width = math.ceil((seconds + 1) / _SLOTS_PER_PERIOD)
     slots = periods.withColumn("_slot", F.explode(F.sequence(time_slot(start, width), time_slot(end, width))))
-    in_range = moment.between(time_literal(first), time_literal(last)) if count else F.lit(False)
+    if 0 < len(spans) <= small.MAX_ROWS:
+        starts, ends = zip(*spans)
+        rows, slots = rows.where(moment.between(time_literal(min(starts)), time_literal(max(ends)))), F.broadcast(slots)
     return (
-        rows.where(in_range)
-        .withColumn("_slot", time_slot(moment, width))
-        .join(F.broadcast(slots) if count <= small.MAX_ROWS else slots, "_slot")
+        rows.withColumn("_slot", time_slot(moment, width))
+        .join(slots, "_slot")
         .where(moment >= start if inclusive == "both" else moment > start)
         .where(moment < end if inclusive == "neither" else moment <= end)
-        .drop("_slot")
+        .drop("_slot", "_moment", "_start", "_end")
     )
 
 

@@ -37,7 +37,9 @@ class Ordering:
         Range boundaries come from a sample, so the result is checkpointed: every reader, and every retry
         after a lost executor, must see the same blocks.
         """
-        return materialize(rows.repartitionByRange(*self.keys, *self.order).withColumn(BLOCK, F.spark_partition_id()))
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        return blocks.withMetadata(BLOCK, {"count": blocks.rdd.getNumPartitions(), "placed": False})
 
     def reversed(self) -> Ordering:
         """The same blocks, scanned from the last row to the first."""
@@ -45,46 +47,57 @@ class Ordering:
 
     def running_sum(self, blocks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add the sum of each value up to and including the row. Nulls add nothing."""
-        so_far = self._within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        scanned = blocks.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-        carried = self._carried(blocks, {name: F.sum(value) for name, value in values.items()}, F.sum)
-        return self._combine(scanned, carried, {name: _add(name, scanned.schema[name].dataType) for name in values})
+        sums = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
+        return self._scan(blocks, sums, Window.currentRow, running=F.sum, per_block=F.sum, combine=_add)
 
     def previous(self, blocks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value from the nearest earlier row on which it is not null."""
-        earlier = self._within_block().rowsBetween(Window.unboundedPreceding, -1)
-        scanned = blocks.withColumns({name: _last(value).over(earlier) for name, value in values.items()})
-        last_by = F.min_by if self.backwards else F.max_by
-        place = F.struct(*self.order)
-        per_block = {name: last_by(value, F.when(value.isNotNull(), place)) for name, value in values.items()}
-        carried = self._carried(blocks, per_block, _last)
-        return self._combine(scanned, carried, {name: F.coalesce(name, _carry(name)) for name in values})
-
-    def _sorted(self, names: Sequence[str]) -> list[Column]:
-        return [F.desc(name) if self.backwards else F.asc(name) for name in names]
-
-    def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(BLOCK, *self.keys).orderBy(*self._sorted(self.order))
-
-    def _carried(self, blocks: DataFrame, per_block: Mapping[str, Column], merge: Callable[[str], Column]) -> DataFrame:
-        """What a group brings into a block from its earlier blocks."""
-        across = Window.partitionBy(*self.keys).orderBy(*self._sorted([BLOCK]))
+
+        def last_of_block(value: Column) -> Column:
+            last_by = F.min_by if self.backwards else F.max_by
+            return last_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+        return self._scan(blocks, values, -1, running=_last, per_block=last_of_block, combine=_first_known)
+
+    def _scan(
+        self,
+        blocks: DataFrame,
+        values: Mapping[str, Column],
+        through: int,
+        running: Callable[[Column], Column],
+        per_block: Callable[[Column], Column],
+        combine: Callable[[Column, Column, DataType], Column],
+    ) -> DataFrame:
+        """Run an aggregate within each block, and `combine` it with its result over the group's earlier blocks."""
+        layout = blocks.schema[BLOCK].metadata
+        within = self._window([BLOCK, *self.keys], self.order).rowsBetween(Window.unboundedPreceding, through)
+        local = {name: running(value).over(within) for name, value in values.items()}
+        if layout["count"] <= 1:
+            return blocks.withColumns(local)
+
+        # Hashing the block numbers would pile several blocks into one task. Later scans reuse the placement.
+        placed = blocks if layout["placed"] else blocks.repartitionById(layout["count"], BLOCK)
+        scanned = placed.withColumns(local).withMetadata(BLOCK, {**layout, "placed": True})
+
+        across = self._window(self.keys, [BLOCK])
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        summaries = blocks.groupBy(BLOCK, *self.keys).agg(*(value.alias(name) for name, value in per_block.items()))
-        return (
-            summaries.select(
+        carried = (
+            blocks.groupBy(BLOCK, *self.keys)
+            .agg(*(per_block(value).alias(name) for name, value in values.items()))
+            .select(
                 *(F.col(name).alias(_carry(name)) for name in (BLOCK, *self.keys)),
-                *(merge(name).over(earlier).alias(_carry(name)) for name in per_block),
+                *(running(F.col(name)).over(earlier).alias(_carry(name)) for name in values),
                 F.row_number().over(across).alias("_visit"),
             )
             .where(F.col("_visit") > 1)
-            .drop("_visit")
         )
-
-    def _combine(self, scanned: DataFrame, carried: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-        # Only one group can cross a block boundary, so `carried` has fewer rows than there are blocks.
         same = [F.col(name).eqNullSafe(F.col(_carry(name))) for name in (BLOCK, *self.keys)]
-        return scanned.join(F.broadcast(carried), same, "left").withColumns(dict(results)).drop(*carried.columns)
+        results = {name: combine(F.col(name), F.col(_carry(name)), scanned.schema[name].dataType) for name in values}
+        # Only one group can cross a block boundary, so `carried` has fewer rows than there are blocks.
+        return scanned.join(F.broadcast(carried), same, "left").withColumns(results).drop(*carried.columns)
+
+    def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
 
 
 def rank_largest_first(rows: DataFrame, keys: Sequence[str], size: Column, name: str) -> DataFrame:
@@ -106,12 +119,15 @@ def _carry(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _last(value: Column | str) -> Column:
+def _last(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _add(name: str, kind: DataType) -> Column:
+def _first_known(local: Column, carried: Column, kind: DataType) -> Column:
+    return F.coalesce(local, carried)
+
+
+def _add(local: Column, carried: Column, kind: DataType) -> Column:
     # Adding two decimals of full precision would give up a digit of scale to make room for the carry.
     operand = DecimalType(37, kind.scale) if isinstance(kind, DecimalType) else kind
-    local, carried = (F.coalesce(column, F.lit(0)).cast(operand) for column in (name, _carry(name)))
-    return local + carried
+    return local.cast(operand) + F.coalesce(carried, F.lit(0)).cast(operand)

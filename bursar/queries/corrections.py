@@ -37,7 +37,7 @@ WHERE epoch IN (SELECT epoch_t FROM recon_runs UNION SELECT epoch_t_1 FROM recon
 def corrections_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, every correction to either of its snapshots."""
     books = Books.at(spark, folder)
-    return corrections.corrections_audit(books.corrections, books.tables.read("recon_runs"))
+    return corrections.corrections_audit(books.corrections, books.requests)
 
 
 CORRECTIONS_AUDIT_SQL = f"SELECT run_id, {_CORRECTION} FROM recon_runs JOIN corrections ON epoch IN (epoch_t, epoch_t_1)"

@@ -82,7 +82,7 @@ WHERE closed_on BETWEEN DATE '2025-03-01' AND DATE '2025-03-31' GROUP BY asset""
 def recent_break_history(spark: SparkSession, folder: str) -> DataFrame:
     """For each asset on the latest run's watch list, its gap on the last 20 dates, that run's date included."""
     books = Books.at(spark, folder, Desk(admit_new_assets=True))
-    books.requests = pin(latest_request(books.tables.read("recon_runs")))
+    books.requests = pin(latest_request(books.requests))
     books.runs = books.dated_requests
     updated = history.upsert_history(books.history, books.holdings, books.runs, books.desk)
     return history.recent_history(updated, watch_list(books.break_candidates), books.desk.history_length)

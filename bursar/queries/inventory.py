@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.books import Books
+from bursar.functions.nulls import present
 from bursar.jobs import monitor
 from bursar.operators import exposure, inventory
 from bursar.queries.definitions import BASKETS, DIRECTION, FALLBACK_PRICES, PNL, QUOTES, RISK, TICKS, cents
@@ -64,7 +65,7 @@ EXPORT_ASSET_BASKET_SQL = f"{OPEN_RFQS_SQL} WHERE base_asset = 'USDT'"
 
 def asset_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """The open quotes per asset, with gross amounts per side, net delta and break-even price."""
-    return Books.at(spark, folder).baskets.where(F.col("base_asset").isNotNull())
+    return Books.at(spark, folder).baskets.where(present("base_asset"))
 
 
 ASSET_BASKETS_SQL = f"""WITH {QUOTES}, {BASKETS},

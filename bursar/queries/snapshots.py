@@ -8,6 +8,7 @@ from bursar.books import Books
 from bursar.functions.assets import narrowest_segment
 from bursar.jobs.reconciled import store_reconciled
 from bursar.operators import holdings, pairing, quality, runs, snapshots
+from bursar.plans.small import broadcast_if_small, pin
 from bursar.queries.definitions import HOLDINGS, PAIRS, POSITIONS, RUNS, STABLE
 from bursar.session import scratch_folder
 
@@ -17,7 +18,7 @@ _PAIR = ("held_at", "diff_native_t", "diff_native_t_1", "price_t", "price_t_1")
 def snapshot_at_epoch(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the snapshot that the latest run reviews, with their assets numbered in order."""
     books = Books.at(spark, folder)
-    latest = runs.latest_request(books.tables.read("recon_runs")).first()
+    latest = runs.latest_request(books.requests).first()
     return snapshots.snapshot_at_epoch(books.positions, latest.epoch_t if latest else None)
 
 
@@ -75,7 +76,7 @@ def corrected_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every corrected holding together with the time and FX rate of its epoch."""
     books = Books.at(spark, folder)
     epochs = runs.snapshot_calendar(books.positions).selectExpr("epoch", "snapshot_ts AS epoch_ts", "fx")
-    return books.holdings.join(epochs, "epoch")
+    return books.holdings.join(broadcast_if_small(pin(epochs)), "epoch")
 
 
 CORRECTED_SNAPSHOT_SQL = f"""WITH {POSITIONS}, {HOLDINGS}

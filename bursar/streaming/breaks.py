@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bursar.books import Books
 from bursar.functions.assets import is_stable
+from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero
 from bursar.operators.levels import level_steps
 from bursar.sources.stored import UpsertTable
@@ -47,7 +48,7 @@ class BreakAlerts(StreamJob):
         def of_touched(rows: DataFrame) -> DataFrame:
             return rows.join(touched, "asset", "left_semi")
 
-        levels = self.levels.read(only=of_touched).where(F.col("price").isNotNull())
+        levels = self.levels.read(only=of_touched).where(present("price"))
         steps = level_steps(levels.withColumn("diff_native", F.coalesce("corrected_gap", "computed_gap")))
         found = steps.where(F.abs("delta_nominal") > self.books.desk.break_threshold)
         standing = self.breaks.read(before=batch_id, only=of_touched).where(~F.col("withdrawn"))

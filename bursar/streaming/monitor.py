@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.books import Books
+from bursar.functions.nulls import present
 from bursar.functions.quotes import DELETE, is_open, is_usable_tick
 from bursar.jobs.monitor import MonitorLogs
-from bursar.jobs.output import together
 from bursar.operators import inventory
 from bursar.plans.latest import latest_per_key
+from bursar.session import together
 from bursar.sources.schemas import SCHEMAS, empty_frame
 from bursar.sources.stored import SnapshotTable
 from bursar.streaming.base import StreamJob
@@ -53,11 +54,11 @@ class InventoryMonitor(StreamJob):
         is_first = not self.book.exists(before=batch_id)
         previous = self._stored_quotes() if is_first else self.book.read(before=batch_id).drop("pass_time")
         entries = latest_per_key(previous.unionByName(batch, allowMissingColumns=True), _KEY, [*_ORDER, "pass_time"])
-        is_live = F.col("quote").isNotNull() | F.col("pair").isNotNull()
-        book = self.book.replace(entries.where(is_live | F.col("pass_time").isNotNull()), batch_id)
+        is_live = present("quote") | present("pair")
+        book = self.book.replace(entries.where(is_live | present("pass_time")), batch_id)
 
-        waiting = book.where(F.col("quote").isNotNull()).select("rfq_id", "quote.*")
-        risk = self.risk.replace(self._measure(waiting, book.where(F.col("pair").isNotNull())), batch_id)
+        waiting = book.where(present("quote")).select("rfq_id", "quote.*")
+        risk = self.risk.replace(self._measure(waiting, book.where(present("pair"))), batch_id)
         stamped = book.select("pass_time").dropna().first()
         if stamped:
             self._log(risk, stamped.pass_time)

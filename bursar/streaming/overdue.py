@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.books import Books
+from bursar.functions.nulls import present
 from bursar.functions.quotes import DELETE
 from bursar.functions.times import seconds_between
 from bursar.sources.stored import SnapshotTable
@@ -51,7 +52,7 @@ class OverdueQuotes(StreamJob):
         closed_at, is_clock = F.least("executed_at", "removed_at"), F.col("rfq_id").isNull()
         carried_over = self.watched.read(before=batch_id).where(is_clock | closed_at.isNull())
         lives = (
-            carried_over.unionByName(batch.where(is_clock | F.col("accepted_at").isNotNull()))
+            carried_over.unionByName(batch.where(is_clock | present("accepted_at")))
             .groupBy("rfq_id")
             .agg(*(F.min(name).alias(name) for name in _TIMES[:-1]), F.max("changed_at").alias("changed_at"))
         )

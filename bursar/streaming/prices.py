@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.books import Books
+from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero
 from bursar.functions.quotes import is_usable_tick
 from bursar.functions.times import time_slot
-from bursar.jobs.output import together
 from bursar.operators.ticks import MARK, combine_marks, price_marks, tick_fault
 from bursar.plans.latest import latest_per_key
 from bursar.plans.small import restrict
+from bursar.session import together
 from bursar.sources.schemas import SCHEMAS
 from bursar.sources.stored import UpsertTable
 from bursar.streaming.base import StreamJob
@@ -75,7 +76,7 @@ class PriceMarks(StreamJob):
         together(
             self.books.spark,
             lambda: self.marks.upsert(price_marks(fresh), batch_id),
-            lambda: self.set_aside.upsert(fresh.withColumn("reason", tick_fault()).dropna(subset="reason"), batch_id),
+            lambda: self.set_aside.upsert(fresh.withColumn("reason", tick_fault()).where(present("reason")), batch_id),
         )
 
     def current(self) -> DataFrame:
