@@ -17,6 +17,7 @@ from bursar.books import Books
 from bursar.config import Desk
 from bursar.jobs import feeds, history, monitor, reconciled, reconciliation, slow_quotes, statement
 from bursar.jobs.output import write_report
+from bursar.jobs.stored_inputs import with_stored_inputs
 from bursar.operators.runs import request_consecutive, request_pairs
 from bursar.queries.catalog import QUERIES
 from bursar.session import build_session
@@ -24,6 +25,7 @@ from bursar.sources.statement_files import read_statement
 from bursar.sources.tables import Source, Tables
 from bursar.streaming.base import DEFAULT_CADENCE
 from bursar.streaming.catalog import STREAMS
+from bursar.streaming.monitor import InventoryMonitor
 
 Action = Callable[[SparkSession, Namespace], object]
 
@@ -40,10 +42,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _books(spark: SparkSession, args: Namespace) -> Books:
     """The books at `--input`. Flags override the `--config` file, which overrides the defaults."""
-    config = json.loads(Path(args.config).read_text()) if args.config else {}
     flags = {field.name: value for field in fields(Desk) if (value := getattr(args, field.name, None)) is not None}
-    sources = {name: _source(**entry) for name, entry in config.get("sources", {}).items()}
-    return Books(Tables(spark, args.input, sources), Desk(**{**config.get("desk", {}), **flags}))
+    books = Books(Tables(spark, args.input, _sources(args, "sources")), Desk(**args.config.get("desk", {}) | flags))
+    return with_stored_inputs(books, args.stored) if args.stored else books
+
+
+def _config(path: str) -> dict:
+    return json.loads(Path(path).read_text())
+
+
+def _sources(args: Namespace, section: str) -> dict[str, Source]:
+    return {name: _source(**entry) for name, entry in args.config.get(section, {}).items()}
 
 
 def _source(options: dict[str, str] | None = None, **rest: object) -> Source:
@@ -68,7 +77,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the open inventory against its limits once."""
-    monitor.run_monitor(_books(spark, args), args.output, args.run_time or datetime.now())
+    monitor.run_monitor(_books(spark, args), args.output, args.run_time or datetime.now(), _sources(args, "mirrors"))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -78,13 +87,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from its feeds."""
-    job = STREAMS[args.name](_books(spark, args), args.output)
+    extras = {"mirrors": _sources(args, "mirrors")} if STREAMS[args.name] is InventoryMonitor else {}
+    job = STREAMS[args.name](_books(spark, args), args.output, **extras)
     if args.once:
         job.catch_up()
     else:
         job.start(args.every).awaitTermination()
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy a stream's current result to plain Parquet, for readers outside this library."""
+    job = STREAMS[args.name](_books(spark, args), args.output)
+    write_report(job.current(), job.location, "published")
+
+
 def _statement(spark: SparkSession, args: Namespace) -> None:
     """Write the running balance of the statement's CSV files."""
     statement.write_running_balance(spark, args.input, args.output, args.multiline)
@@ -167,7 +183,8 @@ def _parser() -> ArgumentParser:
 
     def job(action: Action) -> ArgumentParser:
         added = command(action, "the folder of input tables")
-        added.add_argument("--config", help="a JSON file with `desk` settings and other `sources`")
+        added.add_argument("--config", type=_config, default={}, help="a JSON file of `desk`, `sources`, `mirrors`")
+        added.add_argument("--stored", help="prefer the positions, quotes and prices kept under this output folder")
         return added
 
     def with_limits(added: ArgumentParser) -> ArgumentParser:
@@ -190,6 +207,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", default=DEFAULT_CADENCE, help="the cadence (default: %(default)s)")
     stream.add_argument("--once", action="store_true", help="catch up with the input at hand and stop")
+    job(_publish).add_argument("name", choices=STREAMS)
 
     for action in (_statement, _daily_statement):
         command(action, "the CSV file or folder").add_argument(

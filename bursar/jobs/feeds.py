@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bursar.books import Books
 from bursar.jobs.output import write_report
@@ -12,6 +12,16 @@ from bursar.session import together
 from bursar.sources.stored import EpochTable, UpsertTable
 
 
+def positions_table(spark: SparkSession, output: str) -> EpochTable:
+    """The stored positions under `output`."""
+    return EpochTable(spark, f"{output}/positions")
+
+
+def quotes_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The stored quotes under `output`, with the markers of deleted ones."""
+    return UpsertTable(spark, f"{output}/quotes", feeds.VERSIONED_QUOTE, feeds.newest_versions)
+
+
 def normalize_feed(books: Books, output: str) -> DataFrame:
     """Write the position feed as `typed_positions`, which it returns, and its bad rows as `positions_for_review`."""
     feed = books.tables.read("position_feed")
@@ -28,7 +38,7 @@ def merge_positions(books: Books, output: str) -> DataFrame:
 
     Only the epochs that the feed names are rewritten. Rows that cannot be applied go to `quarantined_feed`.
     """
-    feed, table = books.tables.read("position_feed"), EpochTable(books.spark, f"{output}/positions")
+    feed, table = books.tables.read("position_feed"), positions_table(books.spark, output)
     if table.exists():
         stored = restrict(table.read(), "epoch", feed.select("epoch").distinct())
     else:
@@ -46,7 +56,7 @@ def merge_quotes(books: Books, output: str) -> DataFrame:
 
     Only the changed quotes are written. Any split of the feed over several calls, in any order, ends the same.
     """
-    table = UpsertTable(books.spark, f"{output}/quotes", feeds.VERSIONED_QUOTE, feeds.newest_versions)
+    table = quotes_table(books.spark, output)
     changes = feeds.changes_as_versions(books.tables.read("rfq_changes"))
     if not table.exists():
         table.upsert(feeds.as_quote_versions(books.quotes))

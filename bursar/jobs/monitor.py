@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from bursar.operators import inventory
 from bursar.operators.exposure import inventory_at_marks
 from bursar.session import materialize, together
 from bursar.sources.csv_files import read_csv, write_csv
-from bursar.sources.logs import PassLog
+from bursar.sources.logs import PassLog, append_missing
 from bursar.sources.schemas import SCHEMAS
+from bursar.sources.tables import Source
+
+Mirrors = Mapping[str, Source] | None
 
 BACKFILL = "backfill"
 
@@ -34,29 +38,39 @@ _ALERTS = {
 
 
 class MonitorLogs:
-    """The `inventory_log` and `alerts` tables under an output folder, shared by all forms of the monitor."""
+    """The `inventory_log` and `alerts` tables under an output folder, shared by all forms of the monitor.
+
+    `mirrors` may name, for either table, an existing table elsewhere that gets each live pass as well.
+    """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, mirrors: Mirrors = None):
         self.inventory = PassLog(spark, f"{output}/inventory_log", _LOG)
         self.alerts = PassLog(spark, f"{output}/alerts", _ALERTS)
+        logs = {"inventory_log": self.inventory, "alerts": self.alerts}
+        self._mirrors = {logs[name]: target for name, target in (mirrors or {}).items()}
 
     def log_risk(self, risk: DataFrame, run_time: datetime) -> None:
         """Append every risk row, whether or not it alerts. A pass is known by its run time and counts once."""
-        self.inventory.write(risk.withColumn("logged_at", time_literal(run_time)), _pass_id(run_time))
+        self._append(self.inventory, risk, run_time)
 
     def log_alerts(self, risk: DataFrame, run_time: datetime) -> None:
         """Append the notifications of the risk rows that breach a limit, likewise once per pass."""
-        alerts = inventory.alert_messages(risk).withColumn("logged_at", time_literal(run_time))
-        self.alerts.write(alerts, _pass_id(run_time))
+        self._append(self.alerts, inventory.alert_messages(risk), run_time)
 
+    def _append(self, log: PassLog, rows: DataFrame, run_time: datetime) -> None:
+        stamped = rows.withColumn("logged_at", time_literal(run_time))
+        log.write(stamped, pass_id=f"T{run_time:%H%M%S.%f}")
+        if log in self._mirrors:
+            append_missing(stamped, self._mirrors[log], run_time, "ticker")
 
-def run_monitor(books: Books, output: str, run_time: datetime) -> DataFrame:
+
+def run_monitor(books: Books, output: str, run_time: datetime, mirrors: Mirrors = None) -> DataFrame:
     """Measure the open inventory against the limits of `books.desk`, and return the risk rows.
 
     Writes the exports of `export_quotes` and `export_basket`, appends to the `MonitorLogs`, and reports the
     baskets that have no PnL in `rejected_baskets`.
     """
-    desk, logs = books.desk, MonitorLogs(books.spark, output)
+    desk, logs = books.desk, MonitorLogs(books.spark, output, mirrors)
     # The quotes are read once, so that every output describes the same moment.
     waiting = materialize(books.open_quotes)
     baskets = inventory.asset_baskets(waiting)
@@ -111,7 +125,3 @@ def backfill_log(books: Books, output: str, period: tuple[date, date] | None = N
 def _export(quotes: DataFrame, location: str) -> DataFrame:
     write_csv(quotes.select(*SCHEMAS["rfqs"]), location)
     return read_csv(quotes.sparkSession, location, SCHEMAS["rfqs"])
-
-
-def _pass_id(run_time: datetime) -> str:
-    return f"T{run_time:%H%M%S.%f}"

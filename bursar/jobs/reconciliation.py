@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ from bursar.operators.history import recent_history
 from bursar.operators.runs import of_runs
 from bursar.session import materialize, together
 
+_SOURCES = ("requests", "positions", "corrections", "ledger", "quotes", "rewards", "history")
+
 
 def reconcile(books: Books, output: str, history: str | None = None) -> dict[str, DataFrame]:
     """Reconcile the requested pairs of snapshots and write each report to `<output>/<name>`.
@@ -23,6 +26,8 @@ def reconcile(books: Books, output: str, history: str | None = None) -> dict[str
     history lives at `history`, by default `<output>/history`. Returns the reports by name, as written.
     """
     books = copy.copy(books)
+    # Opening every source first lets a missing column stop the job before anything is written.
+    together(books.spark, *(partial(getattr, books, name) for name in _SOURCES))
     desk, runs = books.desk, books.runs
     books.holdings = materialize(of_runs(books.holdings, books.dated_requests).drop("comments"))
 

@@ -52,10 +52,14 @@ def anomaly_scores(ledger: DataFrame, positions: DataFrame, review_score: float
 
 def learn_habits(ledger: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per account, asset and type with all that scoring needs, so that the ledger is joined only once."""
-    prices = positions.where(present("asset") & (F.col("price") > 0)).groupBy("asset").agg(F.avg("price").alias("price"))
+    priced = positions.where(present("asset") & (F.col("price") > 0))
+    prices = priced.groupBy("asset").agg(F.avg("price").alias("price"))
     size = F.log(_units())
     kinds = ledger.groupBy(*_KIND).agg(
-        F.count("*").alias("uses"), F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
+        F.count("*").alias("uses"),
+        F.count(size).alias("n"),
+        F.sum(size).alias("sum"),
+        F.sum(size * size).alias("squares"),
     )
     kinds = materialize(join_lookup(kinds, prices, ["asset"]))
     assets = _surprises(kinds, "asset").withColumnRenamed("surprise", "asset_surprise")
@@ -78,7 +82,9 @@ def _amount_habits(kinds: DataFrame) -> DataFrame:
         F.sum(F.col("squares") + 2 * log_units * log_price + n * log_price * log_price).alias("squares"),
     )
     mean, mean_square = (F.try_divide(F.sum(name), F.sum(n)) for name in ("sum", "squares"))
-    desk = per_account.groupBy("sub_type").agg(mean.alias("desk_mean"), (mean_square - mean * mean).alias("desk_variance"))
+    desk = per_account.groupBy("sub_type").agg(
+        mean.alias("desk_mean"), (mean_square - mean * mean).alias("desk_variance")
+    )
     return join_lookup(per_account, desk, ["sub_type"])
 
 
@@ -94,8 +100,8 @@ def _amount_surprise() -> Column:
 
 def _surprises(rows: DataFrame, aspect: str) -> DataFrame:
     """Per account and value of `aspect`, how far its information content exceeds the account's average."""
-    uses = F.col("uses")
-    counts = materialize(rows.where(present("account", aspect)).groupBy("account", aspect).agg(F.sum(uses).alias("uses")))
+    uses, known = F.col("uses"), rows.where(present("account", aspect))
+    counts = materialize(known.groupBy("account", aspect).agg(F.sum(uses).alias("uses")))
     per_value = counts.groupBy(aspect).agg(F.sum(uses).alias("desk_uses"))
     entropy = F.log(F.sum(uses)) - F.sum(uses * F.log(uses)) / F.sum(uses)
     per_account = counts.groupBy("account").agg((F.sum(uses) - 1).alias("others"), entropy.alias("entropy"))

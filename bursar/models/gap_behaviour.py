@@ -63,7 +63,9 @@ def adaptive_limits(wide: DataFrame, deviations: float = 3.0) -> DataFrame:
     def summary(kept: Column, passes: Column) -> Column:
         def with_deviation(mean: Column) -> Column:
             deviation = F.sqrt(F.try_divide(_sum(kept, lambda x: (x - mean) * (x - mean)), F.size(kept) - 1))
-            return F.struct(kept.alias("kept"), passes.alias("passes"), mean.alias("mean"), deviation.alias("deviation"))
+            return F.struct(
+                kept.alias("kept"), passes.alias("passes"), mean.alias("mean"), deviation.alias("deviation")
+            )
 
         return _let(F.try_divide(_sum(kept, lambda x: x), F.size(kept)), with_deviation)
 

@@ -29,14 +29,13 @@ def forecast_week(payouts: DataFrame, first_day: date) -> DataFrame:
     past = payouts.where(age > 0).withColumn("payout", F.greatest("payout", F.lit(0.0)))
     factor = _weekday_factor(past)
     # Summing in date order makes the forecast repeatable to the last digit.
-    whole_series = (
-        Window.partitionBy("asset").orderBy("flow_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    weight = F.pow(0.5, (age - F.min(age).over(whole_series)) / HALF_LIFE_DAYS)
-    level = F.sum(F.col("weight") * F.col("payout")).over(whole_series) / F.sum(F.col("weight") * factor).over(whole_series)
+    by_date = Window.partitionBy("asset").orderBy("flow_date")
+    series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.pow(0.5, (age - F.min(age).over(series)) / HALF_LIFE_DAYS)
+    level = F.sum(F.col("weight") * F.col("payout")).over(series) / F.sum(F.col("weight") * factor).over(series)
     week = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), HORIZON_DAYS - 1))
     return (
-        past.withColumns({"weight": weight, "points": F.count("*").over(whole_series)})
+        past.withColumns({"weight": weight, "points": F.count("*").over(series)})
         .where(F.col("points") >= MIN_PAYOUTS)
         .select("asset", level.alias("level"))
         .distinct()

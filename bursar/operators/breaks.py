@@ -13,7 +13,7 @@ from bursar.functions.numbers import or_zero, total, unsigned_zero
 from bursar.operators.runs import at_end, change, of_runs, run_ends, totals_per_end
 from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import rank_largest_first
-from bursar.plans.small import broadcast_if_small, pin
+from bursar.plans.small import broadcast_if_small
 from bursar.session import materialize
 
 SWEEP_THRESHOLDS = (500, 1000, 2000, 5000, 10000)
@@ -142,12 +142,15 @@ def breaking_assets(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_D
     return breaking.distinct()
 
 
-def account_drilldown(assets: DataFrame, positions: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each `(run_id, asset)` of `assets`, the accounts whose own raw gap moved, and their share of the moves."""
-    ends = pin(materialize(assets.select("run_id", "asset").join(run_ends(broadcast_if_small(runs)), "run_id")))
+def account_drilldown(
+    holdings: DataFrame, positions: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK
+) -> DataFrame:
+    """For each of the `breaking_assets`, the accounts whose own raw gap moved, and their share of all such moves."""
+    ends = breaking_assets(holdings, runs, desk).join(run_ends(broadcast_if_small(runs)), "run_id")
     own_gap = or_zero("current_quantity") - or_zero("global_desired_quantity")
     moves = materialize(
         of_runs(positions, runs)
+        .where(~is_stable(desk))
         .join(ends, ["epoch", "asset"])
         .groupBy("run_id", "asset", "account")
         .agg(*totals_per_end({"gap": own_gap}))

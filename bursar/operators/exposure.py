@@ -84,7 +84,8 @@ def _steps(quotes: DataFrame, opens: Column, closes: Column, amounts: Mapping[st
         .withColumns({"opens": opens, "closes": closes, **amounts})
         .where(F.col("closes").isNull() | (F.col("closes") > F.col("opens")))
     )
-    edges = (F.struct(F.col(edge).alias("at"), F.lit(sign).alias("sign")) for edge, sign in (("opens", 1), ("closes", -1)))
+    signs = {"opens": 1, "closes": -1}
+    edges = (F.struct(F.col(edge).alias("at"), F.lit(sign).alias("sign")) for edge, sign in signs.items())
     return (
         spans.select(F.col("base_asset").alias("ticker"), F.inline(F.array(*edges)), *amounts)
         .where(present("at"))

@@ -44,7 +44,7 @@ def filled_cells(tidy: DataFrame) -> DataFrame:
 
 
 def to_wide(cells: DataFrame, dates: Sequence[date], pick: Column | None = None) -> DataFrame:
-    """One row per asset with a column for each of the `dates`. `pick` settles rival cells; by default the largest wins."""
+    """One row per asset and a column per date. The aggregate `pick` settles rival cells, by default the largest."""
     if not dates:
         return cells.select("asset").distinct()
     by_date = cells.groupBy("asset").pivot("history_date", [day.isoformat() for day in dates])

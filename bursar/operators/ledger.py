@@ -53,8 +53,9 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     cutoffs = pin(snapshot_calendar(positions).select("epoch", F.col("snapshot_ts").alias("cutoff")).dropna())
     intervals = pin(cutoffs.select("cutoff", F.lag("cutoff").over(calendar_window("cutoff")).alias("since")))
+    named = ledger.where(present(*_BOOK))
     bookings = (
-        join_periods(ledger.where(present(*_BOOK)), F.col("booked_at"), intervals, F.col("since"), F.col("cutoff"), "end")
+        join_periods(named, F.col("booked_at"), intervals, F.col("since"), F.col("cutoff"), "end")
         .groupBy(*_BOOK, "cutoff")
         .agg(F.sum("quantity").alias("quantity"))
     )
@@ -87,15 +88,14 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def match_quotes(quotes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every executed quote and every booked trade, with the first way in which the two records disagree."""
+    all_alike = (F.count("asset") == F.count("*")) & (F.min("asset") == F.max("asset"))
     bookings = (
         ledger.where((F.col("sub_type") == "TRADE") & present("rfq_id"))
         .groupBy("rfq_id")
         .agg(
             F.count("*").alias("bookings"),
             F.sum("quantity").cast("double").alias("booked"),
-            F.when((F.count("asset") == F.count("*")) & (F.min("asset") == F.max("asset")), F.min("asset")).alias(
-                "sole_asset"
-            ),
+            F.when(all_alike, F.min("asset")).alias("sole_asset"),
         )
     )
     executed = quotes.where(is_executed()).select(

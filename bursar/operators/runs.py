@@ -50,8 +50,9 @@ def with_previous_epoch(calendar: DataFrame) -> DataFrame:
 
 def request_pairs(spark: SparkSession, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Requests for the given `(epoch_t, epoch_t_1)` pairs, numbered from 1."""
-    rows = [dict(zip(SCHEMAS["recon_runs"], (number, *pair))) for number, pair in enumerate(pairs, 1)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(SCHEMAS["recon_runs"], pa.int64()))))
+    schema = pa.schema(dict.fromkeys(SCHEMAS["recon_runs"], pa.int64()))
+    rows = [dict(zip(schema.names, (number, *pair))) for number, pair in enumerate(pairs, 1)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def request_consecutive(positions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from bursar.functions.quotes import BUY, SELL, is_executed, is_usable_tick, on_s
 from bursar.functions.times import MARK_MINUTES, day_of, mark_at_or_before
 from bursar.plans.joins import join_as_of
 from bursar.plans.ordered import Ordering
+from bursar.session import materialize
 
 _TRADE_ORDER = ("executed_at", "rfq_id")
 
@@ -66,10 +67,11 @@ def fifo_realized_pnl(trades: DataFrame) -> DataFrame:
 
     by_day = Window.partitionBy("base_asset").orderBy("trade_date")
     bought, sold = F.sum("bought").over(by_day), F.sum("sold").over(by_day)
-    days = (
+    days = materialize(
         blocks.groupBy("base_asset", day_of("executed_at").alias("trade_date"))
         .agg(total(on_side(BUY, "quantity")).alias("bought"), total(on_side(SELL, "quantity")).alias("sold"))
-        .select("base_asset", "trade_date", F.least(bought, sold).alias("matched"), (bought - sold).alias("open_quantity"))
+        .withColumns({"matched": F.least(bought, sold), "open_quantity": bought - sold})
+        .drop("bought", "sold")
     )
     both_sides = days.withColumn("side", F.explode(F.lit([BUY, SELL])))
     matched_value = F.col("value_before") + (F.col("matched") - F.col("units_before")) * F.col("unit_price")

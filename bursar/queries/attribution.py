@@ -87,8 +87,10 @@ def top_equity_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOP_EQUITY_DRIVERS_SQL = f"""WITH {RUNS}, {PAIRS},
-effects AS (SELECT run_id, asset, sum((p1 - p0) * d0) AS by_price, sum((d1 - d0) * p1) AS by_units FROM pairs GROUP BY ALL)
-SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY abs(by_price + by_units) DESC, asset) AS driver_rank, asset,
+effects AS (
+    SELECT run_id, asset, sum((p1 - p0) * d0) AS by_price, sum((d1 - d0) * p1) AS by_units FROM pairs GROUP BY ALL)
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY abs(by_price + by_units) DESC, asset) AS driver_rank,
+       asset,
        {quiet("by_price")} AS price_effect, {quiet("by_units")} AS position_effect, by_price + by_units AS total_effect
 FROM effects WHERE abs(by_price + by_units) >= 0.0001 QUALIFY driver_rank <= 10"""
 

@@ -62,7 +62,8 @@ def threshold_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 THRESHOLD_BREAKS_SQL = f"""WITH {RUNS}, {PAIRS}
 SELECT run_id, asset, snapshot_ts, d1 AS diff_native_t, d0 AS diff_native_t_1, d1 - d0 AS break_native,
-       (d1 - d0) * p1 AS break_nominal, rank() OVER (PARTITION BY run_id ORDER BY abs((d1 - d0) * p1) DESC) AS break_rank
+       (d1 - d0) * p1 AS break_nominal, rank() OVER (PARTITION BY run_id ORDER BY abs((d1 - d0) * p1) DESC)
+           AS break_rank
 FROM pairs WHERE abs((d1 - d0) * p1) > 2000"""
 
 
@@ -96,7 +97,8 @@ def break_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BREAK_THRESHOLD_SWEEP_SQL = f"""WITH {RUNS}, {MOVES}
-SELECT s.run_id, threshold, count(asset) AS candidates, count(*) FILTER (abs(breaks_nominal) > threshold) AS unexplained,
+SELECT s.run_id, threshold, count(asset) AS candidates,
+       count(*) FILTER (abs(breaks_nominal) > threshold) AS unexplained,
        coalesce(sum(abs(breaks_nominal)) FILTER (abs(breaks_nominal) > threshold), 0) AS unexplained_value
 FROM (SELECT run_id, unnest([500, 1000, 2000, 5000, 10000])::BIGINT AS threshold FROM runs) s
 LEFT JOIN moves m ON m.run_id = s.run_id AND abs(delta_nominal) > threshold GROUP BY s.run_id, threshold"""
@@ -105,7 +107,7 @@ LEFT JOIN moves m ON m.run_id = s.run_id AND abs(delta_nominal) > threshold GROU
 def break_account_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """For each breaking asset, the accounts whose balances moved and their share of the movement."""
     books = Books.at(spark, folder)
-    return breaks.account_drilldown(breaks.breaking_assets(books.holdings, books.runs), books.positions, books.runs)
+    return breaks.account_drilldown(books.holdings, books.positions, books.runs)
 
 
 BREAK_ACCOUNT_DRILLDOWN_SQL = f"""WITH {RUNS}, {PAIRS},
@@ -114,7 +116,8 @@ own AS (
     SELECT epoch, asset, account, coalesce(sum(current_quantity), 0) - coalesce(sum(global_desired_quantity), 0) AS gap
     FROM pos GROUP BY ALL),
 changes AS (
-    SELECT run_id, asset, account, sum(if(epoch = epoch_t, gap, 0)) - sum(if(epoch = epoch_t_1, gap, 0)) AS change_native
+    SELECT run_id, asset, account, sum(if(epoch = epoch_t, gap, 0)) - sum(if(epoch = epoch_t_1, gap, 0))
+        AS change_native
     FROM breaking JOIN runs USING (run_id) JOIN own USING (asset) WHERE epoch IN (epoch_t, epoch_t_1) GROUP BY ALL)
 SELECT *, abs(change_native) / sum(abs(change_native)) OVER (PARTITION BY run_id, asset) AS share
 FROM changes WHERE change_native <> 0"""
@@ -128,7 +131,8 @@ def gap_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 GAP_EPISODES_SQL = f"""WITH {POSITIONS}, {HOLDINGS},
 wide_open AS (
-    SELECT asset, epoch, abs(gap * price) AS worth, place - row_number() OVER (PARTITION BY asset ORDER BY epoch) AS stretch
+    SELECT asset, epoch, abs(gap * price) AS worth,
+           place - row_number() OVER (PARTITION BY asset ORDER BY epoch) AS stretch
     FROM levels JOIN calendar USING (epoch) WHERE abs(gap * price) > 2000)
 SELECT asset, min(epoch) AS first_epoch, max(epoch) AS last_epoch, count(*) AS snapshots, max(worth) AS peak_value,
        max(epoch) = (SELECT max(epoch) FROM pos) AS still_open

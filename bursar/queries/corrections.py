@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bursar.books import Books
 from bursar.jobs.reconciled import restate
@@ -40,13 +39,14 @@ def corrections_audit(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.corrections_audit(books.corrections, books.requests)
 
 
-CORRECTIONS_AUDIT_SQL = f"SELECT run_id, {_CORRECTION} FROM recon_runs JOIN corrections ON epoch IN (epoch_t, epoch_t_1)"
+CORRECTIONS_AUDIT_SQL = f"""
+SELECT run_id, {_CORRECTION} FROM recon_runs JOIN corrections ON epoch IN (epoch_t, epoch_t_1)"""
 
 
 def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Every holding's computed gap next to the gap and comment in force after the corrections."""
     books = Books.at(spark, folder)
-    gaps = reconcile_assets(books.positions).select(*HOLDING_KEY, F.col("diff_native").alias("computed_gap"), "diff_native")
+    gaps = reconcile_assets(books.positions).selectExpr(*HOLDING_KEY, "diff_native AS computed_gap", "diff_native")
     return corrections.apply_corrections(gaps, books.corrections)
 
 
@@ -61,7 +61,8 @@ def correction_restatements(spark: SparkSession, folder: str) -> DataFrame:
 
 CORRECTION_RESTATEMENTS_SQL = f"""WITH {POSITIONS}, {HOLDINGS},
 trail AS (
-    SELECT correction_id, epoch, snapshot_ts, asset, price, coalesce(lag(difference_native) OVER w, computed_gap) AS old_gap,
+    SELECT correction_id, epoch, snapshot_ts, asset, price,
+           coalesce(lag(difference_native) OVER w, computed_gap) AS old_gap,
            difference_native AS new_gap, lead(correction_id) OVER w AS superseded_by
     FROM computed JOIN corrections USING (epoch, asset) WHERE isfinite(difference_native)
     WINDOW w AS (PARTITION BY epoch, snapshot_ts, asset, price ORDER BY correction_id))

@@ -64,7 +64,8 @@ holdings AS (
     FROM computed LEFT JOIN overrides USING (epoch, asset)),
 levels AS (
     SELECT epoch, asset, max(price) AS price,
-           coalesce(max(fixed_gap), coalesce(sum(current_quantity), 0) - coalesce(sum(global_desired_quantity), 0)) AS gap
+           coalesce(max(fixed_gap), coalesce(sum(current_quantity), 0) - coalesce(sum(global_desired_quantity), 0))
+               AS gap
     FROM pos LEFT JOIN overrides USING (epoch, asset) WHERE asset IS NOT NULL AND price IS NOT NULL GROUP BY ALL),
 steps AS (
     SELECT *, lag(epoch) OVER w AS previous_epoch, lag(gap) OVER w AS d0, lag(price) OVER w AS p0,
@@ -157,7 +158,8 @@ known_dates AS (
     SELECT strptime(column_name[13:], '%Y%m%d')::DATE AS history_date
     FROM (DESCRIBE SELECT * FROM diff_history) WHERE column_name <> 'asset'),
 cells AS (
-    SELECT asset, strptime(header[13:], '%Y%m%d')::DATE AS history_date, max(cell) FILTER (isfinite(cell)) AS diff_native
+    SELECT asset, strptime(header[13:], '%Y%m%d')::DATE AS history_date,
+           max(cell) FILTER (isfinite(cell)) AS diff_native
     FROM diff_history UNPIVOT INCLUDE NULLS (cell FOR header IN (COLUMNS('^diff_native_')))
     WHERE asset IS NOT NULL GROUP BY ALL)"""
 

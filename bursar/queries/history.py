@@ -27,7 +27,8 @@ accepted AS (
        OR run_id >= (SELECT min(run_id) FROM offers e JOIN openers USING (run_id) WHERE e.asset = o.asset)
     GROUP BY ALL)
 SELECT asset, history_date, coalesce(a.diff_native, c.diff_native) AS diff_native
-FROM cells c FULL JOIN accepted a USING (asset, history_date) WHERE coalesce(a.diff_native, c.diff_native) IS NOT NULL"""
+FROM cells c FULL JOIN accepted a USING (asset, history_date)
+WHERE coalesce(a.diff_native, c.diff_native) IS NOT NULL"""
 
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:

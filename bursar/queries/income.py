@@ -21,9 +21,11 @@ surpluses AS (
            coalesce(sum(nominal_difference) FILTER (account = 'YIELD_FARM'), 0) AS farm
     FROM pos GROUP BY epoch),
 income AS (
-    SELECT run_id, a.si - b.si AS si_profit, a.cash + a.pending - b.cash AS si_usdt_move, a.farm - b.farm AS yield_farm_move,
+    SELECT run_id, a.si - b.si AS si_profit, a.cash + a.pending - b.cash AS si_usdt_move,
+           a.farm - b.farm AS yield_farm_move,
            (SELECT coalesce(sum(quote_quantity), 0) FROM traded WHERE traded.run_id = runs.run_id) AS traded_volume,
-           (SELECT coalesce(sum(quantity), 0)::DOUBLE FROM fees WHERE booked_at > t0 AND booked_at < t1) AS funding_income
+           (SELECT coalesce(sum(quantity), 0)::DOUBLE FROM fees WHERE booked_at > t0 AND booked_at < t1)
+               AS funding_income
     FROM runs JOIN surpluses a ON a.epoch = epoch_t JOIN surpluses b ON b.epoch = epoch_t_1)"""
 
 _BALANCES = f"""
@@ -34,7 +36,8 @@ balances AS (
                   THEN max(desired_quantity) FILTER (account = 'CLIENT' AND asset = 'EUR')
                   ELSE max(desired_quantity) FILTER (account = 'CLIENT_CUSTODY' AND asset = 'EUR') END AS bank_surplus,
            sum(coalesce(nominal_difference, 0)) FILTER (account = 'SI' AND asset IN {STABLE}) AS si_balance,
-           sum(coalesce(nominal_difference, 0)) FILTER (account = 'YIELD_FARM' AND asset IN {STABLE}) AS yield_farm_balance
+           sum(coalesce(nominal_difference, 0)) FILTER (account = 'YIELD_FARM' AND asset IN {STABLE})
+               AS yield_farm_balance
     FROM pos JOIN calendar USING (epoch) GROUP BY epoch, fx)"""
 
 _CONVERTED = ", ".join(f"{name} / fx AS {name}_converted" for name in income.BALANCES)
@@ -99,7 +102,9 @@ def traded_volume_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 TRADED_VOLUME_ESTIMATE_SQL = f"""WITH {_TRADED}
 SELECT *, 0.008 * volume AS income_low, 0.01 * volume AS income_high
-FROM (SELECT run_id, base_asset, count(*) AS quotes, coalesce(sum(quote_quantity), 0) AS volume FROM traded GROUP BY ALL)"""
+FROM (
+    SELECT run_id, base_asset, count(*) AS quotes, coalesce(sum(quote_quantity), 0) AS volume
+    FROM traded GROUP BY ALL)"""
 
 
 def funding_fees_in_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +165,8 @@ def stable_account_balances(spark: SparkSession, folder: str) -> DataFrame:
     return income.stable_balances(Books.at(spark, folder).positions).drop("bank_surplus")
 
 
-STABLE_ACCOUNT_BALANCES_SQL = f"WITH {POSITIONS}, {_BALANCES} SELECT epoch, si_balance, yield_farm_balance FROM balances"
+STABLE_ACCOUNT_BALANCES_SQL = f"""
+WITH {POSITIONS}, {_BALANCES} SELECT epoch, si_balance, yield_farm_balance FROM balances"""
 
 
 def fx_converted_balances(spark: SparkSession, folder: str) -> DataFrame:

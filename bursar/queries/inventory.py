@@ -16,7 +16,8 @@ from bursar.session import scratch_folder
 
 _RISK = f"WITH {QUOTES}, {FALLBACK_PRICES}, {RISK}"
 _ALERT = f"""kind, 'SIM Alert - ' || ticker || ' - ' || kind AS title,
-       printf('Asset %s: PnL Position %.2f. Value Position %.2f.', ticker, current_pnl, {cents("current_delta")}) AS message,
+       printf('Asset %s: PnL Position %.2f. Value Position %.2f.', ticker, current_pnl, {cents("current_delta")})
+           AS message,
        1 AS priority"""
 _LAST_ACCEPTANCE = "(SELECT max(accepted_at) FROM rfqs) AS logged_at"
 
@@ -34,7 +35,8 @@ def inventory_risk(spark: SparkSession, folder: str) -> DataFrame:
     return Books.at(spark, folder).risk
 
 
-INVENTORY_RISK_SQL = f"{_RISK} SELECT ticker, open_quotes, risk.* EXCLUDE (ticker) FROM risk JOIN baskets USING (ticker)"
+INVENTORY_RISK_SQL = f"""
+{_RISK} SELECT ticker, open_quotes, risk.* EXCLUDE (ticker) FROM risk JOIN baskets USING (ticker)"""
 
 
 def open_rfqs(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +78,8 @@ sides AS (
            coalesce(sum(quote_quantity) FILTER (side = 'BUY'), 0) AS buy_value,
            coalesce(sum(quote_quantity) FILTER (side = 'SELL'), 0) AS sell_value
     FROM waiting WHERE base_asset IS NOT NULL GROUP BY base_asset)
-SELECT *, buy_value - sell_value AS current_delta, (buy_value - sell_value) / nullif(buy_quantity - sell_quantity, 0) AS vwap
+SELECT *, buy_value - sell_value AS current_delta,
+       (buy_value - sell_value) / nullif(buy_quantity - sell_quantity, 0) AS vwap
 FROM sides"""
 
 
@@ -102,8 +105,10 @@ def rejected_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REJECTED_BASKETS_SQL = f"""WITH {QUOTES}, {BASKETS}
-SELECT ticker, CASE WHEN ticker IS NULL THEN 'no_asset' WHEN current_delta = 0 THEN 'zero_delta' ELSE 'zero_quantity' END
-           AS reject_reason, open_quotes, current_delta, net_quantity
+SELECT ticker,
+       CASE WHEN ticker IS NULL THEN 'no_asset' WHEN current_delta = 0 THEN 'zero_delta' ELSE 'zero_quantity' END
+           AS reject_reason,
+       open_quotes, current_delta, net_quantity
 FROM baskets WHERE ticker IS NULL OR current_delta = 0 OR net_quantity = 0"""
 
 
@@ -224,7 +229,8 @@ DELTA_LIMIT_BREACHES_SQL = f"""WITH {QUOTES},
 moments AS (SELECT DISTINCT base_asset AS ticker, unnest([accepted_at, executed_at]) AS moment FROM quotes),
 sizes AS (
     SELECT ticker, moment, abs(coalesce(sum({DIRECTION} * quote_quantity), 0)) AS size
-    FROM moments LEFT JOIN quotes ON base_asset = ticker AND accepted_at <= moment AND coalesce(executed_at > moment, true)
+    FROM moments
+    LEFT JOIN quotes ON base_asset = ticker AND accepted_at <= moment AND coalesce(executed_at > moment, true)
     WHERE moment IS NOT NULL GROUP BY ALL),
 ends AS (
     SELECT *, min(moment) FILTER (size <= 100) OVER (PARTITION BY ticker ORDER BY moment DESC) AS ended_at FROM sizes)

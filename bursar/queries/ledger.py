@@ -78,7 +78,8 @@ TRANSFER_GROUPS_SQL = f"""WITH RECURSIVE {POSITIONS},
 links AS (
     SELECT DISTINCT unnest([account, counter_account]) AS here, unnest([counter_account, account]) AS there
     FROM ledger_mutations WHERE sub_type = 'TRANSFER' AND account <> counter_account),
-reach(account, other) AS (SELECT here, here FROM links UNION SELECT account, there FROM reach JOIN links ON here = other),
+reach(account, other) AS (
+    SELECT here, here FROM links UNION SELECT account, there FROM reach JOIN links ON here = other),
 members AS (SELECT account, min(other) AS group_name FROM reach GROUP BY account),
 gaps AS (
     SELECT account, coalesce(sum(current_quantity), 0) - coalesce(sum(global_desired_quantity), 0) AS gap
@@ -102,12 +103,14 @@ def usdt_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USDT_DAILY_STATEMENT_SQL = f"""WITH {MOVEMENTS},
-readable AS (SELECT moved_at::DATE AS statement_date, usdt FROM movements WHERE moved_at IS NOT NULL AND usdt IS NOT NULL),
+readable AS (
+    SELECT moved_at::DATE AS statement_date, usdt FROM movements WHERE moved_at IS NOT NULL AND usdt IS NOT NULL),
 days AS (
     SELECT unnest(generate_series(min(statement_date), max(statement_date), INTERVAL 1 DAY))::DATE AS statement_date
     FROM readable)
 SELECT statement_date, count(usdt) AS movements, coalesce(sum(usdt) FILTER (usdt > 0), 0) AS inflow,
-       coalesce(sum(usdt) FILTER (usdt < 0), 0) AS outflow, sum(sum(usdt)) OVER (ORDER BY statement_date) AS closing_balance
+       coalesce(sum(usdt) FILTER (usdt < 0), 0) AS outflow,
+       sum(sum(usdt)) OVER (ORDER BY statement_date) AS closing_balance
 FROM days LEFT JOIN readable USING (statement_date) GROUP BY statement_date"""
 
 

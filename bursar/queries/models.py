@@ -54,7 +54,8 @@ volumes AS (
     WHERE accepted_at IS NOT NULL AND base_asset IS NOT NULL GROUP BY ALL),
 surpluses AS (SELECT epoch, asset, sum(nominal_difference) AS surplus FROM pos WHERE account = 'SI' GROUP BY ALL),
 fits AS (
-    SELECT v.asset, count(*) AS points, sum(x * (coalesce(a.surplus, 0) - coalesce(b.surplus, 0))) / sum(x * x) AS margin_rate
+    SELECT v.asset, count(*) AS points, sum(x * (coalesce(a.surplus, 0) - coalesce(b.surplus, 0))) / sum(x * x)
+        AS margin_rate
     FROM volumes v LEFT JOIN surpluses a ON a.asset = v.asset AND a.epoch = epoch_t
     LEFT JOIN surpluses b ON b.asset = v.asset AND b.epoch = epoch_t_1
     WHERE x > 0 GROUP BY v.asset HAVING count(*) >= 3)

@@ -34,7 +34,8 @@ def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 SNAPSHOT_AS_OF_SQL = f"""WITH {POSITIONS},
 days AS (
-    SELECT unnest(generate_series(min(snapshot_ts)::DATE, max(snapshot_ts)::DATE, INTERVAL 1 DAY)) AS midnight FROM pos),
+    SELECT unnest(generate_series(min(snapshot_ts)::DATE, max(snapshot_ts)::DATE, INTERVAL 1 DAY)) AS midnight
+    FROM pos),
 picks AS (
     SELECT midnight::DATE AS as_of_date, max(snapshot_ts) AS snapshot_ts
     FROM days JOIN (SELECT DISTINCT snapshot_ts FROM pos) ON snapshot_ts <= midnight + INTERVAL 22 HOUR GROUP BY ALL)
@@ -168,7 +169,8 @@ def stale_snapshot_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STALE_SNAPSHOT_PRICES_SQL = f"""WITH {POSITIONS},
-priced AS (SELECT asset, epoch, max(price) AS price FROM pos WHERE asset NOT IN {STABLE} AND price IS NOT NULL GROUP BY ALL),
+priced AS (
+    SELECT asset, epoch, max(price) AS price FROM pos WHERE asset NOT IN {STABLE} AND price IS NOT NULL GROUP BY ALL),
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY asset ORDER BY epoch) AS step,
            row_number() OVER (PARTITION BY asset, price ORDER BY epoch) AS repetition

@@ -128,12 +128,14 @@ def stream_overdue_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_OVERDUE_QUOTES_SQL = """WITH lives AS (
-    SELECT rfq_id, min(accepted_at) FILTER (op <> 'D') AS accepted_at, min(executed_at) FILTER (op <> 'D') AS executed_at,
+    SELECT rfq_id, min(accepted_at) FILTER (op <> 'D') AS accepted_at,
+           min(executed_at) FILTER (op <> 'D') AS executed_at,
            min(if(op = 'D', changed_at, executed_at)) AS closed_at, max(max(changed_at)) OVER () AS feed_end
     FROM rfq_changes GROUP BY rfq_id)
 SELECT rfq_id, accepted_at, closed_at,
        date_diff('microsecond', accepted_at, coalesce(closed_at, feed_end)) / 1e6 AS waited_seconds,
-       CASE WHEN closed_at IS NULL THEN 'open' WHEN closed_at = executed_at THEN 'executed' ELSE 'removed' END AS outcome
+       CASE WHEN closed_at IS NULL THEN 'open' WHEN closed_at = executed_at THEN 'executed' ELSE 'removed' END
+           AS outcome
 FROM lives WHERE waited_seconds > 300"""
 
 

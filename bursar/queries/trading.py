@@ -38,12 +38,14 @@ lots AS (
            sum(quantity) OVER (PARTITION BY base_asset, side ORDER BY executed_at, rfq_id) AS upto
     FROM trades),
 matches AS (
-    SELECT b.base_asset, greatest(b.executed_at, s.executed_at)::DATE AS trade_date, s.unit_price - b.unit_price AS gain,
+    SELECT b.base_asset, greatest(b.executed_at, s.executed_at)::DATE AS trade_date,
+           s.unit_price - b.unit_price AS gain,
            least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity) AS units
     FROM lots b JOIN lots s ON b.base_asset = s.base_asset AND b.side = 'BUY' AND s.side = 'SELL'
      AND b.upto > s.upto - s.quantity AND s.upto > b.upto - b.quantity),
 realized AS (SELECT base_asset, trade_date, sum(units) AS matched, sum(units * gain) AS pnl FROM matches GROUP BY ALL),
-days AS (SELECT base_asset, executed_at::DATE AS trade_date, sum({DIRECTION} * quantity) AS net FROM trades GROUP BY ALL)
+days AS (
+    SELECT base_asset, executed_at::DATE AS trade_date, sum({DIRECTION} * quantity) AS net FROM trades GROUP BY ALL)
 SELECT base_asset, trade_date, coalesce(matched, 0) AS matched_quantity, {quiet("coalesce(pnl, 0)")} AS realized_pnl,
        sum(net) OVER (PARTITION BY base_asset ORDER BY trade_date) AS open_quantity
 FROM days LEFT JOIN realized USING (base_asset, trade_date)"""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.functions.times import day_of
+from bursar.functions.times import day_of, time_literal
 from bursar.sources.files import Folder
 from bursar.sources.schemas import Schema, ddl, empty_frame
+from bursar.sources.tables import Source
 
 
 class PassLog:
@@ -47,3 +48,17 @@ class PassLog:
         stored = ddl({**self._schema, "log_date": "date", "pass_id": "string"})
         rows = self.spark.read.schema(stored).parquet(self._folder.location)
         return (rows if pass_id is None else rows.where(F.col("pass_id") == pass_id)).select(*self._schema)
+
+
+def append_missing(rows: DataFrame, target: Source, run_time: datetime, key: str) -> None:
+    """Append the rows of one pass to an existing table in another system, such as a database.
+
+    Only the columns that the table has are written. Rows whose `key` it already holds for `run_time` are
+    skipped, so a retry completes a half-written pass instead of repeating it.
+    """
+    existing = target.load(rows.sparkSession).withColumnsRenamed(dict(target.renames))
+    logged = existing.where(F.col("logged_at") == time_literal(run_time))
+    missing = rows.join(logged, key, "left_anti").select(*(name for name in existing.columns if name in rows.columns))
+    originals = {declared: original for original, declared in target.renames.items()}
+    writer = missing.withColumnsRenamed(originals).write.format(target.format).options(**target.options)
+    writer.mode("append").save(target.path)

@@ -23,6 +23,7 @@ from bursar.sources.files import Folder
 from bursar.sources.schemas import Schema, ddl, empty_frame
 
 Label = int | str | None
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class UpsertTable(_StoredTable):
 
     FAN_IN = 8
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, location: str, schema: Schema, combine: Combine):
         super().__init__(spark, location, schema)
         self._combine = combine
 

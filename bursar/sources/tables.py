@@ -11,10 +11,12 @@ from bursar.sources import csv_files
 from bursar.sources.files import Folder
 from bursar.sources.schemas import SCHEMAS, Schema, conform, ddl
 
+_FORMAT_OPTIONS = {"csv": csv_files.READ_OPTIONS, "jdbc": {"preferTimestampNTZ": "true"}}
+
 
 @dataclass(frozen=True)
 class Source:
-    """One input, in any format that Spark has a reader for.
+    """One table outside the library, in any format that Spark has a reader for.
 
     Attributes:
         path: A file, folder or glob. Leave it out for JDBC and other sources that `options` describe fully.
@@ -32,7 +34,11 @@ class Source:
 
     @property
     def reader_options(self) -> dict[str, str]:
-        return {**(csv_files.READ_OPTIONS if self.format == "csv" else {}), **self.options}
+        return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
+
+    def load(self, spark: SparkSession) -> DataFrame:
+        """The rows as the source has them, under its own column names."""
+        return spark.read.format(self.format).options(**self.reader_options).load(self.path)
 
 
 @dataclass(frozen=True)
@@ -59,7 +65,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The whole input under its declared schema."""
         source = self.source(name)
-        return self._conform(self._load(source), name, source)
+        return self._conform(source.load(self.spark), name, source)
 
     def stream(self, name: str) -> DataFrame:
         """The input's present and future files as a stream under its declared schema."""
@@ -78,13 +84,10 @@ class Tables:
         """The schema of the files at hand, so that a missing column stops the stream instead of reading as null."""
         awaits_first_file = folder.exists() and not folder.is_file() and not folder.matches("[^._]*")
         if not awaits_first_file:
-            return ddl(dict(self._load(source).dtypes))
+            return ddl(dict(source.load(self.spark).dtypes))
         originals = {declared: original for original, declared in source.renames.items()}
         return ddl({originals.get(column, column): kind for column, kind in {**SCHEMAS[name], **source.extra}.items()})
 
-    def _load(self, source: Source) -> DataFrame:
-        return self.spark.read.format(source.format).options(**source.reader_options).load(source.path)
-
     @staticmethod
     def _conform(rows: DataFrame, name: str, source: Source) -> DataFrame:
         return conform(rows.withColumnsRenamed(dict(source.renames)) if source.renames else rows, name, source.extra)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from bursar.books import Books
 from bursar.plans.latest import latest_per_key
 from bursar.sources.schemas import Schema
-from bursar.sources.stored import UpsertTable
+from bursar.sources.stored import Combine, UpsertTable
 
 DEFAULT_CADENCE = "5 minutes"
 
@@ -59,19 +59,15 @@ class StreamJob(ABC):
         self.prepare()
         return writer.option("checkpointLocation", f"{self.location}/checkpoint")
 
+    def _table(self, table: str, schema: Schema, combine: Combine = lambda rows: rows) -> UpsertTable:
+        """One of the job's tables. By default its rows only accumulate."""
+        return UpsertTable(self.books.spark, f"{self.location}/{table}", schema, combine)
+
     def _summed_table(self, table: str, keys: Schema, amounts: Schema) -> UpsertTable:
         """A table in which the amounts of a key add up over the batches."""
-
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-
-        return UpsertTable(self.books.spark, f"{self.location}/{table}", {**keys, **amounts}, add_up)
+        sums = [F.sum(name).alias(name) for name in amounts]
+        return self._table(table, {**keys, **amounts}, lambda rows: rows.groupBy(*keys).agg(*sums))
 
     def _latest_table(self, table: str, keys: Schema, values: Schema, order: Sequence[str]) -> UpsertTable:
         """A table in which a key keeps its last row by `order`."""
-        return UpsertTable(
-            self.books.spark,
-            f"{self.location}/{table}",
-            {**keys, **values},
-            lambda rows: latest_per_key(rows, list(keys), order),
-        )
+        return self._table(table, {**keys, **values}, lambda rows: latest_per_key(rows, list(keys), order))

@@ -10,7 +10,6 @@ from bursar.functions.assets import is_stable
 from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero
 from bursar.operators.levels import level_steps
-from bursar.sources.stored import UpsertTable
 from bursar.streaming.base import StreamJob
 
 _KEY = {"asset": "string", "epoch": "bigint"}
@@ -29,7 +28,7 @@ class BreakAlerts(StreamJob):
 
     def __init__(self, books: Books, output: str):
         super().__init__(books, output)
-        self.levels = UpsertTable(books.spark, f"{self.location}/levels", {**_KEY, **_EVIDENCE}, _combine_evidence)
+        self.levels = self._table("levels", {**_KEY, **_EVIDENCE}, _combine_evidence)
         values = {**_BREAK, "withdrawn": "boolean", "batch_id": "bigint"}
         self.breaks = self._latest_table("breaks", _KEY, values, ["batch_id"])
 

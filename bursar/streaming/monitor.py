@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.books import Books
 from bursar.functions.nulls import present
 from bursar.functions.quotes import DELETE, is_open, is_usable_tick
-from bursar.jobs.monitor import MonitorLogs
-from bursar.operators import inventory
+from bursar.jobs.monitor import Mirrors, MonitorLogs
 from bursar.plans.latest import latest_per_key
 from bursar.session import together
 from bursar.sources.schemas import SCHEMAS, empty_frame
@@ -33,11 +30,11 @@ class InventoryMonitor(StreamJob):
 
     name = "inventory_monitor"
 
-    def __init__(self, books: Books, output: str):
+    def __init__(self, books: Books, output: str, mirrors: Mirrors = None):
         super().__init__(books, output)
         self.book = SnapshotTable(books.spark, f"{self.location}/book")
         self.risk = SnapshotTable(books.spark, f"{self.location}/risk")
-        self.logs = MonitorLogs(books.spark, output)
+        self.logs = MonitorLogs(books.spark, output, mirrors)
 
     def updates(self) -> DataFrame:
         still_open = F.when((F.col("op") != DELETE) & is_open(), F.struct(*_QUOTE))
@@ -51,33 +48,31 @@ class InventoryMonitor(StreamJob):
         return newest.withColumn("pass_time", F.localtimestamp())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_first = not self.book.exists(before=batch_id)
-        previous = self._stored_quotes() if is_first else self.book.read(before=batch_id).drop("pass_time")
-        entries = latest_per_key(previous.unionByName(batch, allowMissingColumns=True), _KEY, [*_ORDER, "pass_time"])
-        is_live = present("quote") | present("pair")
-        book = self.book.replace(entries.where(is_live | present("pass_time")), batch_id)
-
+        entries = self._book_before(batch_id).unionByName(batch, allowMissingColumns=True)
+        book = self.book.replace(latest_per_key(entries, _KEY, [*_ORDER, "pass_time"]), batch_id)
         waiting = book.where(present("quote")).select("rfq_id", "quote.*")
         risk = self.risk.replace(self._measure(waiting, book.where(present("pair"))), batch_id)
-        stamped = book.select("pass_time").dropna().first()
-        if stamped:
-            self._log(risk, stamped.pass_time)
+        changed = book.where(present("pass_time")).select("pass_time").first()
+        if changed:
+            together(
+                self.books.spark,
+                lambda: self.logs.log_risk(risk, changed.pass_time),
+                lambda: self.logs.log_alerts(risk, changed.pass_time),
+            )
 
     def current(self) -> DataFrame:
         if self.risk.exists():
             return self.risk.read()
         return self._measure(self.books.quotes, empty_frame(self.books.spark, SCHEMAS["prices"]))
 
-    def _stored_quotes(self) -> DataFrame:
+    def _book_before(self, batch_id: int) -> DataFrame:
+        """The open quotes and prices that a batch starts from, which at first are the stored quotes alone."""
+        if self.book.exists(before=batch_id):
+            return self.book.read(before=batch_id).where(present("quote") | present("pair")).drop("pass_time")
         return self.books.quotes.where(is_open()).select("rfq_id", F.struct(*_QUOTE).alias("quote"))
 
     def _measure(self, quotes: DataFrame, prices: DataFrame) -> DataFrame:
-        baskets = inventory.asset_baskets(inventory.open_quotes(quotes, self.books.desk))
-        return inventory.inventory_risk(baskets, prices, self.books.limit_overrides, self.books.desk)
-
-    def _log(self, risk: DataFrame, pass_time: datetime) -> None:
-        together(
-            self.books.spark,
-            lambda: self.logs.log_risk(risk, pass_time),
-            lambda: self.logs.log_alerts(risk, pass_time),
-        )
+        """The batch monitor's risk rows. Fresh books pick up limit overrides that changed while the stream ran."""
+        now = Books(self.books.tables, self.books.desk)
+        now.quotes, now.prices = quotes, prices
+        return now.risk

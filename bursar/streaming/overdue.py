@@ -15,7 +15,12 @@ from bursar.streaming.base import StreamJob
 OVERDUE_AFTER_SECONDS = 300
 
 _TIMES = ("accepted_at", "executed_at", "removed_at", "changed_at")
-_REPORT = {"accepted_at": "timestamp_ntz", "closed_at": "timestamp_ntz", "waited_seconds": "double", "outcome": "string"}
+_REPORT = {
+    "accepted_at": "timestamp_ntz",
+    "closed_at": "timestamp_ntz",
+    "waited_seconds": "double",
+    "outcome": "string",
+}
 
 
 class OverdueQuotes(StreamJob):

@@ -15,7 +15,6 @@ from bursar.plans.latest import latest_per_key
 from bursar.plans.small import restrict
 from bursar.session import together
 from bursar.sources.schemas import SCHEMAS
-from bursar.sources.stored import UpsertTable
 from bursar.streaming.base import StreamJob
 
 TICK_ORDER = ("tick_at", "tick_id")
@@ -59,10 +58,9 @@ class PriceMarks(StreamJob):
 
     def __init__(self, books: Books, output: str):
         super().__init__(books, output)
-        spark, tick = books.spark, SCHEMAS["price_ticks"]
-        self.received = UpsertTable(spark, f"{self.location}/received", {**tick, "hour": "bigint"}, lambda rows: rows)
-        self.set_aside = UpsertTable(spark, f"{self.location}/set_aside", {**tick, "reason": "string"}, lambda rows: rows)
-        self.marks = UpsertTable(spark, f"{self.location}/marks", MARK, combine_marks)
+        self.received = self._table("received", {**SCHEMAS["price_ticks"], "hour": "bigint"})
+        self.set_aside = self._table("set_aside", {**SCHEMAS["price_ticks"], "reason": "string"})
+        self.marks = self._table("marks", MARK, combine_marks)
 
     def updates(self) -> DataFrame:
         return self.books.tables.stream("price_ticks").withColumn("hour", time_slot(F.col("received_at"), 3600))

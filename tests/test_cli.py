@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from bursar.cli import main
-from tests.builders import write_tables
+from tests.builders import at, write_tables
 from tests.compare import assert_rows
 from tests.examples import INVENTORY, RECONCILIATION
 
@@ -22,13 +22,14 @@ def test_reconcile_takes_pairs_threshold_and_history_length(spark, inputs, outpu
     assert_rows(spark.read.parquet(f"{output}/watched_history").select("asset", "diff_native"), [("BTC", 0.75)])
 
 
-def test_flags_override_the_config_file_and_options_come_from_the_environment(spark, inputs, tmp_path, output, monkeypatch):
+def test_flags_config_file_and_environment_combine(spark, inputs, tmp_path, output, monkeypatch):
     monkeypatch.setenv("PRICE_SEPARATOR", ";")
     (tmp_path / "prices.csv").write_text("pair;price\nAAA/EUR;90\n")
     prices = {"path": f"{tmp_path}/prices.csv", "format": "csv", "options": {"sep": "${PRICE_SEPARATOR}"}}
     config = tmp_path / "desk.json"
     config.write_text(json.dumps({"desk": {"pnl_limit": -5, "delta_limit": 1}, "sources": {"prices": prices}}))
-    main(f"monitor --input {inputs} --output {output} --config {config} --delta-limit 250 --run-time 2025-03-02".split())
+    flags = f"--config {config} --delta-limit 250 --run-time 2025-03-02"
+    main(f"monitor --input {inputs} --output {output} {flags}".split())
     logged = spark.read.parquet(f"{output}/inventory_log").where("ticker = 'AAA'")
     assert_rows(logged.select("price", "threshold_pnl", "threshold_delta"), [(90, -5, 250)])
 
@@ -38,6 +39,7 @@ def test_flags_override_the_config_file_and_options_come_from_the_environment(sp
     [
         ("backfill --period 2025-03-01 2025-03-02", "inventory_log/log_date=2025-03-01"),
         ("stream price_store --once", "price_store/prices/commits"),
+        ("publish inventory_monitor", "inventory_monitor/published"),
         ("store-reconciled --epoch 244", "reconciled/commits"),
         ("restate", "correction_trail"),
         ("normalize-feed", "typed_positions"),
@@ -53,6 +55,16 @@ def test_a_command_writes_its_result(spark, inputs, output, command, result):
     assert any(Path(output, result).iterdir())
 
 
+def test_the_monitor_reads_the_quotes_and_prices_that_other_commands_keep(spark, tmp_path, output):
+    removal = {"change_id": 1, "op": "D", "changed_at": at(2), "rfq_id": 2}
+    tick = {"tick_id": 1, "pair": "AAA/EUR", "price": 99, "tick_at": at(2), "received_at": at(2)}
+    write_tables(tmp_path, **INVENTORY, rfq_changes=[removal], price_ticks=[tick])
+    for command in ("merge-quotes", "merge-positions", "stream price_store --once", f"monitor --stored {output}"):
+        main(f"{command} --input {tmp_path} --output {output}".split())
+    logged = spark.read.parquet(f"{output}/inventory_log").where("ticker <= 'BBB'")
+    assert_rows(logged.select("ticker", "current_delta", "price"), [("AAA", 330, 99), ("BBB", 50, 9)])
+
+
 def test_a_saved_model_scores_quotes_in_a_later_command(spark, inputs, output):
     main(f"train-slow-quotes --input {inputs} --output {output} --before 2025-03-02".split())
     main(f"score-slow-quotes --input {inputs} --output {output} --since 2025-03-01".split())

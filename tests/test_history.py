@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from bursar import Desk
 from bursar.operators import history
 from bursar.sources.schemas import history_column
-from tests.builders import at, frame
+from tests.builders import at, frame, records
 from tests.compare import assert_rows
 
 GAPS = st.dictionaries(st.sampled_from("ABCD"), st.integers(-9, 9))
@@ -17,7 +17,7 @@ GAPS = st.dictionaries(st.sampled_from("ABCD"), st.integers(-9, 9))
 def upserted(spark, first_day, snapshots, **conventions):
     """A history of March 1 after one run for each `(day, gaps)` of `snapshots`."""
     column = history_column(date(2025, 3, 1))
-    wide = frame(spark, "diff_history", [{"asset": asset, column: gap} for asset, gap in [(None, 0), *first_day.items()]])
+    wide = frame(spark, "diff_history", records(f"asset {column}", (None, 0), *first_day.items()))
     gaps = [(run, asset, float(gap)) for run, (_, held) in enumerate(snapshots) for asset, gap in held.items()]
     holdings = spark.createDataFrame(gaps, "epoch long, asset string, diff_native double")
     dated = [(run, run, at(day, 22)) for run, (day, _) in enumerate(snapshots)]

@@ -33,16 +33,20 @@ def test_risk_rows_and_the_silence_exactly_on_a_limit(books):
 
 
 def test_baskets_without_a_pnl_are_rejected_with_the_reason(books):
-    assert_rows(inventory.rejected_baskets(books.baskets), [("FFF", "zero_delta", 2, 0, -1), ("GGG", "zero_quantity", 2, 10, 0)])
+    expected = [("FFF", "zero_delta", 2, 0, -1), ("GGG", "zero_quantity", 2, 10, 0)]
+    assert_rows(inventory.rejected_baskets(books.baskets), expected)
 
 
 def test_the_wording_of_an_alert(books):
     alert = inventory.alert_messages(books.risk).where("ticker = 'CCC'").select("title", "message", "priority")
-    assert_rows(alert, [("SIM Alert - CCC - PNL AND DELTA", "Asset CCC: PnL Position -10.00. Value Position -400.00.", 1)])
+    message = "Asset CCC: PnL Position -10.00. Value Position -400.00."
+    assert_rows(alert, [("SIM Alert - CCC - PNL AND DELTA", message, 1)])
 
 
 def test_a_tickers_strictest_override_replaces_the_desks_limit(spark, tmp_path):
-    overrides = records("ticker threshold_pnl threshold_delta", ("AAA", None, 500), ("AAA", None, 300), ("BBB", -20, None))
+    overrides = records(
+        "ticker threshold_pnl threshold_delta", ("AAA", None, 500), ("AAA", None, 300), ("BBB", -20, None)
+    )
     books = books_of(spark, tmp_path, Desk(pnl_limit=-2), risk_limits=overrides, **INVENTORY)
     limited = books.risk.where("ticker < 'D'").select("ticker", "threshold_pnl", "threshold_delta", "kind")
     assert_rows(limited, [("AAA", -2, 300, None), ("BBB", -20, 100, None), ("CCC", -2, 100, "PNL AND DELTA")])
@@ -65,5 +69,7 @@ def test_closed_quotes_leave_no_residue_in_the_rebuilt_log(spark):
 
 
 def test_a_breach_ends_when_the_exposure_is_back_exactly_on_the_limit(spark):
-    quotes = purchases(spark, (100, at(1, 1), None), (1e7 + 0.1, at(1, 2), at(1, 3)), (0.3, at(1, 2), at(1, 3, 0, 0.001)))
+    quotes = purchases(
+        spark, (100, at(1, 1), None), (1e7 + 0.1, at(1, 2), at(1, 3)), (0.3, at(1, 2), at(1, 3, 0, 0.001))
+    )
     assert_rows(exposure.delta_limit_breaches(quotes), [("A", at(1, 2), at(1, 3, 0, 0.001), 1e7 + 100.4)])

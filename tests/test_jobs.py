@@ -17,6 +17,7 @@ from bursar.operators.history import filled_cells
 from bursar.queries.feeds import POSITION_FEED_MERGE_SQL, RFQ_CHANGE_MERGE_SQL
 from bursar.queries.history import HISTORY_UPSERT_SQL
 from bursar.queries.inventory import INVENTORY_LOG_BACKFILL_SQL
+from bursar.sources.schemas import MissingColumnsError
 from tests import messy
 from tests.builders import at, books_of, frame, numbered, records
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -58,6 +59,13 @@ def test_a_reconciliation_restarted_after_a_stop_equals_a_clean_one(spark, messy
     assert_matches_sql(filled_cells(history.current_history(books, f"{output}/history")), HISTORY_UPSERT_SQL, messy_dir)
 
 
+def test_a_missing_column_stops_the_reconciliation_before_it_writes(spark, tmp_path, output):
+    root = books_of(spark, tmp_path, **RECONCILIATION).tables.root
+    with pytest.raises(MissingColumnsError, match="ledger_mutations"):
+        reconcile(Books(Tables(spark, root, {"ledger_mutations": Source(f"{root}/rfqs.parquet")})), output)
+    assert not Path(output).exists()
+
+
 def test_runs_applied_on_different_days_build_the_same_history(spark, messy_dir, output):
     for chosen in ("run_id <= 3", "run_id <= 3", "run_id > 3"):
         books = Books.at(spark, str(messy_dir))
@@ -89,7 +97,8 @@ def test_restating_twice_changes_nothing_more(spark, tmp_path, output):
         assert_rows(reconciled.restate(books, output).select("old_gap", "new_gap"), [(1000, 800), (800, 600)])
         table = reconciled.reconciled_table(spark, output).read()
         assert table.count() == 12
-        assert_rows(table.where("asset = 'NEW'").select("computed_gap", "diff_native", "comments"), [(1000, 600, "checked")])
+        corrected = table.where("asset = 'NEW'").select("computed_gap", "diff_native", "comments")
+        assert_rows(corrected, [(1000, 600, "checked")])
         assert_rows(written(spark, output, "unmatched_corrections").select("asset"), [("GHOST",)])
 
 
@@ -106,7 +115,8 @@ def test_unreadable_and_invalid_feed_rows_are_set_aside_once(spark, tmp_path, ou
     review = written(spark, output, "positions_for_review").select("feed_id", "price", "unreadable_measures")
     assert_rows(review, [(1, "12,5", ["price"]), (2, "1", ["current_quantity"])])
 
-    assert_rows(feeds.merge_positions(books, output).select("asset", "origin"), [("BTC", "inserted"), ("ETH", "inserted")])
+    merged = feeds.merge_positions(books, output)
+    assert_rows(merged.select("asset", "origin"), [("BTC", "inserted"), ("ETH", "inserted")])
     quarantined = written(spark, output, "quarantined_feed").select("feed_id", "reason")
     assert_rows(quarantined, [(2, "no account, no readable current_quantity")])
 
@@ -124,7 +134,8 @@ def test_older_quote_changes_arriving_later_neither_overwrite_nor_revive(spark,
     tables = messy.tables(seed=1)
     changes = sorted(tables["rfq_changes"], key=lambda row: row["change_id"])
     for number, part in enumerate((changes[200:], changes[:100], changes[:100], changes[100:200])):
-        merged = feeds.merge_quotes(books_of(spark, tmp_path / str(number), rfqs=tables["rfqs"], rfq_changes=part), output)
+        books = books_of(spark, tmp_path / str(number), rfqs=tables["rfqs"], rfq_changes=part)
+        merged = feeds.merge_quotes(books, output)
     assert_matches_sql(merged, RFQ_CHANGE_MERGE_SQL, messy_dir)
 
 
@@ -139,6 +150,18 @@ def test_a_retried_monitor_pass_logs_and_alerts_nothing_twice(spark, tmp_path, o
     assert not Path(output, "basket_csv").exists()
 
 
+def test_a_retried_pass_completes_a_mirror_table_without_repeating_rows(spark, tmp_path, output):
+    # An in-memory database inside the session's own process, so no server runs and no port is opened.
+    database = {"url": "jdbc:derby:memory:mirror;create=true", "dbtable": "inventory"}
+    half_written = spark.createDataFrame([("AAA", at(2), 100.0)], "ticker string, stamp timestamp_ntz, vwap double")
+    half_written.write.format("jdbc").options(**database, createTableColumnTypes="ticker VARCHAR(80)").save()
+    mirror = Source(format="jdbc", options=database, renames={"stamp": "logged_at"})
+    books = books_of(spark, tmp_path, **INVENTORY)
+    for run_time in (at(2), at(2), at(3)):
+        monitor.run_monitor(books, output, run_time, mirrors={"inventory_log": mirror})
+    assert_rows(mirror.load(spark).groupBy("stamp").count(), [(at(2), 6), (at(3), 6)])
+
+
 def test_the_monitor_exports_the_basket_of_the_settlement_asset(spark, tmp_path, output):
     monitor.run_monitor(books_of(spark, tmp_path, Desk(settlement_asset="AAA"), **INVENTORY), output, at(2))
     assert_rows(spark.read.csv(f"{output}/basket_csv", header=True).select("side"), [("BUY",), ("SELL",)])
@@ -171,6 +194,7 @@ def test_the_running_balance_follows_the_file_and_carries_on_after_a_blank(spark
 def test_the_daily_statement_fills_quiet_days_and_quarantines_bad_lines(spark, output):
     lines = records("date_text usdt", ("2025-03-03", "-2"), ("2025-03-01", "5"), ("soon", "1"), (None, "x"))
     daily = statement.write_daily_statement(frame(spark, "usdt_movements", numbered("seq", lines)), output)
-    assert_rows(daily, [(date(2025, 3, 1), 1, 5, 0, 5), (date(2025, 3, 2), 0, 0, 0, 5), (date(2025, 3, 3), 1, 0, -2, 3)])
+    expected = [(date(2025, 3, 1), 1, 5, 0, 5), (date(2025, 3, 2), 0, 0, 0, 5), (date(2025, 3, 3), 1, 0, -2, 3)]
+    assert_rows(daily, expected)
     quarantined = written(spark, output, "quarantined_lines").select("seq", "reason")
     assert_rows(quarantined, [(3, "unreadable date"), (4, "unreadable date, unreadable amount")])

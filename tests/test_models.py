@@ -72,7 +72,8 @@ def test_gap_clusters_are_tight_and_do_not_depend_on_partitioning(ordinary):
 
 
 def test_gap_clusters_with_fewer_assets_than_groups(messy):
-    assert_rows(gap_behaviour.gap_clusters(messy.history.where("asset = 'BTC'")).select("asset", "cluster_id"), [("BTC", 0)])
+    clusters = gap_behaviour.gap_clusters(messy.history.where("asset = 'BTC'"))
+    assert_rows(clusters.select("asset", "cluster_id"), [("BTC", 0)])
 
 
 def test_the_payout_forecast_beats_repeating_the_last_payout(ordinary):

@@ -73,7 +73,11 @@ def test_rows_meet_every_period_that_holds_them(spark, monkeypatch, inclusive, m
     monkeypatch.setattr(small, "MAX_ROWS", max_rows)
     moments = [at(1) + timedelta(hours=hours) for hours in range(-6, 260, 2)]
     periods = [(at(1), at(2)), (at(2), at(2)), (at(3), at(2)), (None, at(2)), (at(2), at(2, 4)), (at(1, 6), at(11))]
-    holds = {"both": lambda a, m, b: a <= m <= b, "neither": lambda a, m, b: a < m < b, "end": lambda a, m, b: a < m <= b}
+    holds = {
+        "both": lambda start, moment, end: start <= moment <= end,
+        "neither": lambda start, moment, end: start < moment < end,
+        "end": lambda start, moment, end: start < moment <= end,
+    }
     expected = [(m, start, end) for m in moments for start, end in periods if start and holds[inclusive](start, m, end)]
 
     rows = spark.createDataFrame([(moment,) for moment in [*moments, None]], "moment timestamp_ntz")
@@ -95,7 +99,9 @@ def test_as_of_join_takes_the_latest_version_and_breaks_ties(spark, many_blocks)
 
 
 def test_the_latest_row_keeps_its_own_nulls(spark):
-    rows = spark.createDataFrame([("a", None, "x"), ("a", 1, "y"), ("a", 2, None), ("b", None, "z")], "k string, n int, v string")
+    rows = spark.createDataFrame(
+        [("a", None, "x"), ("a", 1, "y"), ("a", 2, None), ("b", None, "z")], "k string, n int, v string"
+    )
     assert_rows(latest_per_key(rows, ["k"], ["n"]), [("a", 2, None), ("b", None, "z")])
 
 

@@ -151,7 +151,8 @@ def test_a_crowded_asset_is_paired_completely_across_its_lanes(spark, monkeypatc
         for later in prices.get((2, asset), [0])
         for earlier in prices.get((1, asset), [0])
     ]
-    assert_rows(pairing.pair_holdings(reconcile_assets(positions), run).select("asset", "price_t", "price_t_1"), expected)
+    pairs = pairing.pair_holdings(reconcile_assets(positions), run)
+    assert_rows(pairs.select("asset", "price_t", "price_t_1"), expected)
 
 
 @pytest.mark.parametrize("setting", [{"break_threshold": -1}, {"history_length": 0}, {"close_hour": 24}])

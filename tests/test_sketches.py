@@ -41,7 +41,8 @@ def assert_quantiles(values, found, shares):
 def test_execution_delays(spark, folder):
     sql = """SELECT base_asset, date_diff('microsecond', accepted_at, executed_at) / 1e6
              FROM rfqs WHERE base_asset IS NOT NULL AND executed_at >= accepted_at"""
-    delays, rows = sorted_per_key_and_overall(fetch(folder, sql)), rows_of(profiles.approx_execution_delays(spark, folder))
+    delays = sorted_per_key_and_overall(fetch(folder, sql))
+    rows = rows_of(profiles.approx_execution_delays(spark, folder))
     assert_rows([row[:2] for row in rows], [(asset, len(values)) for asset, values in delays.items()])
     for asset, _, *found in rows:
         assert_quantiles(delays[asset], found, (0.5, 0.95, 0.99))

@@ -38,18 +38,20 @@ def test_a_source_for_an_unknown_input_is_refused(spark):
 
 
 @pytest.mark.parametrize(
-    ("kind", "values"), [("string", [" 1.5", "n/a"]), ("double", [1.5, math.nan]), ("decimal(9,2)", [Decimal("1.5"), None])]
+    ("kind", "values"),
+    [("string", [" 1.5", "n/a"]), ("double", [1.5, math.nan]), ("decimal(9,2)", [Decimal("1.5"), None])],
 )
 def test_numbers_arrive_finite_whatever_their_stored_type(spark, kind, values):
-    stored = spark.createDataFrame([(value, "extra", "p") for value in values], f"price {kind}, other string, pair string")
+    stored = spark.createDataFrame(
+        [(value, "extra", "p") for value in values], f"price {kind}, other string, pair string"
+    )
     assert_rows(conform(stored, "prices"), [("p", 1.5), ("p", None)])
 
 
 def test_a_csv_source_with_its_own_column_names(spark, tmp_path):
     (tmp_path / "fixes.csv").write_text('asset,id,epoch,gap,comments,price\r\n"A, ""x""",7,10,1e2,"two\nlines",3\r\n')
-    source = Source(
-        f"{tmp_path}/fixes.csv", "csv", renames={"id": "correction_id", "gap": "difference_native"}, extra={"price": "double"}
-    )
+    renames = {"id": "correction_id", "gap": "difference_native"}
+    source = Source(f"{tmp_path}/fixes.csv", "csv", renames=renames, extra={"price": "double"})
     rows = Tables(spark, "unused", {"corrections": source}).read("corrections")
     assert_rows(rows, [(7, 10, 'A, "x"', 100.0, "two\nlines", 3.0)])
 
@@ -57,7 +59,8 @@ def test_a_csv_source_with_its_own_column_names(spark, tmp_path):
 def test_a_jdbc_source_is_read_in_parallel_and_filtered_at_the_database(spark):
     # An in-memory database inside the session's own process, so no server runs and no port is opened.
     database = {"url": "jdbc:derby:memory:desk;create=true", "dbtable": "runs"}
-    spark.range(20).selectExpr("id", "id + 1 AS epoch_t", "id AS epoch_t_1").write.format("jdbc").options(**database).save()
+    requests = spark.range(20).selectExpr("id", "id + 1 AS epoch_t", "id AS epoch_t_1")
+    requests.write.format("jdbc").options(**database).save()
     slices = {"partitionColumn": "id", "lowerBound": "0", "upperBound": "20", "numPartitions": "4"}
     source = Source(format="jdbc", options=database | slices, renames={"id": "run_id"})
     rows = Tables(spark, "unused", {"recon_runs": source}).read("recon_runs").where("epoch_t > 18")
