@@ -102,9 +102,13 @@ class Books:
     def flows(self) -> DataFrame:
         return flows.expected_flows(self.rewards, self.runs, self.desk)
 
+    @cached_property
+    def moves(self) -> DataFrame:
+        return breaks.moves_net_of_flows(self.holdings, self.runs, self.flows, self.desk)
+
     @cached_property
     def break_candidates(self) -> DataFrame:
-        return breaks.break_candidates(self.pairs, self.flows, self.desk)
+        return breaks.break_candidates(self.moves, self.desk)
 
     @cached_property
     def open_quotes(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
 from bursar.functions.numbers import or_zero, total, unsigned_zero
+from bursar.operators.pairing import pair_holdings
 from bursar.operators.runs import at_end, change, of_runs, run_ends, totals_per_end
 from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import rank_largest_first
@@ -43,23 +44,20 @@ def threshold_breaks(pairs: DataFrame, threshold: float) -> DataFrame:
     return rank_breaks(breaks, "break_nominal")
 
 
-def net_of_flows(pairs: DataFrame, flows: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """The crypto pairs with what is left of their move after the run's `expected_flows`."""
+def moves_net_of_flows(holdings: DataFrame, runs: DataFrame, flows: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """The pairs of the crypto holdings, with what is left of each move after the run's `expected_flows`."""
     known = flows.select("run_id", "asset", F.col("flow_native").alias("in_out_flow"))
-    rest = F.col("delta_native") - F.col("in_out_flow")
-    return (
-        join_lookup(pairs.where(~is_stable(desk)), known, ["run_id", "asset"])
-        .withColumn("in_out_flow", or_zero("in_out_flow"))
-        .withColumns({"breaks_native": rest, "breaks_nominal": unsigned_zero(rest * F.col("price_t"))})
+    flow = or_zero("in_out_flow")
+    rest = F.col("delta_native") - flow
+    return pair_holdings(holdings.where(~is_stable(desk)), runs, desk, context=known).withColumns(
+        {"in_out_flow": flow, "breaks_native": rest, "breaks_nominal": unsigned_zero(rest * F.col("price_t"))}
     )
 
 
-def break_candidates(pairs: DataFrame, flows: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """The crypto breaks net of reward flows, whether or not the flows explain them."""
-    limit = desk.break_threshold
-    if desk.prefilter_breaks:
-        return net_of_flows(delta_breaks(pairs, limit), flows, desk)
-    return net_of_flows(pairs, flows, desk).where(_exceeds("delta_nominal", limit) | _exceeds("breaks_nominal", limit))
+def break_candidates(moves: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """The `moves_net_of_flows` that are breaks, whether or not the flows explain them."""
+    moved = _exceeds("delta_nominal", desk.break_threshold)
+    return moves.where(moved if desk.prefilter_breaks else moved | _exceeds("breaks_nominal", desk.break_threshold))
 
 
 def break_report(candidates: DataFrame) -> DataFrame:
@@ -90,27 +88,20 @@ def watch_list(candidates: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     return unexplained(candidates, desk).groupBy("run_id", "asset").agg(size)
 
 
-def unflagged_flow_breaks(pairs: DataFrame, flows: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def unflagged_flow_breaks(moves: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """Large expected flows that the balances do not show. The gap hardly moved, so they are not breaks."""
-    quiet = pairs.where(~_exceeds("delta_nominal", desk.break_threshold))
-    missing = unexplained(net_of_flows(quiet, flows, desk), desk)
+    missing = unexplained(moves.where(~_exceeds("delta_nominal", desk.break_threshold)), desk)
     return missing.select("run_id", "asset", "delta_nominal", "in_out_flow", "breaks_nominal")
 
 
-def threshold_sweep(
-    pairs: DataFrame,
-    flows: DataFrame,
-    runs: DataFrame,
-    thresholds: Sequence[int] = SWEEP_THRESHOLDS,
-    desk: Desk = DEFAULT_DESK,
-) -> DataFrame:
-    """Per run and threshold, how many crypto breaks it would raise and how many would stay unexplained."""
+def threshold_sweep(moves: DataFrame, runs: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
+    """Per run and threshold, how many of the moves would be breaks and how many would stay unexplained."""
     each_threshold = F.explode(F.lit(sorted(set(thresholds))).cast("array<bigint>")).alias("threshold")
-    moves = net_of_flows(delta_breaks(pairs, min(thresholds)), flows, desk)
     raised = _exceeds("delta_nominal", F.col("threshold"))
     remains = raised & _exceeds("breaks_nominal", F.col("threshold"))
     return (
-        moves.select("run_id", "delta_nominal", "breaks_nominal", each_threshold)
+        delta_breaks(moves, min(thresholds))
+        .select("run_id", "delta_nominal", "breaks_nominal", each_threshold)
         .unionByName(runs.select("run_id", each_threshold), allowMissingColumns=True)
         .groupBy("run_id", "threshold")
         .agg(

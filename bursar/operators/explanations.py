@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
 from bursar.functions.nulls import present
-from bursar.functions.times import midnight
+from bursar.functions.times import day_of, midnight
 from bursar.operators.breaks import unexplained
 from bursar.operators.flows import REPORTING_LAG, daily_net_flows
-from bursar.operators.runs import during_runs
 from bursar.plans.joins import join_lookup
 from bursar.plans.latest import latest_per_key
 from bursar.plans.ordered import Ordering
+from bursar.plans.small import broadcast_if_small
 from bursar.session import materialize
 
 _BREAK = ["run_id", "asset"]
+_RECORD = ("source", "mutation_id", "recorded_at")
+_ROUNDING = 1e-9
 
 
 def explain_breaks(
@@ -48,20 +50,22 @@ def explain_breaks(
         *_BREAK, "breaks_native", "breaks_nominal", "price_t", F.abs("breaks_nominal").alias("size")
     )
     breaks = materialize(latest_per_key(sized, _BREAK, ["size"]))
-    crypto = ~is_stable(desk)
-    records = _movements(ledger.where(crypto), runs, margin).union(_rewards(rewards.where(crypto), runs, margin, desk))
-    nearby = materialize(join_lookup(records, breaks, _BREAK, "inner"))
+    nearby = materialize(_near_breaks(_records(ledger, rewards, desk), breaks, runs, margin))
     largest = F.max(F.greatest(F.abs("amount"), F.abs("erased")) / F.abs("breaks_native"))
     reach = nearby.groupBy(*_BREAK).agg(F.count("*").alias("records"), largest.alias("largest_share"))
-    # One of any two suspects that fit accounts for about half the break, which rules out most searches.
-    least_share = 0.5 - tolerance
-    searched = join_lookup(nearby, reach.where(F.col("largest_share") >= least_share), _BREAK, "left_semi")
+
+    # Two bounds that lose no fit: one suspect of a pair accounts for about half the break, and the other for at
+    # least what the largest record leaves over.
+    share, slack = F.col("suspect.effect_native") / F.col("breaks_native"), tolerance + _ROUNDING
+    searched = join_lookup(nearby, reach.where(F.col("largest_share") >= 0.5 - slack), _BREAK, "inner")
+    is_large = share >= 0.5 - slack
+    suspects = _suspects(searched).where(is_large | (share >= 1 - F.col("largest_share") - slack))
 
     explained = F.aggregate("proposal", F.lit(0.0), lambda amount, suspect: amount + suspect["effect_native"])
     residual = (F.col("breaks_native") - explained) * F.col("price_t")
     merit = F.struct(F.size("proposal").alias("items"), F.abs(residual), residual.alias("residual"), "proposal")
     best = (
-        _proposals(_suspects(searched), least_share)
+        _proposals(suspects, is_large)
         .where(F.abs(residual) <= F.least(F.col("size") * tolerance, F.lit(desk.break_threshold)))
         .groupBy(*_BREAK)
         .agg(F.min(merit).alias("best"))
@@ -81,34 +85,42 @@ def explain_breaks(
     )
 
 
-def _proposals(suspects: DataFrame, least_share: float) -> DataFrame:
-    """Every suspect with `least_share` of its break: alone, and with the two suspects nearest to the rest.
-
-    The best pair is always among these. Such a suspect is sorted in a second time at the effect that it still
-    needs, where it meets its neighbours, so the search costs a sort and not all pairs.
-    """
-    effect = F.col("suspect.effect_native")
-    places = F.array(
-        F.struct(effect.alias("at"), F.lit(False).alias("asks")),
-        F.struct((F.col("breaks_native") - effect).alias("at"), F.lit(True).alias("asks")),
+def _records(ledger: DataFrame, rewards: DataFrame, desk: Desk) -> DataFrame:
+    """The crypto movements and daily rewards under common column names."""
+    movements = ledger.where(present("quantity")).select(
+        "asset",
+        F.lit("ledger").alias("source"),
+        "mutation_id",
+        F.col("booked_at").alias("recorded_at"),
+        F.col("quantity").cast("double").alias("amount"),
     )
-    by_effect = Ordering(_BREAK, ["at", "asks", "suspect"])
-    offered = F.when(~F.col("asks"), F.col("suspect"))
-    is_large = effect / F.col("breaks_native") >= least_share
-    line = by_effect.split(suspects.select("*", F.inline(places)).where(~F.col("asks") | is_large))
-    line = by_effect.reversed().previous(by_effect.previous(line, {"below": offered}), {"above": offered})
+    reward_days = daily_net_flows(rewards, desk).select(
+        "asset",
+        F.lit("reward").alias("source"),
+        midnight(F.col("flow_date")).alias("recorded_at"),
+        F.col("flow_native").alias("amount"),
+        F.col("erased_native").alias("erased"),
+    )
+    return movements.unionByName(reward_days, allowMissingColumns=True).where(~is_stable(desk))
 
-    def with_partner(name: str) -> Column:
-        same_record = F.col(f"{name}.source") == F.col("suspect.source")
-        for part in ("mutation_id", "recorded_at"):
-            same_record &= F.col(f"{name}.{part}").eqNullSafe(F.col(f"suspect.{part}"))
-        return F.when(F.col(name).isNotNull() & ~same_record, F.array_sort(F.array("suspect", name)))
 
-    options = F.array_compact(F.array(F.array("suspect"), with_partner("below"), with_partner("above")))
-    return line.where("asks").withColumn("proposal", F.explode(options))
+def _near_breaks(records: DataFrame, breaks: DataFrame, runs: DataFrame, margin: timedelta) -> DataFrame:
+    """Each break with its asset's records around the run, and whether they lie `inside` the run's own period."""
+    moment, start, end = F.col("recorded_at"), F.col("time_t_1"), F.col("time_t")
+    days = F.sequence(day_of(start - margin), day_of(end + REPORTING_LAG + margin))
+    periods = breaks.join(broadcast_if_small(runs).where(start <= end).select("run_id", start, end), "run_id")
+    is_reward = F.col("source") == "reward"
+    last = F.when(is_reward, end + REPORTING_LAG).otherwise(end)
+    inside = F.when(is_reward, moment >= start).otherwise(moment > start) & (moment <= last)
+    return (
+        records.withColumn("day", day_of(moment))
+        .join(periods.withColumn("day", F.explode(days)), ["asset", "day"])
+        .where(moment.between(start - margin, last + margin))
+        .select(*breaks.columns, *_RECORD, "amount", "erased", inside.alias("inside"))
+    )
 
 
-def _suspects(records: DataFrame) -> DataFrame:
+def _suspects(nearby: DataFrame) -> DataFrame:
     """Each record once per cause, with how far it would have moved the gap under that cause."""
     inside, amount = F.col("inside"), F.col("amount")
     effects = {
@@ -118,34 +130,32 @@ def _suspects(records: DataFrame) -> DataFrame:
         "blank_amount": F.when(inside, F.col("erased")),
     }
     causes = (
-        F.struct("source", "mutation_id", "recorded_at", F.lit(cause).alias("cause"), effect.alias("effect_native"))
+        F.struct(*_RECORD, F.lit(cause).alias("cause"), effect.alias("effect_native"))
         for cause, effect in effects.items()
     )
-    suspects = records.select(*_BREAK, "breaks_native", "price_t", "size", F.explode(F.array(*causes)).alias("suspect"))
+    suspects = nearby.withColumn("suspect", F.explode(F.array(*causes))).drop(*_RECORD, "amount", "erased", "inside")
     return suspects.where(F.col("suspect.effect_native") != 0)
 
 
-def _movements(ledger: DataFrame, runs: DataFrame, margin: timedelta) -> DataFrame:
-    booked_at = F.col("booked_at")
-    return during_runs(ledger.where(present("quantity")), booked_at, runs, before=margin, after=margin).select(
-        *_BREAK,
-        F.lit("ledger").alias("source"),
-        "mutation_id",
-        booked_at.alias("recorded_at"),
-        ((booked_at > F.col("time_t_1")) & (booked_at <= F.col("time_t"))).alias("inside"),
-        F.col("quantity").cast("double").alias("amount"),
-        F.lit(0.0).alias("erased"),
+def _proposals(suspects: DataFrame, is_large: Column) -> DataFrame:
+    """Every large suspect alone, and with each of the two suspects nearest to the rest of its break.
+
+    The best pair is always among these. A large suspect is sorted in a second time at the effect that it still
+    needs, where it meets its neighbours, so the search costs a sort and not all pairs.
+    """
+    effect = F.col("suspect.effect_native")
+    places = F.array(
+        F.struct(effect.alias("at"), F.lit(False).alias("asks")),
+        F.struct((F.col("breaks_native") - effect).alias("at"), F.lit(True).alias("asks")),
     )
+    by_effect = Ordering(_BREAK, ["at", "asks", "suspect"])
+    offered = F.when(~F.col("asks"), F.col("suspect"))
+    line = by_effect.split(suspects.select("*", F.inline(places)).where(~F.col("asks") | is_large))
+    line = by_effect.reversed().previous(by_effect.previous(line, {"below": offered}), {"above": offered})
 
+    def with_partner(name: str) -> Column:
+        mine, theirs = (F.struct(*(F.col(f"{side}.{part}") for part in _RECORD)) for side in ("suspect", name))
+        return F.when(present(name) & (mine != theirs), F.sort_array(F.array("suspect", name)))
 
-def _rewards(rewards: DataFrame, runs: DataFrame, margin: timedelta, desk: Desk) -> DataFrame:
-    days, dated_at = daily_net_flows(rewards, desk), midnight(F.col("flow_date"))
-    return during_runs(days, dated_at, runs, before=margin, after=REPORTING_LAG + margin).select(
-        *_BREAK,
-        F.lit("reward").alias("source"),
-        F.lit(None).alias("mutation_id"),
-        dated_at.alias("recorded_at"),
-        dated_at.between(F.col("time_t_1"), F.col("time_t") + REPORTING_LAG).alias("inside"),
-        F.col("flow_native").alias("amount"),
-        F.col("erased_native").alias("erased"),
-    )
+    options = F.array_compact(F.array(F.array("suspect"), with_partner("below"), with_partner("above")))
+    return line.where("asks").withColumn("proposal", F.explode(options))

@@ -144,7 +144,8 @@ def account_income_rollup(positions: DataFrame, runs: DataFrame, desk: Desk = DE
         .agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     )
     whole_desk = accounts.groupBy("epoch").agg(*(F.sum(name).alias(name) for name in amounts))
-    per_epoch = accounts.unionByName(whole_desk, allowMissingColumns=True)
+    # An account now has one row per epoch, so it can be shuffled whole, before its rows are repeated per run.
+    per_epoch = accounts.unionByName(whole_desk, allowMissingColumns=True).repartition("account")
 
     # The classes stay side by side through the shuffles and only become rows at the end.
     def line(name: str, *classes: str) -> Column:

@@ -29,6 +29,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def full_join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """A full join in which the combinations of each `crowded` key are spread over its number of `lanes`.
+
+    Spark judges skew by the input of a join, so it cannot see that a few thousand rows on each side make
+    millions. Each left row of a crowded key takes one lane, and each right row is copied into all of them.
+    A crowded key must occur on the left.
+    """
+    lanes = F.coalesce("lanes", F.lit(1))
+    one_lane, all_lanes = F.pmod(F.xxhash64(*left.columns), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    left = join_lookup(left, crowded, keys).withColumns({"_lane": one_lane, "_on_left": F.lit(True)}).drop("lanes")
+    right = join_lookup(right, crowded, keys).withColumn("_lane", all_lanes)
+    # A copy whose lane happens to be empty is not an unmatched row.
+    joined = left.join(right, [*keys, "_lane"], "full").where(F.col("_on_left") | F.col("lanes").isNull())
+    return joined.drop("_lane", "_on_left", "lanes")
+
+
 def join_periods(
     rows: DataFrame,
     moment: Column,

@@ -32,7 +32,8 @@ UNEXPLAINED_BREAK_ASSETS_SQL = f"WITH {RUNS}, {MOVES} SELECT run_id, asset FROM
 def delta_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The crypto pairs whose gap moved by more than the threshold, before any reward flows."""
     books = Books.at(spark, folder)
-    found = breaks.delta_breaks(books.pairs.where(~is_stable(books.desk)), books.desk.break_threshold)
+    books.holdings = books.holdings.where(~is_stable(books.desk))
+    found = breaks.delta_breaks(books.pairs, books.desk.break_threshold)
     return found.select(
         "run_id", "asset", "snapshot_ts", "diff_native_t", "diff_native_t_1", "price_t", "delta_native", "delta_nominal"
     )
@@ -82,7 +83,7 @@ FROM moves WHERE abs(delta_nominal) > 2000"""
 def unflagged_flow_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Large expected reward flows that the balances do not show."""
     books = Books.at(spark, folder)
-    return breaks.unflagged_flow_breaks(books.pairs, books.flows)
+    return breaks.unflagged_flow_breaks(books.moves)
 
 
 UNFLAGGED_FLOW_BREAKS_SQL = f"""WITH {RUNS}, {MOVES}
@@ -93,7 +94,7 @@ FROM moves WHERE abs(delta_nominal) <= 2000 AND abs(breaks_nominal) > 2000"""
 def break_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many breaks each run would raise under lower and higher thresholds."""
     books = Books.at(spark, folder)
-    return breaks.threshold_sweep(books.pairs, books.flows, books.runs)
+    return breaks.threshold_sweep(books.moves, books.runs)
 
 
 BREAK_THRESHOLD_SWEEP_SQL = f"""WITH {RUNS}, {MOVES}

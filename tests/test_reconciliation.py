@@ -92,7 +92,7 @@ def test_a_carried_price_makes_a_vanished_asset_a_break_and_a_position_effect(un
 
 def test_without_the_prefilter_a_flow_that_never_arrived_is_a_break(under, books):
     assert_rows(watched(under(prefilter_breaks=False)), [("BTC", 10500), ("NEW", 3000), ("SOL", 2500)])
-    assert_rows(breaks.unflagged_flow_breaks(books.pairs, books.flows), [(1, "SOL", -2000, 5, -2500)])
+    assert_rows(breaks.unflagged_flow_breaks(books.moves), [(1, "SOL", -2000, 5, -2500)])
 
 
 def test_a_blank_reward_read_as_zero_keeps_its_partner(under):
