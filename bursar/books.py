@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.config import DEFAULT_DESK, Desk
-from bursar.operators import breaks, flows, holdings, inventory, levels, pairing, runs, trading
+from bursar.operators import breaks, flows, holdings, income, inventory, levels, pairing, runs, trading
+from bursar.plans.small import pin
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
 from bursar.sources.tables import Tables
 
@@ -72,10 +73,20 @@ class Books:
         """The pairs of epochs to compare."""
         return self.tables.read("recon_runs")
 
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The times and FX rates of the requested epochs."""
+        return runs.snapshot_calendar(runs.of_runs(self.positions, self.requests), self.desk)
+
+    @cached_property
+    def account_totals(self) -> DataFrame:
+        """The house accounts' totals at the requested epochs. They include the calendar and can stand in for it."""
+        return pin(income.account_totals(runs.of_runs(self.positions, self.requests), self.desk))
+
     @cached_property
     def dated_requests(self) -> DataFrame:
         """The requests whose later snapshot exists, which is all that the history needs."""
-        return runs.resolve_runs(self.requests, self.positions, self.desk, require_earlier=False)
+        return runs.resolve_runs(self.requests, self.calendar, require_earlier=False)
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -24,12 +24,17 @@ def reconcile(books: Books, output: str, history: str | None = None) -> dict[str
 
     The pairs are `books.requests`, and the threshold and history length are those of `books.desk`. The stored
     history lives at `history`, by default `<output>/history`. Returns the reports by name, as written.
+    The positions are scanned twice, whatever the number of runs: once per asset and once for the accounts.
     """
     books = copy.copy(books)
     # Opening every source first lets a missing column stop the job before anything is written.
     together(books.spark, *(partial(getattr, books, name) for name in _SOURCES))
-    desk, runs = books.desk, books.runs
-    books.holdings = materialize(of_runs(books.holdings, books.dated_requests).drop("comments"))
+    books.calendar, books.holdings = together(
+        books.spark,
+        lambda: books.account_totals,
+        lambda: materialize(of_runs(books.holdings, books.requests).drop("comments")),
+    )
+    desk, runs, totals = books.desk, books.runs, books.account_totals
 
     def write(**reports: DataFrame) -> dict[str, DataFrame]:
         return {name: write_report(rows, output, name) for name, rows in reports.items()}
@@ -43,8 +48,8 @@ def reconcile(books: Books, output: str, history: str | None = None) -> dict[str
         lambda: update_history(books, history or f"{output}/history"),
         write_breaks,
         lambda: write(overview=attribution.segment_overview(books.pair_totals, runs, desk)),
-        lambda: write(income=income.income_summary(books.positions, books.quotes, books.ledger, runs, desk)),
-        lambda: write(stable_balances=income.converted_balances(of_runs(books.positions, runs), desk)),
+        lambda: write(income=income.income_summary(totals, books.quotes, books.ledger, runs, desk)),
+        lambda: write(stable_balances=income.converted_balances(totals)),
         lambda: write(reward_income=flows.net_reward_income(books.flows, runs)),
         lambda: write(corrections_audit=corrections_audit(books.corrections, books.requests)),
     )

@@ -75,7 +75,7 @@ def upsert_history(wide: DataFrame, holdings: DataFrame, runs: DataFrame, desk:
     """
     history, known_dates = tidy_history(wide), history_dates(wide.columns)
     later = restrict(holdings, "epoch", runs.select("epoch_t"))
-    snapshots = _snapshots_to_apply(runs, later.select("epoch").distinct(), known_dates)
+    snapshots = _snapshots_to_apply(runs, known_dates)
     offered_dates = sorted(row[0] for row in snapshots.select("history_date").distinct().take(MAX_DATES + 1))
     if len(offered_dates) > MAX_DATES:
         raise ValueError(f"The runs span more than {MAX_DATES} dates, which is too many for a wide table")
@@ -106,13 +106,13 @@ def recent_history(tidy: DataFrame, watched: DataFrame, length: int) -> DataFram
     return rows.select("asset", F.inline(history_cells(dates)))
 
 
-def _snapshots_to_apply(runs: DataFrame, filled_epochs: DataFrame, known_dates: Sequence[date]) -> DataFrame:
+def _snapshots_to_apply(runs: DataFrame, known_dates: Sequence[date]) -> DataFrame:
     """Each offered snapshot's date, the `last_run` that offers it, and the `opening_run` if it opens that date."""
     first_on_date = F.col("run_id") == F.min("run_id").over(Window.partitionBy("history_date"))
     opens = first_on_date & ~F.col("history_date").cast("string").isin([day.isoformat() for day in known_dates])
     return pin(
-        runs.select("run_id", F.col("epoch_t").alias("epoch"), day_of("time_t").alias("history_date"))
-        .join(filled_epochs, "epoch")
+        runs.where("has_holdings_t")
+        .select("run_id", F.col("epoch_t").alias("epoch"), day_of("time_t").alias("history_date"))
         .withColumn("opening_run", F.when(opens, F.col("run_id")))
         .groupBy("epoch", "history_date")
         .agg(F.max("run_id").alias("last_run"), F.min("opening_run").alias("opening_run"))

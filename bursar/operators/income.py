@@ -56,76 +56,66 @@ def traded_volume_estimate(quotes: DataFrame, runs: DataFrame, desk: Desk = DEFA
     )
 
 
-def account_moves(positions: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """Every run's change in the value of the trading and farming accounts' surpluses.
+def account_totals(positions: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """The snapshot calendar with the house accounts' surpluses and `BALANCES`, all from one scan.
 
-    `si_usdt_move` is the trading account's change in the settlement asset alone, with what is still pending.
+    `bank_surplus` is the reporting currency in the bank beyond what clients are owed. The custody account stands
+    in for the client account only where that has no row at all in this currency. The other two balances are the
+    trading and farming accounts' surplus in stable assets. A balance is null where an account is absent.
     """
-    surplus, trading = F.col("nominal_difference"), _is_account(desk.trading_account)
-    trading_cash = trading & (F.col("asset") == desk.settlement_asset)
-    amounts = {
-        "trading": F.when(trading, surplus),
-        "cash": F.when(trading_cash, surplus),
-        "pending": F.when(trading_cash, F.col("nominal_pending")),
-        "farming": F.when(_is_account(desk.farming_account), surplus),
+
+    def rows_of(account: str, assets: Column | bool = True) -> Column:
+        return (F.col("account") == account) & assets
+
+    def largest_cash(account: str, measure: str) -> Column:
+        return F.max(F.when(rows_of(account, is_cash), F.col(measure)))
+
+    def surplus(rows: Column, measure: str = "nominal_difference") -> Column:
+        return F.sum(F.when(rows, or_zero(measure)))
+
+    is_cash, is_settlement = F.col("asset") == desk.fx_asset, F.col("asset") == desk.settlement_asset
+    has_client = F.bool_or(rows_of(desk.client_account, is_cash))
+    client, custody = (largest_cash(name, "desired_quantity") for name in (desk.client_account, desk.custody_account))
+    owed = F.when(has_client, client).otherwise(custody)
+    totals = {
+        "bank_surplus": largest_cash(desk.bank_account, "current_quantity") - owed,
+        "si_balance": surplus(rows_of(desk.trading_account, is_stable(desk))),
+        "yield_farm_balance": surplus(rows_of(desk.farming_account, is_stable(desk))),
+        "trading": surplus(rows_of(desk.trading_account)),
+        "settled": surplus(rows_of(desk.trading_account, is_settlement)),
+        "pending": surplus(rows_of(desk.trading_account, is_settlement), "nominal_pending"),
+        "farming": surplus(rows_of(desk.farming_account)),
     }
-    per_epoch = (
-        positions.where(F.col("account").isin(desk.trading_account, desk.farming_account))
-        .groupBy("epoch")
-        .agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
-    )
-    ends = compare_ends(per_epoch, runs, [], {name: F.col(name) for name in amounts})
+    return snapshot_calendar(positions, desk, also=[value.alias(name) for name, value in totals.items()])
+
+
+def account_moves(totals: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """Every run's change in the trading and farming accounts' surpluses, from the `account_totals`.
+
+    `si_usdt_move` is the trading account's change in the settlement asset alone, with what is still pending.
+    """
+    amounts = {name: F.col(name) for name in ("trading", "settled", "pending", "farming")}
     pending = change("pending") if desk.symmetric_pending else F.col("pending_t")
-    return (
-        _for_every_run(ends, runs)
-        .groupBy("run_id")
-        .agg(
-            total(change("trading")).alias("si_profit"),
-            total(change("cash") + pending).alias("si_usdt_move"),
-            total(change("farming")).alias("yield_farm_move"),
-        )
+    return compare_ends(totals, runs, [], amounts).select(
+        "run_id",
+        change("trading").alias("si_profit"),
+        (change("settled") + pending).alias("si_usdt_move"),
+        change("farming").alias("yield_farm_move"),
     )
 
 
 def income_summary(
-    positions: DataFrame, quotes: DataFrame, ledger: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK
+    totals: DataFrame, quotes: DataFrame, ledger: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK
 ) -> DataFrame:
-    """Every run's account moves next to its traded volume and funding income."""
-    moves = account_moves(positions, runs, desk)
+    """Every run's `account_moves` next to its traded volume and funding income."""
+    moves = account_moves(totals, runs, desk)
     return moves.join(traded_volume(quotes, runs), "run_id").join(funding_income(ledger, runs, desk), "run_id")
 
 
-def stable_balances(positions: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """Per epoch, the `BALANCES`: the bank's surplus over what clients are owed, and two accounts' stable surplus.
-
-    The custody account stands in for the client account only where that has no row at all in the reporting
-    currency. A balance is null where an account that it needs is absent.
-    """
-
-    def cash_of(account: str) -> Column:
-        return _is_account(account) & (F.col("asset") == desk.fx_asset)
-
-    def owed_by(account: str) -> Column:
-        return F.max(F.when(cash_of(account), F.col("desired_quantity")))
-
-    def stable_surplus(account: str) -> Column:
-        return F.sum(F.when(_is_account(account) & is_stable(desk), or_zero("nominal_difference")))
-
-    in_bank = F.max(F.when(cash_of(desk.bank_account), F.col("current_quantity")))
-    has_client = F.bool_or(cash_of(desk.client_account))
-    owed = F.when(has_client, owed_by(desk.client_account)).otherwise(owed_by(desk.custody_account))
-    return positions.groupBy("epoch").agg(
-        (in_bank - owed).alias("bank_surplus"),
-        stable_surplus(desk.trading_account).alias("si_balance"),
-        stable_surplus(desk.farming_account).alias("yield_farm_balance"),
-    )
-
-
-def converted_balances(positions: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """The `stable_balances` of every epoch, and each again divided by that epoch's FX rate."""
+def converted_balances(totals: DataFrame) -> DataFrame:
+    """The `BALANCES` of the `account_totals`, and each again divided by its own epoch's FX rate."""
     converted = (F.try_divide(F.col(name), F.col("fx")).alias(f"{name}_converted") for name in BALANCES)
-    rates = snapshot_calendar(positions.where(F.col("asset") == desk.fx_asset), desk)
-    return stable_balances(positions, desk).join(rates, "epoch", "left").select("epoch", "fx", *BALANCES, *converted)
+    return totals.select("epoch", "fx", *BALANCES, *converted)
 
 
 def account_income_rollup(positions: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
@@ -199,10 +189,6 @@ def funding_per_period(fees: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     )
 
 
-def _is_account(name: str) -> Column:
-    return F.col("account") == name
-
-
 def _for_every_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add a blank row per run, so that a run without rows still gets its totals."""
     return rows.unionByName(runs.select("run_id"), allowMissingColumns=True)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.nulls import present
 from bursar.functions.numbers import total
 from bursar.plans.joins import join_periods
 from bursar.plans.ordered import calendar_window
@@ -24,10 +25,11 @@ from bursar.sources.schemas import SCHEMAS
 ENDS = ("t", "t_1")
 
 
-def snapshot_calendar(positions: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """One row per epoch with its earliest time and its FX rate, or the reason why it has no usable rate.
+def snapshot_calendar(positions: DataFrame, desk: Desk = DEFAULT_DESK, also: Sequence[Column] = ()) -> DataFrame:
+    """One row per epoch with its earliest time, whether it `has_holdings`, and its FX rate or why it has none.
 
     The rate is the price of the reporting currency, provided that it has exactly one price at one time.
+    Further aggregates in `also` share the scan.
     """
     price, taken_at = F.col("price"), F.col("snapshot_ts")
     is_rate = (F.col("asset") == desk.fx_asset) & taken_at.isNotNull() & price.isNotNull()
@@ -39,7 +41,11 @@ def snapshot_calendar(positions: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFr
         .otherwise("ok")
     )
     return positions.groupBy("epoch").agg(
-        F.min(taken_at).alias("snapshot_ts"), F.when(status == "ok", F.max(rate)).alias("fx"), status.alias("fx_status")
+        F.min(taken_at).alias("snapshot_ts"),
+        F.bool_or(present("snapshot_ts", "asset", "price")).alias("has_holdings"),
+        F.when(status == "ok", F.max(rate)).alias("fx"),
+        status.alias("fx_status"),
+        *also,
     )
 
 
@@ -66,22 +72,18 @@ def latest_request(requests: DataFrame) -> DataFrame:
     return requests.orderBy(F.desc("run_id")).limit(1)
 
 
-def resolve_runs(
-    requests: DataFrame, positions: DataFrame, desk: Desk = DEFAULT_DESK, require_earlier: bool = True
-) -> DataFrame:
-    """Add `time_t`, `time_t_1`, `fx_t` and `fx_t_1` to the requests whose epochs both occur in `positions`.
+def resolve_runs(requests: DataFrame, calendar: DataFrame, require_earlier: bool = True) -> DataFrame:
+    """Add each end's `time`, `fx` and `has_holdings` to the requests whose epochs are both in the `calendar`.
 
-    With `require_earlier` off only `epoch_t` has to occur, and `has_earlier` tells the two cases apart.
+    With `require_earlier` off only `epoch_t` has to be, and `has_earlier` tells the two cases apart.
     """
-    calendar = snapshot_calendar(of_runs(positions, requests), desk)
     ends = requests.select("*", _each_end()).join(calendar, "epoch")
-    facts = {"time": F.col("snapshot_ts"), "fx": F.col("fx")}
+    facts = {"time": F.col("snapshot_ts"), "fx": F.col("fx"), "has_holdings": F.col("has_holdings")}
     runs = ends.groupBy("run_id", "epoch_t", "epoch_t_1").agg(
-        *(F.max(_at(end, fact)).alias(f"{name}_{end}") for name, fact in facts.items() for end in ENDS),
-        F.bool_or(F.col("end") == "t").alias("has_later"),
-        F.bool_or(F.col("end") == "t_1").alias("has_earlier"),
+        *(F.max(_at(end, fact)).alias(f"{name}_{end}") for name, fact in facts.items() for end in ENDS)
     )
-    return pin(runs.where("has_later AND has_earlier" if require_earlier else "has_later").drop("has_later"))
+    dated = runs.where(present("has_holdings_t")).withColumn("has_earlier", present("has_holdings_t_1"))
+    return pin(dated.where("has_earlier") if require_earlier else dated)
 
 
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bursar.books import Books
 from bursar.operators import income
-from bursar.operators.runs import of_runs, run_ends
+from bursar.operators.runs import run_ends
 from bursar.queries.definitions import FEES, POSITIONS, QUOTES, RUNS, STABLE
 
 _TRADED = f"""{RUNS}, {QUOTES},
@@ -45,8 +45,8 @@ _CONVERTED = ", ".join(f"{name} / fx AS {name}_converted" for name in income.BAL
 
 def income_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What the trading and farming accounts earned in each run, next to traded volume and funding fees."""
-    books = Books.at(spark, folder)
-    return income.income_summary(books.positions, books.quotes, books.ledger, books.runs)
+    books = _books_with_totals(spark, folder)
+    return income.income_summary(books.account_totals, books.quotes, books.ledger, books.runs)
 
 
 INCOME_SUMMARY_SQL = f"WITH {_INCOME} SELECT * FROM income"
@@ -146,7 +146,7 @@ FROM days LEFT JOIN daily USING (account, income_date)"""
 
 def stable_balance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot, the bank's surplus and the house accounts' stable balances, also FX-converted."""
-    return income.converted_balances(Books.at(spark, folder).positions)
+    return income.converted_balances(income.account_totals(Books.at(spark, folder).positions))
 
 
 STABLE_BALANCE_REPORT_SQL = f"WITH {POSITIONS}, {_BALANCES} SELECT *, {_CONVERTED} FROM balances"
@@ -154,7 +154,7 @@ STABLE_BALANCE_REPORT_SQL = f"WITH {POSITIONS}, {_BALANCES} SELECT *, {_CONVERTE
 
 def bank_surplus(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot, the euros in the bank beyond what clients are owed."""
-    return income.stable_balances(Books.at(spark, folder).positions).select("epoch", "bank_surplus")
+    return stable_balance_report(spark, folder).select("epoch", "bank_surplus")
 
 
 BANK_SURPLUS_SQL = f"WITH {POSITIONS}, {_BALANCES} SELECT epoch, bank_surplus FROM balances"
@@ -162,7 +162,7 @@ BANK_SURPLUS_SQL = f"WITH {POSITIONS}, {_BALANCES} SELECT epoch, bank_surplus FR
 
 def stable_account_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot, the trading and farming accounts' surplus in stable assets."""
-    return income.stable_balances(Books.at(spark, folder).positions).drop("bank_surplus")
+    return stable_balance_report(spark, folder).select("epoch", "si_balance", "yield_farm_balance")
 
 
 STABLE_ACCOUNT_BALANCES_SQL = f"""
@@ -171,8 +171,8 @@ WITH {POSITIONS}, {_BALANCES} SELECT epoch, si_balance, yield_farm_balance FROM
 
 def fx_converted_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The stable balances at both ends of each run, each converted at its own snapshot's FX rate."""
-    books = Books.at(spark, folder)
-    balances = income.converted_balances(of_runs(books.positions, books.runs))
+    books = _books_with_totals(spark, folder)
+    balances = income.converted_balances(books.account_totals)
     converted = (f"{name}_converted" for name in income.BALANCES)
     at_ends = run_ends(books.runs).join(balances, "epoch")
     return at_ends.select("run_id", F.col("end").alias("run_end"), "epoch", *converted)
@@ -200,6 +200,13 @@ SELECT run_id, account, coalesce(kind, 'all') AS asset_class, sum(later) AS bala
 FROM classed GROUP BY run_id, CUBE (account, kind)"""
 
 
-def _account_moves(spark: SparkSession, folder: str) -> DataFrame:
+def _books_with_totals(spark: SparkSession, folder: str) -> Books:
+    """Books that scan the positions once, for both the runs and the accounts' totals."""
     books = Books.at(spark, folder)
-    return income.account_moves(books.positions, books.runs)
+    books.calendar = books.account_totals
+    return books
+
+
+def _account_moves(spark: SparkSession, folder: str) -> DataFrame:
+    books = _books_with_totals(spark, folder)
+    return income.account_moves(books.account_totals, books.runs)

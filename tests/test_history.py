@@ -20,8 +20,8 @@ def upserted(spark, first_day, snapshots, **conventions):
     wide = frame(spark, "diff_history", records(f"asset {column}", (None, 0), *first_day.items()))
     gaps = [(run, asset, float(gap)) for run, (_, held) in enumerate(snapshots) for asset, gap in held.items()]
     holdings = spark.createDataFrame(gaps, "epoch long, asset string, diff_native double")
-    dated = [(run, run, at(day, 22)) for run, (day, _) in enumerate(snapshots)]
-    runs = spark.createDataFrame(dated, "run_id long, epoch_t long, time_t timestamp_ntz")
+    dated = [(run, run, at(day, 22), bool(held)) for run, (day, held) in enumerate(snapshots)]
+    runs = spark.createDataFrame(dated, "run_id long, epoch_t long, time_t timestamp_ntz, has_holdings_t boolean")
     return history.upsert_history(wide, holdings, runs, Desk(**conventions))
 
 

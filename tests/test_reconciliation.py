@@ -100,14 +100,14 @@ def test_a_blank_reward_read_as_zero_keeps_its_partner(under):
 
 
 def test_account_moves_count_pending_at_the_later_end_or_at_both(books):
-    assert_rows(income.account_moves(books.positions, books.runs), [(1, 17700, 150, -1980)])
-    symmetric = income.account_moves(books.positions, books.runs, Desk(symmetric_pending=True))
+    assert_rows(income.account_moves(books.account_totals, books.runs), [(1, 17700, 150, -1980)])
+    symmetric = income.account_moves(books.account_totals, books.runs, Desk(symmetric_pending=True))
     assert_rows(symmetric, [(1, 17700, 120, -1980)])
 
 
 def test_stable_balances_fall_back_to_custody_and_convert_at_their_own_rate(books):
     expected = [(100, 1, 1000, 200, 100, 1000, 200, 100), (244, 1.25, 1100, 300, 120, 880, 240, 96)]
-    assert_rows(income.converted_balances(books.positions), expected)
+    assert_rows(income.converted_balances(books.account_totals), expected)
 
 
 def test_a_client_row_without_a_value_does_not_fall_back_to_custody(spark):
@@ -117,7 +117,7 @@ def test_a_client_row_without_a_value_does_not_fall_back_to_custody(spark):
         (1, "EUR", "CLIENT", 0, None),
         (1, "EUR", "CLIENT_CUSTODY", 0, 4),
     )
-    assert_rows(income.stable_balances(frame(spark, "positions", rows)), [(1, None, None, None)])
+    assert_rows(income.account_totals(frame(spark, "positions", rows)).select(*income.BALANCES), [(None, None, None)])
 
 
 def test_fees_exclude_the_bounds_of_a_run_and_quotes_include_them(spark, books):
@@ -144,7 +144,7 @@ def test_a_crowded_asset_is_paired_completely_across_its_lanes(spark, monkeypatc
         for price in listed
     ]
     positions = frame(spark, "positions", rows)
-    run = runs.resolve_runs(runs.request_pairs(spark, [(2, 1)]), positions)
+    run = runs.resolve_runs(runs.request_pairs(spark, [(2, 1)]), runs.snapshot_calendar(positions))
     expected = [
         (asset, later, earlier)
         for asset in ("BOTH", "NEW", "GONE")
