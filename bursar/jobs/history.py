@@ -42,7 +42,7 @@ def import_history(spark: SparkSession, csv_folder: str, output: str) -> DataFra
 
 def export_history(wide: DataFrame, output: str) -> DataFrame:
     """Write a wide history to `<output>/history_csv`, and return the long table made from that export."""
-    write_csv(wide, f"{output}/history_csv")
+    write_csv(wide, output, "history_csv")
     return import_history(wide.sparkSession, f"{output}/history_csv", output)
 
 
@@ -50,6 +50,4 @@ def rebuild_month(books: Books, output: str, year: int, month: int) -> DataFrame
     """Rebuild a month of the wide history from the snapshots into `<output>/history_YYYYMM_csv`."""
     dates = [date(year, month, day + 1) for day in range(calendar.monthrange(year, month)[1])]
     wide = closing_history(books.holdings, snapshot_calendar(books.positions, books.desk), dates)
-    location = f"{output}/history_{year:04d}{month:02d}_csv"
-    write_csv(wide, location)
-    return read_csv(books.spark, location, dict(wide.dtypes))
+    return write_csv(wide, output, f"history_{year:04d}{month:02d}_csv")

@@ -14,9 +14,8 @@ from bursar.jobs.output import write_report
 from bursar.operators import inventory
 from bursar.operators.exposure import inventory_at_marks
 from bursar.session import materialize, together
-from bursar.sources.csv_files import read_csv, write_csv
+from bursar.sources.csv_files import write_csv
 from bursar.sources.logs import PassLog, append_missing
-from bursar.sources.schemas import SCHEMAS
 from bursar.sources.tables import Source
 
 Mirrors = Mapping[str, Source] | None
@@ -88,13 +87,13 @@ def run_monitor(books: Books, output: str, run_time: datetime, mirrors: Mirrors
 
 def export_quotes(waiting: DataFrame, output: str) -> DataFrame:
     """Replace `<output>/open_quotes_csv` with the open quotes. Returns them as read back."""
-    return _export(waiting, f"{output}/open_quotes_csv")
+    return write_csv(waiting, output, "open_quotes_csv")
 
 
 def export_basket(waiting: DataFrame, output: str, asset: str) -> DataFrame:
     """Replace `<output>/basket_csv` with one asset's open quotes, or write nothing if it has none."""
     basket = waiting.where(F.col("base_asset") == asset)
-    return basket if basket.isEmpty() else _export(basket, f"{output}/basket_csv")
+    return basket if basket.isEmpty() else write_csv(basket, output, "basket_csv")
 
 
 def backfill_log(books: Books, output: str, period: tuple[date, date] | None = None) -> DataFrame:
@@ -120,8 +119,3 @@ def backfill_log(books: Books, output: str, period: tuple[date, date] | None = N
             log.write_nothing(day, BACKFILL)
     log.write(rows, BACKFILL)
     return log.read(BACKFILL).where(in_period)
-
-
-def _export(quotes: DataFrame, location: str) -> DataFrame:
-    write_csv(quotes.select(*SCHEMAS["rfqs"]), location)
-    return read_csv(quotes.sparkSession, location, SCHEMAS["rfqs"])

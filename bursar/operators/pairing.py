@@ -50,7 +50,8 @@ def pair_holdings(
     if crowded.isEmpty():
         pairs = later.join(earlier, _KEY, "full")
     else:
-        pairs = full_join_in_lanes(later, earlier, _KEY, at_end(crowded, runs, "t").drop("epoch"))
+        per_run = at_end(crowded, runs, "t").drop("epoch")
+        pairs = full_join_in_lanes(later, earlier, _KEY, per_run, spread_by=["snapshot_ts", "price_t"])
 
     def at_later_price(name: str) -> Column:
         return F.coalesce(*(f"{name}_{end}" for end in priced_ends))

@@ -29,15 +29,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def full_join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+def full_join_in_lanes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
     """A full join in which the combinations of each `crowded` key are spread over its number of `lanes`.
 
     Spark judges skew by the input of a join, so it cannot see that a few thousand rows on each side make
     millions. Each left row of a crowded key takes one lane, and each right row is copied into all of them.
-    A crowded key must occur on the left.
+    A crowded key must occur on the left. The lane is a hash of the `spread_by` columns, which must come out the
+    same when a lost task is repeated, so they cannot be sums of doubles.
     """
     lanes = F.coalesce("lanes", F.lit(1))
-    one_lane, all_lanes = F.pmod(F.xxhash64(*left.columns), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    one_lane, all_lanes = F.pmod(F.xxhash64(*spread_by), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
     left = join_lookup(left, crowded, keys).withColumns({"_lane": one_lane, "_on_left": F.lit(True)}).drop("lanes")
     right = join_lookup(right, crowded, keys).withColumn("_lane", all_lanes)
     # A copy whose lane happens to be empty is not an unmatched row.
@@ -96,7 +99,7 @@ def join_as_of(
         F.col(tiebreak).alias("_tie"),
         F.struct(*handed_down).alias("_version"),
     )
-    questions = rows.withColumns({"_at": F.col(at), "_asks": F.lit(True), "_tie": F.xxhash64(*rows.columns)})
+    questions = rows.withColumns({"_at": F.col(at), "_asks": F.lit(True)})
     ordering = Ordering(keys, ["_at", "_asks", "_tie"])
     merged = ordering.split(questions.unionByName(offers, allowMissingColumns=True))
     answered = ordering.previous(merged, {"_found": F.col("_version")})

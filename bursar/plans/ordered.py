@@ -21,7 +21,7 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by `keys` and sorted by `order`, which should tell the rows of a group apart.
+    """Rows grouped by `keys` and sorted by `order`. Rows that it does not tell apart come in any order.
 
     Call `split` once and then any number of scans on its result. Rows may be filtered and columns added
     between scans, as long as the `BLOCK` column is kept.
@@ -34,10 +34,11 @@ class Ordering:
     def split(self, rows: DataFrame) -> DataFrame:
         """Number contiguous blocks of `rows` in a `BLOCK` column.
 
-        Range boundaries come from a sample, so the result is checkpointed: every reader, and every retry
-        after a lost executor, must see the same blocks.
+        The partition that a row comes from breaks ties, so even a mass of copies is cut up. Range boundaries
+        come from a sample, and the result is therefore checkpointed: every reader, and every retry after a
+        lost executor, must see the same blocks.
         """
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        ranges = rows.withColumn(BLOCK, F.spark_partition_id()).repartitionByRange(*self.keys, *self.order, BLOCK)
         blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
         return blocks.withMetadata(BLOCK, {"count": blocks.rdd.getNumPartitions(), "placed": False})
 
@@ -102,10 +103,8 @@ class Ordering:
 
 def rank_largest_first(rows: DataFrame, keys: Sequence[str], size: Column, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a larger `size`, so that ties share a rank."""
-    prepared = rows.withColumns({"_size": -size, "_spread": F.xxhash64(*rows.columns)})
-    in_group = Ordering(keys, ["_size", "_spread"])
-    among_ties = Ordering([*keys, "_size"], ["_spread"])
-    counted = in_group.running_sum(in_group.split(prepared), {"_place": F.lit(1)})
+    in_group, among_ties = Ordering(keys, ["_size"]), Ordering([*keys, "_size"], [])
+    counted = in_group.running_sum(in_group.split(rows.withColumn("_size", -size)), {"_place": F.lit(1)})
     counted = among_ties.running_sum(counted, {"_tie": F.lit(1)})
     return counted.select(*rows.columns, (F.col("_place") - F.col("_tie") + 1).alias(name))
 

@@ -24,9 +24,11 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the export in `folder`. Every task writes its own headed file."""
+def write_csv(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Replace the export `name` under `output`, with one headed file per task. Returns its rows as read back."""
+    folder = f"{output}/{name}"
     rows.write.options(**_DIALECT, **_EXPORT).mode("overwrite").csv(folder)
+    return read_csv(rows.sparkSession, folder, dict(rows.dtypes))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: Schema | None = None) -> DataFrame:

@@ -10,8 +10,12 @@ from bursar.functions.assets import is_stable
 from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero
 from bursar.operators.levels import level_steps
+from bursar.session import materialize, together
 from bursar.streaming.base import StreamJob
 
+REMEMBERED_EPOCHS = 32
+
+_FIRST_EPOCH = -(2**63)
 _KEY = {"asset": "string", "epoch": "bigint"}
 _EVIDENCE = {"price": "double", "computed_gap": "double", "correction_id": "bigint", "corrected_gap": "double"}
 _BREAK = {"previous_epoch": "bigint", "delta_native": "double", "delta_nominal": "double"}
@@ -21,7 +25,9 @@ class BreakAlerts(StreamJob):
     """The standing breaks between each crypto asset's successive snapshots.
 
     `levels` gathers what is known about every asset and epoch, from either stream in any order. A batch
-    re-evaluates only the assets it touched, and writes only the breaks that are new, revised or withdrawn.
+    re-evaluates an asset from the level before the first one that it touched, and writes only the breaks that
+    are new, revised or withdrawn. `recent` remembers each asset's latest epochs so that this level is found
+    without a search. Only input older than those makes a batch read the asset's whole past.
     """
 
     name = "break_alerts"
@@ -29,6 +35,7 @@ class BreakAlerts(StreamJob):
     def __init__(self, books: Books, output: str):
         super().__init__(books, output)
         self.levels = self._table("levels", {**_KEY, **_EVIDENCE}, _combine_evidence)
+        self.recent = self._table("recent", {"asset": "string", "epochs": "array<bigint>"}, _combine_epochs)
         values = {**_BREAK, "withdrawn": "boolean", "batch_id": "bigint"}
         self.breaks = self._latest_table("breaks", _KEY, values, ["batch_id"])
 
@@ -42,25 +49,51 @@ class BreakAlerts(StreamJob):
         return evidence.where(~is_stable(self.books.desk))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.levels.upsert(_combine_evidence(batch), batch_id).select("asset").distinct()
+        news = self.levels.upsert(_combine_evidence(batch), batch_id)
+        priced = news.where(present("price")).select("asset", F.array("epoch").alias("epochs"))
+        together(
+            self.books.spark,
+            lambda: self.recent.upsert(_combine_epochs(priced), batch_id),
+            lambda: self.breaks.upsert(self._changed_breaks(news, batch_id), batch_id),
+        )
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "asset", "left_semi")
+    def current(self) -> DataFrame:
+        return self.breaks.read().where(~F.col("withdrawn")).select(*_KEY, *_BREAK)
 
-        levels = self.levels.read(only=of_touched).where(present("price"))
-        steps = level_steps(levels.withColumn("diff_native", F.coalesce("corrected_gap", "computed_gap")))
-        found = steps.where(F.abs("delta_nominal") > self.books.desk.break_threshold)
-        standing = self.breaks.read(before=batch_id, only=of_touched).where(~F.col("withdrawn"))
-        changed = (
+    def _changed_breaks(self, news: DataFrame, batch_id: int) -> DataFrame:
+        levels, earlier = self._affected(news, batch_id)
+        gaps = levels.where(present("price")).withColumn("diff_native", F.coalesce("corrected_gap", "computed_gap"))
+        found = level_steps(gaps).where(F.abs("delta_nominal") > self.books.desk.break_threshold)
+        standing = earlier.where(~F.col("withdrawn"))
+        return (
             found.select(*_KEY, F.struct(*_BREAK).alias("now"))
             .join(standing.select(*_KEY, F.struct(*_BREAK).alias("before")), list(_KEY), "full")
             .where(~F.col("now").eqNullSafe(F.col("before")))
             .select(*_KEY, "now.*", F.col("now").isNull().alias("withdrawn"), F.lit(batch_id).alias("batch_id"))
         )
-        self.breaks.upsert(changed, batch_id)
 
-    def current(self) -> DataFrame:
-        return self.breaks.read().where(~F.col("withdrawn")).select(*_KEY, *_BREAK)
+    def _affected(self, news: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The levels that have to be evaluated again because of `news`, and the breaks that they gave before."""
+        if not self.levels.exists(before=batch_id):
+            return news, self.breaks.read(before=batch_id)
+
+        epoch, first_touched = F.col("epoch"), F.col("first_touched")
+        level_before = F.array_max(F.filter("epochs", lambda known: known < first_touched))
+        otherwise = F.when(F.size("epochs") >= REMEMBERED_EPOCHS, _FIRST_EPOCH).otherwise(first_touched)
+        scope = materialize(
+            news.groupBy("asset")
+            .agg(F.min(epoch).alias("first_touched"))
+            .join(self.recent.read(before=batch_id), "asset", "left")
+            .select("asset", first_touched, F.coalesce(level_before, otherwise).alias("since"))
+        )
+        # A literal bound lets the scans skip the files of older epochs.
+        recent_enough = epoch >= F.lit(scope.agg(F.min("since")).first()[0])
+
+        def onwards(rows: DataFrame, bound: str) -> DataFrame:
+            return rows.where(recent_enough).join(scope, "asset").where(epoch >= F.col(bound)).select(*rows.columns)
+
+        levels = self.levels.read(only=lambda rows: onwards(rows, "since"))
+        return levels, self.breaks.read(before=batch_id, only=lambda rows: onwards(rows, "first_touched"))
 
 
 def _combine_evidence(rows: DataFrame) -> DataFrame:
@@ -70,3 +103,8 @@ def _combine_evidence(rows: DataFrame) -> DataFrame:
         F.max("correction_id").alias("correction_id"),
         F.max_by("corrected_gap", "correction_id").alias("corrected_gap"),
     )
+
+
+def _combine_epochs(rows: DataFrame) -> DataFrame:
+    latest_first = F.sort_array(F.array_distinct(F.flatten(F.collect_list("epochs"))), asc=False)
+    return rows.groupBy("asset").agg(F.slice(latest_first, 1, REMEMBERED_EPOCHS).alias("epochs"))

@@ -38,6 +38,12 @@ def test_a_dominant_key_is_spread_over_blocks_of_similar_size(spark, many_blocks
     assert len(sizes) == 11 and max(sizes) < 1500
 
 
+def test_a_mass_of_identical_rows_is_cut_up_too(spark, many_blocks):
+    copies = spark.range(0, 11_000, 1, 44).select(F.lit("hot").alias("key"), F.lit(1).alias("place"))
+    sizes = [size for _, size in rows_of(Ordering(["key"], ["place"]).split(copies).groupBy(BLOCK).count())]
+    assert max(sizes) < 1500
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_scans_continue_across_blocks(spark, many_blocks, backwards):
     rows, expected, sums, last = skewed_rows(), [], {}, {}
@@ -63,7 +69,7 @@ def test_running_decimals_keep_their_last_digit(spark, many_blocks):
 def test_ties_share_a_rank_even_when_they_span_blocks(spark, many_blocks):
     rows = [(key, place, float(value or 0)) for key, place, value in skewed_rows()]
     expected = [(*row, 1 + sum(other[0] == row[0] and other[2] > row[2] for other in rows)) for row in rows]
-    frame = spark.createDataFrame(rows, "key string, place long, size double")
+    frame = spark.createDataFrame(rows, "key string, place long, size double").repartition(20, "place")
     assert_rows(rank_largest_first(frame, ["key"], F.col("size"), "rank"), expected)
 
 

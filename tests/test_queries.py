@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bursar.queries.catalog import QUERIES, sql_definition
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, connect, rows_of
 
 CASES = [
     (inputs, name)
@@ -45,3 +45,9 @@ def test_query_returns_what_its_definition_states(checks, case):
 
 def test_every_query_describes_itself():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+def test_the_messy_inputs_give_every_definition_something_to_return(messy_dir):
+    with connect(messy_dir) as connection:
+        definitions = {name: sql for name, query in QUERIES.items() if (sql := sql_definition(query))}
+        assert [name for name, sql in definitions.items() if not connection.sql(sql).fetchall()] == []

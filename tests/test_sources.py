@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bursar import Source, Tables
-from bursar.sources.csv_files import read_csv, write_csv
+from bursar.sources.csv_files import write_csv
 from bursar.sources.files import Folder
 from bursar.sources.logs import PassLog
 from bursar.sources.schemas import MissingColumnsError, conform, ddl
@@ -75,8 +75,8 @@ def test_csv_exports_keep_text_numbers_and_times_exactly(spark, output):
     rows += [("blank", None, None), ("extremes", 1.7976931348623157e308, at(1)), (None, None, None)]
     schema = {"text": "string", "number": "double", "time": "timestamp_ntz"}
     for _ in range(2):
-        write_csv(spark.createDataFrame(rows, ddl(schema)), output)
-    assert sorted(map(tuple, read_csv(spark, output, schema).collect()), key=repr) == sorted(rows, key=repr)
+        read_back = write_csv(spark.createDataFrame(rows, ddl(schema)), output, "export")
+    assert sorted(map(tuple, read_back.collect()), key=repr) == sorted(rows, key=repr)
 
 
 def test_statement_lines_are_numbered_across_files_and_splits(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from bursar.books import Books
 from bursar.queries import streams
 from bursar.sources.stored import UpsertTable
+from bursar.streaming import breaks
 from bursar.streaming.breaks import BreakAlerts
 from bursar.streaming.catalog import STREAMS
 from bursar.streaming.monitor import InventoryMonitor
@@ -91,6 +93,17 @@ def test_a_break_is_raised_revised_and_withdrawn(spark, tmp_path, output):
     assert_rows(job.catch_up(), [])
 
 
+@pytest.mark.parametrize("remembered", [2, breaks.REMEMBERED_EPOCHS])
+def test_breaks_from_snapshots_in_order_followed_by_old_corrections(spark, tmp_path, output, monkeypatch, remembered):
+    monkeypatch.setattr(breaks, "REMEMBERED_EPOCHS", remembered)
+    tables = messy.tables(seed=3)
+    rows = sorted(tables["positions"], key=lambda row: row["epoch"])
+    job = BreakAlerts(books_of(spark, tmp_path), output)
+    for name, part in (*(("positions", part) for part in batched(rows, 400)), ("corrections", tables["corrections"])):
+        deliver(tmp_path, name, part)
+        assert_matches_sql(job.catch_up(), streams.STREAM_BREAK_ALERTS_SQL, tmp_path)
+
+
 def test_a_silent_quote_becomes_overdue_and_a_late_execution_clears_it(spark, tmp_path, output):
     accepted = {"change_id": 1, "op": "I", "rfq_id": 1, "changed_at": at(1), "accepted_at": at(1)}
     job = OverdueQuotes(books_of(spark, tmp_path, rfq_changes=[accepted]), output)
