@@ -25,7 +25,7 @@ def anomaly_scores(ledger: DataFrame, positions: DataFrame, review_score: float
     """Every movement with a surprise for its amount, asset and hour, their sum `score` and the main `reason`.
 
     A surprise is how much less likely the movement is than a typical one of its account, in natural log units.
-    Each movement is judged against the account's other movements, so an outlier cannot vouch for itself.
+    Each movement is compared with the account's other movements, so an outlier cannot vouch for itself.
     Amounts are compared by value, at the asset's mean snapshot price, among movements of the same type.
     Movements that reach `review_score` get a `review_rank`, with the most unusual first.
     """

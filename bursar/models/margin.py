@@ -15,7 +15,7 @@ from bursar.operators.runs import change, compare_ends
 def margin_fit(
     positions: DataFrame, quotes: DataFrame, runs: DataFrame, min_points: int = 3, desk: Desk = DEFAULT_DESK
 ) -> DataFrame:
-    """Per asset, the slope through the origin of a run's income against its volume, judged by the margin band."""
+    """Per asset, the slope through the origin of a run's income over its volume, set against the margin band."""
     low, high = desk.margin_band
     volumes = traded_volume_estimate(quotes, runs, desk).withColumnRenamed("base_asset", "asset")
     trading = positions.where(F.col("account") == desk.trading_account)

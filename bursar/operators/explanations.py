@@ -30,7 +30,7 @@ def explain_breaks(
     rewards: DataFrame,
     runs: DataFrame,
     margin: timedelta = timedelta(days=1),
-    tolerance: float = 0.05,
+    tolerance: float = 0.2,
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """For each asset on a run's watch list, the one or two nearby records that best account for its largest break.
@@ -42,9 +42,10 @@ def explain_breaks(
     - `late`: it was recorded outside the period but reached the balances inside it.
     - `blank_amount`: a blank amount erased it from the expected flows.
 
-    Suspects fit if they leave at most `tolerance` of the break, and no more than the threshold. One suspect is
-    preferred to two, and then the closer fit. The result has a row per proposed suspect, and a single row with
-    `items` 0 for a break that nothing fits. The more `records` lie nearby, the likelier a fit is chance.
+    One suspect fits if it leaves at most `tolerance` of the break, and no more than the threshold. Two fit by
+    chance far more easily, so they may leave only the square of that share. One is preferred to two, and then
+    the closer fit. The result has a row per proposed suspect, and a single row with `items` 0 for a break that
+    nothing fits. The more `records` lie nearby, the likelier a fit is chance.
     """
     sized = unexplained(candidates, desk).select(
         *_BREAK, "breaks_native", "breaks_nominal", "price_t", F.abs("breaks_nominal").alias("size")
@@ -56,7 +57,7 @@ def explain_breaks(
 
     # Two bounds that lose no fit: one suspect of a pair accounts for about half the break, and the other for at
     # least what the largest record leaves over.
-    share, slack = F.col("suspect.effect_native") / F.col("breaks_native"), tolerance + _ROUNDING
+    share, slack = F.col("suspect.effect_native") / F.col("breaks_native"), tolerance**2 + _ROUNDING
     searched = join_lookup(nearby, reach.where(F.col("largest_share") >= 0.5 - slack), _BREAK, "inner")
     is_large = share >= 0.5 - slack
     suspects = _suspects(searched).where(is_large | (share >= 1 - F.col("largest_share") - slack))
@@ -64,9 +65,10 @@ def explain_breaks(
     explained = F.aggregate("proposal", F.lit(0.0), lambda amount, suspect: amount + suspect["effect_native"])
     residual = (F.col("breaks_native") - explained) * F.col("price_t")
     merit = F.struct(F.size("proposal").alias("items"), F.abs(residual), residual.alias("residual"), "proposal")
+    allowed = F.least(F.col("size") * F.pow(tolerance, F.size("proposal")), F.lit(desk.break_threshold))
     best = (
         _proposals(suspects, is_large)
-        .where(F.abs(residual) <= F.least(F.col("size") * tolerance, F.lit(desk.break_threshold)))
+        .where(F.abs(residual) <= allowed)
         .groupBy(*_BREAK)
         .agg(F.min(merit).alias("best"))
     )

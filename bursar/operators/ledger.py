@@ -65,11 +65,14 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.max("current_quantity").alias("balance"))
         .join(broadcast_if_small(cutoffs), "epoch")
     )
-    by_time, by_epoch = (Window.partitionBy(*_BOOK).orderBy(order) for order in ("cutoff", "epoch"))
+    per_book = Window.partitionBy(*_BOOK)
+    bookings_first, by_epoch = per_book.orderBy("cutoff", "epoch"), per_book.orderBy("epoch")
+    so_far = bookings_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One spare digit keeps the full scale when two of these totals are subtracted.
-    to_date = F.coalesce(F.sum("quantity").over(by_time), F.lit(0)).cast("decimal(37,12)")
+    to_date = F.sum("quantity").over(so_far).cast("decimal(37,12)")
     moved_forward = F.col("cutoff") > F.lag("cutoff").over(by_epoch)
-    booked = F.when(moved_forward, F.col("to_date") - F.lag("to_date").over(by_epoch)).cast("double")
+    booked_before = F.coalesce(F.lag("to_date").over(by_epoch), F.lit(0))
+    booked = F.when(moved_forward, F.col("to_date") - booked_before).cast("double")
     return (
         balances.unionByName(bookings, allowMissingColumns=True)
         .withColumn("to_date", to_date)

@@ -12,10 +12,12 @@ from bursar.functions.nulls import present
 from bursar.functions.quotes import is_executed
 from bursar.functions.times import day_of, seconds_between
 from bursar.plans.ordered import calendar_window
+from bursar.session import materialize
 
-# A quantile is off by at most a thousandth of the rows, and a distinct count by 0.4% (one standard error).
+# A quantile is off by at most a thousandth of the rows, and a distinct count by 0.8% (one standard error).
 QUANTILE_ACCURACY = 1000
-DISTINCT_PRECISION_BITS = 16
+DISTINCT_PRECISION_BITS = 14
+COUNTER_BITS = 14
 
 
 def execution_delays(quotes: DataFrame) -> DataFrame:
@@ -56,17 +58,20 @@ def active_traders(quotes: DataFrame) -> DataFrame:
 def busiest_holdings(ledger: DataFrame, share: float = 0.002) -> DataFrame:
     """The accounts' assets that have at least `share` of all movements, with their exact counts.
 
-    A frequent-items sketch names at most 2 / `share` suspects and misses no true one. Only the suspects are
-    then counted, so the long tail of the ledger is never shuffled.
+    A first pass adds up the movements in a fixed number of hashed counters. A busy holding makes its counter
+    busy, and at most 1 / `share` counters can be. Only their movements are then counted by name, so the long
+    tail of the ledger is never shuffled (Fang et al., "Computing iceberg queries efficiently", VLDB 1998).
     """
-    movements = ledger.select("account", "asset").dropna().withColumn("key", F.xxhash64("account", "asset"))
-    suspects = movements.freqItems(["key"], share / 2).first()[0]
-    suspect = F.when(F.col("key").isin(suspects), F.struct("account", "asset"))
-    counts = movements.groupBy(suspect.alias("holding")).agg(F.count("*").alias("mutations"))
+    movements = ledger.where(present("account", "asset"))
+    counter = F.shiftrightunsigned(F.xxhash64("account", "asset"), 64 - COUNTER_BITS)
+    counters = materialize(movements.groupBy(counter.alias("counter")).count())
+    total = F.lit(counters.agg(F.sum("count")).first()[0]).cast("long")
+    busy = F.broadcast(counters.where(F.col("count") / total >= share))
     return (
-        counts.withColumn("total_mutations", F.sum("mutations").over(Window.partitionBy()))
-        .where(present("holding") & (F.col("mutations") / F.col("total_mutations") >= share))
-        .select("holding.*", "mutations", "total_mutations")
+        movements.join(busy, counter == F.col("counter"), "left_semi")
+        .groupBy("account", "asset")
+        .agg(F.count("*").alias("mutations"), total.alias("total_mutations"))
+        .where(F.col("mutations") / total >= share)
     )
 
 

@@ -34,7 +34,7 @@ def full_join_in_lanes(
 ) -> DataFrame:
     """A full join in which the combinations of each `crowded` key are spread over its number of `lanes`.
 
-    Spark judges skew by the input of a join, so it cannot see that a few thousand rows on each side make
+    Spark measures skew by the input of a join, so it cannot see that a few thousand rows on each side make
     millions. Each left row of a crowded key takes one lane, and each right row is copied into all of them.
     A crowded key must occur on the left. The lane is a hash of the `spread_by` columns, which must come out the
     same when a lost task is repeated, so they cannot be sums of doubles.

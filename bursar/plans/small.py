@@ -19,7 +19,7 @@ MAX_LISTED_VALUES = 1_000
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, so that later uses neither repeat the work nor misjudge the size."""
+    """Compute `rows` once, so that later uses neither repeat the work nor overestimate the size."""
     head = rows.limit(MAX_ROWS + 1).toArrow()
     if head.num_rows > MAX_ROWS:
         return materialize(rows)

@@ -27,7 +27,7 @@ class OverdueQuotes(StreamJob):
     """The quotes that were not executed or removed within five minutes of their acceptance.
 
     State holds the earliest time of each event in a quote's life. The clock is the latest change of the whole
-    feed, kept under a null id. Each batch judges the quotes that it changed and those still waiting, so a quote
+    feed, kept under a null id. Each batch checks the quotes that it changed and those still waiting, so a quote
     becomes overdue without any further change of its own, and a late change can clear it again.
     """
 
@@ -64,7 +64,7 @@ class OverdueQuotes(StreamJob):
         lives = self.watched.replace(lives, batch_id)
         clock = lives.where(is_clock).agg(F.max("changed_at")).scalar()
         outcome = F.when(closed_at.isNull(), "open").when(closed_at == F.col("executed_at"), "executed")
-        judged = lives.where(~is_clock).withColumns(
+        measured = lives.where(~is_clock).withColumns(
             {
                 "closed_at": closed_at,
                 "waited_seconds": seconds_between(F.col("accepted_at"), F.coalesce(closed_at, clock)),
@@ -72,7 +72,7 @@ class OverdueQuotes(StreamJob):
                 "batch_id": F.lit(batch_id),
             }
         )
-        self.waits.upsert(judged, batch_id)
+        self.waits.upsert(measured, batch_id)
 
     def current(self) -> DataFrame:
         return self.waits.read().where(F.col("waited_seconds") > OVERDUE_AFTER_SECONDS).drop("batch_id")

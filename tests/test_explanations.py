@@ -65,11 +65,11 @@ def test_the_search_finds_as_close_a_fit_as_trying_all_pairs(spark, tmp_path):
             (count, miss)
             for count in (1, 2)
             for chosen, signs in product(combinations(sizes[asset], count), product((1, -1), repeat=count))
-            if (miss := abs(jump - sum(size * sign for size, sign in zip(chosen, signs)))) <= 0.05 * abs(jump)
+            if (miss := abs(jump - sum(size * sign for size, sign in zip(chosen, signs)))) <= 0.25**count * abs(jump)
         ]
         expected.append((asset, *min(fits, default=(0, abs(jump)))))
     assert {items for _, items, _ in expected} == {0, 1, 2}
 
     movements = [(asset, at(11, 3), size) for asset in jumps for size in sizes[asset]]
-    found = explained(spark, tmp_path, jumps, movements, tolerance=0.05)
+    found = explained(spark, tmp_path, jumps, movements, tolerance=0.25)
     assert_rows(found.selectExpr("asset", "items", "abs(residual_nominal)").distinct(), expected)

@@ -84,9 +84,9 @@ def test_the_payout_forecast_beats_repeating_the_last_payout(ordinary):
             past[asset].append(payout)
     assert len(rows) == 7 * sum(len(series) >= 14 for series in past.values())
 
-    judged = [(past[asset], actual, forecast) for asset, _, actual, forecast in rows if actual is not None]
-    error = sum(abs(actual - forecast) / statistics.fmean(series) for series, actual, forecast in judged)
-    naive_error = sum(abs(actual - series[-1]) / statistics.fmean(series) for series, actual, _ in judged)
+    scored = [(past[asset], actual, forecast) for asset, _, actual, forecast in rows if actual is not None]
+    error = sum(abs(actual - forecast) / statistics.fmean(series) for series, actual, forecast in scored)
+    naive_error = sum(abs(actual - series[-1]) / statistics.fmean(series) for series, actual, _ in scored)
     assert error <= 0.9 * naive_error
 
 
