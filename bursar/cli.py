@@ -7,7 +7,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from string import Template
 
@@ -77,7 +77,8 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the open inventory against its limits once."""
-    monitor.run_monitor(_books(spark, args), args.output, args.run_time or datetime.now(), _sources(args, "mirrors"))
+    run_time = args.run_time or datetime.now(UTC)
+    monitor.run_monitor(_books(spark, args), args.output, run_time, _sources(args, "mirrors"))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -200,7 +201,7 @@ def _parser() -> ArgumentParser:
     reconcile.add_argument("--history-length", type=int, help="the dates shown per watched asset")
     reconcile.add_argument("--history", **stored_history)
 
-    with_limits(job(_monitor)).add_argument("--run-time", **moment, help="repeat it to retry a pass (default: now)")
+    with_limits(job(_monitor)).add_argument("--run-time", **moment, help="repeat it to retry (default: now, UTC)")
     with_limits(job(_backfill)).add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     stream = with_limits(job(_stream))

@@ -23,7 +23,7 @@ GRID_STEPS = 64
 
 _NOISE = 0.000001
 _GRID_PARTITIONS = 4
-_STARTS = 5
+_STARTS = 8
 
 
 def drift_fit(wide: DataFrame, min_points: int = 5) -> DataFrame:
@@ -120,16 +120,28 @@ def gap_clusters(wide: DataFrame, groups: int = 4) -> DataFrame:
     A single start can settle in a poor optimum, so the tightest of several is kept.
     """
     features = materialize(gap_features(wide))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    extent = features.agg(F.greatest(*(F.max(name) - F.min(name) for name in FEATURES))).first()[0]
+    if not extent:
+        return features.withColumn("cluster_id", F.lit(0))
+
+    step = extent / GRID_STEPS
     cells = materialize(
-        features.groupBy(*((F.rint(F.col(name) * GRID_STEPS) / GRID_STEPS).alias(name) for name in FEATURES))
+        features.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES))
         .count()
         .repartition(_GRID_PARTITIONS, *FEATURES)
         .sortWithinPartitions(*FEATURES)
     )
-    if cells.count() < 2:
-        return features.withColumn("cluster_id", F.lit(0))
-    kmeans = partial(KMeans, k=groups, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=0.0005)
+    # A random start always has k distinct centres. The default start may find fewer, on which Spark fails.
+    kmeans = partial(
+        KMeans,
+        k=min(groups, cells.count()),
+        initMode="random",
+        maxIter=100,
+        tol=step / 32,
+        weightCol="count",
+        predictionCol="cluster_id",
+    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     points = assembler.transform(cells)
     fits = together(wide.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(_STARTS)))
     tightest = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ _LAST_ACCEPTANCE = "(SELECT max(accepted_at) FROM rfqs) AS logged_at"
 
 def inventory_monitor_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run one whole pass of the inventory monitor, and return its risk rows."""
-    return monitor.run_monitor(Books.at(spark, folder), scratch_folder(spark), datetime.now()).drop("open_quotes")
+    risk = monitor.run_monitor(Books.at(spark, folder), scratch_folder(spark), datetime.now(UTC))
+    return risk.drop("open_quotes")
 
 
 INVENTORY_MONITOR_RUN_SQL = f"{_RISK} SELECT * FROM risk"
@@ -172,7 +173,7 @@ APPEND_ALERTS_SQL = f"{_RISK} SELECT ticker, {_LAST_ACCEPTANCE}, {_ALERT} FROM r
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Append a notification for every asset that now breaches a limit, and return those notifications."""
-    return _raised_alerts(Books.at(spark, folder), datetime.now()).drop("logged_at")
+    return _raised_alerts(Books.at(spark, folder), datetime.now(UTC)).drop("logged_at")
 
 
 ALERT_MESSAGES_SQL = f"{_RISK} SELECT ticker, {_ALERT} FROM risk WHERE kind IS NOT NULL"
@@ -242,7 +243,7 @@ def _open_tickers(books: Books) -> DataFrame:
 
 
 def _last_acceptance(books: Books) -> datetime:
-    return books.quotes.agg(F.max("accepted_at")).first()[0] or datetime.now()
+    return books.quotes.agg(F.max("accepted_at")).first()[0] or datetime.now(UTC)
 
 
 def _raised_alerts(books: Books, run_time: datetime) -> DataFrame:

@@ -81,6 +81,15 @@ def test_a_missing_history_counts_as_empty(spark, tmp_path, output):
     assert stored.count() == 6
 
 
+def test_the_history_can_start_from_a_wide_csv_file_and_be_exported_again(spark, tmp_path, output):
+    root = books_of(spark, tmp_path, **RECONCILIATION).tables.root
+    (tmp_path / "history.csv").write_text("asset,diff_native_20250302,diff_native_20250301\nBTC,9.0,1e-05\nGONE,,2\n")
+    books = Books(Tables(spark, root, {"diff_history": Source(f"{root}/history.csv", "csv")}))
+    cells = history.export_history(history.update_history(books, f"{output}/history"), output)
+    first, second = date(2025, 3, 1), date(2025, 3, 2)
+    assert_rows(cells, [("BTC", first, 0.00001), ("BTC", second, 0.75), ("GONE", first, 2), ("GONE", second, None)])
+
+
 def test_reconciling_an_epoch_again_replaces_only_that_epoch(spark, tmp_path, output):
     books = books_of(spark, tmp_path, **RECONCILIATION)
     reconciled.store_reconciled(books, output)

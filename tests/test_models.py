@@ -71,9 +71,10 @@ def test_gap_clusters_are_tight_and_do_not_depend_on_partitioning(ordinary):
     assert_rows(gap_behaviour.gap_clusters(ordinary.history.repartition(7)), rows)
 
 
-def test_gap_clusters_with_fewer_assets_than_groups(messy):
-    clusters = gap_behaviour.gap_clusters(messy.history.where("asset = 'BTC'"))
-    assert_rows(clusters.select("asset", "cluster_id"), [("BTC", 0)])
+@pytest.mark.parametrize("assets", [["BTC"], ["BTC", "USDT", "EUR"]])
+def test_gap_clusters_with_fewer_assets_than_groups(messy, assets):
+    clusters = gap_behaviour.gap_clusters(messy.history.where(F.col("asset").isin(assets)))
+    assert_rows(clusters.select("cluster_id"), [(group,) for group in range(len(assets))])
 
 
 def test_the_payout_forecast_beats_repeating_the_last_payout(ordinary):
