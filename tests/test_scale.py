@@ -1,4 +1,4 @@
-"""Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
+"""What decides whether the jobs hold up on a cluster: their physical plans, task balance and recovery."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from bursar import Source, Tables
 from bursar.books import Books
 from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import Ordering
-from bursar.queries.catalog import QUERIES
-from tests.compare import rows_of
+from bursar.queries.catalog import QUERIES, sql_definition
+from tests.compare import assert_matches_sql, rows_of
 
 
 def plan_of(frame):
@@ -108,3 +108,14 @@ def test_a_lookup_too_large_to_broadcast_still_splits_the_dominant_key(spark):
         totals = rows.groupBy("key").agg(F.sum("id").alias("result"))
         assert largest_task_share(rows.join(totals, "key", "left")) > 0.33
         assert largest_task_share(join_lookup(rows, totals, ["key"])) < 0.1
+
+
+@pytest.mark.parametrize("name", ["ledger_running_balances", "flow_adjusted_breaks", "transfer_groups"])
+def test_a_result_survives_the_loss_of_all_shuffle_output_and_cached_blocks(spark, messy_dir, name):
+    result = QUERIES[name](spark, str(messy_dir))
+    rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, sql_definition(QUERIES[name]), messy_dir)
