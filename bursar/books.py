@@ -12,6 +12,20 @@ from bursar.plans.small import pin
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
 from bursar.sources.tables import Tables
 
+_SOURCES = (
+    "positions",
+    "corrections",
+    "ledger",
+    "quotes",
+    "rewards",
+    "prices",
+    "ticks",
+    "statement_lines",
+    "limit_overrides",
+    "history",
+    "requests",
+)
+
 
 class Books:
     """Each attribute is a DataFrame that is set up on first use. Assign to one beforehand to substitute it."""
@@ -22,9 +36,13 @@ class Books:
         self.desk = desk
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, desk: Desk = DEFAULT_DESK) -> Books:
-        """The books whose inputs are the Parquet tables in `folder`."""
-        return cls(Tables(spark, folder), desk)
+    def at(cls, spark: SparkSession, inputs: Inputs, desk: Desk | None = None) -> Books:
+        """New books over a folder of Parquet tables, or over the same inputs as other books."""
+        if not isinstance(inputs, Books):
+            return cls(Tables(spark, inputs), desk or DEFAULT_DESK)
+        books = cls(inputs.tables, desk or inputs.desk)
+        vars(books).update({name: rows for name, rows in vars(inputs).items() if name in _SOURCES})
+        return books
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -136,3 +154,6 @@ class Books:
     @cached_property
     def trades(self) -> DataFrame:
         return trading.valid_trades(self.quotes)
+
+
+Inputs = str | Books

@@ -161,7 +161,7 @@ def _score_slow_quotes(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and write its result or show its first rows."""
-    rows = QUERIES[args.name](spark, args.input)
+    rows = QUERIES[args.name](spark, _requested(spark, args))
     if args.output:
         write_report(rows, args.output, args.name)
     else:
@@ -193,14 +193,15 @@ def _parser() -> ArgumentParser:
         added.add_argument("--delta-limit", type=float, help="alert above this exposure")
         return added
 
-    reconcile = job(_reconcile)
-    pairs = reconcile.add_mutually_exclusive_group()
-    pairs.add_argument("--pair", nargs=2, type=int, action="append", metavar=("T", "T_1"), help="default: recon_runs")
-    pairs.add_argument("--consecutive", action="store_true", help="compare every snapshot with the one before")
-    reconcile.add_argument("--threshold", dest="break_threshold", type=float, help="the value that makes a break")
-    reconcile.add_argument("--history-length", type=int, help="the dates shown per watched asset")
-    reconcile.add_argument("--history", **stored_history)
+    def with_runs(added: ArgumentParser) -> ArgumentParser:
+        runs = added.add_mutually_exclusive_group()
+        runs.add_argument("--pair", nargs=2, type=int, action="append", metavar=("T", "T_1"), help="epochs to compare")
+        runs.add_argument("--consecutive", action="store_true", help="compare every snapshot with the one before")
+        added.add_argument("--threshold", dest="break_threshold", type=float, help="the value that makes a break")
+        added.add_argument("--history-length", type=int, help="the dates shown per watched asset")
+        return added
 
+    with_runs(job(_reconcile)).add_argument("--history", **stored_history)
     with_limits(job(_monitor)).add_argument("--run-time", **moment, help="repeat it to retry (default: now, UTC)")
     with_limits(job(_backfill)).add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
@@ -227,6 +228,6 @@ def _parser() -> ArgumentParser:
     job(_train_slow_quotes).add_argument("--before", **moment, required=True)
     job(_score_slow_quotes).add_argument("--since", **moment, required=True)
 
-    command(_query, "the folder of input tables").add_argument("name", choices=QUERIES, metavar="NAME")
+    with_limits(with_runs(job(_query))).add_argument("name", choices=QUERIES, metavar="NAME")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(action=None)
     return parser

@@ -32,6 +32,12 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def exact_total(value: Column) -> Column:
+    """A `total` that does not depend on the order of the rows, so equal sets of amounts give equal sums."""
+    whole, coarse, fine = map(total, _exact_parts(value))
+    return whole + coarse + fine
+
+
 def decimal_total(value: Column | str) -> Column:
     """Exact sum of ledger quantities that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,12)")
@@ -57,8 +63,8 @@ class ExactAmount:
     """A double held in three columns whose sums have no rounding error.
 
     A running total of plain doubles keeps a residue after an amount is added and taken out again, which
-    turns a flat position into a tiny one. Each part here is a multiple of a fixed power of two and leaves
-    spare bits for carries, so it cancels exactly and does not depend on the order of addition.
+    turns a flat position into a tiny one. Each part here holds a fixed range of binary digits, which for
+    amounts of ordinary size leaves spare bits for carries. It then cancels exactly, in any order of addition.
     """
 
     name: str
@@ -69,10 +75,7 @@ class ExactAmount:
 
     def split(self, value: Column) -> dict[str, Column]:
         """The part columns that hold `value`."""
-        whole = F.rint(value)
-        coarse = F.rint((value - whole) * 2.0**26) / 2.0**26
-        fine = F.rint((value - whole - coarse) * 2.0**56) / 2.0**56
-        return dict(zip(self.parts, (whole, coarse, fine)))
+        return dict(zip(self.parts, _exact_parts(value)))
 
     def joined(self) -> Column:
         """The amount that the part columns hold."""
@@ -87,3 +90,9 @@ class ExactAmount:
     def summing(self, other: ExactAmount) -> dict[str, Column]:
         """Each part of this amount, mapped to the part of `other` that it accumulates."""
         return {mine: F.col(theirs) for mine, theirs in zip(self.parts, other.parts)}
+
+
+def _exact_parts(value: Column) -> tuple[Column, Column, Column]:
+    whole = F.rint(value)
+    coarse = F.rint((value - whole) * 2.0**26) / 2.0**26
+    return whole, coarse, value - whole - coarse

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,7 +25,7 @@ def reconcile(books: Books, output: str, history: str | None = None) -> dict[str
     history lives at `history`, by default `<output>/history`. Returns the reports by name, as written.
     The positions are scanned twice, whatever the number of runs: once per asset and once for the accounts.
     """
-    books = copy.copy(books)
+    books = Books.at(books.spark, books)
     # Opening every source first lets a missing column stop the job before anything is written.
     together(books.spark, *(partial(getattr, books, name) for name in _SOURCES))
     books.calendar, books.holdings = together(

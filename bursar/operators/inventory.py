@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import market_pair
 from bursar.functions.nulls import present
-from bursar.functions.numbers import or_zero, round_cents, total, unsigned_zero
+from bursar.functions.numbers import exact_total, or_zero, round_cents, total, unsigned_zero
 from bursar.functions.quotes import BUY, SELL, is_open, on_side
 from bursar.functions.times import time_literal
 
@@ -44,10 +44,10 @@ def asset_baskets(waiting: DataFrame) -> DataFrame:
     baskets = waiting.groupBy("base_asset").agg(
         F.count("*").alias("open_quotes"),
         (F.count("*") - F.count_if(F.col("side").isin(BUY, SELL))).alias("other_side_quotes"),
-        total(on_side(BUY, "quantity")).alias("buy_quantity"),
-        total(on_side(SELL, "quantity")).alias("sell_quantity"),
-        total(on_side(BUY, "quote_quantity")).alias("buy_value"),
-        total(on_side(SELL, "quote_quantity")).alias("sell_value"),
+        exact_total(on_side(BUY, "quantity")).alias("buy_quantity"),
+        exact_total(on_side(SELL, "quantity")).alias("sell_quantity"),
+        exact_total(on_side(BUY, "quote_quantity")).alias("buy_value"),
+        exact_total(on_side(SELL, "quote_quantity")).alias("sell_value"),
     )
     delta = F.col("buy_value") - F.col("sell_value")
     return baskets.withColumns({"current_delta": delta, "vwap": unsigned_zero(F.try_divide(delta, _net_quantity()))})

@@ -1,5 +1,6 @@
-"""Ready-made queries. Each takes a session and a folder of Parquet inputs and returns a DataFrame.
+"""Ready-made queries. Each takes a session and its inputs, and returns a DataFrame.
 
-A query that runs a job lets it write to a new location in the shared folder. Beside most queries stands a
-`<NAME>_SQL` constant that states the same result in plain DuckDB SQL, as a definition for the tests.
+The inputs are a folder of Parquet tables, or `Books` with other sources, requests or desk settings. A query that
+runs a job lets it write to a new location in the shared folder. Beside most queries stands a `<NAME>_SQL`
+constant that states the same result for the default desk in plain DuckDB SQL, as a definition for the tests.
 """

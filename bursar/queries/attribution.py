@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.operators import attribution, levels
 from bursar.operators.attribution import EFFECTS, EXPOSURE
 from bursar.operators.holdings import reconcile_assets
@@ -35,35 +35,35 @@ def _overview_of(*metrics: str) -> str:
     return f"WITH {_OVERVIEW} SELECT run_id, segment, {shown} FROM overview"
 
 
-def segment_overview(spark: SparkSession, folder: str) -> DataFrame:
+def segment_overview(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's equity change by segment, split into price, position and FX effects, with its exposure."""
-    books = Books.at(spark, folder)
-    return attribution.segment_overview(books.pair_totals, books.runs)
+    books = Books.at(spark, inputs)
+    return attribution.segment_overview(books.pair_totals, books.runs, books.desk)
 
 
 SEGMENT_OVERVIEW_SQL = _overview_of(*EXPOSURE, *EFFECTS)
 
 
-def equity_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def equity_exposure(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per run and segment, equity at both ends, its long and short side, and the old gaps at the new prices."""
-    return segment_overview(spark, folder).drop(*EFFECTS)
+    return segment_overview(spark, inputs).drop(*EFFECTS)
 
 
 EQUITY_EXPOSURE_SQL = _overview_of(*EXPOSURE)
 
 
-def equity_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def equity_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per run and segment, only the change in equity and the effects that make it up."""
-    return segment_overview(spark, folder).drop(*EXPOSURE)
+    return segment_overview(spark, inputs).drop(*EXPOSURE)
 
 
 EQUITY_ATTRIBUTION_SQL = _overview_of(*EFFECTS)
 
 
-def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+def overview_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The overview as ten lines per segment, in whole numbers with thousands separators."""
-    books = Books.at(spark, folder)
-    return attribution.overview_report(books.pair_totals, books.runs)
+    books = Books.at(spark, inputs)
+    return attribution.overview_report(books.pair_totals, books.runs, books.desk)
 
 
 OVERVIEW_REPORT_SQL = f"""WITH {_OVERVIEW}
@@ -71,19 +71,19 @@ SELECT run_id, segment, metric, trunc(exact)::BIGINT AS amount, format('{{:,}}',
 FROM overview UNPIVOT INCLUDE NULLS (exact FOR metric IN ({", ".join(EXPOSURE + EFFECTS)}))"""
 
 
-def aum_change(spark: SparkSession, folder: str) -> DataFrame:
+def aum_change(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per run and segment, the assets under management at both ends and their change."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     books.holdings = reconcile_assets(books.positions)
-    return attribution.aum_change(books.pair_totals, books.runs)
+    return attribution.aum_change(books.pair_totals, books.runs, books.desk)
 
 
 AUM_CHANGE_SQL = _overview_of("aum_t", "aum_t_1", "delta_aum")
 
 
-def top_equity_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def top_equity_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ten assets that moved equity most in each run."""
-    return attribution.top_equity_drivers(Books.at(spark, folder).pair_totals)
+    return attribution.top_equity_drivers(Books.at(spark, inputs).pair_totals)
 
 
 TOP_EQUITY_DRIVERS_SQL = f"""WITH {RUNS}, {PAIRS},
@@ -95,9 +95,9 @@ SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY abs(by_price + by
 FROM effects WHERE abs(by_price + by_units) >= 0.0001 QUALIFY driver_rank <= 10"""
 
 
-def chained_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def chained_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's price and position effects from snapshot to snapshot, and their totals to date."""
-    return levels.chained_attribution(Books.at(spark, folder).levels)
+    return levels.chained_attribution(Books.at(spark, inputs).levels)
 
 
 CHAINED_ATTRIBUTION_SQL = f"""WITH {POSITIONS}, {HOLDINGS}
@@ -107,9 +107,9 @@ SELECT asset, epoch, previous_epoch, {quiet("(price - p0) * d0")} AS price_effec
 FROM steps WHERE step > 1 WINDOW w AS (PARTITION BY asset ORDER BY epoch)"""
 
 
-def gap_price_stress(spark: SparkSession, folder: str) -> DataFrame:
+def gap_price_stress(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The latest long and short gaps revalued under each past price move, ranked worst first."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return levels.price_stress(books.levels, books.positions)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.functions.assets import is_stable
 from bursar.jobs.reconciliation import reconcile
 from bursar.operators import breaks, levels
@@ -13,25 +13,26 @@ from bursar.queries.definitions import HOLDINGS, MOVES, PAIRS, POSITIONS, RUNS,
 from bursar.session import scratch_folder
 
 
-def reconciliation_run(spark: SparkSession, folder: str) -> DataFrame:
+def reconciliation_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the whole reconciliation job for every requested pair, and return its watch list."""
-    return reconcile(Books.at(spark, folder), scratch_folder(spark))["watch_list"]
+    return reconcile(Books.at(spark, inputs), scratch_folder(spark))["watch_list"]
 
 
 RECONCILIATION_RUN_SQL = f"WITH {RUNS}, {MOVES} SELECT * FROM watched"
 
 
-def unexplained_break_assets(spark: SparkSession, folder: str) -> DataFrame:
+def unexplained_break_assets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per run, the names of the assets to watch, without running the rest of the job."""
-    return breaks.watch_list(Books.at(spark, folder).break_candidates).select("run_id", "asset")
+    books = Books.at(spark, inputs)
+    return breaks.watch_list(books.break_candidates, books.desk).select("run_id", "asset")
 
 
 UNEXPLAINED_BREAK_ASSETS_SQL = f"WITH {RUNS}, {MOVES} SELECT run_id, asset FROM watched"
 
 
-def delta_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def delta_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The crypto pairs whose gap moved by more than the threshold, before any reward flows."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     books.holdings = books.holdings.where(~is_stable(books.desk))
     found = breaks.delta_breaks(books.pairs, books.desk.break_threshold)
     return found.select(
@@ -45,9 +46,9 @@ SELECT run_id, asset, snapshot_ts, d1 AS diff_native_t, d0 AS diff_native_t_1, p
 FROM pairs WHERE kind = 'crypto' AND abs((d1 - d0) * p1) > 2000"""
 
 
-def rank_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def rank_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The crypto breaks of each run ranked by size, before any reward flows."""
-    return breaks.rank_breaks(delta_breaks(spark, folder).select("run_id", "asset", "delta_nominal"), "delta_nominal")
+    return breaks.rank_breaks(delta_breaks(spark, inputs).select("run_id", "asset", "delta_nominal"), "delta_nominal")
 
 
 RANK_BREAKS_SQL = f"""
@@ -55,9 +56,9 @@ SELECT run_id, asset, delta_nominal, rank() OVER (PARTITION BY run_id ORDER BY a
 FROM ({DELTA_BREAKS_SQL})"""
 
 
-def threshold_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ranked breaks of all assets, stable ones too, before any reward flows."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return breaks.threshold_breaks(books.pairs, books.desk.break_threshold)
 
 
@@ -68,9 +69,9 @@ SELECT run_id, asset, snapshot_ts, d1 AS diff_native_t, d0 AS diff_native_t_1, d
 FROM pairs WHERE abs((d1 - d0) * p1) > 2000"""
 
 
-def flow_adjusted_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def flow_adjusted_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The break report: crypto breaks net of known reward flows, ranked by what stays unexplained."""
-    return breaks.break_report(Books.at(spark, folder).break_candidates)
+    return breaks.break_report(Books.at(spark, inputs).break_candidates)
 
 
 FLOW_ADJUSTED_BREAKS_SQL = f"""WITH {RUNS}, {MOVES}
@@ -80,10 +81,10 @@ SELECT run_id, asset, snapshot_ts, d1 AS position_t, d0 AS position_t_1, d1 - d0
 FROM moves WHERE abs(delta_nominal) > 2000"""
 
 
-def unflagged_flow_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def unflagged_flow_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Large expected reward flows that the balances do not show."""
-    books = Books.at(spark, folder)
-    return breaks.unflagged_flow_breaks(books.moves)
+    books = Books.at(spark, inputs)
+    return breaks.unflagged_flow_breaks(books.moves, books.desk)
 
 
 UNFLAGGED_FLOW_BREAKS_SQL = f"""WITH {RUNS}, {MOVES}
@@ -91,9 +92,9 @@ SELECT run_id, asset, delta_nominal, in_out_flow, breaks_nominal
 FROM moves WHERE abs(delta_nominal) <= 2000 AND abs(breaks_nominal) > 2000"""
 
 
-def break_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def break_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many breaks each run would raise under lower and higher thresholds."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return breaks.threshold_sweep(books.moves, books.runs)
 
 
@@ -105,10 +106,10 @@ FROM (SELECT run_id, unnest([500, 1000, 2000, 5000, 10000])::BIGINT AS threshold
 LEFT JOIN moves m ON m.run_id = s.run_id AND abs(delta_nominal) > threshold GROUP BY s.run_id, threshold"""
 
 
-def break_account_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+def break_account_drilldown(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each breaking asset, the accounts whose balances moved and their share of the movement."""
-    books = Books.at(spark, folder)
-    return breaks.account_drilldown(books.holdings, books.positions, books.runs)
+    books = Books.at(spark, inputs)
+    return breaks.account_drilldown(books.holdings, books.positions, books.runs, books.desk)
 
 
 BREAK_ACCOUNT_DRILLDOWN_SQL = f"""WITH {RUNS}, {PAIRS},
@@ -124,10 +125,10 @@ SELECT *, abs(change_native) / sum(abs(change_native)) OVER (PARTITION BY run_id
 FROM changes WHERE change_native <> 0"""
 
 
-def gap_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def gap_episodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each unbroken stretch of snapshots in which an asset's gap was worth more than the threshold."""
-    books = Books.at(spark, folder)
-    return levels.gap_episodes(books.levels, books.positions)
+    books = Books.at(spark, inputs)
+    return levels.gap_episodes(books.levels, books.positions, books.desk)
 
 
 GAP_EPISODES_SQL = f"""WITH {POSITIONS}, {HOLDINGS},
@@ -140,9 +141,10 @@ SELECT asset, min(epoch) AS first_epoch, max(epoch) AS last_epoch, count(*) AS s
 FROM wide_open GROUP BY asset, stretch"""
 
 
-def break_reversals(spark: SparkSession, folder: str) -> DataFrame:
+def break_reversals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every jump in a crypto asset's gap, and the snapshot at which it went back if it did."""
-    return levels.break_reversals(Books.at(spark, folder).levels)
+    books = Books.at(spark, inputs)
+    return levels.break_reversals(books.levels, books.desk)
 
 
 BREAK_REVERSALS_SQL = f"""WITH {POSITIONS}, {HOLDINGS},
@@ -153,7 +155,7 @@ FROM jumps j LEFT JOIN steps s ON s.asset = j.asset AND s.epoch > j.epoch AND ab
 GROUP BY ALL"""
 
 
-def break_explanation_search(spark: SparkSession, folder: str) -> DataFrame:
+def break_explanation_search(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each unexplained break, the one or two nearby movements or rewards that would account for it."""
-    books = Books.at(spark, folder)
-    return explain_breaks(books.break_candidates, books.ledger, books.rewards, books.runs)
+    books = Books.at(spark, inputs)
+    return explain_breaks(books.break_candidates, books.ledger, books.rewards, books.runs, desk=books.desk)

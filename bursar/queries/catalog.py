@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bursar.books import Inputs
 from bursar.queries import (
     attribution,
     breaks,
@@ -24,7 +25,7 @@ from bursar.queries import (
     trading,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Inputs], DataFrame]
 
 _TOPICS = (
     snapshots,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.jobs.reconciled import restate
 from bursar.operators import corrections
 from bursar.operators.holdings import HOLDING_KEY, reconcile_assets
@@ -16,26 +16,26 @@ _CORRECTION = """correction_id, epoch, asset,
        CASE WHEN isfinite(difference_native) THEN difference_native END AS diff_native, comments"""
 
 
-def scan_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def scan_corrections(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All corrections under their declared schema, with the gap named as in the reconciliation."""
-    return Books.at(spark, folder).corrections.withColumnRenamed("difference_native", "diff_native")
+    return Books.at(spark, inputs).corrections.withColumnRenamed("difference_native", "diff_native")
 
 
 SCAN_CORRECTIONS_SQL = f"SELECT {_CORRECTION} FROM corrections"
 
 
-def corrections_for_epochs(spark: SparkSession, folder: str) -> DataFrame:
+def corrections_for_epochs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Once each, the corrections to any epoch that some run compares."""
-    return of_runs(scan_corrections(spark, folder), Books.at(spark, folder).requests)
+    return of_runs(scan_corrections(spark, inputs), Books.at(spark, inputs).requests)
 
 
 CORRECTIONS_FOR_EPOCHS_SQL = f"""{SCAN_CORRECTIONS_SQL}
 WHERE epoch IN (SELECT epoch_t FROM recon_runs UNION SELECT epoch_t_1 FROM recon_runs)"""
 
 
-def corrections_audit(spark: SparkSession, folder: str) -> DataFrame:
+def corrections_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per run, every correction to either of its snapshots."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return corrections.corrections_audit(books.corrections, books.requests)
 
 
@@ -43,20 +43,20 @@ CORRECTIONS_AUDIT_SQL = f"""
 SELECT run_id, {_CORRECTION} FROM recon_runs JOIN corrections ON epoch IN (epoch_t, epoch_t_1)"""
 
 
-def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def apply_corrections(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every holding's computed gap next to the gap and comment in force after the corrections."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     gaps = reconcile_assets(books.positions).selectExpr(*HOLDING_KEY, "diff_native AS computed_gap", "diff_native")
-    return corrections.apply_corrections(gaps, books.corrections)
+    return corrections.apply_corrections(gaps, books.corrections, books.desk)
 
 
 APPLY_CORRECTIONS_SQL = f"""WITH {POSITIONS}, {HOLDINGS}
 SELECT epoch, snapshot_ts, asset, price, computed_gap, gap AS diff_native, comments FROM holdings"""
 
 
-def correction_restatements(spark: SparkSession, folder: str) -> DataFrame:
+def correction_restatements(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Restate the stored reconciliation, and return the trail of what each correction changed."""
-    return restate(Books.at(spark, folder), scratch_folder(spark))
+    return restate(Books.at(spark, inputs), scratch_folder(spark))
 
 
 CORRECTION_RESTATEMENTS_SQL = f"""WITH {POSITIONS}, {HOLDINGS},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.jobs import feeds
 from bursar.operators.feeds import RECONCILED_MEASURES
 from bursar.queries.definitions import MERGED_QUOTES, POSITIONS, number
@@ -12,9 +12,9 @@ from bursar.session import scratch_folder
 from bursar.sources.schemas import POSITION_MEASURES
 
 
-def normalize_positions(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_positions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn the position feed's text into typed rows, counting the numbers that could not be read."""
-    return feeds.normalize_feed(Books.at(spark, folder), scratch_folder(spark))
+    return feeds.normalize_feed(Books.at(spark, inputs), scratch_folder(spark))
 
 
 NORMALIZE_POSITIONS_SQL = f"""
@@ -25,9 +25,9 @@ SELECT feed_id, epoch, snapshot_ts, account, asset,
 FROM (SELECT DISTINCT * FROM position_feed) f"""
 
 
-def position_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
+def position_feed_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the position feed into a stored copy of the positions, and return it with each row's origin."""
-    return feeds.merge_positions(Books.at(spark, folder), scratch_folder(spark)).drop("feed_id")
+    return feeds.merge_positions(Books.at(spark, inputs), scratch_folder(spark)).drop("feed_id")
 
 
 POSITION_FEED_MERGE_SQL = f"""WITH {POSITIONS},
@@ -45,9 +45,9 @@ UNION ALL SELECT *, 'replaced' FROM winners SEMI JOIN pos USING (epoch, account,
 UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN pos USING (epoch, account, asset)"""
 
 
-def rfq_change_merge(spark: SparkSession, folder: str) -> DataFrame:
+def rfq_change_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Apply the change feed to a stored copy of the quotes, and return the quotes that exist afterwards."""
-    return feeds.merge_quotes(Books.at(spark, folder), scratch_folder(spark))
+    return feeds.merge_quotes(Books.at(spark, inputs), scratch_folder(spark))
 
 
 RFQ_CHANGE_MERGE_SQL = f"WITH {MERGED_QUOTES} SELECT * FROM quotes"

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
-from bursar.config import Desk
+from bursar.books import Books, Inputs
 from bursar.jobs.history import export_history, rebuild_month, update_history
 from bursar.operators import history
 from bursar.operators.breaks import watch_list
@@ -31,45 +32,45 @@ FROM cells c FULL JOIN accepted a USING (asset, history_date)
 WHERE coalesce(a.diff_native, c.diff_native) IS NOT NULL"""
 
 
-def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def history_upsert(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Apply every run to the stored history, and return its filled cells."""
-    return history.filled_cells(update_history(Books.at(spark, folder), scratch_folder(spark)))
+    return history.filled_cells(update_history(Books.at(spark, inputs), scratch_folder(spark)))
 
 
 HISTORY_UPSERT_SQL = _history_after("true")
 
 
-def history_append_date(spark: SparkSession, folder: str) -> DataFrame:
+def history_append_date(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The history's filled cells after only the runs that fall on dates it lacks."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     runs = books.dated_requests.where(history.adds_date(books.history))
-    return history.filled_cells(history.upsert_history(books.history, books.holdings, runs))
+    return history.filled_cells(history.upsert_history(books.history, books.holdings, runs, books.desk))
 
 
 HISTORY_APPEND_DATE_SQL = _history_after("t1::DATE NOT IN (FROM known_dates)")
 
 
-def history_update_date(spark: SparkSession, folder: str) -> DataFrame:
+def history_update_date(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The history's filled cells after only the runs that revise dates it already has."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     runs = books.dated_requests.where(~history.adds_date(books.history))
-    return history.filled_cells(history.upsert_history(books.history, books.holdings, runs))
+    return history.filled_cells(history.upsert_history(books.history, books.holdings, runs, books.desk))
 
 
 HISTORY_UPDATE_DATE_SQL = _history_after("t1::DATE IN (FROM known_dates)")
 
 
-def history_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def history_csv_roundtrip(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Export the wide history as CSV, load it again and return it as a long table."""
-    return export_history(Books.at(spark, folder).history, scratch_folder(spark))
+    return export_history(Books.at(spark, inputs).history, scratch_folder(spark))
 
 
 HISTORY_CSV_ROUNDTRIP_SQL = f"WITH {CELLS} SELECT * FROM cells"
 
 
-def history_wide(spark: SparkSession, folder: str, year: int = 2025, month: int = 3) -> DataFrame:
+def history_wide(spark: SparkSession, inputs: Inputs, year: int = 2025, month: int = 3) -> DataFrame:
     """Rebuild a month of the history from each day's last snapshot and export it, one column per day."""
-    return rebuild_month(Books.at(spark, folder), scratch_folder(spark), year, month)
+    return rebuild_month(Books.at(spark, inputs), scratch_folder(spark), year, month)
 
 
 _MARCH = ", ".join(f"max(gap) FILTER (day(closed_on) = {day}) AS diff_native_202503{day:02d}" for day in range(1, 32))
@@ -80,13 +81,14 @@ SELECT asset, {_MARCH} FROM holdings JOIN closes USING (epoch)
 WHERE closed_on BETWEEN DATE '2025-03-01' AND DATE '2025-03-31' GROUP BY asset"""
 
 
-def recent_break_history(spark: SparkSession, folder: str) -> DataFrame:
+def recent_break_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each asset on the latest run's watch list, its gap on the last 20 dates, that run's date included."""
-    books = Books.at(spark, folder, Desk(admit_new_assets=True))
+    books = Books.at(spark, inputs)
     books.requests = pin(latest_request(books.requests))
     books.runs = books.dated_requests
-    updated = history.upsert_history(books.history, books.holdings, books.runs, books.desk)
-    return history.recent_history(updated, watch_list(books.break_candidates), books.desk.history_length)
+    admitting = replace(books.desk, admit_new_assets=True)
+    updated = history.upsert_history(books.history, books.holdings, books.runs, admitting)
+    return history.recent_history(updated, watch_list(books.break_candidates, books.desk), books.desk.history_length)
 
 
 RECENT_BREAK_HISTORY_SQL = f"""WITH {POSITIONS},

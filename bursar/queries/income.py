@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.operators import income
 from bursar.operators.runs import run_ends
 from bursar.queries.definitions import FEES, POSITIONS, QUOTES, RUNS, STABLE
@@ -43,61 +43,61 @@ balances AS (
 _CONVERTED = ", ".join(f"{name} / fx AS {name}_converted" for name in income.BALANCES)
 
 
-def income_summary(spark: SparkSession, folder: str) -> DataFrame:
+def income_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the trading and farming accounts earned in each run, next to traded volume and funding fees."""
-    books = _books_with_totals(spark, folder)
-    return income.income_summary(books.account_totals, books.quotes, books.ledger, books.runs)
+    books = _books_with_totals(spark, inputs)
+    return income.income_summary(books.account_totals, books.quotes, books.ledger, books.runs, books.desk)
 
 
 INCOME_SUMMARY_SQL = f"WITH {_INCOME} SELECT * FROM income"
 
 
-def si_profit(spark: SparkSession, folder: str) -> DataFrame:
+def si_profit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's change in the value of the trading account's surplus."""
-    return _account_moves(spark, folder).select("run_id", "si_profit")
+    return _account_moves(spark, inputs).select("run_id", "si_profit")
 
 
 SI_PROFIT_SQL = f"WITH {_INCOME} SELECT run_id, si_profit FROM income"
 
 
-def si_usdt_move(spark: SparkSession, folder: str) -> DataFrame:
+def si_usdt_move(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's change in the trading account's USDT surplus, with what is still pending at its end."""
-    return _account_moves(spark, folder).select("run_id", "si_usdt_move")
+    return _account_moves(spark, inputs).select("run_id", "si_usdt_move")
 
 
 SI_USDT_MOVE_SQL = f"WITH {_INCOME} SELECT run_id, si_usdt_move FROM income"
 
 
-def yield_farm_value_move(spark: SparkSession, folder: str) -> DataFrame:
+def yield_farm_value_move(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's change in the value of the farming account's surplus."""
-    return _account_moves(spark, folder).select("run_id", "yield_farm_move")
+    return _account_moves(spark, inputs).select("run_id", "yield_farm_move")
 
 
 YIELD_FARM_VALUE_MOVE_SQL = f"WITH {_INCOME} SELECT run_id, yield_farm_move FROM income"
 
 
-def executed_rfqs_in_window(spark: SparkSession, folder: str) -> DataFrame:
+def executed_rfqs_in_window(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quotes executed within each run."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return income.executed_quotes_in_window(books.quotes, books.runs)
 
 
 EXECUTED_RFQS_IN_WINDOW_SQL = f"WITH {_TRADED} SELECT * FROM traded"
 
 
-def traded_volume(spark: SparkSession, folder: str) -> DataFrame:
+def traded_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's total executed volume."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return income.traded_volume(books.quotes, books.runs)
 
 
 TRADED_VOLUME_SQL = f"WITH {_INCOME} SELECT run_id, traded_volume FROM income"
 
 
-def traded_volume_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def traded_volume_estimate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's executed volume per asset, with the income to expect from it."""
-    books = Books.at(spark, folder)
-    return income.traded_volume_estimate(books.quotes, books.runs)
+    books = Books.at(spark, inputs)
+    return income.traded_volume_estimate(books.quotes, books.runs, books.desk)
 
 
 TRADED_VOLUME_ESTIMATE_SQL = f"""WITH {_TRADED}
@@ -107,28 +107,29 @@ FROM (
     FROM traded GROUP BY ALL)"""
 
 
-def funding_fees_in_window(spark: SparkSession, folder: str) -> DataFrame:
+def funding_fees_in_window(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The funding fees booked within each run."""
-    books = Books.at(spark, folder)
-    return income.funding_fees_in_window(books.ledger, books.runs)
+    books = Books.at(spark, inputs)
+    return income.funding_fees_in_window(books.ledger, books.runs, books.desk)
 
 
 FUNDING_FEES_IN_WINDOW_SQL = f"""WITH {RUNS}, {FEES}
 SELECT run_id, mutation_id, booked_at, account, quantity FROM runs JOIN fees ON booked_at > t0 AND booked_at < t1"""
 
 
-def funding_income(spark: SparkSession, folder: str) -> DataFrame:
+def funding_income(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's total of funding fees."""
-    books = Books.at(spark, folder)
-    return income.funding_income(books.ledger, books.runs)
+    books = Books.at(spark, inputs)
+    return income.funding_income(books.ledger, books.runs, books.desk)
 
 
 FUNDING_INCOME_SQL = f"WITH {_INCOME} SELECT run_id, funding_income FROM income"
 
 
-def funding_income_trend(spark: SparkSession, folder: str) -> DataFrame:
+def funding_income_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each account's daily funding income, with its trailing week and its total to date."""
-    return income.funding_income_trend(Books.at(spark, folder).ledger)
+    books = Books.at(spark, inputs)
+    return income.funding_income_trend(books.ledger, books.desk)
 
 
 FUNDING_INCOME_TREND_SQL = f"""WITH {FEES},
@@ -144,34 +145,35 @@ SELECT account, income_date, coalesce(earned, 0) AS income,
 FROM days LEFT JOIN daily USING (account, income_date)"""
 
 
-def stable_balance_report(spark: SparkSession, folder: str) -> DataFrame:
+def stable_balance_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per snapshot, the bank's surplus and the house accounts' stable balances, also FX-converted."""
-    return income.converted_balances(income.account_totals(Books.at(spark, folder).positions))
+    books = Books.at(spark, inputs)
+    return income.converted_balances(income.account_totals(books.positions, books.desk))
 
 
 STABLE_BALANCE_REPORT_SQL = f"WITH {POSITIONS}, {_BALANCES} SELECT *, {_CONVERTED} FROM balances"
 
 
-def bank_surplus(spark: SparkSession, folder: str) -> DataFrame:
+def bank_surplus(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per snapshot, the euros in the bank beyond what clients are owed."""
-    return stable_balance_report(spark, folder).select("epoch", "bank_surplus")
+    return stable_balance_report(spark, inputs).select("epoch", "bank_surplus")
 
 
 BANK_SURPLUS_SQL = f"WITH {POSITIONS}, {_BALANCES} SELECT epoch, bank_surplus FROM balances"
 
 
-def stable_account_balances(spark: SparkSession, folder: str) -> DataFrame:
+def stable_account_balances(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per snapshot, the trading and farming accounts' surplus in stable assets."""
-    return stable_balance_report(spark, folder).select("epoch", "si_balance", "yield_farm_balance")
+    return stable_balance_report(spark, inputs).select("epoch", "si_balance", "yield_farm_balance")
 
 
 STABLE_ACCOUNT_BALANCES_SQL = f"""
 WITH {POSITIONS}, {_BALANCES} SELECT epoch, si_balance, yield_farm_balance FROM balances"""
 
 
-def fx_converted_balances(spark: SparkSession, folder: str) -> DataFrame:
+def fx_converted_balances(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stable balances at both ends of each run, each converted at its own snapshot's FX rate."""
-    books = _books_with_totals(spark, folder)
+    books = _books_with_totals(spark, inputs)
     balances = income.converted_balances(books.account_totals)
     converted = (f"{name}_converted" for name in income.BALANCES)
     at_ends = run_ends(books.runs).join(balances, "epoch")
@@ -183,10 +185,10 @@ SELECT run_id, 't' AS run_end, epoch, {_CONVERTED} FROM runs JOIN balances ON ep
 UNION ALL SELECT run_id, 't_1', epoch, {_CONVERTED} FROM runs JOIN balances ON epoch = epoch_t_1"""
 
 
-def account_income_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def account_income_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every account's income in each run by asset class, with subtotals and the desk's total."""
-    books = Books.at(spark, folder)
-    return income.account_income_rollup(books.positions, books.runs)
+    books = Books.at(spark, inputs)
+    return income.account_income_rollup(books.positions, books.runs, books.desk)
 
 
 ACCOUNT_INCOME_ROLLUP_SQL = f"""WITH {RUNS},
@@ -200,13 +202,13 @@ SELECT run_id, account, coalesce(kind, 'all') AS asset_class, sum(later) AS bala
 FROM classed GROUP BY run_id, CUBE (account, kind)"""
 
 
-def _books_with_totals(spark: SparkSession, folder: str) -> Books:
+def _books_with_totals(spark: SparkSession, inputs: Inputs) -> Books:
     """Books that scan the positions once, for both the runs and the accounts' totals."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     books.calendar = books.account_totals
     return books
 
 
-def _account_moves(spark: SparkSession, folder: str) -> DataFrame:
-    books = _books_with_totals(spark, folder)
-    return income.account_moves(books.account_totals, books.runs)
+def _account_moves(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    books = _books_with_totals(spark, inputs)
+    return income.account_moves(books.account_totals, books.runs, books.desk)

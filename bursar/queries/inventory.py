@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.functions.nulls import present
 from bursar.jobs import monitor
 from bursar.operators import exposure, inventory
@@ -22,35 +22,35 @@ _ALERT = f"""kind, 'SIM Alert - ' || ticker || ' - ' || kind AS title,
 _LAST_ACCEPTANCE = "(SELECT max(accepted_at) FROM rfqs) AS logged_at"
 
 
-def inventory_monitor_run(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_monitor_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run one whole pass of the inventory monitor, and return its risk rows."""
-    risk = monitor.run_monitor(Books.at(spark, folder), scratch_folder(spark), datetime.now(UTC))
+    risk = monitor.run_monitor(Books.at(spark, inputs), scratch_folder(spark), datetime.now(UTC))
     return risk.drop("open_quotes")
 
 
 INVENTORY_MONITOR_RUN_SQL = f"{_RISK} SELECT * FROM risk"
 
 
-def inventory_risk(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_risk(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's number of open quotes, exposure, PnL, limits and alert kind, without logging anything."""
-    return Books.at(spark, folder).risk
+    return Books.at(spark, inputs).risk
 
 
 INVENTORY_RISK_SQL = f"""
 {_RISK} SELECT ticker, open_quotes, risk.* EXCLUDE (ticker) FROM risk JOIN baskets USING (ticker)"""
 
 
-def open_rfqs(spark: SparkSession, folder: str) -> DataFrame:
+def open_rfqs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quotes that are accepted but not executed."""
-    return Books.at(spark, folder).open_quotes
+    return Books.at(spark, inputs).open_quotes
 
 
 OPEN_RFQS_SQL = f"WITH {QUOTES}, {BASKETS} SELECT * FROM waiting"
 
 
-def export_open_rfqs(spark: SparkSession, folder: str) -> DataFrame:
+def export_open_rfqs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Export the open quotes and the USDT basket as CSV, and return the open quotes as read back."""
-    books, output = Books.at(spark, folder), scratch_folder(spark)
+    books, output = Books.at(spark, inputs), scratch_folder(spark)
     monitor.export_basket(books.open_quotes, output, books.desk.settlement_asset)
     return monitor.export_quotes(books.open_quotes, output)
 
@@ -58,17 +58,18 @@ def export_open_rfqs(spark: SparkSession, folder: str) -> DataFrame:
 EXPORT_OPEN_RFQS_SQL = OPEN_RFQS_SQL
 
 
-def export_asset_basket(spark: SparkSession, folder: str, asset: str = "USDT") -> DataFrame:
-    """Export one asset's open quotes as CSV, and return them as read back."""
-    return monitor.export_basket(Books.at(spark, folder).open_quotes, scratch_folder(spark), asset)
+def export_asset_basket(spark: SparkSession, inputs: Inputs, asset: str | None = None) -> DataFrame:
+    """Export the open quotes of one asset, by default USDT, as CSV, and return them as read back."""
+    books = Books.at(spark, inputs)
+    return monitor.export_basket(books.open_quotes, scratch_folder(spark), asset or books.desk.settlement_asset)
 
 
 EXPORT_ASSET_BASKET_SQL = f"{OPEN_RFQS_SQL} WHERE base_asset = 'USDT'"
 
 
-def asset_baskets(spark: SparkSession, folder: str) -> DataFrame:
+def asset_baskets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The open quotes per asset, with gross amounts per side, net delta and break-even price."""
-    return Books.at(spark, folder).baskets.where(present("base_asset"))
+    return Books.at(spark, inputs).baskets.where(present("base_asset"))
 
 
 ASSET_BASKETS_SQL = f"""WITH {QUOTES}, {BASKETS},
@@ -84,25 +85,25 @@ SELECT *, buy_value - sell_value AS current_delta,
 FROM sides"""
 
 
-def net_open_delta(spark: SparkSession, folder: str) -> DataFrame:
+def net_open_delta(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's open value bought minus sold."""
-    return asset_baskets(spark, folder).select("base_asset", "current_delta")
+    return asset_baskets(spark, inputs).select("base_asset", "current_delta")
 
 
 NET_OPEN_DELTA_SQL = f"SELECT base_asset, current_delta FROM ({ASSET_BASKETS_SQL})"
 
 
-def net_vwap(spark: SparkSession, folder: str) -> DataFrame:
+def net_vwap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The price at which each asset's open quotes break even."""
-    return asset_baskets(spark, folder).select("base_asset", "vwap")
+    return asset_baskets(spark, inputs).select("base_asset", "vwap")
 
 
 NET_VWAP_SQL = f"SELECT base_asset, vwap FROM ({ASSET_BASKETS_SQL})"
 
 
-def rejected_baskets(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_baskets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The baskets for which no PnL can be computed, with the reason."""
-    return inventory.rejected_baskets(Books.at(spark, folder).baskets)
+    return inventory.rejected_baskets(Books.at(spark, inputs).baskets)
 
 
 REJECTED_BASKETS_SQL = f"""WITH {QUOTES}, {BASKETS}
@@ -113,10 +114,10 @@ SELECT ticker,
 FROM baskets WHERE ticker IS NULL OR current_delta = 0 OR net_quantity = 0"""
 
 
-def mark_prices(spark: SparkSession, folder: str) -> DataFrame:
+def mark_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The market price of every asset with open quotes, and whether it is missing."""
-    books = Books.at(spark, folder)
-    return inventory.mark_prices(_open_tickers(books), books.prices)
+    books = Books.at(spark, inputs)
+    return inventory.mark_prices(_open_tickers(books), books.prices, books.desk)
 
 
 MARK_PRICES_SQL = f"""{_RISK}
@@ -124,35 +125,35 @@ SELECT ticker, coalesce(price, 0) AS price, market.price IS NULL AS price_missin
 FROM baskets LEFT JOIN market ON pair = ticker || '/EUR' WHERE ticker IS NOT NULL"""
 
 
-def risk_limits(spark: SparkSession, folder: str) -> DataFrame:
+def risk_limits(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The loss and exposure limits that apply to every asset with open quotes."""
-    books = Books.at(spark, folder)
-    return inventory.attach_limits(_open_tickers(books), books.limit_overrides)
+    books = Books.at(spark, inputs)
+    return inventory.attach_limits(_open_tickers(books), books.limit_overrides, books.desk)
 
 
 RISK_LIMITS_SQL = f"""{_RISK}
 SELECT ticker, -1.0::DOUBLE AS threshold_pnl, 100.0::DOUBLE AS threshold_delta FROM baskets WHERE ticker IS NOT NULL"""
 
 
-def open_pnl_pct(spark: SparkSession, folder: str) -> DataFrame:
+def open_pnl_pct(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The PnL of each asset's open quotes in percent, with the two prices that it compares."""
-    return Books.at(spark, folder).risk.select("ticker", "vwap", "price", "current_pnl")
+    return Books.at(spark, inputs).risk.select("ticker", "vwap", "price", "current_pnl")
 
 
 OPEN_PNL_PCT_SQL = f"{_RISK} SELECT ticker, vwap, price, current_pnl FROM risk"
 
 
-def classify_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def classify_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which limits each asset's open quotes breach, if any."""
-    return Books.at(spark, folder).risk.select("ticker", "current_delta", "current_pnl", "kind")
+    return Books.at(spark, inputs).risk.select("ticker", "current_delta", "current_pnl", "kind")
 
 
 CLASSIFY_ALERTS_SQL = f"{_RISK} SELECT ticker, current_delta, current_pnl, kind FROM risk"
 
 
-def append_inventory_log(spark: SparkSession, folder: str) -> DataFrame:
+def append_inventory_log(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Log the risk rows as of the latest acceptance, and return the inventory log."""
-    books, logs = Books.at(spark, folder), monitor.MonitorLogs(spark, scratch_folder(spark))
+    books, logs = Books.at(spark, inputs), monitor.MonitorLogs(spark, scratch_folder(spark))
     logs.log_risk(books.risk, _last_acceptance(books))
     return logs.inventory.read()
 
@@ -162,26 +163,26 @@ SELECT ticker, {_LAST_ACCEPTANCE}, open_quotes, risk.* EXCLUDE (ticker, price_mi
 FROM risk JOIN baskets USING (ticker)"""
 
 
-def append_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def append_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Raise the alerts as of the latest acceptance, and return the alerts table."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return _raised_alerts(books, _last_acceptance(books))
 
 
 APPEND_ALERTS_SQL = f"{_RISK} SELECT ticker, {_LAST_ACCEPTANCE}, {_ALERT} FROM risk WHERE kind IS NOT NULL"
 
 
-def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+def alert_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Append a notification for every asset that now breaches a limit, and return those notifications."""
-    return _raised_alerts(Books.at(spark, folder), datetime.now(UTC)).drop("logged_at")
+    return _raised_alerts(Books.at(spark, inputs), datetime.now(UTC)).drop("logged_at")
 
 
 ALERT_MESSAGES_SQL = f"{_RISK} SELECT ticker, {_ALERT} FROM risk WHERE kind IS NOT NULL"
 
 
-def open_quote_ageing(spark: SparkSession, folder: str) -> DataFrame:
+def open_quote_ageing(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's open inventory by how long its quotes have waited."""
-    return inventory.quote_ageing(Books.at(spark, folder).open_quotes)
+    return inventory.quote_ageing(Books.at(spark, inputs).open_quotes)
 
 
 OPEN_QUOTE_AGEING_SQL = f"""WITH {QUOTES}, {BASKETS},
@@ -195,9 +196,9 @@ SELECT base_asset,
 FROM aged WHERE base_asset IS NOT NULL GROUP BY ALL"""
 
 
-def inventory_log_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_log_backfill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rebuild the five-minute inventory log for all of the past, and return it."""
-    return monitor.backfill_log(Books.at(spark, folder), scratch_folder(spark)).drop("threshold_pnl", "threshold_delta")
+    return monitor.backfill_log(Books.at(spark, inputs), scratch_folder(spark)).drop("threshold_pnl", "threshold_delta")
 
 
 INVENTORY_LOG_BACKFILL_SQL = f"""WITH {QUOTES}, {TICKS},
@@ -221,9 +222,10 @@ priced AS (
 SELECT *, {PNL} AS current_pnl FROM priced"""
 
 
-def delta_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+def delta_limit_breaches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every period in which an asset's open exposure was over its limit, however short."""
-    return exposure.delta_limit_breaches(Books.at(spark, folder).quotes)
+    books = Books.at(spark, inputs)
+    return exposure.delta_limit_breaches(books.quotes, books.desk)
 
 
 DELTA_LIMIT_BREACHES_SQL = f"""WITH {QUOTES},

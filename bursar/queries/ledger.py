@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.jobs.statement import write_daily_statement
 from bursar.operators import ledger, statement
 from bursar.queries.definitions import DIRECTION, MOVEMENTS, POSITIONS, QUOTES
 from bursar.session import scratch_folder
 
 
-def ledger_running_balances(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_running_balances(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The balance of every account and asset after each movement."""
-    return ledger.running_balances(Books.at(spark, folder).ledger)
+    return ledger.running_balances(Books.at(spark, inputs).ledger)
 
 
 LEDGER_RUNNING_BALANCES_SQL = """
@@ -23,9 +23,9 @@ SELECT mutation_id, account, asset, booked_at, quantity,
 FROM ledger_mutations WHERE account IS NOT NULL AND asset IS NOT NULL AND booked_at IS NOT NULL"""
 
 
-def ledger_position_tieout(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_position_tieout(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where an account's next snapshot disagrees with its balance rolled forward by the ledger."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return ledger.position_tieout(books.positions, books.ledger)
 
 
@@ -46,9 +46,9 @@ compared AS (
 SELECT *, balance_change - booked AS residual FROM compared WHERE abs(balance_change - booked) > 0.000001"""
 
 
-def rfq_ledger_match(spark: SparkSession, folder: str) -> DataFrame:
+def rfq_ledger_match(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether every executed quote was booked correctly, and every booked trade was executed."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return ledger.match_quotes(books.quotes, books.ledger)
 
 
@@ -68,10 +68,10 @@ SELECT rfq_id, bookings, expected, booked,
 FROM compared"""
 
 
-def transfer_groups(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The accounts linked by chains of transfers, with each group's net USDT gap."""
-    books = Books.at(spark, folder)
-    return ledger.transfer_groups(books.ledger, books.positions)
+    books = Books.at(spark, inputs)
+    return ledger.transfer_groups(books.ledger, books.positions, books.desk)
 
 
 TRANSFER_GROUPS_SQL = f"""WITH RECURSIVE {POSITIONS},
@@ -88,18 +88,18 @@ SELECT account, group_name, count(*) OVER w AS group_size, coalesce(sum(gap) OVE
 FROM members LEFT JOIN gaps USING (account) WINDOW w AS (PARTITION BY group_name)"""
 
 
-def running_balance(spark: SparkSession, folder: str) -> DataFrame:
+def running_balance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The USDT balance after each line of the loaded statement, in file order."""
-    return statement.running_balance(statement.parse_lines(Books.at(spark, folder).statement_lines))
+    return statement.running_balance(statement.parse_lines(Books.at(spark, inputs).statement_lines))
 
 
 RUNNING_BALANCE_SQL = f"""WITH {MOVEMENTS}
 SELECT *, CASE WHEN usdt IS NOT NULL THEN sum(usdt) OVER (ORDER BY seq) END AS balance FROM movements"""
 
 
-def usdt_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
+def usdt_daily_statement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Validate the statement and condense it into daily inflow, outflow and closing balance."""
-    return write_daily_statement(Books.at(spark, folder).statement_lines, scratch_folder(spark))
+    return write_daily_statement(Books.at(spark, inputs).statement_lines, scratch_folder(spark))
 
 
 USDT_DAILY_STATEMENT_SQL = f"""WITH {MOVEMENTS},
@@ -114,10 +114,10 @@ SELECT statement_date, count(usdt) AS movements, coalesce(sum(usdt) FILTER (usdt
 FROM days LEFT JOIN readable USING (statement_date) GROUP BY statement_date"""
 
 
-def usdt_statement_match(spark: SparkSession, folder: str) -> DataFrame:
+def usdt_statement_match(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The statement lines and USDT bookings that are left after matching them one to one."""
-    books = Books.at(spark, folder)
-    return statement.unmatched_movements(statement.parse_lines(books.statement_lines), books.ledger)
+    books = Books.at(spark, inputs)
+    return statement.unmatched_movements(statement.parse_lines(books.statement_lines), books.ledger, books.desk)
 
 
 USDT_STATEMENT_MATCH_SQL = f"""WITH {MOVEMENTS},

@@ -6,16 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.jobs import slow_quotes
 from bursar.models import anomalies, gap_behaviour, margin, payouts
 from bursar.queries.definitions import CELLS, QUOTES, RUNS, quiet
 from bursar.session import scratch_folder
 
 
-def gap_drift_fit(spark: SparkSession, folder: str) -> DataFrame:
+def gap_drift_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The trend of each asset's gap, to find slow leaks that never jump past the threshold."""
-    return gap_behaviour.drift_fit(Books.at(spark, folder).history)
+    return gap_behaviour.drift_fit(Books.at(spark, inputs).history)
 
 
 GAP_DRIFT_FIT_SQL = f"""WITH {CELLS},
@@ -31,20 +31,20 @@ SELECT asset, points, {quiet("slope", "1e-6")} AS slope_per_day, {quiet("explain
 FROM fits"""
 
 
-def adaptive_break_limits(spark: SparkSession, folder: str) -> DataFrame:
+def adaptive_break_limits(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's own normal range of daily gap changes, with past breaks set aside."""
-    return gap_behaviour.adaptive_limits(Books.at(spark, folder).history)
+    return gap_behaviour.adaptive_limits(Books.at(spark, inputs).history)
 
 
-def asset_gap_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def asset_gap_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The assets in four groups by how their gaps behave, so that each group can be reviewed alike."""
-    return gap_behaviour.gap_clusters(Books.at(spark, folder).history)
+    return gap_behaviour.gap_clusters(Books.at(spark, inputs).history)
 
 
-def si_margin_fit(spark: SparkSession, folder: str) -> DataFrame:
+def si_margin_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The share of traded volume that the trading account earns per asset, against the expected band."""
-    books = Books.at(spark, folder)
-    return margin.margin_fit(books.positions, books.quotes, books.runs)
+    books = Books.at(spark, inputs)
+    return margin.margin_fit(books.positions, books.quotes, books.runs, desk=books.desk)
 
 
 SI_MARGIN_FIT_SQL = f"""WITH {RUNS}, {QUOTES},
@@ -63,19 +63,19 @@ SELECT *, CASE WHEN margin_rate < 0.008 THEN 'below' WHEN margin_rate > 0.01 THE
 FROM fits"""
 
 
-def slow_execution_model(spark: SparkSession, folder: str, split: datetime = datetime(2025, 3, 25)) -> DataFrame:
+def slow_execution_model(spark: SparkSession, inputs: Inputs, split: datetime = datetime(2025, 3, 25)) -> DataFrame:
     """Train and save the model on quotes accepted before `split`, and score the later ones with it."""
-    quotes, output = Books.at(spark, folder).quotes, scratch_folder(spark)
+    quotes, output = Books.at(spark, inputs).quotes, scratch_folder(spark)
     slow_quotes.train_model(quotes, output, before=split)
     return slow_quotes.score_quotes(quotes, output, since=split)
 
 
-def reward_payout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def reward_payout_forecast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The forecast of each asset's reward payouts for the latest week, next to what was paid."""
-    return payouts.backtest_last_week(Books.at(spark, folder).rewards)
+    return payouts.backtest_last_week(Books.at(spark, inputs).rewards)
 
 
-def ledger_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every ledger movement, scored and ranked by how unusual it is for its account."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return anomalies.anomaly_scores(books.ledger, books.positions)

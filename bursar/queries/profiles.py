@@ -4,25 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.operators import sketches
 
 
-def approx_execution_delays(spark: SparkSession, folder: str) -> DataFrame:
+def approx_execution_delays(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Typical and worst waits from acceptance to execution, per asset and for the whole desk."""
-    return sketches.execution_delays(Books.at(spark, folder).quotes)
+    return sketches.execution_delays(Books.at(spark, inputs).quotes)
 
 
-def approx_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_difference_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How large the accounts' differences are in each snapshot and overall."""
-    return sketches.difference_quantiles(Books.at(spark, folder).positions)
+    books = Books.at(spark, inputs)
+    return sketches.difference_quantiles(books.positions, books.desk)
 
 
-def approx_active_traders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_traders(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many different traders were active per day, in the trailing week and to date."""
-    return sketches.active_traders(Books.at(spark, folder).quotes)
+    return sketches.active_traders(Books.at(spark, inputs).quotes)
 
 
-def approx_busiest_holdings(spark: SparkSession, folder: str) -> DataFrame:
+def approx_busiest_holdings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The few combinations of account and asset that cause most ledger traffic."""
-    return sketches.busiest_holdings(Books.at(spark, folder).ledger)
+    return sketches.busiest_holdings(Books.at(spark, inputs).ledger)

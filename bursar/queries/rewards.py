@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.operators import flows
 from bursar.queries.definitions import FLOWS, REWARDS, RUNS
 
 
-def reward_flows_in_window(spark: SparkSession, folder: str) -> DataFrame:
+def reward_flows_in_window(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The reward rows that count toward each run."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return flows.rewards_in_window(books.rewards, books.runs)
 
 
@@ -19,9 +19,10 @@ REWARD_FLOWS_IN_WINDOW_SQL = f"""WITH {RUNS}, {REWARDS}
 SELECT run_id, r.* FROM runs JOIN clean_rewards r ON flow_date::TIMESTAMP BETWEEN t0 AND t1 + INTERVAL 1 DAY"""
 
 
-def daily_net_flows(spark: SparkSession, folder: str) -> DataFrame:
+def daily_net_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The net reward flow per day and asset, and how much of it blank amounts erased."""
-    return flows.daily_net_flows(Books.at(spark, folder).rewards)
+    books = Books.at(spark, inputs)
+    return flows.daily_net_flows(books.rewards, books.desk)
 
 
 DAILY_NET_FLOWS_SQL = f"""WITH {REWARDS}
@@ -31,9 +32,9 @@ SELECT flow_date, asset, count(*) AS source_rows, sum(native) AS flow_native, su
 FROM rewards GROUP BY ALL"""
 
 
-def net_reward_income(spark: SparkSession, folder: str) -> DataFrame:
+def net_reward_income(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's net reward income in fiat."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return flows.net_reward_income(books.flows, books.runs)
 
 
@@ -41,9 +42,9 @@ NET_REWARD_INCOME_SQL = f"""WITH {RUNS}, {FLOWS}
 SELECT run_id, coalesce(sum(flow_fiat), 0) AS flow_fiat FROM runs LEFT JOIN flows USING (run_id) GROUP BY run_id"""
 
 
-def expected_flows(spark: SparkSession, folder: str) -> DataFrame:
+def expected_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The net reward flows to expect in each run per asset, with the run's total under a null asset."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return flows.flows_with_total(books.flows, books.runs)
 
 
@@ -52,9 +53,10 @@ SELECT * FROM flows UNION ALL
 SELECT run_id, NULL, NULL, coalesce(sum(flow_fiat), 0) FROM runs LEFT JOIN flows USING (run_id) GROUP BY run_id"""
 
 
-def weekly_reward_margin(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_reward_margin(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per asset and week, the rewards received against those paid out."""
-    return flows.weekly_reward_margin(Books.at(spark, folder).rewards)
+    books = Books.at(spark, inputs)
+    return flows.weekly_reward_margin(books.rewards, books.desk)
 
 
 WEEKLY_REWARD_MARGIN_SQL = f"""WITH {REWARDS},

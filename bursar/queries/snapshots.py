@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.functions.assets import narrowest_segment
 from bursar.jobs.reconciled import store_reconciled
 from bursar.operators import holdings, pairing, quality, runs, snapshots
@@ -15,9 +15,9 @@ from bursar.session import scratch_folder
 _PAIR = ("held_at", "diff_native_t", "diff_native_t_1", "price_t", "price_t_1")
 
 
-def snapshot_at_epoch(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_at_epoch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows of the snapshot that the latest run reviews, with their assets numbered in order."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     latest = runs.latest_request(books.requests).first()
     return snapshots.snapshot_at_epoch(books.positions, latest.epoch_t if latest else None)
 
@@ -27,9 +27,10 @@ SELECT *, dense_rank() OVER (ORDER BY asset NULLS FIRST) AS asset_order
 FROM pos WHERE epoch = (SELECT arg_max(epoch_t, run_id) FROM recon_runs)"""
 
 
-def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each day, the rows that were the latest at the close."""
-    return snapshots.daily_snapshots(Books.at(spark, folder).positions)
+    books = Books.at(spark, inputs)
+    return snapshots.daily_snapshots(books.positions, books.desk)
 
 
 SNAPSHOT_AS_OF_SQL = f"""WITH {POSITIONS},
@@ -42,18 +43,19 @@ picks AS (
 SELECT as_of_date, pos.* FROM picks JOIN pos USING (snapshot_ts)"""
 
 
-def epoch_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+def epoch_fx_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each snapshot's time, predecessor and FX rate, with the reason where no rate can be used."""
-    calendar = runs.with_previous_epoch(runs.snapshot_calendar(Books.at(spark, folder).positions))
+    books = Books.at(spark, inputs)
+    calendar = runs.with_previous_epoch(runs.snapshot_calendar(books.positions, books.desk))
     return calendar.select("epoch", "snapshot_ts", "previous_epoch", "fx", "fx_status")
 
 
 EPOCH_FX_RATES_SQL = f"WITH {POSITIONS} SELECT epoch, snapshot_ts, previous_epoch, fx, fx_status FROM calendar"
 
 
-def reconcile_assets(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_assets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every holding's units and gap, in units and in value, before corrections."""
-    return holdings.reconcile_assets(Books.at(spark, folder).positions)
+    return holdings.reconcile_assets(Books.at(spark, inputs).positions)
 
 
 RECONCILE_ASSETS_SQL = f"""WITH {POSITIONS}, {HOLDINGS}
@@ -62,9 +64,9 @@ SELECT epoch, snapshot_ts, asset, price, held AS current_quantity, held * price
 FROM computed"""
 
 
-def corrected_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def corrected_snapshots(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reconcile and correct every snapshot into a stored table, and return that table."""
-    return store_reconciled(Books.at(spark, folder), scratch_folder(spark)).drop("computed_gap")
+    return store_reconciled(Books.at(spark, inputs), scratch_folder(spark)).drop("computed_gap")
 
 
 _CORRECTED = """epoch, holdings.snapshot_ts, asset, price, held AS current_quantity, held * price AS current_nominal,
@@ -73,10 +75,10 @@ _CORRECTED = """epoch, holdings.snapshot_ts, asset, price, held AS current_quant
 CORRECTED_SNAPSHOTS_SQL = f"WITH {POSITIONS}, {HOLDINGS} SELECT {_CORRECTED} FROM holdings"
 
 
-def corrected_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def corrected_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every corrected holding together with the time and FX rate of its epoch."""
-    books = Books.at(spark, folder)
-    epochs = runs.snapshot_calendar(books.positions).selectExpr("epoch", "snapshot_ts AS epoch_ts", "fx")
+    books = Books.at(spark, inputs)
+    epochs = runs.snapshot_calendar(books.positions, books.desk).selectExpr("epoch", "snapshot_ts AS epoch_ts", "fx")
     return books.holdings.join(broadcast_if_small(pin(epochs)), "epoch")
 
 
@@ -84,9 +86,10 @@ CORRECTED_SNAPSHOT_SQL = f"""WITH {POSITIONS}, {HOLDINGS}
 SELECT {_CORRECTED}, calendar.snapshot_ts AS epoch_ts, fx FROM holdings JOIN calendar USING (epoch)"""
 
 
-def split_asset_segments(spark: SparkSession, folder: str) -> DataFrame:
+def split_asset_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every corrected holding once for each segment that it belongs to."""
-    segments = holdings.split_segments(Books.at(spark, folder).holdings)
+    books = Books.at(spark, inputs)
+    segments = holdings.split_segments(books.holdings, books.desk)
     return segments.select("segment", *holdings.HOLDING_KEY, "diff_native")
 
 
@@ -98,9 +101,9 @@ UNION ALL SELECT 'usd_stable', * FROM shown WHERE asset IN {STABLE} AND asset <>
 UNION ALL SELECT 'eur_stable', * FROM shown WHERE asset = 'EUR'"""
 
 
-def aligned_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def aligned_snapshots(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The two snapshots of each run side by side, with each pair's segment and the move of its gap."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     segment = narrowest_segment(books.desk).alias("segment")
     return books.pairs.select("run_id", "asset", segment, *_PAIR, "delta_native", "delta_nominal")
 
@@ -111,9 +114,9 @@ SELECT run_id, asset, kind AS segment, held_at, d1 AS diff_native_t, d0 AS diff_
 FROM pairs"""
 
 
-def align_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def align_snapshots(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every snapshot side by side with the one before it, whether or not anyone asked for that comparison."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     books.requests = runs.request_consecutive(books.positions)
     return books.pairs.withColumnRenamed("run_id", "epoch_t").select("epoch_t", "asset", *_PAIR)
 
@@ -124,9 +127,9 @@ SELECT run_id AS epoch_t, asset, held_at, d1 AS diff_native_t, d0 AS diff_native
 FROM pairs"""
 
 
-def asset_entries_exits(spark: SparkSession, folder: str) -> DataFrame:
+def asset_entries_exits(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The assets that appear, vanish or lose their price within a run, with the value at stake."""
-    books = Books.at(spark, folder)
+    books = Books.at(spark, inputs)
     return pairing.entries_and_exits(books.holdings, books.positions, books.runs)
 
 
@@ -140,9 +143,9 @@ SELECT run_id, asset, if(held_at = 't', 'entered', 'left') AS direction, held_va
 FROM lone JOIN runs USING (run_id)"""
 
 
-def snapshot_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per snapshot, the rows that the reconciliation would drop, double or split."""
-    return quality.snapshot_quality(Books.at(spark, folder).positions)
+    return quality.snapshot_quality(Books.at(spark, inputs).positions)
 
 
 SNAPSHOT_QUALITY_REPORT_SQL = f"""WITH {POSITIONS},
@@ -163,9 +166,10 @@ SELECT c.epoch, count(*) AS row_count,
 FROM pos p JOIN calendar c ON c.epoch = p.epoch GROUP BY c.epoch"""
 
 
-def stale_snapshot_prices(spark: SparkSession, folder: str) -> DataFrame:
+def stale_snapshot_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stretches of four or more snapshots in which a crypto asset's price did not move."""
-    return quality.stale_prices(Books.at(spark, folder).positions)
+    books = Books.at(spark, inputs)
+    return quality.stale_prices(books.positions, desk=books.desk)
 
 
 STALE_SNAPSHOT_PRICES_SQL = f"""WITH {POSITIONS},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.queries.definitions import (
     DIRECTION,
     FALLBACK_PRICES,
@@ -26,9 +26,9 @@ from bursar.streaming.prices import PriceMarks, PriceStore
 from bursar.streaming.totals import FundingIncome, LedgerBalances, ReconciledAssets, TradedVolume
 
 
-def inventory_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_monitor_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The risk of the open inventory after following the change feed and the tick feed."""
-    risk = _catch_up(InventoryMonitor, spark, folder)
+    risk = _catch_up(InventoryMonitor, spark, inputs)
     return risk.select("ticker", "current_delta", "vwap", "price", "current_pnl", "kind")
 
 
@@ -36,9 +36,9 @@ INVENTORY_MONITOR_STREAM_SQL = f"""WITH {MERGED_QUOTES}, {TICKS}, market AS (SEL
 SELECT ticker, current_delta, vwap, price, current_pnl, kind FROM risk"""
 
 
-def stream_reconcile_assets(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reconcile_assets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every holding's uncorrected gap after following the snapshot rows."""
-    holdings = _catch_up(ReconciledAssets, spark, folder)
+    holdings = _catch_up(ReconciledAssets, spark, inputs)
     return holdings.select(
         "epoch", "snapshot_ts", "asset", "price", "source_rows", "diff_native", "diff_nominal", "current_nominal"
     )
@@ -50,9 +50,9 @@ SELECT epoch, snapshot_ts, asset, price, source_rows, computed_gap AS diff_nativ
 FROM computed"""
 
 
-def stream_break_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_break_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The breaks still standing after following the snapshot rows and the corrections."""
-    return _catch_up(BreakAlerts, spark, folder)
+    return _catch_up(BreakAlerts, spark, inputs)
 
 
 STREAM_BREAK_ALERTS_SQL = f"""WITH {POSITIONS}, {HOLDINGS}
@@ -60,9 +60,9 @@ SELECT asset, epoch, previous_epoch, gap - d0 AS delta_native, (gap - d0) * pric
 FROM steps WHERE asset NOT IN {STABLE} AND abs((gap - d0) * price) > 2000"""
 
 
-def stream_funding_income(spark: SparkSession, folder: str) -> DataFrame:
+def stream_funding_income(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each account's funding income per reconciliation day after following the ledger."""
-    return _catch_up(FundingIncome, spark, folder)
+    return _catch_up(FundingIncome, spark, inputs)
 
 
 STREAM_FUNDING_INCOME_SQL = f"""WITH {FEES},
@@ -73,9 +73,9 @@ SELECT period_start, account, count(*) FILTER (booked_at > period_start) AS fees
 FROM placed WHERE booked_at IS NOT NULL GROUP BY period_start, account"""
 
 
-def stream_ledger_balances(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ledger_balances(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The booked balance of every account and asset after following the ledger."""
-    return _catch_up(LedgerBalances, spark, folder)
+    return _catch_up(LedgerBalances, spark, inputs)
 
 
 STREAM_LEDGER_BALANCES_SQL = """
@@ -85,9 +85,9 @@ SELECT account, asset, count(*) AS mutations, coalesce(sum(quantity) FILTER (qua
 FROM ledger_mutations WHERE account IS NOT NULL AND asset IS NOT NULL GROUP BY account, asset"""
 
 
-def stream_traded_volume(spark: SparkSession, folder: str) -> DataFrame:
+def stream_traded_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's executed volume in the hour from every five-minute mark, after following the quotes."""
-    return _catch_up(TradedVolume, spark, folder)
+    return _catch_up(TradedVolume, spark, inputs)
 
 
 STREAM_TRADED_VOLUME_SQL = f"""WITH {QUOTES},
@@ -99,9 +99,9 @@ SELECT window_start, base_asset, count(*) AS quotes, coalesce(sum(quote_quantity
 FROM copies GROUP BY ALL"""
 
 
-def stream_price_store(spark: SparkSession, folder: str) -> DataFrame:
+def stream_price_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The price store after following the tick feed on top of the fallback prices."""
-    return _catch_up(PriceStore, spark, folder)
+    return _catch_up(PriceStore, spark, inputs)
 
 
 STREAM_PRICE_STORE_SQL = f"""WITH {TICKS}, {FALLBACK_PRICES}
@@ -110,9 +110,9 @@ SELECT pair, coalesce(price, 0), NULL, if(price IS NULL, 'unreadable', 'fallback
 FROM market ANTI JOIN last_ticks USING (pair)"""
 
 
-def stream_price_marks(spark: SparkSession, folder: str) -> DataFrame:
+def stream_price_marks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The five-minute price marks after following the tick feed."""
-    return _catch_up(PriceMarks, spark, folder)
+    return _catch_up(PriceMarks, spark, inputs)
 
 
 STREAM_PRICE_MARKS_SQL = f"""WITH {TICKS}
@@ -122,9 +122,9 @@ SELECT pair, time_bucket(INTERVAL 5 MINUTE, tick_at) AS window_start, count(*) A
 FROM ticks WHERE received_at <= tick_at + INTERVAL 5 MINUTE GROUP BY ALL"""
 
 
-def stream_overdue_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_overdue_quotes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quotes that stayed open for more than five minutes, after following the change feed."""
-    return _catch_up(OverdueQuotes, spark, folder)
+    return _catch_up(OverdueQuotes, spark, inputs)
 
 
 STREAM_OVERDUE_QUOTES_SQL = """WITH lives AS (
@@ -139,5 +139,5 @@ SELECT rfq_id, accepted_at, closed_at,
 FROM lives WHERE waited_seconds > 300"""
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
-    return job(Books.at(spark, folder), scratch_folder(spark)).catch_up()
+def _catch_up(job: type[StreamJob], spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return job(Books.at(spark, inputs), scratch_folder(spark)).catch_up()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.books import Books
+from bursar.books import Books, Inputs
 from bursar.operators import trading
 from bursar.queries.definitions import DIRECTION, QUOTES, TICKS, quiet
 
@@ -15,10 +15,10 @@ trades AS (
       AND quantity > 0 AND quote_quantity > 0)"""
 
 
-def quote_spread_to_market(spark: SparkSession, folder: str) -> DataFrame:
+def quote_spread_to_market(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The margin earned on each trade against the market price at its acceptance."""
-    books = Books.at(spark, folder)
-    return trading.spread_to_market(books.trades, books.ticks)
+    books = Books.at(spark, inputs)
+    return trading.spread_to_market(books.trades, books.ticks, books.desk)
 
 
 QUOTE_SPREAD_TO_MARKET_SQL = f"""WITH {_TRADES}, {TICKS}
@@ -27,9 +27,9 @@ SELECT rfq_id, base_asset, tick_at, price AS market_price, {DIRECTION} * (quanti
 FROM trades ASOF LEFT JOIN instants ON pair = base_asset || '/EUR' AND accepted_at >= tick_at"""
 
 
-def fifo_realized_pnl(spark: SparkSession, folder: str) -> DataFrame:
+def fifo_realized_pnl(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's daily realized profit, matching units first in, first out."""
-    return trading.fifo_realized_pnl(Books.at(spark, folder).trades)
+    return trading.fifo_realized_pnl(Books.at(spark, inputs).trades)
 
 
 FIFO_REALIZED_PNL_SQL = f"""WITH {_TRADES},
@@ -51,6 +51,6 @@ SELECT base_asset, trade_date, coalesce(matched, 0) AS matched_quantity, {quiet(
 FROM days LEFT JOIN realized USING (base_asset, trade_date)"""
 
 
-def average_cost_pnl(spark: SparkSession, folder: str) -> DataFrame:
+def average_cost_pnl(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each asset's position, moving average cost and realized profit after all trades."""
-    return trading.average_cost_pnl(Books.at(spark, folder).trades)
+    return trading.average_cost_pnl(Books.at(spark, inputs).trades)

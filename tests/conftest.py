@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:+UseParallelGC",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "2",
@@ -51,6 +52,27 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def _cases_started() -> Iterator[tuple[ThreadPoolExecutor, dict]]:
+    with ThreadPoolExecutor(6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, _cases_started) -> Callable[[Callable], None]:
+    """Run a check with the test's parameters. The first case starts all others, as one leaves most cores idle."""
+    pool, started = _cases_started
+
+    def run(check: Callable) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        started[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")

@@ -37,6 +37,13 @@ def test_baskets_without_a_pnl_are_rejected_with_the_reason(books):
     assert_rows(inventory.rejected_baskets(books.baskets), expected)
 
 
+def test_a_basket_that_nets_to_zero_is_rejected_whatever_the_order_of_its_quotes(spark):
+    sides = {"BUY": (0.1, 0.2, 0.3), "SELL": (0.3, 0.2, 0.1)}
+    quotes = [("A", side, value, value) for side, values in sides.items() for value in values]
+    waiting = frame(spark, "rfqs", records("base_asset side quantity quote_quantity", *quotes))
+    assert_rows(inventory.rejected_baskets(inventory.asset_baskets(waiting)).select("reject_reason"), [("zero_delta",)])
+
+
 def test_the_wording_of_an_alert(books):
     alert = inventory.alert_messages(books.risk).where("ticker = 'CCC'").select("title", "message", "priority")
     message = "Asset CCC: PnL Position -10.00. Value Position -400.00."

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
-
 import pytest
-from pyspark.sql import SparkSession
 
 from bursar.queries.catalog import QUERIES, sql_definition
 from tests.compare import assert_matches_sql, connect, rows_of
@@ -20,27 +15,18 @@ CASES = [
 ]
 
 
-def check(spark: SparkSession, name: str, folder: Path) -> None:
-    result, sql = QUERIES[name](spark, str(folder)), sql_definition(QUERIES[name])
-    if sql:
-        assert_matches_sql(result, sql, folder)
-    else:
-        assert rows_of(result) == []
-
-
-@pytest.fixture(scope="module")
-def checks(request, spark, data_dir, messy_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, started several at a time because each alone leaves most cores idle."""
+@pytest.mark.parametrize(("inputs", "name"), CASES)
+def test_query_returns_what_its_definition_states(spark, side_by_side, data_dir, messy_dir, empty_dir, inputs, name):
     folders = {"ordinary": data_dir / "sf0.01", "messy": messy_dir, "empty": empty_dir}
-    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        yield {(inputs, name): pool.submit(check, spark, name, folders[inputs]) for inputs, name in selected}
-        pool.shutdown(cancel_futures=True)
 
+    def check(inputs, name):
+        result, sql = QUERIES[name](spark, str(folders[inputs])), sql_definition(QUERIES[name])
+        if sql:
+            assert_matches_sql(result, sql, folders[inputs])
+        else:
+            assert rows_of(result) == []
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_returns_what_its_definition_states(checks, case):
-    checks[case].result()
+    side_by_side(check)
 
 
 def test_every_query_describes_itself():

@@ -54,9 +54,12 @@ def largest_task_share(frame):
         "quote_spread_to_market",
     ],
 )
-def test_no_nested_loop_python_worker_or_single_partition(spark, messy_dir, name):
-    plan = plan_of(QUERIES[name](spark, str(messy_dir)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|SinglePartition", plan)
+def test_no_nested_loop_python_worker_or_single_partition(spark, side_by_side, messy_dir, name):
+    def check(name):
+        plan = plan_of(QUERIES[name](spark, str(messy_dir)))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|SinglePartition", plan)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", ["running_balance", "snapshot_at_epoch"])

@@ -48,20 +48,30 @@ def stop_before_the_batch_is_confirmed(job):
         job.catch_up()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def tables_combine_early():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(UpsertTable, "FAN_IN", 2)
+        yield
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_arrival_order_batching_and_replays_do_not_change_the_result(spark, tmp_path, output, monkeypatch, name):
-    monkeypatch.setattr(UpsertTable, "FAN_IN", 2)
-    tables, (feeds, sql) = messy.tables(seed=2), FEEDS_AND_RESULTS[name]
-    pending = {feed: random.Random(0).sample(tables[feed], len(tables.pop(feed))) for feed in feeds}
-    books = books_of(spark, tmp_path, **tables)
-    for part in range(3):
-        for feed, rows in pending.items():
-            deliver(tmp_path, feed, rows[part::3])
-        if part == 1:
-            stop_before_the_batch_is_confirmed(STREAMS[name](books, output))
-        result = STREAMS[name](books, output).catch_up()
-    with connect(tmp_path) as connection:
-        assert_matches_sql(result.select(*connection.sql(sql).columns), sql, tmp_path)
+def test_arrival_order_batching_and_replays_do_not_change_the_result(spark, side_by_side, tmp_path, name):
+    def check(name):
+        folder, output = tmp_path / name, str(tmp_path / "output")
+        tables, (feeds, sql) = messy.tables(seed=2), FEEDS_AND_RESULTS[name]
+        pending = {feed: tables.pop(feed) for feed in feeds}
+        books = books_of(spark, folder, **tables)
+        for part in range(3):
+            for feed, rows in pending.items():
+                deliver(folder, feed, random.Random(0).sample(rows, len(rows))[part::3])
+            if part == 1:
+                stop_before_the_batch_is_confirmed(STREAMS[name](books, output))
+            result = STREAMS[name](books, output).catch_up()
+        with connect(folder) as connection:
+            assert_matches_sql(result.select(*connection.sql(sql).columns), sql, folder)
+
+    side_by_side(check)
 
 
 def test_the_monitor_reacts_to_a_price_alone_drops_closed_assets_and_logs_each_pass_once(spark, tmp_path, output):
