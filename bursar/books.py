@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.config import DEFAULT_DESK, Desk
-from bursar.operators import breaks, flows, holdings, income, inventory, levels, pairing, runs, trading
+from bursar.operators import breaks, comparison, flows, holdings, income, inventory, levels, runs, trading
+from bursar.operators.pairs import Pairs
 from bursar.plans.small import pin
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
 from bursar.sources.tables import Tables
@@ -28,7 +29,7 @@ _SOURCES = (
 
 
 class Books:
-    """Each attribute is a DataFrame that is set up on first use. Assign to one beforehand to substitute it."""
+    """Each attribute is set up on first use. Assign to one beforehand to substitute it."""
 
     def __init__(self, tables: Tables, desk: Desk = DEFAULT_DESK):
         self.spark = tables.spark
@@ -120,20 +121,20 @@ class Books:
         return levels.asset_levels(self.positions, self.corrections)
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        return pairing.pair_holdings(self.holdings, self.runs, self.desk)
+    def pairs(self) -> Pairs:
+        return Pairs(self.holdings, self.runs, self.desk)
 
     @cached_property
     def pair_totals(self) -> DataFrame:
-        return pairing.pair_totals(self.holdings, self.runs, self.desk)
+        return comparison.pair_totals(self.holdings, self.runs, self.desk)
 
     @cached_property
     def flows(self) -> DataFrame:
         return flows.expected_flows(self.rewards, self.runs, self.desk)
 
     @cached_property
-    def moves(self) -> DataFrame:
-        return breaks.moves_net_of_flows(self.holdings, self.runs, self.flows, self.desk)
+    def moves(self) -> Pairs:
+        return breaks.crypto_moves(self.holdings, self.runs, self.flows, self.desk)
 
     @cached_property
     def break_candidates(self) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
-from bursar.functions.numbers import or_zero, total, unsigned_zero
-from bursar.operators.pairing import pair_holdings
+from bursar.functions.numbers import or_zero, total
+from bursar.operators.pairs import Pairs
 from bursar.operators.runs import at_end, change, of_runs, run_ends, totals_per_end
 from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import rank_largest_first
@@ -20,9 +20,9 @@ from bursar.session import materialize
 SWEEP_THRESHOLDS = (500, 1000, 2000, 5000, 10000)
 
 
-def delta_breaks(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of `pair_holdings` whose gap moved by a value strictly above `threshold`."""
-    return pairs.where(_exceeds("delta_nominal", threshold))
+def delta_breaks(pairs: Pairs, threshold: float) -> DataFrame:
+    """The pairs whose gap moved by a value strictly above `threshold`."""
+    return pairs.where(_exceeds("delta_nominal", threshold), threshold)
 
 
 def rank_breaks(breaks: DataFrame, amount: str) -> DataFrame:
@@ -30,7 +30,7 @@ def rank_breaks(breaks: DataFrame, amount: str) -> DataFrame:
     return rank_largest_first(materialize(breaks), ["run_id"], F.abs(amount), "break_rank")
 
 
-def threshold_breaks(pairs: DataFrame, threshold: float) -> DataFrame:
+def threshold_breaks(pairs: Pairs, threshold: float) -> DataFrame:
     """The ranked breaks of all assets, stable ones too, before any reward flows."""
     breaks = delta_breaks(pairs, threshold).select(
         "run_id",
@@ -44,20 +44,19 @@ def threshold_breaks(pairs: DataFrame, threshold: float) -> DataFrame:
     return rank_breaks(breaks, "break_nominal")
 
 
-def moves_net_of_flows(holdings: DataFrame, runs: DataFrame, flows: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """The pairs of the crypto holdings, with what is left of each move after the run's `expected_flows`."""
-    known = flows.select("run_id", "asset", F.col("flow_native").alias("in_out_flow"))
-    flow = or_zero("in_out_flow")
-    rest = F.col("delta_native") - flow
-    return pair_holdings(holdings.where(~is_stable(desk)), runs, desk, context=known).withColumns(
-        {"in_out_flow": flow, "breaks_native": rest, "breaks_nominal": unsigned_zero(rest * F.col("price_t"))}
-    )
+def crypto_moves(holdings: DataFrame, runs: DataFrame, flows: DataFrame, desk: Desk = DEFAULT_DESK) -> Pairs:
+    """The pairs of the crypto holdings, net of the runs' `expected_flows`."""
+    return Pairs(holdings.where(~is_stable(desk)), runs, desk, flows)
 
 
-def break_candidates(moves: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """The `moves_net_of_flows` that are breaks, whether or not the flows explain them."""
-    moved = _exceeds("delta_nominal", desk.break_threshold)
-    return moves.where(moved if desk.prefilter_breaks else moved | _exceeds("breaks_nominal", desk.break_threshold))
+def break_candidates(moves: Pairs, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """The `crypto_moves` that are breaks, whether or not the flows explain them."""
+    return moves.where(_is_candidate(desk), desk.break_threshold)
+
+
+def extreme_candidates(moves: Pairs, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """Stand-ins for the `break_candidates` that include each asset's largest, for when only that one matters."""
+    return moves.weighted(desk.break_threshold).where(_is_candidate(desk))
 
 
 def break_report(candidates: DataFrame) -> DataFrame:
@@ -88,27 +87,34 @@ def watch_list(candidates: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     return unexplained(candidates, desk).groupBy("run_id", "asset").agg(size)
 
 
-def unflagged_flow_breaks(moves: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+def unflagged_flow_breaks(moves: Pairs, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """Large expected flows that the balances do not show. The gap hardly moved, so they are not breaks."""
-    missing = unexplained(moves.where(~_exceeds("delta_nominal", desk.break_threshold)), desk)
+    limit = desk.break_threshold
+    missing = moves.where(~_exceeds("delta_nominal", limit) & _exceeds("breaks_nominal", limit), limit)
     return missing.select("run_id", "asset", "delta_nominal", "in_out_flow", "breaks_nominal")
 
 
-def threshold_sweep(moves: DataFrame, runs: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
+def threshold_sweep(moves: Pairs, runs: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
     """Per run and threshold, how many of the moves would be breaks and how many would stay unexplained."""
-    each_threshold = F.explode(F.lit(sorted(set(thresholds))).cast("array<bigint>")).alias("threshold")
-    raised = _exceeds("delta_nominal", F.col("threshold"))
-    remains = raised & _exceeds("breaks_nominal", F.col("threshold"))
-    return (
-        delta_breaks(moves, min(thresholds))
-        .select("run_id", "delta_nominal", "breaks_nominal", each_threshold)
-        .unionByName(runs.select("run_id", each_threshold), allowMissingColumns=True)
-        .groupBy("run_id", "threshold")
-        .agg(
-            F.count_if(raised).alias("candidates"),
-            F.count_if(remains).alias("unexplained"),
-            total(F.when(remains, F.abs("breaks_nominal"))).alias("unexplained_value"),
+
+    def outcome(threshold: int) -> Column:
+        raised = F.when(_exceeds("delta_nominal", threshold), F.col("weight")).otherwise(0)
+        remaining = F.when(_exceeds("breaks_nominal", threshold), raised).otherwise(0)
+        return F.struct(
+            F.lit(threshold).cast("long").alias("threshold"),
+            F.sum(raised).alias("candidates"),
+            F.sum(remaining).alias("unexplained"),
+            total(remaining * F.abs("breaks_nominal")).alias("unexplained_value"),
         )
+
+    return (
+        moves.weighted(*thresholds)
+        .where(_exceeds("delta_nominal", min(thresholds)))
+        .select("run_id", "delta_nominal", "breaks_nominal", "weight")
+        .unionByName(runs.select("run_id"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(F.array(*map(outcome, sorted(set(thresholds)))).alias("outcomes"))
+        .select("run_id", F.inline("outcomes"))
     )
 
 
@@ -153,5 +159,10 @@ def account_drilldown(
     return join_lookup(moves, gross, ["run_id", "asset"]).select(*moves.columns, share.alias("share"))
 
 
+def _is_candidate(desk: Desk) -> Column:
+    moved = _exceeds("delta_nominal", desk.break_threshold)
+    return moved if desk.prefilter_breaks else moved | _exceeds("breaks_nominal", desk.break_threshold)
+
+
 def _exceeds(amount: str, threshold: float | Column) -> Column:
     return F.abs(amount) > threshold

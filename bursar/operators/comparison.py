@@ -1,71 +1,17 @@
-"""Setting the two snapshots of each run side by side.
+"""Comparing the two snapshots of each run, asset by asset.
 
-Holdings are paired by asset. An asset with several holdings at an end is paired in all combinations, and an
-end at which it is absent counts as a gap and price of 0. `pair_totals` sums over those pairs without forming
-them. `pair_holdings` forms them, for the reports that list them.
+An asset with several holdings at an end is paired in all combinations, and an end at which it is absent counts
+as a gap and price of 0. The functions here sum over those pairs without forming them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.nulls import present
-from bursar.functions.numbers import or_zero, unsigned_zero
-from bursar.operators.runs import ENDS, at_end, change, compare_ends, of_runs
-from bursar.plans.joins import full_join_in_lanes
-from bursar.plans.small import pin
-from bursar.session import materialize
-
-LANE_SIZE = 64
-
-_KEY = ["run_id", "asset"]
-_MEASURES = ("price", "diff_native")
-
-
-def pair_holdings(
-    holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK, context: DataFrame | None = None
-) -> DataFrame:
-    """One row per run and pair, with both ends' gap and price and the move of the gap at the later price.
-
-    `held_at` is `both`, `t` or `t_1`, and `snapshot_ts` is the time of the later holding. An asset with more
-    than `LANE_SIZE` holdings in an epoch is salted, so that no task forms all of its pairs. `context` may add
-    columns per run and asset to the pairs that have a later price. It is joined before the pairs are formed,
-    so that they can be filtered or summed where they arise without ever being shuffled.
-    """
-    holdings = materialize(of_runs(holdings, runs).select("epoch", "snapshot_ts", "asset", *_MEASURES))
-    extras = [name for name in context.columns if name not in _KEY] if context is not None else []
-    priced_ends = ENDS if desk.carry_price else ENDS[:1]
-
-    def side(end: str, *more: str) -> DataFrame:
-        rows, names = at_end(holdings, runs, end), _MEASURES
-        if extras and end in priced_ends:
-            rows, names = rows.join(context, _KEY, "left"), (*names, *extras)
-        return rows.selectExpr(*_KEY, *more, *(f"{name} AS {name}_{end}" for name in names))
-
-    later, earlier = side("t", "snapshot_ts"), side("t_1")
-    lanes = F.ceil(F.count("*") / LANE_SIZE).alias("lanes")
-    crowded = pin(holdings.groupBy("epoch", "asset").agg(lanes).where("lanes > 1"))
-    if crowded.isEmpty():
-        pairs = later.join(earlier, _KEY, "full")
-    else:
-        per_run = at_end(crowded, runs, "t").drop("epoch")
-        pairs = full_join_in_lanes(later, earlier, _KEY, per_run, spread_by=["snapshot_ts", "price_t"])
-
-    def at_later_price(name: str) -> Column:
-        return F.coalesce(*(f"{name}_{end}" for end in priced_ends))
-
-    held_at = F.when(F.col("price_t").isNull(), "t_1").when(F.col("price_t_1").isNull(), "t").otherwise("both")
-    move = change("diff_native")
-    return pairs.select(
-        *_KEY,
-        "snapshot_ts",
-        held_at.alias("held_at"),
-        or_zero(at_later_price("price")).alias("price_t"),
-        *(or_zero(name).alias(name) for name in ("price_t_1", "diff_native_t", "diff_native_t_1")),
-        *(at_later_price(name).alias(name) for name in extras),
-    ).withColumns({"delta_native": move, "delta_nominal": unsigned_zero(move * F.col("price_t"))})
+from bursar.operators.runs import change, compare_ends
 
 
 def pair_totals(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:

@@ -24,7 +24,7 @@ RECONCILIATION_RUN_SQL = f"WITH {RUNS}, {MOVES} SELECT * FROM watched"
 def unexplained_break_assets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per run, the names of the assets to watch, without running the rest of the job."""
     books = Books.at(spark, inputs)
-    return breaks.watch_list(books.break_candidates, books.desk).select("run_id", "asset")
+    return breaks.watch_list(breaks.extreme_candidates(books.moves, books.desk), books.desk).select("run_id", "asset")
 
 
 UNEXPLAINED_BREAK_ASSETS_SQL = f"WITH {RUNS}, {MOVES} SELECT run_id, asset FROM watched"
@@ -158,4 +158,5 @@ GROUP BY ALL"""
 def break_explanation_search(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each unexplained break, the one or two nearby movements or rewards that would account for it."""
     books = Books.at(spark, inputs)
-    return explain_breaks(books.break_candidates, books.ledger, books.rewards, books.runs, desk=books.desk)
+    largest = breaks.extreme_candidates(books.moves, books.desk)
+    return explain_breaks(largest, books.ledger, books.rewards, books.runs, desk=books.desk)

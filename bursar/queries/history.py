@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bursar.books import Books, Inputs
 from bursar.jobs.history import export_history, rebuild_month, update_history
 from bursar.operators import history
-from bursar.operators.breaks import watch_list
+from bursar.operators.breaks import extreme_candidates, watch_list
 from bursar.operators.runs import latest_request
 from bursar.plans.small import pin
 from bursar.queries.definitions import CELLS, HOLDINGS, MOVES, POSITIONS
@@ -88,7 +88,8 @@ def recent_break_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     books.runs = books.dated_requests
     admitting = replace(books.desk, admit_new_assets=True)
     updated = history.upsert_history(books.history, books.holdings, books.runs, admitting)
-    return history.recent_history(updated, watch_list(books.break_candidates, books.desk), books.desk.history_length)
+    watched = watch_list(extreme_candidates(books.moves, books.desk), books.desk)
+    return history.recent_history(updated, watched, books.desk.history_length)
 
 
 RECENT_BREAK_HISTORY_SQL = f"""WITH {POSITIONS},

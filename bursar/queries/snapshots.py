@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bursar.books import Books, Inputs
 from bursar.functions.assets import narrowest_segment
 from bursar.jobs.reconciled import store_reconciled
-from bursar.operators import holdings, pairing, quality, runs, snapshots
+from bursar.operators import comparison, holdings, quality, runs, snapshots
 from bursar.plans.small import broadcast_if_small, pin
 from bursar.queries.definitions import HOLDINGS, PAIRS, POSITIONS, RUNS, STABLE
 from bursar.session import scratch_folder
@@ -105,7 +105,7 @@ def aligned_snapshots(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The two snapshots of each run side by side, with each pair's segment and the move of its gap."""
     books = Books.at(spark, inputs)
     segment = narrowest_segment(books.desk).alias("segment")
-    return books.pairs.select("run_id", "asset", segment, *_PAIR, "delta_native", "delta_nominal")
+    return books.pairs.all().select("run_id", "asset", segment, *_PAIR, "delta_native", "delta_nominal")
 
 
 ALIGNED_SNAPSHOTS_SQL = f"""WITH {RUNS}, {PAIRS}
@@ -118,7 +118,7 @@ def align_snapshots(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every snapshot side by side with the one before it, whether or not anyone asked for that comparison."""
     books = Books.at(spark, inputs)
     books.requests = runs.request_consecutive(books.positions)
-    return books.pairs.withColumnRenamed("run_id", "epoch_t").select("epoch_t", "asset", *_PAIR)
+    return books.pairs.all().withColumnRenamed("run_id", "epoch_t").select("epoch_t", "asset", *_PAIR)
 
 
 ALIGN_SNAPSHOTS_SQL = f"""WITH {POSITIONS},
@@ -130,7 +130,7 @@ FROM pairs"""
 def asset_entries_exits(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The assets that appear, vanish or lose their price within a run, with the value at stake."""
     books = Books.at(spark, inputs)
-    return pairing.entries_and_exits(books.holdings, books.positions, books.runs)
+    return comparison.entries_and_exits(books.holdings, books.positions, books.runs)
 
 
 ASSET_ENTRIES_EXITS_SQL = f"""WITH {RUNS}, {PAIRS},

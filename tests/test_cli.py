@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -50,9 +49,13 @@ def test_flags_config_file_and_environment_combine(spark, inputs, tmp_path, outp
         ("query epoch_fx_rates", "epoch_fx_rates"),
     ],
 )
-def test_a_command_writes_its_result(spark, inputs, output, command, result):
-    main(f"{command} --input {inputs} --output {output}".split())
-    assert any(Path(output, result).iterdir())
+def test_a_command_writes_its_result(spark, side_by_side, inputs, tmp_path, command, result):
+    def check(command, result):
+        output = tmp_path / command.split()[0]
+        main(f"{command} --input {inputs} --output {output}".split())
+        assert any((output / result).iterdir())
+
+    side_by_side(check)
 
 
 def test_the_monitor_reads_the_quotes_and_prices_that_other_commands_keep(spark, tmp_path, output):

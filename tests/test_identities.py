@@ -43,7 +43,7 @@ def test_effects_sides_and_segments_add_up(spark, seed, carry_price):
 
 def test_factored_totals_equal_summing_the_pairs_also_with_carried_prices(spark):
     books, sums = messy_books(spark, seed=4, carry_price=True), defaultdict(lambda: [0.0, 0.0, 0.0])
-    pairs = books.pairs.select("run_id", "asset", "diff_native_t", "price_t", "diff_native_t_1", "price_t_1")
+    pairs = books.pairs.all().select("run_id", "asset", "diff_native_t", "price_t", "diff_native_t_1", "price_t_1")
     for run_id, asset, d1, p1, d0, p0 in rows_of(pairs):
         for place, term in enumerate((d0 * p1, (p1 - p0) * d0, (d1 - d0) * p1)):
             sums[run_id, asset][place] += term

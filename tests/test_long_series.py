@@ -26,5 +26,8 @@ def folder(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["snapshot_quality_report", "break_reversals", "gap_episodes", "align_snapshots"])
-def test_results_carry_across_pages(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, str(folder)), sql_definition(QUERIES[name]), folder)
+def test_results_carry_across_pages(spark, side_by_side, folder, name):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, str(folder)), sql_definition(QUERIES[name]), folder)
+
+    side_by_side(check)

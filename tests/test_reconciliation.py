@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bursar import Desk
 from bursar.books import Books
-from bursar.operators import attribution, breaks, income, pairing, runs, snapshots
+from bursar.operators import attribution, breaks, income, snapshots
 from bursar.operators.corrections import apply_corrections, correction_trail
 from bursar.operators.holdings import reconcile_assets
 from tests.builders import at, frame, numbered, records, write_tables
@@ -135,26 +135,6 @@ def test_the_snapshot_as_of_a_day_is_the_last_one_up_to_its_close(spark):
         assert_rows(snapshots.snapshot_as_of(positions, date(2025, 3, 6), days_back).select("epoch"), expected)
 
 
-def test_a_crowded_asset_is_paired_completely_across_its_lanes(spark, monkeypatch):
-    monkeypatch.setattr(pairing, "LANE_SIZE", 1)
-    prices = {(2, "BOTH"): range(1, 8), (1, "BOTH"): range(1, 4), (2, "NEW"): range(1, 6), (1, "GONE"): range(1, 5)}
-    rows = [
-        {"epoch": epoch, "snapshot_ts": at(epoch), "asset": asset, "price": price}
-        for (epoch, asset), listed in prices.items()
-        for price in listed
-    ]
-    positions = frame(spark, "positions", rows)
-    run = runs.resolve_runs(runs.request_pairs(spark, [(2, 1)]), runs.snapshot_calendar(positions))
-    expected = [
-        (asset, later, earlier)
-        for asset in ("BOTH", "NEW", "GONE")
-        for later in prices.get((2, asset), [0])
-        for earlier in prices.get((1, asset), [0])
-    ]
-    pairs = pairing.pair_holdings(reconcile_assets(positions), run)
-    assert_rows(pairs.select("asset", "price_t", "price_t_1"), expected)
-
-
 @pytest.mark.parametrize("setting", [{"break_threshold": -1}, {"history_length": 0}, {"close_hour": 24}])
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
