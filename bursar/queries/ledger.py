@@ -90,7 +90,7 @@ FROM members LEFT JOIN gaps USING (account) WINDOW w AS (PARTITION BY group_name
 
 def running_balance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The USDT balance after each line of the loaded statement, in file order."""
-    return statement.running_balance(statement.parse_lines(Books.at(spark, inputs).statement_lines))
+    return statement.running_balance(Books.at(spark, inputs).statement_lines)
 
 
 RUNNING_BALANCE_SQL = f"""WITH {MOVEMENTS}
