@@ -36,9 +36,11 @@ WORDS = {
 SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
 
 # A listed word has this much evidence by default, and its surroundings multiply that by the factors below.
-LISTED_STRENGTH = 0.5
+LISTED_STRENGTH = 0.42
 WITH_INTENT, WITHOUT_INTENT = 1.5, 0.3
 TARGETED, NEGATED, REPORTED = 3.0, 0.1, 0.2
+# Each further clause counts this share of the one before, so that no number of bare listed words convicts a text.
+FURTHER_CLAUSE = 0.65
 # How many other words may stand between a cue and the abusive word.
 INTENT_REACH, TARGET_REACH_BEFORE, TARGET_REACH_AFTER, NEGATION_REACH = 3, 4, 2, 2
 
@@ -129,9 +131,9 @@ class AbuseGrammar:
         self._triggers.make_automaton()
 
     def score(self, text: str) -> float:
-        """From 0 to 1. Each further clause counts half as much as the one before, so length alone convicts no text."""
+        """From 0 to 1, by the evidence of all clauses, strongest first."""
         ranked = sorted(self.clause_evidence(text), reverse=True)
-        return 1.0 - math.exp(-sum(math.ldexp(evidence, -place) for place, evidence in enumerate(ranked)))
+        return 1.0 - math.exp(-sum(evidence * FURTHER_CLAUSE**place for place, evidence in enumerate(ranked)))
 
     def clause_evidence(self, text: str) -> Iterator[float]:
         """The evidence of every clause that may match. A quotation stays open across clauses until its line ends."""

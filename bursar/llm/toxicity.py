@@ -6,12 +6,11 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bursar.functions.numbers import or_zero
 from bursar.llm.abuse_grammar import LISTED_STRENGTH, AbuseGrammar, patterns_of, tokens_of
 from bursar.llm.batches import regroup
 from bursar.llm.corpus import settle, whole_text
@@ -20,8 +19,10 @@ THRESHOLD = 0.7
 
 # A pattern is learnt if this share of its examples is toxic and it raises their log likelihood by this much.
 _MIN_PRECISION, _MIN_GAIN = 0.8, 10.0
-# What a toxic example still counts for a pattern once another pattern accounts for it.
-_EXPLAINED_WEIGHT = 0.2
+# A pattern's toxic rate starts from this many examples of the default strength.
+_PRIOR_EXAMPLES = 12
+# Examples are taken for copies if they share one of this many sentences, of those that are long enough to be rare.
+_SKETCH_SENTENCES, _SENTENCE_CHARS = 8, 30
 _BATCH_BYTES = 4 << 20
 
 
@@ -44,25 +45,27 @@ def fit_grammar(
 ) -> AbuseGrammar:
     """Weigh the listed words, and learn further abusive words and stems, from `labels(doc_id, toxic)`.
 
-    The fit reads the documents of at most `max_examples` labels, picked by hash, and chooses among the
-    `max_patterns` likeliest patterns. These two bound all that is broadcast or collected. Equal texts count once,
-    as toxic if any of their labels says so. Null labels are ignored, and without labels the default grammar results.
+    The fit reads the documents of at most `max_examples` labels, picked by hash, and learns at most `max_patterns`.
+    These two bound all that is broadcast or collected. Equal texts count once, as toxic if any of their labels says
+    so. Null labels are ignored, and without labels the default grammar results.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     labelled = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
-    examples = settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    counts = settle(
+    examples = _without_copies(settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))))
+    base_rate = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    rate, listed = toxic / (toxic + clean), F.col("pattern").isin(*AbuseGrammar().strengths)
+    gain = toxic * F.log(rate / base_rate) + or_zero(clean * F.log((1 - rate) / (1 - base_rate)))
+    lexicon = (
         examples.mapInArrow(_count_patterns, "pattern string, toxic long, clean long")
         .groupBy("pattern")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("listed", F.col("pattern").isin(*AbuseGrammar().strengths))
-        .withColumn("precise", F.col("toxic") / (F.col("toxic") + F.col("clean")) >= _MIN_PRECISION)
-        .where(F.col("listed") | (F.col("precise") & (F.col("toxic") > 1)))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where(listed | ((rate >= _MIN_PRECISION) & (gain >= _MIN_GAIN)))
+        .orderBy(listed.desc(), gain.desc(), "pattern")
     )
-    candidates = counts.where("precise").orderBy(F.desc("toxic"), "clean", "pattern").take(max_patterns)
-    lexicon = [*counts.where("listed").collect(), *_explaining_patterns(examples, candidates)]
-    return AbuseGrammar({row.pattern: _strength(row.toxic, row.clean) for row in lexicon})
+    return AbuseGrammar({row.pattern: _strength(row.toxic, row.clean) for row in lexicon.take(max_patterns)})
 
 
 def _score(grammar: AbuseGrammar) -> Column:
@@ -72,6 +75,18 @@ def _score(grammar: AbuseGrammar) -> Column:
     return F.arrow_udf(scores, "double")(whole_text())
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Keep one of near copies with the same label. Every rare word of a much-copied toxic text would look abusive."""
+    sentences = F.filter(F.split("text", "[.!?\n]"), lambda sentence: F.length(sentence) >= _SENTENCE_CHARS)
+    sketch = F.slice(F.sort_array(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), 1, _SKETCH_SENTENCES)
+    copies = settle(
+        examples.select(F.xxhash64("text").alias("digest"), "toxic", F.explode(sketch).alias("sentence"))
+        .withColumn("first", F.min("digest").over(Window.partitionBy("toxic", "sentence")))
+        .where("digest != first")
+    )
+    return examples.join(F.broadcast(copies.select("digest")), F.xxhash64("text") == F.col("digest"), "left_anti")
+
+
 def _patterns_in(text: str) -> set[str]:
     return {pattern for word in set(tokens_of(text)) for pattern in patterns_of(word)}
 
@@ -86,40 +101,6 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"pattern": seen, **counts})
 
 
-def _explaining_patterns(examples: DataFrame, candidates: list[Row]) -> Iterator[Row]:
-    """Greedily cover the toxic examples with `candidates`, so that words which only accompany abuse are left out."""
-    if not candidates:
-        return
-    # The longest pattern wins a tie, because it matches the fewest other words.
-    candidates = sorted(candidates, key=lambda row: (-len(row.pattern.rstrip("*")), row.pattern))
-    numbers = {row.pattern: number for number, row in enumerate(candidates)}
-
-    def numbers_in(texts: pa.Array) -> pa.Array:
-        found = (_patterns_in(text.as_py()) & numbers.keys() for text in texts)
-        return pa.array([[numbers[pattern] for pattern in patterns] for patterns in found], pa.list_(pa.int32()))
-
-    held = examples.where("toxic").select(F.arrow_udf(numbers_in, "array<int>")("text")).toArrow()[0].combine_chunks()
-    example, pattern = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
-    all_clean = examples.where(~F.col("toxic")).count()
-    toxic, clean = np.array([(row.toxic, row.clean) for row in candidates]).T
-    unexplained = np.ones(len(held), bool)
-    while all_clean and unexplained.any():
-        new = np.bincount(pattern[unexplained[example]], minlength=len(candidates))
-        base_rate = unexplained.sum() / (unexplained.sum() + all_clean)
-        gains = _likelihood_gain(new + _EXPLAINED_WEIGHT * (toxic - new), clean, base_rate) * (new > 0)
-        best = int(gains.argmax())
-        if gains[best] < _MIN_GAIN:
-            return
-        unexplained[example[pattern == best]] = False
-        yield candidates[best]
-
-
-def _likelihood_gain(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """How much likelier the labels of a pattern's examples are under their own toxic rate than under `base_rate`."""
-    rate = toxic / (toxic + clean)
-    return toxic * np.log(rate / base_rate) + clean * np.log(np.where(clean > 0, 1 - rate, 1) / (1 - base_rate))
-
-
 def _strength(toxic: int, clean: int) -> float:
-    """The evidence at which a bare mention scores the pattern's toxic rate, smoothed by one example of the default."""
-    return -math.log((clean + math.exp(-LISTED_STRENGTH)) / (toxic + clean + 1))
+    """The evidence at which a bare mention scores the pattern's smoothed toxic rate."""
+    return -math.log((clean + _PRIOR_EXAMPLES * math.exp(-LISTED_STRENGTH)) / (toxic + clean + _PRIOR_EXAMPLES))
