@@ -38,6 +38,8 @@ _CANDIDATE = re.compile(
     )([\w+/.=~!#$%^&*-]{12,})""",
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
+# What every assignment and login contains. Looking for it is far cheaper, and most texts then need no more.
+_ASSIGNED_VALUE = re.compile(r"""[:=]>?[ \t]*["']?[!-~]{12}""")
 # Words that names and placeholders around credentials are commonly made of.
 _IDENTIFIER_WORDS = """access account address admin application authentication authorization bearer certificate change
     client config configuration connection context cookie create credentials current database default development
@@ -66,11 +68,13 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         """All findings, by start and then in the order of `KINDS`. A pattern's finding is not repeated as novel."""
-        found = list(_base_spans(text))
-        known = {(span.start, span.end) for span in found}
-        for match in _CANDIDATE.finditer(text):
-            if match.span(1) not in known and self.novelty(text, *match.span(1)) >= self._min_novelty:
-                found.append(Span("novel", *match.span(1)))
+        assigns, lowered = _ASSIGNED_VALUE.search(text), text.lower()
+        found = [span for kind in _BASE_PATTERNS if assigns or kind != "assign" for span in _base_spans(text, kind)]
+        if assigns or "bearer " in lowered or "basic " in lowered:
+            known = {(span.start, span.end) for span in found}
+            for match in _CANDIDATE.finditer(text):
+                if match.span(1) not in known and self.novelty(text, *match.span(1)) >= self._min_novelty:
+                    found.append(Span("novel", *match.span(1)))
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -129,8 +133,6 @@ def common_identifiers(docs: DataFrame, size: int = 1_000) -> list[str]:
     return [row.name for row in common.orderBy(F.desc("count"), "name").take(size)]
 
 
-def _base_spans(text: str) -> Iterator[Span]:
-    for kind, (pattern, least) in _BASE_PATTERNS.items():
-        for match in re.finditer(pattern, text):
-            if len(match[1]) >= least:
-                yield Span(kind, *match.span(1))
+def _base_spans(text: str, kind: str) -> Iterator[Span]:
+    pattern, least = _BASE_PATTERNS[kind]
+    return (Span(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= least)
