@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import is_stable
 from bursar.functions.numbers import or_zero, total
-from bursar.operators.pairs import Pairs
+from bursar.operators.pairs import Pairs, exceeds
 from bursar.operators.runs import at_end, change, of_runs, run_ends, totals_per_end
 from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import rank_largest_first
@@ -22,12 +22,12 @@ SWEEP_THRESHOLDS = (500, 1000, 2000, 5000, 10000)
 
 def delta_breaks(pairs: Pairs, threshold: float) -> DataFrame:
     """The pairs whose gap moved by a value strictly above `threshold`."""
-    return pairs.where(_exceeds("delta_nominal", threshold), threshold)
+    return pairs.moved(threshold)
 
 
 def rank_breaks(breaks: DataFrame, amount: str) -> DataFrame:
     """Add each row's `break_rank` in its run by the magnitude of `amount`. Ties share a rank."""
-    return rank_largest_first(materialize(breaks), ["run_id"], F.abs(amount), "break_rank")
+    return rank_largest_first(breaks, ["run_id"], F.abs(amount), "break_rank")
 
 
 def threshold_breaks(pairs: Pairs, threshold: float) -> DataFrame:
@@ -51,7 +51,8 @@ def crypto_moves(holdings: DataFrame, runs: DataFrame, flows: DataFrame, desk: D
 
 def break_candidates(moves: Pairs, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """The `crypto_moves` that are breaks, whether or not the flows explain them."""
-    return moves.where(_is_candidate(desk), desk.break_threshold)
+    select = moves.moved if desk.prefilter_breaks else moves.moved_or_unexplained
+    return select(desk.break_threshold)
 
 
 def extreme_candidates(moves: Pairs, desk: Desk = DEFAULT_DESK) -> DataFrame:
@@ -78,7 +79,7 @@ def break_report(candidates: DataFrame) -> DataFrame:
 
 def unexplained(candidates: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """The `break_candidates` that still exceed the threshold after reward flows."""
-    return candidates.where(_exceeds("breaks_nominal", desk.break_threshold))
+    return candidates.where(exceeds("breaks_nominal", desk.break_threshold))
 
 
 def watch_list(candidates: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
@@ -89,8 +90,7 @@ def watch_list(candidates: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
 
 def unflagged_flow_breaks(moves: Pairs, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """Large expected flows that the balances do not show. The gap hardly moved, so they are not breaks."""
-    limit = desk.break_threshold
-    missing = moves.where(~_exceeds("delta_nominal", limit) & _exceeds("breaks_nominal", limit), limit)
+    missing = moves.only_unexplained(desk.break_threshold)
     return missing.select("run_id", "asset", "delta_nominal", "in_out_flow", "breaks_nominal")
 
 
@@ -98,8 +98,8 @@ def threshold_sweep(moves: Pairs, runs: DataFrame, thresholds: Sequence[int] = S
     """Per run and threshold, how many of the moves would be breaks and how many would stay unexplained."""
 
     def outcome(threshold: int) -> Column:
-        raised = F.when(_exceeds("delta_nominal", threshold), F.col("weight")).otherwise(0)
-        remaining = F.when(_exceeds("breaks_nominal", threshold), raised).otherwise(0)
+        raised = F.when(exceeds("delta_nominal", threshold), F.col("weight")).otherwise(0)
+        remaining = F.when(exceeds("breaks_nominal", threshold), raised).otherwise(0)
         return F.struct(
             F.lit(threshold).cast("long").alias("threshold"),
             F.sum(raised).alias("candidates"),
@@ -109,7 +109,7 @@ def threshold_sweep(moves: Pairs, runs: DataFrame, thresholds: Sequence[int] = S
 
     return (
         moves.weighted(*thresholds)
-        .where(_exceeds("delta_nominal", min(thresholds)))
+        .where(exceeds("delta_nominal", min(thresholds)))
         .select("run_id", "delta_nominal", "breaks_nominal", "weight")
         .unionByName(runs.select("run_id"), allowMissingColumns=True)
         .groupBy("run_id")
@@ -134,7 +134,7 @@ def breaking_assets(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_D
     key = ["run_id", "asset"]
     breaking = later.join(earlier, key, "left").where(F.greatest(*moves) > desk.break_threshold).select(*key)
     if desk.carry_price:
-        vanished = earlier.where(_exceeds("largest_value", desk.break_threshold)).join(later, key, "left_anti")
+        vanished = earlier.where(exceeds("largest_value", desk.break_threshold)).join(later, key, "left_anti")
         breaking = breaking.union(vanished.select(*key))
     return breaking.distinct()
 
@@ -160,9 +160,5 @@ def account_drilldown(
 
 
 def _is_candidate(desk: Desk) -> Column:
-    moved = _exceeds("delta_nominal", desk.break_threshold)
-    return moved if desk.prefilter_breaks else moved | _exceeds("breaks_nominal", desk.break_threshold)
-
-
-def _exceeds(amount: str, threshold: float | Column) -> Column:
-    return F.abs(amount) > threshold
+    moved = exceeds("delta_nominal", desk.break_threshold)
+    return moved if desk.prefilter_breaks else moved | exceeds("breaks_nominal", desk.break_threshold)

@@ -52,17 +52,19 @@ class Pairs:
 
     def all(self) -> DataFrame:
         """Every pair."""
-        return self.where(F.lit(True))
+        return self._where(F.lit(True))
 
-    def where(self, condition: Column, *thresholds: float) -> DataFrame:
-        """The pairs that meet `condition`, which may ask only which `thresholds` the two nominal amounts exceed."""
-        pairs = self._joined()
-        if self._banded is not None:
-            bands = self._bands(thresholds)
-            any_member = {"diff_native_t_1": F.col("lowest"), "price_t_1": F.lit(0.0)}
-            wanted = self._measure(bands.summary.withColumns(any_member)).where(condition)
-            pairs = pairs.unionByName(bands.expand(wanted))
-        return self._measure(pairs).where(condition)
+    def moved(self, threshold: float) -> DataFrame:
+        """The pairs whose `delta_nominal` exceeds `threshold` in magnitude."""
+        return self._where(exceeds("delta_nominal", threshold), threshold)
+
+    def moved_or_unexplained(self, threshold: float) -> DataFrame:
+        """The pairs whose `delta_nominal` or `breaks_nominal` exceeds `threshold` in magnitude."""
+        return self._where(exceeds("delta_nominal", threshold) | exceeds("breaks_nominal", threshold), threshold)
+
+    def only_unexplained(self, threshold: float) -> DataFrame:
+        """The pairs whose `breaks_nominal` exceeds `threshold` in magnitude while their `delta_nominal` does not."""
+        return self._where(~exceeds("delta_nominal", threshold) & exceeds("breaks_nominal", threshold), threshold)
 
     def weighted(self, *thresholds: float) -> DataFrame:
         """Stand-ins for the pairs, each with the number of pairs that it counts for as its `weight`.
@@ -82,6 +84,16 @@ class Pairs:
             pairs = pairs.union(banded.select(*pairs.columns))
         return self._measure(pairs).drop("price_t_1")
 
+    def _where(self, condition: Column, *thresholds: float) -> DataFrame:
+        """`condition` asks only which `thresholds` the nominal amounts exceed, on which a band's members all agree."""
+        pairs = self._joined()
+        if self._banded is not None:
+            bands = self._bands(thresholds)
+            any_member = {"diff_native_t_1": F.col("lowest"), "price_t_1": F.lit(0.0)}
+            wanted = self._measure(bands.summary.withColumns(any_member)).where(condition)
+            pairs = pairs.unionByName(bands.expand(wanted))
+        return self._measure(pairs).where(condition)
+
     def _sides(self, holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
         def side(end: str, *more: str) -> DataFrame:
             measures = (f"{name} AS {name}_{end}" for name in ("price", "diff_native"))
@@ -141,6 +153,11 @@ class Pairs:
         )
 
 
+def exceeds(amount: str, threshold: float) -> Column:
+    """The magnitude of the column `amount` is strictly above `threshold`."""
+    return F.abs(amount) > threshold
+
+
 def _quiet_range(offset: Column, threshold: float) -> tuple[Column, Column]:
     """The two cuts around the earlier gaps from which a holding's move, less `offset`, is within `threshold`."""
     gap, price = F.col("diff_native_t"), F.abs("price_t")

@@ -85,3 +85,15 @@ def test_billions_of_pairs_are_counted_and_filtered_without_forming_them(spark,
     sweep = breaks.threshold_sweep(books.moves, books.runs, thresholds=[0])
     assert_rows(sweep.select("candidates"), [(size * size - 100 * 500 * 500 + 500,)])
     assert books.break_candidates.count() == size
+
+
+@pytest.mark.parametrize("method", ["moved", "moved_or_unexplained", "only_unexplained"])
+def test_every_selection_is_the_same_with_and_without_bands(spark, on_the_limits, monkeypatch, method):
+    def selected():
+        found = getattr(Books.at(spark, str(on_the_limits)).moves, method)(2000)
+        return rows_of(found.select(*sorted(found.columns)))
+
+    banded = selected()
+    monkeypatch.setattr(pairs, "BANDS_ABOVE", 10**9)
+    assert_rows(banded, selected())
+    assert not hasattr(pairs.Pairs, "where")
