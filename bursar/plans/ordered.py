@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from bursar.plans.small import pin
 from bursar.session import materialize
 
 BLOCK = "_block"
@@ -37,10 +38,20 @@ class Ordering:
         The partition that a row comes from breaks ties, so even a mass of copies is cut up. Range boundaries
         come from a sample, and the result is therefore checkpointed: every reader, and every retry after a
         lost executor, must see the same blocks.
+
+        Only a block's first and last group can go on in another block. The groups between them have the count of
+        blocks added to their number, which keeps them in the same task and tells the scans that they carry nothing.
         """
         ranges = rows.withColumn(BLOCK, F.spark_partition_id()).repartitionByRange(*self.keys, *self.order, BLOCK)
         blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
-        return blocks.withMetadata(BLOCK, {"count": blocks.rdd.getNumPartitions(), "placed": False})
+        count = blocks.rdd.getNumPartitions()
+        if self.keys and count > 1:
+            group = F.struct(*self.keys)
+            first_and_last = F.array(F.xxhash64(F.min(group)), F.xxhash64(F.max(group)))
+            ends = pin(blocks.groupBy(BLOCK).agg(first_and_last.alias("_ends")))
+            number = F.col(BLOCK) + F.when(F.array_contains("_ends", F.xxhash64(group)), 0).otherwise(count)
+            blocks = blocks.join(F.broadcast(ends), BLOCK).withColumn(BLOCK, number).select(*blocks.columns)
+        return blocks.withMetadata(BLOCK, {"count": count, "placed": False})
 
     def reversed(self) -> Ordering:
         """The same blocks, scanned from the last row to the first."""
@@ -83,7 +94,8 @@ class Ordering:
         across = self._window(self.keys, [BLOCK])
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            blocks.groupBy(BLOCK, *self.keys)
+            blocks.where(F.col(BLOCK) < layout["count"])
+            .groupBy(BLOCK, *self.keys)
             .agg(*(per_block(value).alias(name) for name, value in values.items()))
             .select(
                 *(F.col(name).alias(_carry(name)) for name in (BLOCK, *self.keys)),
@@ -103,10 +115,32 @@ class Ordering:
 
 def rank_largest_first(rows: DataFrame, keys: Sequence[str], size: Column, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a larger `size`, so that ties share a rank."""
-    in_group, among_ties = Ordering(keys, ["_size"]), Ordering([*keys, "_size"], [])
-    counted = in_group.running_sum(in_group.split(rows.withColumn("_size", -size)), {"_place": F.lit(1)})
-    counted = among_ties.running_sum(counted, {"_tie": F.lit(1)})
-    return counted.select(*rows.columns, (F.col("_place") - F.col("_tie") + 1).alias(name))
+    placed = rows.withColumns({"_group": F.struct(F.lit(True), *keys), "_size": -size})
+    blocks = Ordering([], ["_group", "_size"]).split(placed)
+    count = blocks.schema[BLOCK].metadata["count"]
+    rank = F.rank().over(Window.partitionBy(BLOCK, "_group").orderBy("_size")).cast("long")
+    if count > 1:
+        blocks = blocks.repartitionById(count, BLOCK).join(F.broadcast(_ranks_handed_on(blocks)), BLOCK, "left")
+        tied = F.when(F.col("_size").eqNullSafe(F.col("_last._size")), F.col("_ties")).otherwise(0)
+        rank += F.when(F.col("_group") == F.col("_last._group"), F.col("_rows") - tied).otherwise(0)
+    return blocks.select(*rows.columns, rank.alias(name))
+
+
+def _ranks_handed_on(blocks: DataFrame) -> DataFrame:
+    """One row per block: the `_last` row before it, and how many `_rows` of that group and `_ties` with it came so far."""
+    lasts = blocks.groupBy(BLOCK).agg(F.max(F.struct("_group", "_size")).alias("_last"))
+    tails = (
+        blocks.join(F.broadcast(lasts), BLOCK)
+        .where(F.col("_group") == F.col("_last._group"))
+        .groupBy(BLOCK, "_last")
+        .agg(F.count("*").alias("_rows"), F.count_if(F.col("_size").eqNullSafe(F.col("_last._size"))).alias("_ties"))
+    )
+    return tails.coalesce(1).select(
+        F.lead(BLOCK).over(Window.orderBy(BLOCK)).alias(BLOCK),
+        "_last",
+        F.sum("_rows").over(Window.partitionBy("_last._group").orderBy(BLOCK)).alias("_rows"),
+        F.sum("_ties").over(Window.partitionBy("_last").orderBy(BLOCK)).alias("_ties"),
+    )
 
 
 def calendar_window(*order: Column | str) -> WindowSpec:
