@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.nulls import present
@@ -22,16 +22,18 @@ _KIND = ["account", "asset", "sub_type"]
 
 
 def anomaly_scores(ledger: DataFrame, positions: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
-    """Every movement with a surprise for its amount, asset and hour, their sum `score` and the main `reason`.
+    """Every movement with a surprise for its amount, sign, asset and hour, their sum `score` and the main `reason`.
 
     A surprise is how much less likely the movement is than a typical one of its account, in natural log units.
     Each movement is compared with the account's other movements, so an outlier cannot vouch for itself.
-    Amounts are compared by value, at the asset's mean snapshot price, among movements of the same type.
+    Amounts are compared by value, at the asset's mean snapshot price, among movements of the same type. An asset
+    without a price is compared in units, among the movements of that asset. Signs are compared within a type.
     Movements that reach `review_score` get a `review_rank`, with the most unusual first.
     """
     movements = ledger.select("mutation_id", "booked_at", *_KIND, "quantity")
     surprises = {
         "amount": _amount_surprise(),
+        "sign": F.try_element_at("sign_surprises", _sign()),
         "asset": F.col("asset_surprise"),
         "hour": F.try_element_at("hour_surprises", _hour_band()),
     }
@@ -60,37 +62,34 @@ def learn_habits(ledger: DataFrame, positions: DataFrame) -> DataFrame:
         F.count(size).alias("n"),
         F.sum(size).alias("sum"),
         F.sum(size * size).alias("squares"),
+        F.count_if(F.col("quantity") < 0).alias("negative"),
     )
-    kinds = materialize(join_lookup(kinds, prices, ["asset"]))
+    peers = F.array(F.when(present("price"), F.col("sub_type")), F.when(F.isnull("price"), F.nvl("asset", F.lit(""))))
+    kinds = materialize(join_lookup(kinds, prices, ["asset"]).withColumn("peers", peers))
     assets = _surprises(kinds, "asset").withColumnRenamed("surprise", "asset_surprise")
-    hours = (
-        _surprises(ledger.withColumns({"hour": _hour_band(), "uses": F.lit(1)}), "hour")
-        .groupBy("account")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "surprise"))).alias("hour_surprises"))
-    )
-    per_type = join_lookup(_amount_habits(kinds), hours, ["account"])
-    habits = join_lookup(kinds.select(*_KIND, "price"), assets, ["account", "asset"])
-    return join_lookup(habits, per_type, ["account", "sub_type"])
+    hours = _surprise_maps(ledger.withColumns({"hour": _hour_band(), "uses": F.lit(1)}), "hour")
+    by_sign = kinds.selectExpr("account", "sub_type", "stack(2, -1, negative, 1, n - negative) AS (sign, uses)")
+    habits = join_lookup(kinds.select(*_KIND, "price", "peers"), assets, ["account", "asset"])
+    habits = join_lookup(habits, _surprise_maps(by_sign.where("uses > 0"), "sign", "sub_type"), ["account", "sub_type"])
+    return join_lookup(habits, join_lookup(_amount_habits(kinds), hours, ["account"]), ["account", "peers"])
 
 
 def _amount_habits(kinds: DataFrame) -> DataFrame:
-    """Per account and type, the count, sum and squares of the log values, and the desk's mean and variance."""
-    n, log_units, log_price = F.col("n"), F.col("sum"), F.log("price")
-    per_account = kinds.groupBy("account", "sub_type").agg(
-        F.sum(F.when(present("price"), n)).alias("n"),
+    """Per account and `peers`, the count, sum and squares of the log amounts, and the desk's mean and variance."""
+    n, log_units, log_price = F.col("n"), F.col("sum"), or_zero(F.log("price"))
+    per_account = kinds.groupBy("account", "peers").agg(
+        F.sum(n).alias("n"),
         F.sum(log_units + n * log_price).alias("sum"),
         F.sum(F.col("squares") + 2 * log_units * log_price + n * log_price * log_price).alias("squares"),
     )
     mean, mean_square = (F.try_divide(F.sum(name), F.sum(n)) for name in ("sum", "squares"))
-    desk = per_account.groupBy("sub_type").agg(
-        mean.alias("desk_mean"), (mean_square - mean * mean).alias("desk_variance")
-    )
-    return join_lookup(per_account, desk, ["sub_type"])
+    desk = per_account.groupBy("peers").agg(mean.alias("desk_mean"), (mean_square - mean * mean).alias("desk_variance"))
+    return join_lookup(per_account, desk, ["peers"])
 
 
 def _amount_surprise() -> Column:
     """Half the squared z-score of the log value, beyond the half that a typical movement has."""
-    size = F.log("value")
+    size = F.log(F.coalesce("value", _units()))
     others, others_sum = F.col("n") - 1, F.col("sum") - size
     others_scatter = F.col("squares") - size * size - or_zero(F.try_divide(others_sum * others_sum, others))
     mean = (others_sum + F.col("desk_mean")) / (others + 1)
@@ -98,24 +97,36 @@ def _amount_surprise() -> Column:
     return F.greatest(((size - mean) ** 2 / F.greatest(variance, F.lit(_MIN_VARIANCE)) - 1) / 2, F.lit(0.0))
 
 
-def _surprises(rows: DataFrame, aspect: str) -> DataFrame:
-    """Per account and value of `aspect`, how far its information content exceeds the account's average."""
-    uses, known = F.col("uses"), rows.where(present("account", aspect))
-    counts = materialize(known.groupBy("account", aspect).agg(F.sum(uses).alias("uses")))
-    per_value = counts.groupBy(aspect).agg(F.sum(uses).alias("desk_uses"))
+def _surprises(rows: DataFrame, aspect: str, *within: str) -> DataFrame:
+    """How far the information content of each value of `aspect` exceeds its account's average, `within` each group."""
+    uses, owner = F.col("uses"), ["account", *within]
+    counts = materialize(rows.where(present("account", aspect)).groupBy(*owner, aspect).agg(F.sum(uses).alias("uses")))
+    per_value = counts.groupBy(*within, aspect).agg(F.sum(uses).alias("desk_uses"))
+    all_uses = F.sum("desk_uses").over(Window.partitionBy(*within)) if within else counts.agg(F.sum(uses)).scalar()
+    per_value = per_value.withColumn("desk_share", F.col("desk_uses") / all_uses)
     entropy = F.log(F.sum(uses)) - F.sum(uses * F.log(uses)) / F.sum(uses)
-    per_account = counts.groupBy("account").agg((F.sum(uses) - 1).alias("others"), entropy.alias("entropy"))
-    desk_share, evidence = F.col("desk_uses") / counts.agg(F.sum(uses)).scalar(), F.col("others") + PRIOR_MOVEMENTS
-    chance = (uses - 1 + PRIOR_MOVEMENTS * desk_share) / evidence
+    per_account = counts.groupBy(*owner).agg((F.sum(uses) - 1).alias("others"), entropy.alias("entropy"))
+    evidence = F.col("others") + PRIOR_MOVEMENTS
+    chance = (uses - 1 + PRIOR_MOVEMENTS * F.col("desk_share")) / evidence
     # An account with hardly any history has no habits to break.
     surprise = F.col("others") / evidence * F.greatest(-F.log(chance) - F.col("entropy"), F.lit(0.0))
-    joined = join_lookup(join_lookup(counts, per_value, [aspect]), per_account, ["account"])
-    return joined.select("account", aspect, surprise.alias("surprise"))
+    joined = join_lookup(join_lookup(counts, per_value, [*within, aspect]), per_account, owner)
+    return joined.select(*owner, aspect, surprise.alias("surprise"))
+
+
+def _surprise_maps(rows: DataFrame, aspect: str, *within: str) -> DataFrame:
+    """The `_surprises` of an aspect that has only a few values, as one map per account."""
+    by_value = F.map_from_entries(F.collect_list(F.struct(aspect, "surprise")))
+    return _surprises(rows, aspect, *within).groupBy("account", *within).agg(by_value.alias(f"{aspect}_surprises"))
 
 
 def _units() -> Column:
     return F.abs(F.col("quantity").cast("double"))
 
 
+def _sign() -> Column:
+    return F.signum("quantity").cast("int")
+
+
 def _hour_band() -> Column:
     return F.floor(F.hour("booked_at") / HOURS_PER_BAND)

@@ -5,6 +5,7 @@ An asset's history is one row, so its series is an array no longer than the tabl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -19,10 +20,9 @@ from bursar.session import materialize, together
 from bursar.sources.schemas import history_dates
 
 FEATURES = ("activity", "drift", "jumpiness")
-GRID_STEPS = 64
 
 _NOISE = 0.000001
-_GRID_PARTITIONS = 4
+_POINTS_PER_TASK = 250_000
 _STARTS = 8
 
 
@@ -115,37 +115,27 @@ def gap_features(wide: DataFrame) -> DataFrame:
 def gap_clusters(wide: DataFrame, groups: int = 4) -> DataFrame:
     """The `gap_features` with each asset's k-means `cluster_id`.
 
-    The centres are fitted to a weighted grid of at most 65^3 cells instead of to the assets. That makes the
-    iterations independent of the number of assets, and the result independent of how they were partitioned.
-    A single start can settle in a poor optimum, so the tightest of several is kept.
+    The centres are fitted to the exact features. These are first dealt out and sorted by their values, which makes
+    the result independent of how the assets were partitioned. A single start can settle in a poor optimum or leave
+    a group empty, so of several starts the tightest among those that use the most groups is kept. There are fewer
+    groups only if there are fewer different assets.
     """
     features = materialize(gap_features(wide))
-    extent = features.agg(F.greatest(*(F.max(name) - F.min(name) for name in FEATURES))).first()[0]
-    if not extent:
+    distinct = features.groupBy(*FEATURES).count()
+    size = distinct.count()
+    if size < 2:
         return features.withColumn("cluster_id", F.lit(0))
 
-    step = extent / GRID_STEPS
-    cells = materialize(
-        features.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES))
-        .count()
-        .repartition(_GRID_PARTITIONS, *FEATURES)
-        .sortWithinPartitions(*FEATURES)
-    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    dealt = distinct.repartition(math.ceil(size / _POINTS_PER_TASK), *FEATURES).sortWithinPartitions(*FEATURES)
+    points = assembler.transform(materialize(dealt))
     # A random start always has k distinct centres. The default start may find fewer, on which Spark fails.
     kmeans = partial(
-        KMeans,
-        k=min(groups, cells.count()),
-        initMode="random",
-        maxIter=100,
-        tol=step / 32,
-        weightCol="count",
-        predictionCol="cluster_id",
+        KMeans, k=min(groups, size), initMode="random", maxIter=100, tol=0, weightCol="count", predictionCol="cluster_id"
     )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    points = assembler.transform(cells)
     fits = together(wide.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(_STARTS)))
-    tightest = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
-    return tightest.transform(assembler.transform(features)).drop("features")
+    best = min(fits, key=lambda fit: (fit.summary.clusterSizes.count(0), float(f"{fit.summary.trainingCost:.6g}")))
+    return best.transform(assembler.transform(features)).drop("features")
 
 
 def _sum(values: Column, term: Callable[[Column], Column]) -> Column:

@@ -16,6 +16,7 @@ from bursar.functions.times import time_literal
 from bursar.jobs import slow_quotes
 from bursar.models import anomalies, gap_behaviour, payouts
 from bursar.operators.history import to_long
+from bursar.sources.schemas import history_column
 from tests.builders import at, frame, numbered, records
 from tests.compare import assert_rows, rows_of
 
@@ -71,6 +72,19 @@ def test_gap_clusters_are_tight_and_do_not_depend_on_partitioning(ordinary):
     assert_rows(gap_behaviour.gap_clusters(ordinary.history.repartition(7)), rows)
 
 
+def test_one_outlier_does_not_blur_the_differences_among_similar_assets(spark):
+    dice, days = random.Random(2), [history_column(date(2025, 3, day)) for day in range(1, 22)]
+    series = [np.cumsum([(-1) ** day * dice.uniform(1, 1.01) for day in range(21)]) for _ in range(150)]
+    rows = [{"asset": f"A{n}", **dict(zip(days, values))} for n, values in enumerate([*series, [0] * 20 + [9]])]
+    found = rows_of(gap_behaviour.gap_clusters(frame(spark, "diff_history", rows)))
+    points, groups = np.array([row[1:4] for row in found]), np.array([row[4] for row in found])
+    assert set(groups) == {0, 1, 2, 3}
+    means = np.array([points[groups == group].mean(axis=0) for group in range(4)])
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == groups).mean() >= 0.98
+    assert ((points - means[groups]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert_rows(gap_behaviour.gap_clusters(frame(spark, "diff_history", rows).repartition(7)), found)
+
+
 @pytest.mark.parametrize("assets", [["BTC"], ["BTC", "USDT", "EUR"]])
 def test_gap_clusters_with_fewer_assets_than_groups(messy, assets):
     clusters = gap_behaviour.gap_clusters(messy.history.where(F.col("asset").isin(assets)))
@@ -142,6 +156,17 @@ def test_planted_anomalies_lead_the_review_for_the_right_reason(spark):
     assert_rows(found.select("mutation_id", "reason"), [(1, "amount"), (2, "asset"), (3, "hour")])
 
 
+def test_a_huge_unpriced_movement_and_a_wrong_sign_reach_the_review(spark):
+    dice = random.Random(7)
+    sizes = [1e7, -1, *(dice.lognormvariate(0, 0.3) for _ in range(1000))]
+    deposit = {"account": "SI", "asset": "UNPRICED", "sub_type": "DEPOSIT", "booked_at": at(1, 9)}
+    movements = [deposit | {"quantity": f"{size:.4f}"} for size in sizes]
+    movements += [deposit | {"sub_type": "WITHDRAWAL", "quantity": "-1"}] * 500
+    ledger = frame(spark, "ledger_mutations", numbered("mutation_id", movements))
+    found = anomalies.anomaly_scores(ledger, frame(spark, "positions", [])).where("review_rank <= 2")
+    assert_rows(found.select("mutation_id", "reason"), [(1, "amount"), (2, "sign")])
+
+
 def test_every_movement_gets_one_finite_anomaly_score(messy):
     scores = anomalies.anomaly_scores(messy.ledger, messy.positions)
     finite = scores.where(F.col("score").between(0, 1e9))
