@@ -8,8 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.sources import csv_files
+from bursar.sources.columns import incomplete_file
 from bursar.sources.files import Folder
-from bursar.sources.schemas import SCHEMAS, Schema, conform, ddl
+from bursar.sources.schemas import SCHEMAS, MissingColumnsError, Schema, conform, ddl
 
 _FORMAT_OPTIONS = {"csv": csv_files.READ_OPTIONS, "jdbc": {"preferTimestampNTZ": "true"}}
 
@@ -63,9 +64,16 @@ class Tables:
         return path is None or Folder(self.spark, path).matches()
 
     def read(self, name: str) -> DataFrame:
-        """The whole input under its declared schema."""
+        """The whole input under its declared schema. It stops if any of its files lacks a declared column."""
         source = self.source(name)
-        return self._conform(source.load(self.spark), name, source)
+        stored = source.load(self.spark)
+        rows = self._conform(stored, name, source)
+        if source.format == "parquet":
+            declared = {*SCHEMAS[name], *source.extra}
+            needed = [column for column in stored.columns if source.renames.get(column, column) in declared]
+            if found := incomplete_file(stored, source.path, source.reader_options, needed):
+                raise MissingColumnsError(f"{name} lacks the columns {', '.join(found[1])} in {found[0]}")
+        return rows
 
     def stream(self, name: str) -> DataFrame:
         """The input's present and future files as a stream under its declared schema."""

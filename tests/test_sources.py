@@ -4,6 +4,7 @@ import math
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from bursar.sources.logs import PassLog
 from bursar.sources.schemas import MissingColumnsError, conform, ddl
 from bursar.sources.statement_files import read_statement
 from bursar.sources.stored import EpochTable, SnapshotTable, UpsertTable
-from tests.builders import at
+from tests.builders import arrow_table, at, deliver
 from tests.compare import assert_rows
 
 
@@ -32,6 +33,17 @@ def test_a_missing_column_stops_a_read_and_a_stream(spark, tmp_path):
             load("recon_runs")
 
 
+@pytest.mark.parametrize("column", ["rfq_id", "booked_at", "account", "quantity"])
+def test_a_column_of_any_type_is_missed_in_a_later_file_but_may_be_all_null(spark, tmp_path, column):
+    for _ in range(2):
+        deliver(tmp_path, "ledger_mutations", [{"mutation_id": 1}])
+    assert Tables(spark, str(tmp_path)).read("ledger_mutations").count() == 2
+    narrow = arrow_table("ledger_mutations", [{"mutation_id": 1}]).drop_columns(column)
+    pq.write_table(narrow, tmp_path / "ledger_mutations.parquet" / "part-999.parquet")
+    with pytest.raises(MissingColumnsError, match=column):
+        Tables(spark, str(tmp_path)).read("ledger_mutations")
+
+
 def test_a_source_for_an_unknown_input_is_refused(spark):
     with pytest.raises(ValueError, match="postions"):
         Tables(spark, "unused", {"postions": Source("elsewhere")})
