@@ -19,7 +19,7 @@ def positions_table(spark: SparkSession, output: str) -> EpochTable:
 
 def quotes_table(spark: SparkSession, output: str) -> UpsertTable:
     """The stored quotes under `output`, with the markers of deleted ones."""
-    return UpsertTable(spark, f"{output}/quotes", feeds.VERSIONED_QUOTE, feeds.newest_versions)
+    return UpsertTable(spark, f"{output}/quotes", feeds.VERSIONED_QUOTE, feeds.newest_versions, ["rfq_id"])
 
 
 def normalize_feed(books: Books, output: str) -> DataFrame:

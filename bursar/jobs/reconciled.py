@@ -28,6 +28,9 @@ def store_reconciled(books: Books, output: str, epochs: Sequence[int] | None = N
     """
     positions = books.positions if epochs is None else books.positions.where(F.col("epoch").isin(list(epochs)))
     table = reconciled_table(books.spark, output)
+    if epochs is None and table.exists():
+        # An epoch that has lost all its prices yields no holding, and must not keep its old ones.
+        epochs = [row.epoch for row in positions.select("epoch").distinct().collect()]
     table.replace_epochs(apply_corrections(_computed(positions), books.corrections, books.desk), epochs or ())
     return table.read()
 

@@ -13,12 +13,14 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bursar.plans.joins import join_lookup
+from bursar.sources.csv_files import read_csv, write_csv
 from bursar.sources.files import Folder
 from bursar.sources.schemas import Schema, ddl, empty_frame
 
@@ -34,6 +36,7 @@ class _Commit:
     schema: Schema = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     changes: int = 0
+    notes: dict = field(default_factory=dict)
 
 
 class _StoredTable:
@@ -78,12 +81,14 @@ class _StoredTable:
         return (self._load(newest.base) if redo else newest), newest.number + 1
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        name = f"data/write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self._folder / name)
+        name = _new_folder()
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        spread = rows.hint("rebalance", *partition_by) if partition_by else rows
+        spread.write.partitionBy(*partition_by).parquet(self._folder / name)
         return name
 
-    def _commit(self, base: _Commit, number: int, label: Label, rows: DataFrame, folders: list[str]) -> None:
-        commit = _Commit(number, base.number, label, dict(rows.dtypes), folders, base.changes + 1)
+    def _commit(self, base: _Commit, number: int, label: Label, rows: DataFrame, folders: list[str], **notes) -> None:
+        commit = _Commit(number, base.number, label, dict(rows.dtypes), folders, base.changes + 1, notes)
         self._folder.publish_text(_commit_file(number), json.dumps(asdict(commit)))
 
     def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
@@ -104,17 +109,46 @@ class SnapshotTable(_StoredTable):
         return self._scan(folders, dict(rows.dtypes))
 
 
-class EpochTable(_StoredTable):
-    """A table partitioned by `epoch`, in which a change rewrites only the epochs it touches."""
+class CsvTable(SnapshotTable):
+    """A `SnapshotTable` whose versions are headed CSV files."""
 
-    def replace_epochs(self, rows: DataFrame, epochs: Iterable[int] = ()) -> None:
-        """Replace the epochs that occur in `rows`. Those among `epochs` that do not occur become empty."""
-        base, number = self._begin(None)
-        # Rebalancing gives a small epoch one file and spreads a large one over many tasks.
-        written = self._folder.names(f"{self._write(rows.hint('rebalance', 'epoch'), 'epoch')}/epoch=*")
-        replaced = {_last_part(name) for name in written} | {f"epoch={epoch}" for epoch in epochs}
+    def _write(self, rows: DataFrame) -> str:
+        name = _new_folder()
+        write_csv(rows, self._folder.location, name)
+        return name
+
+    def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
+        return read_csv(self.spark, self._folder / folders[0], schema) if folders else empty_frame(self.spark, schema)
+
+
+class PartitionedTable(_StoredTable):
+    """A table in which a change rewrites only the partitions it touches."""
+
+    def notes(self, before: Label = None) -> dict:
+        """What was committed together with the rows that `read` gives."""
+        return self._state(before).notes
+
+    def read_partitions(self, column: str, values: Iterable, before: Label = None) -> DataFrame:
+        """The rows of some partitions. No other folder is even listed."""
+        state, wanted = self._state(before), {_partition(column, value) for value in values}
+        return self._scan([name for name in state.folders if _last_part(name) in wanted], state.schema)
+
+    def replace_partitions(
+        self, rows: DataFrame, column: str, cleared: Iterable = (), label: Label = None, **notes
+    ) -> None:
+        """Replace the partitions that occur in `rows`. Those among `cleared` that do not occur become empty."""
+        base, number = self._begin(label)
+        written = self._folder.names(f"{self._write(rows, column)}/{column}=*")
+        replaced = {_last_part(name) for name in written} | {_partition(column, value) for value in cleared}
         kept = [name for name in base.folders if _last_part(name) not in replaced]
-        self._commit(base, number, None, rows, kept + written)
+        self._commit(base, number, label, rows, kept + written, **notes)
+
+
+class EpochTable(PartitionedTable):
+    """A table partitioned by `epoch`."""
+
+    def replace_epochs(self, rows: DataFrame, epochs: Iterable[int] = ()) -> None:
+        self.replace_partitions(rows, "epoch", epochs)
 
 
 class UpsertTable(_StoredTable):
@@ -127,35 +161,66 @@ class UpsertTable(_StoredTable):
 
     FAN_IN = 8
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, combine: Combine):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        combine: Combine,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(spark, location, schema)
-        self._combine = combine
+        self._combine, self._keys, self._partition_by = combine, keys, partition_by
 
     def read(self, before: Label = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The combined rows. `only` selects keys first, so that the others are never shuffled."""
+        """The combined rows. `only` selects keys first, so that the others are never shuffled.
+
+        If the table knows its `keys`, rows of the oldest folder that have not changed since are not combined at all,
+        and filters on the result reach their files.
+        """
         state = self._state(before)
-        rows = self._scan(state.folders, state.schema)
-        rows = only(rows) if only else rows
-        return (self._combine(rows) if len(state.folders) > 1 else rows).select(*state.schema)
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(folders, state.schema)
+            return (only(rows) if only else rows).select(*state.schema)
+
+        if len(state.folders) <= 1:
+            return scan(state.folders)
+        if not self._keys:
+            return self._combine(scan(state.folders)).select(*state.schema)
+        oldest, changes = scan(state.folders[:1]), scan(state.folders[1:])
+        unchanged, changed = (
+            join_lookup(oldest, changes.select(*self._keys), self._keys, how) for how in ("left_anti", "left_semi")
+        )
+        return unchanged.union(self._combine(changed.union(changes)).select(*state.schema))
 
     def upsert(self, rows: DataFrame, label: Label = None) -> DataFrame:
         """Add a change that has one row per key. Returns its rows as stored."""
         base, number = self._begin(label)
         schema = self._empty.schema
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in schema.items()))
-        change = self._write(rows)
+        change = self._write(rows, *self._partition_by)
         folders, changes = [*base.folders, change], base.changes + 1
         while changes % self.FAN_IN == 0:
             combined = self._combine(self._scan(folders[-self.FAN_IN :], schema))
-            folders[-self.FAN_IN :] = [self._write(combined.select(*schema))]
+            folders[-self.FAN_IN :] = [self._write(combined.select(*schema), *self._partition_by)]
             changes //= self.FAN_IN
         self._commit(base, number, label, rows, folders)
         return self._scan([change], schema)
 
 
+def _new_folder() -> str:
+    return f"data/write=w{uuid.uuid4().hex}"
+
+
 def _commit_file(number: int) -> str:
     return f"commits/{number:010d}.json"
 
 
+def _partition(column: str, value: object) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def _last_part(name: str) -> str:
     return name.rpartition("/")[2]
