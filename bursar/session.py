@@ -17,27 +17,35 @@ STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split the join partitions of a dominant asset or account even when that costs an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep per-key stream state on disk and upload only what a batch changed.
+# Keep per-key stream state on disk and upload only what a batch changed.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the join partitions of a dominant asset or account even when that costs an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STREAM_SETTINGS,
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The `DEFAULT_SETTINGS` yield to `settings` and to the cluster's own configuration."""
     builder = SparkSession.builder.appName("bursar").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those `settings` that nobody has chosen a value for."""
     chosen = spark.conf.getAll
-    for key, value in DEFAULT_SETTINGS.items():
+    for key, value in settings.items():
         if key not in chosen:
             spark.conf.set(key, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

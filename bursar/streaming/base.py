@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bursar.books import Books
 from bursar.plans.latest import latest_per_key
+from bursar.session import STREAM_SETTINGS, set_defaults
 from bursar.sources.schemas import Schema
 from bursar.sources.stored import Combine, UpsertTable
 
@@ -55,19 +57,21 @@ class StreamJob(ABC):
         """Load whatever the stream starts from. It is called on every start."""
 
     def _writer(self) -> DataStreamWriter:
+        set_defaults(self.books.spark, STREAM_SETTINGS)
         writer = self.updates().writeStream.outputMode("update").foreachBatch(self.apply)
         self.prepare()
         return writer.option("checkpointLocation", f"{self.location}/checkpoint")
 
-    def _table(self, table: str, schema: Schema, combine: Combine = lambda rows: rows) -> UpsertTable:
+    def _table(self, table: str, schema: Schema, combine: Combine = lambda rows: rows, **layout) -> UpsertTable:
         """One of the job's tables. By default its rows only accumulate."""
-        return UpsertTable(self.books.spark, f"{self.location}/{table}", schema, combine)
+        return UpsertTable(self.books.spark, f"{self.location}/{table}", schema, combine, **layout)
 
     def _summed_table(self, table: str, keys: Schema, amounts: Schema) -> UpsertTable:
         """A table in which the amounts of a key add up over the batches."""
         sums = [F.sum(name).alias(name) for name in amounts]
-        return self._table(table, {**keys, **amounts}, lambda rows: rows.groupBy(*keys).agg(*sums))
+        return self._table(table, {**keys, **amounts}, lambda rows: rows.groupBy(*keys).agg(*sums), keys=list(keys))
 
-    def _latest_table(self, table: str, keys: Schema, values: Schema, order: Sequence[str]) -> UpsertTable:
+    def _latest_table(self, table: str, keys: Schema, values: Schema, order: Sequence[str], **layout) -> UpsertTable:
         """A table in which a key keeps its last row by `order`."""
-        return self._table(table, {**keys, **values}, lambda rows: latest_per_key(rows, list(keys), order))
+        latest = partial(latest_per_key, keys=list(keys), order=order)
+        return self._table(table, {**keys, **values}, latest, keys=list(keys), **layout)

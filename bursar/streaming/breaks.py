@@ -27,17 +27,18 @@ class BreakAlerts(StreamJob):
     `levels` gathers what is known about every asset and epoch, from either stream in any order. A batch
     re-evaluates an asset from the level before the first one that it touched, and writes only the breaks that
     are new, revised or withdrawn. `recent` remembers each asset's latest epochs so that this level is found
-    without a search. Only input older than those makes a batch read the asset's whole past.
+    without a search. For input older than those, it is looked for in the epochs just before. The tables are
+    partitioned by epoch, and a batch opens none that is older than it needs.
     """
 
     name = "break_alerts"
 
     def __init__(self, books: Books, output: str):
         super().__init__(books, output)
-        self.levels = self._table("levels", {**_KEY, **_EVIDENCE}, _combine_evidence)
+        self.levels = self._table("levels", {**_KEY, **_EVIDENCE}, _combine_evidence, partition_by=["epoch"])
         self.recent = self._table("recent", {"asset": "string", "epochs": "array<bigint>"}, _combine_epochs)
         values = {**_BREAK, "withdrawn": "boolean", "batch_id": "bigint"}
-        self.breaks = self._latest_table("breaks", _KEY, values, ["batch_id"])
+        self.breaks = self._latest_table("breaks", _KEY, values, ["batch_id"], partition_by=["epoch"])
 
     def updates(self) -> DataFrame:
         gap = or_zero("current_quantity") - or_zero("global_desired_quantity")
@@ -79,13 +80,17 @@ class BreakAlerts(StreamJob):
 
         epoch, first_touched = F.col("epoch"), F.col("first_touched")
         level_before = F.array_max(F.filter("epochs", lambda known: known < first_touched))
-        otherwise = F.when(F.size("epochs") >= REMEMBERED_EPOCHS, _FIRST_EPOCH).otherwise(first_touched)
+        forgotten = level_before.isNull() & (F.size("epochs") >= REMEMBERED_EPOCHS)
+        since = F.when(forgotten, None).otherwise(F.coalesce(level_before, first_touched))
+        span = F.array_max("epochs") - F.array_min("epochs")
         scope = materialize(
             news.groupBy("asset")
             .agg(F.min(epoch).alias("first_touched"))
             .join(self.recent.read(before=batch_id), "asset", "left")
-            .select("asset", first_touched, F.coalesce(level_before, otherwise).alias("since"))
+            .select("asset", first_touched, since.alias("since"), span.alias("span"))
         )
+        if not (unknown := scope.where("since IS NULL")).isEmpty():
+            scope = materialize(scope.where("since IS NOT NULL").unionByName(self._look_back(unknown)))
         # A literal bound lets the scans skip the files of older epochs.
         recent_enough = epoch >= F.lit(scope.agg(F.min("since")).first()[0])
 
@@ -95,6 +100,18 @@ class BreakAlerts(StreamJob):
         levels = self.levels.read(only=lambda rows: onwards(rows, "since"))
         return levels, self.breaks.read(before=batch_id, only=lambda rows: onwards(rows, "first_touched"))
 
+    def _look_back(self, scope: DataFrame) -> DataFrame:
+        """Set `since` to an asset's last level within a `span` before its first touched one, or else to its start."""
+        epoch, last, first = F.col("epoch"), F.col("first_touched") - 1, F.col("first_touched") - F.col("span")
+        searched = epoch.between(*scope.agg(F.min(first), F.max(last)).first())
+
+        def just_before(rows: DataFrame) -> DataFrame:
+            return rows.where(searched & present("price")).join(scope, "asset").where(epoch.between(first, last))
+
+        found = self.levels.read(only=just_before).groupBy("asset").agg(F.max(epoch).alias("since"))
+        since = F.coalesce("since", F.lit(_FIRST_EPOCH))
+        return scope.drop("since").join(found, "asset", "left").withColumn("since", since)
+
 
 def _combine_evidence(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_KEY).agg(

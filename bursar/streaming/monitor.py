@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from bursar.functions.quotes import DELETE, is_open, is_usable_tick
 from bursar.jobs.monitor import Mirrors, MonitorLogs
 from bursar.plans.latest import latest_per_key
 from bursar.session import together
+from bursar.sources.files import Folder
 from bursar.sources.schemas import SCHEMAS, empty_frame
 from bursar.sources.stored import SnapshotTable
 from bursar.streaming.base import StreamJob
@@ -43,32 +46,34 @@ class InventoryMonitor(StreamJob):
         )
         ticks = self.books.tables.stream("price_ticks").where(is_usable_tick())
         prices = ticks.select("pair", "tick_at", F.col("tick_id").alias("version"), "price")
-        newest = latest_per_key(changes.unionByName(prices, allowMissingColumns=True), _KEY, _ORDER)
-        # In a stream this is the batch's own time, which a replay gets again.
-        return newest.withColumn("pass_time", F.localtimestamp())
+        return latest_per_key(changes.unionByName(prices, allowMissingColumns=True), _KEY, _ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        pass_time = self._pass_time(batch_id)
         entries = self._book_before(batch_id).unionByName(batch, allowMissingColumns=True)
-        book = self.book.replace(latest_per_key(entries, _KEY, [*_ORDER, "pass_time"]), batch_id)
+        book = self.book.replace(latest_per_key(entries, _KEY, _ORDER), batch_id)
         waiting = book.where(present("quote")).select("rfq_id", "quote.*")
         risk = self.risk.replace(self._measure(waiting, book.where(present("pair"))), batch_id)
-        changed = book.where(present("pass_time")).select("pass_time").first()
-        if changed:
-            together(
-                self.books.spark,
-                lambda: self.logs.log_risk(risk, changed.pass_time),
-                lambda: self.logs.log_alerts(risk, changed.pass_time),
-            )
+        together(
+            self.books.spark, lambda: self.logs.log_risk(risk, pass_time), lambda: self.logs.log_alerts(risk, pass_time)
+        )
 
     def current(self) -> DataFrame:
         if self.risk.exists():
             return self.risk.read()
         return self._measure(self.books.quotes, empty_frame(self.books.spark, SCHEMAS["prices"]))
 
+    def _pass_time(self, batch_id: int) -> datetime:
+        """When the batch was first attempted. It is stored, so that a replay logs under the same time."""
+        passes, name = Folder(self.books.spark, f"{self.location}/passes"), str(batch_id)
+        if not passes.exists(name):
+            passes.publish_text(name, self.books.spark.sql("SELECT string(localtimestamp())").first()[0])
+        return datetime.fromisoformat(passes.read_text(name))
+
     def _book_before(self, batch_id: int) -> DataFrame:
         """The open quotes and prices that a batch starts from, which at first are the stored quotes alone."""
         if self.book.exists(before=batch_id):
-            return self.book.read(before=batch_id).where(present("quote") | present("pair")).drop("pass_time")
+            return self.book.read(before=batch_id).where(present("quote") | present("pair"))
         return self.books.quotes.where(is_open()).select("rfq_id", F.struct(*_QUOTE).alias("quote"))
 
     def _measure(self, quotes: DataFrame, prices: DataFrame) -> DataFrame:

@@ -15,29 +15,24 @@ from bursar.streaming.base import StreamJob
 OVERDUE_AFTER_SECONDS = 300
 
 _TIMES = ("accepted_at", "executed_at", "removed_at", "changed_at")
-_REPORT = {
-    "accepted_at": "timestamp_ntz",
-    "closed_at": "timestamp_ntz",
-    "waited_seconds": "double",
-    "outcome": "string",
-}
 
 
 class OverdueQuotes(StreamJob):
     """The quotes that were not executed or removed within five minutes of their acceptance.
 
     State holds the earliest time of each event in a quote's life. The clock is the latest change of the whole
-    feed, kept under a null id. Each batch checks the quotes that it changed and those still waiting, so a quote
-    becomes overdue without any further change of its own, and a late change can clear it again.
+    feed, kept under a null id. Each batch checks the quotes that it changed and those still in time, so a quote
+    becomes overdue without any further change of its own, and a late change can clear it again. Only overdue quotes
+    and their withdrawals are stored. How long an open one has waited is worked out when it is read.
     """
 
     name = "overdue_quotes"
 
     def __init__(self, books: Books, output: str):
         super().__init__(books, output)
-        life = {"rfq_id": "bigint", **dict.fromkeys(_TIMES, "timestamp_ntz")}
-        self.watched = SnapshotTable(books.spark, f"{self.location}/watched", life)
-        self.waits = self._latest_table("waits", {"rfq_id": "bigint"}, {**_REPORT, "batch_id": "bigint"}, ["batch_id"])
+        key, times = {"rfq_id": "bigint"}, dict.fromkeys(_TIMES, "timestamp_ntz")
+        self.watched = SnapshotTable(books.spark, f"{self.location}/watched", {**key, **times})
+        self.waits = self._latest_table("waits", key, {**times, "batch_id": "bigint"}, ["batch_id"])
 
     def updates(self) -> DataFrame:
         is_delete = F.col("op") == DELETE
@@ -54,25 +49,30 @@ class OverdueQuotes(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        closed_at, is_clock = F.least("executed_at", "removed_at"), F.col("rfq_id").isNull()
-        carried_over = self.watched.read(before=batch_id).where(is_clock | closed_at.isNull())
+        is_clock = F.col("rfq_id").isNull()
+        before = self.watched.read(before=batch_id)
+        in_time = _measured(before, before).where(is_clock | (F.col("closed_at").isNull() & ~F.col("overdue")))
         lives = (
-            carried_over.unionByName(batch.where(is_clock | present("accepted_at")))
+            in_time.select(*before.columns)
+            .unionByName(batch.where(is_clock | present("accepted_at")))
             .groupBy("rfq_id")
             .agg(*(F.min(name).alias(name) for name in _TIMES[:-1]), F.max("changed_at").alias("changed_at"))
         )
         lives = self.watched.replace(lives, batch_id)
-        clock = lives.where(is_clock).agg(F.max("changed_at")).scalar()
-        outcome = F.when(closed_at.isNull(), "open").when(closed_at == F.col("executed_at"), "executed")
-        measured = lives.where(~is_clock).withColumns(
-            {
-                "closed_at": closed_at,
-                "waited_seconds": seconds_between(F.col("accepted_at"), F.coalesce(closed_at, clock)),
-                "outcome": outcome.otherwise("removed"),
-                "batch_id": F.lit(batch_id),
-            }
-        )
-        self.waits.upsert(measured, batch_id)
+        quotes = _measured(lives.where(~is_clock), lives).withColumn("batch_id", F.lit(batch_id))
+        withdrawn = quotes.where("NOT overdue").join(self.waits.read(before=batch_id), "rfq_id", "left_semi")
+        self.waits.upsert(quotes.where("overdue").unionByName(withdrawn), batch_id)
 
     def current(self) -> DataFrame:
-        return self.waits.read().where(F.col("waited_seconds") > OVERDUE_AFTER_SECONDS).drop("batch_id")
+        overdue = _measured(self.waits.read(), self.watched.read()).where("overdue")
+        return overdue.select("rfq_id", "accepted_at", "closed_at", "waited_seconds", "outcome")
+
+
+def _measured(quotes: DataFrame, watched: DataFrame) -> DataFrame:
+    """Add when and how each quote was closed, and how long it had waited by then or by the clock of `watched`."""
+    closed_at = F.least("executed_at", "removed_at")
+    clock = watched.where("rfq_id IS NULL").agg(F.max("changed_at")).scalar()
+    outcome = F.when(closed_at.isNull(), "open").when(closed_at == F.col("executed_at"), "executed")
+    waited = seconds_between(F.col("accepted_at"), F.coalesce(closed_at, clock))
+    measures = {"closed_at": closed_at, "waited_seconds": waited, "outcome": outcome.otherwise("removed")}
+    return quotes.withColumns(measures).withColumn("overdue", F.col("waited_seconds") > OVERDUE_AFTER_SECONDS)

@@ -9,10 +9,10 @@ from bursar.books import Books
 from bursar.functions.nulls import present
 from bursar.functions.numbers import or_zero
 from bursar.functions.quotes import is_usable_tick
-from bursar.functions.times import time_slot
+from bursar.functions.times import day_of, time_slot
 from bursar.operators.ticks import MARK, combine_marks, price_marks, tick_fault
 from bursar.plans.latest import latest_per_key
-from bursar.plans.small import restrict
+from bursar.plans.small import pin, restrict
 from bursar.session import together
 from bursar.sources.schemas import SCHEMAS
 from bursar.streaming.base import StreamJob
@@ -51,25 +51,29 @@ class PriceMarks(StreamJob):
     """First, highest, lowest and last price per pair and five minutes. Faulty ticks go to `set_aside`.
 
     A tick can be delivered again at any time, but always with its first receipt time. Redeliveries are
-    therefore looked up among the stored ticks of the same hours, and no set of all ids is held in state.
+    therefore looked up among the stored ticks of the same hours, and no set of all ids is held in state. The store
+    is partitioned by day, so a batch opens no file of any other day.
     """
 
     name = "price_marks"
 
     def __init__(self, books: Books, output: str):
         super().__init__(books, output)
-        self.received = self._table("received", {**SCHEMAS["price_ticks"], "hour": "bigint"})
+        by_receipt = {**SCHEMAS["price_ticks"], "hour": "bigint", "day": "date"}
+        self.received = self._table("received", by_receipt, partition_by=["day"])
         self.set_aside = self._table("set_aside", {**SCHEMAS["price_ticks"], "reason": "string"})
-        self.marks = self._table("marks", MARK, combine_marks)
+        self.marks = self._table("marks", MARK, combine_marks, keys=["pair", "window_start"])
 
     def updates(self) -> DataFrame:
-        return self.books.tables.stream("price_ticks").withColumn("hour", time_slot(F.col("received_at"), 3600))
+        receipt = {"hour": time_slot(F.col("received_at"), 3600), "day": day_of("received_at")}
+        return self.books.tables.stream("price_ticks").withColumns(receipt)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["tick_id"])
         if self.received.exists(before=batch_id):
-            known = restrict(self.received.read(before=batch_id), "hour", batch.select("hour").distinct())
-            fresh = fresh.join(known, "tick_id", "left_anti")
+            hours = pin(batch.select("day", "hour").distinct())
+            known = restrict(self.received.read(before=batch_id), "day", hours.select("day").distinct())
+            fresh = fresh.join(restrict(known, "hour", hours.select("hour")), "tick_id", "left_anti")
         fresh = self.received.upsert(fresh, batch_id)
         together(
             self.books.spark,

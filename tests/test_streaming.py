@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -91,6 +92,31 @@ def test_the_monitor_reacts_to_a_price_alone_drops_closed_assets_and_logs_each_p
     assert_rows(job.logs.alerts.read().select("title"), [("SIM Alert - A - PNL",)])
 
 
+def test_a_batch_without_a_usable_row_is_logged_and_alerted_once(spark, tmp_path, output):
+    quote = {"rfq_id": 1, "base_asset": "A", "side": "BUY", "quantity": 5, "quote_quantity": 500, "accepted_at": at(1)}
+    unusable = {"tick_id": 1, "pair": "A/EUR", "price": 0, "tick_at": at(1), "received_at": at(1)}
+    books = books_of(spark, tmp_path, rfqs=[quote], price_ticks=[unusable])
+    stop_before_the_batch_is_confirmed(InventoryMonitor(books, output))
+    job = InventoryMonitor(books, output)
+    job.catch_up()
+    assert job.logs.inventory.read().count() == 1
+    assert_rows(job.logs.alerts.read().select("title"), [("SIM Alert - A - PNL AND DELTA",)])
+
+
+def test_a_default_session_keeps_state_on_disk_and_stores_no_quote_that_was_in_time(spark, tmp_path, output):
+    plain = spark.newSession()
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
+    changes = records(
+        "change_id op rfq_id changed_at accepted_at executed_at",
+        (1, "I", 1, at(1, 1), at(1), at(1, 0, 1)),
+        (2, "I", 2, at(1, 1), at(1), None),
+    )
+    job = OverdueQuotes(books_of(plain, tmp_path, rfq_changes=changes), output)
+    job.catch_up()
+    assert_rows(job.waits.read().select("rfq_id"), [(2,)])
+    assert list(Path(job.location).glob("checkpoint/state/*/*/*.changelog"))
+
+
 def test_a_break_is_raised_revised_and_withdrawn(spark, tmp_path, output):
     def snapshots(*rows):
         return [row | {"asset": "A", "price": 1} for row in records("epoch current_quantity", *rows)]
