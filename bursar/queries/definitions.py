@@ -19,6 +19,12 @@ def number(text: str) -> str:
     return f"CASE WHEN {shape} AND isfinite({value}) THEN {value} END"
 
 
+def moment(text: str) -> str:
+    """Text read as a date with an optional time."""
+    shape = " *[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])? *"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast(trim({text}) AS TIMESTAMP) END"
+
+
 def quiet(value: str, below: str = "0.0001") -> str:
     """The value, with tiny magnitudes as 0."""
     return f"CASE WHEN abs({value}) < {below} THEN 0 ELSE {value} END"
@@ -164,10 +170,4 @@ cells AS (
     WHERE asset IS NOT NULL GROUP BY ALL)"""
 
 MOVEMENTS = f"""
-movements AS (
-    SELECT seq,
-           CASE WHEN regexp_full_match(date_text,
-                    ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])? *')
-                THEN try_cast(trim(date_text) AS TIMESTAMP) END AS moved_at,
-           {number("usdt")} AS usdt
-    FROM usdt_movements)"""
+movements AS (SELECT seq, {moment("date_text")} AS moved_at, {number("usdt")} AS usdt FROM usdt_movements)"""
