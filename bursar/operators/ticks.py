@@ -1,4 +1,4 @@
-"""Condensing the market's tick feed into five-minute price marks."""
+"""Condensing the market's tick feed into five-minute price marks, and checking snapshot prices against it."""
 
 from __future__ import annotations
 
@@ -7,8 +7,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.numbers import unsigned_zero
 from bursar.functions.quotes import is_usable_tick
 from bursar.functions.times import mark_at_or_before
+from bursar.operators.holdings import HOLDING_KEY
+from bursar.plans.joins import join_as_of
+from bursar.plans.latest import latest_per_key
+from bursar.plans.small import broadcast_if_small, pin
 
 MAX_DELAY = timedelta(minutes=5)
 
@@ -54,3 +60,35 @@ def combine_marks(marks: DataFrame) -> DataFrame:
         F.min("first_tick").alias("first_tick"),
         F.max("last_tick").alias("last_tick"),
     )
+
+
+def check_prices(holdings: DataFrame, calendar: DataFrame, ticks: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
+    """Each holding with the latest usable tick at or before its time, and the misstatements if that price is right.
+
+    A tick may quote the asset in dollars, or in the reporting currency if the epoch has an FX rate. The reporting
+    currency itself is not checked. A holding without any tick keeps its row.
+    """
+    routes = F.array(
+        *(
+            F.struct(F.concat("asset", F.lit(f"/{currency}")).alias("pair"), rate.alias("rate"))
+            for currency, rate in (("USD", F.lit(1.0)), (desk.fx_asset, F.col("fx")))
+        )
+    )
+    asked = (
+        holdings.where(F.col("asset") != desk.fx_asset)
+        .join(broadcast_if_small(pin(calendar.select("epoch", "fx"))), "epoch", "left")
+        .select(*HOLDING_KEY, "current_quantity", "diff_native", F.inline(routes))
+        .where("rate IS NOT NULL")
+    )
+    quotes = ticks.where(is_usable_tick()).select("pair", "tick_at", "tick_id", F.col("price").alias("quote"))
+    answered = join_as_of(asked, "snapshot_ts", quotes, "tick_at", ["pair"], "tick_id")
+    market_price = F.col("quote") * F.col("rate")
+    error = F.col("price") - market_price
+    return latest_per_key(answered, HOLDING_KEY, ["tick_at", "tick_id"]).select(
+        *HOLDING_KEY,
+        F.when(F.isnotnull("tick_at"), F.col("pair")).alias("pair"),
+        "tick_at",
+        market_price.alias("market_price"),
+        unsigned_zero(F.col("current_quantity") * error).alias("held_misstatement"),
+        unsigned_zero(F.col("diff_native") * error).alias("gap_misstatement"),
+    )

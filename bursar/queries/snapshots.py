@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bursar.books import Books, Inputs
 from bursar.functions.assets import narrowest_segment
 from bursar.jobs.reconciled import store_reconciled
-from bursar.operators import comparison, holdings, quality, runs, snapshots
+from bursar.operators import comparison, holdings, quality, runs, snapshots, ticks
 from bursar.plans.small import broadcast_if_small, pin
-from bursar.queries.definitions import HOLDINGS, PAIRS, POSITIONS, RUNS, STABLE
+from bursar.queries.definitions import HOLDINGS, PAIRS, POSITIONS, RUNS, STABLE, TICKS
 from bursar.session import scratch_folder
 
 _PAIR = ("held_at", "diff_native_t", "diff_native_t_1", "price_t", "price_t_1")
@@ -27,10 +30,12 @@ SELECT *, dense_rank() OVER (ORDER BY asset NULLS FIRST) AS asset_order
 FROM pos WHERE epoch = (SELECT arg_max(epoch_t, run_id) FROM recon_runs)"""
 
 
-def snapshot_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """For each day, the rows that were the latest at the close."""
+def snapshot_as_of(spark: SparkSession, inputs: Inputs, day: date | None = None) -> DataFrame:
+    """For one day, or by default for each, the rows that were the latest at the close."""
     books = Books.at(spark, inputs)
-    return snapshots.daily_snapshots(books.positions, books.desk)
+    if day is None:
+        return snapshots.daily_snapshots(books.positions, books.desk)
+    return snapshots.snapshot_as_of(books.positions, day, desk=books.desk).select(F.lit(day).alias("as_of_date"), "*")
 
 
 SNAPSHOT_AS_OF_SQL = f"""WITH {POSITIONS},
@@ -184,3 +189,22 @@ stretches AS (
     FROM numbered GROUP BY asset, price, numbered.step - repetition HAVING count(*) >= 4)
 SELECT s.asset, first_epoch, last_epoch, snapshots, s.price, n.price AS next_price
 FROM stretches s LEFT JOIN numbered n ON n.asset = s.asset AND n.step = s.step + 1"""
+
+
+def snapshot_price_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every holding's price against the market's at its time, and what the difference does to its value and gap."""
+    books = Books.at(spark, inputs)
+    rates = runs.snapshot_calendar(books.positions.where(F.col("asset") == books.desk.fx_asset), books.desk)
+    return ticks.check_prices(holdings.reconcile_assets(books.positions), rates, books.ticks, books.desk)
+
+
+SNAPSHOT_PRICE_CHECK_SQL = f"""WITH {POSITIONS}, {HOLDINGS}, {TICKS},
+quoted AS (SELECT pair, tick_at, max(tick_id) AS tick_id, arg_max(price, tick_id) AS quote FROM ticks GROUP BY ALL),
+asked AS (
+    SELECT computed.*, unnest([asset || '/USD', CASE WHEN fx IS NOT NULL THEN asset || '/EUR' END]) AS wanted,
+           unnest([1, fx]) AS rate
+    FROM computed JOIN calendar USING (epoch) WHERE asset <> 'EUR')
+SELECT epoch, snapshot_ts, asset, price, pair, tick_at, quote * rate AS market_price,
+       held * (price - market_price) AS held_misstatement, computed_gap * (price - market_price) AS gap_misstatement
+FROM asked ASOF LEFT JOIN quoted ON pair = wanted AND snapshot_ts >= tick_at
+QUALIFY row_number() OVER (PARTITION BY epoch, snapshot_ts, asset, price ORDER BY tick_at DESC, tick_id DESC) = 1"""
