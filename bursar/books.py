@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.operators import breaks, comparison, flows, holdings, income, inventory, levels, runs, trading
 from bursar.operators.pairs import Pairs
-from bursar.plans.small import pin
+from bursar.plans.small import pin, restrict
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
 from bursar.sources.tables import Tables
 
@@ -90,7 +92,7 @@ class Books:
     @cached_property
     def requests(self) -> DataFrame:
         """The pairs of epochs to compare."""
-        return self.tables.read("recon_runs")
+        return pin(self.tables.read("recon_runs"))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -107,6 +109,15 @@ class Books:
         """The requests whose later snapshot exists, which is all that the history needs."""
         return runs.resolve_runs(self.requests, self.calendar, require_earlier=False)
 
+    def dated(self, run_ids: Iterable[int]) -> DataFrame:
+        """Some of the `dated_requests`. Unless all are at hand already, only the later epochs of these are read."""
+        chosen = F.col("run_id").isin(list(run_ids))
+        if "dated_requests" in vars(self):
+            return self.dated_requests.where(chosen)
+        requests = self.requests.where(chosen)
+        calendar = runs.snapshot_calendar(restrict(self.positions, "epoch", requests.select("epoch_t")), self.desk)
+        return runs.resolve_runs(requests, calendar, require_earlier=False)
+
     @cached_property
     def runs(self) -> DataFrame:
         """The requests whose two snapshots exist, with their times and FX rates."""
@@ -116,17 +127,29 @@ class Books:
     def holdings(self) -> DataFrame:
         return holdings.corrected_holdings(self.positions, self.corrections, self.desk)
 
+    def holdings_at(self, epochs: DataFrame) -> DataFrame:
+        """The `holdings` of the epochs in any column of `epochs`. No other positions or corrections are read."""
+        if "holdings" in vars(self):
+            return restrict(self.holdings, "epoch", epochs)
+        positions, corrections = (restrict(rows, "epoch", epochs) for rows in (self.positions, self.corrections))
+        return holdings.corrected_holdings(positions, corrections, self.desk)
+
+    @cached_property
+    def compared_holdings(self) -> DataFrame:
+        """The holdings at either end of any request."""
+        return self.holdings_at(self.requests.select("epoch_t", "epoch_t_1"))
+
     @cached_property
     def levels(self) -> DataFrame:
         return levels.asset_levels(self.positions, self.corrections)
 
     @cached_property
     def pairs(self) -> Pairs:
-        return Pairs(self.holdings, self.runs, self.desk)
+        return Pairs(self.compared_holdings, self.runs, self.desk)
 
     @cached_property
     def pair_totals(self) -> DataFrame:
-        return comparison.pair_totals(self.holdings, self.runs, self.desk)
+        return comparison.pair_totals(self.compared_holdings, self.runs, self.desk)
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -134,7 +157,7 @@ class Books:
 
     @cached_property
     def moves(self) -> Pairs:
-        return breaks.crypto_moves(self.holdings, self.runs, self.flows, self.desk)
+        return breaks.crypto_moves(self.compared_holdings, self.runs, self.flows, self.desk)
 
     @cached_property
     def break_candidates(self) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import SparkSession
 
 from bursar.books import Books
 from bursar.config import Desk
-from bursar.jobs import feeds, history, monitor, reconciled, reconciliation, slow_quotes, statement
+from bursar.jobs import daily_close, feeds, history, monitor, reconciled, reconciliation, slow_quotes, statement
 from bursar.jobs.output import write_report
 from bursar.jobs.stored_inputs import with_stored_inputs
 from bursar.operators.runs import request_consecutive, request_pairs
 from bursar.queries.catalog import QUERIES
 from bursar.session import build_session
-from bursar.sources.statement_files import read_statement
+from bursar.sources.statement_files import read_statement_lines
 from bursar.sources.tables import Source, Tables
 from bursar.streaming.base import DEFAULT_CADENCE
 from bursar.streaming.catalog import STREAMS
@@ -72,7 +72,13 @@ def _requested(spark: SparkSession, args: Namespace) -> Books:
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Reconcile pairs of snapshots into reports, an updated history and a watch list."""
-    reconciliation.reconcile(_requested(spark, args), args.output, args.history)
+    # Pairs named by hand are numbered from 1 each time, so their ids cannot say whether they were applied before.
+    reconciliation.reconcile(_requested(spark, args), args.output, args.history, bool(args.pair), args.export)
+
+
+def _close_day(spark: SparkSession, args: Namespace) -> None:
+    """Reconcile a day's close against the day before's, and keep the wide history as CSV."""
+    daily_close.close_day(_books(spark, args), args.output, args.day, args.history)
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -107,9 +113,14 @@ def _statement(spark: SparkSession, args: Namespace) -> None:
     statement.write_running_balance(spark, args.input, args.output, args.multiline)
 
 
+def _check_statement(spark: SparkSession, args: Namespace) -> None:
+    """List the faulty lines of the statement's CSV files, with the balance carried past each."""
+    statement.write_faulty_lines(spark, args.input, args.output, args.multiline)
+
+
 def _daily_statement(spark: SparkSession, args: Namespace) -> None:
     """Validate the statement's CSV files and sum them by day."""
-    statement.write_daily_statement(read_statement(spark, args.input, args.multiline), args.output)
+    statement.write_daily_statement(read_statement_lines(spark, args.input, args.multiline), args.output)
 
 
 def _store_reconciled(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +172,7 @@ def _score_slow_quotes(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and write its result or show its first rows."""
-    rows = QUERIES[args.name](spark, _requested(spark, args))
+    rows = QUERIES[args.name](spark, _requested(spark, args), **({"day": args.day} if args.day else {}))
     if args.output:
         write_report(rows, args.output, args.name)
     else:
@@ -201,7 +212,13 @@ def _parser() -> ArgumentParser:
         added.add_argument("--history-length", type=int, help="the dates shown per watched asset")
         return added
 
-    with_runs(job(_reconcile)).add_argument("--history", **stored_history)
+    reconcile = with_runs(job(_reconcile))
+    reconcile.add_argument("--history", **stored_history)
+    reconcile.add_argument("--no-export", dest="export", action="store_false", help="do not write the history as CSV")
+    close = job(_close_day)
+    close.add_argument("--day", type=date.fromisoformat, required=True)
+    close.add_argument("--history", help="where the CSV history is kept (default: <output>/closing_history)")
+
     with_limits(job(_monitor)).add_argument("--run-time", **moment, help="repeat it to retry (default: now, UTC)")
     with_limits(job(_backfill)).add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
@@ -211,7 +228,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="catch up with the input at hand and stop")
     job(_publish).add_argument("name", choices=STREAMS)
 
-    for action in (_statement, _daily_statement):
+    for action in (_statement, _check_statement, _daily_statement):
         command(action, "the CSV file or folder").add_argument(
             "--multiline", action="store_true", help="allow line breaks inside quoted cells"
         )
@@ -228,6 +245,8 @@ def _parser() -> ArgumentParser:
     job(_train_slow_quotes).add_argument("--before", **moment, required=True)
     job(_score_slow_quotes).add_argument("--since", **moment, required=True)
 
-    with_limits(with_runs(job(_query))).add_argument("name", choices=QUERIES, metavar="NAME")
+    query = with_limits(with_runs(job(_query)))
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--day", type=date.fromisoformat, help="the day, for snapshot_as_of and daily_close_run")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(action=None)
     return parser

@@ -3,36 +3,91 @@
 from __future__ import annotations
 
 import calendar
+import hashlib
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.books import Books
 from bursar.jobs.output import write_report
-from bursar.operators.history import closing_history, to_long, upsert_history
+from bursar.operators.history import (
+    closing_history,
+    known_cells,
+    recent_history,
+    revise_cells,
+    tidy_history,
+    to_long,
+    to_wide,
+)
 from bursar.operators.runs import snapshot_calendar
 from bursar.sources.csv_files import read_csv, write_csv
-from bursar.sources.schemas import HISTORY, conform
-from bursar.sources.stored import SnapshotTable
+from bursar.sources.schemas import HISTORY, conform, history_dates
+from bursar.sources.stored import Label, PartitionedTable
 
 
-def current_history(books: Books, location: str, before: str | None = None) -> DataFrame:
-    """The wide history stored at `location`, or `books.history` while nothing is stored there."""
-    store = SnapshotTable(books.spark, location)
-    return store.read(before) if store.exists(before) else books.history
+class StoredHistory:
+    """The history at `location`, as cells partitioned by date. While nothing is stored, it is `books.history`.
+
+    The known dates and the applied runs, a few entries a day, are committed together with the cells.
+    """
 
+    def __init__(self, books: Books, location: str):
+        self._books, self.table = books, PartitionedTable(books.spark, location)
 
-def update_history(books: Books, location: str) -> DataFrame:
-    """Apply the requested runs to the wide history stored at `location`, and return it as stored.
+    def dates(self, before: Label = None) -> list[date]:
+        """The known dates, oldest first, also those without any value."""
+        if not self.table.exists(before):
+            return history_dates(self._books.history.columns)
+        return [date.fromisoformat(day) for day in self.table.notes(before)["dates"]]
 
-    A second pass of the same runs would accept assets that only the first pass made known. The change is
-    therefore labelled by its runs, and a restart redoes it from the same base.
-    """
-    runs = books.dated_requests
-    label = f"runs {runs.agg(F.bit_xor(F.xxhash64('run_id', 'epoch_t'))).first()[0]}"
-    updated = upsert_history(current_history(books, location, before=label), books.holdings, runs, books.desk)
-    return SnapshotTable(books.spark, location).replace(updated, label)
+    def cells(self) -> DataFrame:
+        """Every cell that holds a gap."""
+        return self._read(self.dates()).dropna()
+
+    def wide(self, length: int | None = None) -> DataFrame:
+        """The wide form, with every known asset, for all dates or the last `length`."""
+        dates = self.dates()[-length:] if length else self.dates()
+        return to_wide(self._read(dates), dates)
+
+    def recent(self, watched: DataFrame, length: int) -> DataFrame:
+        return recent_history(self.wide(length), watched, length)
+
+    def update(self, again: bool = False) -> None:
+        """Apply the requested runs whose `(run_id, epoch_t)` has not been applied yet, or all of them `again`.
+
+        Only their epochs are read, and only their dates and the list of assets are written. A run whose snapshot
+        has no holdings yet stays open. Restarting the same update gives what one clean update would.
+        """
+        books = self._books
+        asked = {tuple(row) for row in books.requests.select("run_id", "epoch_t").collect()}
+        label = f"again {hashlib.sha256(repr(sorted(asked)).encode()).hexdigest()}" if again else None
+        applied = set(map(tuple, self.table.notes(label).get("runs", ())))
+        runs = books.dated(run_id for run_id, _ in (asked if again else asked - applied)).where("has_holdings_t")
+        new = {tuple(row) for row in runs.select("run_id", "epoch_t").collect()}
+        if new or not self.table.exists():
+            read, holdings = partial(self._read, before=label), books.holdings_at(runs.select("epoch_t"))
+            cells, dates = revise_cells(read, self.dates(label), holdings, runs, books.desk)
+            notes = {"dates": [day.isoformat() for day in dates], "runs": sorted(applied | new)}
+            self.table.replace_partitions(cells, "history_date", label=label, **notes)
+
+    def _read(self, dates: list[date], before: Label = None) -> DataFrame:
+        if self.table.exists(before):
+            return self.table.read_partitions("history_date", [None, *dates], before)
+        return known_cells(tidy_history(self._books.history))
+
+
+def current_history(books: Books, location: str) -> DataFrame:
+    """The wide history stored at `location`, or `books.history` while nothing is stored there."""
+    return StoredHistory(books, location).wide()
+
+
+def update_history(books: Books, location: str, again: bool = False) -> DataFrame:
+    """Apply the requested runs to the history stored at `location`, and return its wide form."""
+    history = StoredHistory(books, location)
+    history.update(again)
+    return history.wide()
 
 
 def import_history(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:

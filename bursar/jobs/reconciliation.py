@@ -7,33 +7,55 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from bursar.books import Books
-from bursar.jobs.history import update_history
+from bursar.jobs.history import StoredHistory
 from bursar.jobs.output import write_report
 from bursar.operators import attribution, breaks, flows, income
 from bursar.operators.corrections import corrections_audit
-from bursar.operators.history import recent_history
-from bursar.operators.runs import of_runs
 from bursar.session import materialize, together
+from bursar.sources.csv_files import write_csv
 
-_SOURCES = ("requests", "positions", "corrections", "ledger", "quotes", "rewards", "history")
+_SOURCES = ("positions", "corrections", "ledger", "quotes", "rewards", "history")
 
 
-def reconcile(books: Books, output: str, history: str | None = None) -> dict[str, DataFrame]:
+def reconcile(
+    books: Books, output: str, history: str | None = None, again: bool = False, export_history: bool = True
+) -> dict[str, DataFrame]:
     """Reconcile the requested pairs of snapshots and write each report to `<output>/<name>`.
 
-    The pairs are `books.requests`, and the threshold and history length are those of `books.desk`. The stored
-    history lives at `history`, by default `<output>/history`. Returns the reports by name, as written.
-    The positions are scanned twice, whatever the number of runs: once per asset and once for the accounts.
+    The pairs are `books.requests`, and the threshold and history length are those of `books.desk`. Returns the
+    reports by name, as written. The positions are scanned twice, whatever the number of runs: once per asset and
+    once for the accounts.
+
+    The stored history lives at `history`, by default `<output>/history`. It takes each run once, unless it is told
+    to apply them `again`. With `export_history`, all of it is also written as wide CSV to `<output>/history_csv`.
     """
     books = Books.at(books.spark, books)
-    # Opening every source first lets a missing column stop the job before anything is written.
-    together(books.spark, *(partial(getattr, books, name) for name in _SOURCES))
+    open_sources(books, "requests")
     books.calendar, books.holdings = together(
-        books.spark,
-        lambda: books.account_totals,
-        lambda: materialize(of_runs(books.holdings, books.requests).drop("comments")),
+        books.spark, lambda: books.account_totals, lambda: materialize(books.compared_holdings.drop("comments"))
     )
-    desk, runs, totals = books.desk, books.runs, books.account_totals
+    books.compared_holdings, books.flows = books.holdings, materialize(books.flows)
+    stored = StoredHistory(books, history or f"{output}/history")
+
+    def write_history() -> None:
+        stored.update(again)
+        if export_history:
+            write_csv(stored.wide(), output, "history_csv")
+
+    audit = corrections_audit(books.corrections, books.requests)
+    _, reports = together(books.spark, write_history, lambda: write_comparison(books, output, audit))
+    watched = stored.recent(reports["watch_list"], books.desk.history_length)
+    return reports | {"watched_history": write_report(watched, output, "watched_history")}
+
+
+def open_sources(books: Books, *more: str) -> None:
+    """Open every source of a reconciliation, so that a missing column stops it before anything is written."""
+    together(books.spark, *(partial(getattr, books, name) for name in (*_SOURCES, *more)))
+
+
+def write_comparison(books: Books, output: str, audit: DataFrame) -> dict[str, DataFrame]:
+    """Write the `audit` and every report that compares the two ends of `books.runs`. Returns them by name."""
+    desk, runs, totals, expected = books.desk, books.runs, books.account_totals, books.flows
 
     def write(**reports: DataFrame) -> dict[str, DataFrame]:
         return {name: write_report(rows, output, name) for name, rows in reports.items()}
@@ -42,15 +64,17 @@ def reconcile(books: Books, output: str, history: str | None = None) -> dict[str
         written = write(breaks=breaks.break_report(books.break_candidates))
         return written | write(watch_list=breaks.watch_list(written["breaks"], desk))
 
-    updated_history, *written = together(
+    def write_overviews() -> dict[str, DataFrame]:
+        overview, in_whole_numbers = attribution.both_overviews(books.pair_totals, runs, desk)
+        return write(overview=overview, overview_report=in_whole_numbers)
+
+    written = together(
         books.spark,
-        lambda: update_history(books, history or f"{output}/history"),
         write_breaks,
-        lambda: write(overview=attribution.segment_overview(books.pair_totals, runs, desk)),
+        write_overviews,
         lambda: write(income=income.income_summary(totals, books.quotes, books.ledger, runs, desk)),
         lambda: write(stable_balances=income.converted_balances(totals)),
-        lambda: write(reward_income=flows.net_reward_income(books.flows, runs)),
-        lambda: write(corrections_audit=corrections_audit(books.corrections, books.requests)),
+        lambda: write(reward_income=flows.net_reward_income(expected, runs)),
+        lambda: write(corrections_audit=audit),
     )
-    reports = {name: rows for part in written for name, rows in part.items()}
-    return reports | write(watched_history=recent_history(updated_history, reports["watch_list"], desk.history_length))
+    return {name: rows for part in written for name, rows in part.items()}

@@ -9,6 +9,7 @@ from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.assets import SEGMENTS
 from bursar.functions.numbers import denoise, total
 from bursar.operators.holdings import split_segments
+from bursar.plans.small import pin
 
 EXPOSURE = ("equity_t", "equity_t_1", "long_equity", "short_equity", "equity_lag")
 EFFECTS = ("delta_equity", "delta_price_diff", "delta_pos_diff", "delta_fx_diff", "delta_market_diff")
@@ -19,16 +20,29 @@ def segment_overview(totals: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DE
 
     Amounts are in the reporting currency, and null where they depend on a snapshot without a usable rate.
     """
-    metrics = (denoise(value).alias(name) for name, value in _overview_metrics().items())
-    return _per_segment(totals, runs, desk).select("run_id", "segment", *metrics)
+    return _as_overview(_per_segment(totals, runs, desk))
 
 
 def overview_report(totals: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
     """The overview as one line per metric, cut to a whole `amount` and `shown` with thousands separators."""
+    return _as_report(_per_segment(totals, runs, desk))
+
+
+def both_overviews(totals: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> tuple[DataFrame, DataFrame]:
+    """The `segment_overview` and the `overview_report`, from one pass over the `totals`."""
+    segments = pin(_per_segment(totals, runs, desk))
+    return _as_overview(segments), _as_report(segments)
+
+
+def _as_overview(segments: DataFrame) -> DataFrame:
+    metrics = (denoise(value).alias(name) for name, value in _overview_metrics().items())
+    return segments.select("run_id", "segment", *metrics)
+
+
+def _as_report(segments: DataFrame) -> DataFrame:
     amounts = (value.try_cast("long").alias(name) for name, value in _overview_metrics().items())
     return (
-        _per_segment(totals, runs, desk)
-        .select("run_id", "segment", *amounts)
+        segments.select("run_id", "segment", *amounts)
         .unpivot(["run_id", "segment"], [*EXPOSURE, *EFFECTS], "metric", "amount")
         .withColumn("shown", F.format_number("amount", 0))
     )

@@ -10,7 +10,7 @@ from bursar.functions.nulls import present
 from bursar.functions.numbers import unsigned_zero
 from bursar.plans.joins import join_lookup
 from bursar.plans.ordered import Ordering
-from bursar.plans.small import broadcast_if_small
+from bursar.plans.small import broadcast_if_small, restrict
 
 CORRECTION_KEY = ["epoch", "asset"]
 
@@ -42,8 +42,10 @@ def apply_corrections(holdings: DataFrame, corrections: DataFrame, desk: Desk =
 
 def corrections_audit(corrections: DataFrame, requests: DataFrame) -> DataFrame:
     """Per requested run, every correction to either of its epochs, whether or not it is in force."""
-    epochs = requests.select("run_id", F.explode(F.array_distinct(F.array("epoch_t", "epoch_t_1"))).alias("epoch"))
-    return corrections.join(broadcast_if_small(epochs), "epoch").select(
+    either_end = F.explode(F.array_distinct(F.array("epoch_t", "epoch_t_1")))
+    epochs = broadcast_if_small(requests).select("run_id", either_end.alias("epoch"))
+    wanted = restrict(corrections, "epoch", requests.select("epoch_t", "epoch_t_1"))
+    return wanted.join(epochs, "epoch").select(
         "run_id", "correction_id", "epoch", "asset", F.col("difference_native").alias("diff_native"), "comments"
     )
 

@@ -1,12 +1,13 @@
 """The daily history of gaps.
 
 Its wide form, which the desk keeps, has one row per asset and one `diff_native_YYYYMMDD` column per day. Its
-long form has one cell `(asset, history_date, diff_native)` per row.
+long form has one cell `(asset, history_date, diff_native)` per row. A row without a date there says only that its
+asset is known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from bursar.functions.times import day_of
 from bursar.plans.small import broadcast_if_small, pin, restrict
 from bursar.sources.schemas import history_column, history_dates
 
-MAX_DATES = 10_000
+_BEFORE_ANY_RUN = -(2**63)
 
 
 def tidy_history(wide: DataFrame) -> DataFrame:
@@ -43,12 +44,12 @@ def filled_cells(tidy: DataFrame) -> DataFrame:
     return tidy.select("asset", F.inline(history_cells(history_dates(tidy.columns)))).dropna()
 
 
-def to_wide(cells: DataFrame, dates: Sequence[date], pick: Column | None = None) -> DataFrame:
-    """One row per asset and a column per date. The aggregate `pick` settles rival cells, by default the largest."""
+def to_wide(cells: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """One row per asset and a column per date, with the largest of any rival cells."""
     if not dates:
         return cells.select("asset").distinct()
     by_date = cells.groupBy("asset").pivot("history_date", [day.isoformat() for day in dates])
-    return by_date.agg(F.max("diff_native") if pick is None else pick).toDF("asset", *map(history_column, dates))
+    return by_date.agg(F.max("diff_native")).toDF("asset", *map(history_column, dates))
 
 
 def closing_history(holdings: DataFrame, calendar: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -67,36 +68,53 @@ def adds_date(wide: DataFrame) -> Column:
 
 
 def upsert_history(wide: DataFrame, holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK) -> DataFrame:
-    """The wide history after applying the later snapshot of every run, in order of `run_id`.
+    """The wide history after `revise_cells` has applied the runs to it."""
+    history, known_dates = tidy_history(wide), history_dates(wide.columns)
+    cells, dates = revise_cells(lambda _: known_cells(history), known_dates, holdings, runs, desk)
+    return to_wide(cells, dates)
+
+
+def known_cells(tidy: DataFrame) -> DataFrame:
+    """The `filled_cells`, and a row without a date for every asset."""
+    cells = F.filter(history_cells(history_dates(tidy.columns)), lambda cell: cell["diff_native"].isNotNull())
+    return tidy.select("asset", F.inline(F.array_append(cells, F.lit(None))))
+
+
+def revise_cells(
+    read: Callable[[list[date]], DataFrame],
+    known_dates: Sequence[date],
+    holdings: DataFrame,
+    runs: DataFrame,
+    desk: Desk = DEFAULT_DESK,
+) -> tuple[DataFrame, list[date]]:
+    """Apply the later snapshot of every run, in order of `run_id`. Returns the revised cells and all known dates.
+
+    `read` gives the `known_cells` of at least the dates that it is asked for, and all of those without a date.
 
     A run on a new date stores all its gaps and makes its assets known. A run on a known date replaces the
     cells of known assets only. So an asset is known from the first run that opened a date with it, and a cell
     ends up with the last gap offered since then. That lets all runs be applied in a single pass.
     """
-    history, known_dates = tidy_history(wide), history_dates(wide.columns)
-    later = restrict(holdings, "epoch", runs.select("epoch_t"))
     snapshots = _snapshots_to_apply(runs, known_dates)
-    offered_dates = sorted(row[0] for row in snapshots.select("history_date").distinct().take(MAX_DATES + 1))
-    if len(offered_dates) > MAX_DATES:
-        raise ValueError(f"The runs span more than {MAX_DATES} dates, which is too many for a wide table")
-
+    offered_dates = sorted({row.history_date for row in snapshots.select("history_date").collect()})
+    later = restrict(holdings, "epoch", snapshots.select("epoch"))
     gaps = later.groupBy("epoch", "asset").agg(F.max("diff_native").alias("diff_native"))
-    offers = gaps.join(broadcast_if_small(snapshots), "epoch")
-    if not desk.admit_new_assets:
-        known_since = F.min("opening_run").over(Window.partitionBy("asset"))
-        offers = (
-            offers.join(history.select("asset", F.lit(True).alias("was_known")), "asset", "left")
-            .withColumn("accepted", F.col("was_known") | (F.col("last_run") >= known_since))
-            .where("accepted")
-        )
-    update = to_wide(offers, offered_dates, F.max_by("diff_native", "last_run"))
-
-    def newest(day: date) -> str:
-        sides = (side for side, dates in (("new", offered_dates), ("old", known_dates)) if day in dates)
-        return f"coalesce({', '.join(f'{side}.{history_column(day)}' for side in sides)}) AS {history_column(day)}"
-
-    merged = history.alias("old").join(update.alias("new"), "asset", "full")
-    return merged.selectExpr("asset", *map(newest, sorted({*known_dates, *offered_dates})))
+    offers = gaps.join(broadcast_if_small(snapshots), "epoch").drop("epoch")
+
+    # An asset has at most one row per date and snapshot here, however many holdings it has.
+    last_run, per_asset = F.col("last_run"), Window.partitionBy("asset")
+    was_known = F.bool_or(last_run.isNull()).over(per_asset) | desk.admit_new_assets
+    cell = F.struct("history_date", "diff_native")
+    cells = (
+        read(offered_dates)
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumn("accepted", was_known | (last_run >= F.min("opening_run").over(per_asset)))
+        .where("accepted")
+        .select("asset", "last_run", F.inline(F.array(cell, F.lit(None))))
+        .groupBy("asset", "history_date")
+        .agg(F.max_by("diff_native", F.coalesce(last_run, F.lit(_BEFORE_ANY_RUN))).alias("diff_native"))
+    )
+    return cells, sorted({*known_dates, *offered_dates})
 
 
 def recent_history(tidy: DataFrame, watched: DataFrame, length: int) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.books import Books, Inputs
-from bursar.jobs.history import export_history, rebuild_month, update_history
+from bursar.jobs.daily_close import close_day
+from bursar.jobs.history import StoredHistory, export_history, rebuild_month
 from bursar.operators import history
 from bursar.operators.breaks import extreme_candidates, watch_list
 from bursar.operators.runs import latest_request
@@ -34,7 +36,9 @@ WHERE coalesce(a.diff_native, c.diff_native) IS NOT NULL"""
 
 def history_upsert(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Apply every run to the stored history, and return its filled cells."""
-    return history.filled_cells(update_history(Books.at(spark, inputs), scratch_folder(spark)))
+    stored = StoredHistory(Books.at(spark, inputs), scratch_folder(spark))
+    stored.update()
+    return stored.cells()
 
 
 HISTORY_UPSERT_SQL = _history_after("true")
@@ -85,7 +89,6 @@ def recent_break_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each asset on the latest run's watch list, its gap on the last 20 dates, that run's date included."""
     books = Books.at(spark, inputs)
     books.requests = pin(latest_request(books.requests))
-    books.runs = books.dated_requests
     admitting = replace(books.desk, admit_new_assets=True)
     updated = history.upsert_history(books.history, books.holdings, books.runs, admitting)
     watched = watch_list(extreme_candidates(books.moves, books.desk), books.desk)
@@ -93,10 +96,28 @@ def recent_break_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 RECENT_BREAK_HISTORY_SQL = f"""WITH {POSITIONS},
-runs AS (SELECT * FROM dated_requests WHERE run_id = (SELECT max(run_id) FROM recon_runs)), {MOVES}, {CELLS},
+runs AS (SELECT * FROM dated_requests WHERE complete AND run_id = (SELECT max(run_id) FROM recon_runs)),
+{MOVES}, {CELLS},
 dates AS (SELECT history_date FROM known_dates UNION SELECT t1::DATE FROM runs ORDER BY 1 DESC LIMIT 20),
 wanted AS (SELECT asset, unnest((SELECT list(history_date) FROM dates)) AS history_date FROM watched),
 newest AS (
     SELECT asset, t1::DATE AS history_date, max(gap) AS gap FROM runs JOIN holdings ON epoch = epoch_t GROUP BY ALL)
 SELECT asset, history_date, coalesce(gap, diff_native) AS diff_native
 FROM wanted LEFT JOIN newest USING (asset, history_date) LEFT JOIN cells USING (asset, history_date)"""
+
+
+def daily_close_run(spark: SparkSession, inputs: Inputs, day: date = date(2025, 3, 31)) -> DataFrame:
+    """Close a day against the day before, write its reports, and return every cell of the history CSV."""
+    return history.to_long(close_day(Books.at(spark, inputs), scratch_folder(spark), day)["history"])
+
+
+DAILY_CLOSE_RUN_SQL = f"""WITH {POSITIONS}, {HOLDINGS}, {CELLS},
+offers AS (
+    SELECT asset, snapshot_ts::DATE AS history_date, max(gap) AS gap FROM holdings
+    WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM pos WHERE snapshot_ts <= TIMESTAMP '2025-03-31 22:00:00')
+    GROUP BY ALL),
+assets AS (SELECT asset FROM cells UNION SELECT asset FROM offers ANTI JOIN known_dates USING (history_date)),
+dates AS (SELECT history_date FROM known_dates UNION SELECT history_date FROM offers),
+wanted AS (SELECT asset, unnest((SELECT list(history_date) FROM dates)) AS history_date FROM assets)
+SELECT asset, history_date, coalesce(gap, diff_native) AS diff_native
+FROM wanted LEFT JOIN offers USING (asset, history_date) LEFT JOIN cells USING (asset, history_date)"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,14 +14,16 @@ from pyspark.sql import functions as F
 from bursar import Desk, Source, Tables
 from bursar.books import Books
 from bursar.jobs import feeds, history, monitor, reconciled, statement
+from bursar.jobs.daily_close import close_day
 from bursar.jobs.reconciliation import reconcile
 from bursar.operators.history import filled_cells
 from bursar.queries.feeds import POSITION_FEED_MERGE_SQL, RFQ_CHANGE_MERGE_SQL
 from bursar.queries.history import HISTORY_UPSERT_SQL
 from bursar.queries.inventory import INVENTORY_LOG_BACKFILL_SQL
 from bursar.sources.schemas import MissingColumnsError
+from bursar.sources.statement_files import read_statement_lines
 from tests import messy
-from tests.builders import at, books_of, frame, numbered, records
+from tests.builders import arrow_table, at, books_of, frame, numbered, records
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.examples import INVENTORY, RECONCILIATION
 
@@ -36,6 +40,7 @@ def test_the_reconciliation_writes_every_report(spark, tmp_path, output):
         "reward_income": 1,
         "stable_balances": 2,
         "overview": 4,
+        "overview_report": 40,
         "breaks": 3,
         "watch_list": 2,
         "watched_history": 4,
@@ -44,6 +49,18 @@ def test_the_reconciliation_writes_every_report(spark, tmp_path, output):
     first, second = date(2025, 3, 1), date(2025, 3, 2)
     expected = [("BTC", first, 0.5), ("BTC", second, 0.75), ("NEW", first, None), ("NEW", second, 600)]
     assert_rows(reports["watched_history"], expected)
+    assert_rows(spark.read.csv(f"{output}/history_csv", header=True).where("asset = 'BTC'"), [("BTC", "0.5", "0.75")])
+
+
+def test_closing_a_day_twice_gives_the_reports_of_its_two_epochs(spark, tmp_path, output):
+    books = books_of(spark, tmp_path, **RECONCILIATION)
+    by_epoch = reconcile(books, str(tmp_path / "by_epoch"))
+    close_day(books, output, date(2025, 3, 2))
+    by_day = close_day(books, output, date(2025, 3, 2))
+    for name, rows in by_epoch.items():
+        assert_rows(by_day[name].drop("epoch"), rows_of(rows.drop("epoch")))
+    assert_rows(by_day["history"], rows_of(history.current_history(books, f"{tmp_path}/by_epoch/history")))
+    assert all(file.endswith(".csv") for file in by_day["history"].inputFiles())
 
 
 def test_a_reconciliation_restarted_after_a_stop_equals_a_clean_one(spark, messy_dir, tmp_path, output):
@@ -66,6 +83,50 @@ def test_a_missing_column_stops_the_reconciliation_before_it_writes(spark, tmp_p
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(reconcile, "positions"), (reconciled.store_reconciled, "positions"), (feeds.normalize_feed, "position_feed")],
+)
+def test_a_column_missing_from_a_later_file_stops_a_job_before_it_writes(spark, tmp_path, output, job, table):
+    books = books_of(spark, tmp_path, **RECONCILIATION)
+    narrow = arrow_table(table, [{"epoch": 244, "asset": "BTC"}]).drop_columns("global_desired_quantity")
+    pq.write_table(narrow, tmp_path / f"{table}.parquet" / "part-999 late.parquet")
+    with pytest.raises(MissingColumnsError, match="global_desired_quantity in .*part-999"):
+        job(books, output)
+    assert not Path(output).exists()
+
+
+def test_a_growing_list_of_runs_builds_the_history_of_one_clean_pass(spark, tmp_path, output):
+    positions = records(
+        "epoch snapshot_ts asset price current_quantity",
+        (1, at(1, 22), "NEW", 1, 1),
+        (2, at(2, 22), "NEW", 1, 2),
+        (3, at(3, 22), "NEW", 1, 3),
+    )
+    requests = records("run_id epoch_t epoch_t_1", (1, 1, 1), (2, 2, 1), (3, 3, 2))
+    old = records("asset diff_native_20250301", ("EMPTY", None))
+    root = books_of(spark, tmp_path, positions=positions, recon_runs=requests, diff_history=old).tables.root
+    files = []
+    for last_run, readable in ((2, "epoch <= 2"), (3, "epoch = 3"), (3, "false")):
+        books = Books.at(spark, root)
+        books.requests = books.requests.where(F.col("run_id") <= last_run)
+        guarded = F.when(F.expr(readable), F.col("current_quantity")).otherwise(F.raise_error(F.lit("read again")))
+        books.positions = books.positions.withColumn("current_quantity", guarded)
+        wide = history.update_history(books, output)
+        files.append(set(wide.inputFiles()))
+    assert_rows(wide, [("EMPTY", None, None, None), ("NEW", None, 2, 3)])
+    assert re.findall(r"history_date=2025[^/]*", " ".join(files[1] - files[0])) == ["history_date=2025-03-03"]
+    assert files[2] == files[1]
+
+
+def test_a_run_can_be_applied_again_on_request(spark, tmp_path, output):
+    books = books_of(spark, tmp_path, **RECONCILIATION)
+    history.update_history(books, output)
+    books.corrections = books.corrections.limit(0)
+    for again, gap in ((False, 600), (True, 1000), (True, 1000)):
+        assert_rows(history.update_history(books, output, again).where("asset = 'NEW'"), [("NEW", None, gap)])
+
+
 def test_runs_applied_on_different_days_build_the_same_history(spark, messy_dir, output):
     for chosen in ("run_id <= 3", "run_id <= 3", "run_id > 3"):
         books = Books.at(spark, str(messy_dir))
@@ -99,6 +160,13 @@ def test_reconciling_an_epoch_again_replaces_only_that_epoch(spark, tmp_path, ou
     assert_rows(reconciled.store_reconciled(books, output, epochs=[100]).groupBy("epoch").count(), [(244, 1)])
 
 
+def test_an_epoch_that_has_lost_its_prices_keeps_no_rows(spark, tmp_path, output):
+    books = books_of(spark, tmp_path, **RECONCILIATION)
+    reconciled.store_reconciled(books, output)
+    books.positions = books.positions.where("epoch = 244").withColumn("price", F.lit(None).cast("double"))
+    assert_rows(reconciled.store_reconciled(books, output).groupBy("epoch").count(), [(100, 6)])
+
+
 def test_restating_twice_changes_nothing_more(spark, tmp_path, output):
     reconciled.store_reconciled(books_of(spark, tmp_path / "before", positions=RECONCILIATION["positions"]), output)
     books = books_of(spark, tmp_path / "after", corrections=RECONCILIATION["corrections"])
@@ -200,6 +268,25 @@ def test_the_running_balance_follows_the_file_and_carries_on_after_a_blank(spark
     assert_rows(statement.write_running_balance(spark, str(file), output), expected)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_ragged_lines_keep_their_place_and_are_quarantined(spark, tmp_path, output, multiline):
+    # The damaged lines are made up for the test.
+    file = tmp_path / "statement.csv"
+    file.write_text('Date,USDT\n2025-03-01,10\n2025-03-02\n 2025-03-02,12,5\n2025-03-02,"12,5"\nsoon,1\n2025-03-02,2\n')
+    balances = statement.write_running_balance(spark, str(file), output, multiline).select("seq", "balance")
+    assert_rows(balances, [(1, 10), (2, None), (3, None), (4, None), (5, 11), (6, 13)])
+    expected = [
+        (2, "2025-03-02", "short_line", 10),
+        (3, " 2025-03-02,12,5", "long_line", 10),
+        (4, "2025-03-02,12,5", "bad_amount", 10),
+        (5, "soon,1", "bad_date", 11),
+    ]
+    assert_rows(statement.write_faulty_lines(spark, str(file), output, multiline), expected)
+    daily = statement.write_daily_statement(read_statement_lines(spark, str(file), multiline), output)
+    assert_rows(daily.select("closing_balance"), [(10,), (12,)])
+    assert_rows(written(spark, output, "quarantined_lines").select("seq"), [(2,), (3,), (4,), (5,)])
+
+
 def test_the_daily_statement_fills_quiet_days_and_quarantines_bad_lines(spark, output):
     lines = records("date_text usdt", ("2025-03-03", "-2"), ("2025-03-01", "5"), ("soon", "1"), (None, "x"))
     daily = statement.write_daily_statement(frame(spark, "usdt_movements", numbered("seq", lines)), output)

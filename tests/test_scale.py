@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from bursar import Source, Tables
 from bursar.books import Books
+from bursar.jobs.feeds import merge_quotes
+from bursar.jobs.reconciliation import reconcile
+from bursar.operators.inventory import open_quotes
 from bursar.plans.joins import join_lookup
-from bursar.plans.ordered import Ordering
+from bursar.plans.ordered import Ordering, rank_largest_first
 from bursar.queries.catalog import QUERIES, sql_definition
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 def plan_of(frame):
@@ -34,6 +37,20 @@ def configured(spark, **settings):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of everything that is checkpointed during a test, which the final plan no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return plans
+
+
 def largest_task_share(frame):
     """The share of the rows that the busiest task produces, with no column pruned away."""
     sizes = Counter(row[-1] for row in rows_of(frame.withColumn("task", F.spark_partition_id()))).values()
@@ -92,6 +109,33 @@ def test_a_run_reads_only_the_partitions_of_its_two_epochs(spark, messy_dir, out
     assert re.search(r"PartitionFilters: .*epoch#\d+L? (as bigint\) )?IN \(10,20\)", plan_of(books.pair_totals))
 
 
+def test_a_run_reads_only_the_corrections_of_its_two_epochs(spark, messy_dir, output, checkpointed_plans):
+    books = Books.at(spark, str(messy_dir))
+    books.requests = books.requests.where("run_id = 1")
+    reconcile(books, output)
+    filters = re.findall(r"(PushedFilters: .*\n)?ReadSchema: struct<correction_id", "".join(checkpointed_plans))
+    assert filters and all("In(epoch, [10,20])" in pushed for pushed in filters)
+
+
+@pytest.mark.parametrize("name", ["flow_adjusted_breaks", "break_explanation_search", "snapshot_price_check"])
+def test_no_nested_loop_or_python_worker_before_a_checkpoint(spark, messy_dir, checkpointed_plans, name):
+    QUERIES[name](spark, str(messy_dir))
+    assert checkpointed_plans
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", "".join(checkpointed_plans))
+
+
+def test_ranking_moves_the_rows_twice(spark, checkpointed_plans):
+    rows = spark.range(3000).selectExpr("id % 2 AS key", "id % 7 AS size", "string(id) AS payload")
+    ranked = rank_largest_first(rows, ["key"], F.col("size"), "place")
+    assert len(re.findall(r"\) Exchange\nInput .*payload", "".join([*checkpointed_plans, plan_of(ranked)]))) == 2
+    assert_rows(ranked, rows_of(rows.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY size DESC)")))
+
+
+def test_the_filter_for_open_quotes_reaches_the_stored_files(spark, messy_dir, output):
+    merged = merge_quotes(Books.at(spark, str(messy_dir)), output)
+    assert re.search(r"PushedFilters: .*IsNull\(executed_at\)", plan_of(open_quotes(merged)))
+
+
 def test_a_running_sum_over_one_key_is_shared_evenly_by_the_tasks(spark):
     with configured(spark, shuffle_partitions="16"):
         ordering = Ordering([], ["id"])
