@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,18 @@ from bursar.operators.flows import REPORTING_LAG, daily_net_flows
 from bursar.plans.joins import join_lookup
 from bursar.plans.latest import latest_per_key
 from bursar.plans.ordered import Ordering
-from bursar.plans.small import broadcast_if_small
+from bursar.plans.small import broadcast_if_small, pin
 from bursar.session import materialize
 
 _BREAK = ["run_id", "asset"]
 _RECORD = ("source", "mutation_id", "recorded_at")
 _ROUNDING = 1e-9
+# No fit counts as closer than this share of its break, because rounded amounts can agree exactly by chance.
+_RESOLUTION = 1e-6
+# Single suspects, those with evidence, and pairs each have their own try at a coincidence.
+_KINDS_OF_FIT = 3
+# A movement arrived late if it came after the average one that took effect this many days later.
+_LATE_DAYS = 2
 
 
 def explain_breaks(
@@ -31,6 +38,8 @@ def explain_breaks(
     runs: DataFrame,
     margin: timedelta = timedelta(days=1),
     tolerance: float = 0.2,
+    max_chance: float = 0.05,
+    credible_chance: float = 0.005,
     desk: Desk = DEFAULT_DESK,
 ) -> DataFrame:
     """For each asset on a run's watch list, the one or two nearby records that best account for its largest break.
@@ -42,46 +51,47 @@ def explain_breaks(
     - `late`: it was recorded outside the period but reached the balances inside it.
     - `blank_amount`: a blank amount erased it from the expected flows.
 
-    One suspect fits if it leaves at most `tolerance` of the break, and no more than the threshold. Two fit by
-    chance far more easily, so they may leave only the square of that share. One is preferred to two, and then
-    the closer fit. The result has a row per proposed suspect, and a single row with `items` 0 for a break that
-    nothing fits. The more `records` lie nearby, the likelier a fit is chance.
+    Its `evidence` is what speaks against it apart from its amount: a `twin` booking, a `late_arrival` or that blank.
+
+    One suspect fits if it leaves at most `tolerance` of the break, and no more than the threshold. Two may leave only
+    the square of that share. A fit's `chance` is the number of equally close fits to be expected by coincidence among
+    that many records, and a suspect with evidence competes only with others that have some. Fits above `max_chance`
+    are dropped, so the more records lie nearby, the closer a fit has to be. Up to `credible_chance` it is `credible`.
+
+    Credible fits come first, then single suspects, then the closer fit. The result has a row per proposed suspect, and
+    a single row with `items` 0 for a break that nothing fits. `records` counts those of the days around the run.
     """
     sized = unexplained(candidates, desk).select(
         *_BREAK, "breaks_native", "breaks_nominal", "price_t", F.abs("breaks_nominal").alias("size")
     )
-    breaks = materialize(latest_per_key(sized, _BREAK, ["size"]))
-    nearby = materialize(_near_breaks(_records(ledger, rewards, desk), breaks, runs, margin))
-    largest = F.max(F.greatest(F.abs("amount"), F.abs("erased")) / F.abs("breaks_native"))
-    reach = nearby.groupBy(*_BREAK).agg(F.count("*").alias("records"), largest.alias("largest_share"))
+    breaks, records = materialize(latest_per_key(sized, _BREAK, ["size"])), _records(ledger, rewards, desk)
+    reach = materialize(_reach(records, _days_around(breaks, runs, margin)))
 
     # Two bounds that lose no fit: one suspect of a pair accounts for about half the break, and the other for at
     # least what the largest record leaves over.
-    share, slack = F.col("suspect.effect_native") / F.col("breaks_native"), tolerance**2 + _ROUNDING
-    searched = join_lookup(nearby, reach.where(F.col("largest_share") >= 0.5 - slack), _BREAK, "inner")
-    is_large = share >= 0.5 - slack
-    suspects = _suspects(searched).where(is_large | (share >= 1 - F.col("largest_share") - slack))
-
-    explained = F.aggregate("proposal", F.lit(0.0), lambda amount, suspect: amount + suspect["effect_native"])
-    residual = (F.col("breaks_native") - explained) * F.col("price_t")
-    merit = F.struct(F.size("proposal").alias("items"), F.abs(residual), residual.alias("residual"), "proposal")
-    allowed = F.least(F.col("size") * F.pow(tolerance, F.size("proposal")), F.lit(desk.break_threshold))
-    best = (
-        _proposals(suspects, is_large)
-        .where(F.abs(residual) <= allowed)
-        .groupBy(*_BREAK)
-        .agg(F.min(merit).alias("best"))
-    )
+    slack = tolerance**2 + _ROUNDING
+    is_large = _share("suspect") >= 0.5 - slack
+    reachable = breaks.join(reach.where(F.col("largest_share") >= 0.5 - slack), _BREAK)
+    nearby = _near_breaks(records, _days_around(reachable, runs, margin), margin)
+    suspects = _suspects(nearby).where(is_large | (_share("suspect") >= 1 - F.col("largest_share") - slack))
+    proposals = _proposals(materialize(_with_neighbours(suspects.select(*breaks.columns, "suspect"), is_large)))
+
+    items, residual, chance = F.size("proposal"), F.col("residual_nominal"), F.col("chance")
+    allowed = F.least(F.col("size") * F.pow(tolerance, items), F.lit(desk.break_threshold))
+    merit = F.struct(chance > credible_chance, items.alias("items"), F.abs(residual), chance, residual, "proposal")
+    fitting = proposals.where((F.abs(residual) <= allowed) & (chance <= max_chance))
     return (
         breaks.join(reach, _BREAK, "left")
-        .join(best, _BREAK, "left")
+        .join(fitting.groupBy(*_BREAK).agg(F.min(merit).alias("best")), _BREAK, "left")
         .select(
             *_BREAK,
             "breaks_native",
             "breaks_nominal",
             F.coalesce("records", F.lit(0)).alias("records"),
             F.coalesce("best.items", F.lit(0)).alias("items"),
-            F.coalesce("best.residual", "breaks_nominal").alias("residual_nominal"),
+            F.coalesce("best.residual_nominal", "breaks_nominal").alias("residual_nominal"),
+            "best.chance",
+            F.coalesce(F.col("best.chance") <= credible_chance, F.lit(False)).alias("credible"),
             F.inline_outer("best.proposal"),
         )
     )
@@ -89,15 +99,23 @@ def explain_breaks(
 
 def _records(ledger: DataFrame, rewards: DataFrame, desk: Desk) -> DataFrame:
     """The crypto movements and daily rewards under common column names."""
-    movements = ledger.where(present("quantity")).select(
+    arrivals = ledger.groupBy(F.date_sub(day_of("booked_at"), _LATE_DAYS).alias("day")).agg(
+        F.avg("mutation_id").alias("late_from")
+    )
+    dated = ledger.where(present("quantity")).withColumn("day", day_of("booked_at"))
+    movements = dated.join(broadcast_if_small(pin(arrivals)), "day", "left").select(
         "asset",
+        "day",
+        "account",
         F.lit("ledger").alias("source"),
         "mutation_id",
         F.col("booked_at").alias("recorded_at"),
         F.col("quantity").cast("double").alias("amount"),
+        (F.col("mutation_id") > F.col("late_from")).alias("arrived_late"),
     )
     reward_days = daily_net_flows(rewards, desk).select(
         "asset",
+        F.col("flow_date").alias("day"),
         F.lit("reward").alias("source"),
         midnight(F.col("flow_date")).alias("recorded_at"),
         F.col("flow_native").alias("amount"),
@@ -106,41 +124,64 @@ def _records(ledger: DataFrame, rewards: DataFrame, desk: Desk) -> DataFrame:
     return movements.unionByName(reward_days, allowMissingColumns=True).where(~is_stable(desk))
 
 
-def _near_breaks(records: DataFrame, breaks: DataFrame, runs: DataFrame, margin: timedelta) -> DataFrame:
-    """Each break with its asset's records around the run, and whether they lie `inside` the run's own period."""
-    moment, start, end = F.col("recorded_at"), F.col("time_t_1"), F.col("time_t")
-    days = F.sequence(day_of(start - margin), day_of(end + REPORTING_LAG + margin))
+def _days_around(breaks: DataFrame, runs: DataFrame, margin: timedelta) -> DataFrame:
+    """Each break with the times of its run, once for every `day` on which one of its records may lie."""
+    start, end = F.col("time_t_1"), F.col("time_t")
     periods = breaks.join(broadcast_if_small(runs).where(start <= end).select("run_id", start, end), "run_id")
+    days = F.sequence(day_of(start - margin), day_of(end + REPORTING_LAG + margin))
+    return periods.withColumn("day", F.explode(days))
+
+
+def _reach(records: DataFrame, days: DataFrame) -> DataFrame:
+    """Per break, the number of records on its `days` and the largest share of it that one could account for."""
+    largest = F.max(F.greatest(F.abs("amount"), F.abs("erased")))
+    daily = records.groupBy("asset", "day").agg(F.count("*").alias("records"), largest.alias("largest"))
+    share = F.col("largest") / F.abs("breaks_native")
+    by_break = days.join(daily, ["asset", "day"]).groupBy(*_BREAK)
+    return by_break.agg(F.sum("records").alias("records"), F.max(share).alias("largest_share"))
+
+
+def _near_breaks(records: DataFrame, days: DataFrame, margin: timedelta) -> DataFrame:
+    """Each break with its asset's records around the run, whether they lie `inside` its period, and their `evidence`."""
+    moment, start, end = F.col("recorded_at"), F.col("time_t_1"), F.col("time_t")
     is_reward = F.col("source") == "reward"
     last = F.when(is_reward, end + REPORTING_LAG).otherwise(end)
     inside = F.when(is_reward, moment >= start).otherwise(moment > start) & (moment <= last)
+
+    wanted = materialize(records.join(days, ["asset", "day"], "left_semi"))
+    booking = ["asset", "source", "account", "recorded_at", "amount"]
+    twins = wanted.groupBy(*booking).agg(F.count("*").alias("bookings")).where("bookings > 1")
+    evidence = F.when(present("bookings"), "twin").when(F.col("arrived_late"), "late_arrival")
     return (
-        records.withColumn("day", day_of(moment))
-        .join(periods.withColumn("day", F.explode(days)), ["asset", "day"])
+        join_lookup(wanted, twins, booking)
+        .join(days, ["asset", "day"])
         .where(moment.between(start - margin, last + margin))
-        .select(*breaks.columns, *_RECORD, "amount", "erased", inside.alias("inside"))
+        .withColumns({"inside": inside, "evidence": evidence})
     )
 
 
 def _suspects(nearby: DataFrame) -> DataFrame:
     """Each record once per cause, with how far it would have moved the gap under that cause."""
-    inside, amount = F.col("inside"), F.col("amount")
+    inside, amount, evidence = F.col("inside"), F.col("amount"), F.col("evidence")
     effects = {
-        "lost": F.when(inside, -amount),
-        "repeated": F.when(inside, amount),
-        "late": F.when(~inside, amount),
-        "blank_amount": F.when(inside, F.col("erased")),
+        "lost": (F.when(inside, -amount), evidence),
+        "repeated": (F.when(inside, amount), evidence),
+        "late": (F.when(~inside, amount), evidence),
+        "blank_amount": (F.when(inside, F.col("erased")), F.lit("blank_amount")),
     }
     causes = (
-        F.struct(*_RECORD, F.lit(cause).alias("cause"), effect.alias("effect_native"))
-        for cause, effect in effects.items()
+        F.struct(*_RECORD, F.lit(cause).alias("cause"), effect.alias("effect_native"), shown.alias("evidence"))
+        for cause, (effect, shown) in effects.items()
     )
-    suspects = nearby.withColumn("suspect", F.explode(F.array(*causes))).drop(*_RECORD, "amount", "erased", "inside")
-    return suspects.where(F.col("suspect.effect_native") != 0)
+    return nearby.withColumn("suspect", F.explode(F.array(*causes))).where(F.col("suspect.effect_native") != 0)
 
 
-def _proposals(suspects: DataFrame, is_large: Column) -> DataFrame:
-    """Every large suspect alone, and with each of the two suspects nearest to the rest of its break.
+def _share(suspect: str) -> Column:
+    return F.col(f"{suspect}.effect_native") / F.col("breaks_native")
+
+
+def _with_neighbours(suspects: DataFrame, is_large: Column) -> DataFrame:
+    """Every large suspect, with the suspects just `below` and `above` the rest of its break.
 
     The best pair is always among these. A large suspect is sorted in a second time at the effect that it still
     needs, where it meets its neighbours, so the search costs a sort and not all pairs.
@@ -154,10 +195,33 @@ def _proposals(suspects: DataFrame, is_large: Column) -> DataFrame:
     offered = F.when(~F.col("asks"), F.col("suspect"))
     line = by_effect.split(suspects.select("*", F.inline(places)).where(~F.col("asks") | is_large))
     line = by_effect.reversed().previous(by_effect.previous(line, {"below": offered}), {"above": offered})
+    return line.where("asks").select(*suspects.columns, "below", "above")
+
+
+def _proposals(large: DataFrame) -> DataFrame:
+    """Every large suspect alone and with each of its neighbours, with what is left of the break and the `chance`.
+
+    Coincidences are as dense around a break as its suspects are: single ones between half and twice its size, and
+    pairs by how closely the neighbours stand around what each large suspect still needs.
+    """
+    rival, backed = _share("suspect") <= 2, F.col("suspect.evidence").isNotNull()
+    needed = 1 - _share("suspect")
+    spacing = F.coalesce(_share("above"), needed + 0.5) - F.coalesce(_share("below"), needed - 0.5)
+    densities = large.groupBy(*_BREAK).agg(
+        (F.count_if(rival) / math.log(4)).alias("singles"),
+        (F.count_if(rival & backed) / math.log(4)).alias("backed_singles"),
+        F.sum(1 / F.greatest(F.abs(spacing), F.lit(_RESOLUTION))).alias("pairs"),
+    )
 
     def with_partner(name: str) -> Column:
         mine, theirs = (F.struct(*(F.col(f"{side}.{part}") for part in _RECORD)) for side in ("suspect", name))
         return F.when(present(name) & (mine != theirs), F.sort_array(F.array("suspect", name)))
 
     options = F.array_compact(F.array(F.array("suspect"), with_partner("below"), with_partner("above")))
-    return line.where("asks").withColumn("proposal", F.explode(options))
+    explained = F.aggregate("proposal", F.lit(0.0), lambda amount, suspect: amount + suspect["effect_native"])
+    residual = (F.col("breaks_native") - explained) * F.col("price_t")
+    density = F.when(F.size("proposal") > 1, F.col("pairs")).when(backed, F.col("backed_singles"))
+    miss = F.greatest(F.abs(residual) / F.col("size"), F.lit(_RESOLUTION))
+    chance = _KINDS_OF_FIT * 2 * miss * density.otherwise(F.col("singles"))
+    proposals = join_lookup(large, densities, _BREAK).withColumn("proposal", F.explode(options))
+    return proposals.withColumns({"residual_nominal": residual, "chance": chance})

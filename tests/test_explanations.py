@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from datetime import date
 from itertools import combinations, product
@@ -71,5 +72,29 @@ def test_the_search_finds_as_close_a_fit_as_trying_all_pairs(spark, tmp_path):
     assert {items for _, items, _ in expected} == {0, 1, 2}
 
     movements = [(asset, at(11, 3), size) for asset in jumps for size in sizes[asset]]
-    found = explained(spark, tmp_path, jumps, movements, tolerance=0.25)
+    found = explained(spark, tmp_path, jumps, movements, tolerance=0.25, max_chance=math.inf, credible_chance=0)
     assert_rows(found.selectExpr("asset", "items", "abs(residual_nominal)").distinct(), expected)
+
+
+def test_planted_causes_are_credible_among_hundreds_of_movements_and_coincidences_are_not(spark, tmp_path):
+    dice, jumps, movements, planted = random.Random(3), {}, [], []
+    for number in range(45):
+        cause, size = ("lost", "repeated", "late")[number % 3], round(dice.uniform(3000, 9000), 6)
+        own = [(at(12, 3) if cause == "late" else at(11, 3), size)]
+        own += [(at(11, dice.randrange(22)), dice.lognormvariate(8, 1)) for _ in range(300)]
+        planted.append((f"REAL{number}", len(movements) + 1, cause))
+        for asset, factors in ((f"REAL{number}", [1]), (f"FALSIFIED{number}", [1.6, 1 / 1.6])):
+            jumps[asset] = -size if cause == "lost" else size
+            movements += [(asset, time, f"{amount * dice.choice(factors):.6f}") for time, amount in own]
+    found = explained(spark, tmp_path, jumps, movements).collect()
+    assert {row.asset for row in found} == set(jumps)
+    assert_rows([(row.asset, row.mutation_id, row.cause) for row in found if row.credible], planted)
+    assert len({row.asset for row in found if row["items"] and row.asset.startswith("FALSIFIED")}) <= 5
+
+
+def test_direct_evidence_makes_a_looser_fit_credible(spark, tmp_path):
+    crowd = [(asset, at(11, 5), 2600 + 37 * step) for asset in ("PLAIN", "TWIN", "LATE") for step in range(60)]
+    suspects = [("PLAIN", at(11, 3), 5001), *[("TWIN", at(11, 3), 5001)] * 2, ("OTHER", at(13), 1), ("LATE", at(11, 3), 5001)]
+    found = explained(spark, tmp_path, dict.fromkeys(("PLAIN", "TWIN", "LATE"), -5000), crowd + suspects)
+    expected = [("PLAIN", None, False), ("TWIN", "twin", True), ("LATE", "late_arrival", True)]
+    assert_rows(found.select("asset", "evidence", "credible"), expected)
