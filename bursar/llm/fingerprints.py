@@ -6,6 +6,9 @@ therefore stands in for a compression distance, and the lowest hashes of each se
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,11 +30,18 @@ def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
 
     Equal texts have equal fingerprints. Null and empty texts have the empty one.
     """
+    return fingerprints([text], size)[0]
+
+
+def fingerprints(texts: Sequence[Column], size: int = SIGNATURE_SIZE) -> Column:
+    """An array with the `fingerprint` of each of a row's `texts`. What the row before also has is not parsed again."""
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_signature(phrases(text.as_py() or ""), size) for text in texts], pa.utf8())
+    def signatures(*columns: pa.Array) -> pa.Array:
+        signature = lru_cache(2 * len(columns))(lambda text: _signature(phrases(text), size))
+        rows = [[signature(text.as_py() or "") for text in row] for row in zip(*columns)]
+        return pa.array(rows, pa.list_(pa.utf8()))
 
-    return F.arrow_udf(fingerprints, "string")(text)
+    return F.arrow_udf(signatures, "array<string>")(*texts)
 
 
 def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Column:
@@ -42,7 +52,8 @@ def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Colum
     """
 
     def likenesses(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array([_overlap(a.as_py() or "", b.as_py() or "", size) for a, b in zip(firsts, seconds)], pa.float64())
+        overlaps = [_overlap(a.as_py() or "", b.as_py() or "", size) for a, b in zip(firsts, seconds)]
+        return pa.array(overlaps, pa.float64())
 
     return F.arrow_udf(likenesses, "double")(first, second)
 
