@@ -51,10 +51,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "fingerprint")
     firsts = _first_of_component(prints, seniority, max_distance)
     kept = firsts.where(F.col("first.fingerprint") == F.col("fingerprint")).select("first.key")
-    rows = docs.select(document_key(), F.struct("*").alias("row")).join(kept, "key", "left_semi")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
     # Rows can agree in id and text. The rank filter is applied within each task first, so copies never pile up.
     place = F.expr("row_number() OVER (PARTITION BY key ORDER BY xxhash64(CAST(`row` AS STRING)))")
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    return rows.withColumn("place", place).where("place = 1").join(kept, "key", "left_semi").select("row.*")
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
