@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
@@ -22,9 +24,11 @@ ID_BYTES = 4
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_BATCH_BYTES = 1 << 18
-_REMEMBERED_WORDS = 750_000
-_WORD_START = re.compile(r" (?=\S)")
+_BATCH_BYTES = 20 << 20
+_TEXTS_AT_ONCE = 64
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
+# The bytes that cannot begin a white-space character in UTF-8.
+_IS_VISIBLE = np.array([value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3) for value in range(256)])
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -44,15 +48,15 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         encoder = None
         for batch in regroup(batches, _BATCH_BYTES):
             encoder, rows = encoder or Encoder(definition.value), []
-            for name, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                rows.extend(_pieces(name, ids + _as_bytes([end_id]), capacity))
+            for name, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                rows.extend(_pieces(name, ids.as_py() + _as_bytes([end_id]), capacity))
             yield pa.RecordBatch.from_pylist(rows, _PIECES)
 
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 class Encoder:
-    """A tokenizer that encodes each different word only once, wherever that gives the same ids."""
+    """A tokenizer that encodes each different word of a batch only once, wherever that gives the same ids."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -61,9 +65,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[str, bytes] = {}
         splitter = self._tokenizer.pre_tokenizer
-        # Under the byte-level pattern, a space before any visible character always opens a new token.
         self._by_word = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
@@ -72,19 +74,31 @@ class Encoder:
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         if not self._by_word:
             return self._encode_each(texts)
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
-        split = [_WORD_START.split(text) for text in texts]
-        openings = self._encode_each([words.pop(0) for words in split])
-        new = list(set().union(*split).difference(self._words))
-        self._words.update(zip(new, self._encode_each([f" {word}" for word in new])))
-        return [opening + b"".join(map(self._words.get, words)) for opening, words in zip(openings, split)]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [_as_bytes(found.ids) for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        words = _split_words(texts)
+        distinct = words.values.dictionary_encode()
+        ids = self._encode_each(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _encode_each(self, texts: pa.StringArray) -> pa.BinaryArray:
+        groups = batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE)
+        encoded = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
+        return pa.array([_as_bytes(found.ids) for group in encoded for found in group], pa.binary())
+
+
+def _split_words(texts: pa.StringArray) -> pa.ListArray:
+    """Cut texts where the byte-level pattern always does: at a space before a visible character, and after a word."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    data, text_starts = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+    cuts, letters = np.zeros(len(data) + 1, bool), _IS_LETTER[data]
+    cuts[text_starts] = True
+    cuts[:-2] |= (data[:-1] == 0x20) & _IS_VISIBLE[data[1:]]
+    cuts[1:-1] |= letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
+    starts = np.flatnonzero(cuts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts).astype(np.int32), words)
 
 
 def _as_bytes(ids: list[int]) -> bytes:

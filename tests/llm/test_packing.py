@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,10 +69,12 @@ def test_the_bound_sees_what_the_total_length_does_not():
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     draw = random.Random(0)
-    bits = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "'s", "a", "The", "12", ".", "é", "𝄞"]
+    bits = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "　", "\x1c", "\x85", "'s", "a", "The", "12", ".", "é", "𝄞"]
     texts = ["".join(draw.choices([*bits, "<|endoftext|>"], k=draw.randrange(14))) for _ in range(3000)]
-    found = [np.frombuffer(ids, "<u4").tolist() for ids in Encoder(definition(name)).encode(texts)]
-    assert found == plain_ids(texts, name)
+    encoder = Encoder(definition(name))
+    for batch in (texts, [""], [" "]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(batch)).to_pylist()]
+        assert found == plain_ids(batch, name)
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
