@@ -2,11 +2,12 @@
 
 A value next to a word such as "password" is often only a name or a placeholder. Those are made of what the
 surrounding code and common identifiers already contain, so zstandard, given both as its dictionary, needs few bytes
-for them. A real secret resembles nothing and costs its full length.
+for them. A real secret resembles nothing and costs as much as its characters in any other order.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -50,6 +51,8 @@ _IDENTIFIER_WORDS = """access account address admin application authentication a
 _CONTEXT_CHARS = 2048
 _LEAD_BYTES = 64
 _LEVEL = 19
+# The bytes per character of random hex digits. Text that is poorer than that is no secret in any order.
+_LEAST_RANDOM_COST = 0.5
 
 
 class Span(NamedTuple):
@@ -78,7 +81,7 @@ class Scanner:
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that `text[start:end]` adds per byte of its own.
+        """The compressed bytes that `text[start:end]` adds, as a share of what a random string like it would add.
 
         Other candidates are left out of its surroundings, or a secret that is used twice would vouch for itself.
         """
@@ -89,7 +92,9 @@ class Scanner:
         compressor = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
         # A very short input is stored uncompressed. A lead from the dictionary prevents that at a fixed cost.
         lead = self._identifiers[:_LEAD_BYTES]
-        return (len(compressor.compress(lead + candidate)) - len(compressor.compress(lead))) / len(candidate)
+        scrambled = bytes(random.Random(0).sample(candidate, len(candidate)))
+        fixed, actual, if_random = (len(compressor.compress(lead + value)) for value in (b"", candidate, scrambled))
+        return (actual - fixed) / max(if_random - fixed, _LEAST_RANDOM_COST * len(candidate))
 
     def redact(self, text: str) -> str:
         pieces, done = [], 0
