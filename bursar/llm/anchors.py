@@ -41,8 +41,8 @@ class Windows:
             anchors = self._lowest(hashes)
             edges = run_edges(anchors)
             starts, anchors = edges[:-1], anchors[edges[:-1]]
-            columns = [hashes[anchors].view(np.int64), base + starts, np.diff(edges) + self.length - 1, anchors - starts]
-            found.append(np.column_stack(columns))
+            groups, sizes = hashes[anchors].view(np.int64), np.diff(edges) + self.length - 1
+            found.append(np.column_stack([groups, base + starts, sizes, anchors - starts]))
         return np.concatenate(found)
 
     def subdivide(self, segment: bytes, anchor: int, width: int) -> Iterator[tuple[int, int, int, int]]:

@@ -132,11 +132,9 @@ def _explode(blocks: DataFrame, n: int, bits: int) -> DataFrame:
 def _cells(sender: int, grams: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
     """Cut sorted n-grams into the partitions that their leading `bits` name."""
     partitions = grams >> np.uint64(64 - bits)
-    rows = [
-        {"sender": sender, "partition": int(partitions[a]), "grams": deflate(grams[a:b]), "counts": deflate(counts[a:b])}
-        for a, b in pairwise(run_edges(partitions))
-    ]
-    return pa.Table.from_pylist(rows, _CELLS)
+    spans = pairwise(run_edges(partitions))
+    rows = ((sender, int(partitions[a]), deflate(grams[a:b]), deflate(counts[a:b])) for a, b in spans)
+    return pa.Table.from_pylist([dict(zip(_CELLS.names, row)) for row in rows], _CELLS)
 
 
 class _CountTable:

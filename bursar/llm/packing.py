@@ -66,7 +66,7 @@ def pack(pieces: DataFrame, capacity: int, partition_size: int = 8192, exchanges
         seats = with_total_before(gaps, ["part"], F.lit(1), "seat")
         pairs = broadcast_if_small(settle(seats.select("part", F.expr("seat div 2").alias("task"))))
         certified.append(placed.join(pairs, "part", "left_anti"))
-        placed = _per_task(placed.join(pairs, "part"), math.ceil(open_parts / 2), lambda pair: _exchange(pair, capacity))
+        placed = _per_task(placed.join(pairs, "part"), (open_parts + 1) // 2, lambda pair: _exchange(pair, capacity))
     placed = reduce(DataFrame.unionByName, certified, placed)
     return Packing(stored.join(placed, "address").select("row.*", "sequence_id", "offset"), _certificates(placed))
 
@@ -112,4 +112,5 @@ def _exchange(pair: pd.DataFrame, capacity: int) -> pd.DataFrame:
     full = in_full_sequence(pair)
     attempts = [pair, pd.concat([pair[full], _place(pair[~full], capacity)]), _place(pair, capacity)]
     best = min(attempts, key=lambda placed: placed["sequence_id"].nunique())
-    return _certify(best.assign(part=np.where(in_full_sequence(best), pair["part"].min(), pair["part"].max())), capacity)
+    parts = np.where(in_full_sequence(best), pair["part"].min(), pair["part"].max())
+    return _certify(best.assign(part=parts), capacity)

@@ -86,8 +86,8 @@ def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, _BATCH_BYTES):
-            rows = [new for row in batch.to_pylist() for new in _segment_rows(row["key"], [0], row["text"], row["cuts"])]
-            yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
+            found = (_segment_rows(row["key"], [0], row["text"], row["cuts"]) for row in batch.to_pylist())
+            yield pa.RecordBatch.from_pylist([row for rows in found for row in rows], _SEGMENTS)
 
     cuts = settle(texts.mapInArrow(locate, from_arrow_schema(_CUTS))).select("key", F.inline("cuts"))
     shared = settle(cuts.groupBy("group").count().where("count > 1").select("group"))

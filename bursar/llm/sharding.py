@@ -29,7 +29,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         raise ValueError("shards must be at least 1")
     printed = F.col("record").cast("string")
     records = docs.drop("shard", "slot").select(F.struct("*").alias("record")).withColumn("key", F.xxhash64(printed))
-    census = settle(records.groupBy("key").agg(F.count("*").alias("rows"), F.sum(F.octet_length(printed)).alias("size")))
+    totals = F.count("*").alias("rows"), F.sum(F.octet_length(printed)).alias("size")
+    census = settle(records.groupBy("key").agg(*totals))
     rows, size = (total or 1 for total in census.agg(F.sum("rows"), F.sum("size")).first())
     buckets = math.ceil(size / bucket_bytes)
 
@@ -70,7 +71,8 @@ def _number_copies(records: DataFrame) -> DataFrame:
     counted = settle(records.groupBy("key", "record").agg((F.count("*") - 1).alias("last")))
     firsts = counted.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_COPIES_PER_ROW))))
     numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW - 1, "last"))
-    return firsts.repartition(shuffle_width(records.sparkSession), "key", "first").withColumn("copy", F.explode(numbers))
+    dealt = firsts.repartition(shuffle_width(records.sparkSession), "key", "first")
+    return dealt.withColumn("copy", F.explode(numbers))
 
 
 def _fisher_yates(held: Column, seed: int) -> Column:

@@ -61,5 +61,5 @@ def test_many_blocks_and_two_relays_change_no_score(spark):
 
 def test_empty_tables(spark):
     assert score_documents(frame(spark, [])).collect() == []
-    rows = score_documents(frame(spark, numbered([None, "word"])), frame(spark, []), order=1).orderBy("doc_id").collect()
+    rows = sorted(score_documents(frame(spark, numbered([None, "word"])), frame(spark, []), order=1).collect())
     assert [(row.n_unseen, row.perplexity) for row in rows] == [(0, None), (1, pytest.approx(2))]

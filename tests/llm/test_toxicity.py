@@ -85,7 +85,8 @@ def test_the_composed_machine_equals_running_its_parts_in_turn():
 
 
 def test_labels_teach_a_stem_and_clear_a_listed_word(spark):
-    texts = [f"{prose(n, 60)} grumblet{'abcdefghij'[n % 10]}" if n < 30 else f"{prose(n, 60)} trash" for n in range(300)]
+    endings = [f"grumblet{letter}" for letter in "abcdefghij" * 3] + ["trash"] * 270
+    texts = [f"{prose(n, 60)} {ending}" for n, ending in enumerate(endings)]
     labels = [(n, int(n < 30)) for n in range(300)] + [(0, 1), (1, None), (None, 1), (777, 1)]
     learnt = fit_grammar(frame(spark, numbered(texts) + odd_documents()), spark.createDataFrame(labels, LABELS))
     assert set(learnt.strengths) - set(AbuseGrammar().strengths) == set(patterns_of("grumblet")[1:])
