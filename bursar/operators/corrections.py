@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.nulls import present
 from bursar.functions.numbers import unsigned_zero
-from bursar.plans.joins import join_lookup
+from bursar.plans.joins import full_join_in_lanes, join_lookup
 from bursar.plans.ordered import Ordering
 from bursar.plans.small import broadcast_if_small, restrict
 
 CORRECTION_KEY = ["epoch", "asset"]
+# The versions of one epoch and asset that meet its holdings in one task.
+LANE_SIZE = 64
 
 
 def overrides_in_force(corrections: DataFrame) -> DataFrame:
@@ -64,7 +66,9 @@ def correction_trail(holdings: DataFrame, corrections: DataFrame) -> DataFrame:
     versions = in_order.previous(versions, {"earlier_gap": F.col("new_gap")})
     versions = in_order.reversed().previous(versions, {"superseded_by": F.col("correction_id")})
     old_gap = F.coalesce("earlier_gap", "diff_native")
-    return holdings.join(versions, CORRECTION_KEY).select(
+    lanes = corrections.groupBy(*CORRECTION_KEY).agg(F.ceil(F.count("*") / LANE_SIZE).alias("lanes")).where("lanes > 1")
+    joined = full_join_in_lanes(versions, holdings, CORRECTION_KEY, lanes, spread_by=["correction_id"])
+    return joined.where(present("correction_id", "price")).select(
         "correction_id",
         "epoch",
         "snapshot_ts",

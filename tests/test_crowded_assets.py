@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from bursar import Books, Desk
-from bursar.operators import breaks, pairs
+from bursar.operators import breaks, corrections, pairs
 from bursar.queries.catalog import QUERIES, sql_definition
 from tests.builders import at, books_of, records, write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -97,3 +97,9 @@ def test_every_selection_is_the_same_with_and_without_bands(spark, on_the_limits
     monkeypatch.setattr(pairs, "BANDS_ABOVE", 10**9)
     assert_rows(banded, selected())
     assert not hasattr(pairs.Pairs, "where")
+
+
+def test_the_correction_trail_is_the_same_when_every_key_is_spread_over_lanes(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(corrections, "LANE_SIZE", 1)
+    query = QUERIES["correction_restatements"]
+    assert_matches_sql(query(spark, str(messy_dir)), sql_definition(query), messy_dir)
