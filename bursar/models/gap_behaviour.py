@@ -130,9 +130,8 @@ def gap_clusters(wide: DataFrame, groups: int = 4) -> DataFrame:
     dealt = distinct.repartition(math.ceil(size / _POINTS_PER_TASK), *FEATURES).sortWithinPartitions(*FEATURES)
     points = assembler.transform(materialize(dealt))
     # A random start always has k distinct centres. The default start may find fewer, on which Spark fails.
-    kmeans = partial(
-        KMeans, k=min(groups, size), initMode="random", maxIter=100, tol=0, weightCol="count", predictionCol="cluster_id"
-    )
+    columns = {"weightCol": "count", "predictionCol": "cluster_id"}
+    kmeans = partial(KMeans, k=min(groups, size), initMode="random", maxIter=100, tol=0, **columns)
     fits = together(wide.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(_STARTS)))
     best = min(fits, key=lambda fit: (fit.summary.clusterSizes.count(0), float(f"{fit.summary.trainingCost:.6g}")))
     return best.transform(assembler.transform(features)).drop("features")

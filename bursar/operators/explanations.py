@@ -142,7 +142,7 @@ def _reach(records: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def _near_breaks(records: DataFrame, days: DataFrame, margin: timedelta) -> DataFrame:
-    """Each break with its asset's records around the run, whether they lie `inside` its period, and their `evidence`."""
+    """Each break with its asset's records around the run, whether they lie `inside` it, and their `evidence`."""
     moment, start, end = F.col("recorded_at"), F.col("time_t_1"), F.col("time_t")
     is_reward = F.col("source") == "reward"
     last = F.when(is_reward, end + REPORTING_LAG).otherwise(end)

@@ -127,7 +127,7 @@ def rank_largest_first(rows: DataFrame, keys: Sequence[str], size: Column, name:
 
 
 def _ranks_handed_on(blocks: DataFrame) -> DataFrame:
-    """One row per block: the `_last` row before it, and how many `_rows` of that group and `_ties` with it came so far."""
+    """Per block, the `_last` row before it, and how many `_rows` of that group and `_ties` with it came so far."""
     lasts = blocks.groupBy(BLOCK).agg(F.max(F.struct("_group", "_size")).alias("_last"))
     tails = (
         blocks.join(F.broadcast(lasts), BLOCK)

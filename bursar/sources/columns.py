@@ -37,7 +37,7 @@ def incomplete_file(
         return None
     stored = [field for field in table.schema if field.name in columns and f"/{field.name}=" not in files[0]]
     marked = {field: value for field in stored if (value := _far_value(field.dataType))}
-    fields = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": value}) for field, value in marked.items()]
+    fields = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": marked[field]}) for field in marked]
     absent = " OR ".join(f"`{field.name}` = {value}" for field, value in marked.items()) or "false"
     suspects = spark.read.options(**options).schema(StructType(fields)).parquet(path).where(absent)
     for (file,) in suspects.select("_metadata.file_path").distinct().toLocalIterator():
@@ -49,6 +49,6 @@ def incomplete_file(
 
 def _far_value(kind: DataType) -> str | None:
     if isinstance(kind, DecimalType):
-        # The reader takes only defaults whose digits fit 64 bits. A real value may lie beyond, which costs a longer scan.
+        # The reader takes only defaults whose digits fit 64 bits. Real values beyond it cost a longer scan.
         return f"CAST('-{'9' * min(kind.precision, 18)}E-{kind.scale}' AS {kind.simpleString()})"
     return _FAR_VALUES.get(kind.simpleString())

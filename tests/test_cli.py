@@ -46,6 +46,7 @@ def test_flags_config_file_and_environment_combine(spark, inputs, tmp_path, outp
         ("merge-quotes", "quotes/commits"),
         ("export-history", "history_csv"),
         ("rebuild-history --year 2025 --month 2", "history_202502_csv"),
+        ("close-day --day 2025-03-02", "overview_report"),
         ("query epoch_fx_rates", "epoch_fx_rates"),
     ],
 )
@@ -76,7 +77,7 @@ def test_a_saved_model_scores_quotes_in_a_later_command(spark, inputs, output):
 
 def test_the_statement_commands_read_csv(spark, tmp_path, output):
     (tmp_path / "usdt.csv").write_text("Date,USDT\n2025-03-01,2\n2025-03-01,3\n")
-    for command in ("statement", "daily-statement"):
+    for command in ("statement", "check-statement", "daily-statement"):
         main(f"{command} --input {tmp_path}/usdt.csv --output {output}".split())
     assert_rows(spark.read.parquet(f"{output}/running_balance").select("balance"), [(2,), (5,)])
     assert_rows(spark.read.parquet(f"{output}/daily_statement").select("closing_balance"), [(5,)])

@@ -94,7 +94,8 @@ def test_planted_causes_are_credible_among_hundreds_of_movements_and_coincidence
 
 def test_direct_evidence_makes_a_looser_fit_credible(spark, tmp_path):
     crowd = [(asset, at(11, 5), 2600 + 37 * step) for asset in ("PLAIN", "TWIN", "LATE") for step in range(60)]
-    suspects = [("PLAIN", at(11, 3), 5001), *[("TWIN", at(11, 3), 5001)] * 2, ("OTHER", at(13), 1), ("LATE", at(11, 3), 5001)]
+    suspects = [(asset, at(11, 3), 5001) for asset in ("PLAIN", "TWIN", "TWIN", "LATE")]
+    suspects.insert(-1, ("OTHER", at(13), 1))
     found = explained(spark, tmp_path, dict.fromkeys(("PLAIN", "TWIN", "LATE"), -5000), crowd + suspects)
     expected = [("PLAIN", None, False), ("TWIN", "twin", True), ("LATE", "late_arrival", True)]
     assert_rows(found.select("asset", "evidence", "credible"), expected)

@@ -46,7 +46,9 @@ def ledger(columns: str, *rows: tuple, **shared: object) -> list[dict]:
 CASES = {
     "snapshot_at_epoch": Case(
         {
-            "positions": records("epoch asset price", (2, "a", math.nan), *[(2, "Z", 1)] * 2, (2, None, 2), (1, "A", 3)),
+            "positions": records(
+                "epoch asset price", (2, "a", math.nan), (2, "Z", 1), (2, "Z", 1), (2, None, 2), (1, "A", 3)
+            ),
             "recon_runs": records("run_id epoch_t epoch_t_1", (7, 2, 1), (3, 1, 2)),
         },
         "asset price asset_order",
@@ -58,12 +60,18 @@ CASES = {
         [(date(2025, 3, 1), "ON TIME"), (date(2025, 3, 2), "LATE"), (date(2025, 3, 3), "LATE")],
     ),
     "epoch_fx_rates": Case(
-        {"positions": series("EUR", (0, 1.1), (0, 0), (0, 1.2), (0, math.inf)) + series("EUR", (0, 1.1), None, (0, 1.3))},
+        {
+            "positions": series("EUR", (0, 1.1), (0, 0), (0, 1.2), (0, math.inf))
+            + series("EUR", (0, 1.1), None, (0, 1.3))
+        },
         "epoch previous_epoch fx fx_status",
         [(1, None, 1.1, "ok"), (2, 1, None, "zero"), (3, 2, None, "ambiguous"), (4, 3, None, "missing")],
     ),
     "history_wide": Case(
-        {"positions": series("A", (1, 1), (2, 1), None, (4, 1)) + series("B", None, None, (7, 1), snapshot_ts=at(2, 23))},
+        {
+            "positions": series("A", (1, 1), (2, 1), None, (4, 1))
+            + series("B", None, None, (7, 1), snapshot_ts=at(2, 23))
+        },
         "asset diff_native_20250301 diff_native_20250302 diff_native_20250303 diff_native_20250304",
         [("A", 1, None, None, 4), ("B", None, 7, None, None)],
     ),
@@ -115,7 +123,10 @@ CASES = {
         [("A", 3, 1, 4, 12, 4, 12), ("A", 4, 3, -3, -22, 1, -10)],
     ),
     "gap_price_stress": Case(
-        {"positions": series("LONG", (0, 10), (0, 5), (0, 10), (3, 10)) + series("SHORT", (0, 0), (0, 2), (0, 5), (-4, 5))},
+        {
+            "positions": series("LONG", (0, 10), (0, 5), (0, 10), (3, 10))
+            + series("SHORT", (0, 0), (0, 2), (0, 5), (-4, 5))
+        },
         "*",
         [(2, -15, 0, -15, 1), (3, 30, -30, 0, 2), (4, 0, 0, 0, 2)],
     ),
