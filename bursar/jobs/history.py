@@ -49,7 +49,8 @@ class StoredHistory:
     def wide(self, length: int | None = None) -> DataFrame:
         """The wide form, with every known asset, for all dates or the last `length`."""
         dates = self.dates()[-length:] if length else self.dates()
-        return to_wide(self._read(dates), dates)
+        # Cells are already unique, so the pivot gains nothing from a first shuffle by asset and date.
+        return to_wide(self._read(dates).repartition("asset"), dates)
 
     def recent(self, watched: DataFrame, length: int) -> DataFrame:
         return recent_history(self.wide(length), watched, length)
