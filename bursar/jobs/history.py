@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bursar.books import Books
 from bursar.jobs.output import write_report
