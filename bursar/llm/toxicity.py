@@ -65,7 +65,8 @@ def fit_grammar(
         .where(listed | ((rate >= _MIN_PRECISION) & (gain >= _MIN_GAIN)))
         .orderBy(listed.desc(), gain.desc(), "pattern")
     )
-    return AbuseGrammar({row.pattern: _strength(row.toxic, row.clean) for row in lexicon.take(max_patterns)})
+    counts = {row.pattern: (row.toxic, row.clean) for row in lexicon.take(max_patterns)}
+    return AbuseGrammar({pattern: _strength(*counts[pattern]) for pattern in counts.keys() - _overreaching(counts)})
 
 
 def _score(grammar: AbuseGrammar) -> Column:
@@ -101,6 +102,18 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"pattern": seen, **counts})
 
 
+def _overreaching(counts: dict[str, tuple[int, int]]) -> set[str]:
+    """The stems that owe their toxic examples to one longer pattern, and beyond it match harmless words or none."""
+    found = set()
+    for longer, (toxic, clean) in counts.items():
+        for stem in patterns_of(longer.rstrip("*"))[1:]:
+            if stem != longer and stem in counts:
+                more_toxic, more_clean = counts[stem][0] - toxic, counts[stem][1] - clean
+                if more_toxic <= _MIN_PRECISION * (more_toxic + more_clean):
+                    found.add(stem)
+    return found
+
+
 def _strength(toxic: int, clean: int) -> float:
     """The evidence at which a bare mention scores the pattern's smoothed toxic rate."""
     return -math.log((clean + _PRIOR_EXAMPLES * math.exp(-LISTED_STRENGTH)) / (toxic + clean + _PRIOR_EXAMPLES))

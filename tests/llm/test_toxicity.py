@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bursar.llm import abuse_grammar, queries
-from bursar.llm.abuse_grammar import ABUSE, ALPHABET, LISTED_STRENGTH, AbuseGrammar, patterns_of
+from bursar.llm.abuse_grammar import ABUSE, ALPHABET, LISTED_STRENGTH, AbuseGrammar
 from bursar.llm.corpus import read_table
 from bursar.llm.toxicity import THRESHOLD, drop_toxic, fit_grammar, score_toxicity
 from bursar.llm.transducers import Transducer
@@ -85,11 +85,11 @@ def test_the_composed_machine_equals_running_its_parts_in_turn():
 
 
 def test_labels_teach_a_stem_and_clear_a_listed_word(spark):
-    endings = [f"grumblet{letter}" for letter in "abcdefghij" * 3] + ["trash"] * 270
+    endings = [f"grumblet{letter}" for letter in "abcdefghij" * 3] + ["trash"] * 267 + ["grumpy"] * 3
     texts = [f"{prose(n, 60)} {ending}" for n, ending in enumerate(endings)]
     labels = [(n, int(n < 30)) for n in range(300)] + [(0, 1), (1, None), (None, 1), (777, 1)]
     learnt = fit_grammar(frame(spark, numbered(texts) + odd_documents()), spark.createDataFrame(labels, LABELS))
-    assert set(learnt.strengths) - set(AbuseGrammar().strengths) == set(patterns_of("grumblet")[1:])
+    assert set(learnt.strengths) - set(AbuseGrammar().strengths) == {"grumblet*"}
     assert learnt.score("a grumbletzz") >= THRESHOLD > learnt.score("not a grumbletzz")
     assert learnt.score("your trash") < 0.1
 
