@@ -24,7 +24,8 @@ ID_BYTES = 4
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_BATCH_BYTES = 20 << 20
+_SLICE_BYTES = 1 << 20
+_SLICES_AT_ONCE = 32
 _TEXTS_AT_ONCE = 64
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # The bytes that cannot begin a white-space character in UTF-8.
@@ -46,17 +47,18 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in regroup(batches, _BATCH_BYTES):
-            encoder, rows = encoder or Encoder(definition.value), []
-            for name, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                rows.extend(_pieces(name, ids.as_py() + _as_bytes([end_id]), capacity))
-            yield pa.RecordBatch.from_pylist(rows, _PIECES)
+        for slices in batched(regroup(batches, _SLICE_BYTES), _SLICES_AT_ONCE):
+            encoder = encoder or Encoder(definition.value)
+            for batch, encoded in zip(slices, encoder.encode([batch["text"] for batch in slices])):
+                documents = zip(batch["doc_id"].to_pylist(), encoded.to_pylist())
+                rows = [row for name, ids in documents for row in _pieces(name, ids + _as_bytes([end_id]), capacity)]
+                yield pa.RecordBatch.from_pylist(rows, _PIECES)
 
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 class Encoder:
-    """A tokenizer that encodes each different word of a batch only once, wherever that gives the same ids."""
+    """A tokenizer that encodes each different word of its input only once, wherever that gives the same ids."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -74,16 +76,21 @@ class Encoder:
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
 
-    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+    def encode(self, slices: list[pa.StringArray]) -> Iterator[pa.BinaryArray]:
+        """The ids of each slice of texts. The slices share their words, and all else is done one slice at a time."""
         if not self._by_word:
-            return self._encode_each(texts)
-        words = _split_words(texts)
-        distinct = words.values.dictionary_encode()
-        ids = self._encode_each(distinct.dictionary).take(distinct.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+            yield from map(self._encode_each, slices)
+            return
+        split = [_split_words(texts) for texts in slices]
+        distinct = pa.chunked_array([words.values for words in split]).dictionary_encode().combine_chunks()
+        ids, first = self._encode_each(distinct.dictionary), 0
+        for words in split:
+            own = ids.take(distinct.indices.slice(first, len(words.values)))
+            yield pc.binary_join(pa.ListArray.from_arrays(words.offsets, own), b"")
+            first += len(own)
 
     def _encode_each(self, texts: pa.StringArray) -> pa.BinaryArray:
-        groups = batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE)
+        groups = (texts.slice(first, _TEXTS_AT_ONCE).to_pylist() for first in range(0, len(texts), _TEXTS_AT_ONCE))
         encoded = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
         return pa.array([_as_bytes(found.ids) for group in encoded for found in group], pa.binary())
 

@@ -72,9 +72,9 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     bits = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "　", "\x1c", "\x85", "'s", "a", "The", "12", ".", "é", "𝄞"]
     texts = ["".join(draw.choices([*bits, "<|endoftext|>"], k=draw.randrange(14))) for _ in range(3000)]
     encoder = Encoder(definition(name))
-    for batch in (texts, [""], [" "]):
-        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(batch)).to_pylist()]
-        assert found == plain_ids(batch, name)
+    for slices in ([texts[:2000], [""], texts[2000:]], [[""]], [[" "]]):
+        encoded = pa.chunked_array(encoder.encode([pa.array(part) for part in slices]))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()] == plain_ids(sum(slices, []), name)
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
