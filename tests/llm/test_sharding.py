@@ -55,6 +55,14 @@ def test_a_mass_of_identical_rows_is_spread_over_all_shards(spark):
     assert all(420 < copies[shard] < 580 for shard in range(6))
 
 
+def test_recomputing_lost_shuffle_output_gives_the_same_order(spark):
+    sharded = shuffle_into_shards(frame(spark, numbered(["text"] * 500)), 4, bucket_bytes=10_000)
+    before = order_of(sharded)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert order_of(sharded) == before
+
+
 def test_fewer_rows_than_shards(spark, tmp_path):
     assert_even_and_gapless(shuffle_into_shards(frame(spark, numbered(["a", "b", "c"])), 8).collect(), 8)
     assert write_shards(shuffle_into_shards(frame(spark, []), 8), str(tmp_path / "none")).collect() == []
