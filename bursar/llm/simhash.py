@@ -29,6 +29,8 @@ SEGMENTS = 64 // SEGMENT_BITS
 
 # The cost of comparing two points, as a share of the cost of shuffling one.
 _PAIR_COST = 0.05
+# Grids are laid out for at least this many points, so every corpus up to some hundred million shares one layout.
+_PLANNED_POINTS = 10**7
 _POINTS_PER_GROUP = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 16
 
@@ -106,7 +108,7 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
     same_count = math.comb(2 * SEGMENT_BITS, SEGMENT_BITS) / 4**SEGMENT_BITS
 
     def cost(bands: int) -> float:
-        cell_mates = points * same_count ** (SEGMENTS * (bands - max_distance) / bands)
+        cell_mates = max(points, _PLANNED_POINTS) * same_count ** (SEGMENTS * (bands - max_distance) / bands)
         return math.comb(bands, max_distance) * (1 + _PAIR_COST * cell_mates)
 
     bands = min(range(max_distance + 1, SEGMENTS + 1), key=cost)
