@@ -17,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step a node merges into the neighbour with the lowest hash, under a hash that changes from step
     to step. The graph shrinks by a constant share whatever its shape, so a chain of n nodes takes about
     log n steps and the total work is linear. A hub's neighbours are only ever reduced to their minimum.
+    The first step goes by the names themselves, so a star around its lowest node is finished at once.
     """
     links = materialize(_simple(links))
     nothing = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -39,7 +40,8 @@ def _simple(links: DataFrame) -> DataFrame:
 
 def _lowest_neighbour(links: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("name"))
+        rank = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(rank.alias("hash"), F.col(end).alias("name"))
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lowest"))
     return ends.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
