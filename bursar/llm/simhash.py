@@ -75,7 +75,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, max_cell: int = 512)
     """Links `(a, b)` between distinct values of `fingerprint`, which connect what all close pairs would connect.
 
     A cell with more than `max_cell` points is cut into parts, and each pair of parts is a tile of its own, so no
-    comparison is lost. A task returns a spanning forest of its close pairs and never the pairs themselves.
+    comparison is lost. A task links each fingerprint to the lowest one that it reaches, and returns no pairs.
     """
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 1}")
@@ -147,7 +147,7 @@ def _spanning_links(tiles: pa.Table, max_distance: int) -> pa.Table:
     tiles = tiles.sort_by("tile")
     tile, point, fingerprint = (tiles[name].to_numpy().view(np.uint64) for name in ("tile", "point", "fingerprint"))
     names, node = np.unique(fingerprint.view(np.int64), return_inverse=True)
-    tree, members, links = np.arange(len(names)), {}, []
+    tree, members = np.arange(len(names)), {}
     # Each point meets the one `gap` rows further on, for as long as that one is in the same tile.
     left, gap = np.flatnonzero(tile[1:] == tile[:-1]), 1
     while len(left):
@@ -160,12 +160,13 @@ def _spanning_links(tiles: pa.Table, max_distance: int) -> pa.Table:
                 tree[smaller] = larger[0]
                 larger.extend(smaller)
                 members[larger[0]] = larger
-                links.append((a, b))
         gap += 1
         left = left[left + gap < len(tile)]
         left = left[tile[left] == tile[left + gap]]
-    ends = names[np.array(links, np.int64).reshape(-1, 2)]
-    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+    for reached in members.values():
+        tree[reached] = min(reached)
+    linked = tree != np.arange(len(names))
+    return pa.table({"a": names[tree[linked]], "b": names[linked]})
 
 
 def _first_of_component(prints: DataFrame, seniority: Column, max_distance: int) -> DataFrame:
