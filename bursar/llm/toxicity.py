@@ -7,13 +7,14 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.numbers import or_zero
 from bursar.llm.abuse_grammar import LISTED_STRENGTH, AbuseGrammar, patterns_of, tokens_of
 from bursar.llm.batches import regroup
 from bursar.llm.corpus import settle, whole_text
+from bursar.plans.joins import join_lookup
 
 THRESHOLD = 0.7
 
@@ -80,11 +81,9 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     """Keep one of near copies with the same label. Every rare word of a much-copied toxic text would look abusive."""
     sentences = F.filter(F.split("text", "[.!?\n]"), lambda sentence: F.length(sentence) >= _SENTENCE_CHARS)
     sketch = F.slice(F.sort_array(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), 1, _SKETCH_SENTENCES)
-    copies = settle(
-        examples.select(F.xxhash64("text").alias("digest"), "toxic", F.explode(sketch).alias("sentence"))
-        .withColumn("first", F.min("digest").over(Window.partitionBy("toxic", "sentence")))
-        .where("digest != first")
-    )
+    sketched = settle(examples.select(F.xxhash64("text").alias("digest"), "toxic", F.explode(sketch).alias("sentence")))
+    firsts = sketched.groupBy("toxic", "sentence").agg(F.min("digest").alias("first"))
+    copies = settle(join_lookup(sketched, firsts, ["toxic", "sentence"]).where("digest != first"))
     return examples.join(F.broadcast(copies.select("digest")), F.xxhash64("text") == F.col("digest"), "left_anti")
 
 
