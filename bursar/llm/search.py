@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -113,39 +114,53 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search_shards(shards: DataFrame, block: Broadcast, k: int, mean_length: float, k1: float, b: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = _Leaders(block.value, k)
+        leaders = _Leaders(block.value, k, mean_length, k1, b)
         for batch in batches:
             for row in range(batch.num_rows):
                 arrays = (inflate(batch[name][row].as_py(), kind) for name, kind in POSTINGS_TYPES._asdict().items())
-                leaders.visit(Shard(Postings(*arrays), mean_length, k1, b), batch["doc_ids"][row].values)
+                leaders.visit(Postings(*arrays), batch["doc_ids"][row].values)
         yield from leaders.hits().to_batches()
 
     return shards.mapInArrow(search, from_arrow_schema(_HITS))
 
 
 class _Leaders:
-    """The best hits of a block of queries within one task. A query's k-th score prunes the shards that follow."""
+    """The best hits of a block of queries within one task. A query's k-th score prunes the shards that follow.
 
-    def __init__(self, block: pa.Table, k: int):
+    Queries with the same terms are searched once. Those with the same commonest term run side by side, since they
+    tend to need the same lists.
+    """
+
+    def __init__(self, block: pa.Table, k: int, mean_length: float, k1: float, b: float):
         terms = block["terms"].combine_chunks()
-        self._query_ids, self._k = block["query_id"], k
-        self._edges, self._weights = terms.offsets.to_numpy(), terms.values.field("weight").to_numpy()
-        self._vocabulary, self._codes = np.unique(terms.values.field("term").to_numpy(), return_inverse=True)
-        self._thresholds = np.zeros(block.num_rows)
+        self._k, self._scoring = k, (mean_length, k1, b)
+        coded = terms.values.field("term").dictionary_encode()
+        self._vocabulary, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        codes = places[coded.indices.to_numpy()]
+        self._weights = np.zeros(len(self._vocabulary))
+        self._weights[codes] = terms.values.field("weight").to_numpy()
+
+        asked = [codes[start:stop] for start, stop in pairwise(terms.offsets.to_numpy())]
+        distinct = {query.tobytes(): query for query in asked}
+        self._queries = sorted(distinct.values(), key=lambda query: self._weights[query].min())
+        numbers = {query.tobytes(): number for number, query in enumerate(self._queries)}
+        numbered = pa.array([numbers[query.tobytes()] for query in asked], pa.int64())
+        self._askers = pa.table({"query_id": block["query_id"], "query": numbered})
+        self._thresholds = np.zeros(len(self._queries))
         self._best = _HITS.empty_table().rename_columns({"query_id": "query"})
 
-    def visit(self, shard: Shard, doc_ids: pa.Array) -> None:
-        all_lists, found = shard.lists_of(self._vocabulary)[self._codes], []
-        for start, stop, threshold in zip(self._edges, self._edges[1:], self._thresholds):
-            lists, weights = all_lists[start:stop], self._weights[start:stop]
-            found.append(shard.top(lists[lists >= 0], weights[lists >= 0], self._k, threshold))
+    def visit(self, postings: Postings, doc_ids: pa.Array) -> None:
+        lists, weights = postings.lists_of(self._vocabulary), np.zeros(len(postings.terms))
+        weights[lists[lists >= 0]] = self._weights[lists >= 0]
+        present = [wanted[wanted >= 0] for wanted in map(lists.take, self._queries)]
+        found = list(Shard(postings, weights, *self._scoring).top(present, self._k, self._thresholds))
         if found:
             docs, scores = map(np.concatenate, zip(*found))
-            queries = np.repeat(np.arange(len(found)), [len(hits) for hits, _ in found])
+            queries = np.repeat(np.arange(len(found)), [len(hits.docs) for hits in found])
             self._merge(pa.table({"query": queries, "doc_id": doc_ids.take(docs), "score": scores}))
 
     def hits(self) -> pa.Table:
-        return self._best.set_column(0, "query_id", self._query_ids.take(self._best["query"]))
+        return self._askers.join(self._best, "query", join_type="inner", use_threads=False).select(_HITS.names)
 
     def _merge(self, hits: pa.Table) -> None:
         order = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]

@@ -1,11 +1,13 @@
 """One shard of an inverted index, searched with block-max WAND (Ding and Suel, SIGIR 2011).
 
 The classic algorithm moves one cursor at a time, which is too slow in Python. This one applies the same two tests,
-first on the lists' maxima and then on their blocks' maxima, to whole arrays of documents.
+first on the lists' maxima and then on their blocks' maxima, to whole arrays of queries and documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +16,17 @@ import pyarrow as pa
 from bursar.llm.batches import ranges, regroup, run_edges, split_words
 
 SCORE_DECIMALS = 6
-BLOCK_DOCS = 32
+# The maxima of hundreds of query terms add up, so only very small blocks give bounds that prune.
+BLOCK_DOCS = 2
 
 # A list is long if it holds one document in this many. Long lists get blocks and random access, and can be skipped.
-_LONG_LIST = 16
+_LONG_LIST = 12
+# Smaller shards count as this many documents, or every word of a few huge texts would make a long list.
+_FEW_DOCS = 256
 # The lists that are left behind may promise this share of the threshold. Any share below 1 is exact.
-_LAGGING_SHARE = 0.4
-_STRIDE = 64
+_LAGGING_SHARE = 0.02
+_STRIDE = 32
+_QUERIES_AT_ONCE = 256
 _SLACK = 2 * 10.0**-SCORE_DECIMALS
 _BATCH_BYTES = 4 << 20
 
@@ -34,6 +40,11 @@ class Postings(NamedTuple):
     frequencies: np.ndarray
     lengths: np.ndarray
 
+    def lists_of(self, terms: np.ndarray) -> np.ndarray:
+        """The number of each term's list, or -1 if there is none."""
+        found = np.searchsorted(self.terms, terms)
+        return np.where(found < np.searchsorted(self.terms, terms, "right"), found, -1)
+
 
 POSTINGS_TYPES = Postings(np.int64, np.int64, np.int32, np.int32, np.int64)
 
@@ -54,71 +65,109 @@ def invert(texts: pa.RecordBatch) -> Postings:
     return Postings(terms[order[edges[:-1]]], np.diff(edges), docs[order], frequencies[order], lengths)
 
 
+class Hits(NamedTuple):
+    """Documents by their number in the shard, and their rounded scores."""
+
+    docs: np.ndarray
+    scores: np.ndarray
+
+
 class Shard:
-    """Posting lists with BM25's term-frequency part worked out, under the mean length of the whole corpus."""
-
-    def __init__(self, postings: Postings, mean_length: float, k1: float, b: float):
-        self.terms, self.sizes, self.docs = postings.terms, postings.sizes, postings.docs
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.impacts = (k1 * (1 - b + b * postings.lengths / mean_length))[self.docs]
-        self.impacts += postings.frequencies
-        np.divide(postings.frequencies * (k1 + 1), self.impacts, out=self.impacts)
-        self.evaluated = 0
-
-        blocks = -(-len(postings.lengths) // BLOCK_DOCS)
-        self.width = blocks * BLOCK_DOCS
-        long = np.flatnonzero(self.sizes * _LONG_LIST >= self.width)
-        self.long_rows = np.full(len(self.terms), -1)
+    """Posting lists that hold each document's share of a BM25 score, under the statistics of the whole corpus.
+
+    Short lists are always read. They are kept as byte strings, so those of a query are gathered by plain copying.
+    Long lists are never read through: their maxima bound a score, and only documents that pass are looked up.
+    """
+
+    def __init__(self, postings: Postings, weights: np.ndarray, mean_length: float, k1: float, b: float):
+        """`weights` has one entry for each term of `postings`. A term with the weight 0 is left out."""
+        sizes, docs = postings.sizes, postings.docs
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        impacts = (k1 * (1 - b + b * postings.lengths / mean_length)).take(docs)
+        impacts += postings.frequencies
+        np.divide(postings.frequencies, impacts, out=impacts)
+        impacts *= np.repeat(weights * (k1 + 1), sizes)
+        self.blocks = -(-len(postings.lengths) // BLOCK_DOCS)
+        self.width, self.evaluated = self.blocks * BLOCK_DOCS, 0
+
+        # Long lists are numbered weakest first, which is the order in which a query leaves them behind.
+        long = np.flatnonzero((sizes * _LONG_LIST >= max(self.width, _FEW_DOCS)) & (weights > 0))
+        maxima = [impacts[start:stop].max() for start, stop in zip(edges[long], edges[long + 1])]
+        long = long[np.argsort(maxima)]
+        self.long_rows = np.full(len(sizes), -1, np.int32)
         self.long_rows[long] = np.arange(len(long))
-        entries = ranges(self.starts[long], self.sizes[long])
-        self.long_impacts = np.zeros((len(long), self.width))
-        self.long_impacts[np.repeat(np.arange(len(long)), self.sizes[long]), self.docs[entries]] = self.impacts[entries]
-        self.block_maxima = self.long_impacts.reshape(len(long), blocks, BLOCK_DOCS).max(axis=2)
+        entries, rows = ranges(edges[long], sizes[long]), np.repeat(np.arange(len(long)), sizes[long])
+        self.long_impacts = np.zeros((self.width, len(long)))
+        self.long_impacts[docs[entries], rows] = impacts[entries]
+
+        # A block is every `blocks`-th document. Its maxima get a margin for being added up in single precision.
+        highest = self.long_impacts.reshape(BLOCK_DOCS, self.blocks, len(long)).max(axis=0)
+        self.block_maxima = highest.T.astype(np.float32, order="C")
+        self.block_maxima *= 1 + (len(long) + 2) * np.finfo(np.float32).eps
         self.list_maxima = self.block_maxima.max(axis=1)
 
-    def lists_of(self, terms: np.ndarray) -> np.ndarray:
-        """The number of each term's list, or -1 if the shard does not have the term."""
-        found = np.searchsorted(self.terms, terms)
-        return np.where(found < np.searchsorted(self.terms, terms, "right"), found, -1)
-
-    def top(self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` best documents that reach `threshold`, with any that tie with them, and their rounded scores."""
-        rows = self.long_rows[lists]
-        short = rows < 0
-        read = self._read_short(lists[short], weights[short])
-        rows, weights = rows[~short], weights[~short]
-        if not threshold and self.width > k:
-            promising = np.argpartition(read, -k)[-k:]
-            threshold = self._evaluate(promising, read, rows, weights).min()
-
-        # Lists whose maxima stay below the threshold together cannot supply a pivot, so they are not traversed.
-        maxima = weights * self.list_maxima[rows]
-        weakest_first = np.argsort(maxima)
-        lag = np.searchsorted(np.cumsum(maxima[weakest_first]), _LAGGING_SHARE * threshold - _SLACK)
-        lagging, leading = weakest_first[:lag], weakest_first[lag:]
-        read += weights[leading] @ self.long_impacts[rows[leading]]
-        pivots = np.flatnonzero(read > max(threshold - _SLACK - maxima[lagging].sum(), 0))
-
-        rows, weights = rows[lagging], weights[lagging]
-        bounds = read[pivots] + (weights @ self.block_maxima[rows])[pivots // BLOCK_DOCS]
-        docs, scores, stride = pivots[:0], bounds[:0], _STRIDE
-        while (hopeful := bounds >= threshold - _SLACK).any():
-            pivots, bounds = pivots[hopeful], bounds[hopeful]
+        short = np.flatnonzero((self.long_rows < 0) & (weights > 0))
+        self.docs = _Slices(docs.astype(np.min_scalar_type(self.width)), edges, short)
+        self.impacts = _Slices(impacts, edges, short)
+
+    def top(self, queries: Sequence[np.ndarray], k: int, thresholds: np.ndarray) -> Iterator[Hits]:
+        """For each query, given by its lists, the `k` best documents that reach its threshold, and any that tie."""
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            batch = slice(first, first + _QUERIES_AT_ONCE)
+            short, long = zip(*map(self._split, queries[batch]))
+            bounds = self._block_bounds(long, thresholds[batch])
+            yield from map(self._search, short, long, bounds, thresholds[batch], repeat(k))
+
+    def _split(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = self.long_rows.take(lists)
+        return lists[rows < 0], np.sort(rows[rows >= 0]).astype(np.intp)
+
+    def _block_bounds(self, queries: Sequence[np.ndarray], thresholds: np.ndarray) -> np.ndarray:
+        """For each query and block, the most that the query's long lists add to a score."""
+        asked = np.zeros((len(queries), len(self.list_maxima)), bool)
+        for marks, rows in zip(asked, queries):
+            marks[rows] = True
+        # Lists whose maxima stay below the threshold together cannot supply a pivot, so their blocks are not visited.
+        leading = asked & ((asked * self.list_maxima).cumsum(axis=1) >= _LAGGING_SHARE * thresholds[:, None])
+        visited = leading.any(axis=0)
+        bounds = leading[:, visited].astype(np.float32) @ self.block_maxima[visited]
+        bounds += ((asked & ~leading) @ self.list_maxima)[:, None]
+        return bounds
+
+    def _search(self, short: np.ndarray, rows: np.ndarray, block_bounds: np.ndarray, threshold: float, k: int) -> Hits:
+        read = np.zeros(self.width)
+        np.add.at(read, self.docs.joined(short), self.impacts.joined(short))
+        bounds = (read.reshape(BLOCK_DOCS, self.blocks) + block_bounds.astype(np.float64)).ravel()
+        if not threshold and self.width > 2 * k:
+            threshold = np.sort(self._evaluate(np.argpartition(bounds, -2 * k)[-2 * k :], read, rows))[-k]
+
+        (pivots,) = (bounds > max(threshold - _SLACK, 0)).nonzero()
+        pivots = pivots[bounds[pivots].argsort()[::-1]]
+        docs, scores, stride = np.empty(0, np.intp), np.empty(0), _STRIDE
+        while len(pivots):
             docs = np.concatenate([docs, pivots[:stride]])
-            scores = np.concatenate([scores, self._evaluate(pivots[:stride], read, rows, weights)])
+            scores = np.concatenate([scores, self._evaluate(pivots[:stride], read, rows)])
             if len(scores) >= k:
                 threshold = max(threshold, np.partition(scores, -k)[-k])
             docs, scores = docs[scores >= threshold], scores[scores >= threshold]
-            pivots, bounds, stride = pivots[stride:], bounds[stride:], 2 * stride
-        return docs, scores
-
-    def _read_short(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[lists]
-        entries = ranges(self.starts[lists], sizes)
-        shares = self.impacts[entries] * np.repeat(weights, sizes)
-        return np.bincount(self.docs[entries], shares, self.width).astype(np.float64, copy=False)
+            pivots, stride = pivots[stride : np.count_nonzero(bounds[pivots] > threshold - _SLACK)], 4 * stride
+        return Hits(docs, scores)
 
-    def _evaluate(self, docs: np.ndarray, read: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Complete the scores of `docs` by looking them up in the long lists that have not been `read`."""
+    def _evaluate(self, docs: np.ndarray, read: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Complete the scores of `docs` by looking them up in the long lists."""
         self.evaluated += len(docs)
-        return (read[docs] + weights @ self.long_impacts[rows[:, None], docs]).round(SCORE_DECIMALS)
+        places = docs[:, None] * self.long_impacts.shape[1] + rows
+        return (read[docs] + self.long_impacts.take(places).sum(axis=1)).round(SCORE_DECIMALS)
+
+
+class _Slices:
+    """The `kept` slices of an array that is cut at `edges`. Any choice of them can be laid end to end quickly."""
+
+    def __init__(self, values: np.ndarray, edges: np.ndarray, kept: np.ndarray):
+        buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
+        slices = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        self._slices, self._kind = np.full(len(slices), b"", object), values.dtype
+        self._slices[kept] = slices.take(kept).to_numpy(zero_copy_only=False)
+
+    def joined(self, chosen: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join(self._slices.take(chosen).tolist()), self._kind)

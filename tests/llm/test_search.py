@@ -40,13 +40,20 @@ def test_any_sharding_gives_the_exact_ranking(spark, shard_bytes, block_terms):
     assert Counter(map(tuple, found.collect())) == Counter(brute_force(documents, queries, 7))
 
 
+def test_many_and_equal_queries_each_get_their_exact_ranking(spark):
+    documents = numbered([prose(n, 3 + n % 60, vocabulary=300) for n in range(701)])
+    queries = {n: prose(n % 300, 1 + n % 300 % 40, vocabulary=300) for n in range(400)}
+    found = Index.build(frame(spark, documents), 30_000).search(spark.createDataFrame(queries.items(), QUERIES), 3)
+    assert Counter(map(tuple, found.collect())) == Counter(brute_force(documents, queries, 3))
+
+
 def test_most_matching_documents_are_never_scored_in_full():
     documents = numbered([prose(n, 100, vocabulary=50_000) for n in range(3000)])
-    shard = Shard(invert(pa.record_batch({"text": [text for _, text, _ in documents]})), 100, 1.2, 0.75)
+    postings = invert(pa.record_batch({"text": [text for _, text, _ in documents]}))
+    shard = Shard(postings, np.log1p((3000 - postings.sizes + 0.5) / (postings.sizes + 0.5)), 100, 1.2, 0.75)
     query = prose(-5000, 100, vocabulary=50_000)
-    lists = shard.lists_of(invert(pa.record_batch({"text": [query]})).terms)
-    lists = lists[lists >= 0]
-    docs, _ = shard.top(lists, np.log1p((3000 - shard.sizes[lists] + 0.5) / (shard.sizes[lists] + 0.5)), 10, 0.0)
+    lists = postings.lists_of(invert(pa.record_batch({"text": [query]})).terms)
+    [(docs, _)] = shard.top([lists[lists >= 0]], 10, np.zeros(1))
     assert set(docs) == {doc_id for _, _, doc_id, _ in brute_force(documents, {0: query}, 10)}
     assert shard.evaluated < 600
 
