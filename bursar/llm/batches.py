@@ -54,7 +54,9 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array) -> Words:
     """Lower-case the texts and split them at white space and ASCII punctuation."""
     lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-    pieces = pc.utf8_split_whitespace(pa.array([text.translate(_PUNCTUATION_TO_SPACE) for text in lowered], pa.utf8()))
+    spaced = [text.translate(_PUNCTUATION_TO_SPACE) for text in lowered]
+    # Arrow decodes one character beyond a text that ends in white space, so the last text needs a successor.
+    pieces = pc.utf8_split_whitespace(pa.array([*spaced, b"."], pa.utf8())[:-1])
     filled = pc.not_equal(pieces.flatten(), "")
     words = pieces.flatten().filter(filled).dictionary_encode()
     hashes = map(xxhash.xxh3_64_intdigest, words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))

@@ -31,6 +31,13 @@ def test_words_are_split_as_documented(given_texts):
     assert words.vocabulary[words.codes].tolist() == hashes
 
 
+def test_the_last_word_does_not_depend_on_what_memory_held_before():
+    for length in range(1, 400):
+        pa.array([b"\xff" * (length + 8)])
+        words = split_words(pa.array(["a" * length + "."]))
+        assert words.vocabulary.tolist() == [xxhash.xxh3_64_intdigest(b"a" * length)]
+
+
 @pytest.mark.parametrize("kind", [np.int32, np.int64, np.uint64])
 @pytest.mark.parametrize("values", [[], [7], [0, 1, 2**31 - 1]])
 def test_arrays_survive_compression(kind, values):
