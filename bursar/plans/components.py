@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from bursar.session import materialize
 
+MAX_BROADCAST_BYTES = 8 << 20
+_NAME_OVERHEAD = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of the undirected links `(a, b)`. Returns `(node, component)`.
@@ -18,12 +21,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     to step. The graph shrinks by a constant share whatever its shape, so a chain of n nodes takes about
     log n steps and the total work is linear. A hub's neighbours are only ever reduced to their minimum.
     The first step goes by the names themselves, so a star around its lowest node is finished at once.
+    Once a step's merges are sure to fit `MAX_BROADCAST_BYTES`, they are broadcast, which saves most of its shuffles.
     """
     links = materialize(_simple(links))
     nothing = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     merges = []
-    while not links.isEmpty():
+    while merge_bytes := _most_merge_bytes(links):
         merge = materialize(_lowest_neighbour(links, step=len(merges)))
+        if merge_bytes <= MAX_BROADCAST_BYTES:
+            merge = F.broadcast(merge)
         merges.append(merge)
         links = materialize(_simple(_relabel(_relabel(links, "a", merge), "b", merge)))
     labels = merges.pop() if merges else nothing
@@ -38,6 +44,12 @@ def _simple(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _most_merge_bytes(links: DataFrame) -> int:
+    """A bound on the size of a step's merges, or 0 without links. A link has two ends, and a merge two names."""
+    longest = F.max(F.greatest(*(F.octet_length(F.col(end).cast("string")) for end in ("a", "b"))))
+    return links.agg(4 * F.count("*") * (longest + _NAME_OVERHEAD)).first()[0] or 0
+
+
 def _lowest_neighbour(links: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
         rank = F.xxhash64(F.lit(step), end) if step else F.lit(0)

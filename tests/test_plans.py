@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from bursar.plans import small
+from bursar.plans import components, small
 from bursar.plans.components import connected_components
 from bursar.plans.joins import join_as_of, join_periods
 from bursar.plans.latest import latest_per_key
@@ -111,7 +111,9 @@ def test_the_latest_row_keeps_its_own_nulls(spark):
     assert_rows(latest_per_key(rows, ["k"], ["n"]), [("a", 2, None), ("b", None, "z")])
 
 
-def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2_000, 1 << 20])
+def test_components_of_a_long_chain_a_hub_and_odd_links(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(components, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chain = random.Random(2).sample(range(120), 120)
     links = [(f"c{a}", f"c{b}") for a, b in zip(chain, chain[1:])] + [("hub", f"s{n}") for n in range(60)]
     links += [("x", "y"), ("y", "x"), ("loop", "loop"), ("half", None)]
