@@ -25,9 +25,11 @@ _LONG_LIST = 12
 _FEW_DOCS = 256
 # The lists that are left behind may promise this share of the threshold. Any share below 1 is exact.
 _LAGGING_SHARE = 0.02
-_STRIDE = 32
+_SEEDS_PER_HIT = 3
+_LOOKUPS_AT_ONCE = 1 << 18
 _QUERIES_AT_ONCE = 256
-_SLACK = 2 * 10.0**-SCORE_DECIMALS
+_SCORE_SCALE = 10.0**SCORE_DECIMALS
+_SLACK = 2 / _SCORE_SCALE
 _BATCH_BYTES = 4 << 20
 
 
@@ -136,28 +138,36 @@ class Shard:
 
     def _search(self, short: np.ndarray, rows: np.ndarray, block_bounds: np.ndarray, threshold: float, k: int) -> Hits:
         read = np.zeros(self.width)
-        np.add.at(read, self.docs.joined(short), self.impacts.joined(short))
-        bounds = (read.reshape(BLOCK_DOCS, self.blocks) + block_bounds.astype(np.float64)).ravel()
-        if not threshold and self.width > 2 * k:
-            threshold = np.sort(self._evaluate(np.argpartition(bounds, -2 * k)[-2 * k :], read, rows))[-k]
+        np.add.at(read, self.docs.joined(short).astype(np.intp), self.impacts.joined(short))
+        bounds = np.concatenate([block_bounds] * BLOCK_DOCS, dtype=np.float64)
+        bounds += read
+        if not threshold and self.width >= _SEEDS_PER_HIT * k:
+            # The most hopeful document of each stretch of the shard gives a first threshold.
+            stretch = self.width // (_SEEDS_PER_HIT * k)
+            starts = np.arange(_SEEDS_PER_HIT * k) * stretch
+            seeds = starts + bounds[: len(starts) * stretch].reshape(-1, stretch).argmax(axis=1)
+            threshold = max(threshold, np.sort(self._evaluate(seeds, read, rows))[-k])
 
         (pivots,) = (bounds > max(threshold - _SLACK, 0)).nonzero()
-        pivots = pivots[bounds[pivots].argsort()[::-1]]
-        docs, scores, stride = np.empty(0, np.intp), np.empty(0), _STRIDE
-        while len(pivots):
-            docs = np.concatenate([docs, pivots[:stride]])
-            scores = np.concatenate([scores, self._evaluate(pivots[:stride], read, rows)])
-            if len(scores) >= k:
-                threshold = max(threshold, np.partition(scores, -k)[-k])
-            docs, scores = docs[scores >= threshold], scores[scores >= threshold]
-            pivots, stride = pivots[stride : np.count_nonzero(bounds[pivots] > threshold - _SLACK)], 4 * stride
-        return Hits(docs, scores)
+        if len(pivots) > _SEEDS_PER_HIT * k:
+            best = pivots[bounds[pivots].argpartition(-k)[-k:]]
+            threshold = max(threshold, self._evaluate(best, read, rows).min())
+            pivots = pivots[bounds[pivots] > threshold - _SLACK]
+        scores = self._evaluate(pivots, read, rows)
+        if len(scores) > k:
+            threshold = max(threshold, np.sort(scores)[-k])
+        (reached,) = (scores >= threshold).nonzero()
+        return Hits(pivots[reached], scores[reached])
 
     def _evaluate(self, docs: np.ndarray, read: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Complete the scores of `docs` by looking them up in the long lists."""
         self.evaluated += len(docs)
-        places = docs[:, None] * self.long_impacts.shape[1] + rows
-        return (read[docs] + self.long_impacts.take(places).sum(axis=1)).round(SCORE_DECIMALS)
+        scores, at_once = read[docs], _LOOKUPS_AT_ONCE // (len(rows) + 1) + 1
+        for first in range(0, len(docs), at_once):
+            places = (docs[first : first + at_once] * self.long_impacts.shape[1])[:, None] + rows
+            scores[first : first + at_once] += np.add.reduce(self.long_impacts.take(places), axis=1)
+        # A document without any of the terms can share a block with one that has some, and must reach no threshold.
+        return np.where(scores > 0, np.rint(scores * _SCORE_SCALE) / _SCORE_SCALE, -1.0)
 
 
 class _Slices:

@@ -58,6 +58,12 @@ def test_most_matching_documents_are_never_scored_in_full():
     assert shard.evaluated < 600
 
 
+def test_a_document_is_not_found_for_a_word_of_its_block(spark):
+    documents = numbered(["common"] * 40 + ["other"] * 40)
+    found = Index.build(frame(spark, documents).coalesce(1)).search(spark.createDataFrame([(1, "common")], QUERIES), 60)
+    assert Counter(map(tuple, found.collect())) == Counter(brute_force(documents, {1: "common"}, 60))
+
+
 def test_empty_tables_give_no_hits(spark):
     asked = spark.createDataFrame([(1, "word")], QUERIES)
     assert Index.build(frame(spark, [])).search(asked).collect() == []
