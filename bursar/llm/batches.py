@@ -87,4 +87,4 @@ def deflate(values: np.ndarray) -> bytes:
 def inflate(data: bytes, kind: type[np.integer]) -> np.ndarray:
     """Undo `deflate`."""
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return planes.T.ravel().view(kind)
+    return np.stack(list(planes), axis=1).ravel().view(kind)

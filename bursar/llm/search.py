@@ -152,8 +152,8 @@ class _Leaders:
     def visit(self, postings: Postings, doc_ids: pa.Array) -> None:
         lists, weights = postings.lists_of(self._vocabulary), np.zeros(len(postings.terms))
         weights[lists[lists >= 0]] = self._weights[lists >= 0]
-        present = [wanted[wanted >= 0] for wanted in map(lists.take, self._queries)]
-        found = list(Shard(postings, weights, *self._scoring).top(present, self._k, self._thresholds))
+        shard = Shard(postings, weights, *self._scoring)
+        found = list(shard.top([lists.take(query) for query in self._queries], self._k, self._thresholds))
         if found:
             docs, scores = map(np.concatenate, zip(*found))
             queries = np.repeat(np.arange(len(found)), [len(hits.docs) for hits in found])

@@ -7,7 +7,7 @@ first on the lists' maxima and then on their blocks' maxima, to whole arrays of
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,10 @@ _LONG_LIST = 12
 # Smaller shards count as this many documents, or every word of a few huge texts would make a long list.
 _FEW_DOCS = 256
 # The lists that are left behind may promise this share of the threshold. Any share below 1 is exact.
-_LAGGING_SHARE = 0.02
+_LAGGING_SHARE = 0.05
 _SEEDS_PER_HIT = 3
+# With so many pivots, the best are scored first, as they may raise the threshold for the rest.
+_MANY_PIVOTS_PER_HIT = 20
 _LOOKUPS_AT_ONCE = 1 << 18
 _QUERIES_AT_ONCE = 256
 _SCORE_SCALE = 10.0**SCORE_DECIMALS
@@ -83,46 +85,58 @@ class Shard:
 
     def __init__(self, postings: Postings, weights: np.ndarray, mean_length: float, k1: float, b: float):
         """`weights` has one entry for each term of `postings`. A term with the weight 0 is left out."""
-        sizes, docs = postings.sizes, postings.docs
+        sizes, docs, frequencies = postings.sizes, postings.docs, postings.frequencies
         edges = np.concatenate([[0], np.cumsum(sizes)])
-        impacts = (k1 * (1 - b + b * postings.lengths / mean_length)).take(docs)
-        impacts += postings.frequencies
-        np.divide(postings.frequencies, impacts, out=impacts)
-        impacts *= np.repeat(weights * (k1 + 1), sizes)
-        self.blocks = -(-len(postings.lengths) // BLOCK_DOCS)
-        self.width, self.evaluated = self.blocks * BLOCK_DOCS, 0
+        self.damping = np.maximum(k1 * (1 - b + b * postings.lengths / mean_length), np.finfo(np.float64).tiny)
+        ceilings = weights * (k1 + 1)
+        impacts = _saturation(frequencies, self.damping.take(docs))
+        impacts *= np.repeat(ceilings, sizes)
+        self.width, self.evaluated = len(postings.lengths), 0
+        blocks = -(-self.width // BLOCK_DOCS)
 
         # Long lists are numbered weakest first, which is the order in which a query leaves them behind.
         long = np.flatnonzero((sizes * _LONG_LIST >= max(self.width, _FEW_DOCS)) & (weights > 0))
-        maxima = [impacts[start:stop].max() for start, stop in zip(edges[long], edges[long + 1])]
-        long = long[np.argsort(maxima)]
-        self.long_rows = np.full(len(sizes), -1, np.int32)
+        long = long[np.argsort(weights[long])]
+        # The extra last entry answers for list -1, which stands for a term that the shard does not have.
+        self.long_rows, self.long_ceilings = np.full(len(sizes) + 1, -1, np.int32), ceilings[long]
         self.long_rows[long] = np.arange(len(long))
-        entries, rows = ranges(edges[long], sizes[long]), np.repeat(np.arange(len(long)), sizes[long])
-        self.long_impacts = np.zeros((self.width, len(long)))
-        self.long_impacts[docs[entries], rows] = impacts[entries]
-
+        table = np.zeros((len(long), self.width), np.min_scalar_type(frequencies.max(initial=0)))
+        self.block_maxima = np.empty((len(long), blocks), np.float32)
+        for row, entries in enumerate(map(slice, edges[long], edges[long + 1])):
+            spread = np.zeros(blocks * BLOCK_DOCS, np.float32)
+            spread[docs[entries]], table[row][docs[entries]] = impacts[entries], frequencies[entries]
+            self.block_maxima[row] = spread.reshape(BLOCK_DOCS, blocks).max(axis=0)
+        self.long_frequencies = np.ascontiguousarray(table.T)
         # A block is every `blocks`-th document. Its maxima get a margin for being added up in single precision.
-        highest = self.long_impacts.reshape(BLOCK_DOCS, self.blocks, len(long)).max(axis=0)
-        self.block_maxima = highest.T.astype(np.float32, order="C")
         self.block_maxima *= 1 + (len(long) + 2) * np.finfo(np.float32).eps
         self.list_maxima = self.block_maxima.max(axis=1)
 
-        short = np.flatnonzero((self.long_rows < 0) & (weights > 0))
+        short = np.flatnonzero((self.long_rows[:-1] < 0) & (weights > 0))
         self.docs = _Slices(docs.astype(np.min_scalar_type(self.width)), edges, short)
         self.impacts = _Slices(impacts, edges, short)
 
     def top(self, queries: Sequence[np.ndarray], k: int, thresholds: np.ndarray) -> Iterator[Hits]:
-        """For each query, given by its lists, the `k` best documents that reach its threshold, and any that tie."""
+        """For each query, the `k` best documents that reach its threshold, and any that tie with them.
+
+        A query is given by the numbers of its lists, as `Postings.lists_of` returns them.
+        """
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             batch = slice(first, first + _QUERIES_AT_ONCE)
-            short, long = zip(*map(self._split, queries[batch]))
+            short, long = self._split(queries[batch])
             bounds = self._block_bounds(long, thresholds[batch])
             yield from map(self._search, short, long, bounds, thresholds[batch], repeat(k))
 
-    def _split(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _split(self, queries: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Each query's short lists, and the rows of its long ones."""
+        lists, edges = np.concatenate(queries), np.cumsum([0, *map(len, queries)])
         rows = self.long_rows.take(lists)
-        return lists[rows < 0], np.sort(rows[rows >= 0]).astype(np.intp)
+
+        def per_query(values: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+            (places,) = wanted.nonzero()
+            values = values.take(places).astype(np.intp, copy=False)
+            return [values[start:stop] for start, stop in pairwise(places.searchsorted(edges).tolist())]
+
+        return per_query(lists, (rows < 0) & (lists >= 0)), per_query(rows, rows >= 0)
 
     def _block_bounds(self, queries: Sequence[np.ndarray], thresholds: np.ndarray) -> np.ndarray:
         """For each query and block, the most that the query's long lists add to a score."""
@@ -137,39 +151,50 @@ class Shard:
         return bounds
 
     def _search(self, short: np.ndarray, rows: np.ndarray, block_bounds: np.ndarray, threshold: float, k: int) -> Hits:
-        read = np.zeros(self.width)
-        np.add.at(read, self.docs.joined(short).astype(np.intp), self.impacts.joined(short))
-        bounds = np.concatenate([block_bounds] * BLOCK_DOCS, dtype=np.float64)
-        bounds += read
+        bounds = np.concatenate([block_bounds] * BLOCK_DOCS, dtype=np.float64)[: self.width]
+        np.add.at(bounds, self.docs.joined(short), self.impacts.joined(short))
+
+        def evaluate(docs: np.ndarray) -> np.ndarray:
+            return self._complete(docs, bounds[docs] - block_bounds.take(docs, mode="wrap"), rows)
+
         if not threshold and self.width >= _SEEDS_PER_HIT * k:
             # The most hopeful document of each stretch of the shard gives a first threshold.
             stretch = self.width // (_SEEDS_PER_HIT * k)
             starts = np.arange(_SEEDS_PER_HIT * k) * stretch
             seeds = starts + bounds[: len(starts) * stretch].reshape(-1, stretch).argmax(axis=1)
-            threshold = max(threshold, np.sort(self._evaluate(seeds, read, rows))[-k])
+            threshold = max(threshold, np.sort(evaluate(seeds))[-k])
 
         (pivots,) = (bounds > max(threshold - _SLACK, 0)).nonzero()
-        if len(pivots) > _SEEDS_PER_HIT * k:
+        if not len(pivots):
+            return Hits(pivots, np.empty(0))
+        if len(pivots) > _MANY_PIVOTS_PER_HIT * k:
             best = pivots[bounds[pivots].argpartition(-k)[-k:]]
-            threshold = max(threshold, self._evaluate(best, read, rows).min())
+            threshold = max(threshold, evaluate(best).min())
             pivots = pivots[bounds[pivots] > threshold - _SLACK]
-        scores = self._evaluate(pivots, read, rows)
+        scores = evaluate(pivots)
         if len(scores) > k:
             threshold = max(threshold, np.sort(scores)[-k])
         (reached,) = (scores >= threshold).nonzero()
         return Hits(pivots[reached], scores[reached])
 
-    def _evaluate(self, docs: np.ndarray, read: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Complete the scores of `docs` by looking them up in the long lists."""
+    def _complete(self, docs: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Add the long lists `rows` to the `scores` that `docs` have from the short ones, and round them."""
         self.evaluated += len(docs)
-        scores, at_once = read[docs], _LOOKUPS_AT_ONCE // (len(rows) + 1) + 1
+        at_once = _LOOKUPS_AT_ONCE // (len(self.long_ceilings) + 1) + 1
         for first in range(0, len(docs), at_once):
-            places = (docs[first : first + at_once] * self.long_impacts.shape[1])[:, None] + rows
-            scores[first : first + at_once] += np.add.reduce(self.long_impacts.take(places), axis=1)
+            some = slice(first, first + at_once)
+            frequencies = self.long_frequencies.take(docs[some], axis=0).take(rows, axis=1).astype(np.float64)
+            scores[some] += _saturation(frequencies, self.damping[docs[some], None]) @ self.long_ceilings[rows]
         # A document without any of the terms can share a block with one that has some, and must reach no threshold.
         return np.where(scores > 0, np.rint(scores * _SCORE_SCALE) / _SCORE_SCALE, -1.0)
 
 
+def _saturation(frequencies: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    """The share of its ceiling that a term earns by occurring so often. `damping` is positive."""
+    shares = frequencies + damping
+    return np.divide(frequencies, shares, out=shares)
+
+
 class _Slices:
     """The `kept` slices of an array that is cut at `edges`. Any choice of them can be laid end to end quickly."""
 

@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from bursar.llm.search import Index
 from bursar.llm.wand import Shard, invert
@@ -47,6 +49,19 @@ def test_many_and_equal_queries_each_get_their_exact_ranking(spark):
     assert Counter(map(tuple, found.collect())) == Counter(brute_force(documents, queries, 3))
 
 
+@given(st.integers(1, 400), st.integers(1, 500), st.integers(1, 40), st.integers(0, 10**6))
+@settings(deadline=None, max_examples=40)
+def test_pruning_loses_no_hit_in_a_shard_of_any_size(size, vocabulary, k, seed):
+    documents = numbered([prose(seed + n, 1 + n % 30, vocabulary=vocabulary) for n in range(size)])
+    query = f"{prose(-seed, 1 + seed % 20, vocabulary=vocabulary)} absent"
+    postings = invert(pa.record_batch({"text": [text for _, text, _ in documents]}))
+    weights = np.log1p((size - postings.sizes + 0.5) / (postings.sizes + 0.5))
+    shard = Shard(postings, weights, postings.lengths.mean(), 1.2, 0.75)
+    [hits] = shard.top([postings.lists_of(invert(pa.record_batch({"text": [query]})).terms)], k, np.zeros(1))
+    found = sorted(zip(*hits), key=lambda hit: (-hit[1], hit[0]))[:k]
+    assert found == [hit[2:] for hit in brute_force(documents, {0: query}, k)]
+
+
 def test_most_matching_documents_are_never_scored_in_full():
     documents = numbered([prose(n, 100, vocabulary=50_000) for n in range(3000)])
     postings = invert(pa.record_batch({"text": [text for _, text, _ in documents]}))
