@@ -15,6 +15,7 @@ from bursar.plans import small
 from bursar.plans.ordered import Ordering
 
 _SLOTS_PER_PERIOD = 4
+_LANES_PER_TASK = 4
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,6 +30,30 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def lookup_in_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `join_lookup` that salts the dominant keys itself, for a stored `lookup` that counts each key's `uses`.
+
+    A key gets lanes in proportion to its uses. Its rows take one lane each, by a hash of the `spread_by` columns, and
+    its lookup row is copied into all of them. Fewer keys than there are lanes in all can need more than one, which
+    bounds what is broadcast whatever the size of the tables.
+    """
+    in_all = _LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.try_divide(F.col(uses), lookup.agg(F.sum(uses)).scalar()) * in_all)
+    sized = lookup.select(F.xxhash64(*keys).alias("_crowd"), needed.alias("_lanes"))
+    crowded = small.pin(sized.where("_lanes > 1").groupBy("_crowd").agg(F.max("_lanes").alias("_lanes")))
+    lanes = F.coalesce("_lanes", F.lit(1))
+
+    def in_lane(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(F.broadcast(crowded), F.xxhash64(*keys) == F.col("_crowd"), "left")
+        return marked.withColumn("_lane", lane).drop("_crowd", "_lanes")
+
+    spread = in_lane(rows, F.pmod(F.xxhash64(*spread_by), lanes))
+    copied = in_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return join_lookup(spread, copied, [*keys, "_lane"], how).drop("_lane")
+
+
 def full_join_in_lanes(
     left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:

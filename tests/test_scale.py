@@ -14,7 +14,7 @@ from bursar.books import Books
 from bursar.jobs.feeds import merge_quotes
 from bursar.jobs.reconciliation import reconcile
 from bursar.operators.inventory import open_quotes
-from bursar.plans.joins import join_lookup
+from bursar.plans.joins import join_lookup, lookup_in_lanes
 from bursar.plans.ordered import Ordering, rank_largest_first
 from bursar.queries.catalog import QUERIES, sql_definition
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -157,6 +157,15 @@ def test_a_lookup_too_large_to_broadcast_still_splits_the_dominant_key(spark):
         assert largest_task_share(join_lookup(rows, totals, ["key"])) < 0.1
 
 
+def test_a_lookup_in_lanes_splits_the_dominant_key_without_adaptive_execution(spark):
+    rows = spark.range(0, 30_000, 1, 6).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    with configured(spark, autoBroadcastJoinThreshold="-1", shuffle_partitions="32", adaptive_enabled="false"):
+        counts = rows.where("key IS NULL OR key > 9").groupBy("key").count()
+        joined = lookup_in_lanes(rows, counts, ["key"], "count", ["id"])
+        assert largest_task_share(joined) < 0.1
+        assert_rows(joined, rows_of(join_lookup(rows, counts, ["key"])))
+
+
 @pytest.mark.parametrize("name", ["ledger_running_balances", "flow_adjusted_breaks", "transfer_groups"])
 def test_a_result_survives_the_loss_of_all_shuffle_output_and_cached_blocks(spark, messy_dir, name):
     result = QUERIES[name](spark, str(messy_dir))
