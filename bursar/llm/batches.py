@@ -56,14 +56,18 @@ def split_words(texts: pa.Array) -> Words:
     lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
     spaced = [text.translate(_PUNCTUATION_TO_SPACE) for text in lowered]
     # Arrow decodes one character beyond a text that ends in white space, so the last text needs a successor.
-    pieces = pc.utf8_split_whitespace(pa.array([*spaced, b"."], pa.utf8())[:-1])
+    return number_words(pc.utf8_split_whitespace(pa.array([*spaced, b"."], pa.utf8())[:-1]))
+
+
+def number_words(pieces: pa.ListArray) -> Words:
+    """The words of texts that are already split. Empty pieces are no words."""
     filled = pc.not_equal(pieces.flatten(), "")
     words = pieces.flatten().filter(filled).dictionary_encode()
     hashes = map(xxhash.xxh3_64_intdigest, words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
     return Words(
         np.fromiter(hashes, np.uint64, len(words.dictionary)),
         words.indices.to_numpy(),
-        np.bincount(pc.list_parent_indices(pieces).filter(filled).to_numpy(), minlength=len(texts)),
+        np.bincount(pc.list_parent_indices(pieces).filter(filled).to_numpy(), minlength=len(pieces)),
     )
 
 

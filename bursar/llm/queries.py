@@ -1,8 +1,9 @@
-"""Ready-made reports over a folder with `documents.parquet` and `labels.parquet`, and the settings that they use."""
+"""Ready-made reports over a folder with the tables `documents`, `labels` and `benchmark`, and their settings."""
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from bursar.llm.abuse_grammar import AbuseGrammar
 from bursar.llm.backoff import score_documents
 from bursar.llm.corpus import read_table, settle, text_bytes, with_total_before
+from bursar.llm.lines import drop_common_lines
 from bursar.llm.mixing import plan_mix
 from bursar.llm.packing import pack
 from bursar.llm.repeats import remove_repeats
 from bursar.llm.search import Index
 from bursar.llm.secret_scan import Scanner, common_identifiers, scan_secrets
 from bursar.llm.sharding import shuffle_into_shards, write_shards
+from bursar.llm.signature_search import SignatureIndex
 from bursar.llm.simhash import near_duplicate_groups
 from bursar.llm.tokens import cut_pieces
 from bursar.llm.toxicity import fit_grammar, score_toxicity
@@ -130,3 +133,48 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum in place of its ids."""
     pieces = training_pieces(read_table(spark, folder, "documents"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are lexically closest to each benchmark item, and so may have leaked it."""
+    items = read_table(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    index = SignatureIndex.build(read_table(spark, folder, "documents"))
+    return index.search(items).withColumnRenamed("query_id", "item_id")
+
+
+_ASCII_LOWER = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_TERM = rf"unnest(regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"
+
+BENCHMARK_MATCHES_SQL = f"""WITH
+counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERM} FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL),
+norms AS (SELECT doc_id, 10 + 90 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERM} FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses because five or more hold them, and a digest of what is left."""
+    cleaned = drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_bytes(), 256).alias("kept_sha256"))
+
+
+COMMON_LINES_SQL = rf"""WITH
+lines AS (
+    SELECT doc_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (SELECT *, regexp_replace({_ASCII_LOWER}, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g') AS key FROM lines),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed
+    WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+judged AS (SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN common USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id"""
