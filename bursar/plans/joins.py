@@ -30,19 +30,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def lookup_in_lanes(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str, spread_by: Sequence[str], how: str = "left"
+def crowded_keys(counts: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
+    """The hashes of the keys that need several lanes, in proportion to the `uses` that stored `counts` give each.
+
+    Fewer keys than there are lanes in all can need more than one, so the result is small whatever the tables' size.
+    """
+    in_all = _LANES_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.try_divide(F.col(uses), counts.agg(F.sum(uses)).scalar()) * in_all)
+    sized = counts.select(F.xxhash64(*keys).alias("_crowd"), needed.alias("_lanes"))
+    return small.pin(sized.where("_lanes > 1").groupBy("_crowd").agg(F.max("_lanes").alias("_lanes")))
+
+
+def join_in_lanes(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    """A `join_lookup` that salts the dominant keys itself, for a stored `lookup` that counts each key's `uses`.
+    """An inner or left join that salts the `crowded_keys` itself. Null is a key like any other.
 
-    A key gets lanes in proportion to its uses. Its rows take one lane each, by a hash of the `spread_by` columns, and
-    its lookup row is copied into all of them. Fewer keys than there are lanes in all can need more than one, which
-    bounds what is broadcast whatever the size of the tables.
+    The `rows` of such a key take one lane each, by a hash of the `spread_by` columns, and its `other` rows are copied
+    into all of them.
     """
-    in_all = _LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = F.ceil(F.try_divide(F.col(uses), lookup.agg(F.sum(uses)).scalar()) * in_all)
-    sized = lookup.select(F.xxhash64(*keys).alias("_crowd"), needed.alias("_lanes"))
-    crowded = small.pin(sized.where("_lanes > 1").groupBy("_crowd").agg(F.max("_lanes").alias("_lanes")))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lane(side: DataFrame, lane: Column) -> DataFrame:
@@ -50,10 +56,17 @@ def lookup_in_lanes(
         return marked.withColumn("_lane", lane).drop("_crowd", "_lanes")
 
     spread = in_lane(rows, F.pmod(F.xxhash64(*spread_by), lanes))
-    copied = in_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    copied = in_lane(other, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return join_lookup(spread, copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def lookup_in_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `join_in_lanes` with a stored `lookup` that has one row per key and counts that key's `uses`."""
+    return join_in_lanes(rows, lookup, keys, crowded_keys(lookup, keys, uses), spread_by, how)
+
+
 def full_join_in_lanes(
     left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
