@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
+from bursar.functions.times import time_literal
 from bursar.operators import breaks, comparison, flows, holdings, income, inventory, levels, runs, trading
 from bursar.operators.pairs import Pairs
-from bursar.plans.small import pin, restrict
+from bursar.operators.snapshots import Close, Closes, snapshot_times
+from bursar.plans.small import calendar_rows, pin
+from bursar.sources.file_index import FileIndex
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
-from bursar.sources.tables import Tables
+from bursar.sources.tables import Source, Tables
 
 _SOURCES = (
     "positions",
@@ -31,19 +35,33 @@ _SOURCES = (
 
 
 class Books:
-    """Each attribute is set up on first use. Assign to one beforehand to substitute it."""
+    """Each attribute is set up on first use. Assign to one beforehand to substitute it.
 
-    def __init__(self, tables: Tables, desk: Desk = DEFAULT_DESK):
+    `positions`, `ledger` and the like are whole tables. What concerns only some epochs or days goes through
+    `positions_at`, `ledger_during` and their kin, which neither list nor open any other partition.
+
+    `index` is a location for the `snapshot_times`, so that each file of positions is read for them only once.
+    """
+
+    def __init__(self, tables: Tables, desk: Desk = DEFAULT_DESK, index: str | None = None):
+        self._substituted: set[str] = set()
         self.spark = tables.spark
         self.tables = tables
         self.desk = desk
+        self.index = index
+
+    def __setattr__(self, name: str, value: object) -> None:
+        super().__setattr__(name, value)
+        if name in _SOURCES:
+            self._substituted.add(name)
 
     @classmethod
     def at(cls, spark: SparkSession, inputs: Inputs, desk: Desk | None = None) -> Books:
         """New books over a folder of Parquet tables, or over the same inputs as other books."""
         if not isinstance(inputs, Books):
             return cls(Tables(spark, inputs), desk or DEFAULT_DESK)
-        books = cls(inputs.tables, desk or inputs.desk)
+        books = cls(inputs.tables, desk or inputs.desk, inputs.index)
+        books._substituted.update(inputs._substituted)
         vars(books).update({name: rows for name, rows in vars(inputs).items() if name in _SOURCES})
         return books
 
@@ -94,50 +112,89 @@ class Books:
         """The pairs of epochs to compare."""
         return pin(self.tables.read("recon_runs"))
 
+    def positions_at(self, epochs: Collection[int]) -> DataFrame:
+        return self._at_epochs("positions", epochs)
+
+    def corrections_at(self, epochs: Collection[int]) -> DataFrame:
+        return self._at_epochs("corrections", epochs)
+
+    def ledger_during(self, periods: DataFrame) -> DataFrame:
+        """At least the movements booked on the days from `time_t_1` through `time_t` of any of the `periods`."""
+        return self.ledger if "ledger" in self._substituted else self._during("ledger_mutations", periods)
+
+    def quotes_during(self, periods: DataFrame) -> DataFrame:
+        """At least the quotes executed on the days from `time_t_1` through `time_t` of any of the `periods`."""
+        return self.quotes if "quotes" in self._substituted else self._during("rfqs", periods)
+
+    def snapshot_times(self, epochs: Collection[int] | None = None) -> DataFrame:
+        """The `snapshot_times` of at least these `epochs`, by default of all, from the `index` if there is one."""
+        if self.index is None or "positions" in self._substituted:
+            return pin(snapshot_times(self.positions if epochs is None else self.positions_at(epochs)))
+        kept = FileIndex(self.spark, self.index, lambda part: snapshot_times(self.tables.read("positions", part)))
+        whole = self.tables.source("positions")
+        part = whole if epochs is None else self.tables.source_at("positions", epochs)
+        return kept.refresh(part, is_whole=part == whole)
+
+    @cached_property
+    def closes(self) -> Closes:
+        return Closes(self.snapshot_times(), self.desk)
+
+    def positions_at_closes(self, *closes: Close) -> DataFrame:
+        """The rows that are stamped with the time of one of the `closes`. Only their epochs are read."""
+        rows = self.positions_at([epoch for close in closes for epoch in close.epochs])
+        return rows.where(F.col("snapshot_ts").isin([time_literal(close.time) for close in closes]))
+
+    @cached_property
+    def compared_epochs(self) -> set[int]:
+        """The epochs at either end of any request."""
+        return {epoch for ends in calendar_rows(self.requests.select("epoch_t", "epoch_t_1")) for epoch in ends} - {None}
+
+    @cached_property
+    def compared_positions(self) -> DataFrame:
+        return self.positions_at(self.compared_epochs)
+
+    @cached_property
+    def compared_corrections(self) -> DataFrame:
+        return self.corrections_at(self.compared_epochs)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """The times and FX rates of the requested epochs."""
-        return runs.snapshot_calendar(runs.of_runs(self.positions, self.requests), self.desk)
+        return runs.snapshot_calendar(self.compared_positions, self.desk)
 
     @cached_property
     def account_totals(self) -> DataFrame:
         """The house accounts' totals at the requested epochs. They include the calendar and can stand in for it."""
-        return pin(income.account_totals(runs.of_runs(self.positions, self.requests), self.desk))
+        return pin(income.account_totals(self.compared_positions, self.desk))
 
     @cached_property
     def dated_requests(self) -> DataFrame:
         """The requests whose later snapshot exists, which is all that the history needs."""
         return runs.resolve_runs(self.requests, self.calendar, require_earlier=False)
 
-    def dated(self, run_ids: Iterable[int]) -> DataFrame:
-        """Some of the `dated_requests`. Unless all are at hand already, only the later epochs of these are read."""
-        chosen = F.col("run_id").isin(list(run_ids))
-        if "dated_requests" in vars(self):
-            return self.dated_requests.where(chosen)
-        requests = self.requests.where(chosen)
-        calendar = runs.snapshot_calendar(restrict(self.positions, "epoch", requests.select("epoch_t")), self.desk)
-        return runs.resolve_runs(requests, calendar, require_earlier=False)
-
     @cached_property
     def runs(self) -> DataFrame:
         """The requests whose two snapshots exist, with their times and FX rates."""
         return self.dated_requests.where("has_earlier")
 
+    @cached_property
+    def run_ledger(self) -> DataFrame:
+        return self.ledger_during(self.runs)
+
+    @cached_property
+    def run_quotes(self) -> DataFrame:
+        return self.quotes_during(self.runs)
+
     @cached_property
     def holdings(self) -> DataFrame:
         return holdings.corrected_holdings(self.positions, self.corrections, self.desk)
 
-    def holdings_at(self, epochs: DataFrame) -> DataFrame:
-        """The `holdings` of the epochs in any column of `epochs`. No other positions or corrections are read."""
-        if "holdings" in vars(self):
-            return restrict(self.holdings, "epoch", epochs)
-        positions, corrections = (restrict(rows, "epoch", epochs) for rows in (self.positions, self.corrections))
-        return holdings.corrected_holdings(positions, corrections, self.desk)
-
     @cached_property
     def compared_holdings(self) -> DataFrame:
-        """The holdings at either end of any request."""
-        return self.holdings_at(self.requests.select("epoch_t", "epoch_t_1"))
+        """The `holdings` at either end of any request. No other positions or corrections are read."""
+        if "holdings" in vars(self):
+            return self.holdings.where(_is_among(self.compared_epochs))
+        return holdings.corrected_holdings(self.compared_positions, self.compared_corrections, self.desk)
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -179,5 +236,20 @@ class Books:
     def trades(self) -> DataFrame:
         return trading.valid_trades(self.quotes)
 
+    def _at_epochs(self, name: str, epochs: Collection[int]) -> DataFrame:
+        if name in self._substituted:
+            return getattr(self, name).where(_is_among(epochs))
+        return self.tables.read(name, self.tables.source_at(name, epochs)).where(_is_among(epochs))
+
+    def _during(self, name: str, periods: DataFrame) -> DataFrame:
+        spans = set(calendar_rows(periods.selectExpr("date(time_t_1)", "date(time_t)").dropna()))
+        days = {first + timedelta(step) for first, last in spans for step in range((last - first).days + 1)}
+        return self.tables.read_days(name, days)
+
+
+def _is_among(epochs: Collection[int]) -> Column:
+    """One parsed list, since `isin` makes a call into the JVM for every value."""
+    return F.expr(f"epoch IN ({', '.join(f'{epoch:d}L' for epoch in sorted(epochs))})" if epochs else "false")
+
 
 Inputs = str | Books

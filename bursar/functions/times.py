@@ -17,9 +17,9 @@ INSTANT = timedelta(microseconds=1)
 _TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def time_literal(moment: datetime) -> Column:
-    """The wall-clock time of `moment` as a timestamp without a zone."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+def time_literal(moment: datetime | None) -> Column:
+    """The wall-clock time of `moment` as a timestamp without a zone, or null."""
+    return F.lit(moment and moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
 def parse_time(text: Column) -> Column:

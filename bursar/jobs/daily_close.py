@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.books import Books
+from bursar.jobs.history import StoredHistory
 from bursar.jobs.output import write_report
 from bursar.jobs.reconciliation import open_sources, write_comparison
 from bursar.operators.corrections import corrections_audit
-from bursar.operators.history import recent_history, tidy_history, upsert_history
+from bursar.operators.history import tidy_history
 from bursar.operators.holdings import corrected_holdings
 from bursar.operators.runs import request_pairs
-from bursar.operators.snapshots import snapshot_as_of
-from bursar.plans.small import pin, restrict
 from bursar.session import materialize, together
 from bursar.sources.stored import CsvTable
 
@@ -25,33 +23,40 @@ def close_day(books: Books, output: str, day: date, history: str | None = None)
     """Write the reports of `reconcile` for the close of `day` to `<output>/<name>`, and return them by name.
 
     A close is picked by time, so it may be part of an epoch or span several. The reports therefore name it by its
-    date, as 20250331, where they would name an epoch. The wide history is kept as CSV at `history`, by default
-    `<output>/closing_history`, starts from `books.history`, and is returned as read back under the name `history`.
+    date, as 20250331, where they would name an epoch. The two closes are looked up in the index of snapshot times,
+    and only their epochs and the days between them are read.
+
+    The close goes into the same `StoredHistory` as the runs of `reconcile`, at `history` or else `<output>/history`.
+    Its wide form is kept as CSV in `<output>/closing_history`, and is returned as read back under the name `history`.
+    A history that is not stored yet starts from that CSV, which is first made from `books.history`.
     """
-    books = Books.at(books.spark, books)
-    open_sources(books)
     spark, desk = books.spark, books.desk
-    names = [int(f"{day - timedelta(back):%Y%m%d}") for back in (0, 1)]
-    closes = together(spark, *(partial(snapshot_as_of, books.positions, day, back, desk) for back in (0, 1)))
+    stored = StoredHistory(books, history or f"{output}/history")
+    books = Books.at(spark, stored.books)
+    open_sources(books, "rewards", "history", "closes")
+    closes = {int(f"{each:%Y%m%d}"): books.closes.of(each) for each in (day, day - timedelta(1))}
+    epochs = sorted({epoch for close in closes.values() for epoch in close.epochs})
+    rows, corrections = [books.positions_at_closes(close) for close in closes.values()], books.corrections_at(epochs)
 
     def named_by_date(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        ends = (rows.withColumn("epoch", F.lit(name).cast("long")) for rows, name in zip((later, earlier), names))
+        ends = (end.withColumn("epoch", F.lit(name).cast("long")) for end, name in zip((later, earlier), closes))
         return DataFrame.union(*ends)
 
-    epochs = pin(DataFrame.union(*closes).select("epoch").distinct())
-    corrections = restrict(books.corrections, "epoch", epochs)
-    books.holdings = materialize(named_by_date(*(corrected_holdings(close, corrections, desk) for close in closes)))
-    books.positions, books.requests = named_by_date(*closes), request_pairs(spark, [tuple(names)])
+    books.holdings = materialize(named_by_date(*(corrected_holdings(close, corrections, desk) for close in rows)))
+    books.positions, books.requests = named_by_date(*rows), request_pairs(spark, [tuple(closes)])
     books.calendar = books.account_totals
-    runs, store = books.dated_requests, CsvTable(spark, history or f"{output}/closing_history")
+    open_sources(books, "runs")
+    open_sources(books, "run_ledger", "run_quotes")
 
     def write_history() -> DataFrame:
-        if not store.exists():
-            store.replace(tidy_history(books.history))
-        label = f"close of {day}"
-        return store.replace(upsert_history(store.read(before=label), books.holdings, runs, desk), label)
-
-    audit = corrections_audit(corrections, epochs.selectExpr("1L AS run_id", "epoch AS epoch_t", "epoch AS epoch_t_1"))
+        wide = CsvTable(spark, f"{output}/closing_history")
+        if not stored.table.exists():
+            stored.books.history = wide.read() if wide.exists() else wide.replace(tidy_history(books.history))
+        stored.close(day)
+        return wide.replace(stored.wide())
+
+    each_epoch = request_pairs(spark, [(epoch, epoch) for epoch in epochs]).withColumn("run_id", F.lit(1).cast("long"))
+    audit = corrections_audit(corrections, each_epoch)
     wide, reports = together(spark, write_history, lambda: write_comparison(books, output, audit))
-    watched = recent_history(wide, reports["watch_list"], desk.history_length)
+    watched = stored.recent(reports["watch_list"], desk.history_length)
     return reports | {"watched_history": write_report(watched, output, "watched_history"), "history": wide}

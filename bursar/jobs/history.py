@@ -3,79 +3,163 @@
 from __future__ import annotations
 
 import calendar
-import hashlib
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bursar.books import Books
+from bursar.functions.nulls import present
+from bursar.jobs.history_state import Request, State, Work, close_name
 from bursar.jobs.output import write_report
+from bursar.jobs.snapshot_changes import RequestedSnapshots
 from bursar.operators.history import (
     closing_history,
     known_cells,
     recent_history,
-    revise_cells,
+    restated_cells,
+    settle_entries,
     tidy_history,
     to_long,
     to_wide,
 )
 from bursar.operators.runs import snapshot_calendar
+from bursar.plans.small import broadcast_if_small, calendar_rows, local_table
+from bursar.session import materialize
 from bursar.sources.csv_files import read_csv, write_csv
+from bursar.sources.files import Folder
 from bursar.sources.schemas import HISTORY, conform, history_dates
 from bursar.sources.stored import Label, PartitionedTable
 
+_CELL = ("asset", "history_date", "diff_native")
+
 
 class StoredHistory:
-    """The history at `location`, as cells partitioned by date. While nothing is stored, it is `books.history`.
+    """The desk's one history at `location`, partitioned by date. While nothing is stored, it is `books.history`.
 
-    The known dates and the applied runs, a few entries a day, are committed together with the cells.
+    After every update it equals one clean pass over all runs and closes that it was ever given, on the inputs as they
+    are then. Only snapshots whose rows or corrections changed are reconciled again, and only dates whose cells changed
+    are rewritten. A snapshot that has been purged from the inputs keeps its cells. A stop leaves the history as it
+    was, and the next update does the work.
     """
 
     def __init__(self, books: Books, location: str):
-        self._books, self.table = books, PartitionedTable(books.spark, location)
+        self.books, self.table = Books.at(books.spark, books), PartitionedTable(books.spark, location)
+        self.books.index = books.index or f"{location}/snapshot_index"
 
-    def dates(self, before: Label = None) -> list[date]:
+    def dates(self) -> list[date]:
         """The known dates, oldest first, also those without any value."""
-        if not self.table.exists(before):
-            return history_dates(self._books.history.columns)
-        return [date.fromisoformat(day) for day in self.table.notes(before)["dates"]]
+        return self._state().dates()
+
+    def revision(self) -> int:
+        """The number of updates that have changed cells."""
+        return self._state().revision
 
     def cells(self) -> DataFrame:
         """Every cell that holds a gap."""
-        return self._read(self.dates()).dropna()
+        return self.traced_cells().select(*_CELL)
+
+    def traced_cells(self) -> DataFrame:
+        """The `cells` with the `snapshot` and `run_id` that wrote them. A close has no run, and an import neither."""
+        return _filled(self._read(self.dates()))
 
     def wide(self, length: int | None = None) -> DataFrame:
         """The wide form, with every known asset, for all dates or the last `length`."""
         dates = self.dates()[-length:] if length else self.dates()
         # Cells are already unique, so the pivot gains nothing from a first shuffle by asset and date.
-        return to_wide(self._read(dates).repartition("asset"), dates)
+        return to_wide(self._read(dates).where("current").select(*_CELL).repartition("asset"), dates)
 
     def recent(self, watched: DataFrame, length: int) -> DataFrame:
         return recent_history(self.wide(length), watched, length)
 
+    def restated(self) -> DataFrame:
+        """The cells that the last stored update changed, with their `old_gap`, `new_gap` and new `run_id`."""
+        state = self._state()
+        old, new = (_filled(self._read(state.rewritten, before)) for before in (state.commits, None))
+        return restated_cells(old.where(_is_on(state.rewritten)), new.where(_is_on(state.rewritten)))
+
     def update(self, again: bool = False) -> None:
-        """Apply the requested runs whose `(run_id, epoch_t)` has not been applied yet, or all of them `again`.
+        """Take in `books.requests`, each once and by rising `run_id`, and catch up with all late input.
 
-        Only their epochs are read, and only their dates and the list of assets are written. A run whose snapshot
-        has no holdings yet stays open. Restarting the same update gives what one clean update would.
+        With `again` the requests count as the newest whatever their ids, and their rows are compared even if their
+        files are the same. That suits pairs named by hand, and positions that are now derived in another way.
         """
-        books = self._books
-        asked = {tuple(row) for row in books.requests.select("run_id", "epoch_t").collect()}
-        label = f"again {hashlib.sha256(repr(sorted(asked)).encode()).hexdigest()}" if again else None
-        applied = set(map(tuple, self.table.notes(label).get("runs", ())))
-        runs = books.dated(run_id for run_id, _ in (asked if again else asked - applied)).where("has_holdings_t")
-        new = {tuple(row) for row in runs.select("run_id", "epoch_t").collect()}
-        if new or not self.table.exists():
-            read, holdings = partial(self._read, before=label), books.holdings_at(runs.select("epoch_t"))
-            cells, dates = revise_cells(read, self.dates(label), holdings, runs, books.desk)
-            notes = {"dates": [day.isoformat() for day in dates], "runs": sorted(applied | new)}
-            self.table.replace_partitions(cells, "history_date", label=label, **notes)
-
-    def _read(self, dates: list[date], before: Label = None) -> DataFrame:
+        asked = sorted(calendar_rows(self.books.requests.select("run_id", "epoch_t")))
+        requests = [Request(str(epoch), run_id, ranked=not again) for run_id, epoch in asked]
+        self._update(requests, doubted=requests if again else ())
+
+    def close(self, day: date) -> None:
+        """Take in the close of `day` as the newest request, and catch up with all late input."""
+        self._update([Request(close_name(day))])
+
+    def export(self, output: str) -> None:
+        """Write the wide form to `<output>/history_csv`, unless that already holds this revision."""
+        folder, stamp = Folder(self.books.spark, f"{output}/history_csv"), f"_revision_{self.revision()}"
+        if not folder.exists(stamp):
+            write_csv(self.wide(), output, "history_csv")
+            folder.publish_text(stamp, "")
+
+    def _update(self, asked: Iterable[Request], doubted: Iterable[Request] = ()) -> None:
+        old = self._state()
+        requests = old.with_requests(asked)
+        snapshots = RequestedSnapshots(self.books, {request.snapshot for request in requests})
+        reread = {name: old.versions[name]._replace(files=None) for name, *_ in doubted if name in old.versions}
+        versions = snapshots.versions({**old.versions, **reread})
+        new = replace(old, requests=requests, versions=versions, admit_new_assets=self.books.desk.admit_new_assets)
+        if old.commits and new == old:
+            return
+
+        work = new.work_since(old)
+        entries, rewritten = self._settled(old, new, work, snapshots), work.touched
+        if old.commits and work.revisited != work.touched:
+            entries = materialize(entries)
+            flipped = entries.where(present("history_date") & (F.col("current") != F.col("was_current")))
+            rewritten |= {str(day) for (day,) in calendar_rows(flipped.select("history_date").distinct())}
+            entries = entries.where(F.isnull("history_date") | _is_on(rewritten))
+        revision = old.revision + bool(rewritten or not old.commits)
+        new = replace(new, commits=old.commits + 1, revision=revision, rewritten=sorted(rewritten))
+        cleared = [None, *rewritten]
+        self.table.replace_partitions(entries.drop("was_current"), "history_date", cleared, new.commits, **new.notes())
+
+    def _settled(self, old: State, new: State, work: Work, snapshots: RequestedSnapshots) -> DataFrame:
+        """The entries of the revisited dates and of the known assets, with the stale snapshots reconciled afresh."""
+        spark, offers = self.books.spark, new.offers()
+        turns = local_table(
+            spark,
+            [(name, date.fromisoformat(offer.day), *offer[1:]) for name, offer in offers.items()],
+            "snapshot string, history_date date, turn long, run_id long, admitting_turn long",
+        )
+        dated = broadcast_if_small(turns).select("snapshot", "history_date")
+        fresh = snapshots.gaps(work.stale & offers.keys()).join(dated, "snapshot")
+
+        revisited = [(name, name in work.stale) for name, offer in old.offers().items() if offer.day in work.revisited]
+        outdated = broadcast_if_small(local_table(spark, revisited, "revisited string, stale boolean"))
+        gives_way = (F.col("snapshot") == F.col("revisited")) & (F.col("stale") | F.isnull("history_date"))
+        kept = self._read(work.revisited).join(outdated, gives_way, "left_anti")
+        entries = kept.selectExpr(*_CELL, "snapshot", "current AS was_current")
+        return settle_entries(entries.unionByName(fresh, allowMissingColumns=True), turns.drop("history_date"))
+
+    def _state(self) -> State:
+        if notes := self.table.notes():
+            return State.from_notes(notes)
+        return State([str(day) for day in history_dates(self.books.history.columns)])
+
+    def _read(self, dates: Iterable[date | str], before: Label = None) -> DataFrame:
+        """The entries of at least these dates, and those of the known assets."""
         if self.table.exists(before):
             return self.table.read_partitions("history_date", [None, *dates], before)
-        return known_cells(tidy_history(self._books.history))
+        imported = known_cells(tidy_history(self.books.history))
+        return imported.selectExpr("*", "string(null) AS snapshot", "bigint(null) AS run_id", "true AS current")
+
+
+def _is_on(dates: Iterable[str]) -> Column:
+    return F.col("history_date").cast("string").isin(list(dates))
+
+
+def _filled(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("current") & present(*_CELL)).drop("current")
 
 
 def current_history(books: Books, location: str) -> DataFrame:
@@ -90,6 +174,25 @@ def update_history(books: Books, location: str, again: bool = False) -> DataFram
     return history.wide()
 
 
+def restate_history(books: Books, output: str, history: str | None = None) -> DataFrame:
+    """Bring the stored history up to date with whatever has arrived, and return the cells that this restates.
+
+    Each revision's list is kept as `<output>/restated_cells/revision=N`. A pass that finds nothing new writes nothing
+    and returns no rows. The history lives at `history`, by default `<output>/history`.
+    """
+    stored, lists = StoredHistory(books, history or f"{output}/history"), Folder(books.spark, f"{output}/restated_cells")
+
+    def write_unlisted() -> DataFrame | None:
+        name = f"revision={stored.revision()}"
+        is_due = stored.revision() and not lists.exists(f"{name}/_SUCCESS")
+        return write_report(stored.restated(), lists.location, name) if is_due else None
+
+    # An earlier pass may have stopped between storing its cells and listing them.
+    owed = write_unlisted()
+    stored.update()
+    return next(rows for rows in (write_unlisted(), owed, stored.restated().limit(0)) if rows is not None)
+
+
 def import_history(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Turn an exported wide history into the long table `<output>/history_long`, taking dates from the header."""
     return write_report(to_long(conform(read_csv(spark, csv_folder), HISTORY)), output, "history_long")

@@ -26,7 +26,7 @@ def store_reconciled(books: Books, output: str, epochs: Sequence[int] | None = N
 
     The table keeps each `computed_gap` next to the corrected one. Returns the whole table.
     """
-    positions = books.positions if epochs is None else books.positions.where(F.col("epoch").isin(list(epochs)))
+    positions = books.positions if epochs is None else books.positions_at(epochs)
     table = reconciled_table(books.spark, output)
     if epochs is None and table.exists():
         # An epoch that has lost all its prices yields no holding, and must not keep its old ones.

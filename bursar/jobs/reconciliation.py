@@ -12,9 +12,6 @@ from bursar.jobs.output import write_report
 from bursar.operators import attribution, breaks, flows, income
 from bursar.operators.corrections import corrections_audit
 from bursar.session import materialize, together
-from bursar.sources.csv_files import write_csv
-
-_SOURCES = ("positions", "corrections", "ledger", "quotes", "rewards", "history")
 
 
 def reconcile(
@@ -23,34 +20,42 @@ def reconcile(
     """Reconcile the requested pairs of snapshots and write each report to `<output>/<name>`.
 
     The pairs are `books.requests`, and the threshold and history length are those of `books.desk`. Returns the
-    reports by name, as written. The positions are scanned twice, whatever the number of runs: once per asset and
-    once for the accounts.
+    reports by name, as written. Only the epochs and days of those pairs are read. The reports scan them twice,
+    whatever the number of runs: once per asset and once for the accounts.
 
-    The stored history lives at `history`, by default `<output>/history`. It takes each run once, unless it is told
-    to apply them `again`. With `export_history`, all of it is also written as wide CSV to `<output>/history_csv`.
+    The `StoredHistory` lives at `history`, by default `<output>/history`, and `again` is passed to its `update`. With
+    `export_history` it is also written as wide CSV to `<output>/history_csv`, if it has changed since the last export.
     """
     books = Books.at(books.spark, books)
-    open_sources(books, "requests")
-    books.calendar, books.holdings = together(
-        books.spark, lambda: books.account_totals, lambda: materialize(books.compared_holdings.drop("comments"))
-    )
-    books.compared_holdings, books.flows = books.holdings, materialize(books.flows)
+    spark = books.spark
+    open_sources(books, "compared_epochs", "rewards", "history")
+    open_sources(books, "compared_positions", "compared_corrections")
     stored = StoredHistory(books, history or f"{output}/history")
 
+    def resolve_runs() -> None:
+        books.calendar = books.account_totals
+        open_sources(books, "runs")
+        open_sources(books, "run_ledger", "run_quotes")
+
     def write_history() -> None:
         stored.update(again)
         if export_history:
-            write_csv(stored.wide(), output, "history_csv")
+            stored.export(output)
+
+    def write_reports() -> dict[str, DataFrame]:
+        books.flows = materialize(books.flows)
+        return write_comparison(books, output, corrections_audit(books.compared_corrections, books.requests))
 
-    audit = corrections_audit(books.corrections, books.requests)
-    _, reports = together(books.spark, write_history, lambda: write_comparison(books, output, audit))
+    holdings = books.compared_holdings.drop("comments")
+    _, books.compared_holdings = together(spark, resolve_runs, lambda: materialize(holdings))
+    _, reports = together(spark, write_history, write_reports)
     watched = stored.recent(reports["watch_list"], books.desk.history_length)
     return reports | {"watched_history": write_report(watched, output, "watched_history")}
 
 
-def open_sources(books: Books, *more: str) -> None:
-    """Open every source of a reconciliation, so that a missing column stops it before anything is written."""
-    together(books.spark, *(partial(getattr, books, name) for name in (*_SOURCES, *more)))
+def open_sources(books: Books, *names: str) -> None:
+    """Set up these attributes side by side, so that a missing column stops the job before any report is written."""
+    together(books.spark, *(partial(getattr, books, name) for name in names))
 
 
 def write_comparison(books: Books, output: str, audit: DataFrame) -> dict[str, DataFrame]:
@@ -72,7 +77,7 @@ def write_comparison(books: Books, output: str, audit: DataFrame) -> dict[str, D
         books.spark,
         write_breaks,
         write_overviews,
-        lambda: write(income=income.income_summary(totals, books.quotes, books.ledger, runs, desk)),
+        lambda: write(income=income.income_summary(totals, books.run_quotes, books.run_ledger, runs, desk)),
         lambda: write(stable_balances=income.converted_balances(totals)),
         lambda: write(reward_income=flows.net_reward_income(expected, runs)),
         lambda: write(corrections_audit=audit),

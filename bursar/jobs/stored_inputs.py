@@ -13,7 +13,7 @@ from bursar.streaming.prices import PriceStore
 
 def with_stored_inputs(books: Books, folder: str) -> Books:
     """New books that use the merged positions, merged quotes and price store under `folder`, where they exist."""
-    current = Books(books.tables, books.desk)
+    current = Books(books.tables, books.desk, books.index)
     positions, quotes = positions_table(books.spark, folder), quotes_table(books.spark, folder)
     prices = PriceStore(books, folder).table
     if positions.exists():

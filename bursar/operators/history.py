@@ -117,6 +117,38 @@ def revise_cells(
     return cells, sorted({*known_dates, *offered_dates})
 
 
+def settle_entries(entries: DataFrame, turns: DataFrame) -> DataFrame:
+    """Decide which of the `entries` for each cell is `current`, by the rules of `revise_cells`.
+
+    An entry is a gap that a `snapshot` offers for a cell, or without one an imported gap. Outbid and refused offers
+    stay, so that a cell can change hands later without any snapshot being reconciled again. An entry without a date
+    names the snapshot that made its asset known, and is made afresh here if that snapshot's offer is at hand. `turns`
+    has each snapshot's last `turn` and its `run_id`, and the `admitting_turn` at which it made its assets known.
+    """
+    is_imported, per_asset = F.isnull("snapshot"), Window.partitionBy("asset")
+    turn, admitting_turn = (F.when(is_imported, -1).otherwise(F.col(name)) for name in ("turn", "admitting_turn"))
+    known_since = F.min(admitting_turn).over(per_asset)
+    is_last = turn == F.max(turn).over(Window.partitionBy("asset", "history_date"))
+    admits = present("snapshot", "history_date") & (admitting_turn == F.col("known_since"))
+    dates = F.when(admits, F.array("history_date", F.lit(None))).otherwise(F.array("history_date"))
+    # An asset has at most one entry per date and snapshot, however many holdings it has.
+    return (
+        entries.join(broadcast_if_small(turns), "snapshot", "left")
+        .withColumn("known_since", known_since)
+        .withColumn("current", F.coalesce(is_last & (turn >= F.col("known_since")), F.lit(False)))
+        .withColumn("history_date", F.explode(dates))
+        .select(*entries.columns, "run_id", (F.col("current") | F.isnull("history_date")).alias("current"))
+    )
+
+
+def restated_cells(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The cells whose gaps differ by more than `tolerance` or that only one side has, with the `new` one's `run_id`."""
+    before = old.selectExpr("asset", "history_date", "diff_native AS old_gap")
+    after = new.selectExpr("asset", "history_date", "diff_native AS new_gap", "run_id")
+    moved = F.abs(F.col("new_gap") - F.col("old_gap")) > tolerance
+    return before.join(after, ["asset", "history_date"], "full").where(F.coalesce(moved, F.lit(True)))
+
+
 def recent_history(tidy: DataFrame, watched: DataFrame, length: int) -> DataFrame:
     """For each asset of `watched`, its cells on the last `length` dates of a tidy history, the empty ones too."""
     dates = history_dates(tidy.columns)[-length:]

@@ -2,15 +2,54 @@
 
 from __future__ import annotations
 
+import bisect
 from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
-from bursar.functions.times import close_at_or_after, day_of, days_until, time_literal
+from bursar.functions.times import INSTANT, close_at_or_after, day_of, days_until, time_literal, time_slot
 from bursar.plans.ordered import Ordering, calendar_window
-from bursar.plans.small import broadcast_if_small, pin, restrict
+from bursar.plans.small import broadcast_if_small, calendar_rows, pin, restrict
+from bursar.sources.file_index import ORIGIN, with_origin
+
+
+class Close(NamedTuple):
+    """The latest `time` of any snapshot row up to a day's close, or None, and the `epochs` that have rows then."""
+
+    time: datetime | None
+    epochs: list[int]
+
+
+class Closes:
+    """The close of every day, found in the `snapshot_times` without reading any snapshot."""
+
+    def __init__(self, times: DataFrame, desk: Desk = DEFAULT_DESK):
+        instants = times.dropna(subset="last_at").groupBy("last_at").agg(F.sort_array(F.collect_set("epoch")).alias("at"))
+        first_day = day_of(close_at_or_after(F.col("last_at"), desk.close_hour)).alias("first_day")
+        self._days = sorted(calendar_rows(instants.groupBy(first_day).agg(F.max("last_at"), F.max_by("at", "last_at"))))
+
+    def of(self, day: date) -> Close:
+        """A day without a snapshot has the close of the last day that had one."""
+        place = bisect.bisect(self._days, day, key=lambda row: row[0])
+        return Close(*self._days[place - 1][1:]) if place else Close(None, [])
+
+    def epochs(self) -> list[int]:
+        """The epochs that have a part in any close."""
+        return sorted({epoch for *_, epochs in self._days for epoch in epochs})
+
+
+def snapshot_times(positions: DataFrame) -> DataFrame:
+    """Per file, epoch and hour, the number of `rows` and their `last_at` time. Only those two columns are read.
+
+    An hour includes its end. Days close on the hour, so this gives the exact latest time before any close, however
+    far the late rows of an epoch trail behind it.
+    """
+    hour = time_slot(F.col("snapshot_ts") - INSTANT, 3600).alias("hour")
+    by_hour = with_origin(positions).groupBy(*ORIGIN, "epoch", hour)
+    return by_hour.agg(F.count("*").alias("rows"), F.max("snapshot_ts").alias("last_at")).drop("hour")
 
 
 def snapshot_at_epoch(positions: DataFrame, epoch: int | None) -> DataFrame:

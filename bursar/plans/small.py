@@ -6,16 +6,22 @@ narrow rows of ids, times and numbers, where a row count is also a size bound.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bursar.functions.times import time_literal
 from bursar.session import materialize
 
 MAX_ROWS = 100_000
 MAX_LISTED_VALUES = 1_000
+# About twenty years of snapshots taken every five minutes.
+MAX_CALENDAR_ROWS = 2_000_000
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -26,6 +32,21 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
+def calendar_rows(rows: DataFrame) -> list[tuple]:
+    """Bring a table with a row per run, snapshot or day to the driver. It stops if the table cannot be one."""
+    head = rows.take(MAX_CALENDAR_ROWS + 1)
+    if len(head) > MAX_CALENDAR_ROWS:
+        raise ValueError(f"There are more than {MAX_CALENDAR_ROWS} values of {rows.columns[0]}")
+    return list(map(tuple, head))
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of rows that the driver holds. Unlike one made from a list, it needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark pinned `rows` for broadcast if there are few enough of them."""
     return F.broadcast(rows) if len(rows.select(F.lit(True)).take(MAX_ROWS + 1)) <= MAX_ROWS else rows

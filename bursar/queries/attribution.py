@@ -74,7 +74,7 @@ FROM overview UNPIVOT INCLUDE NULLS (exact FOR metric IN ({", ".join(EXPOSURE +
 def aum_change(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per run and segment, the assets under management at both ends and their change."""
     books = Books.at(spark, inputs)
-    books.holdings = reconcile_assets(books.positions)
+    books.compared_holdings = reconcile_assets(books.compared_positions)
     return attribution.aum_change(books.pair_totals, books.runs, books.desk)
 
 

@@ -48,7 +48,7 @@ def history_append_date(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The history's filled cells after only the runs that fall on dates it lacks."""
     books = Books.at(spark, inputs)
     runs = books.dated_requests.where(history.adds_date(books.history))
-    return history.filled_cells(history.upsert_history(books.history, books.holdings, runs, books.desk))
+    return history.filled_cells(history.upsert_history(books.history, books.compared_holdings, runs, books.desk))
 
 
 HISTORY_APPEND_DATE_SQL = _history_after("t1::DATE NOT IN (FROM known_dates)")
@@ -58,7 +58,7 @@ def history_update_date(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The history's filled cells after only the runs that revise dates it already has."""
     books = Books.at(spark, inputs)
     runs = books.dated_requests.where(~history.adds_date(books.history))
-    return history.filled_cells(history.upsert_history(books.history, books.holdings, runs, books.desk))
+    return history.filled_cells(history.upsert_history(books.history, books.compared_holdings, runs, books.desk))
 
 
 HISTORY_UPDATE_DATE_SQL = _history_after("t1::DATE IN (FROM known_dates)")
@@ -90,7 +90,7 @@ def recent_break_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     books = Books.at(spark, inputs)
     books.requests = pin(latest_request(books.requests))
     admitting = replace(books.desk, admit_new_assets=True)
-    updated = history.upsert_history(books.history, books.holdings, books.runs, admitting)
+    updated = history.upsert_history(books.history, books.compared_holdings, books.runs, admitting)
     watched = watch_list(extreme_candidates(books.moves, books.desk), books.desk)
     return history.recent_history(updated, watched, books.desk.history_length)
 

@@ -46,7 +46,7 @@ _CONVERTED = ", ".join(f"{name} / fx AS {name}_converted" for name in income.BAL
 def income_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the trading and farming accounts earned in each run, next to traded volume and funding fees."""
     books = _books_with_totals(spark, inputs)
-    return income.income_summary(books.account_totals, books.quotes, books.ledger, books.runs, books.desk)
+    return income.income_summary(books.account_totals, books.run_quotes, books.run_ledger, books.runs, books.desk)
 
 
 INCOME_SUMMARY_SQL = f"WITH {_INCOME} SELECT * FROM income"
@@ -79,7 +79,7 @@ YIELD_FARM_VALUE_MOVE_SQL = f"WITH {_INCOME} SELECT run_id, yield_farm_move FROM
 def executed_rfqs_in_window(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The quotes executed within each run."""
     books = Books.at(spark, inputs)
-    return income.executed_quotes_in_window(books.quotes, books.runs)
+    return income.executed_quotes_in_window(books.run_quotes, books.runs)
 
 
 EXECUTED_RFQS_IN_WINDOW_SQL = f"WITH {_TRADED} SELECT * FROM traded"
@@ -88,7 +88,7 @@ EXECUTED_RFQS_IN_WINDOW_SQL = f"WITH {_TRADED} SELECT * FROM traded"
 def traded_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's total executed volume."""
     books = Books.at(spark, inputs)
-    return income.traded_volume(books.quotes, books.runs)
+    return income.traded_volume(books.run_quotes, books.runs)
 
 
 TRADED_VOLUME_SQL = f"WITH {_INCOME} SELECT run_id, traded_volume FROM income"
@@ -97,7 +97,7 @@ TRADED_VOLUME_SQL = f"WITH {_INCOME} SELECT run_id, traded_volume FROM income"
 def traded_volume_estimate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's executed volume per asset, with the income to expect from it."""
     books = Books.at(spark, inputs)
-    return income.traded_volume_estimate(books.quotes, books.runs, books.desk)
+    return income.traded_volume_estimate(books.run_quotes, books.runs, books.desk)
 
 
 TRADED_VOLUME_ESTIMATE_SQL = f"""WITH {_TRADED}
@@ -110,7 +110,7 @@ FROM (
 def funding_fees_in_window(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The funding fees booked within each run."""
     books = Books.at(spark, inputs)
-    return income.funding_fees_in_window(books.ledger, books.runs, books.desk)
+    return income.funding_fees_in_window(books.run_ledger, books.runs, books.desk)
 
 
 FUNDING_FEES_IN_WINDOW_SQL = f"""WITH {RUNS}, {FEES}
@@ -120,7 +120,7 @@ SELECT run_id, mutation_id, booked_at, account, quantity FROM runs JOIN fees ON
 def funding_income(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's total of funding fees."""
     books = Books.at(spark, inputs)
-    return income.funding_income(books.ledger, books.runs, books.desk)
+    return income.funding_income(books.run_ledger, books.runs, books.desk)
 
 
 FUNDING_INCOME_SQL = f"WITH {_INCOME} SELECT run_id, funding_income FROM income"
@@ -188,7 +188,7 @@ UNION ALL SELECT run_id, 't_1', epoch, {_CONVERTED} FROM runs JOIN balances ON e
 def account_income_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every account's income in each run by asset class, with subtotals and the desk's total."""
     books = Books.at(spark, inputs)
-    return income.account_income_rollup(books.positions, books.runs, books.desk)
+    return income.account_income_rollup(books.compared_positions, books.runs, books.desk)
 
 
 ACCOUNT_INCOME_ROLLUP_SQL = f"""WITH {RUNS},

@@ -21,8 +21,8 @@ _PAIR = ("held_at", "diff_native_t", "diff_native_t_1", "price_t", "price_t_1")
 def snapshot_at_epoch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows of the snapshot that the latest run reviews, with their assets numbered in order."""
     books = Books.at(spark, inputs)
-    latest = runs.latest_request(books.requests).first()
-    return snapshots.snapshot_at_epoch(books.positions, latest.epoch_t if latest else None)
+    latest = [row.epoch_t for row in runs.latest_request(books.requests).collect()]
+    return snapshots.snapshot_at_epoch(books.positions_at(latest), max(latest, default=None))
 
 
 SNAPSHOT_AT_EPOCH_SQL = f"""WITH {POSITIONS}
@@ -34,8 +34,9 @@ def snapshot_as_of(spark: SparkSession, inputs: Inputs, day: date | None = None)
     """For one day, or by default for each, the rows that were the latest at the close."""
     books = Books.at(spark, inputs)
     if day is None:
-        return snapshots.daily_snapshots(books.positions, books.desk)
-    return snapshots.snapshot_as_of(books.positions, day, desk=books.desk).select(F.lit(day).alias("as_of_date"), "*")
+        closing = books.positions_at(books.closes.epochs()) if books.index else books.positions
+        return snapshots.daily_snapshots(closing, books.desk)
+    return books.positions_at_closes(books.closes.of(day)).select(F.lit(day).alias("as_of_date"), "*")
 
 
 SNAPSHOT_AS_OF_SQL = f"""WITH {POSITIONS},
@@ -135,7 +136,7 @@ FROM pairs"""
 def asset_entries_exits(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The assets that appear, vanish or lose their price within a run, with the value at stake."""
     books = Books.at(spark, inputs)
-    return comparison.entries_and_exits(books.holdings, books.positions, books.runs)
+    return comparison.entries_and_exits(books.compared_holdings, books.compared_positions, books.runs)
 
 
 ASSET_ENTRIES_EXITS_SQL = f"""WITH {RUNS}, {PAIRS},

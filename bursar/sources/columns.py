@@ -1,54 +1,58 @@
-"""Checking that every file of a Parquet table has the declared columns.
+"""Checking from their footers alone that Parquet files have the declared columns.
 
 Spark takes a table's schema from one file and reads a column that another file lacks as null, which would pass for
-missing values. Here such a column reads as a value outside any real range instead. A filter on those values rules
-out the sound files by the statistics in their footers, on the executors and without reading their rows.
+missing values. No row is read to find that out, and only the files that a job is about to read are looked at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType
-
-# For each type, a value at the very end of its range.
-_FAR_VALUES = {
-    "tinyint": "-127Y",
-    "smallint": "-32767S",
-    "int": "-2147483647",
-    "bigint": "-9223372036854775807L",
-    "float": "-3.4E38F",
-    "double": "-1.7E308D",
-    "string": "'\U0010ffff'",
-    "date": "DATE '9999-12-30'",
-    "timestamp": "TIMESTAMP_LTZ '9999-12-30 01:02:03Z'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 01:02:03'",
-}
-
-
-def incomplete_file(
-    table: DataFrame, path: str, options: Mapping[str, str], columns: Collection[str]
-) -> tuple[str, list[str]] | None:
-    """A file of the Parquet `table` at `path` that lacks some of the `columns`, with their names, if there is one."""
-    spark, files = table.sparkSession, table._jdf.inputFiles()
-    if len(files) < 2:
-        return None
-    stored = [field for field in table.schema if field.name in columns and f"/{field.name}=" not in files[0]]
-    marked = {field: value for field in stored if (value := _far_value(field.dataType))}
-    fields = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": marked[field]}) for field in marked]
-    absent = " OR ".join(f"`{field.name}` = {value}" for field, value in marked.items()) or "false"
-    suspects = spark.read.options(**options).schema(StructType(fields)).parquet(path).where(absent)
-    for (file,) in suspects.select("_metadata.file_path").distinct().toLocalIterator():
-        found = spark.read.options(**options).parquet(unquote(file)).columns
-        if missing := [field.name for field in stored if field.name not in found]:
-            return file, missing
-    return None
-
-
-def _far_value(kind: DataType) -> str | None:
-    if isinstance(kind, DecimalType):
-        # The reader takes only defaults whose digits fit 64 bits. Real values beyond it cost a longer scan.
-        return f"CAST('-{'9' * min(kind.precision, 18)}E-{kind.scale}' AS {kind.simpleString()})"
-    return _FAR_VALUES.get(kind.simpleString())
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
+
+# Up to this many footers are read side by side from the driver, which is quicker than starting a job.
+FOOTERS_AT_ONCE = 32
+_FOOTERS_PER_TASK = 256
+
+
+def incomplete_file(spark: SparkSession, files: Sequence[str], columns: Collection[str]) -> tuple[str, list[str]] | None:
+    """One of the Parquet `files`, given as URIs, that lacks some of the `columns`, with their names, if any does.
+
+    A column that a partition folder in the file's path stands for is not looked for in the file.
+    """
+    suspects = files if len(files) <= FOOTERS_AT_ONCE else _suspects(spark, files, list(columns))
+    apache, settings = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop_path, read_footer = apache.hadoop.fs.Path, apache.parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def missing(file: str) -> list[str]:
+        schema = read_footer(settings, hadoop_path(unquote(file)), schema_only).getFileMetaData().getSchema()
+        return [name for name in columns if f"/{name}=" not in file and not schema.containsField(name)]
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        checked = (pair for some in batched(suspects, FOOTERS_AT_ONCE) for pair in zip(some, pool.map(missing, some)))
+        return next(((file, names) for file, names in checked if names), None)
+
+
+def _suspects(spark: SparkSession, files: Sequence[str], columns: list[str]) -> list[str]:
+    """The files that the executors cannot clear, because a column is missing or because only Spark can reach them."""
+
+    def uncleared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, file in enumerate(batch["file"].to_pylist()):
+                try:
+                    found = pq.read_schema(file.replace("s3a://", "s3://", 1)).names
+                except (OSError, pa.ArrowException):
+                    yield batch.slice(place)
+                    break
+                if any(f"/{name}=" not in file and name not in found for name in columns):
+                    yield batch.slice(place, 1)
+
+    listed = spark.createDataFrame(pa.table({"file": files})).repartition(math.ceil(len(files) / _FOOTERS_PER_TASK))
+    return sorted(listed.mapInArrow(uncleared, listed.schema).toArrow()["file"].to_pylist())

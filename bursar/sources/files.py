@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._hadoop_path = spark, spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -30,9 +30,19 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The relative names of the entries that match the glob `pattern`."""
-        depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        depth, found = pattern.count("/") + 1, self._system.globStatus(self._path(pattern))
+        paths = _as_texts(self._spark, self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)) if found else []
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def partitions(self, column: str) -> list[str]:
+        """The locations of the folders `column=value`, at whatever level of partition folders they lie."""
+        # The output of a stream is what its log lists, and not whatever lies in its folders.
+        pattern = None if self.exists("_spark_metadata") else "[^._]*=*"
+        while pattern and (names := self.names(pattern)):
+            if found := [self / name for name in names if f"/{column}=" in f"/{name}"]:
+                return found
+            pattern += "/[^._]*=*"
+        return []
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
@@ -54,3 +64,12 @@ class Folder:
 
     def _path(self, name: str):
         return self._hadoop_path(self / name)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The same as `rows.inputFiles()`, which makes a call into the JVM for every file."""
+    return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    return spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0").split("\0") if java_array else []

@@ -26,8 +26,18 @@ POSITION_MEASURES = (
 )
 REWARD_AMOUNTS = ("earn_in", "stake_in", "earn_out", "stake_out")
 HISTORY = "diff_history"
+# The partition columns that are taken to hold the date of `booked_at` and of `executed_at`.
+DATE_COLUMNS = {"ledger_mutations": "booked_date", "rfqs": "executed_date"}
 
 _POSITION_KEY = {"epoch": "bigint", "snapshot_ts": "timestamp_ntz", "account": "string", "asset": "string"}
+_MOVEMENT = {
+    "mutation_id": "bigint",
+    "booked_at": "timestamp_ntz",
+    "account": "string",
+    "asset": "string",
+    "sub_type": "string",
+    "quantity": "decimal(28,12)",
+}
 _QUOTE = {
     "rfq_id": "bigint",
     "trader_id": "bigint",
@@ -51,15 +61,14 @@ SCHEMAS: Mapping[str, Schema] = {
         "difference_native": "double",
         "comments": "string",
     },
-    "ledger_mutations": {
-        "mutation_id": "bigint",
-        "booked_at": "timestamp_ntz",
-        "account": "string",
+    "ledger_mutations": {**_MOVEMENT, "rfq_id": "bigint", "counter_account": "string"},
+    "incoming_movements": _MOVEMENT,
+    "break_cases": {
+        "case_id": "bigint",
         "asset": "string",
-        "sub_type": "string",
-        "quantity": "decimal(28,12)",
-        "rfq_id": "bigint",
-        "counter_account": "string",
+        "period_start": "timestamp_ntz",
+        "period_end": "timestamp_ntz",
+        "break_native": "double",
     },
     "rfqs": _QUOTE,
     "rfq_changes": {"change_id": "bigint", "op": "string", "changed_at": "timestamp_ntz", **_QUOTE},
@@ -112,10 +121,11 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items())).limit(0)
 
 
-def conform(rows: DataFrame, table: str, extra: Schema | None = None) -> DataFrame:
+def conform(rows: DataFrame, table: str, extra: Schema | None = None, as_delivered: bool = False) -> DataFrame:
     """Select the declared columns of `table` in their declared types, or stop if one is missing.
 
-    Doubles leave here finite or null, also when they arrive as decimals or text. Operators rely on that.
+    Doubles leave here finite or null, also when they arrive as decimals or text. Operators rely on that, so rows
+    that keep their NaNs and infinities `as_delivered` are only fit for copying.
     """
     found = dict(rows.dtypes)
     schema = {**SCHEMAS[table], **(extra or {})}
@@ -127,7 +137,7 @@ def conform(rows: DataFrame, table: str, extra: Schema | None = None) -> DataFra
 
     columns = []
     for name, kind in schema.items():
-        if kind == "double":
+        if kind == "double" and (found[name] == "string" or not as_delivered):
             number = parse_number(F.col(name)) if found[name] == "string" else finite(F.col(name).cast(kind))
             columns.append(number.alias(name))
         else:

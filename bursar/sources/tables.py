@@ -1,18 +1,26 @@
-"""Where the inputs live and how they are read."""
+"""Where the inputs live, and how all of one or only some of its epochs or days are read."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bursar.sources import csv_files
 from bursar.sources.columns import incomplete_file
-from bursar.sources.files import Folder
-from bursar.sources.schemas import SCHEMAS, MissingColumnsError, Schema, conform, ddl
+from bursar.sources.files import Folder, input_files
+from bursar.sources.schemas import DATE_COLUMNS, SCHEMAS, MissingColumnsError, Schema, conform, ddl, empty_frame
 
 _FORMAT_OPTIONS = {"csv": csv_files.READ_OPTIONS, "jdbc": {"preferTimestampNTZ": "true"}}
+# The formats in which a table is nothing but its files, so that some of them can be read without the others.
+_PLAIN_FILES = ("parquet", "orc", "csv", "json")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -25,6 +33,9 @@ class Source:
         options: Reader options. They are left out of the printed form because they may hold a password.
         renames: The source's column names, mapped to the declared ones.
         extra: Further columns to keep, with their types.
+        date_column: The partition column with the date of a movement's booking or a quote's execution, unless it has
+            the name that `DATE_COLUMNS` expects.
+        parts: The files or partition folders under `path` that make up the table, unless all of them do.
     """
 
     path: str | None = None
@@ -32,14 +43,50 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     renames: Mapping[str, str] = field(default_factory=dict)
     extra: Schema = field(default_factory=dict)
+    date_column: str | None = None
+    parts: Sequence[str] | None = field(default=None, repr=False)
 
     @property
     def reader_options(self) -> dict[str, str]:
         return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
 
+    @property
+    def has_files(self) -> bool:
+        return self.format in _PLAIN_FILES and self.path is not None and not self.is_empty
+
+    @property
+    def is_empty(self) -> bool:
+        return self.parts is not None and not self.parts
+
+    def own_name(self, declared: str) -> str:
+        """What the source calls a declared column."""
+        return next((own for own, name in self.renames.items() if name == declared), declared)
+
     def load(self, spark: SparkSession) -> DataFrame:
         """The rows as the source has them, under its own column names."""
-        return spark.read.format(self.format).options(**self.reader_options).load(self.path)
+        reader = spark.read.format(self.format)
+        if self.parts is None:
+            return reader.options(**self.reader_options).load(self.path)
+        shared_root = {} if _GLOB_CHARACTER.search(self.path) else {"basePath": self.path}
+        return reader.options(**shared_root | self.reader_options).load(list(self.parts))
+
+    def only_files(self, spark: SparkSession, files: Iterable[str]) -> Source:
+        """The same source with only some of its files, given as URIs."""
+        parts = [_literally(unquote(file)) for file in files]
+        return self if parts and Folder(spark, self.path).is_file() else replace(self, parts=parts)
+
+    def only_partitions(self, spark: SparkSession, column: str, keep: Callable[[str], bool]) -> Source | None:
+        """The same source with only those folders `column=value` whose value passes `keep`, or None if it has none.
+
+        Spark would list the files of every partition before it prunes any. Here the others are never looked into.
+        """
+        if not self.has_files or _GLOB_CHARACTER.search(self.path):
+            return None
+        parts = self.parts or map(_literally, Folder(spark, self.path).partitions(column))
+        named = re.compile(f".*/{re.escape(column)}=([^/]*)")
+        values = {part: found[1] for part in parts if (found := named.match(part))}
+        kept = [part for part, value in values.items() if value != _NULL_PARTITION and keep(value)]
+        return replace(self, parts=kept) if values else None
 
 
 @dataclass(frozen=True)
@@ -58,44 +105,82 @@ class Tables:
     def source(self, name: str) -> Source:
         return self.sources.get(name) or Source(f"{str(self.root).rstrip('/')}/{name}.parquet")
 
+    def source_at(self, name: str, epochs: Collection[int]) -> Source:
+        """The partitions of the input that hold the `epochs`, or all of it if it is not partitioned by epoch."""
+        source, wanted = self.source(name), set(epochs)
+        return source.only_partitions(self.spark, source.own_name("epoch"), lambda text: int(text) in wanted) or source
+
     def exists(self, name: str) -> bool:
         """Whether an optional input is there. A source without a path is taken to be."""
         path = self.source(name).path
         return path is None or Folder(self.spark, path).matches()
 
-    def read(self, name: str) -> DataFrame:
-        """The whole input under its declared schema. It stops if any of its files lacks a declared column."""
+    def read(self, name: str, part: Source | None = None, as_delivered: bool = False) -> DataFrame:
+        """The input, or a `part` of it, under its declared schema. It stops if one of those files lacks a column.
+
+        No row is read to open it. With `as_delivered`, NaN and infinities are kept instead of becoming null.
+        """
+        return self._open(name, part or self.source(name), as_delivered=as_delivered)
+
+    def read_days(self, name: str, days: Collection[date]) -> DataFrame:
+        """The partitions of the ledger or the quotes for the `days`, or all rows if there is no date to go by.
+
+        Parquet statistics do not prune by timestamps without a zone, so a filter on the time alone reads everything.
+        """
         source = self.source(name)
-        stored = source.load(self.spark)
-        rows = self._conform(stored, name, source)
-        if source.format == "parquet":
-            declared = {*SCHEMAS[name], *source.extra}
-            needed = [column for column in stored.columns if source.renames.get(column, column) in declared]
-            if found := incomplete_file(stored, source.path, source.reader_options, needed):
+        column = source.date_column or DATE_COLUMNS[name]
+        part = source.only_partitions(self.spark, column, lambda text: date.fromisoformat(text) in days)
+        if part or not source.date_column:
+            return self._open(name, part or source)
+        return self._open(name, source, F.col(column).between(min(days, default=None), max(days, default=None)))
+
+    def require_columns(self, name: str, files: Sequence[str]) -> None:
+        """Stop if one of these files of a Parquet input lacks a declared column. Only their footers are read."""
+        source = self.source(name)
+        if source.format == "parquet" and files:
+            if found := incomplete_file(self.spark, files, list(map(source.own_name, _declared(name, source)))):
                 raise MissingColumnsError(f"{name} lacks the columns {', '.join(found[1])} in {found[0]}")
-        return rows
 
     def stream(self, name: str) -> DataFrame:
         """The input's present and future files as a stream under its declared schema."""
         source = self.source(name)
-        if source.path is None:
-            raise ValueError(f"{name} has no path, so it cannot be followed as a stream of files")
+        if source.path is None or source.parts is not None:
+            raise ValueError(f"{name} is not a growing folder, so it cannot be followed as a stream of files")
         folder, path = Folder(self.spark, source.path), source.path
         if folder.is_file():
             # A file stream takes a folder or a glob, so a lone file is named by a glob that matches only it.
             parent, slash, file = path.rpartition("/")
             path = f"{parent}{slash}{{{file}}}"
         reader = self.spark.readStream.format(source.format).options(**source.reader_options)
-        return self._conform(reader.schema(self._stream_schema(name, source, folder)).load(path), name, source)
+        return _conform(reader.schema(self._stream_schema(name, source, folder)).load(path), name, source)
+
+    def _open(self, name: str, source: Source, where: Column | None = None, as_delivered: bool = False) -> DataFrame:
+        if source.is_empty:
+            return empty_frame(self.spark, _declared(name, source))
+        stored = source.load(self.spark)
+        rows = _conform(stored if where is None else stored.where(where), name, source, as_delivered)
+        # The schema of a lone file has just been checked.
+        if source.has_files and len(files := input_files(stored)) > 1:
+            self.require_columns(name, files)
+        return rows
 
     def _stream_schema(self, name: str, source: Source, folder: Folder) -> str:
         """The schema of the files at hand, so that a missing column stops the stream instead of reading as null."""
         awaits_first_file = folder.exists() and not folder.is_file() and not folder.matches("[^._]*")
         if not awaits_first_file:
             return ddl(dict(source.load(self.spark).dtypes))
-        originals = {declared: original for original, declared in source.renames.items()}
-        return ddl({originals.get(column, column): kind for column, kind in {**SCHEMAS[name], **source.extra}.items()})
+        return ddl({source.own_name(column): kind for column, kind in _declared(name, source).items()})
+
+
+def _declared(name: str, source: Source) -> Schema:
+    return {**SCHEMAS[name], **source.extra}
+
+
+def _conform(rows: DataFrame, name: str, source: Source, as_delivered: bool = False) -> DataFrame:
+    renamed = rows.withColumnsRenamed(dict(source.renames)) if source.renames else rows
+    return conform(renamed, name, source.extra, as_delivered)
+
 
-    @staticmethod
-    def _conform(rows: DataFrame, name: str, source: Source) -> DataFrame:
-        return conform(rows.withColumnsRenamed(dict(source.renames)) if source.renames else rows, name, source.extra)
+def _literally(path: str) -> str:
+    """The glob that matches only this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)

@@ -40,7 +40,7 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
     if name == HISTORY:
         dates = [column for row in rows for column in row if column != "asset"] or ["diff_native_20250101"]
         schema.update(dict.fromkeys(dates, "double"))
-    if name == "ledger_mutations":
+    if name in ("ledger_mutations", "incoming_movements"):
         rows = [{**row, "quantity": None if row.get("quantity") is None else Decimal(row["quantity"])} for row in rows]
     assert {column for row in rows for column in row} <= set(schema)
     return pa.Table.from_pylist(list(rows), pa.schema({column: _TYPES[kind] for column, kind in schema.items()}))

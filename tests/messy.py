@@ -52,6 +52,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "price_ticks": dice.redelivered(numbered("tick_id", [dice.tick() for _ in range(400)])),
         "usdt_movements": numbered("seq", [dice.statement_line() for _ in range(300)]),
         "diff_history": [dice.history_row(asset) for asset in (*ASSETS[:-2], "BTC", "RETIRED", None)],
+        "break_cases": numbered("case_id", [dice.break_case() for _ in range(200)]),
     }
 
 
@@ -136,6 +137,10 @@ class _Dice(random.Random):
             "counter_account": self.pick((f"W{wallet + 1}", f"W{wallet + 1}", f"W{wallet}", self.choice(ACCOUNTS))),
         }
 
+    def break_case(self) -> dict:
+        period = {end: self.maybe(self.moment()) for end in ("period_start", "period_end")}
+        return {"asset": self.asset(), **period, "break_native": self.choice((self.amount(-5, 5), self.amount(-400, 400)))}
+
     def quote(self) -> dict:
         accepted = self.moment()
         wait = timedelta(seconds=self.choice((-5, 0, 2, 299.5, 300, 301, 7200, 200000)))

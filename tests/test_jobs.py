@@ -119,11 +119,11 @@ def test_a_growing_list_of_runs_builds_the_history_of_one_clean_pass(spark, tmp_
     assert files[2] == files[1]
 
 
-def test_a_run_can_be_applied_again_on_request(spark, tmp_path, output):
+def test_a_withdrawn_correction_reaches_the_history_unasked_or_on_request(spark, tmp_path, output):
     books = books_of(spark, tmp_path, **RECONCILIATION)
-    history.update_history(books, output)
+    assert_rows(history.update_history(books, output).where("asset = 'NEW'"), [("NEW", None, 600)])
     books.corrections = books.corrections.limit(0)
-    for again, gap in ((False, 600), (True, 1000), (True, 1000)):
+    for again, gap in ((False, 1000), (True, 1000), (True, 1000)):
         assert_rows(history.update_history(books, output, again).where("asset = 'NEW'"), [("NEW", None, gap)])
 
 
