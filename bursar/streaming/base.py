@@ -15,6 +15,7 @@ from bursar.plans.latest import latest_per_key
 from bursar.session import STREAM_SETTINGS, set_defaults
 from bursar.sources.schemas import Schema
 from bursar.sources.stored import Combine, UpsertTable
+from bursar.streaming.arrivals import new_files
 
 DEFAULT_CADENCE = "5 minutes"
 
@@ -23,7 +24,8 @@ class StreamJob(ABC):
     """A stream whose checkpoint and tables live under `<output>/<name>`.
 
     Spark replays the last batch after a stop. Every table change is labelled with its batch id, so the replay
-    redoes the change instead of repeating it.
+    redoes the change instead of repeating it. A file that lacks a column stops the stream before its batch changes
+    anything, and once it has been replaced the stream carries on from there.
     """
 
     name: str
@@ -31,6 +33,8 @@ class StreamJob(ABC):
     def __init__(self, books: Books, output: str):
         self.books = books
         self.location = f"{output}/{self.name}"
+        self._checkpoint = f"{self.location}/checkpoint"
+        self._followed: list[str] = []
 
     def start(self, every: str = DEFAULT_CADENCE) -> StreamingQuery:
         """Follow the input until the query is stopped."""
@@ -56,11 +60,22 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Load whatever the stream starts from. It is called on every start."""
 
+    def _follow(self, name: str) -> DataFrame:
+        """An input as a stream. `updates` has to ask for its inputs in the order in which it unites them."""
+        if name not in self._followed:
+            self._followed.append(name)
+        return self.books.tables.stream(name)
+
+    def _check_and_apply(self, batch: DataFrame, batch_id: int) -> None:
+        for name, files in zip(self._followed, new_files(self.books.spark, self._checkpoint, batch_id), strict=True):
+            self.books.tables.require_columns(name, files)
+        self.apply(batch, batch_id)
+
     def _writer(self) -> DataStreamWriter:
         set_defaults(self.books.spark, STREAM_SETTINGS)
-        writer = self.updates().writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.updates().writeStream.outputMode("update").foreachBatch(self._check_and_apply)
         self.prepare()
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint")
+        return writer.option("checkpointLocation", self._checkpoint)
 
     def _table(self, table: str, schema: Schema, combine: Combine = lambda rows: rows, **layout) -> UpsertTable:
         """One of the job's tables. By default its rows only accumulate."""

@@ -42,8 +42,8 @@ class BreakAlerts(StreamJob):
 
     def updates(self) -> DataFrame:
         gap = or_zero("current_quantity") - or_zero("global_desired_quantity")
-        rows = self.books.tables.stream("positions").select(*_KEY, "price", gap.alias("computed_gap"))
-        overrides = self.books.tables.stream("corrections").select(
+        rows = self._follow("positions").select(*_KEY, "price", gap.alias("computed_gap"))
+        overrides = self._follow("corrections").select(
             *_KEY, "correction_id", F.col("difference_native").alias("corrected_gap")
         )
         evidence = rows.dropna().unionByName(overrides.dropna(), allowMissingColumns=True)

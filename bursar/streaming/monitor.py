@@ -41,10 +41,10 @@ class InventoryMonitor(StreamJob):
 
     def updates(self) -> DataFrame:
         still_open = F.when((F.col("op") != DELETE) & is_open(), F.struct(*_QUOTE))
-        changes = self.books.tables.stream("rfq_changes").select(
+        changes = self._follow("rfq_changes").select(
             "rfq_id", F.col("change_id").alias("version"), still_open.alias("quote")
         )
-        ticks = self.books.tables.stream("price_ticks").where(is_usable_tick())
+        ticks = self._follow("price_ticks").where(is_usable_tick())
         prices = ticks.select("pair", "tick_at", F.col("tick_id").alias("version"), "price")
         return latest_per_key(changes.unionByName(prices, allowMissingColumns=True), _KEY, _ORDER)
 

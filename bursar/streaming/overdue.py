@@ -37,7 +37,7 @@ class OverdueQuotes(StreamJob):
     def updates(self) -> DataFrame:
         is_delete = F.col("op") == DELETE
         return (
-            self.books.tables.stream("rfq_changes")
+            self._follow("rfq_changes")
             .withColumn("rfq_id", F.explode(F.array("rfq_id", F.lit(None))))
             .groupBy("rfq_id")
             .agg(

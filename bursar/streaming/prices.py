@@ -37,7 +37,7 @@ class PriceStore(StreamJob):
             self.table.upsert(self.books.prices.withColumns(fallback))
 
     def updates(self) -> DataFrame:
-        usable = self.books.tables.stream("price_ticks").where(is_usable_tick())
+        usable = self._follow("price_ticks").where(is_usable_tick())
         return latest_per_key(usable.select("pair", "price", *TICK_ORDER), ["pair"], TICK_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +66,7 @@ class PriceMarks(StreamJob):
 
     def updates(self) -> DataFrame:
         receipt = {"hour": time_slot(F.col("received_at"), 3600), "day": day_of("received_at")}
-        return self.books.tables.stream("price_ticks").withColumns(receipt)
+        return self._follow("price_ticks").withColumns(receipt)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["tick_id"])

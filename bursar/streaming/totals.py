@@ -29,7 +29,7 @@ class ReconciledAssets(StreamJob):
         )
 
     def updates(self) -> DataFrame:
-        return self.books.tables.stream("positions").select(
+        return self._follow("positions").select(
             "epoch", "snapshot_ts", "asset", "price", "current_quantity", "global_desired_quantity"
         )
 
@@ -56,7 +56,7 @@ class LedgerBalances(StreamJob):
         )
 
     def updates(self) -> DataFrame:
-        return booked_balances(self.books.tables.stream("ledger_mutations"))
+        return booked_balances(self._follow("ledger_mutations"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
@@ -79,7 +79,7 @@ class FundingIncome(StreamJob):
         )
 
     def updates(self) -> DataFrame:
-        fees = funding_fees(self.books.tables.stream("ledger_mutations"), self.books.desk)
+        fees = funding_fees(self._follow("ledger_mutations"), self.books.desk)
         return fees.select("booked_at", "account", "quantity")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +103,7 @@ class TradedVolume(StreamJob):
         )
 
     def updates(self) -> DataFrame:
-        executed = self.books.tables.stream("rfqs").where(is_executed())
+        executed = self._follow("rfqs").where(is_executed())
         return executed.select("base_asset", "side", "quote_quantity", "accepted_at", "executed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

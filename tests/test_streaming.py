@@ -6,10 +6,11 @@ import random
 from itertools import batched
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bursar.books import Books
+from bursar import Books, Source, Tables
 from bursar.queries import streams
 from bursar.sources.stored import UpsertTable
 from bursar.streaming import breaks
@@ -18,9 +19,9 @@ from bursar.streaming.catalog import STREAMS
 from bursar.streaming.monitor import InventoryMonitor
 from bursar.streaming.overdue import OverdueQuotes
 from bursar.streaming.prices import PriceMarks
-from bursar.streaming.totals import LedgerBalances
+from bursar.streaming.totals import FundingIncome, LedgerBalances
 from tests import messy
-from tests.builders import at, books_of, deliver, records
+from tests.builders import arrow_table, at, books_of, deliver, records
 from tests.compare import assert_matches_sql, assert_rows, connect
 
 FEEDS_AND_RESULTS = {
@@ -175,3 +176,46 @@ def test_a_running_stream_can_start_before_its_first_file(spark, tmp_path, outpu
     finally:
         query.stop()
     assert_rows(job.current().select("account", "balance"), [("SI", 2)])
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "column"),
+    [
+        ("inventory_monitor", "rfq_changes", "executed_at"),
+        ("inventory_monitor", "price_ticks", "tick_at"),
+        ("break_alerts", "corrections", "difference_native"),
+    ],
+)
+def test_a_later_file_without_a_column_stops_the_stream_until_mended(spark, side_by_side, tmp_path, name, feed, column):
+    def check(name, feed, column):
+        folder, tables, sql = tmp_path / feed, messy.tables(seed=2), FEEDS_AND_RESULTS[name][1]
+        books, output = books_of(spark, folder, **{**tables, feed: tables[feed][::2]}), folder / "output"
+
+        def written():
+            return {path for path in output.rglob("*") if "checkpoint" not in path.parts}
+
+        STREAMS[name](books, str(output)).catch_up()
+        before, later, file = written(), arrow_table(feed, tables[feed][1::2]), folder / f"{feed}.parquet" / "z 1.parquet"
+        pq.write_table(later.drop_columns(column), file)
+        with pytest.raises(StreamingQueryException, match=f"{feed} lacks the columns {column} in .*z%201"):
+            STREAMS[name](books, str(output)).catch_up()
+        assert written() == before
+
+        pq.write_table(later, file)
+        with connect(folder) as connection:
+            result = STREAMS[name](books, str(output)).catch_up().select(*connection.sql(sql).columns)
+        assert_matches_sql(result, sql, folder)
+
+    side_by_side(check)
+
+
+def test_each_batch_checks_its_own_files_and_no_others(spark, tmp_path, output, monkeypatch):
+    checked = []
+    monkeypatch.setattr(Tables, "require_columns", lambda self, name, files: checked.append(files))
+    monkeypatch.setattr(FundingIncome, "apply", lambda *given: None)
+    for number in range(11):
+        deliver(tmp_path, "ledger_mutations", [{"mutation_id": number}])
+    folder = tmp_path / "ledger_mutations.parquet"
+    one_by_one = {"ledger_mutations": Source(str(folder), options={"maxFilesPerTrigger": "1"})}
+    FundingIncome(Books(Tables(spark, "unused", one_by_one)), output).catch_up()
+    assert sorted(checked) == [[file.as_uri()] for file in sorted(folder.iterdir())]
