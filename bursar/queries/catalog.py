@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bursar.books import Inputs
 from bursar.queries import (
+    archive,
     attribution,
     breaks,
     corrections,
@@ -39,6 +40,7 @@ _TOPICS = (
     trading,
     ledger,
     feeds,
+    archive,
     streams,
     profiles,
     models,
