@@ -8,6 +8,7 @@ from bursar.books import Books, Inputs
 from bursar.functions.assets import is_stable
 from bursar.jobs.reconciliation import reconcile
 from bursar.operators import breaks, levels
+from bursar.operators.break_cases import explain_cases, searched_periods
 from bursar.operators.explanations import explain_breaks
 from bursar.queries.definitions import HOLDINGS, MOVES, PAIRS, POSITIONS, RUNS, STABLE
 from bursar.session import scratch_folder
@@ -15,7 +16,7 @@ from bursar.session import scratch_folder
 
 def reconciliation_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the whole reconciliation job for every requested pair, and return its watch list."""
-    return reconcile(Books.at(spark, inputs), scratch_folder(spark))["watch_list"]
+    return reconcile(Books.at(spark, inputs), scratch_folder(spark), export_history=False)["watch_list"]
 
 
 RECONCILIATION_RUN_SQL = f"WITH {RUNS}, {MOVES} SELECT * FROM watched"
@@ -33,7 +34,7 @@ UNEXPLAINED_BREAK_ASSETS_SQL = f"WITH {RUNS}, {MOVES} SELECT run_id, asset FROM
 def delta_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The crypto pairs whose gap moved by more than the threshold, before any reward flows."""
     books = Books.at(spark, inputs)
-    books.holdings = books.holdings.where(~is_stable(books.desk))
+    books.compared_holdings = books.compared_holdings.where(~is_stable(books.desk))
     found = breaks.delta_breaks(books.pairs, books.desk.break_threshold)
     return found.select(
         "run_id", "asset", "snapshot_ts", "diff_native_t", "diff_native_t_1", "price_t", "delta_native", "delta_nominal"
@@ -109,7 +110,7 @@ LEFT JOIN moves m ON m.run_id = s.run_id AND abs(delta_nominal) > threshold GROU
 def break_account_drilldown(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each breaking asset, the accounts whose balances moved and their share of the movement."""
     books = Books.at(spark, inputs)
-    return breaks.account_drilldown(books.holdings, books.positions, books.runs, books.desk)
+    return breaks.account_drilldown(books.compared_holdings, books.compared_positions, books.runs, books.desk)
 
 
 BREAK_ACCOUNT_DRILLDOWN_SQL = f"""WITH {RUNS}, {PAIRS},
@@ -160,3 +161,10 @@ def break_explanation_search(spark: SparkSession, inputs: Inputs) -> DataFrame:
     books = Books.at(spark, inputs)
     largest = breaks.extreme_candidates(books.moves, books.desk)
     return explain_breaks(largest, books.ledger, books.rewards, books.runs, desk=books.desk)
+
+
+def break_case_explanations(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """For each break that a custodian or venue reported, the fewest movements or reward days that account for it."""
+    books = Books.at(spark, inputs)
+    cases = books.tables.read("break_cases")
+    return explain_cases(cases, books.ledger_during(searched_periods(cases)), books.rewards, desk=books.desk)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bursar.books import Books, Inputs
 from bursar.jobs import slow_quotes
 from bursar.models import anomalies, gap_behaviour, margin, payouts
+from bursar.models.review import Habits
 from bursar.queries.definitions import CELLS, QUOTES, RUNS, quiet
 from bursar.session import scratch_folder
 
@@ -44,7 +45,7 @@ def asset_gap_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def si_margin_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The share of traded volume that the trading account earns per asset, against the expected band."""
     books = Books.at(spark, inputs)
-    return margin.margin_fit(books.positions, books.quotes, books.runs, desk=books.desk)
+    return margin.margin_fit(books.compared_positions, books.run_quotes, books.runs, desk=books.desk)
 
 
 SI_MARGIN_FIT_SQL = f"""WITH {RUNS}, {QUOTES},
@@ -79,3 +80,10 @@ def ledger_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every ledger movement, scored and ranked by how unusual it is for its account."""
     books = Books.at(spark, inputs)
     return anomalies.anomaly_scores(books.ledger, books.positions)
+
+
+def incoming_movement_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The movements that wait for review, scored and ranked against the habits that the ledger shows."""
+    books = Books.at(spark, inputs)
+    waiting = books.tables.read("incoming_movements")
+    return Habits.learn(books.ledger, books.positions).review(waiting).select("mutation_id", "score", "review_rank")
