@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 from bursar.books import Books
 from bursar.config import Desk
 from bursar.jobs import daily_close, feeds, history, monitor, reconciled, reconciliation, slow_quotes, statement
+from bursar.jobs.archive import Archive, fetch_day
 from bursar.jobs.output import write_report
 from bursar.jobs.stored_inputs import with_stored_inputs
+from bursar.models.review import Habits
 from bursar.operators.runs import request_consecutive, request_pairs
 from bursar.queries.catalog import QUERIES
 from bursar.session import build_session
@@ -43,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _books(spark: SparkSession, args: Namespace) -> Books:
     """The books at `--input`. Flags override the `--config` file, which overrides the defaults."""
     flags = {field.name: value for field in fields(Desk) if (value := getattr(args, field.name, None)) is not None}
-    books = Books(Tables(spark, args.input, _sources(args, "sources")), Desk(**args.config.get("desk", {}) | flags))
+    tables, desk = Tables(spark, args.input, _sources(args, "sources")), Desk(**args.config.get("desk", {}) | flags)
+    books = Archive(spark, args.archive).books(Books(tables, desk)) if args.archive else Books(tables, desk, args.index)
     return with_stored_inputs(books, args.stored) if args.stored else books
 
 
@@ -81,6 +84,22 @@ def _close_day(spark: SparkSession, args: Namespace) -> None:
     daily_close.close_day(_books(spark, args), args.output, args.day, args.history)
 
 
+def _update_history(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored history up to date with late corrections and snapshots, and list the restated cells."""
+    history.restate_history(_books(spark, args), args.output, args.history)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Load the snapshots, the ledger and the quotes into the archive at --output."""
+    Archive(spark, args.output).load(_books(spark, args), args.keep_purged)
+
+
+def _fetch_day(spark: SparkSession, args: Namespace) -> None:
+    """Write a day's two closes, and the funding fees and trades between them."""
+    for name, rows in fetch_day(_books(spark, args), args.day).items():
+        write_report(rows, args.output, f"fetched_{name}")
+
+
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the open inventory against its limits once."""
     run_time = args.run_time or datetime.now(UTC)
@@ -170,6 +189,13 @@ def _score_slow_quotes(spark: SparkSession, args: Namespace) -> None:
     write_report(scores, args.output, "slow_execution_scores")
 
 
+def _review_movements(spark: SparkSession, args: Namespace) -> None:
+    """Rank the movements that wait for review, and name the habits that each one breaks."""
+    books = _books(spark, args)
+    waiting = books.tables.read("incoming_movements")
+    write_report(Habits.learn(books.ledger, books.positions).review(waiting), args.output, "reviewed_movements")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and write its result or show its first rows."""
     rows = QUERIES[args.name](spark, _requested(spark, args), **({"day": args.day} if args.day else {}))
@@ -197,6 +223,9 @@ def _parser() -> ArgumentParser:
         added = command(action, "the folder of input tables")
         added.add_argument("--config", type=_config, default={}, help="a JSON file of `desk`, `sources`, `mirrors`")
         added.add_argument("--stored", help="prefer the positions, quotes and prices kept under this output folder")
+        kept = added.add_mutually_exclusive_group()
+        kept.add_argument("--archive", help="take the positions, the ledger and the quotes from this archive")
+        kept.add_argument("--index", help="where to keep the index of snapshot times (default: beside the history)")
         return added
 
     def with_limits(added: ArgumentParser) -> ArgumentParser:
@@ -217,7 +246,10 @@ def _parser() -> ArgumentParser:
     reconcile.add_argument("--no-export", dest="export", action="store_false", help="do not write the history as CSV")
     close = job(_close_day)
     close.add_argument("--day", type=date.fromisoformat, required=True)
-    close.add_argument("--history", help="where the CSV history is kept (default: <output>/closing_history)")
+    close.add_argument("--history", **stored_history)
+    job(_update_history).add_argument("--history", **stored_history)
+    job(_archive).add_argument("--keep-purged", action="store_true", help="keep slices older than an input's first")
+    job(_fetch_day).add_argument("--day", type=date.fromisoformat, required=True)
 
     with_limits(job(_monitor)).add_argument("--run-time", **moment, help="repeat it to retry (default: now, UTC)")
     with_limits(job(_backfill)).add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
@@ -234,7 +266,7 @@ def _parser() -> ArgumentParser:
         )
 
     job(_store_reconciled).add_argument("--epoch", type=int, action="append", help="default: all")
-    for action in (_restate, _normalize_feed, _merge_positions, _merge_quotes):
+    for action in (_restate, _normalize_feed, _merge_positions, _merge_quotes, _review_movements):
         job(action)
 
     job(_export_history).add_argument("--history", **stored_history)
@@ -247,6 +279,6 @@ def _parser() -> ArgumentParser:
 
     query = with_limits(with_runs(job(_query)))
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--day", type=date.fromisoformat, help="the day, for snapshot_as_of and daily_close_run")
+    query.add_argument("--day", type=date.fromisoformat, help="the day, for the queries that concern one")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(action=None)
     return parser

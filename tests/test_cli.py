@@ -47,6 +47,8 @@ def test_flags_config_file_and_environment_combine(spark, inputs, tmp_path, outp
         ("export-history", "history_csv"),
         ("rebuild-history --year 2025 --month 2", "history_202502_csv"),
         ("close-day --day 2025-03-02", "overview_report"),
+        ("update-history", "restated_cells/revision=1"),
+        ("review-movements", "reviewed_movements"),
         ("query epoch_fx_rates", "epoch_fx_rates"),
     ],
 )
@@ -69,6 +71,12 @@ def test_the_monitor_reads_the_quotes_and_prices_that_other_commands_keep(spark,
     assert_rows(logged.select("ticker", "current_delta", "price"), [("AAA", 330, 99), ("BBB", 50, 9)])
 
 
+def test_a_day_is_fetched_from_the_archive_without_the_inputs(spark, inputs, tmp_path, output):
+    main(f"archive --input {inputs} --output {tmp_path}/archive".split())
+    main(f"fetch-day --input {tmp_path}/absent --archive {tmp_path}/archive --output {output} --day 2025-03-02".split())
+    assert_rows(spark.read.parquet(f"{output}/fetched_positions").groupBy("epoch").count(), [(100, 8), (244, 9)])
+
+
 def test_a_saved_model_scores_quotes_in_a_later_command(spark, inputs, output):
     main(f"train-slow-quotes --input {inputs} --output {output} --before 2025-03-02".split())
     main(f"score-slow-quotes --input {inputs} --output {output} --since 2025-03-01".split())
