@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bursar.llm.corpus import document_key, settle, whole_text
 from bursar.plans.joins import join_lookup
+from bursar.plans.ordered import Ordering
 from bursar.plans.small import broadcast_if_small
 
 _UNIT = ["key", "source_key"]
@@ -32,22 +33,30 @@ def plan_mix(
 
     A null source is a source of its own. One without a positive weight or without words gets no copies, and repeated
     weights add up. Null and empty texts have size 0 and are copied at their source's rate. Rows that are equal in
-    id, text and source are decided together, as one document. A node of the tree holds about `fan_in` documents.
+    id, text and source share out the whole copies that their chances add up to, and only the rest is rounded. A node
+    of the tree holds about `fan_in` documents, and a text has to fit the memory of a task a few times over.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     words = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     sized = docs.select(document_key(), _source_key(), words.alias("size"))
-    units = settle(sized.groupBy(*_UNIT, "size").agg(F.sum("size").alias("words")))
+    units = settle(sized.groupBy(*_UNIT, "size").agg(F.count("*").alias("rows")))
     sources = _source_targets(units, weights, share, max_copies)
     wanted = units.join(broadcast_if_small(sources), "source_key").withColumn(
         "rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     )
-    decided = _round_in_tree(wanted, sources.agg(F.max("units")).first()[0] or 1, seed, fan_in)
+    largest_source, most_rows = sources.agg(F.max("units"), F.max("most_rows")).first()
+    decided = _round_in_tree(wanted, largest_source or 1, seed, fan_in)
 
-    added = ["size", "source_size", "target", "copies"]
-    rows = docs.drop(*added).select(F.struct("*").alias("row"), document_key(), _source_key())
-    return join_lookup(rows, decided.select(*_UNIT, *added), _UNIT).select("row.*", *added)
+    added = ["size", "source_size", "target"]
+    rows = docs.drop(*added, "copies").select(F.struct("*").alias("row"), document_key(), _source_key())
+    planned = join_lookup(rows, decided, _UNIT).withColumn("place", F.lit(1))
+    if (most_rows or 1) > 1:
+        equals = Ordering(_UNIT, ["size"])
+        placed = equals.running_sum(equals.split(planned.where("rows > 1")), {"place": F.lit(1)})
+        planned = planned.where("rows = 1").union(placed.select(*planned.columns))
+    copies = F.floor("rate") + (F.col("place") <= F.col("extras")).cast("int")
+    return planned.select("row.*", *added, copies.cast("int").alias("copies"))
 
 
 def mix_sources(
@@ -64,7 +73,7 @@ def _source_targets(units: DataFrame, weights: DataFrame, share: float, max_copi
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     sources = settle(
         units.groupBy("source_key")
-        .agg(F.sum("words").alias("source_size"), F.count("*").alias("units"))
+        .agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units"), F.max("rows").alias("most_rows"))
         .join(usable.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight")), "source_key", "left")
         .fillna(0.0, "weight")
     )
@@ -91,18 +100,19 @@ def _draw(seed: int, purpose: str) -> Column:
 
 
 def _round_in_tree(units: DataFrame, largest_source: int, seed: int, fan_in: int) -> DataFrame:
-    """Add `copies`. Each source has a tree of its own, with leaves in proportion to its documents."""
-    chance = F.col("rate") - F.floor("rate")
-    undecided = units.where("words > 0").withColumns(
+    """Add `extras`, the number of a unit's rows that get one more copy. Each source has a tree of its own."""
+    expected = F.col("rate") % 1 * F.col("rows")
+    chance = expected % 1
+    undecided = units.where("size > 0").withColumns(
         {
-            "mass": chance * F.col("words"),
+            "mass": chance * F.col("size"),
             "node": F.floor(_draw(seed, "leaf") * F.ceil(F.col("units") / fan_in)),
             "turn": _draw(seed, "turn"),
             "extra": F.lit(None).cast("boolean"),
         }
     )
     # A document without words has no mass to trade, so it tosses its own coin.
-    decided = [units.where("words = 0").withColumn("extra", _draw(seed, "coin") < chance)]
+    decided = [units.where("size = 0").withColumn("extra", _draw(seed, "coin") < chance)]
     level = 0
     while fan_in**level < largest_source:
         drawn = undecided.withColumn("draw", _draw(seed, f"level {level}"))
@@ -110,14 +120,14 @@ def _round_in_tree(units: DataFrame, largest_source: int, seed: int, fan_in: int
         decided.append(played.where("extra IS NOT NULL"))
         undecided = played.where("extra IS NULL").withColumn("node", F.floor(F.col("node") / fan_in))
         level += 1
-    decided.append(undecided.withColumn("extra", 2 * F.col("mass") > F.col("words")))
-    copies = (F.floor("rate") + F.col("extra").cast("int")).cast("int").alias("copies")
-    return reduce(DataFrame.union, (part.select(*units.columns, copies) for part in decided))
+    decided.append(undecided.withColumn("extra", 2 * F.col("mass") > F.col("size")))
+    extras = (F.floor(expected) + F.col("extra").cast("int")).alias("extras")
+    return reduce(DataFrame.union, (part.select(*units.columns, extras) for part in decided))
 
 
 def _play_node(node: pa.Table) -> pa.Table:
     node = node.sort_by("turn")
-    extra, left_over = pivotal_rounding(*(node[name].to_pylist() for name in ("words", "mass", "draw")))
+    extra, left_over = pivotal_rounding(*(node[name].to_pylist() for name in ("size", "mass", "draw")))
     results = {"extra": pa.array(extra, pa.bool_()), "mass": pa.repeat(float(left_over), node.num_rows)}
     return pa.table({name: results.get(name, node[name]) for name in node.column_names})
 

@@ -53,6 +53,33 @@ def test_a_deep_tree_meets_every_target_under_any_partitioning(spark):
         assert abs(sum(row.size * row.copies for row in rows) - rows[0].target) <= 19 / 2
 
 
+def plain_targets(sizes: dict, weights: dict) -> dict:
+    """Share out by weight, cap at three times the size, and share out the excess again until none is left."""
+    capped = {}
+    while True:
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights[name] for name in sizes.keys() - capped)
+        over = {name: 3 * size for name, size in sizes.items() if level * weights[name] > 3 * size}
+        if over.keys() <= capped.keys():
+            return {name: capped.get(name, level * weights[name]) for name in sizes}
+        capped |= over
+
+
+def test_repeated_rows_meet_the_targets_of_a_plain_calculation(spark):
+    draw = random.Random(2)
+    documents = [(1, "w " * 10, "a")] * 1000 + [(None, "w " * 7, "b")] * 333 + [(2, "", "b")] * 50
+    documents += [(n % 90, "w " * (n % 9), draw.choice("bccccdde")) for n in range(1500)] + [(3, "w", "f")]
+    sizes = Counter(source for _, text, source in documents for _ in text.split())
+    targets = plain_targets(sizes, dict(zip("abcdef", [1, 2, 3] * 2)))
+    docs = frame(spark, documents)
+    first, second = (plan_mix(rows, cycling_weights(docs)).collect() for rows in (docs, docs.repartition(5)))
+    assert Counter((*row[:3], row.copies) for row in first) == Counter((*row[:3], row.copies) for row in second)
+    assert Counter(row[:3] for row in first) == Counter(documents)
+    assert {row.source: row.target for row in first} == pytest.approx(targets)
+    assert all(abs(row.copies - row.target / row.source_size) < 1 for row in first)
+    for source, target in targets.items():
+        assert abs(sum(row.size * row.copies for row in first if row.source == source) - target) <= 5
+
+
 def test_odd_rows_are_planned_once_each_and_the_mix_follows_the_plan(spark):
     documents = [*odd_documents(), (1, None, "wordless"), (2, "some words", "unweighted")]
     docs = frame(spark, documents)
