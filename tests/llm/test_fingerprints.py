@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from bursar.llm.fingerprints import SIGNATURE_SIZE, fingerprint, fingerprint_documents, likeness, phrases
@@ -12,8 +13,28 @@ def likenesses(spark, pairs: list[tuple]) -> list[float]:
     return [row[0] for row in rows.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
 
 
+def plain_phrases(text: str) -> set[str]:
+    """The textbook parse, which walks a trie of numbered phrases."""
+    trie, spelled, node = {}, [""], 0
+    for character in text:
+        if (node, character) in trie:
+            node = trie[node, character]
+        else:
+            trie[node, character] = len(spelled)
+            spelled.append(spelled[node] + character)
+            node = 0
+    return set(spelled[1:])
+
+
 def jaccard(a: str, b: str) -> float:
-    return len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b))
+    first, second = plain_phrases(a), plain_phrases(b)
+    return len(first & second) / len(first | second)
+
+
+def test_a_fingerprint_is_the_lowest_hashes_of_a_plain_parse(spark):
+    for row in fingerprint_documents(frame(spark, odd_documents())).collect():
+        hashes = sorted({xxhash.xxh32_hexdigest(phrase.encode()) for phrase in plain_phrases(row.text or "")})
+        assert row.fingerprint == "".join(hashes[:SIGNATURE_SIZE])
 
 
 def test_each_phrase_extends_a_known_one():
