@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
+import ahocorasick
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.llm.corpus import whole_text
+from bursar.llm.corpus import settle, whole_text
 
-KINDS = ("assign", "access", "hex", "novel")
+BASE_KINDS = ("assign", "access", "hex")
+KINDS = (*BASE_KINDS, "novel", "copy")
 MIN_NOVELTY = 0.85
 MARKER = "<SECRET>"
 
@@ -29,18 +33,27 @@ _BASE_PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
-# A sensitive context, followed by the candidate: a value given to a telling name, a header's token, or a URL's login.
+_MIN_CHARS = 12
+_VALUE = rf"[\w+/.=~!#$%^&*-]{{{_MIN_CHARS},}}"
+# A sensitive context and its candidate: a value given to a telling name, a header's token, or a URL's password. A name
+# is consumed whole even where no value follows, which keeps the search linear without limiting any length.
 _CANDIDATE = re.compile(
-    r"""(?:
-        (?:pass|pwd|secret|token|key|auth|credential|signature|session|cookie|salt)[\w.-]{0,24}["'\]]{0,2}
-            [ \t]{0,16}(?::=|=>|[:=])[ \t]{0,16}["']?
-        | (?:bearer|basic)[ ](?=[a-z]{0,64}[0-9+/=_])
-        | ://[\w.%-]{1,64}:(?=[^\s/@]{12,256}@)
-    )([\w+/.=~!#$%^&*-]{12,})""",
+    rf"""(?:pass|pwd|secret|token|key|auth|credential|signature|session|cookie|salt)[\w.-]*+
+            (?:["'\]]*+[ \t]*+(?::=|=>|[:=])[ \t]*+["']?({_VALUE}))?
+        | (?:bearer|basic)[ ]++(?=[a-z]*+[0-9+/=_])({_VALUE})
+        | ://[\w.%-]*+:([^\s/@]{{{_MIN_CHARS},}}+)@""",
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
 # What every assignment and login contains. Looking for it is far cheaper, and most texts then need no more.
-_ASSIGNED_VALUE = re.compile(r"""[:=]>?[ \t]*["']?[!-~]{12}""")
+_ASSIGNED_VALUE = re.compile(rf"""[:=]>?[ \t]*+["']?\S{{{_MIN_CHARS}}}""", re.ASCII)
+# Where code gives a name a meaning: in a definition or an import, on the left of an assignment, or in a call.
+_DEFINITION = re.compile(
+    r"""^[ \t]*+(?:(?:def|class|function|import|from[ ][\w.]++[ ]import)[ ][^\n="']*+
+        | (?:(?:const|let|var)[ ]++)?[\w.]++(?=[ \t]*+:?=[ \t]*+[^=\s]))
+    | \b\w++(?=\()""",
+    re.ASCII | re.MULTILINE | re.VERBOSE,
+)
+_WORD = re.compile(r"\w{3,}", re.ASCII)
 # Words that names and placeholders around credentials are commonly made of.
 _IDENTIFIER_WORDS = """access account address admin application authentication authorization bearer certificate change
     client config configuration connection context cookie create credentials current database default development
@@ -48,9 +61,11 @@ _IDENTIFIER_WORDS = """access account address admin application authentication a
     instance manager message name options parameter password path placeholder private process production property
     provider public redacted refresh replace request required response sample secret server service session settings
     signature storage store string system test token undefined user username value variable your""".split()
-_CONTEXT_CHARS = 2048
-_LEAD_BYTES = 64
-_LEVEL = 19
+_SPELLINGS = " ".join(f"{word.title()}_{word}_{word.upper()}_-{word}-.{word}." for word in _IDENTIFIER_WORDS)
+# A very short input is stored uncompressed. A lead from the dictionary prevents that at a fixed cost.
+_LEAD = _SPELLINGS[:64].encode()
+_MIN_MATCH = 4
+_SEARCH = {"strategy": zstandard.STRATEGY_BTLAZY2, "search_log": 6, "min_match": _MIN_MATCH, "write_content_size": 0}
 # The bytes per character of random hex digits. Text that is poorer than that is no secret in any order.
 _LEAST_RANDOM_COST = 0.5
 
@@ -61,54 +76,78 @@ class Span(NamedTuple):
     end: int
 
 
+class PrimedCompressor:
+    """zstandard, with these `words` and the built-in ones as its dictionary."""
+
+    def __init__(self, words: Iterable[str]):
+        known = zstandard.ZstdCompressionDict(" ".join([*words, _SPELLINGS]).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        # The preset levels size their tables for the input, and would overlook the far end of a long dictionary.
+        sizes = dict.fromkeys(("window_log", "hash_log", "chain_log"), len(known).bit_length() + 1)
+        settings = zstandard.ZstdCompressionParameters(**sizes, **_SEARCH)
+        known.precompute_compress(compression_params=settings)
+        self._compressor = zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
+
+    def novelty(self, value: str) -> float:
+        """The compressed bytes that `value` adds, as a share of what a random string like it would add."""
+        candidate = value.encode()
+        scrambled = bytes(random.Random(0).sample(candidate, len(candidate)))
+        fixed, actual, if_random = (len(self._compressor.compress(_LEAD + end)) for end in (b"", candidate, scrambled))
+        return (actual - fixed) / max(if_random - fixed, _LEAST_RANDOM_COST * len(candidate))
+
+
 class Scanner:
-    """Finds the secrets of one text. `identifiers`, such as `common_identifiers`, extend the built-in dictionary."""
+    """Finds the secrets of one text. `identifiers`, such as `common_identifiers`, are names that it should know."""
 
     def __init__(self, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY):
-        spellings = (f"{word.title()}_{word}_{word.upper()}_-{word}-.{word}." for word in _IDENTIFIER_WORDS)
-        self._identifiers = " ".join([*identifiers, *spellings]).encode()
-        self._min_novelty = min_novelty
+        self._identifiers, self._min_novelty = identifiers, min_novelty
+
+    def __reduce__(self) -> tuple:
+        """A compressor cannot be sent to the executors, so each task primes its own."""
+        return Scanner, (self._identifiers, self._min_novelty)
 
     def spans(self, text: str) -> list[Span]:
-        """All findings, by start and then in the order of `KINDS`. A pattern's finding is not repeated as novel."""
+        """All findings, by start and then in the order of `KINDS`. A pattern's finding is not repeated as novel.
+
+        A novel value is reported wherever it stands in the text, and so is each further `copy` of an assigned one.
+        """
         assigns, lowered = _ASSIGNED_VALUE.search(text), text.lower()
-        found = [span for kind in _BASE_PATTERNS if assigns or kind != "assign" for span in _base_spans(text, kind)]
+        found = [span for kind in BASE_KINDS if assigns or kind != "assign" for span in _base_spans(text, kind)]
         if assigns or "bearer " in lowered or "basic " in lowered:
             known = {(span.start, span.end) for span in found}
-            for match in _CANDIDATE.finditer(text):
-                if match.span(1) not in known and self.novelty(text, *match.span(1)) >= self._min_novelty:
-                    found.append(Span("novel", *match.span(1)))
-        return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
+            assigned = {text[span.start : span.end] for span in found if span.kind == "assign"}
+            found += [span for span in self._further_spans(text, assigned) if (span.start, span.end) not in known]
+        return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that `text[start:end]` adds, as a share of what a random string like it would add.
+    def redact(self, text: str) -> str:
+        return MARKER.join(_between(text, (span[1:] for span in self.spans(text))))
 
-        Other candidates are left out of its surroundings, or a secret that is used twice would vouch for itself.
-        """
-        candidate = text[start:end].encode()
-        around = f"{text[max(start - _CONTEXT_CHARS, 0) : start]}\n{text[end : end + _CONTEXT_CHARS]}"
-        known = self._identifiers + _CANDIDATE.sub("\n", around).encode()
-        dictionary = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
-        # A very short input is stored uncompressed. A lead from the dictionary prevents that at a fixed cost.
-        lead = self._identifiers[:_LEAD_BYTES]
-        scrambled = bytes(random.Random(0).sample(candidate, len(candidate)))
-        fixed, actual, if_random = (len(compressor.compress(lead + value)) for value in (b"", candidate, scrambled))
-        return (actual - fixed) / max(if_random - fixed, _LEAST_RANDOM_COST * len(candidate))
+    def _further_spans(self, text: str, assigned: set[str]) -> list[Span]:
+        """The dictionary has the words of the whole text that could match a candidate, so distance plays no part.
 
-    def redact(self, text: str) -> str:
-        pieces, done = [], 0
-        for span in self.spans(text):
-            if span.start > done or not pieces:
-                pieces += [text[done : span.start], MARKER]
-            done = max(done, span.end)
-        return "".join([*pieces, text[done:]])
+        The copies of the candidates themselves are left out, or a secret that is used twice would vouch for itself.
+        """
+        values = assigned | {match[match.lastindex] for match in _CANDIDATE.finditer(text) if match.lastindex}
+        if not values:
+            return []
+        values -= {name for definition in _DEFINITION.findall(text) for name in _WORD.findall(definition)}
+        places = sorted(_occurrences(text, values))
+        words, wanted = set(_WORD.findall(" ".join(_between(text, places)))), set(_stretches(" ".join(values)))
+        own = PrimedCompressor(sorted(word for word in words if not wanted.isdisjoint(_stretches(word))))
+        judges = [own, self._corpus] if self._identifiers else [own]
+        novel = (value for value in values if all(judge.novelty(value) >= self._min_novelty for judge in judges))
+        kinds = dict.fromkeys(assigned, "copy") | dict.fromkeys(novel, "novel")
+        return [Span(kind, start, end) for start, end in places if (kind := kinds.get(text[start:end]))]
+
+    @cached_property
+    def _corpus(self) -> PrimedCompressor:
+        return PrimedCompressor(self._identifiers)
 
 
 def scan_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     """Add or replace `secrets`, the spans `(kind, start, end)` of each whole text, in code points, ends exclusive.
 
-    Spans of different kinds may overlap. Null and empty texts have none, and repeated rows are each scanned.
+    Spans of different kinds may overlap. Null and empty texts have none, and repeated rows are each scanned. A text
+    has to fit the memory of a task a few times over, and takes time in proportion to its length.
     """
     scanner = scanner or Scanner()
 
@@ -130,14 +169,48 @@ def redact_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame
     return docs.withColumn("text", F.arrow_udf(redact, "string")("text"))
 
 
-def common_identifiers(docs: DataFrame, size: int = 1_000) -> list[str]:
-    """The `size` snake-case and camel-case names that most documents use. Each stands in at least two of them."""
-    name = r"\b[a-z]{2,16}+(?:[_A-Z][a-z]{2,16}+){1,6}\b"
+def common_identifiers(docs: DataFrame, min_share: float = 1e-5) -> list[str]:
+    """The snake-case and camel-case names that stand in two or more documents and make up `min_share` of such uses.
+
+    There can be no more than one over `min_share` of them, and 0 takes them all. A name that is left out can only
+    cause a false report, and never hides a secret.
+    """
+    name = r"\b[a-z]{2,}+(?:[_A-Z][a-z]{2,}+)++\b"
     used = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(name), 0))).alias("name"))
-    common = used.groupBy("name").count().where("count > 1")
-    return [row.name for row in common.orderBy(F.desc("count"), "name").take(size)]
+    shared = settle(used.groupBy("name").count().where("count > 1"))
+    common = shared.where(F.col("count") >= min_share * shared.agg(F.sum("count")).scalar())
+    return sorted(row.name for row in common.collect())
 
 
 def _base_spans(text: str, kind: str) -> Iterator[Span]:
     pattern, least = _BASE_PATTERNS[kind]
     return (Span(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= least)
+
+
+def _occurrences(text: str, values: Collection[str]) -> Iterator[tuple[int, int]]:
+    """Where each of the `values` stands, without overlapping itself. One pass looks for the endings of them all."""
+    by_ending, reached, endings = defaultdict(list), dict.fromkeys(values, 0), ahocorasick.Automaton()
+    for value in values:
+        by_ending[value[-_MIN_CHARS:]].append(value)
+    for ending, alike in by_ending.items():
+        endings.add_word(ending, alike)
+    endings.make_automaton()
+    for last, alike in endings.iter(text) if values else ():
+        for value in alike:
+            if (start := last + 1 - len(value)) >= reached[value] and text.startswith(value, start):
+                reached[value] = last + 1
+                yield start, last + 1
+
+
+def _stretches(text: str) -> Iterator[str]:
+    return (text[start : start + _MIN_MATCH] for start in range(len(text) - _MIN_MATCH + 1))
+
+
+def _between(text: str, spans: Iterable[tuple[int, int]]) -> list[str]:
+    """The pieces of a text before, between and after some `spans`, which come by start and may touch or overlap."""
+    pieces, done = [], 0
+    for start, end in spans:
+        if start > done or not pieces:
+            pieces.append(text[done:start])
+        done = max(done, end)
+    return [*pieces, text[done:]]
