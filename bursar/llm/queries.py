@@ -14,14 +14,15 @@ from bursar.llm.corpus import read_table, settle, text_bytes, with_total_before
 from bursar.llm.lines import drop_common_lines
 from bursar.llm.mixing import plan_mix
 from bursar.llm.packing import pack
-from bursar.llm.repeats import remove_repeats
+from bursar.llm.repeats import remove_repeats, shared_passages
 from bursar.llm.search import Index
-from bursar.llm.secret_scan import Scanner, common_identifiers, scan_secrets
+from bursar.llm.secret_scan import BASE_KINDS, Scanner, common_identifiers, scan_secrets
 from bursar.llm.sharding import shuffle_into_shards, write_shards
 from bursar.llm.signature_search import SignatureIndex
 from bursar.llm.simhash import near_duplicate_groups
 from bursar.llm.tokens import cut_pieces
 from bursar.llm.toxicity import fit_grammar, score_toxicity
+from bursar.plans.joins import join_lookup
 from bursar.session import scratch_folder
 
 SHARDS = 8
@@ -92,6 +93,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_and_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The `repeated_passages`, and whether and how far each document has passages of over 50 words with another."""
+    shared = shared_passages(read_table(spark, folder, "documents"))
+    both = join_lookup(repeated_passages(spark, folder), shared, ["doc_id"]).fillna(0, "n_shared_words")
+    return both.withColumn("shares_passage", F.col("n_shared_words") > 0)
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score under the trigram counts of all other documents."""
     return score_documents(read_table(spark, folder, "documents"))
@@ -122,8 +130,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     return scan_secrets(docs, Scanner(common_identifiers(docs))).select(
         "doc_id",
-        *map(count, ("assign", "access", "hex")),
-        F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != "novel")), 256).alias("base_sha256"),
+        *map(count, BASE_KINDS),
+        F.sha2(listed(F.filter("secrets", lambda span: span["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         count("novel"),
     )

@@ -15,14 +15,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bursar.llm.anchors import Windows
-from bursar.llm.batches import ranges, regroup
-from bursar.llm.corpus import document_key, settle, shuffle_width, text_bytes
+from bursar.llm.batches import number_words, ranges, regroup
+from bursar.llm.corpus import document_key, settle, shuffle_width, text_bytes, whole_text
 from bursar.llm.suffix_sort import suffix_array
 from bursar.plans.joins import join_lookup
 from bursar.plans.small import broadcast_if_small
@@ -31,6 +32,8 @@ _BATCH_BYTES = 2 << 20
 _PART_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 12
 _SUBDIVISION = 8
+# A word is coded as three bytes of seven hash bits each. The top bit marks its first, so no match is out of step.
+_WORD_SHIFTS, _WORD_MARKS = np.array([0, 7, 14], np.uint64), np.array([0x80, 0, 0], np.uint64)
 
 _KEY = pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})
 _CUT = pa.struct({"group": pa.int64(), "start": pa.int64(), "size": pa.int64(), "anchor": pa.int64()})
@@ -46,7 +49,8 @@ _SEGMENTS = pa.schema(
         "name": pa.binary(),
     }
 )
-_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
+_CODED = pa.schema({"key": _KEY, "text": pa.binary()})
+_RESULT = pa.schema([*_KEY, ("n_bytes", pa.int64()), ("spans", pa.list_(_SPAN)), ("kept", pa.binary())])
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 512) -> DataFrame:
@@ -57,21 +61,54 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 512)
 
     Every occurrence goes, overlapping ones count, and no match crosses documents. A null text is empty, and a text
     under `min_bytes` stays whole. Repeated rows repeat each other. A group of more than `max_group` different
-    segments is subdivided, which changes no result.
+    segments is subdivided, which changes no result. A text has to fit the memory of a task about ten times.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    windows = Windows(min_bytes)
-    texts = docs.select(document_key(), text_bytes())
+    cleaned = _without_repeats(docs.select(document_key(), text_bytes()), min_bytes, max_group, within_document=True)
+    return cleaned.drop("digest").withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+
+
+def shared_passages(docs: DataFrame, min_words: int = 51, max_group: int = 512) -> DataFrame:
+    """Per `doc_id` that has any, the `n_shared_words` in passages of `min_words` that another document has too.
+
+    A passage of short words can stay under a limit in bytes. This search runs the same suffix arrays over the texts'
+    words, those between ASCII white space, each coded by a hash of 21 bits. So a passage that differs from another in
+    a single word is taken for equal once in two million times.
+
+    Rows that are equal in id and text are one document, and other rows with the same id add up. Null and empty texts
+    share nothing, and other columns are ignored.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    width = len(_WORD_SHIFTS)
+    coded = settle(docs.select(document_key(), whole_text()).mapInArrow(_code_words, from_arrow_schema(_CODED)))
+    found = _without_repeats(coded, width * min_words, max_group, within_document=False)
+    spans = found.select("doc_id", "digest", F.inline("spans")).distinct()
+    whole_words = F.floor(F.col("end") / width) - F.ceil(F.col("start") / width)
+    return settle(spans.groupBy("doc_id").agg(F.sum(whole_words).alias("n_shared_words")))
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in regroup(batches, _BATCH_BYTES):
+        words = number_words(pc.ascii_split_whitespace(batch["text"]))
+        spelled = (words.vocabulary[:, None] >> _WORD_SHIFTS & 0x7F | _WORD_MARKS).astype(np.uint8)
+        texts = np.split(spelled.take(words.codes, axis=0), np.cumsum(words.lengths)[:-1])
+        yield pa.record_batch([batch["key"], [text.tobytes() for text in texts]], _CODED)
+
+
+def _without_repeats(texts: DataFrame, length: int, max_group: int, within_document: bool) -> DataFrame:
+    """Cut the repeated windows out of `texts(key, text)`. A repeat `within_document` may or may not count."""
+    windows = Windows(length)
     segments = _subdivide_crowds(_shared_segments(texts, windows), windows, max_group)
+    spans = _repeated_spans(segments, length, within_document)
     found = (
-        join_lookup(segments.select("name", "key", "starts"), _repeated_spans(segments, min_bytes), ["name"], "inner")
+        join_lookup(segments.select("name", "key", "starts"), spans, ["name"], "inner")
         .withColumn("base", F.explode("starts"))
         .groupBy("key")
         .agg(F.collect_set(F.array(F.col("base") + F.col("start"), F.col("base") + F.col("end"))).alias("found"))
     )
-    cleaned = texts.join(settle(found), "key", "left").mapInArrow(_remove_spans, from_arrow_schema(_RESULT))
-    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    return texts.join(settle(found), "key", "left").mapInArrow(_remove_spans, from_arrow_schema(_RESULT))
 
 
 def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -131,36 +168,43 @@ def _subdivide(segments: DataFrame, windows: Windows, width: int) -> DataFrame:
     return segments.mapInArrow(subdivide, from_arrow_schema(_SEGMENTS))
 
 
-def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(segments: DataFrame, length: int, within_document: bool) -> DataFrame:
     """The stretches `(name, start, end)` of each different segment that repeated windows cover."""
+    holder = F.xxhash64("key")
+    is_copied = F.sum(F.size("starts")) > 1 if within_document else F.min(holder) != F.max(holder)
     size = segments.agg(F.sum(F.octet_length("segment"))).first()[0] or 0
     parts = max(size // _PART_BYTES, 4 * shuffle_width(segments.sparkSession))
     return (
         segments.groupBy("group", "name", "segment")
-        .agg(F.sum(F.size("starts")).alias("copies"))
+        .agg(is_copied.alias("copied"), F.min(holder).alias("holder"))
         .withColumn("part", F.pmod(F.xxhash64("group"), F.lit(parts)))
         .groupBy("part")
-        .applyInArrow(lambda part: _search_part(part, length), "name binary, start long, end long")
+        .applyInArrow(lambda part: _search_part(part, length, within_document), "name binary, start long, end long")
     )
 
 
-def _search_part(part: pa.Table, length: int) -> pa.Table:
+def _search_part(part: pa.Table, length: int, within_document: bool) -> pa.Table:
     segments = part["segment"].to_pylist()
     text, sizes = b"".join(segments), np.array([len(segment) for segment in segments])
     bases, window_counts = np.cumsum(sizes) - sizes, sizes - length + 1
     # The number of copies of the window at each position, and 0 where a window would leave its segment.
     copies = np.zeros(len(text), np.int8)
-    copies[ranges(bases, window_counts)] = np.repeat(np.minimum(part["copies"].to_numpy(), 2), window_counts)
+    copies[ranges(bases, window_counts)] = np.repeat(1 + part["copied"].to_numpy(), window_counts)
 
     order = suffix_array(text, length)
     order = order[copies[order] > 0]
-    repeated = copies > 1
+    equal = np.zeros(len(order) - 1, bool)
     content = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)
     for first in range(0, len(order) - 1, _PAIRS_AT_ONCE):
-        neighbours = order[first : first + _PAIRS_AT_ONCE + 1]
-        read = content[neighbours]
-        equal = (read[1:] == read[:-1]).all(axis=1)
-        repeated[neighbours[1:][equal]] = repeated[neighbours[:-1][equal]] = True
+        read = content[order[first : first + _PAIRS_AT_ONCE + 1]]
+        equal[first : first + _PAIRS_AT_ONCE] = (read[1:] == read[:-1]).all(axis=1)
+
+    # A run of equal windows is repeated if it has a witness: a pair of neighbours that counts as a repeat.
+    runs, witnesses, repeated = np.cumsum(np.append(0, ~equal)), equal, copies > 1
+    if not within_document:
+        holders, copied = np.repeat(part["holder"].to_numpy(), sizes)[order], repeated[order]
+        witnesses = equal & ((holders[1:] != holders[:-1]) | copied[1:] | copied[:-1])
+    repeated[order[np.bincount(runs[1:][witnesses], minlength=len(runs))[runs] > 0]] = True
 
     found = np.flatnonzero(repeated)
     owners = np.searchsorted(bases, found, "right") - 1
@@ -181,5 +225,5 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     spans.append({"start": start})
                 spans[-1]["end"] = done = max(done, end)
             kept.append(text[done:])
-            rows.append({"doc_id": row["key"]["doc_id"], "n_bytes": len(text), "spans": spans, "kept": b"".join(kept)})
+            rows.append({**row["key"], "n_bytes": len(text), "spans": spans, "kept": b"".join(kept)})
         yield pa.RecordBatch.from_pylist(rows, _RESULT)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bursar.llm.anchors import Windows
-from bursar.llm.queries import repeated_passages
-from bursar.llm.repeats import remove_repeats
+from bursar.llm.queries import repeated_and_shared_passages
+from bursar.llm.repeats import remove_repeats, shared_passages
 from bursar.llm.suffix_sort import suffix_array
 from tests.llm.corpora import Document, frame, numbered, odd_documents, prose
 
@@ -33,6 +33,15 @@ def brute_force(documents: list[Document], length: int) -> list[tuple]:
     return results
 
 
+def shared_words(documents: list[Document], length: int) -> Counter:
+    words, holders = {row[:2]: (row[1] or "").encode().split() for row in documents}, defaultdict(set)
+    windows = [(row, at, b" ".join(w[at : at + length])) for row, w in words.items() for at in range(len(w) - length + 1)]
+    for row, _, window in windows:
+        holders[window].add(row)
+    covered = {(row, at + step) for row, at, window in windows if len(holders[window]) > 1 for step in range(length)}
+    return Counter(doc_id for (doc_id, _), _ in covered)
+
+
 def assert_matches_brute_force(spark, documents: list[Document], length: int, **options) -> None:
     rows = remove_repeats(frame(spark, documents), length, **options).collect()
     found = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
@@ -84,15 +93,28 @@ def test_a_passage_in_many_surroundings_with_or_without_subdivision(spark, lengt
     assert_matches_brute_force(spark, numbered(texts), length, max_group=max_group)
 
 
+@pytest.mark.parametrize("length", [51, 4])
+def test_passages_of_short_words_are_shared_only_between_documents(spark, length):
+    short, own = prose(1, 51, vocabulary=90), prose(2, 80)
+    texts = [f"a {short} b", short.replace(" ", "\n\t"), short.rpartition(" ")[0], f"{own} x {own}", "la " * 300]
+    documents = numbered(texts + [prose(seed, 60, vocabulary=12) for seed in range(40)]) + odd_documents()
+    expected = shared_words(documents, length)
+    assert len(short) < 400 and (length != 51 or expected == {0: 51, 1: 51, 9005: 150, 9006: 150})
+    assert dict(shared_passages(frame(spark, documents), length).collect()) == expected
+
+
 def test_tables_without_repeats(spark):
+    assert shared_passages(frame(spark, [])).collect() == []
     assert_matches_brute_force(spark, [], 400)
     assert_matches_brute_force(spark, numbered(["short", None]), 400)
 
 
 def test_the_report_digests_what_is_kept(spark, data_dir):
     stored = pq.read_table(data_dir / "sf0.001" / "documents.parquet").to_pylist()
+    documents = [(row["doc_id"], row["text"], None) for row in stored]
+    shared = shared_words(documents, 51)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force([(row["doc_id"], row["text"], None) for row in stored], 400)
+        (name, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), shared[name], name in shared)
+        for name, size, spans, kept in brute_force(documents, 400)
     ]
-    assert sorted(map(tuple, repeated_passages(spark, str(data_dir / "sf0.001")).collect())) == sorted(expected)
+    assert sorted(map(tuple, repeated_and_shared_passages(spark, data_dir / "sf0.001").collect())) == sorted(expected)
