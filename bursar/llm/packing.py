@@ -2,14 +2,15 @@
 
 Pieces are dealt to partitions by length like cards, so that each has the same mix, and are packed best-fit
 decreasing. A partition that meets its lower bound is certified and left alone. Those with a gap are paired, and each
-pair pools the pieces of its unfilled sequences and packs them again.
+pair pools the pieces of its unfilled sequences and packs them again, until a round of exchanges gains nothing.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
+from functools import partial
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from bursar.llm.bins import best_fit_decreasing, lower_bound
 from bursar.llm.corpus import settle, with_total_before
-from bursar.plans.small import broadcast_if_small
+from bursar.plans.ordered import Ordering
+from bursar.plans.small import broadcast_if_small, pin
 
 _PLACED = "address long, item long, length long, part long, sequence_id long, offset long, lower_bound long"
 
 
 class Packing(NamedTuple):
-    """The `pieces` with their `sequence_id` and `offset`, and `certificates(part, sequences, lower_bound)`."""
+    """The `pieces` with their `sequence_id` and `offset`, and `certificates(part, sequences, lower_bound, tokens)`."""
 
     pieces: DataFrame
     certificates: DataFrame
@@ -41,44 +43,70 @@ class Packing(NamedTuple):
         )
 
 
-def pack(pieces: DataFrame, capacity: int, partition_size: int = 8192, exchanges: int = 3) -> Packing:
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    partition_size: int = 8192,
+    exchanges: int | None = None,
+    number_copies: bool = False,
+) -> Packing:
     """Place the `pieces` of `cut_pieces` in sequences of at most `capacity`, gapless from offset 0.
 
     Each row needs a `doc_id`, a `piece` and a `length` from 1 to `capacity`. Further columns are kept, and
     `sequence_id` and `offset` are replaced. Every row is placed once, also a repeated one or one without an id. Ties
-    go by id and piece, so reruns agree under any partitioning. An empty table gives no sequences.
+    go by id and piece, so reruns agree under any partitioning. An empty table gives no sequences. With
+    `number_copies`, a `copy` from 0 tells apart the rows that have the same id and piece.
 
-    No exchange adds a sequence, and each at most doubles the `partition_size` pieces that a task holds.
+    Rounds of exchanges go on until every partition is certified, or one neither saves a sequence nor certifies a
+    partition, unless `exchanges` limits them. No task holds more than a few times `partition_size` pieces.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = pieces.drop("sequence_id", "offset", *["copy"] * number_copies)
     stored = settle(pieces.select(F.monotonically_increasing_id().alias("address"), F.struct("*").alias("row")))
     parts = max(math.ceil(stored.count() / partition_size), 1)
     narrow = stored.select("address", F.col("row.length").cast("long").alias("length"), "row.doc_id", "row.piece")
-    items = with_total_before(narrow, ["length", "doc_id", "piece"], F.lit(1), "item")
+    items = with_total_before(narrow, ["length", "doc_id", "piece", "address"], F.lit(1), "item")
     dealt = items.select("address", "item", "length", (F.col("item") % parts).alias("part"))
     placed = _per_task(dealt.withColumn("task", F.col("part")), parts, lambda part: _pack_part(part, capacity))
-
-    certified = []
-    for _ in range(exchanges):
-        gaps = settle(_certificates(placed).where("sequences > lower_bound").select("part"))
-        if (open_parts := gaps.count()) < 2:
+    placed = _close_gaps(settle(placed), capacity, partition_size, exchanges)
+
+    places = placed.select("address", "sequence_id", "offset")
+    if number_copies:
+        alike = Ordering(["doc_id", "piece"], ["length", "address"])
+        counted = alike.running_sum(alike.split(narrow), {"copy": F.lit(1)})
+        places = places.join(counted.select("address", (F.col("copy") - 1).alias("copy")), "address")
+    return Packing(stored.join(places, "address").select("row.*", *places.columns[1:]), _certificates(placed))
+
+
+def _close_gaps(placed: DataFrame, capacity: int, partition_size: int, rounds: int | None) -> DataFrame:
+    """Pair the partitions that have a gap anew in each round. An odd one out borrows the roomiest certified one."""
+    has_gap, room = F.col("sequences") > F.col("lower_bound"), F.col("sequences") * capacity - F.col("tokens")
+    standing = (math.inf, math.inf)
+    for number in islice(count(), rounds):
+        seating = {"certified": ~has_gap, "lot": F.xxhash64(F.lit(number), "part")}
+        certificates = pin(_certificates(placed).withColumns(seating))
+        sequences, gaps = certificates.agg(F.sum("sequences"), F.count_if(has_gap)).first()
+        if not gaps or (sequences, gaps) >= standing:
             break
-        seats = with_total_before(gaps, ["part"], F.lit(1), "seat")
-        pairs = broadcast_if_small(settle(seats.select("part", F.expr("seat div 2").alias("task"))))
-        certified.append(placed.join(pairs, "part", "left_anti"))
-        placed = _per_task(placed.join(pairs, "part"), (open_parts + 1) // 2, lambda pair: _exchange(pair, capacity))
-    placed = reduce(DataFrame.unionByName, certified, placed)
-    return Packing(stored.join(placed, "address").select("row.*", "sequence_id", "offset"), _certificates(placed))
+        standing = (sequences, gaps)
+        borrowed = certificates.where("certified").orderBy(room.desc(), "part").limit(gaps % 2)
+        seats = with_total_before(certificates.where(has_gap).union(borrowed), [*seating, "part"], F.lit(1), "seat")
+        pairs = broadcast_if_small(pin(seats.select("part", F.expr("seat div 2").alias("task"))))
+        exchange = partial(_exchange, capacity=capacity, most_pieces=2 * partition_size)
+        exchanged = _per_task(placed.join(pairs, "part"), (gaps + 1) // 2, exchange)
+        placed = settle(placed.join(pairs, "part", "left_anti").unionByName(exchanged))
+    return placed
 
 
 def _per_task(items: DataFrame, tasks: int, work: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
     spread = items.withColumn("task", F.col("task").cast("int")).repartitionById(tasks, "task")
-    return settle(spread.groupBy("task").applyInPandas(lambda held: work(held.drop(columns="task")), _PLACED))
+    return spread.groupBy("task").applyInPandas(lambda held: work(held.drop(columns="task")), _PLACED)
 
 
 def _certificates(placed: DataFrame) -> DataFrame:
     return placed.groupBy("part").agg(
-        F.count_if(F.col("offset") == 0).alias("sequences"), F.max("lower_bound").alias("lower_bound")
+        F.count_if(F.col("offset") == 0).alias("sequences"),
+        F.max("lower_bound").alias("lower_bound"),
+        F.sum("length").alias("tokens"),
     )
 
 
@@ -100,10 +128,11 @@ def _certify(placed: pd.DataFrame, capacity: int) -> pd.DataFrame:
     return placed.assign(lower_bound=placed["part"].map(bounds))
 
 
-def _exchange(pair: pd.DataFrame, capacity: int) -> pd.DataFrame:
+def _exchange(pair: pd.DataFrame, capacity: int, most_pieces: int) -> pd.DataFrame:
     """Repack the unfilled sequences of two partitions, or all of them if that is better.
 
     One partition then takes the full sequences, which certifies it, and the other takes the rest to its next partner.
+    Where that would give one of them more than `most_pieces`, each takes half of the pieces instead.
     """
 
     def in_full_sequence(placed: pd.DataFrame) -> pd.Series:
@@ -112,5 +141,7 @@ def _exchange(pair: pd.DataFrame, capacity: int) -> pd.DataFrame:
     full = in_full_sequence(pair)
     attempts = [pair, pd.concat([pair[full], _place(pair[~full], capacity)]), _place(pair, capacity)]
     best = min(attempts, key=lambda placed: placed["sequence_id"].nunique())
-    parts = np.where(in_full_sequence(best), pair["part"].min(), pair["part"].max())
-    return _certify(best.assign(part=parts), capacity)
+    to_first = in_full_sequence(best)
+    if to_first.value_counts().max() > most_pieces:
+        to_first = best["sequence_id"].rank(method="max") <= len(best) / 2
+    return _certify(best.assign(part=np.where(to_first, pair["part"].min(), pair["part"].max())), capacity)

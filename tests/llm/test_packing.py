@@ -105,6 +105,26 @@ def test_exchanges_close_gaps_and_reruns_agree(spark):
     assert sorted(rows) == sorted(pack(pieces.repartition(5), 100, 50, exchanges=2).pieces.collect())
 
 
+def pieces_of(spark, lengths: list[int]):
+    return spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long")
+
+
+def test_exchanges_go_on_while_they_gain_and_no_partition_keeps_growing(spark):
+    draw = random.Random(4)
+    pieces = pieces_of(spark, [draw.randrange(20, 50) for _ in range(1500)])
+    limited, free = pack(pieces, 100, 25, exchanges=3), pack(pieces, 100, 25)
+    assert count_gapless_sequences(free.pieces.collect(), 100) < count_gapless_sequences(limited.pieces.collect(), 100)
+    assert max(row.tokens for row in free.certificates.collect()) <= (2 * 25 + 5) * 50
+
+
+def test_a_lone_partition_with_a_gap_borrows_a_certified_one(spark):
+    pieces = pieces_of(spark, [21, 23, 27, 30, 32, 34, 35, 37, 41, 41, 43, 47])
+    before = pack(pieces, 100, 6, exchanges=0).certificates.collect()
+    after = pack(pieces, 100, 6).certificates.collect()
+    assert sorted(row.sequences - row.lower_bound for row in before) == [0, 1]
+    assert sum(row.sequences for row in after) < sum(row.sequences for row in before)
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     packing = pack(training_pieces(frame(spark, [])), 1024)
     assert packing.sequences().collect() == packing.certificates.collect() == []

@@ -40,8 +40,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [(row.text, row.n_chars) for row in redacted if row not in distinct] == [(f"password={MARKER}", 17)]
     assert ids(mixed)[102] == 3 and all(row in redacted for row in mixed)
     assert ids([row for row in packed if row.piece == 0]) == ids(mixed)
+    assert len({(row.doc_id, row.copy, row.piece) for row in packed}) == len(packed)
+    assert sorted(row.copy for row in packed if row.doc_id == 102) == [0, 1, 2]
     assert_extras_kept(mixed)
 
 
+def test_no_copy_of_a_secret_leaves_the_scan_and_no_length_column_is_needed(spark, tmp_path):
+    # The key is made up for the test.
+    docs = frame(spark, [(1, 'signing_key = "Zq8Xv2Lm9Tb4Rk7W"\nconnect("Zq8Xv2Lm9Tb4Rk7W")', "a")])
+    scanned = corpus_pipeline.secret_scan(spark, docs, str(tmp_path))
+    assert scanned.columns == docs.columns
+    assert scanned.first().text == f'signing_key = "{MARKER}"\nconnect("{MARKER}")'
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [])).collect() == []

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from bursar.llm.queries import shard_manifest
@@ -47,6 +50,19 @@ def test_the_order_is_random_and_depends_only_on_the_seed(spark):
     assert np.abs(correlations).max() < 0.08
 
 
+def test_the_shards_hold_the_buckets_of_a_plain_scatter_end_to_end(spark):
+    def bucket(name: int) -> int:
+        key = xxhash.xxh64_intdigest(f"{{{name}, text}}".encode(), 42)
+        parts = (struct.pack("<i", 7), struct.pack("<Q", key), struct.pack("<q", 0))
+        return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42) % 16
+
+    names = range(1000, 1800)
+    docs = spark.createDataFrame([(name, "text") for name in names], "doc_id long, text string")
+    order = order_of(shuffle_into_shards(docs, 3, seed=7, bucket_bytes=len("{1000, text}") * len(names) // 16))
+    assert sorted(order) == list(names)
+    assert list(map(bucket, order)) == sorted(map(bucket, names))
+
+
 def test_a_mass_of_identical_rows_is_spread_over_all_shards(spark):
     docs = frame(spark, numbered(["text"] * 3000) + [(-1, "copy", "a")] * 3000)
     rows = shuffle_into_shards(docs, 6, bucket_bytes=60_000).collect()
