@@ -31,8 +31,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret, and bring the `n_chars` of those texts up to date. No document is dropped."""
+    """Redact every secret, and bring the `n_chars` of those texts up to date if there is one. No document is dropped."""
     redacted = redact_secrets(docs, Scanner(common_identifiers(docs)))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn(
         "n_chars", F.when(F.col("text").contains(MARKER), F.char_length("text")).otherwise(F.col("n_chars"))
     )
@@ -44,8 +46,9 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each copy, with its token ids, its sequence and its offset there."""
-    return pack(training_pieces(docs), SEQUENCE_TOKENS).pieces.withColumn("ids_crc32", F.crc32("ids"))
+    """One row per `doc_id`, `copy` and `piece`, with its token ids, its sequence and its offset there."""
+    packed = pack(training_pieces(docs), SEQUENCE_TOKENS, number_copies=True)
+    return packed.pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
