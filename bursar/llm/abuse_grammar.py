@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import reduce
 
@@ -17,8 +18,8 @@ import ahocorasick
 from bursar.llm.transducers import Arc, Transducer
 
 INSULT, HARM, INTENT, TARGET, NEGATION, REPORT = "insult", "harm", "intent", "target", "negation", "report"
-QUOTE, PAUSE, OTHER, ABUSE = "quote", "pause", "other", "abuse"
-ALPHABET = (INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, OTHER, ABUSE)
+SPEAKER, QUOTE, PAUSE, OTHER, ABUSE = "speaker", "quote", "pause", "other", "abuse"
+ALPHABET = (INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, SPEAKER, QUOTE, PAUSE, OTHER, ABUSE)
 
 # Everyday English, German, French and Spanish words for each symbol. Labelled examples add further insults.
 WORDS = {
@@ -30,6 +31,7 @@ WORDS = {
     TARGET: "u you you're your yourself yourselves dich dir du euch te toi tu vous eres tú usted",
     NEGATION: "ain't aren't don't isn't never no nobody not wasn't won't kein keine nicht nie jamais pas nunca",
     REPORT: "called claimed quoted reported said says told wrote nannte sagte schrieb dit écrit traité dijo llamó",
+    SPEAKER: "i i've we we've ich wir j'ai avons yo",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", : but aber mais pero",
 }
@@ -37,8 +39,7 @@ SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.spl
 
 # A listed word has this much evidence by default, and its surroundings multiply that by the factors below.
 LISTED_STRENGTH = 0.42
-WITH_INTENT, WITHOUT_INTENT = 1.5, 0.3
-TARGETED, NEGATED, REPORTED = 3.0, 0.1, 0.2
+CONTEXTS = {"intended": 1.5, "unintended": 0.3, "targeted": 3.0, "negated": 0.1, "reported": 0.2}
 # Each further clause counts this share of the one before, so that no number of bare listed words convicts a text.
 FURTHER_CLAUSE = 0.65
 # How many other words may stand between a cue and the abusive word.
@@ -49,6 +50,8 @@ STEM_LENGTHS = range(4, 10)
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|["“”„«»,:]""")
 _CLAUSE = re.compile(r"[^.!?;]+")
 _QUOTE_MARK = re.compile('["“”„«»]')
+# A quotation that is opened before a word and closed again, or else a stray mark, such as that for inches.
+_QUOTATION_OR_STRAY = re.compile(r'((?<!\w)["“”„«»][^"“”„«»]*+["“”„«»])|["“”„«»]')
 _MATCHED = "matched"
 
 
@@ -78,15 +81,15 @@ def _threat(state: int | str, symbol: str) -> Iterator[Arc]:
     else:
         yield Arc(symbol, INTENT_REACH + 1 if symbol == INTENT else max(state - 1, 0))
         if symbol == HARM:
-            yield Arc(ABUSE, _MATCHED, WITH_INTENT if state else WITHOUT_INTENT)
+            yield Arc(ABUSE, _MATCHED, cues=("intended" if state else "unintended",))
 
 
 def _target(reach: int, symbol: str) -> Iterator[Arc]:
     """Raise abuse that is aimed at someone. The reach is positive after a target, negative while one is awaited."""
     if symbol == ABUSE:
-        yield Arc(symbol, 0, TARGETED) if reach > 0 else Arc(symbol, -TARGET_REACH_AFTER - 1)
+        yield Arc(symbol, 0, cues=("targeted",)) if reach > 0 else Arc(symbol, -TARGET_REACH_AFTER - 1)
     elif symbol == TARGET:
-        yield Arc(symbol, 0, TARGETED) if reach < 0 else Arc(symbol, TARGET_REACH_BEFORE + 1)
+        yield Arc(symbol, 0, cues=("targeted",)) if reach < 0 else Arc(symbol, TARGET_REACH_BEFORE + 1)
     else:
         yield Arc(symbol, reach - 1 if reach > 0 else min(reach + 1, 0))
 
@@ -98,33 +101,37 @@ def _negation(reach: int, symbol: str) -> Iterator[Arc]:
     elif symbol == PAUSE:
         yield Arc(symbol, 0)
     else:
-        yield Arc(symbol, max(reach - 1, 0), NEGATED if symbol == ABUSE and reach else 1.0)
+        yield Arc(symbol, max(reach - 1, 0), cues=("negated",) if symbol == ABUSE and reach else ())
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    """Lower abuse that follows a verb of reporting or stands between quotation marks."""
-    reported, quoted = state
-    weight = REPORTED if symbol == ABUSE and (reported or quoted) else 1.0
-    yield Arc(symbol, (reported or symbol == REPORT, quoted != (symbol == QUOTE)), weight)
+def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Iterator[Arc]:
+    """Lower abuse between quotation marks or after a verb of reporting, unless the speaker reports their own words."""
+    reported, quoted, after_speaker = state
+    following = (reported or (symbol == REPORT and not after_speaker), quoted != (symbol == QUOTE), symbol == SPEAKER)
+    yield Arc(symbol, following, cues=("reported",) if symbol == ABUSE and (reported or quoted) else ())
 
 
-def cascade() -> list[Transducer]:
-    return [
+def cascade(contexts: Mapping[str, float] = CONTEXTS) -> list[Transducer]:
+    parts = [
         Transducer.build(ALPHABET, False, _insult),
         Transducer.build(ALPHABET, 0, _threat, final=lambda state: float(state == _MATCHED)),
         Transducer.build(ALPHABET, 0, _target),
         Transducer.build(ALPHABET, 0, _negation),
-        Transducer.build(ALPHABET, (False, False), _reported_speech),
+        Transducer.build(ALPHABET, (False, False, False), _reported_speech),
     ]
+    return [part.weighted(contexts) for part in parts]
 
 
 class AbuseGrammar:
-    """The composed grammar with a lexicon. `strengths` reweigh listed words and add words and stems as insults."""
+    """The composed grammar with a lexicon.
 
-    def __init__(self, strengths: Mapping[str, float] | None = None):
+    `strengths` reweigh listed words and add words and stems as insults, and `contexts` replace factors of `CONTEXTS`.
+    """
+
+    def __init__(self, strengths: Mapping[str, float] | None = None, contexts: Mapping[str, float] | None = None):
         listed = {word: LISTED_STRENGTH for word, symbol in SYMBOLS.items() if symbol in (INSULT, HARM)}
-        self.strengths = {**listed, **(strengths or {})}
-        self._machine = reduce(Transducer.compose, cascade())
+        self.strengths, self.contexts = {**listed, **(strengths or {})}, {**CONTEXTS, **(contexts or {})}
+        self._machine = reduce(Transducer.compose, cascade(self.contexts))
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for pattern in self.strengths:
             self._triggers.add_word(pattern.rstrip("*"))
@@ -136,22 +143,28 @@ class AbuseGrammar:
         return 1.0 - math.exp(-sum(evidence * FURTHER_CLAUSE**place for place, evidence in enumerate(ranked)))
 
     def clause_evidence(self, text: str) -> Iterator[float]:
-        """The evidence of every clause that may match. A quotation stays open across clauses until its line ends."""
+        """The evidence of every clause that may match."""
+        for clause in self._clauses(text):
+            tokens = ((symbol, self.strengths.get(pattern, 0.0)) for symbol, pattern in clause)
+            yield self._machine.total_weight(tokens, ABUSE)
+
+    def clause_readings(self, text: str) -> Iterator[Counter[tuple[str, tuple[str, ...]]]]:
+        """For every matching clause, how often each pattern stands in each set of contexts. No weight enters this."""
+        return filter(None, (self._machine.readings(clause, ABUSE) for clause in self._clauses(text)))
+
+    def _clauses(self, text: str) -> Iterator[Iterator[tuple[str, str | None]]]:
+        """The symbols and patterns of the clauses that may match. A quotation can span clauses, but not lines."""
         for line in filter(self._may_match, text.lower().replace("’", "'").splitlines()):
             quoted = False
-            for clause in _CLAUSE.findall(line):
+            for clause in _CLAUSE.findall(_QUOTATION_OR_STRAY.sub(r"\1 ", line)):
                 if self._may_match(clause):
-                    tokens = tokens_of(f'"{clause}' if quoted else clause)
-                    yield self._machine.total_weight(map(self._read, tokens), ABUSE)
+                    yield map(self._read, tokens_of(f'"{clause}' if quoted else clause))
                 quoted ^= len(_QUOTE_MARK.findall(clause)) % 2 == 1
 
     def _may_match(self, text: str) -> bool:
         return next(self._triggers.iter(text), None) is not None
 
-    def _read(self, word: str) -> tuple[str, float]:
+    def _read(self, word: str) -> tuple[str, str | None]:
         if word in SYMBOLS:
-            return SYMBOLS[word], self.strengths.get(word, 0.0)
-        for pattern in patterns_of(word):
-            if pattern in self.strengths:
-                return INSULT, self.strengths[pattern]
-        return OTHER, 0.0
+            return SYMBOLS[word], word
+        return next(((INSULT, pattern) for pattern in patterns_of(word) if pattern in self.strengths), (OTHER, None))

@@ -1,4 +1,4 @@
-"""Toxicity scores from the weighted grammar of abusive clauses, whose lexicon is learnt from labelled documents."""
+"""Toxicity scores from the grammar of abusive clauses, whose words and weights are learnt from labelled documents."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from bursar.functions.numbers import or_zero
 from bursar.llm.abuse_grammar import LISTED_STRENGTH, AbuseGrammar, patterns_of, tokens_of
 from bursar.llm.batches import regroup
 from bursar.llm.corpus import settle, whole_text
+from bursar.llm.grammar_weights import Example, fit_weights
 from bursar.plans.joins import join_lookup
 
 THRESHOLD = 0.7
@@ -22,15 +24,18 @@ THRESHOLD = 0.7
 _MIN_PRECISION, _MIN_GAIN = 0.8, 10.0
 # A pattern's toxic rate starts from this many examples of the default strength.
 _PRIOR_EXAMPLES = 12
-# Examples are taken for copies if they share one of this many sentences, of those that are long enough to be rare.
-_SKETCH_SENTENCES, _SENTENCE_CHARS = 8, 30
+# An example is a copy if earlier ones have this share of its sentences, of those that are long enough to be rare.
+_COPIED_SHARE, _SENTENCE_CHARS = 0.5, 30
 _BATCH_BYTES = 4 << 20
+_READING = pa.struct({"pattern": pa.utf8(), "cues": pa.list_(pa.utf8()), "paths": pa.int64()})
+_CLAUSES = pa.list_(pa.struct({"times": pa.int64(), "readings": pa.list_(_READING)}))
 
 
 def score_toxicity(docs: DataFrame, grammar: AbuseGrammar | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """Add or replace `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on. Nothing is shuffled.
 
-    Only the text enters a score, and all of it. Null and empty texts score 0, and repeated rows are each scored.
+    Only the text enters a score, and all of it. Null and empty texts score 0, and repeated rows are each scored. A
+    text has to fit the memory of a task a few times over.
     """
     scored = docs.withColumn("score", _score(grammar or AbuseGrammar()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -41,14 +46,12 @@ def drop_toxic(docs: DataFrame, grammar: AbuseGrammar | None = None, threshold:
     return docs.where(_score(grammar or AbuseGrammar()) < threshold)
 
 
-def fit_grammar(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_patterns: int = 5_000
-) -> AbuseGrammar:
-    """Weigh the listed words, and learn further abusive words and stems, from `labels(doc_id, toxic)`.
+def fit_grammar(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> AbuseGrammar:
+    """Learn further abusive words and stems from `labels(doc_id, toxic)`, and then weigh all words and contexts.
 
-    The fit reads the documents of at most `max_examples` labels, picked by hash, and learns at most `max_patterns`.
-    These two bound all that is broadcast or collected. Equal texts count once, as toxic if any of their labels says
-    so. Null labels are ignored, and without labels the default grammar results.
+    The fit reads the documents of at most `max_examples` labels, picked by hash, which bounds all that is broadcast or
+    collected. Equal texts count once, as toxic if any of their labels says so. Null labels are ignored, and without
+    labels the default grammar results. Labels that convict the bare mention of a word teach just that.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
@@ -64,10 +67,10 @@ def fit_grammar(
         .groupBy("pattern")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(listed | ((rate >= _MIN_PRECISION) & (gain >= _MIN_GAIN)))
-        .orderBy(listed.desc(), gain.desc(), "pattern")
     )
-    counts = {row.pattern: (row.toxic, row.clean) for row in lexicon.take(max_patterns)}
-    return AbuseGrammar({pattern: _strength(*counts[pattern]) for pattern in counts.keys() - _overreaching(counts)})
+    counts = {row.pattern: (row.toxic, row.clean) for row in lexicon.collect()}
+    guess = AbuseGrammar({pattern: _strength(*counts[pattern]) for pattern in counts.keys() - _overreaching(counts)})
+    return fit_weights(guess, _parsed(examples, guess))
 
 
 def _score(grammar: AbuseGrammar) -> Column:
@@ -77,14 +80,31 @@ def _score(grammar: AbuseGrammar) -> Column:
     return F.arrow_udf(scores, "double")(whole_text())
 
 
+def _parsed(examples: DataFrame, grammar: AbuseGrammar) -> list[Example]:
+    """The grammar's paths through the examples. Equal clauses and examples with equal clauses are counted up first."""
+
+    def clauses(text: str) -> list[tuple]:
+        found = Counter(tuple(sorted((*key, n) for key, n in paths.items())) for paths in grammar.clause_readings(text))
+        return sorted((times, list(readings)) for readings, times in found.items())
+
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array([clauses(text.as_py()) for text in texts], _CLAUSES)
+
+    parsed = examples.select(F.arrow_udf(parse, from_arrow_type(_CLAUSES))("text").alias("clauses"), "toxic")
+    counted = parsed.groupBy("clauses").agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
+    return sorted(Example(*row) for row in counted.collect())
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
     """Keep one of near copies with the same label. Every rare word of a much-copied toxic text would look abusive."""
     sentences = F.filter(F.split("text", "[.!?\n]"), lambda sentence: F.length(sentence) >= _SENTENCE_CHARS)
-    sketch = F.slice(F.sort_array(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), 1, _SKETCH_SENTENCES)
-    sketched = settle(examples.select(F.xxhash64("text").alias("digest"), "toxic", F.explode(sketch).alias("sentence")))
-    firsts = sketched.groupBy("toxic", "sentence").agg(F.min("digest").alias("first"))
-    copies = settle(join_lookup(sketched, firsts, ["toxic", "sentence"]).where("digest != first"))
-    return examples.join(F.broadcast(copies.select("digest")), F.xxhash64("text") == F.col("digest"), "left_anti")
+    hashes = F.explode(F.array_distinct(F.transform(sentences, lambda sentence: F.xxhash64(sentence))))
+    used = settle(examples.withColumn("digest", F.xxhash64("text")).select("digest", "toxic", hashes.alias("sentence")))
+    firsts = used.groupBy("toxic", "sentence").agg(F.min("digest").alias("first"))
+    copied = F.avg((F.col("digest") != F.col("first")).cast("int")).alias("copied")
+    judged = join_lookup(used, firsts, ["toxic", "sentence"]).groupBy("digest").agg(copied)
+    copies = settle(judged.where(F.col("copied") >= _COPIED_SHARE).select("digest"))
+    return examples.join(F.broadcast(copies), F.xxhash64("text") == F.col("digest"), "left_anti")
 
 
 def _patterns_in(text: str) -> set[str]:

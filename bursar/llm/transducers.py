@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Hashable, Iterable
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 
 class Arc(NamedTuple):
+    """A move that writes `output`. Its `cues` name the factors that its `weight` is the product of."""
+
     output: str
     state: Hashable
     weight: float = 1.0
+    cues: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -41,13 +45,22 @@ class Transducer:
                     table[-1][symbol].append(arc._replace(state=numbers[arc.state]))
         return cls(table, [final(state) for state in states])
 
+    def weighted(self, factors: Mapping[str, float]) -> Transducer:
+        """The same transducer, with each arc weighing the product of its cues' `factors`."""
+
+        def reweighed(arcs: list[Arc]) -> list[Arc]:
+            return [arc._replace(weight=math.prod(factors[cue] for cue in arc.cues)) for arc in arcs]
+
+        return Transducer([{symbol: reweighed(arcs) for symbol, arcs in row.items()} for row in self.arcs], self.finals)
+
     def compose(self, then: Transducer) -> Transducer:
         """The single transducer that does what feeding this one's output to `then` does."""
 
         def step(state: tuple[int, int], symbol: str) -> Iterable[Arc]:
             for first in self.arcs[state[0]][symbol]:
                 for second in then.arcs[state[1]][first.output]:
-                    yield Arc(second.output, (first.state, second.state), first.weight * second.weight)
+                    both = first.weight * second.weight, first.cues + second.cues
+                    yield Arc(second.output, (first.state, second.state), *both)
 
         return self.build(self.arcs[0], (0, 0), step, lambda state: self.finals[state[0]] * then.finals[state[1]])
 
@@ -61,3 +74,17 @@ class Transducer:
                     following[arc.state] += weight * arc.weight * (strength if arc.output == marked else 1.0)
             reached = following
         return sum(weight * self.finals[state] for state, weight in reached.items())
+
+    def readings(self, tokens: Iterable[tuple[str, str | None]], marked: str) -> Counter[tuple[str, tuple[str, ...]]]:
+        """Count the accepting paths over `(symbol, name)` tokens by the name that they mark and the cues they pass."""
+        reached = Counter({(0, None, ()): 1})
+        for symbol, name in tokens:
+            following = Counter()
+            for (state, chosen, cues), count in reached.items():
+                for arc in self.arcs[state][symbol]:
+                    following[arc.state, name if arc.output == marked else chosen, cues + arc.cues] += count
+            reached = following
+        accepted = Counter()
+        for (state, chosen, cues), count in reached.items():
+            accepted[chosen, cues] += count * bool(self.finals[state])
+        return +accepted

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bursar.llm import abuse_grammar, queries
-from bursar.llm.abuse_grammar import ABUSE, ALPHABET, LISTED_STRENGTH, AbuseGrammar
+from bursar.llm.abuse_grammar import ABUSE, ALPHABET, CONTEXTS, LISTED_STRENGTH, AbuseGrammar
 from bursar.llm.corpus import read_table
 from bursar.llm.toxicity import THRESHOLD, drop_toxic, fit_grammar, score_toxicity
 from bursar.llm.transducers import Transducer
@@ -34,6 +34,9 @@ def grammar() -> AbuseGrammar:
         "stupid worthless moron",
         "Du bist ein Dummkopf",
         'She said "hello". You idiot.',
+        "I told you I will kill you",
+        'It is 5" long, you idiot, and 3" wide',
+        '"You idiot',
     ],
 )
 def test_aimed_abuse_is_toxic(grammar, text):
@@ -84,6 +87,68 @@ def test_the_composed_machine_equals_running_its_parts_in_turn():
         assert composed.total_weight([(symbol, 1.0) for symbol in symbols], ABUSE) == pytest.approx(expected)
 
 
+def test_a_score_equals_the_sum_over_every_abusive_word_in_its_context():
+    weights = {"intended": 1.3, "unintended": 0.4, "targeted": 2.1, "negated": 0.17, "reported": 0.29}
+    strengths = {"fool": 0.11, "kill": 0.07}
+
+    def evidence(words: list[str], at: int) -> float:
+        before = words[:at][::-1]
+        since_pause = before[: before.index(",")] if "," in before else before
+        holds = {
+            "intended": words[at] == "kill" and "will" in before[:4],
+            "unintended": words[at] == "kill" and "will" not in before[:4],
+            "targeted": "you" in before[:5] + words[at + 1 : at + 4],
+            "negated": "not" in since_pause[:3],
+            "reported": any(word == "said" and earlier != "i" for word, earlier in zip(before, [*before[1:], ""])),
+        }
+        return strengths.get(words[at], 0) * math.prod(weights[name] for name in weights if holds[name])
+
+    draw, grammar = random.Random(0), AbuseGrammar(strengths, weights)
+    vocabulary = "fool kill will you not said i , so so so".split()
+    for _ in range(1000):
+        clauses = [draw.choices(vocabulary, k=draw.randrange(14)) for _ in range(3)]
+        sums = sorted((sum(evidence(words, at) for at in range(len(words))) for words in clauses), reverse=True)
+        text = ". ".join(map(" ".join, clauses))
+        assert grammar.score(text) == pytest.approx(1 - math.exp(-(sums[0] + 0.65 * sums[1] + 0.65**2 * sums[2])))
+        paths = [path for clause in grammar.clause_readings(text) for path in clause.elements()]
+        by_readings = sum(strengths[name] * math.prod(map(weights.get, cues)) for name, cues in paths)
+        assert by_readings == pytest.approx(sum(sums))
+
+
+def test_the_fitted_grammar_tells_apart_sentences_that_differ_only_in_context(spark):
+    insults = {"You are a {}": 1, "What a {} you are": 1, "I said you are a {}": 1, "You are not a {}": 0}
+    insults |= {"The {} was funny": 0, "What a {} it was": 0, "She said you are a {}": 0, 'The note read "you {}"': 0}
+    threats = {"I will {} you": 1, "I will never {} you": 0, "That could {} you": 0, "We will {} the process": 0}
+    threats |= {"We are going to {} you": 1}
+    kinds = ((insults, ["clown", "fool", "loser", "trash"]), (threats, ["kill", "hurt"]))
+    sentences = [(form.format(word), forms[form]) for forms, words in kinds for form in forms for word in words]
+    # Training sees every form, and every word under both labels, but not a third of their combinations.
+    training = [sentence for number, sentence in enumerate(sentences) if number % 3] * 10
+    docs = frame(spark, numbered([f"{prose(n, 20)}. {prose(-n, 21)}. {text}." for n, (text, _) in enumerate(training)]))
+    fitted = fit_grammar(docs, spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(training)], LABELS))
+
+    def accuracy(grammar: AbuseGrammar, threshold: float) -> float:
+        return sum((grammar.score(text) >= threshold) == toxic for text, toxic in sentences) / len(sentences)
+
+    word_list = AbuseGrammar(fitted.strengths, dict.fromkeys(CONTEXTS, 1.0))
+    assert accuracy(fitted, THRESHOLD) == 1
+    assert max(accuracy(word_list, step / 100) for step in range(101)) < 0.7
+    assert fitted.contexts["targeted"] > CONTEXTS["targeted"] and fitted.contexts["negated"] < CONTEXTS["negated"]
+    assert fitted.score("Take out the trash.") < 0.3
+
+
+def test_a_shared_licence_line_makes_no_copies_and_the_lexicon_is_not_cut(spark):
+    def own_words(n: int) -> str:
+        words = [f"{n % 600:03d}{letter}" for letter in "abcdefghi"] if n < 3600 else []
+        return " ".join(random.Random(n).sample(words, len(words)))
+
+    licence = "This text may be copied under the usual terms"
+    texts = [f"{licence}. {'-' * 30}{n:x}g. {'-' * 30}{n:x}h {own_words(n)}" for n in range(20_000)]
+    docs = frame(spark, numbered(texts))
+    fitted = fit_grammar(docs, docs.select("doc_id", (F.col("doc_id") < 3600).alias("toxic")))
+    assert {word for n in range(600) for word in own_words(n).split()} <= fitted.strengths.keys()
+
+
 def test_labels_teach_a_stem_and_clear_a_listed_word(spark):
     endings = [f"grumblet{letter}" for letter in "abcdefghij" * 3] + ["trash"] * 267 + ["grumpy"] * 3
     texts = [f"{prose(n, 60)} {ending}" for n, ending in enumerate(endings)]
@@ -135,9 +200,6 @@ def recall_and_precision(spark, data_dir) -> tuple[float, float]:
 
 
 def test_most_held_out_documents_are_classified_correctly(recall_and_precision):
-    assert min(recall_and_precision) > 0.85
-
-
-@pytest.mark.xfail(reason="About one toxic label in twenty stands on a junk text that holds no abusive word.")
-def test_nearly_all_held_out_documents_are_classified_correctly(recall_and_precision):
-    assert min(recall_and_precision) > 0.95
+    """Some toxic labels stand on junk texts without any abusive word, which no grammar of clauses can find."""
+    recall, precision = recall_and_precision
+    assert recall >= 128 / 144 and precision > 0.99
