@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models: filtering, deduplication, scoring, search, mixing, packing.
 
-Every operator takes a DataFrame with an integer `doc_id` and a string `text`. Neither has to be unique or filled in.
+Documents are a DataFrame with an integer `doc_id` and a string `text`. Neither has to be unique or filled in.
 """
 
 import sys

@@ -26,7 +26,7 @@ class Signatures(NamedTuple):
 
     @classmethod
     def build(cls, owners: np.ndarray, keys: np.ndarray, documents: int) -> Signatures:
-        """Enter each 64-bit hash of `keys` for its owner. Documents of similar size should have neighbouring numbers."""
+        """Enter each 64-bit hash of `keys` for its owner. Documents should be numbered by size."""
         sizes = np.bincount(owners, minlength=-(-documents // STRIPE) * STRIPE)
         heights = _BITS_PER_KEY * np.maximum(sizes.reshape(-1, STRIPE).max(axis=1), 1)
         stripes, lanes = np.divmod(owners, STRIPE)

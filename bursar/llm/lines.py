@@ -67,9 +67,10 @@ def _reassembled(rows: DataFrame) -> DataFrame:
     text, lines, dropped = F.col("row.text"), F.col("lines"), F.col("dropped")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     shortened = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+    cleaned = F.when(text.isNull() | dropped.isNull(), text).otherwise(shortened)
     split = rows.withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
     rebuilt = split.select(
-        F.col("row").withField("text", F.when(text.isNull() | dropped.isNull(), text).otherwise(shortened)).alias("row"),
+        F.col("row").withField("text", cleaned).alias("row"),
         F.size(lines).cast("long").alias("n_lines"),
         F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -106,7 +106,8 @@ def test_exchanges_close_gaps_and_reruns_agree(spark):
 
 
 def pieces_of(spark, lengths: list[int]):
-    return spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = [(n, 0, length) for n, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "doc_id long, piece int, length long")
 
 
 def test_exchanges_go_on_while_they_gain_and_no_partition_keeps_growing(spark):

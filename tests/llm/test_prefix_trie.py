@@ -55,7 +55,7 @@ def branching_chats(seed):
         trunk = draw.choice(grown[-6:])
         more = [(draw.choice("ua"), "é𝄞x"[: draw.randrange(4)]) for _ in range(draw.randrange(7))]
         grown.append(trunk[: max(len(trunk) - draw.randrange(3), 0)] + more)
-    rows = [(37 * name % 41 - 5, 3 * turn, *said) for name, turns in enumerate(grown) for turn, said in enumerate(turns)]
+    rows = [(37 * n % 41 - 5, 3 * turn, *said) for n, turns in enumerate(grown) for turn, said in enumerate(turns)]
     rows += [(100, None, "u", "b"), (100, None, "u", "a"), (100, 0, None, None), (101, 5, "u", "a"), (101, 6, "u", "b")]
     rows += [(102, 0, "u", "long " * 60_000)] * 2 + [(103, 0, "u", "long " * 60_000), (2**62, 0, "", "")]
     rows += [(104, 0, "u", "a:b"), (105, 0, "u:a", "b"), (None, 0, "u", "a"), *[(None, 1, "a", "own")] * 7]

@@ -35,7 +35,8 @@ def brute_force(documents: list[Document], length: int) -> list[tuple]:
 
 def shared_words(documents: list[Document], length: int) -> Counter:
     words, holders = {row[:2]: (row[1] or "").encode().split() for row in documents}, defaultdict(set)
-    windows = [(row, at, b" ".join(w[at : at + length])) for row, w in words.items() for at in range(len(w) - length + 1)]
+    starts = ((row, at) for row in words for at in range(len(words[row]) - length + 1))
+    windows = [(row, at, b" ".join(words[row][at : at + length])) for row, at in starts]
     for row, _, window in windows:
         holders[window].add(row)
     covered = {(row, at + step) for row, at, window in windows if len(holders[window]) > 1 for step in range(length)}

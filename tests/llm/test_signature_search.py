@@ -58,8 +58,9 @@ def test_matches_equal_brute_force_by_broadcast_and_in_tiles(spark, top, k1, b,
     copied = prose(7, 30)
     texts = [*(prose(seed, 1 + seed % 90) for seed in range(400)), *[copied] * 40, "Snake_case ÉTÉ été a b 1.5"]
     documents = [*reversed(numbered(texts)), *odd_documents(), (None, copied, "a")]
-    queries = [*enumerate(texts[::25]), (50, copied.upper()), (51, None), (52, ""), (53, "unknown ?"), (54, "SNAKE été")]
-    queries += [(55, prose(1, 30_000)), (56, "w2"), (56, "w9 w2"), (None, "çödé"), (57, "a b"), (58, "a b")]
+    queries = [*enumerate(texts[::25]), (50, copied.upper()), (51, None), (52, ""), (53, "unknown ?")]
+    queries += [(54, "SNAKE été"), (55, prose(1, 30_000)), (56, "w2"), (56, "w9 w2")]
+    queries += [(None, "çödé"), (57, "a b"), (58, "a b")]
     index = SignatureIndex.build(frame(spark, documents), k1, b, block_bytes=20_000)
     found = index.search(asking(spark, queries), top, tile_bytes)
     assert ("CoGroups" in plan_of(found)) == (tile_bytes == 20_000)
