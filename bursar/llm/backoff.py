@@ -6,7 +6,8 @@ there. No model is ever held in one place, and none is pruned.
 
 A row for each n-gram would make the shuffles dozens of times the corpus. Rows are therefore cells: the different
 n-grams that one block of documents has in one partition, as compressed arrays. That also pre-aggregates them, so the
-most frequent n-gram costs one entry per block.
+most frequent n-gram costs one entry per block. A reference corpus that is used more than once is better counted into
+the plain, stored rows of `ngram_tables`.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bursar.llm.batches import Words, deflate, inflate, ranges, regroup, run_edges, split_words
-from bursar.llm.corpus import doc_id, settle, shuffle_width, whole_text
+from bursar.llm.corpus import doc_id, settle, shuffle_width, whole_text, with_total_before
+from bursar.plans.small import broadcast_if_small, pin
 
 UNSEEN_COUNT = 0.5
 
@@ -64,16 +66,16 @@ def score_documents(
 
     Returns `doc_id`, `n_words`, `n_unseen`, `n_backoffs`, the summed `log10_score`, and a `perplexity` per word. Null
     and empty texts have a score of 0 and no perplexity. Repeated rows are each scored and count for one another.
-    Other columns are ignored.
+    Other columns are ignored. A task needs some twenty times a block of memory, or the longest text if that is more.
     """
     if order < 1 or not 0 < alpha <= 1:
         raise ValueError("order must be at least 1, and alpha above 0 and at most 1")
     blocks = _blocks(docs, layout).withColumns({"scored": F.lit(True), "counted": F.lit(corpus is None)})
     if corpus is not None:
         blocks = blocks.union(_blocks(corpus, layout).withColumns({"scored": F.lit(False), "counted": F.lit(True)}))
-    blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()))
-    totals = blocks.agg(F.sum("words"), F.sum(F.when(F.col("counted"), F.col("words")))).first()
-    all_words, corpus_words = (total or 0 for total in totals)
+    blocks = _numbered(blocks)
+    totals = blocks.agg(F.count("*"), F.sum("words"), F.sum(F.when(F.col("counted"), F.col("words")))).first()
+    count, all_words, corpus_words = (total or 0 for total in totals)
     bits = math.ceil(math.log2(max(all_words / layout.partition_grams, 2 * shuffle_width(docs.sparkSession))))
 
     def joined(n: int) -> DataFrame:
@@ -83,15 +85,29 @@ def score_documents(
 
     leave_own_out = corpus is None
     answers = reduce(DataFrame.union, map(joined, range(order, 0, -1)))
-    scores = (
-        blocks.where("scored")
-        .groupBy("block")
-        .cogroup(answers.groupBy("sender"))
-        .applyInArrow(lambda block, found: _score(block, found, order, alpha, corpus_words, leave_own_out), _SCORES)
+    own, theirs = _one_per_task(blocks.where("scored"), "block", count), _one_per_task(answers, "sender", count)
+    scores = own.cogroup(theirs).applyInArrow(
+        lambda block, found: _score(block, found, order, alpha, corpus_words, leave_own_out), _SCORES
     )
+    return with_perplexity(scores)
+
+
+def with_perplexity(scores: DataFrame) -> DataFrame:
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Store the blocks and give each a `block` number, without gaps from 0."""
+    stored = settle(blocks.withColumn("ticket", F.monotonically_increasing_id()))
+    numbers = pin(with_total_before(pin(stored.select("ticket")), ["ticket"], F.lit(1), "block"))
+    return stored.join(broadcast_if_small(numbers), "ticket").drop("ticket")
+
+
+def _one_per_task(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a `number` from 0. Hashing such few and large groups would pile some of them up in one task."""
+    return rows.withColumn("task", F.col(number).cast("int")).repartitionById(max(groups, 1), "task").groupBy("task")
+
+
 def _blocks(docs: DataFrame, layout: Layout) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, layout.block_bytes):
@@ -108,7 +124,7 @@ def _words_of(blocks: pa.Table | pa.RecordBatch, row: int) -> Words:
     return Words(*(inflate(blocks[name][row].as_py(), kind) for name, kind in zip(Words._fields, kinds)))
 
 
-def _ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions at which an n-gram ends, and its hash."""
     ends = ranges(np.cumsum(words.lengths) - words.lengths + n - 1, np.maximum(words.lengths - n + 1, 0))
     hashes = np.zeros(len(ends), np.uint64)
@@ -123,7 +139,7 @@ def _explode(blocks: DataFrame, n: int, bits: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (block, counted) in enumerate(zip(batch["block"].to_pylist(), batch["counted"].to_pylist())):
-                grams, counts = np.unique(_ngrams(_words_of(batch, row), n)[1], return_counts=True)
+                grams, counts = np.unique(ngrams(_words_of(batch, row), n)[1], return_counts=True)
                 yield from _cells(block, grams, counts * counted, bits).to_batches()
 
     return blocks.drop("doc_ids").mapInArrow(explode, from_arrow_schema(_CELLS))
@@ -161,7 +177,8 @@ def _counts_in(cells: pa.Table) -> np.ndarray:
 def _join_counts(cells: DataFrame, bits: int, final_bits: int, layout: Layout) -> DataFrame:
     """Answer cells that are partitioned by `bits` from a count table that is partitioned by `final_bits`."""
     if bits == final_bits:
-        return cells.groupBy("partition").applyInArrow(lambda held: _CountTable(held).answers(), _ANSWERS)
+        partitions = _one_per_task(cells, "partition", 1 << bits)
+        return partitions.applyInArrow(lambda held: _CountTable(held).answers(), _ANSWERS)
     next_bits, spread = min(final_bits, bits + layout.fan_out_bits), 1 << (final_bits - bits)
 
     def forward(held: pa.Table) -> pa.Table:
@@ -179,7 +196,7 @@ def _join_counts(cells: DataFrame, bits: int, final_bits: int, layout: Layout) -
 
 def _counts_by_position(words: Words, n: int, answers: pa.Table, leave_own_out: bool) -> np.ndarray:
     """The count of the n-gram that ends at each word, and 0 where there is none."""
-    ends, hashes = _ngrams(words, n)
+    ends, hashes = ngrams(words, n)
     rows = np.unique(hashes, return_inverse=True)[1]
     counts = np.zeros(len(words.codes), np.int64)
     counts[ends] = _counts_in(answers.filter(pc.equal(answers["order"], n)).sort_by("partition"))[rows]

@@ -4,9 +4,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bursar.llm.backoff import Layout, score_documents
-from tests.llm.corpora import Document, frame, numbered, odd_documents, prose, words_of
+from bursar.llm.ngram_tables import NgramTables
+from tests.llm.corpora import Document, frame, numbered, odd_documents, plan_of, prose, words_of
 
 
 def ngrams(text: str | None, order: int) -> Counter:
@@ -59,6 +61,29 @@ def test_many_blocks_and_two_relays_change_no_score(spark):
     assert scores_of(scored) == Counter(brute_force(documents, corpus, 2))
 
 
+def test_every_block_is_scored_in_a_task_of_its_own(spark):
+    scored = score_documents(frame(spark, numbered([prose(n, 80) for n in range(12)])), order=1, layout=Layout(1))
+    assert sorted(row[0] for row in scored.select(F.spark_partition_id()).collect()) == list(range(12))
+
+
+def test_stored_count_tables_are_joined_to_another_corpus(spark, output):
+    corpus = numbered([prose(n, 80, vocabulary=200) for n in range(50, 120)]) + odd_documents()[:4] * 2
+    documents = numbered([prose(n, n, vocabulary=200) for n in range(60)]) + odd_documents()
+    NgramTables.count(frame(spark, corpus), 4).write(output)
+    tables, counts = NgramTables.read(spark, output), sum((ngrams(text, 4) for _, text, _ in corpus), Counter())
+    stored = tables.rows.where("order > 0 AND count > 0").select("order", "count").collect()
+    assert Counter(map(tuple, stored)) == Counter((len(gram), count) for gram, count in counts.items())
+    scored = tables.score(frame(spark, documents))
+    assert "Join" in plan_of(scored)
+    assert scores_of(scored) == Counter(brute_force(documents, corpus, 4))
+
+
+def test_the_tables_of_an_empty_corpus_know_nothing(spark):
+    tables, documents = NgramTables.count(frame(spark, []), 2), numbered([None, "two words"])
+    assert scores_of(tables.score(frame(spark, documents))) == Counter(brute_force(documents, [], 2))
+    assert tables.score(frame(spark, [])).collect() == []
+
+
 def test_empty_tables(spark):
     assert score_documents(frame(spark, [])).collect() == []
     rows = sorted(score_documents(frame(spark, numbered([None, "word"])), frame(spark, []), order=1).collect())
