@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyarrow import feather
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,9 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bursar.llm.batches import deflate, inflate, ranges, regroup, run_edges
 from bursar.llm.corpus import doc_id, settle, whole_text, with_total_before
 from bursar.llm.wand import POSTINGS_TYPES, Postings, Shard, invert
-from bursar.session import scratch_folder
 
 _SHARDS = ", ".join(["doc_ids array<long>, words long", *(f"{name} binary" for name in Postings._fields)])
+_QUERY_BLOCKS = "block int, queries binary"
 _HITS = pa.schema({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
 _SHARDS_PER_TASK = 8
 _BATCH_BYTES = 4 << 20
@@ -43,7 +45,8 @@ class Index:
     def build(cls, docs: DataFrame, shard_bytes: int = 32 << 20) -> Index:
         """Index every row, also a repeated one, by the words of `split_words`. Other columns are ignored.
 
-        Null and empty texts count as documents of length 0 and are never found.
+        Null and empty texts count as documents of length 0 and are never found. A task needs some ten times
+        `shard_bytes` of memory, or ten times the longest text if that is more.
         """
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,24 +71,19 @@ class Index:
         rounded to six decimals, and ties go to the lower `doc_id`, with null last. Only documents that share a word
         with the query are returned. Rows with the same `query_id`, or with none, form one query.
 
-        Queries go to the shards in blocks. A block is broadcast, and exceeds `block_terms` terms of 16 bytes by less
-        than one query. The work is in proportion to queries times documents.
+        Queries are kept in blocks that exceed `block_terms` terms by less than one query. One stage has a task for each
+        block and each few shards, which reads both from the shared folder, so neither is shuffled or passes through
+        the driver. The work is in proportion to queries times documents, less the shards that a query passes over.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        spark = self.shards.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(self.shards.count() / _SHARDS_PER_TASK))
-        weighted = settle(with_total_before(self._weigh(queries), ["query_id"], F.size("terms"), "before"))
+        cores = self.shards.sparkSession.sparkContext.defaultParallelism
+        groups = self.shards.coalesce(max(cores, math.ceil(self.shards.count() / _SHARDS_PER_TASK)))
+        visits = groups.join(_in_blocks(self._weigh(queries), block_terms).hint("shuffle_replicate_nl"))
+        hits = visits.mapInArrow(partial(_search_shards, k, self.mean_length, k1, b), from_arrow_schema(_HITS))
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-        results = scratch_folder(spark)
-        for first in range(0, (weighted.agg(F.max("before")).first()[0] or 0) + 1, block_terms):
-            block = weighted.where(F.col("before").between(first, first + block_terms - 1)).toArrow()
-            shipped = spark.sparkContext.broadcast(block)
-            hits = _search_shards(self.shards.coalesce(tasks), shipped, k, self.mean_length, k1, b)
-            ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
-            ranked.where(F.col("rank") <= k).write.mode("append").parquet(results)
-            shipped.destroy()
-        return spark.read.parquet(results)
+        ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
+        return ranked.where(F.col("rank") <= k)
 
     def _weigh(self, queries: DataFrame) -> DataFrame:
         """Each query's `terms` that occur in the corpus, with their weights."""
@@ -112,16 +110,35 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"query_id": batch["query_id"].take(found.docs), "term": found.terms.repeat(found.sizes)})
 
 
-def _search_shards(shards: DataFrame, block: Broadcast, k: int, mean_length: float, k1: float, b: float) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = _Leaders(block.value, k, mean_length, k1, b)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                arrays = (inflate(batch[name][row].as_py(), kind) for name, kind in POSTINGS_TYPES._asdict().items())
-                leaders.visit(Postings(*arrays), batch["doc_ids"][row].values)
+def _in_blocks(weighted: DataFrame, block_terms: int) -> DataFrame:
+    """One row and one partition for each `block`, with its `queries` as a compressed Arrow table."""
+
+    def packed(queries: pa.Table) -> pa.Table:
+        stream = pa.BufferOutputStream()
+        feather.write_feather(queries, stream, compression="zstd")
+        return pa.table({"block": queries["block"][:1], "queries": [stream.getvalue().to_pybytes()]})
+
+    placed = with_total_before(weighted, ["query_id"], F.size("terms"), "before")
+    numbered = placed.select("query_id", "terms", F.floor(F.col("before") / block_terms).cast("int").alias("block"))
+    blocks = (weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // block_terms + 1
+    return settle(numbered.repartitionById(blocks, "block").groupBy("block").applyInArrow(packed, _QUERY_BLOCKS))
+
+
+def _search_shards(
+    k: int, mean_length: float, k1: float, b: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    visits = (visit for batch in batches for visit in batch.to_struct_array())
+    for _, shards in groupby(visits, itemgetter("block")):
+        leaders = None
+        for shard in shards:
+            leaders = leaders or _Leaders(_unpacked(shard["queries"]), k, mean_length, k1, b)
+            arrays = (inflate(shard[name].as_py(), kind) for name, kind in POSTINGS_TYPES._asdict().items())
+            leaders.visit(Postings(*arrays), shard["doc_ids"].values)
         yield from leaders.hits().to_batches()
 
-    return shards.mapInArrow(search, from_arrow_schema(_HITS))
+
+def _unpacked(queries: pa.BinaryScalar) -> pa.Table:
+    return feather.read_table(pa.BufferReader(queries.as_buffer()), use_threads=False)
 
 
 class _Leaders:

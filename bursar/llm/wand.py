@@ -1,19 +1,20 @@
 """One shard of an inverted index, searched with block-max WAND (Ding and Suel, SIGIR 2011).
 
 The classic algorithm moves one cursor at a time, which is too slow in Python. This one applies the same two tests,
-first on the lists' maxima and then on their blocks' maxima, to whole arrays of queries and documents.
+first on the lists' maxima and then on their blocks' maxima, to whole arrays of queries and documents. A query that
+fails the first test passes over the shard without a bound for any of its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import compress, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from bursar.llm.batches import ranges, regroup, run_edges, split_words
+from bursar.llm.batches import regroup, run_edges, split_words
 
 SCORE_DECIMALS = 6
 # The maxima of hundreds of query terms add up, so only very small blocks give bounds that prune.
@@ -76,6 +77,9 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+_NO_HITS = Hits(np.empty(0, np.intp), np.empty(0))
+
+
 class Shard:
     """Posting lists that hold each document's share of a BM25 score, under the statistics of the whole corpus.
 
@@ -91,7 +95,8 @@ class Shard:
         ceilings = weights * (k1 + 1)
         impacts = _saturation(frequencies, self.damping.take(docs))
         impacts *= np.repeat(ceilings, sizes)
-        self.width, self.evaluated = len(postings.lengths), 0
+        self.width, self.bounded, self.evaluated = len(postings.lengths), 0, 0
+        self.maxima = np.append(np.maximum.reduceat(impacts, edges[:-1]), 0)
         blocks = -(-self.width // BLOCK_DOCS)
 
         # Long lists are numbered weakest first, which is the order in which a query leaves them behind.
@@ -121,10 +126,15 @@ class Shard:
         A query is given by the numbers of its lists, as `Postings.lists_of` returns them.
         """
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = slice(first, first + _QUERIES_AT_ONCE)
-            short, long = self._split(queries[batch])
-            bounds = self._block_bounds(long, thresholds[batch])
-            yield from map(self._search, short, long, bounds, thresholds[batch], repeat(k))
+            asked, least = queries[first : first + _QUERIES_AT_ONCE], thresholds[first : first + _QUERIES_AT_ONCE]
+            in_reach = [self.maxima.take(lists).sum() for lists in asked] > np.maximum(least - _SLACK, 0)
+            found = self._search_all(list(compress(asked, in_reach)), k, least[in_reach])
+            yield from (next(found) if reached else _NO_HITS for reached in in_reach)
+
+    def _search_all(self, queries: Sequence[np.ndarray], k: int, thresholds: np.ndarray) -> Iterator[Hits]:
+        self.bounded += len(queries) * self.width
+        short, long = self._split(queries)
+        yield from map(self._search, short, long, self._block_bounds(long, thresholds), thresholds, repeat(k))
 
     def _split(self, queries: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Each query's short lists, and the rows of its long ones."""
@@ -166,7 +176,7 @@ class Shard:
 
         (pivots,) = (bounds > max(threshold - _SLACK, 0)).nonzero()
         if not len(pivots):
-            return Hits(pivots, np.empty(0))
+            return _NO_HITS
         if len(pivots) > _MANY_PIVOTS_PER_HIT * k:
             best = pivots[bounds[pivots].argpartition(-k)[-k:]]
             threshold = max(threshold, evaluate(best).min())

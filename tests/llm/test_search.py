@@ -73,6 +73,29 @@ def test_most_matching_documents_are_never_scored_in_full():
     assert shard.evaluated < 600
 
 
+def test_a_shard_that_cannot_reach_the_threshold_gets_no_bounds():
+    texts = [prose(n, 50) for n in range(500)]
+    query, shards, threshold = invert(pa.record_batch({"text": ["w1 w2 rare"]})).terms, [], np.zeros(1)
+    for extra in (["w1 w2 rare"] * 3, []):
+        postings = invert(pa.record_batch({"text": texts + extra}))
+        shards.append(Shard(postings, np.log1p(500 / postings.sizes), 50, 1.2, 0.75))
+        [hits] = shards[-1].top([postings.lists_of(query)], 3, threshold)
+        assert len(hits.docs) == len(extra)
+        threshold = hits.scores[:1]
+    assert [shard.bounded for shard in shards] == [503, 0]
+
+
+def test_more_query_blocks_start_no_more_jobs(spark):
+    docs, context = frame(spark, numbered([prose(n, 30) for n in range(40)])), spark.sparkContext
+    index, jobs = Index.build(docs), []
+    for block_terms in (1 << 20, 100):
+        context.setLocalProperty("spark.jobGroup.id", f"blocks of {block_terms}")
+        index.search(docs.withColumnRenamed("doc_id", "query_id"), block_terms=block_terms).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"blocks of {block_terms}")))
+    assert jobs[1] <= jobs[0] + 2
+
+
 def test_a_document_is_not_found_for_a_word_of_its_block(spark):
     documents = numbered(["common"] * 40 + ["other"] * 40)
     found = Index.build(frame(spark, documents).coalesce(1)).search(spark.createDataFrame([(1, "common")], QUERIES), 60)
