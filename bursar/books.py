@@ -17,7 +17,7 @@ from bursar.operators.snapshots import Close, Closes, snapshot_times
 from bursar.plans.small import calendar_rows, pin
 from bursar.sources.file_index import FileIndex
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
-from bursar.sources.tables import Source, Tables
+from bursar.sources.tables import Tables
 
 _SOURCES = (
     "positions",
@@ -147,7 +147,8 @@ class Books:
     @cached_property
     def compared_epochs(self) -> set[int]:
         """The epochs at either end of any request."""
-        return {epoch for ends in calendar_rows(self.requests.select("epoch_t", "epoch_t_1")) for epoch in ends} - {None}
+        pairs = calendar_rows(self.requests.select("epoch_t", "epoch_t_1"))
+        return {epoch for pair in pairs for epoch in pair} - {None}
 
     @cached_property
     def compared_positions(self) -> DataFrame:

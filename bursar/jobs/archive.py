@@ -1,4 +1,4 @@
-"""An archive of the snapshots, the ledger and the quotes, from which an epoch, a close or a period is read on its own."""
+"""An archive of snapshots, movements and quotes, from which an epoch, a close or a period is read on its own."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from bursar.operators.income import executed_quotes_in_window, funding_fees_in_w
 from bursar.plans.small import calendar_rows
 from bursar.session import together
 from bursar.sources.file_index import ORIGIN, FileIndex, with_origin
-from bursar.sources.schemas import DATE_COLUMNS
+from bursar.sources.schemas import DATE_COLUMNS, Schema
 from bursar.sources.stored import PartitionedTable
 from bursar.sources.tables import Source, Tables
 
@@ -26,7 +26,7 @@ UNDATED = "undated"
 
 
 class _Layout(NamedTuple):
-    """The column that a table is sliced by, the one with a row's `time`, and the `amount` that a fetch is checked by."""
+    """The column that a table is sliced by, that of a row's `time`, and the `amount` that a fetch is checked by."""
 
     sliced_by: str
     time: str
@@ -47,8 +47,8 @@ _LAYOUTS = {
 
 
 class _Slices(PartitionedTable):
-    def as_source(self) -> Source:
-        return Source(self._folder / "data", parts=[self._folder / name for name in self._state().folders])
+    def as_source(self, extra: Schema) -> Source:
+        return Source(self._folder / "data", extra=extra, parts=[self._folder / name for name in self._state().folders])
 
 
 class Archive:
@@ -75,9 +75,8 @@ class Archive:
         """New books that take the three tables and the times of the snapshots from here, and the rest from `others`."""
         if absent := [name for name, table in self._tables.items() if not table.exists()]:
             raise FileNotFoundError(f"{self._location} has no archive of {', '.join(absent)}")
-        tables = others.tables
-        sources = {name: replace(kept.as_source(), extra=tables.source(name).extra) for name, kept in self._tables.items()}
-        index = f"{self._location}/snapshot_index"
+        tables, index = others.tables, f"{self._location}/snapshot_index"
+        sources = {name: kept.as_source(tables.source(name).extra) for name, kept in self._tables.items()}
         return Books(replace(tables, sources={**tables.sources, **sources}), others.desk, index)
 
     def _load_table(self, tables: Tables, name: str, keep_purged: bool) -> None:
@@ -85,7 +84,8 @@ class Archive:
 
         def summarize(part: Source) -> DataFrame:
             rows = tables.read(name, part, as_delivered=True)
-            return with_origin(rows).groupBy(*ORIGIN, layout.slice_name()).agg(rows_digest(*rows.columns).alias("digest"))
+            digest = rows_digest(*rows.columns).alias("digest")
+            return with_origin(rows).groupBy(*ORIGIN, layout.slice_name()).agg(digest)
 
         by_file = FileIndex(self._spark, f"{self._location}/{name}_files", summarize).refresh(source)
         digests = dict(calendar_rows(by_file.groupBy("slice_name").agg(F.sum("digest").cast("string"))))
@@ -124,7 +124,8 @@ def slice_report(books: Books, fetched: dict[str, DataFrame]) -> DataFrame:
         held = books.tables.read(name).groupBy(layout.slice_name()).agg(
             F.count("*").alias("row_count"), F.min(layout.time).alias("first_at"), F.max(layout.time).alias("last_at")
         )
-        taken = fetched[name].groupBy(layout.slice_name()).agg(F.count("*").alias("n"), F.sum(layout.amount).alias("sum"))
+        totals = F.count("*").alias("n"), F.sum(layout.amount).alias("sum")
+        taken = fetched[name].groupBy(layout.slice_name()).agg(*totals)
         return held.join(taken, "slice_name", "left").select(
             F.lit(name).alias("source"),
             *held.columns,

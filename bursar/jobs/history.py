@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import date
 
@@ -53,10 +53,6 @@ class StoredHistory:
         """The known dates, oldest first, also those without any value."""
         return self._state().dates()
 
-    def revision(self) -> int:
-        """The number of updates that have changed cells."""
-        return self._state().revision
-
     def cells(self) -> DataFrame:
         """Every cell that holds a gap."""
         return self.traced_cells().select(*_CELL)
@@ -96,10 +92,24 @@ class StoredHistory:
 
     def export(self, output: str) -> None:
         """Write the wide form to `<output>/history_csv`, unless that already holds this revision."""
-        folder, stamp = Folder(self.books.spark, f"{output}/history_csv"), f"_revision_{self.revision()}"
-        if not folder.exists(stamp):
-            write_csv(self.wide(), output, "history_csv")
-            folder.publish_text(stamp, "")
+        self._write_once(f"{output}/history_csv", lambda: write_csv(self.wide(), output, "history_csv"))
+
+    def list_restated(self, output: str) -> str | None:
+        """Write the `restated` cells of the newest revision, and return where. None means that no list was due."""
+        state = self._state()
+        if not state.rewritten:
+            return None
+        name = f"restated_cells/revision={state.revision}"
+        was_due = self._write_once(f"{output}/{name}", lambda: write_report(self.restated(), output, name))
+        return f"{output}/{name}" if was_due else None
+
+    def _write_once(self, location: str, write: Callable[[], object]) -> bool:
+        """Call `write` unless the folder at `location` is marked as complete for this revision. Says whether it did."""
+        folder, mark = Folder(self.books.spark, location), f"_history_{self._state().mark}"
+        if is_due := not folder.exists(mark):
+            write()
+            folder.publish_text(mark, "")
+        return is_due
 
     def _update(self, asked: Iterable[Request], doubted: Iterable[Request] = ()) -> None:
         old = self._state()
@@ -118,9 +128,7 @@ class StoredHistory:
             flipped = entries.where(present("history_date") & (F.col("current") != F.col("was_current")))
             rewritten |= {str(day) for (day,) in calendar_rows(flipped.select("history_date").distinct())}
             entries = entries.where(F.isnull("history_date") | _is_on(rewritten))
-        revision = old.revision + bool(rewritten or not old.commits)
-        new = replace(new, commits=old.commits + 1, revision=revision, rewritten=sorted(rewritten))
-        cleared = [None, *rewritten]
+        new, cleared = new.after_rewriting(rewritten), [None, *rewritten]
         self.table.replace_partitions(entries.drop("was_current"), "history_date", cleared, new.commits, **new.notes())
 
     def _settled(self, old: State, new: State, work: Work, snapshots: RequestedSnapshots) -> DataFrame:
@@ -180,17 +188,12 @@ def restate_history(books: Books, output: str, history: str | None = None) -> Da
     Each revision's list is kept as `<output>/restated_cells/revision=N`. A pass that finds nothing new writes nothing
     and returns no rows. The history lives at `history`, by default `<output>/history`.
     """
-    stored, lists = StoredHistory(books, history or f"{output}/history"), Folder(books.spark, f"{output}/restated_cells")
-
-    def write_unlisted() -> DataFrame | None:
-        name = f"revision={stored.revision()}"
-        is_due = stored.revision() and not lists.exists(f"{name}/_SUCCESS")
-        return write_report(stored.restated(), lists.location, name) if is_due else None
-
+    stored = StoredHistory(books, history or f"{output}/history")
     # An earlier pass may have stopped between storing its cells and listing them.
-    owed = write_unlisted()
+    owed = stored.list_restated(output)
     stored.update()
-    return next(rows for rows in (write_unlisted(), owed, stored.restated().limit(0)) if rows is not None)
+    listed = stored.list_restated(output) or owed
+    return books.spark.read.parquet(listed) if listed else stored.restated().limit(0)
 
 
 def import_history(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:

@@ -8,9 +8,10 @@ few entries per run, whatever the volume of data.
 from __future__ import annotations
 
 import bisect
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from itertools import takewhile
 from typing import NamedTuple
@@ -78,7 +79,8 @@ class State:
         imported: The dates of the wide history that it started from.
         commits: How many updates have been stored.
         revision: How many of those changed cells.
-        rewritten: The dates that the last one rewrote.
+        mark: A random name for this revision, by which an export is known to be of it and of no other history.
+        rewritten: The dates that the last update rewrote.
     """
 
     imported: Sequence[str]
@@ -87,6 +89,7 @@ class State:
     admit_new_assets: bool = False
     commits: int = 0
     revision: int = 0
+    mark: str = ""
     rewritten: Sequence[str] = ()
 
     @classmethod
@@ -98,6 +101,13 @@ class State:
     def notes(self) -> dict:
         return asdict(self)
 
+    def after_rewriting(self, dates: Collection[str]) -> State:
+        """This state as it is committed with the cells of those `dates`."""
+        committed = replace(self, commits=self.commits + 1, rewritten=sorted(dates))
+        if self.commits and not dates:
+            return committed
+        return replace(committed, revision=self.revision + 1, mark=uuid.uuid4().hex)
+
     def dates(self) -> list[date]:
         """The known dates, oldest first."""
         return sorted(map(date.fromisoformat, {*self.imported, *(offer.day for offer in self.offers().values())}))
@@ -123,8 +133,8 @@ class State:
         opened = set(self.imported)
         for turn, (snapshot, run_id, _) in enumerate(self._effective()):
             day = self.versions[snapshot].day
-            admits = turn if day not in opened or self.admit_new_assets else None
-            offers[snapshot] = Offer(day, turn, run_id, offers[snapshot].admitting_turn if snapshot in offers else admits)
+            first = Offer(day, turn, run_id, turn if day not in opened or self.admit_new_assets else None)
+            offers[snapshot] = offers.get(snapshot, first)._replace(turn=turn, run_id=run_id)
             opened.add(day)
         return offers
 
@@ -132,7 +142,7 @@ class State:
         """What turns the cells stored under `old` into those of this state."""
         was, now = old._writers(), self._writers()
         touched = {day for day in was.keys() | now.keys() if was[day] != now[day]}
-        stale = {name for name in self.versions if name not in old.versions or old._content(name) != self._content(name)}
+        stale = {name for name in self.versions if old._content(name) != self._content(name)}
         alike = sum(1 for _ in takewhile(lambda turns: turns[0] == turns[1], zip(old._turns(), self._turns())))
         later = {offer.day for state in (old, self) for offer in state.offers().values() if offer.turn >= alike}
         return Work(stale, touched, touched | later)
@@ -140,8 +150,8 @@ class State:
     def _effective(self) -> list[Request]:
         return [request for request in self.requests if self.versions[request.snapshot].day]
 
-    def _content(self, snapshot: str) -> Version:
-        return self.versions[snapshot]._replace(files=None)
+    def _content(self, snapshot: str) -> Version | None:
+        return self.versions[snapshot]._replace(files=None) if snapshot in self.versions else None
 
     def _writers(self) -> dict[str, list[tuple]]:
         """Per date, all that its cells depend on apart from which assets are known."""

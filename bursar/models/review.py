@@ -65,12 +65,13 @@ class Habits:
         def movements(chosen: Column) -> Column:
             return F.sum(F.when(chosen, F.col("n")).otherwise(0))
 
+        by_sign = movements(F.col("credit")).alias("credits")
         by_hour = F.array(*(movements(F.col("hour") == hour) for hour in range(24))).alias("by_hour")
         extremes = F.min("least").alias("least"), F.max("most").alias("most")
         held = kinds.select(*_HOLDING, "n").union(positions.select(*_HOLDING, F.lit(0)).dropna())
         tables = (
             kinds.groupBy(*_TRADED).agg(F.sum("n").alias("alike"), *extremes),
-            kinds.groupBy(*_CONDUCT).agg(F.sum("n").alias("peers"), movements(F.col("credit")).alias("credits"), by_hour),
+            kinds.groupBy(*_CONDUCT).agg(F.sum("n").alias("peers"), by_sign, by_hour),
             held.groupBy(*_HOLDING).agg(F.sum("n").alias("moved")),
             kinds.groupBy("account").agg(F.sum("n").alias("activity")),
         )

@@ -8,7 +8,6 @@ Only the cases that are left go on to three, in growing waves, and each stops at
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -129,7 +128,7 @@ class _Search:
         return reduce(DataFrame.unionByName, found)
 
     def _two_of_three(self, waiting: DataFrame, wave: range) -> DataFrame:
-        """The sums of a largest term whose turn is in the `wave`, and of a middle one that leaves the third in reach."""
+        """Each largest term whose turn is in the `wave`, plus every middle one that leaves a third in reach."""
         turn = F.pmod(F.xxhash64("record"), F.col("leads"))
         leading = self._largest_of(3).join(waiting, _CASE).where((turn >= wave.start) & (turn < wave.stop))
         work = waiting.withColumn("pairs", F.col("size") * F.least("leads", F.lit(len(wave))))

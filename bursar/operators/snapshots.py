@@ -27,7 +27,8 @@ class Closes:
     """The close of every day, found in the `snapshot_times` without reading any snapshot."""
 
     def __init__(self, times: DataFrame, desk: Desk = DEFAULT_DESK):
-        instants = times.dropna(subset="last_at").groupBy("last_at").agg(F.sort_array(F.collect_set("epoch")).alias("at"))
+        epochs = F.sort_array(F.collect_set("epoch")).alias("at")
+        instants = times.dropna(subset="last_at").groupBy("last_at").agg(epochs)
         first_day = day_of(close_at_or_after(F.col("last_at"), desk.close_hour)).alias("first_day")
         self._days = sorted(calendar_rows(instants.groupBy(first_day).agg(F.max("last_at"), F.max_by("at", "last_at"))))
 

@@ -21,7 +21,9 @@ FOOTERS_AT_ONCE = 32
 _FOOTERS_PER_TASK = 256
 
 
-def incomplete_file(spark: SparkSession, files: Sequence[str], columns: Collection[str]) -> tuple[str, list[str]] | None:
+def incomplete_file(
+    spark: SparkSession, files: Sequence[str], columns: Collection[str]
+) -> tuple[str, list[str]] | None:
     """One of the Parquet `files`, given as URIs, that lacks some of the `columns`, with their names, if any does.
 
     A column that a partition folder in the file's path stands for is not looked for in the file.

@@ -50,7 +50,8 @@ class FileIndex:
         # Spark's driver holds the names of all files of a scan anyway.
         if files := unread.select("file").toArrow()["file"].to_pylist():
             kept = entries.join(listed, ORIGIN, "left_semi") if is_whole else entries.join(unread, "file", "left_anti")
-            entries = self._table.replace(kept.unionByName(self._entries(unread, source.only_files(self._spark, files))))
+            added = self._entries(unread, source.only_files(self._spark, files))
+            entries = self._table.replace(kept.unionByName(added))
         return entries.join(listed, ORIGIN, "left_semi").where("has_rows").drop("has_rows")
 
     def _entries(self, listed: DataFrame, source: Source) -> DataFrame:

@@ -31,7 +31,7 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The relative names of the entries that match the glob `pattern`."""
         depth, found = pattern.count("/") + 1, self._system.globStatus(self._path(pattern))
-        paths = _as_texts(self._spark, self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)) if found else []
+        paths = _as_texts(self._spark, self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def partitions(self, column: str) -> list[str]:

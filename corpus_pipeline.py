@@ -31,7 +31,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret, and bring the `n_chars` of those texts up to date if there is one. No document is dropped."""
+    """Redact every secret, and bring any `n_chars` of those texts up to date. No document is dropped."""
     redacted = redact_secrets(docs, Scanner(common_identifiers(docs)))
     if "n_chars" not in docs.columns:
         return redacted

@@ -139,7 +139,8 @@ class _Dice(random.Random):
 
     def break_case(self) -> dict:
         period = {end: self.maybe(self.moment()) for end in ("period_start", "period_end")}
-        return {"asset": self.asset(), **period, "break_native": self.choice((self.amount(-5, 5), self.amount(-400, 400)))}
+        asset, amounts = self.asset(), (self.amount(-5, 5), self.amount(-400, 400))
+        return {"asset": asset, **period, "break_native": self.choice(amounts)}
 
     def quote(self) -> dict:
         accepted = self.moment()

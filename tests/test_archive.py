@@ -28,8 +28,8 @@ def archived(books, location, **options):
 
 def assert_same_rows(books, copy):
     for name in ARCHIVED:
-        ours, theirs = (Counter(map(repr, rows_of(each.tables.read(name, as_delivered=True)))) for each in (books, copy))
-        assert ours == theirs
+        ours, theirs = (rows_of(each.tables.read(name, as_delivered=True)) for each in (books, copy))
+        assert Counter(map(repr, ours)) == Counter(map(repr, theirs))
 
 
 def slices_under(location):

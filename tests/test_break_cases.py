@@ -31,7 +31,8 @@ def fewest_terms(shares):
     shares = np.sort(shares)
     first, second = np.triu_indices(len(shares), 1)
     rest = 1 - shares[first] - shares[second]
-    fitting = np.searchsorted(shares, rest + 1e-4, "right") - np.maximum(np.searchsorted(shares, rest - 1e-4), second + 1)
+    lowest_third = np.maximum(np.searchsorted(shares, rest - 1e-4), second + 1)
+    fitting = np.searchsorted(shares, rest + 1e-4, "right") - lowest_third
     fits = (abs(shares - 1) <= 1e-4, abs(rest) <= 1e-4, fitting > 0)
     return next((terms for terms, found in enumerate(fits, 1) if found.any()), 0)
 

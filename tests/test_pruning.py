@@ -130,7 +130,12 @@ def test_only_a_file_that_the_run_needs_can_stop_it(spark, side_by_side, tmp_pat
 def test_the_executors_read_the_footers_of_many_files_that_they_can_reach(spark, tmp_path, monkeypatch, reached_as):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.desk.link./inputs", tmp_path.as_uri())
     left_to_driver, suspects = [], columns._suspects
-    monkeypatch.setattr(columns, "_suspects", lambda *given: left_to_driver.append(suspects(*given)) or left_to_driver[-1])
+
+    def recording(*given):
+        left_to_driver.append(suspects(*given))
+        return left_to_driver[-1]
+
+    monkeypatch.setattr(columns, "_suspects", recording)
     tables = Tables(spark, reached_as.format(tmp_path))
     deliver_partitioned(tmp_path, "positions", [{"epoch": epoch} for epoch in range(40)])
     assert rows_read(spark, lambda: tables.read("positions")) == 0
@@ -145,8 +150,8 @@ def test_a_date_partition_may_have_any_name_and_lie_below_others(spark, tmp_path
         return f"desk=a/day={_day(row['booked_at'], '%Y%m%d')}/batch={row['mutation_id'] % 2}"
 
     deliver_partitioned(tmp_path, "ledger_mutations", TABLES["ledger_mutations"], folder_of)
-    tables = Tables(spark, "unused", {"ledger_mutations": Source(f"{tmp_path}/ledger_mutations.parquet", date_column="day")})
-    days = {date(2025, 3, 2), date(2025, 3, 9)}
+    source = Source(f"{tmp_path}/ledger_mutations.parquet", date_column="day")
+    tables, days = Tables(spark, "unused", {"ledger_mutations": source}), {date(2025, 3, 2), date(2025, 3, 9)}
     assert rows_read(spark, lambda: rows_of(tables.read_days("ledger_mutations", days))) == 3 + OTHERS
     assert tables.read_days("ledger_mutations", set()).count() == 0
 
@@ -162,7 +167,8 @@ def test_with_the_index_a_close_reads_only_its_epochs_and_new_files(spark, tmp_p
     tables, day = Tables(spark, write_partitioned(tmp_path)), date(2025, 3, 2)
 
     def assert_close(expected):
-        assert_rows(QUERIES["snapshot_as_of"](spark, Books(tables, index=output), day).groupBy("epoch").count(), expected)
+        close = QUERIES["snapshot_as_of"](spark, Books(tables, index=output), day)
+        assert_rows(close.groupBy("epoch").count(), expected)
 
     assert rows_read(spark, lambda: assert_close([(244, 9)])) > 2 * OTHERS
     assert rows_read(spark, lambda: assert_close([(244, 9)])) < 100

@@ -22,7 +22,8 @@ held AS (SELECT account, asset, true AS known FROM past UNION SELECT account, as
 SELECT mutation_id, abs(quantity) > 10 * most, n >= 20 AND NOT list_contains(signs, sign(quantity)),
        n >= 200 AND NOT list_contains(hours, hour(booked_at)), known IS NULL AND account IN (SELECT account FROM past)
 FROM (FROM incoming_movements WHERE {COMPLETE})
-LEFT JOIN amounts USING (asset, sub_type) LEFT JOIN peers USING (account, sub_type) LEFT JOIN held USING (account, asset)"""
+LEFT JOIN amounts USING (asset, sub_type) LEFT JOIN peers USING (account, sub_type)
+LEFT JOIN held USING (account, asset)"""
 
 
 def movements(spark, name, rows):
@@ -32,7 +33,8 @@ def movements(spark, name, rows):
 @pytest.fixture(scope="module")
 def habits(spark):
     fees = [("SI", "BTC", "FEE", at(1 + n % 28, 9 + n % 8), f"-{1 + n % 5}") for n in range(199)]
-    fees += [("SI", "BTC", "FEE", at(1, 20), "-1"), ("SI", "DOGE", "FEE", None, "9999"), ("NEW", "ETH", "FEE", at(1), "-1")]
+    fees += [("SI", "BTC", "FEE", at(1, 20), "-1"), ("SI", "DOGE", "FEE", None, "9999")]
+    fees += [("NEW", "ETH", "FEE", at(1), "-1")]
     positions = frame(spark, "positions", records("epoch account asset", (1, "SI", "ETH"), (1, "COLD", "ETH")))
     return Habits.learn(movements(spark, "ledger_mutations", fees), positions)
 
@@ -70,7 +72,8 @@ def test_all_four_faults_rank_above_faultless_movements(spark, data_dir):
     result = rows_of(incoming_movement_scores(spark, str(data_dir / "sf0.1")))
     with connect(data_dir / "sf0.1") as connection:
         judged = connection.sql(FAULTS_SQL).fetchall()
-        assert_rows([row[:1] for row in result], connection.sql("SELECT mutation_id FROM incoming_movements").fetchall())
+        waiting = connection.sql("SELECT mutation_id FROM incoming_movements").fetchall()
+    assert_rows([row[:1] for row in result], waiting)
     ids, scores, ranks = zip(*result)
     assert np.isfinite(scores).all()
     assert (ranks == 1 + len(scores) - np.searchsorted(sorted(scores), scores, "right")).all()

@@ -195,7 +195,8 @@ def test_a_later_file_without_a_column_stops_the_stream_until_mended(spark, side
             return {path for path in output.rglob("*") if "checkpoint" not in path.parts}
 
         STREAMS[name](books, str(output)).catch_up()
-        before, later, file = written(), arrow_table(feed, tables[feed][1::2]), folder / f"{feed}.parquet" / "z 1.parquet"
+        before = written()
+        later, file = arrow_table(feed, tables[feed][1::2]), folder / f"{feed}.parquet" / "z 1.parquet"
         pq.write_table(later.drop_columns(column), file)
         with pytest.raises(StreamingQueryException, match=f"{feed} lacks the columns {column} in .*z%201"):
             STREAMS[name](books, str(output)).catch_up()
