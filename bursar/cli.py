@@ -91,7 +91,7 @@ def _update_history(spark: SparkSession, args: Namespace) -> None:
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Load the snapshots, the ledger and the quotes into the archive at --output."""
-    Archive(spark, args.output).load(_books(spark, args), args.keep_purged)
+    Archive(spark, args.output).load(_books(spark, args).tables, args.keep_purged)
 
 
 def _fetch_day(spark: SparkSession, args: Namespace) -> None:

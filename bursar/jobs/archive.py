@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from bursar.books import Books
 from bursar.functions.digests import rows_digest
 from bursar.functions.numbers import or_zero
+from bursar.functions.quotes import is_executed
 from bursar.functions.times import day_of, time_literal
-from bursar.operators.income import executed_quotes_in_window, funding_fees_in_window
+from bursar.operators.income import funding_fees
 from bursar.plans.small import calendar_rows
 from bursar.session import together
 from bursar.sources.file_index import ORIGIN, FileIndex, with_origin
@@ -61,15 +62,15 @@ class Archive:
         self._spark, self._location = spark, location.rstrip("/")
         self._tables = {name: _Slices(spark, f"{self._location}/{name}") for name in _LAYOUTS}
 
-    def load(self, books: Books, keep_purged: bool = False) -> None:
-        """Make the archive hold what the inputs of `books` hold, by rewriting the slices that differ.
+    def load(self, inputs: Tables, keep_purged: bool = False) -> None:
+        """Make the archive hold what the `inputs` hold, by rewriting the slices that differ.
 
         Only new and replaced files are read to find those, so loading again costs what has arrived since, doubles no
         row, and moves a quote that has been executed to its date. With `keep_purged`, slices older than an input's
         first one stay. A stop leaves every table as it was or as it should be, and the next load does the rest.
         """
-        together(self._spark, *(partial(self._load_table, books.tables, name, keep_purged) for name in _LAYOUTS))
-        self.books(books).snapshot_times()
+        together(self._spark, *(partial(self._load_table, inputs, name, keep_purged) for name in _LAYOUTS))
+        self.books(Books(inputs)).snapshot_times()
 
     def books(self, others: Books) -> Books:
         """New books that take the three tables and the times of the snapshots from here, and the rest from `others`."""
@@ -107,12 +108,13 @@ class Archive:
 def fetch_day(books: Books, day: date) -> dict[str, DataFrame]:
     """The inputs of a day by table: its close and the one before, and the funding fees and trades between the two."""
     later, earlier = (books.closes.of(day - timedelta(back)) for back in (0, 1))
-    ends = {"time_t": later.time, "time_t_1": earlier.time}
-    period = books.spark.range(1).toDF("run_id").withColumns({end: time_literal(time) for end, time in ends.items()})
+    start, end, booked_at = time_literal(earlier.time), time_literal(later.time), F.col("booked_at")
+    period = books.spark.range(1).select(start.alias("time_t_1"), end.alias("time_t"))
+    fees, quotes = funding_fees(books.ledger_during(period), books.desk), books.quotes_during(period)
     return {
         "positions": books.positions_at_closes(later, earlier),
-        "ledger_mutations": funding_fees_in_window(books.ledger_during(period), period, books.desk).drop("run_id"),
-        "rfqs": executed_quotes_in_window(books.quotes_during(period), period).drop("run_id"),
+        "ledger_mutations": fees.where((booked_at > start) & (booked_at < end)),
+        "rfqs": quotes.where(is_executed() & F.col("executed_at").between(start, end)),
     }
 
 

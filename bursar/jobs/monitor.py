@@ -13,6 +13,7 @@ from bursar.functions.times import MARK_MINUTES, day_of, midnight, time_literal
 from bursar.jobs.output import write_report
 from bursar.operators import inventory
 from bursar.operators.exposure import inventory_at_marks
+from bursar.plans.small import calendar_rows
 from bursar.session import materialize, together
 from bursar.sources.csv_files import write_csv
 from bursar.sources.logs import PassLog, append_missing
@@ -115,7 +116,7 @@ def backfill_log(books: Books, output: str, period: tuple[date, date] | None = N
     rows = inventory.attach_limits(marks, books.limit_overrides, books.desk)
     if filled_before:
         rows = materialize(rows)
-        for day in filled_before - {row[0] for row in rows.select(day_of("logged_at")).distinct().collect()}:
+        for day in filled_before - {row[0] for row in calendar_rows(rows.select(day_of("logged_at")).distinct())}:
             log.write_nothing(day, BACKFILL)
     log.write(rows, BACKFILL)
     return log.read(BACKFILL).where(in_period)

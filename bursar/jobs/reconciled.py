@@ -11,7 +11,7 @@ from bursar.books import Books
 from bursar.jobs.output import write_report
 from bursar.operators.corrections import apply_corrections, correction_trail, unmatched_corrections
 from bursar.operators.holdings import reconcile_assets
-from bursar.plans.small import restrict
+from bursar.plans.small import calendar_rows, restrict
 from bursar.session import materialize, together
 from bursar.sources.stored import EpochTable
 
@@ -30,7 +30,7 @@ def store_reconciled(books: Books, output: str, epochs: Sequence[int] | None = N
     table = reconciled_table(books.spark, output)
     if epochs is None and table.exists():
         # An epoch that has lost all its prices yields no holding, and must not keep its old ones.
-        epochs = [row.epoch for row in positions.select("epoch").distinct().collect()]
+        epochs = [epoch for (epoch,) in calendar_rows(positions.select("epoch").distinct())]
     table.replace_epochs(apply_corrections(_computed(positions), books.corrections, books.desk), epochs or ())
     return table.read()
 

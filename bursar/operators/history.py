@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.nulls import present
 from bursar.functions.times import day_of
-from bursar.plans.small import broadcast_if_small, pin, restrict
+from bursar.plans.small import broadcast_if_small, calendar_rows, pin, restrict
 from bursar.sources.schemas import history_column, history_dates
 
 _BEFORE_ANY_RUN = -(2**63)
@@ -96,7 +96,7 @@ def revise_cells(
     ends up with the last gap offered since then. That lets all runs be applied in a single pass.
     """
     snapshots = _snapshots_to_apply(runs, known_dates)
-    offered_dates = sorted({row.history_date for row in snapshots.select("history_date").collect()})
+    offered_dates = sorted({day for (day,) in calendar_rows(snapshots.select("history_date"))})
     later = restrict(holdings, "epoch", snapshots.select("epoch"))
     gaps = later.groupBy("epoch", "asset").agg(F.max("diff_native").alias("diff_native"))
     offers = gaps.join(broadcast_if_small(snapshots), "epoch").drop("epoch")

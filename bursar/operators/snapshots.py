@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
 from bursar.functions.times import INSTANT, close_at_or_after, day_of, days_until, time_literal, time_slot
+from bursar.plans.joins import crowded_keys, join_in_lanes
 from bursar.plans.ordered import Ordering, calendar_window
 from bursar.plans.small import broadcast_if_small, calendar_rows, pin, restrict
 from bursar.sources.file_index import ORIGIN, with_origin
@@ -56,10 +57,10 @@ def snapshot_times(positions: DataFrame) -> DataFrame:
 def snapshot_at_epoch(positions: DataFrame, epoch: int | None) -> DataFrame:
     """The rows of one epoch. `asset_order` numbers its assets by code point, a null asset first."""
     rows = positions.where(F.col("epoch") == F.lit(epoch))
-    by_name = Ordering([], ["_asset"])
-    assets = by_name.split(rows.select(F.col("asset").alias("_asset")).distinct())
-    numbered = by_name.running_sum(assets, {"asset_order": F.lit(1)})
-    return rows.join(numbered, F.col("asset").eqNullSafe(F.col("_asset"))).select(*positions.columns, "asset_order")
+    by_name = Ordering([], ["asset"])
+    assets = by_name.split(rows.groupBy("asset").count())
+    numbered = by_name.running_sum(assets, {"asset_order": F.lit(1)}).select("asset", "asset_order")
+    return join_in_lanes(rows, numbered, ["asset"], crowded_keys(assets, ["asset"], "count"), rows.columns, "inner")
 
 
 def snapshot_as_of(positions: DataFrame, today: date, days_back: int = 0, desk: Desk = DEFAULT_DESK) -> DataFrame:

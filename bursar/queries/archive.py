@@ -14,7 +14,7 @@ from bursar.session import scratch_folder
 def source_archive_run(spark: SparkSession, inputs: Inputs, day: date = date(2025, 3, 31)) -> DataFrame:
     """Archive the three large inputs, fetch one day from there, and list each slice with what was fetched of it."""
     books, archive = Books.at(spark, inputs), Archive(spark, scratch_folder(spark))
-    archive.load(books)
+    archive.load(books.tables)
     archived = archive.books(books)
     return slice_report(archived, fetch_day(archived, day))
 

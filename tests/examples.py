@@ -1,4 +1,4 @@
-"""Two small desks whose results were worked out by hand."""
+"""Two small desks whose results were worked out by hand, and the first one amid a long history."""
 
 from __future__ import annotations
 
@@ -49,6 +49,20 @@ RECONCILIATION = {
     "diff_history": records("asset diff_native_20250301", ("BTC", 0.5), ("OLD", 500)),
 }
 
+# Every epoch and day that the one run does not touch has this many rows, far more than the run needs in all.
+OTHERS = 2000
+
+_TIMES = [at(1, 22), at(1, 23), at(2, 3), at(2, 22), at(2, 23), *[None, at(3), at(9)] * OTHERS]
+_FEE = {"account": "YIELD_FARM", "asset": "USDT", "sub_type": "FUNDING_FEE", "quantity": "1.5"}
+_TRADE = {"base_asset": "BTC", "quote_quantity": 10.0, "accepted_at": at(1)}
+_OTHER_SNAPSHOTS = records("epoch snapshot_ts asset price", (50, at(1, 8), "A", 1), (300, at(3, 22), "A", float("nan")))
+LONG_HISTORY = {
+    **RECONCILIATION,
+    "positions": RECONCILIATION["positions"] + _OTHER_SNAPSHOTS * OTHERS,
+    "ledger_mutations": numbered("mutation_id", [{**_FEE, "booked_at": time} for time in _TIMES]),
+    "rfqs": numbered("rfq_id", [{**_TRADE, "executed_at": time} for time in _TIMES]),
+}
+
 _OPEN_QUOTES = records(
     "base_asset side quantity quote_quantity",
     ("AAA", "BUY", 3, 330),

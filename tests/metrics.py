@@ -12,7 +12,13 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that all tasks read while `action` ran. Nothing else may run in the session meanwhile."""
-    java, context, folder = spark._jvm, spark._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-"))
+    with tempfile.TemporaryDirectory() as folder:
+        events = _events_during(spark, action, Path(folder))
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def _events_during(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict]:
+    java, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = java.org.apache.spark.scheduler.EventLoggingListener(
         "measured", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
@@ -26,5 +32,4 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "measured").read_bytes().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return list(map(json.loads, (folder / "measured").read_bytes().splitlines()))

@@ -14,15 +14,15 @@ from bursar.queries.income import INCOME_SUMMARY_SQL, income_summary
 from bursar.sources.schemas import MissingColumnsError
 from tests.builders import at, books_of, deliver, records
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.examples import LONG_HISTORY, OTHERS
 from tests.metrics import rows_read
-from tests.test_pruning import OTHERS, TABLES
 
 ARCHIVED = ("positions", "ledger_mutations", "rfqs")
 
 
 def archived(books, location, **options):
     archive = Archive(books.spark, location)
-    archive.load(books, **options)
+    archive.load(books.tables, **options)
     return archive.books(books)
 
 
@@ -48,7 +48,7 @@ def test_the_archive_holds_every_row_unchanged_and_serves_any_job(spark, messy_d
 
 
 def test_a_fetch_and_a_further_load_read_no_other_slice(spark, tmp_path, output):
-    books, sizes = books_of(spark, tmp_path, **TABLES), []
+    books, sizes = books_of(spark, tmp_path, **LONG_HISTORY), []
     copy = archived(books, output)
 
     def fetch():
@@ -61,7 +61,7 @@ def test_a_fetch_and_a_further_load_read_no_other_slice(spark, tmp_path, output)
     assert rows_read(spark, lambda: archived(books, output)) < 100
     deliver(tmp_path, "ledger_mutations", records("mutation_id booked_at", (0, at(20))))
     assert rows_read(spark, lambda: archived(books, output)) < 100 < OTHERS
-    deliver(tmp_path, "positions", TABLES["positions"][:1] * 2)
+    deliver(tmp_path, "positions", LONG_HISTORY["positions"][:1] * 2)
     assert_same_rows(books, archived(books, output))
     written = sorted(re.sub(".*/", "", folder) for folder in slices_under(output) - before)
     assert written == ["booked_date=2025-03-20", "epoch=100"]
@@ -94,6 +94,6 @@ def test_a_missing_column_stops_the_load_and_leaves_no_archive_to_read(spark, tm
     root = books_of(spark, tmp_path).tables.root
     books = Books(Tables(spark, root, {"rfqs": Source(f"{root}/positions.parquet")}))
     with pytest.raises(MissingColumnsError, match="rfqs"):
-        Archive(spark, output).load(books)
+        Archive(spark, output).load(books.tables)
     with pytest.raises(FileNotFoundError, match="rfqs"):
         Archive(spark, output).books(books)

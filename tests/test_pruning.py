@@ -15,24 +15,11 @@ from bursar.operators import snapshots
 from bursar.queries.catalog import QUERIES, sql_definition
 from bursar.sources import columns
 from bursar.sources.schemas import MissingColumnsError
-from tests.builders import arrow_table, at, deliver, numbered, records, write_tables
+from tests.builders import arrow_table, at, deliver, write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.examples import RECONCILIATION
+from tests.examples import LONG_HISTORY, OTHERS
 from tests.metrics import rows_read
 
-# Every epoch and day that the one run does not touch has this many rows, far more than the run needs in all.
-OTHERS = 2000
-
-_TIMES = [at(1, 22), at(1, 23), at(2, 3), at(2, 22), at(2, 23), *[None, at(3), at(9)] * OTHERS]
-_FEE = {"account": "YIELD_FARM", "asset": "USDT", "sub_type": "FUNDING_FEE", "quantity": "1.5"}
-_TRADE = {"base_asset": "BTC", "quote_quantity": 10.0, "accepted_at": at(1)}
-_OTHER_SNAPSHOTS = records("epoch snapshot_ts asset price", (50, at(1, 8), "A", 1), (300, at(3, 22), "A", float("nan")))
-TABLES = {
-    **RECONCILIATION,
-    "positions": RECONCILIATION["positions"] + _OTHER_SNAPSHOTS * OTHERS,
-    "ledger_mutations": numbered("mutation_id", [{**_FEE, "booked_at": time} for time in _TIMES]),
-    "rfqs": numbered("rfq_id", [{**_TRADE, "executed_at": time} for time in _TIMES]),
-}
 FOLDERS = {
     "positions": lambda row: f"epoch={row['epoch']}",
     "ledger_mutations": lambda row: f"booked_date={_day(row['booked_at'])}",
@@ -56,16 +43,16 @@ def deliver_partitioned(root, name, rows, folder_of=None, without=()):
 
 def write_partitioned(root):
     for name in ("recon_runs", "corrections", "reward_flows", "diff_history"):
-        deliver(root, name, TABLES[name])
+        deliver(root, name, LONG_HISTORY[name])
     for name in FOLDERS:
         for half in (0, 1):
-            deliver_partitioned(root, name, TABLES[name][half::2])
+            deliver_partitioned(root, name, LONG_HISTORY[name][half::2])
     return str(root)
 
 
 @pytest.fixture(scope="module")
 def flat(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("flat"), **TABLES)
+    return write_tables(tmp_path_factory.mktemp("flat"), **LONG_HISTORY)
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +63,7 @@ def partitioned(tmp_path_factory):
 @pytest.mark.parametrize("name", FOLDERS)
 def test_opening_a_table_of_many_files_reads_no_row(spark, partitioned, name):
     assert rows_read(spark, lambda: Tables(spark, partitioned).read(name)) == 0
-    assert rows_read(spark, lambda: rows_of(Tables(spark, partitioned).read(name))) == len(TABLES[name])
+    assert rows_read(spark, lambda: rows_of(Tables(spark, partitioned).read(name))) == len(LONG_HISTORY[name])
 
 
 @pytest.mark.parametrize(
@@ -149,7 +136,7 @@ def test_a_date_partition_may_have_any_name_and_lie_below_others(spark, tmp_path
     def folder_of(row):
         return f"desk=a/day={_day(row['booked_at'], '%Y%m%d')}/batch={row['mutation_id'] % 2}"
 
-    deliver_partitioned(tmp_path, "ledger_mutations", TABLES["ledger_mutations"], folder_of)
+    deliver_partitioned(tmp_path, "ledger_mutations", LONG_HISTORY["ledger_mutations"], folder_of)
     source = Source(f"{tmp_path}/ledger_mutations.parquet", date_column="day")
     tables, days = Tables(spark, "unused", {"ledger_mutations": source}), {date(2025, 3, 2), date(2025, 3, 9)}
     assert rows_read(spark, lambda: rows_of(tables.read_days("ledger_mutations", days))) == 3 + OTHERS
