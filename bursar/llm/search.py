@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bursar.llm.batches import deflate, inflate, ranges, regroup, run_edges
 from bursar.llm.corpus import doc_id, settle, whole_text, with_total_before
 from bursar.llm.wand import POSTINGS_TYPES, Postings, Shard, invert
+from bursar.plans.joins import lookup_in_lanes
 
 _SHARDS = ", ".join(["doc_ids array<long>, words long", *(f"{name} binary" for name in Postings._fields)])
 _QUERY_BLOCKS = "block int, queries binary"
@@ -89,9 +90,9 @@ class Index:
         """Each query's `terms` that occur in the corpus, with their weights."""
         texts = queries.select(F.col("query_id").cast("long"), whole_text())
         weight = F.log1p((self.documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
+        asked = texts.mapInArrow(_query_terms, "query_id long, term long")
         return settle(
-            texts.mapInArrow(_query_terms, "query_id long, term long")
-            .join(self.frequencies, "term")
+            lookup_in_lanes(asked, self.frequencies, ["term"], "documents", ["query_id"], "inner")
             .groupBy("query_id")
             .agg(F.sort_array(F.collect_set(F.struct("term", weight.alias("weight")))).alias("terms"))
         )
