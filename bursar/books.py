@@ -6,7 +6,7 @@ from collections.abc import Collection
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.config import DEFAULT_DESK, Desk
@@ -14,7 +14,7 @@ from bursar.functions.times import time_literal
 from bursar.operators import breaks, comparison, flows, holdings, income, inventory, levels, runs, trading
 from bursar.operators.pairs import Pairs
 from bursar.operators.snapshots import Close, Closes, snapshot_times
-from bursar.plans.small import calendar_rows, pin
+from bursar.plans.small import calendar_rows, is_among, pin
 from bursar.sources.file_index import FileIndex
 from bursar.sources.schemas import HISTORY, SCHEMAS, empty_frame
 from bursar.sources.tables import Tables
@@ -194,7 +194,7 @@ class Books:
     def compared_holdings(self) -> DataFrame:
         """The `holdings` at either end of any request. No other positions or corrections are read."""
         if "holdings" in vars(self):
-            return self.holdings.where(_is_among(self.compared_epochs))
+            return self.holdings.where(is_among("epoch", self.compared_epochs))
         return holdings.corrected_holdings(self.compared_positions, self.compared_corrections, self.desk)
 
     @cached_property
@@ -239,8 +239,8 @@ class Books:
 
     def _at_epochs(self, name: str, epochs: Collection[int]) -> DataFrame:
         if name in self._substituted:
-            return getattr(self, name).where(_is_among(epochs))
-        return self.tables.read(name, self.tables.source_at(name, epochs)).where(_is_among(epochs))
+            return getattr(self, name).where(is_among("epoch", epochs))
+        return self.tables.read(name, self.tables.source_at(name, epochs)).where(is_among("epoch", epochs))
 
     def _during(self, name: str, periods: DataFrame) -> DataFrame:
         spans = set(calendar_rows(periods.selectExpr("date(time_t_1)", "date(time_t)").dropna()))
@@ -248,9 +248,4 @@ class Books:
         return self.tables.read_days(name, days)
 
 
-def _is_among(epochs: Collection[int]) -> Column:
-    """One parsed list, since `isin` makes a call into the JVM for every value."""
-    return F.expr(f"epoch IN ({', '.join(f'{epoch:d}L' for epoch in sorted(epochs))})" if epochs else "false")
-
-
 Inputs = str | Books

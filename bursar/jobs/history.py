@@ -18,7 +18,6 @@ from bursar.jobs.snapshot_changes import RequestedSnapshots
 from bursar.operators.history import (
     closing_history,
     known_cells,
-    recent_history,
     restated_cells,
     settle_entries,
     tidy_history,
@@ -68,7 +67,11 @@ class StoredHistory:
         return to_wide(self._read(dates).where("current").select(*_CELL).repartition("asset"), dates)
 
     def recent(self, watched: DataFrame, length: int) -> DataFrame:
-        return recent_history(self.wide(length), watched, length)
+        """For each asset of `watched`, its cells on the last `length` dates, the empty ones too."""
+        dates = self.dates()[-length:]
+        each_date = F.explode(F.lit(dates).cast("array<date>"))
+        wanted = watched.select("asset").distinct().withColumn("history_date", each_date)
+        return wanted.join(_filled(self._read(dates)).select(*_CELL), wanted.columns, "left")
 
     def restated(self) -> DataFrame:
         """The cells that the last stored update changed, with their `old_gap`, `new_gap` and new `run_id`."""
@@ -114,9 +117,9 @@ class StoredHistory:
     def _update(self, asked: Iterable[Request], doubted: Iterable[Request] = ()) -> None:
         old = self._state()
         requests = old.with_requests(asked)
-        snapshots = RequestedSnapshots(self.books, {request.snapshot for request in requests})
         reread = {name: old.versions[name]._replace(files=None) for name, *_ in doubted if name in old.versions}
-        versions = snapshots.versions({**old.versions, **reread})
+        snapshots = RequestedSnapshots(self.books, {name for name, *_ in requests}, {**old.versions, **reread})
+        versions = snapshots.versions
         new = replace(old, requests=requests, versions=versions, admit_new_assets=self.books.desk.admit_new_assets)
         if old.commits and new == old:
             return

@@ -19,55 +19,59 @@ from bursar.functions.times import day_of
 from bursar.jobs.history_state import Version, closed_day
 from bursar.operators.holdings import HOLDING_KEY, corrected_holdings
 from bursar.operators.snapshots import Close, Closes
-from bursar.plans.small import broadcast_if_small, calendar_rows, local_table
+from bursar.plans.small import broadcast_if_small, calendar_rows, is_among, local_table
 from bursar.session import together
 
 _RECONCILED = (*HOLDING_KEY, "current_quantity", "global_desired_quantity")
 
 
 class RequestedSnapshots:
-    """The snapshots with these `names`, as the inputs have them now. Each is some epochs, or one instant of them."""
-
-    def __init__(self, books: Books, names: Collection[str]):
-        self._books = books
-        days = {name: day for name in names if (day := closed_day(name))}
-        self._spans = {name: Close(None, [int(name)]) for name in names if name not in days}
-        # Any epoch may hold the latest row before a close, while runs need only their own.
-        self._times = books.snapshot_times(None if days else self._epochs(self._spans))
-        if days:
-            closes = Closes(self._times, books.desk)
-            self._spans |= {name: closes.of(day) for name, day in days.items()}
-
-    def versions(self, known: Mapping[str, Version]) -> dict[str, Version]:
-        """The present version of each. Rows are read only where the files differ from those of the `known` version.
-
-        A snapshot of which no row is left has been purged rather than withdrawn, so it keeps its known version.
-        """
-        books, names = self._books, list(self._spans)
-        corrections = books.corrections_at(self._epochs(names))
+    """The snapshots with these `names`, as the inputs have them now. Each is some epochs, or one instant of them.
+
+    Attributes:
+        versions: The present version of each. Rows are read only where the files differ from those of the `known`
+            version. A snapshot of which no row is left has been purged rather than withdrawn, and keeps that version.
+    """
+
+    def __init__(self, books: Books, names: Collection[str], known: Mapping[str, Version]):
+        self._desk = books.desk
+        # Files are listed before rows are read. One that arrives in between is then taken for new by the next update.
+        times = self._locate(books, names)
+        self._corrections = books.corrections_at(self._epochs(names)).where(present("difference_native"))
         stamps, fixes = together(
             books.spark,
-            lambda: _by_epoch(self._times, F.when(F.every(present("stamp")), rows_digest("stamp", "rows", "last_at"))),
-            lambda: _by_epoch(corrections.where(present("difference_native")), _corrections_digest(corrections)),
+            lambda: _by_epoch(times, F.when(F.every(present("stamp")), rows_digest("stamp", "rows", "last_at"))),
+            lambda: _by_epoch(self._corrections, rows_digest("correction_id", "asset", "difference_native")),
         )
         files = {name: self._digest(name, stamps) for name in names if self._is_there(name, stamps, known.get(name))}
+        corrections = {name: self._digest(name, fixes) for name in files}
         same = {name for name, version in known.items() if version.files and version.files == files.get(name)}
-        found = {name: (known[name].rows, known[name].day) for name in same} | self._read(files.keys() - same)
-
-        def version(name: str) -> Version:
-            if name not in found:
-                return known.get(name, Version(None, None, "", None))
-            rows, day = found[name]
-            return Version(files[name], rows, self._digest(name, fixes), day)
+        settled = {name for name in same if known[name].corrections == corrections[name]}
 
-        return {name: version(name) for name in names}
+        self._positions = books.positions_at(self._epochs(files.keys() - settled))
+        found = {name: (known[name].rows, known[name].day) for name in same} | self._read(files.keys() - same)
+        self.versions = {name: known.get(name, Version(None, None, "", None)) for name in names}
+        for name, (rows, day) in found.items():
+            self.versions[name] = Version(files[name], rows, corrections[name], day)
 
     def gaps(self, names: Collection[str]) -> DataFrame:
-        """Reconcile these snapshots into each asset's largest corrected gap `(snapshot, asset, diff_native)`."""
-        books, epochs = self._books, self._epochs(names)
-        holdings = corrected_holdings(books.positions_at(epochs), books.corrections_at(epochs), books.desk)
+        """Reconcile some changed snapshots into each asset's largest corrected gap `(snapshot, asset, diff_native)`."""
+        wanted = is_among("epoch", self._epochs(names))
+        holdings = corrected_holdings(self._positions.where(wanted), self._corrections.where(wanted), self._desk)
         return self._named(holdings, names).groupBy("snapshot", "asset").agg(F.max("diff_native").alias("diff_native"))
 
+    def _locate(self, books: Books, names: Collection[str]) -> DataFrame:
+        """Find each snapshot's epochs and instant, and return the `snapshot_times` that cover them."""
+        days = {name: day for name in names if (day := closed_day(name))}
+        self._spans = {name: Close(None, [int(name)]) for name in names if name not in days}
+        if not days:
+            return books.snapshot_times(self._epochs(names))
+        # Any epoch may hold the latest row before a close.
+        times = books.snapshot_times()
+        closes = Closes(times, books.desk)
+        self._spans |= {name: closes.of(day) for name, day in days.items()}
+        return times
+
     def _is_there(self, name: str, epochs: Collection[int], known: Version | None) -> bool:
         """Whether a snapshot has rows. The close of a day that was purged falls back to an earlier day's."""
         time, own = self._spans[name]
@@ -79,7 +83,7 @@ class RequestedSnapshots:
         if not names:
             return {}
         day = F.when(F.bool_or(present(*HOLDING_KEY)), day_of(F.min("snapshot_ts")))
-        rows = self._named(self._books.positions_at(self._epochs(names)), names)
+        rows = self._named(self._positions.where(is_among("epoch", self._epochs(names))), names)
         summary = rows.groupBy("snapshot").agg(rows_digest(*_RECONCILED).cast("string"), day.cast("string"))
         return {name: (digest, day) for name, digest, day in calendar_rows(summary)}
 
@@ -101,9 +105,5 @@ class RequestedSnapshots:
         return None if None in parts else hashlib.sha256(f"{span.time} {parts}".encode()).hexdigest()[:20]
 
 
-def _corrections_digest(corrections: DataFrame) -> Column:
-    return rows_digest(*(name for name in corrections.columns if name != "comments"))
-
-
 def _by_epoch(rows: DataFrame, digest: Column) -> dict[int, str | None]:
     return dict(calendar_rows(rows.groupBy("epoch").agg(digest.cast("string"))))

@@ -117,9 +117,9 @@ class _Search:
         alone = self._fitting(self._as_sums(self.shelved))
         twos = self._completed(self._as_sums(self._largest_of(2)))
         found = [materialize(_best(alone.unionByName(twos)))]
-        unexplained = self.shelved.join(found[0], _CASE, "left_anti").groupBy(*_CASE)
         facts = F.count("*").alias("size"), F.min("share").alias("lowest"), F.count_if(self._can_lead(3)).alias("leads")
-        waiting, tried = materialize(unexplained.agg(*facts).where(f"size >= {MAX_RECORDS} AND leads > 0")), 0
+        hopeful = self.shelved.groupBy(*_CASE).agg(*facts).where(f"size >= {MAX_RECORDS} AND leads > 0")
+        waiting, tried = materialize(hopeful.join(found[0], _CASE, "left_anti")), 0
         while not waiting.isEmpty():
             wave = range(tried, tried * WAVE_GROWTH or FIRST_WAVE)
             found.append(materialize(_best(self._completed(self._two_of_three(waiting, wave)))))

@@ -6,11 +6,11 @@ narrow rows of ids, times and numbers, where a row count is also a size bound.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,6 +52,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if len(rows.select(F.lit(True)).take(MAX_ROWS + 1)) <= MAX_ROWS else rows
 
 
+def is_among(column: str, ids: Collection[int]) -> Column:
+    """Whether `column` has one of the `ids`. The list is parsed at once, where `isin` calls the JVM for each value."""
+    return F.expr(f"`{column}` IN ({', '.join(f'{value:d}L' for value in sorted(ids))})" if ids else "false")
+
+
 def restrict(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Keep the rows whose `column` equals a value in any column of `wanted`.
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One reconciliation or micro-batch compiles more plans than the default of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the join partitions of a dominant asset or account even when that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle that feeds the files of many partitions is still worth every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     **STREAM_SETTINGS,
 }
 

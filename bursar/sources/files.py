@@ -37,7 +37,7 @@ class Folder:
     def partitions(self, column: str) -> list[str]:
         """The locations of the folders `column=value`, at whatever level of partition folders they lie."""
         # The output of a stream is what its log lists, and not whatever lies in its folders.
-        pattern = None if self.exists("_spark_metadata") else "[^._]*=*"
+        pattern = None if self.is_file() or self.exists("_spark_metadata") else "[^._]*=*"
         while pattern and (names := self.names(pattern)):
             if found := [self / name for name in names if f"/{column}=" in f"/{name}"]:
                 return found
