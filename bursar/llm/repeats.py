@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from bursar.llm.anchors import Windows
 from bursar.llm.batches import number_words, ranges, regroup
 from bursar.llm.corpus import document_key, settle, shuffle_width, text_bytes, whole_text
 from bursar.llm.suffix_sort import suffix_array
-from bursar.plans.joins import join_lookup
+from bursar.plans.joins import join_lookup, lookup_in_lanes
 from bursar.plans.small import broadcast_if_small
 
 _BATCH_BYTES = 2 << 20
@@ -33,6 +34,7 @@ _PART_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 12
 _SUBDIVISION = 8
 # A word is coded as three bytes of seven hash bits each. The top bit marks its first, so no match is out of step.
+_WORD_BYTES = 3
 _WORD_SHIFTS, _WORD_MARKS = np.array([0, 7, 14], np.uint64), np.array([0x80, 0, 0], np.uint64)
 
 _KEY = pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})
@@ -49,8 +51,9 @@ _SEGMENTS = pa.schema(
         "name": pa.binary(),
     }
 )
-_CODED = pa.schema({"key": _KEY, "text": pa.binary()})
-_RESULT = pa.schema([*_KEY, ("n_bytes", pa.int64()), ("spans", pa.list_(_SPAN)), ("kept", pa.binary())])
+_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
+
+_Spell = Callable[[pa.Array], list[bytes]]
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 512) -> DataFrame:
@@ -65,8 +68,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 512)
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    cleaned = _without_repeats(docs.select(document_key(), text_bytes()), min_bytes, max_group, within_document=True)
-    return cleaned.drop("digest").withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    texts = docs.select(document_key(), text_bytes())
+    found = _find_repeats(texts, lambda some: some.to_pylist(), min_bytes, max_group, within_document=True)
+    cleaned = texts.join(settle(found), "key", "left").mapInArrow(_remove_spans, from_arrow_schema(_RESULT))
+    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 def shared_passages(docs: DataFrame, min_words: int = 51, max_group: int = 512) -> DataFrame:
@@ -81,54 +86,60 @@ def shared_passages(docs: DataFrame, min_words: int = 51, max_group: int = 512)
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    width = len(_WORD_SHIFTS)
-    coded = settle(docs.select(document_key(), whole_text()).mapInArrow(_code_words, from_arrow_schema(_CODED)))
-    found = _without_repeats(coded, width * min_words, max_group, within_document=False)
-    spans = found.select("doc_id", "digest", F.inline("spans")).distinct()
-    whole_words = F.floor(F.col("end") / width) - F.ceil(F.col("start") / width)
-    return settle(spans.groupBy("doc_id").agg(F.sum(whole_words).alias("n_shared_words")))
+    texts, length = docs.select(document_key(), whole_text()), _WORD_BYTES * min_words
+    found = _find_repeats(texts, _code_words, length, max_group, within_document=False)
+    counted = found.select("key.doc_id", F.arrow_udf(_covered_words, "long")("found").alias("words"))
+    return settle(counted.groupBy("doc_id").agg(F.sum("words").alias("n_shared_words")))
 
 
-def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in regroup(batches, _BATCH_BYTES):
-        words = number_words(pc.ascii_split_whitespace(batch["text"]))
-        spelled = (words.vocabulary[:, None] >> _WORD_SHIFTS & 0x7F | _WORD_MARKS).astype(np.uint8)
-        texts = np.split(spelled.take(words.codes, axis=0), np.cumsum(words.lengths)[:-1])
-        yield pa.record_batch([batch["key"], [text.tobytes() for text in texts]], _CODED)
+def _code_words(texts: pa.Array) -> list[bytes]:
+    words = number_words(pc.ascii_split_whitespace(texts))
+    spelled = (words.vocabulary[:, None] >> _WORD_SHIFTS & 0x7F | _WORD_MARKS).astype(np.uint8)
+    return [text.tobytes() for text in np.split(spelled.take(words.codes, axis=0), np.cumsum(words.lengths)[:-1])]
+
+
+def _covered_words(found: pa.Array) -> pa.Array:
+    """A span may begin or end within a word's code, and only whole words count."""
+
+    def words(stretches: list[list[int]]) -> int:
+        return sum(end // _WORD_BYTES - math.ceil(start / _WORD_BYTES) for start, end in _merged(stretches))
 
+    return pa.array(map(words, found.to_pylist()), pa.int64())
 
-def _without_repeats(texts: DataFrame, length: int, max_group: int, within_document: bool) -> DataFrame:
-    """Cut the repeated windows out of `texts(key, text)`. A repeat `within_document` may or may not count."""
+
+def _find_repeats(texts: DataFrame, spell: _Spell, length: int, max_group: int, within_document: bool) -> DataFrame:
+    """Per `key`, the stretches `found` to be repeated in the bytes that `spell` makes of each text."""
     windows = Windows(length)
-    segments = _subdivide_crowds(_shared_segments(texts, windows), windows, max_group)
+    segments = _subdivide_crowds(_shared_segments(texts, spell, windows), windows, max_group)
     spans = _repeated_spans(segments, length, within_document)
-    found = (
+    return (
         join_lookup(segments.select("name", "key", "starts"), spans, ["name"], "inner")
         .withColumn("base", F.explode("starts"))
         .groupBy("key")
         .agg(F.collect_set(F.array(F.col("base") + F.col("start"), F.col("base") + F.col("end"))).alias("found"))
     )
-    return texts.join(settle(found), "key", "left").mapInArrow(_remove_spans, from_arrow_schema(_RESULT))
 
 
-def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
+def _shared_segments(texts: DataFrame, spell: _Spell, windows: Windows) -> DataFrame:
     """The segments whose group has another one. Their bytes are cut out only once that is known."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, _BATCH_BYTES):
-            found = [windows.segments(text) for text in batch["text"].to_pylist()]
+            found = [windows.segments(text) for text in spell(batch["text"])]
             cuts = pa.StructArray.from_arrays(list(np.concatenate(found).T), type=_CUT)
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.record_batch({"key": batch["key"], "cuts": pa.ListArray.from_arrays(offsets, cuts)})
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, _BATCH_BYTES):
-            found = (_segment_rows(row["key"], [0], row["text"], row["cuts"]) for row in batch.to_pylist())
+            wanted = zip(batch["key"].to_pylist(), spell(batch["text"]), batch["cuts"].to_pylist())
+            found = (_segment_rows(key, [0], text, cuts) for key, text, cuts in wanted)
             yield pa.RecordBatch.from_pylist([row for rows in found for row in rows], _SEGMENTS)
 
     cuts = settle(texts.mapInArrow(locate, from_arrow_schema(_CUTS))).select("key", F.inline("cuts"))
-    shared = settle(cuts.groupBy("group").count().where("count > 1").select("group"))
-    wanted = cuts.join(shared, "group").groupBy("key").agg(F.collect_set(F.array(*_CUT.names)).alias("cuts"))
+    shared = settle(cuts.groupBy("group").count().where("count > 1"))
+    repeatable = lookup_in_lanes(cuts, shared, ["group"], "count", ["key", "start"], "inner")
+    wanted = repeatable.groupBy("key").agg(F.collect_set(F.array(*_CUT.names)).alias("cuts"))
     return settle(texts.join(settle(wanted), "key").mapInArrow(cut_out, from_arrow_schema(_SEGMENTS)))
 
 
@@ -218,12 +229,19 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in regroup(batches, _BATCH_BYTES):
         rows = []
         for row in batch.to_pylist():
-            text, spans, kept, done = row["text"], [], [], 0
-            for start, end in sorted(row["found"] or ()):
-                if start > done or not spans:
-                    kept.append(text[done:start])
-                    spans.append({"start": start})
-                spans[-1]["end"] = done = max(done, end)
-            kept.append(text[done:])
-            rows.append({**row["key"], "n_bytes": len(text), "spans": spans, "kept": b"".join(kept)})
+            text, spans = row["text"], _merged(row["found"] or ())
+            edges = [0, *(edge for span in spans for edge in span), len(text)]
+            kept = b"".join(text[start:end] for start, end in batched(edges, 2))
+            rows.append({"doc_id": row["key"]["doc_id"], "n_bytes": len(text), "spans": spans, "kept": kept})
         yield pa.RecordBatch.from_pylist(rows, _RESULT)
+
+
+def _merged(stretches: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """The maximal spans that some `(start, end)` cover, in order."""
+    spans = []
+    for start, end in sorted(stretches):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
+        else:
+            spans.append((start, end))
+    return spans
