@@ -28,7 +28,8 @@ def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFr
 def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
     """The `size` lowest hashes of the whole text's phrases, in ascending order, as eight hex digits each.
 
-    Equal texts have equal fingerprints. Null and empty texts have the empty one.
+    Equal texts have equal fingerprints. Null and empty texts have the empty one. A text has to fit the memory of a task
+    some twenty times, for its phrases.
     """
     return fingerprints([text], size)[0]
 

@@ -23,7 +23,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     The shards' row counts are at most one apart. The order depends on the rows, `seed` and `bucket_bytes`, and not
     on partitioning. Each bucket is one task, so raise `bucket_bytes` with the corpus, up to about a tenth of a task's
     memory. Columns may hold anything, nulls included. Repeated rows are all kept and placed independently of one
-    another, and an empty table stays empty.
+    another, and an empty table stays empty. A record longer than `bucket_bytes` makes its bucket that much larger.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

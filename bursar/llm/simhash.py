@@ -40,7 +40,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints are linked at up to `max_distance` differing bits, and links form chains. Texts without words, null
     included, have the fingerprint 0 and are linked like any other. Repeated rows are each returned. The component's
-    id is null only if all its rows lack one. Other columns are ignored.
+    id is null only if all its rows lack one. Other columns are ignored. A text has to fit the memory of a task some ten
+    times.
     """
     prints = settle(docs.select(doc_id(), simhash(text_bytes(), shingle_words).alias("fingerprint")))
     firsts = _first_of_component(prints, F.col("doc_id"), max_distance)

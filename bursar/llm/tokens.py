@@ -39,7 +39,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     unsigned 32-bit integers. A null or empty text is one piece with only `end_id`, and repeated rows each have their
     pieces. The names of special tokens are ordinary text, so no document can forge one. Other columns are ignored.
 
-    `tokenizer_file` is a local JSON file for the `tokenizers` library. It is sent to the executors from here.
+    `tokenizer_file` is a local JSON file for the `tokenizers` library. It is sent to the executors from here. A text
+    has to fit the memory of a task some twenty times.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
