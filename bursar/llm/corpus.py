@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from bursar.plans.ordered import BLOCK, Ordering
 from bursar.session import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_INTERMEDIATE: ContextVar[list[DataFrame]] = ContextVar("intermediate")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,9 +51,24 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows.select("*"))
+        stored = materialize(rows.select("*"))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+    _INTERMEDIATE.get([]).append(stored)
+    return stored
+
+
+def settle_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`settle` what `compute` returns, and have Spark's cleaner release at once what it settled on the way there."""
+    token = _INTERMEDIATE.set(made := [])
+    try:
+        result = settle(compute())
+    finally:
+        _INTERMEDIATE.reset(token)
+    cleaner = result.sparkSession._jsc.sc().cleaner()
+    for stored in made[:-1] if cleaner.isDefined() else ():
+        cleaner.get().doCleanCheckpoint(stored._jdf.queryExecution().analyzed().rdd().id())
+    return result
 
 
 def with_total_before(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:

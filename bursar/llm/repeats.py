@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from bursar.llm.anchors import Windows
 from bursar.llm.batches import number_words, ranges, regroup
-from bursar.llm.corpus import document_key, settle, shuffle_width, text_bytes, whole_text
+from bursar.llm.corpus import document_key, settle, settle_only_result, shuffle_width, text_bytes, whole_text
 from bursar.llm.suffix_sort import suffix_array
 from bursar.plans.joins import join_lookup, lookup_in_lanes
 from bursar.plans.small import broadcast_if_small
@@ -87,9 +87,13 @@ def shared_passages(docs: DataFrame, min_words: int = 51, max_group: int = 512)
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts, length = docs.select(document_key(), whole_text()), _WORD_BYTES * min_words
-    found = _find_repeats(texts, _code_words, length, max_group, within_document=False)
-    counted = found.select("key.doc_id", F.arrow_udf(_covered_words, "long")("found").alias("words"))
-    return settle(counted.groupBy("doc_id").agg(F.sum("words").alias("n_shared_words")))
+
+    def count_words() -> DataFrame:
+        found = _find_repeats(texts, _code_words, length, max_group, within_document=False)
+        counted = found.select("key.doc_id", F.arrow_udf(_covered_words, "long")("found").alias("words"))
+        return counted.groupBy("doc_id").agg(F.sum("words").alias("n_shared_words"))
+
+    return settle_only_result(count_words)
 
 
 def _code_words(texts: pa.Array) -> list[bytes]:

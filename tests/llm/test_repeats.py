@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from bursar.llm.anchors import Windows
 from bursar.llm.queries import repeated_and_shared_passages
 from bursar.llm.repeats import remove_repeats, shared_passages
 from bursar.llm.suffix_sort import suffix_array
+from bursar.session import shared_folder
 from tests.llm.corpora import Document, frame, numbered, odd_documents, prose
 
 repetitive = st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"ab" * 9, b"a" * 30]), max_size=60).map(b"".join)
@@ -104,6 +106,14 @@ def test_passages_of_short_words_are_shared_only_between_documents(spark, length
     assert dict(shared_passages(frame(spark, documents), length).collect()) == expected
 
 
+def test_the_search_for_shared_passages_leaves_only_its_result_in_the_shared_folder(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("rdd-*"))
+    shared = shared_passages(frame(spark, numbered([prose(1, 60)] * 2)))
+    assert len(set(folder.rglob("rdd-*")) - before) == 1
+    assert dict(shared.collect()) == {0: 60, 1: 60}
+
+
 def test_tables_without_repeats(spark):
     assert shared_passages(frame(spark, [])).collect() == []
     assert_matches_brute_force(spark, [], 400)
