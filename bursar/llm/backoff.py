@@ -76,7 +76,7 @@ def score_documents(
     blocks = _numbered(blocks)
     totals = blocks.agg(F.count("*"), F.sum("words"), F.sum(F.when(F.col("counted"), F.col("words")))).first()
     count, all_words, corpus_words = (total or 0 for total in totals)
-    bits = math.ceil(math.log2(max(all_words / layout.partition_grams, 2 * shuffle_width(docs.sparkSession))))
+    bits = math.ceil(math.log2(max(all_words / layout.partition_grams, shuffle_width(docs.sparkSession), 2)))
 
     def joined(n: int) -> DataFrame:
         first_bits = min(bits, layout.fan_out_bits)
@@ -115,6 +115,8 @@ def _blocks(docs: DataFrame, layout: Layout) -> DataFrame:
             arrays = {name: [deflate(values)] for name, values in words._asdict().items()}
             doc_ids = pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"])
             yield pa.record_batch({"doc_ids": doc_ids, "words": [len(words.codes)], **arrays})
+        # The worker goes on to tasks in NumPy, which cannot use the memory that Arrow keeps for itself.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(doc_id(), whole_text()).mapInArrow(encode, _BLOCKS)
 
