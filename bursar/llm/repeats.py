@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -52,8 +52,7 @@ _SEGMENTS = pa.schema(
     }
 )
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
-
-_Spell = Callable[[pa.Array], list[bytes]]
+_CODED = pa.schema({"key": _KEY, "text": pa.binary()})
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 512) -> DataFrame:
@@ -69,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 512)
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(document_key(), text_bytes())
-    found = _find_repeats(texts, lambda some: some.to_pylist(), min_bytes, max_group, within_document=True)
+    found = _find_repeats(texts, min_bytes, max_group, within_document=True)
     cleaned = texts.join(settle(found), "key", "left").mapInArrow(_remove_spans, from_arrow_schema(_RESULT))
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -89,17 +88,20 @@ def shared_passages(docs: DataFrame, min_words: int = 51, max_group: int = 512)
     texts, length = docs.select(document_key(), whole_text()), _WORD_BYTES * min_words
 
     def count_words() -> DataFrame:
-        found = _find_repeats(texts, _code_words, length, max_group, within_document=False)
+        coded = settle(texts.mapInArrow(_code_words, from_arrow_schema(_CODED)))
+        found = _find_repeats(coded, length, max_group, within_document=False)
         counted = found.select("key.doc_id", F.arrow_udf(_covered_words, "long")("found").alias("words"))
         return counted.groupBy("doc_id").agg(F.sum("words").alias("n_shared_words"))
 
     return settle_only_result(count_words)
 
 
-def _code_words(texts: pa.Array) -> list[bytes]:
-    words = number_words(pc.ascii_split_whitespace(texts))
-    spelled = (words.vocabulary[:, None] >> _WORD_SHIFTS & 0x7F | _WORD_MARKS).astype(np.uint8)
-    return [text.tobytes() for text in np.split(spelled.take(words.codes, axis=0), np.cumsum(words.lengths)[:-1])]
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in regroup(batches, _BATCH_BYTES):
+        words = number_words(pc.ascii_split_whitespace(batch["text"]))
+        spelled = (words.vocabulary[:, None] >> _WORD_SHIFTS & 0x7F | _WORD_MARKS).astype(np.uint8)
+        texts = np.split(spelled.take(words.codes, axis=0), np.cumsum(words.lengths)[:-1])
+        yield pa.record_batch([batch["key"], [text.tobytes() for text in texts]], _CODED)
 
 
 def _covered_words(found: pa.Array) -> pa.Array:
@@ -111,10 +113,10 @@ def _covered_words(found: pa.Array) -> pa.Array:
     return pa.array(map(words, found.to_pylist()), pa.int64())
 
 
-def _find_repeats(texts: DataFrame, spell: _Spell, length: int, max_group: int, within_document: bool) -> DataFrame:
-    """Per `key`, the stretches `found` to be repeated in the bytes that `spell` makes of each text."""
+def _find_repeats(texts: DataFrame, length: int, max_group: int, within_document: bool) -> DataFrame:
+    """Per `key`, the stretches `found` to be repeated. A repeat `within_document` may or may not count."""
     windows = Windows(length)
-    segments = _subdivide_crowds(_shared_segments(texts, spell, windows), windows, max_group)
+    segments = _subdivide_crowds(_shared_segments(texts, windows), windows, max_group)
     spans = _repeated_spans(segments, length, within_document)
     return (
         join_lookup(segments.select("name", "key", "starts"), spans, ["name"], "inner")
@@ -124,19 +126,19 @@ def _find_repeats(texts: DataFrame, spell: _Spell, length: int, max_group: int,
     )
 
 
-def _shared_segments(texts: DataFrame, spell: _Spell, windows: Windows) -> DataFrame:
+def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
     """The segments whose group has another one. Their bytes are cut out only once that is known."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, _BATCH_BYTES):
-            found = [windows.segments(text) for text in spell(batch["text"])]
+            found = [windows.segments(text) for text in batch["text"].to_pylist()]
             cuts = pa.StructArray.from_arrays(list(np.concatenate(found).T), type=_CUT)
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.record_batch({"key": batch["key"], "cuts": pa.ListArray.from_arrays(offsets, cuts)})
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, _BATCH_BYTES):
-            wanted = zip(batch["key"].to_pylist(), spell(batch["text"]), batch["cuts"].to_pylist())
+            wanted = zip(batch["key"].to_pylist(), batch["text"].to_pylist(), batch["cuts"].to_pylist())
             found = (_segment_rows(key, [0], text, cuts) for key, text, cuts in wanted)
             yield pa.RecordBatch.from_pylist([row for rows in found for row in rows], _SEGMENTS)
 
