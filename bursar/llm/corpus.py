@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from bursar.plans.ordered import BLOCK, Ordering
 from bursar.session import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
 _INTERMEDIATE: ContextVar[list[DataFrame]] = ContextVar("intermediate")
 
 
@@ -47,17 +49,23 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Those shuffles are as large as the corpus and would otherwise stay on disk until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        stored = materialize(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    stored = materialize(_releasing_shuffles(rows))
     _INTERMEDIATE.get([]).append(stored)
     return stored
 
 
+def _releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """A DataFrame keeps the setting that it was made under, so the session's own is back before any job starts."""
+    settings = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            return rows.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+
+
 def settle_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
     """`settle` what `compute` returns, and have Spark's cleaner release at once what it settled on the way there."""
     token = _INTERMEDIATE.set(made := [])
