@@ -1,12 +1,12 @@
 """Dividing the windows of a text into groups by their content, so that equal windows always share a group.
 
-A window is any `length` consecutive bytes. Its anchor is the gram inside it with the lowest hash (Schleimer et al.,
+A window is any `length` consecutive symbols. Its anchor is the gram inside it with the lowest hash (Schleimer et al.,
 SIGMOD 2003). Neighbouring windows mostly have the same anchor, and together they cover one short segment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +14,18 @@ import xxhash
 
 from bursar.llm.batches import run_edges
 
-_WINDOWS_AT_ONCE = 1 << 18
+# So few that their hashes stay in the processor's cache.
+_WINDOWS_AT_ONCE = 15_000
 _POSITION_MASK = np.uint64(0xFFFFFFFF)
 _BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([value])) for value in range(256)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Windows:
+    """Windows over symbols of `unit` bytes each. All lengths and offsets count symbols."""
+
     length: int
+    unit: int = 1
 
     @property
     def gram(self) -> int:
@@ -33,33 +37,52 @@ class Windows:
         """The number of offsets that an anchor can have in its window."""
         return self.length - self.gram + 1
 
-    def segments(self, text: bytes) -> np.ndarray:
-        """A row `(group, start, size, anchor)` per segment. The anchor is an offset from the segment's start."""
-        data, found = np.frombuffer(text, np.uint8), [np.empty((0, 4), np.int64)]
-        for base in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
-            hashes = self._gram_hashes(data[base : base + _WINDOWS_AT_ONCE + self.length - 1])
-            anchors = self._lowest(hashes)
-            edges = run_edges(anchors)
-            starts, anchors = edges[:-1], anchors[edges[:-1]]
-            groups, sizes = hashes[anchors].view(np.int64), np.diff(edges) + self.length - 1
-            found.append(np.column_stack([groups, base + starts, sizes, anchors - starts]))
-        return np.concatenate(found)
+    def cut(self, text: bytes, start: int, end: int) -> bytes:
+        return text[start * self.unit : end * self.unit]
+
+    def segments(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A row `(group, start, size, anchor)` per segment, text by text, and the number of rows of each text.
+
+        The anchor is an offset from the segment's start. The texts are hashed laid end to end, and windows that leave
+        their text are trimmed off afterwards, so a text has the same segments whatever its neighbours.
+        """
+        bounds = np.cumsum([0, *map(len, texts)]) // self.unit
+        groups, starts, anchors = self._runs(b"".join(texts))
+        owners = np.searchsorted(bounds, anchors, "right") - 1
+        ends = np.minimum(np.append(starts + self.length - 1, bounds[-1])[1:], bounds[owners + 1])
+        starts = np.maximum(starts, bounds[owners])
+        rows = np.column_stack([groups, starts - bounds[owners], ends - starts, anchors - starts])
+        has_window = ends - starts >= self.length
+        return rows[has_window], np.bincount(owners[has_window], minlength=len(texts))
 
     def subdivide(self, segment: bytes, anchor: int, width: int) -> Iterator[tuple[int, int, int, int]]:
         """Cut a segment into finer ones, given as in `segments`, of at most `width` windows each.
 
         Windows whose anchors lie in the same band of `width` offsets all contain a core that is only `width - 1`
-        bytes shorter than they are. That core is the finer group, and at a width of 1 it is the window itself.
+        symbols shorter than they are. That core is the finer group, and at a width of 1 it is the window itself.
         """
-        nearest = anchor - (len(segment) - self.length)
+        nearest = anchor - (len(segment) // self.unit - self.length)
         for low in range(nearest - nearest % width, anchor + 1, width):
             high = min(low + width, self.places) - 1
             first, last = anchor - min(high, anchor), anchor - max(low, nearest)
-            core = segment[anchor - low : anchor - high + self.length]
+            core = self.cut(segment, anchor - low, anchor - high + self.length)
             yield xxhash.xxh3_64_intdigest(core, low) >> 1, first, last - first + self.length, anchor - first
 
-    def _gram_hashes(self, data: np.ndarray) -> np.ndarray:
-        hashes = _BYTE_HASHES.take(data)
+    def _runs(self, text: bytes) -> np.ndarray:
+        """The groups, first windows and anchors of the runs of windows that have the same anchor."""
+        symbols, found = np.frombuffer(text, np.uint8).reshape(-1, self.unit), [np.empty((3, 0), np.int64)]
+        for base in range(0, len(symbols) - self.length + 1, _WINDOWS_AT_ONCE):
+            hashes = self._gram_hashes(symbols[base : base + _WINDOWS_AT_ONCE + self.length - 1])
+            anchors = self._lowest(hashes)
+            starts = run_edges(anchors)[:-1]
+            found.append([hashes[anchors[starts]].view(np.int64), base + starts, base + anchors[starts]])
+        runs = np.hstack(found)
+        return runs[:, np.diff(runs[2], prepend=-1) != 0]
+
+    def _gram_hashes(self, symbols: np.ndarray) -> np.ndarray:
+        hashes = _BYTE_HASHES.take(symbols[:, 0])
+        for further in symbols.T[1:]:
+            hashes = hashes * (_BYTE_HASHES[-1] | np.uint64(1)) + _BYTE_HASHES.take(further)
         for step in range(self.gram.bit_length() - 1):
             half = 1 << step
             hashes = hashes[:-half] * (_BYTE_HASHES[step] | np.uint64(1)) + hashes[half:]

@@ -12,7 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,10 @@ from bursar.plans.joins import join_lookup, lookup_in_lanes
 from bursar.plans.small import broadcast_if_small
 
 _BATCH_BYTES = 2 << 20
-_PART_BYTES = 1 << 19
+_PART_BYTES = 1 << 18
 _PAIRS_AT_ONCE = 1 << 12
 _SUBDIVISION = 8
-# A word is coded as three bytes of seven hash bits each. The top bit marks its first, so no match is out of step.
 _WORD_BYTES = 3
-_WORD_SHIFTS, _WORD_MARKS = np.array([0, 7, 14], np.uint64), np.array([0x80, 0, 0], np.uint64)
 
 _KEY = pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})
 _CUT = pa.struct({"group": pa.int64(), "start": pa.int64(), "size": pa.int64(), "anchor": pa.int64()})
@@ -68,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 512)
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(document_key(), text_bytes())
-    found = _find_repeats(texts, min_bytes, max_group, within_document=True)
+    found = _find_repeats(texts, Windows(min_bytes), max_group, within_document=True)
     cleaned = texts.join(settle(found), "key", "left").mapInArrow(_remove_spans, from_arrow_schema(_RESULT))
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -77,19 +75,19 @@ def shared_passages(docs: DataFrame, min_words: int = 51, max_group: int = 512)
     """Per `doc_id` that has any, the `n_shared_words` in passages of `min_words` that another document has too.
 
     A passage of short words can stay under a limit in bytes. This search runs the same suffix arrays over the texts'
-    words, those between ASCII white space, each coded by a hash of 21 bits. So a passage that differs from another in
-    a single word is taken for equal once in two million times.
+    words, those between ASCII white space, each coded by a hash of 24 bits. So a passage that differs from another in
+    a single word is taken for equal once in sixteen million times.
 
     Rows that are equal in id and text are one document, and other rows with the same id add up. Null and empty texts
     share nothing, and other columns are ignored.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts, length = docs.select(document_key(), whole_text()), _WORD_BYTES * min_words
+    texts = docs.select(document_key(), whole_text())
 
     def count_words() -> DataFrame:
         coded = settle(texts.mapInArrow(_code_words, from_arrow_schema(_CODED)))
-        found = _find_repeats(coded, length, max_group, within_document=False)
+        found = _find_repeats(coded, Windows(min_words, _WORD_BYTES), max_group, within_document=False)
         counted = found.select("key.doc_id", F.arrow_udf(_covered_words, "long")("found").alias("words"))
         return counted.groupBy("doc_id").agg(F.sum("words").alias("n_shared_words"))
 
@@ -99,25 +97,30 @@ def shared_passages(docs: DataFrame, min_words: int = 51, max_group: int = 512)
 def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regroup(batches, _BATCH_BYTES):
         words = number_words(pc.ascii_split_whitespace(batch["text"]))
-        spelled = (words.vocabulary[:, None] >> _WORD_SHIFTS & 0x7F | _WORD_MARKS).astype(np.uint8)
-        texts = np.split(spelled.take(words.codes, axis=0), np.cumsum(words.lengths)[:-1])
-        yield pa.record_batch([batch["key"], [text.tobytes() for text in texts]], _CODED)
+        spelled = words.vocabulary.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
+        offsets = np.append(0, np.cumsum(words.lengths) * _WORD_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelled.take(words.codes, axis=0).tobytes())]
+        yield pa.record_batch([batch["key"], pa.Array.from_buffers(pa.binary(), len(batch), buffers)], _CODED)
 
 
 def _covered_words(found: pa.Array) -> pa.Array:
-    """A span may begin or end within a word's code, and only whole words count."""
+    return pa.array([sum(end - start for start, end in _merged(own)) for own in _unpack(found, 2)], pa.int64())
 
-    def words(stretches: list[list[int]]) -> int:
-        return sum(end // _WORD_BYTES - math.ceil(start / _WORD_BYTES) for start, end in _merged(stretches))
 
-    return pa.array(map(words, found.to_pylist()), pa.int64())
+def _unpack(lists: pa.ListArray, width: int) -> Iterator[list[list[int]]]:
+    """Lists of arrays of `width` integers as Python lists, with null as empty. Arrow's own way is far slower."""
+    rows = iter(lists.flatten().flatten().to_numpy().reshape(-1, width).tolist())
+    return (list(islice(rows, count)) for count in lists.value_lengths().fill_null(0).to_numpy().tolist())
 
 
-def _find_repeats(texts: DataFrame, length: int, max_group: int, within_document: bool) -> DataFrame:
+def _values(binaries: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    return binaries.to_numpy(zero_copy_only=False).tolist()
+
+
+def _find_repeats(texts: DataFrame, windows: Windows, max_group: int, within_document: bool) -> DataFrame:
     """Per `key`, the stretches `found` to be repeated. A repeat `within_document` may or may not count."""
-    windows = Windows(length)
     segments = _subdivide_crowds(_shared_segments(texts, windows), windows, max_group)
-    spans = _repeated_spans(segments, length, within_document)
+    spans = _repeated_spans(segments, windows, within_document)
     return (
         join_lookup(segments.select("name", "key", "starts"), spans, ["name"], "inner")
         .withColumn("base", F.explode("starts"))
@@ -131,16 +134,15 @@ def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, _BATCH_BYTES):
-            found = [windows.segments(text) for text in batch["text"].to_pylist()]
-            cuts = pa.StructArray.from_arrays(list(np.concatenate(found).T), type=_CUT)
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            found, counts = windows.segments(_values(batch["text"]))
+            cuts = pa.StructArray.from_arrays(list(found.T), type=_CUT)
+            offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
             yield pa.record_batch({"key": batch["key"], "cuts": pa.ListArray.from_arrays(offsets, cuts)})
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, _BATCH_BYTES):
-            wanted = zip(batch["key"].to_pylist(), batch["text"].to_pylist(), batch["cuts"].to_pylist())
-            found = (_segment_rows(key, [0], text, cuts) for key, text, cuts in wanted)
-            yield pa.RecordBatch.from_pylist([row for rows in found for row in rows], _SEGMENTS)
+            wanted = zip(_values(batch["text"]), _unpack(batch["cuts"], len(_CUT)))
+            yield _segment_rows(batch["key"], (([0], text, cuts) for text, cuts in wanted), windows)
 
     cuts = settle(texts.mapInArrow(locate, from_arrow_schema(_CUTS))).select("key", F.inline("cuts"))
     shared = settle(cuts.groupBy("group").count().where("count > 1"))
@@ -149,14 +151,16 @@ def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
     return settle(texts.join(settle(wanted), "key").mapInArrow(cut_out, from_arrow_schema(_SEGMENTS)))
 
 
-def _segment_rows(key: dict, bases: list[int], text: bytes, cuts: Iterable[Iterable[int]]) -> Iterator[dict]:
-    """A row for each different segment of a `text` that stands at the offsets `bases` of its document."""
+def _segment_rows(keys: pa.Array, pieces: Iterable[tuple], windows: Windows) -> pa.RecordBatch:
+    """A row for each different segment of each key's piece `(bases, text, cuts)`, which stands at offsets `bases`."""
     starts = defaultdict(list)
-    for group, start, size, anchor in cuts:
-        starts[group, anchor, text[start : start + size]].extend(base + start for base in bases)
-    for (group, anchor, segment), found in starts.items():
-        name = xxhash.xxh3_128_digest(segment)
-        yield {"key": key, "starts": found, "group": group, "anchor": anchor, "segment": segment, "name": name}
+    for row, (bases, text, cuts) in enumerate(pieces):
+        for group, start, size, anchor in cuts:
+            starts[row, group, anchor, windows.cut(text, start, start + size)] += [base + start for base in bases]
+    rows, groups, anchors, segments = zip(*starts) if starts else [()] * 4
+    names = list(map(xxhash.xxh3_128_digest, segments))
+    owners = keys.take(pa.array(rows, pa.int64()))
+    return pa.record_batch([owners, list(starts.values()), groups, anchors, segments, names], _SEGMENTS)
 
 
 def _subdivide_crowds(segments: DataFrame, windows: Windows, max_group: int) -> DataFrame:
@@ -176,16 +180,14 @@ def _subdivide_crowds(segments: DataFrame, windows: Windows, max_group: int) ->
 def _subdivide(segments: DataFrame, windows: Windows, width: int) -> DataFrame:
     def subdivide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                cuts = windows.subdivide(row["segment"], row["anchor"], width)
-                rows.extend(_segment_rows(row["key"], row["starts"], row["segment"], cuts))
-            yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
+            rows = zip(batch["starts"].to_pylist(), _values(batch["segment"]), batch["anchor"].to_pylist())
+            pieces = ((starts, segment, windows.subdivide(segment, anchor, width)) for starts, segment, anchor in rows)
+            yield _segment_rows(batch["key"], pieces, windows)
 
     return segments.mapInArrow(subdivide, from_arrow_schema(_SEGMENTS))
 
 
-def _repeated_spans(segments: DataFrame, length: int, within_document: bool) -> DataFrame:
+def _repeated_spans(segments: DataFrame, windows: Windows, within_document: bool) -> DataFrame:
     """The stretches `(name, start, end)` of each different segment that repeated windows cover."""
     holder = F.xxhash64("key")
     is_copied = F.sum(F.size("starts")) > 1 if within_document else F.min(holder) != F.max(holder)
@@ -196,22 +198,22 @@ def _repeated_spans(segments: DataFrame, length: int, within_document: bool) ->
         .agg(is_copied.alias("copied"), F.min(holder).alias("holder"))
         .withColumn("part", F.pmod(F.xxhash64("group"), F.lit(parts)))
         .groupBy("part")
-        .applyInArrow(lambda part: _search_part(part, length, within_document), "name binary, start long, end long")
+        .applyInArrow(lambda part: _search_part(part, windows, within_document), "name binary, start long, end long")
     )
 
 
-def _search_part(part: pa.Table, length: int, within_document: bool) -> pa.Table:
-    segments = part["segment"].to_pylist()
-    text, sizes = b"".join(segments), np.array([len(segment) for segment in segments])
+def _search_part(part: pa.Table, windows: Windows, within_document: bool) -> pa.Table:
+    length, unit = windows.length, windows.unit
+    text, sizes = b"".join(_values(part["segment"])), pc.binary_length(part["segment"]).to_numpy() // unit
     bases, window_counts = np.cumsum(sizes) - sizes, sizes - length + 1
     # The number of copies of the window at each position, and 0 where a window would leave its segment.
-    copies = np.zeros(len(text), np.int8)
+    copies = np.zeros(len(text) // unit, np.int8)
     copies[ranges(bases, window_counts)] = np.repeat(1 + part["copied"].to_numpy(), window_counts)
 
-    order = suffix_array(text, length)
+    order = suffix_array(text, length, unit)
     order = order[copies[order] > 0]
     equal = np.zeros(len(order) - 1, bool)
-    content = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)
+    content = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length * unit)[::unit]
     for first in range(0, len(order) - 1, _PAIRS_AT_ONCE):
         read = content[order[first : first + _PAIRS_AT_ONCE + 1]]
         equal[first : first + _PAIRS_AT_ONCE] = (read[1:] == read[:-1]).all(axis=1)
@@ -233,13 +235,15 @@ def _search_part(part: pa.Table, length: int, within_document: bool) -> pa.Table
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regroup(batches, _BATCH_BYTES):
-        rows = []
-        for row in batch.to_pylist():
-            text, spans = row["text"], _merged(row["found"] or ())
-            edges = [0, *(edge for span in spans for edge in span), len(text)]
-            kept = b"".join(text[start:end] for start, end in batched(edges, 2))
-            rows.append({"doc_id": row["key"]["doc_id"], "n_bytes": len(text), "spans": spans, "kept": kept})
-        yield pa.RecordBatch.from_pylist(rows, _RESULT)
+        spans = [_merged(stretches) for stretches in _unpack(batch["found"], 2)]
+        kept = list(map(_without, _values(batch["text"]), spans))
+        sizes = pc.binary_length(batch["text"]).cast(pa.int64())
+        yield pa.record_batch([batch["key"].field("doc_id"), sizes, spans, kept], _RESULT)
+
+
+def _without(text: bytes, spans: Sequence[tuple[int, int]]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return b"".join(text[start:end] for start, end in batched(edges, 2))
 
 
 def _merged(stretches: Iterable[Sequence[int]]) -> list[tuple[int, int]]:

@@ -11,34 +11,34 @@ GRAM = 7
 _WAVES = 16
 
 
-def suffix_array(text: bytes, depth: int) -> np.ndarray:
-    """The starts of all suffixes of `text`, sorted by at least their first `depth` bytes.
+def suffix_array(text: bytes, depth: int, unit: int = 1) -> np.ndarray:
+    """The starts of all suffixes of a `text` of `unit`-byte symbols, sorted by at least their first `depth` symbols.
 
     Suffixes are first put into buckets by their leading q-gram, and each position points to its bucket. A bucket is
     then refined, again and again, by sorting it on the pointers found at later offsets. Pointers are updated in
     place and buckets are finished in waves, so a later wave finds most of its order already in the pointers.
     """
-    size = len(text)
-    grams = np.ndarray(size, ">u8", text + bytes(8), strides=1).astype(np.uint64) & ~np.uint64(0xFF)
-    grams |= np.minimum(np.arange(size, 0, -1), GRAM).astype(np.uint64)
+    size, gram = len(text) // unit, GRAM // unit
+    grams = np.ndarray(size, ">u8", text + bytes(8), strides=unit).astype(np.uint64) >> (64 - 8 * gram * unit) << 8
+    grams |= np.minimum(np.arange(size, 0, -1), gram).astype(np.uint64)
     order, pointers = np.arange(size), np.zeros(size + 1, np.int64)
     tied = _split_buckets(order, pointers, np.arange(size), grams)
     wave_starts = np.searchsorted(pointers[order[tied]], np.arange(1, _WAVES) * size // _WAVES)
     for ranks in np.split(tied, wave_starts):
-        _refine(order, pointers, ranks, depth)
+        _refine(order, pointers, ranks, depth, gram)
     return order
 
 
-def _refine(order: np.ndarray, pointers: np.ndarray, ranks: np.ndarray, depth: int) -> None:
-    """Refine the whole buckets at `ranks`, then their sub-buckets, until each is single or agrees on `depth` bytes."""
-    bits, offset = len(pointers).bit_length(), GRAM
+def _refine(order: np.ndarray, pointers: np.ndarray, ranks: np.ndarray, depth: int, gram: int) -> None:
+    """Refine the whole buckets at `ranks`, then their sub-buckets, until each is single or agrees to the `depth`."""
+    bits, offset = len(pointers).bit_length(), gram
     while len(ranks) and offset < depth:
         suffixes = order[ranks]
         keys = pointers[suffixes]
         # One sort key has room for several pointers. Offsets beyond the text are clipped to the last one, which is 0.
         for _ in range(63 // bits - 1):
             keys = keys << bits | pointers.take(suffixes + offset, mode="clip")
-            offset += GRAM
+            offset += gram
         ranks = _split_buckets(order, pointers, ranks, keys)
 
 

@@ -64,7 +64,7 @@ def test_suffixes_are_sorted_to_the_depth(text, depth):
 @settings(deadline=None)
 def test_every_window_has_one_group_and_equal_windows_share_it(text, length, width):
     windows = Windows(length)
-    coarse = windows.segments(text).tolist()
+    coarse = windows.segments([text])[0].tolist()
     fine = [
         (group, start + offset, size, 0)
         for _, start, whole, anchor in coarse
@@ -77,6 +77,28 @@ def test_every_window_has_one_group_and_equal_windows_share_it(text, length, wid
         assert len(by_content) == len(dict(by_content))
 
 
+@given(repetitive, st.sampled_from([1, 3, 20, 5000]), st.sampled_from([2, 3]))
+@settings(deadline=None)
+def test_suffixes_of_wider_symbols_are_sorted_to_the_depth(text, depth, unit):
+    size = len(text) // unit
+    text = text[: size * unit]
+    order = suffix_array(text, depth, unit).tolist()
+    heads = [text[at * unit : (at + depth) * unit] for at in order]
+    assert sorted(order) == list(range(size)) and heads == sorted(heads)
+
+
+@given(st.lists(repetitive, max_size=5), st.sampled_from([1, 2, 5, 24]), st.sampled_from([1, 3]))
+@settings(deadline=None)
+def test_a_text_has_the_same_segments_whatever_its_neighbours(texts, length, unit):
+    # The first text ends just before the first slice that is hashed at once, so the others straddle that edge.
+    texts = [random.Random(0).randbytes(14_980 * unit), *(text[: len(text) // unit * unit] for text in texts)]
+    windows = Windows(length, unit)
+    alone = [windows.segments([text])[0].tolist() for text in texts]
+    rows, counts = windows.segments(texts)
+    assert rows.tolist() == [row for own in alone for row in own]
+    assert counts.tolist() == [len(own) for own in alone]
+
+
 def test_boundaries_overlaps_and_odd_rows(spark):
     exact, short, split = prose(1, 200)[:400], prose(2, 200)[:399], prose(3, 200)[:500]
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", split, split[:250], split[250:]]
