@@ -12,7 +12,7 @@ from bursar.functions.assets import is_stable
 from bursar.functions.numbers import or_zero, total
 from bursar.operators.pairs import Pairs, exceeds
 from bursar.operators.runs import at_end, change, of_runs, run_ends, totals_per_end
-from bursar.plans.joins import join_lookup
+from bursar.plans.joins import crowded_keys, join_in_lanes, join_lookup
 from bursar.plans.ordered import rank_largest_first
 from bursar.plans.small import broadcast_if_small
 from bursar.session import materialize
@@ -142,13 +142,16 @@ def breaking_assets(holdings: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_D
 def account_drilldown(
     holdings: DataFrame, positions: DataFrame, runs: DataFrame, desk: Desk = DEFAULT_DESK
 ) -> DataFrame:
-    """For each of the `breaking_assets`, the accounts whose own raw gap moved, and their share of all such moves."""
+    """For each of the `breaking_assets`, the accounts whose own raw gap moved, and their share of all such moves.
+
+    The accounts of an asset that very many of them hold are spread over several tasks.
+    """
     ends = breaking_assets(holdings, runs, desk).join(run_ends(broadcast_if_small(runs)), "run_id")
     own_gap = or_zero("current_quantity") - or_zero("global_desired_quantity")
+    crypto, keys = of_runs(positions, runs).where(~is_stable(desk)), ["epoch", "asset"]
+    crowded = crowded_keys(materialize(crypto.groupBy(*keys).count()), keys, "count")
     moves = materialize(
-        of_runs(positions, runs)
-        .where(~is_stable(desk))
-        .join(ends, ["epoch", "asset"])
+        join_in_lanes(crypto, ends, keys, crowded, ["account", "current_quantity"], "inner")
         .groupBy("run_id", "asset", "account")
         .agg(*totals_per_end({"gap": own_gap}))
         .select("run_id", "asset", "account", change("gap").alias("change_native"))

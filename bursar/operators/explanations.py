@@ -14,13 +14,14 @@ from bursar.functions.nulls import present
 from bursar.functions.times import day_of, midnight
 from bursar.operators.breaks import unexplained
 from bursar.operators.flows import REPORTING_LAG, daily_net_flows
-from bursar.plans.joins import join_lookup
+from bursar.plans.joins import crowded_keys, join_in_lanes, join_lookup
 from bursar.plans.latest import latest_per_key
 from bursar.plans.ordered import Ordering
 from bursar.plans.small import broadcast_if_small, pin
 from bursar.session import materialize
 
 _BREAK = ["run_id", "asset"]
+_ASSET_DAY = ["asset", "day"]
 _RECORD = ("source", "mutation_id", "recorded_at")
 _ROUNDING = 1e-9
 # No fit counts as closer than this share of its break, because rounded amounts can agree exactly by chance.
@@ -65,14 +66,16 @@ def explain_breaks(
         *_BREAK, "breaks_native", "breaks_nominal", "price_t", F.abs("breaks_nominal").alias("size")
     )
     breaks, records = materialize(latest_per_key(sized, _BREAK, ["size"])), _records(ledger, rewards, desk)
-    reach = materialize(_reach(records, _days_around(breaks, runs, margin)))
+    daily = materialize(_daily(records))
+    reach = materialize(_reach(daily, _days_around(breaks, runs, margin)))
 
     # Two bounds that lose no fit: one suspect of a pair accounts for about half the break, and the other for at
     # least what the largest record leaves over.
     slack = tolerance**2 + _ROUNDING
     is_large = _share("suspect") >= 0.5 - slack
     reachable = breaks.join(reach.where(F.col("largest_share") >= 0.5 - slack), _BREAK)
-    nearby = _near_breaks(records, _days_around(reachable, runs, margin), margin)
+    crowded = crowded_keys(daily, _ASSET_DAY, "records")
+    nearby = _near_breaks(records, _days_around(reachable, runs, margin), crowded, margin)
     suspects = _suspects(nearby).where(is_large | (_share("suspect") >= 1 - F.col("largest_share") - slack))
     proposals = _proposals(materialize(_with_neighbours(suspects.select(*breaks.columns, "suspect"), is_large)))
 
@@ -132,29 +135,36 @@ def _days_around(breaks: DataFrame, runs: DataFrame, margin: timedelta) -> DataF
     return periods.withColumn("day", F.explode(days))
 
 
-def _reach(records: DataFrame, days: DataFrame) -> DataFrame:
-    """Per break, the number of records on its `days` and the largest share of it that one could account for."""
+def _daily(records: DataFrame) -> DataFrame:
+    """Per asset and day, the number of `records` and the `largest` amount that one could account for."""
     largest = F.max(F.greatest(F.abs("amount"), F.abs("erased")))
-    daily = records.groupBy("asset", "day").agg(F.count("*").alias("records"), largest.alias("largest"))
+    return records.groupBy(*_ASSET_DAY).agg(F.count("*").alias("records"), largest.alias("largest"))
+
+
+def _reach(daily: DataFrame, days: DataFrame) -> DataFrame:
+    """Per break, the number of records on its `days` and the largest share of it that one could account for."""
     share = F.col("largest") / F.abs("breaks_native")
-    by_break = days.join(daily, ["asset", "day"]).groupBy(*_BREAK)
+    by_break = days.join(daily, _ASSET_DAY).groupBy(*_BREAK)
     return by_break.agg(F.sum("records").alias("records"), F.max(share).alias("largest_share"))
 
 
-def _near_breaks(records: DataFrame, days: DataFrame, margin: timedelta) -> DataFrame:
-    """Each break with its asset's records around the run, whether they lie `inside` it, and their `evidence`."""
+def _near_breaks(records: DataFrame, days: DataFrame, crowded: DataFrame, margin: timedelta) -> DataFrame:
+    """Each break with its asset's records around the run, whether they lie `inside` it, and their `evidence`.
+
+    The records of a `crowded` asset and day are spread over several tasks.
+    """
     moment, start, end = F.col("recorded_at"), F.col("time_t_1"), F.col("time_t")
     is_reward = F.col("source") == "reward"
     last = F.when(is_reward, end + REPORTING_LAG).otherwise(end)
     inside = F.when(is_reward, moment >= start).otherwise(moment > start) & (moment <= last)
 
-    wanted = materialize(records.join(days, ["asset", "day"], "left_semi"))
+    searched = days.select(*_ASSET_DAY).distinct()
+    wanted = materialize(join_in_lanes(records, searched, _ASSET_DAY, crowded, _RECORD, "inner"))
     booking = ["asset", "source", "account", "recorded_at", "amount"]
     twins = wanted.groupBy(*booking).agg(F.count("*").alias("bookings")).where("bookings > 1")
     evidence = F.when(present("bookings"), "twin").when(F.col("arrived_late"), "late_arrival")
     return (
-        join_lookup(wanted, twins, booking)
-        .join(days, ["asset", "day"])
+        join_in_lanes(join_lookup(wanted, twins, booking), days, _ASSET_DAY, crowded, _RECORD, "inner")
         .where(moment.between(start - margin, last + margin))
         .withColumns({"inside": inside, "evidence": evidence})
     )
