@@ -129,7 +129,9 @@ def test_passages_of_short_words_are_shared_only_between_documents(spark, length
 
 
 def test_the_search_for_shared_passages_leaves_only_its_result_in_the_shared_folder(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
+    shared_folder(spark)
+    # Other sessions may be writing to the shared folder too. Each has its own folder in there.
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(folder.rglob("rdd-*"))
     shared = shared_passages(frame(spark, numbered([prose(1, 60)] * 2)))
     assert len(set(folder.rglob("rdd-*")) - before) == 1
