@@ -108,18 +108,25 @@ class Scanner:
     def spans(self, text: str) -> list[Span]:
         """All findings, by start and then in the order of `KINDS`. A pattern's finding is not repeated as novel.
 
-        A novel value is reported wherever it stands in the text, and so is each further `copy` of an assigned one.
+        A pattern's span is its whole match, so that of an assignment begins at the name. A novel value is reported
+        wherever it stands in the text, and so is each further `copy` of an assigned one.
         """
-        assigns, lowered = _ASSIGNED_VALUE.search(text), text.lower()
-        found = [span for kind in BASE_KINDS if assigns or kind != "assign" for span in _base_spans(text, kind)]
-        if assigns or "bearer " in lowered or "basic " in lowered:
-            known = {(span.start, span.end) for span in found}
-            assigned = {text[span.start : span.end] for span in found if span.kind == "assign"}
-            found += [span for span in self._further_spans(text, assigned) if (span.start, span.end) not in known]
+        found = (span for span, _ in self._findings(text))
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     def redact(self, text: str) -> str:
-        return MARKER.join(_between(text, (span[1:] for span in self.spans(text))))
+        """Put a `MARKER` in place of the secrets. An assignment loses its value and keeps its name."""
+        return MARKER.join(_between(text, sorted(secret for _, secret in self._findings(text))))
+
+    def _findings(self, text: str) -> list[tuple[Span, tuple[int, int]]]:
+        """Each span, with the start and end of the secret in it."""
+        assigns, lowered = _ASSIGNED_VALUE.search(text), text.lower()
+        found = [each for kind in BASE_KINDS if assigns or kind != "assign" for each in _base_findings(text, kind)]
+        if assigns or "bearer " in lowered or "basic " in lowered:
+            known = {secret for _, secret in found}
+            assigned = {text[start:end] for span, (start, end) in found if span.kind == "assign"}
+            found += [(span, span[1:]) for span in self._further_spans(text, assigned) if span[1:] not in known]
+        return found
 
     def _further_spans(self, text: str, assigned: set[str]) -> list[Span]:
         """The dictionary has the words of the whole text that could match a candidate, so distance plays no part.
@@ -182,9 +189,10 @@ def common_identifiers(docs: DataFrame, min_share: float = 1e-5) -> list[str]:
     return sorted(row.name for row in common.collect())
 
 
-def _base_spans(text: str, kind: str) -> Iterator[Span]:
+def _base_findings(text: str, kind: str) -> Iterator[tuple[Span, tuple[int, int]]]:
     pattern, least = _BASE_PATTERNS[kind]
-    return (Span(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= least)
+    matches = (match for match in re.finditer(pattern, text) if len(match[1]) >= least)
+    return ((Span(kind, *match.span()), match.span(1)) for match in matches)
 
 
 def _occurrences(text: str, values: Collection[str]) -> Iterator[tuple[int, int]]:
