@@ -1,4 +1,4 @@
-"""Counting the rows that tasks read from files, with an event log that is kept only while something is measured."""
+"""Counting the rows that tasks read and shuffle, with an event log that is kept only while something is measured."""
 
 from __future__ import annotations
 
@@ -17,6 +17,14 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all tasks wrote to shuffles while `action` ran. Nothing else may run in the session meanwhile."""
+    with tempfile.TemporaryDirectory() as folder:
+        events = _events_during(spark, action, Path(folder))
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _events_during(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict]:
     java, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")

@@ -12,6 +12,7 @@ from bursar.operators.break_cases import explain_cases
 from bursar.queries.breaks import break_case_explanations
 from tests.builders import at, frame, numbered, records, write_tables
 from tests.compare import assert_rows, connect, rows_of
+from tests.metrics import rows_shuffled
 
 CANDIDATES_SQL = """WITH
 cases AS (SELECT * FROM break_cases WHERE isfinite(break_native) AND break_native <> 0 AND period_start < period_end),
@@ -96,3 +97,23 @@ def test_later_waves_and_crowded_shelves_lose_nothing(spark, tmp_path, monkeypat
     cases = records("asset period_start period_end break_native", *(("A", at(1), at(3), amount) for amount in amounts))
     write_tables(tmp_path, ledger_mutations=numbered("mutation_id", ledger), break_cases=numbered("case_id", cases))
     assert_smallest_explanations(spark, tmp_path)
+
+
+def test_partial_sums_are_never_shuffled(spark):
+    # No sum of even quantities is odd, so the first case has to try all of its pairs.
+    moved = [("A", at(2), f"{-2 * n}") for n in range(1, 501)]
+    ledger = numbered("mutation_id", records("asset booked_at quantity", *moved))
+    filed = records("asset period_start period_end break_native", *(("A", at(1), at(3), gap) for gap in (1501, 2994)))
+    tables = {"break_cases": numbered("case_id", filed), "ledger_mutations": ledger, "reward_flows": []}
+    inputs = [frame(spark, name, rows) for name, rows in tables.items()]
+    expected = [(1, True, 500, [], []), (2, True, 500, [498, 499, 500], [])]
+    assert rows_shuffled(spark, lambda: assert_rows(explain_cases(*inputs), expected)) < 10 * len(ledger)
+
+
+def test_a_case_with_more_candidates_than_a_batch_is_searched_whole(spark):
+    quantities = [-(10**9), 4 * 10**8, *[-1] * 25_000, -(10**6)]
+    ledger = numbered("mutation_id", [{"asset": "A", "booked_at": at(2), "quantity": f"{n}"} for n in quantities])
+    filed = records("asset period_start period_end break_native", ("A", at(1), at(3), 601 * 10**6))
+    tables = {"break_cases": numbered("case_id", filed), "ledger_mutations": ledger, "reward_flows": []}
+    explained = explain_cases(*(frame(spark, name, rows) for name, rows in tables.items()))
+    assert_rows(explained, [(1, True, 25_003, [1, 2, 25_003], [])])
