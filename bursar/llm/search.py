@@ -31,6 +31,7 @@ _QUERY_BLOCKS = "block int, queries binary"
 _HITS = pa.schema({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
 _SHARDS_PER_TASK = 8
 _BATCH_BYTES = 4 << 20
+_ROW_ID_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ class Index:
                 arrays = {name: [deflate(values)] for name, values in postings._asdict().items()}
                 doc_ids = pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"])
                 yield pa.record_batch({"doc_ids": doc_ids, "words": [postings.lengths.sum()], **arrays})
+            _release_spare_memory()
 
         shards = settle(docs.select(doc_id(), whole_text()).mapInArrow(index, _SHARDS))
         local = shards.select("terms", "sizes").mapInArrow(_list_sizes, "term long, documents long")
@@ -81,6 +83,9 @@ class Index:
         cores = self.shards.sparkSession.sparkContext.defaultParallelism
         groups = self.shards.coalesce(max(cores, math.ceil(self.shards.count() / _SHARDS_PER_TASK)))
         visits = groups.join(_in_blocks(self._weigh(queries), block_terms).hint("shuffle_replicate_nl"))
+        # A task has a single block, so only its first row need carry the queries to Python.
+        opens_task = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), _ROW_ID_BITS)
+        visits = visits.withColumn("queries", F.when(opens_task, F.col("queries")))
         hits = visits.mapInArrow(partial(_search_shards, k, self.mean_length, k1, b), from_arrow_schema(_HITS))
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
@@ -109,6 +114,7 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regroup(batches, _BATCH_BYTES):
         found = invert(batch)
         yield pa.record_batch({"query_id": batch["query_id"].take(found.docs), "term": found.terms.repeat(found.sizes)})
+    _release_spare_memory()
 
 
 def _in_blocks(weighted: DataFrame, block_terms: int) -> DataFrame:
@@ -133,9 +139,16 @@ def _search_shards(
         leaders = None
         for shard in shards:
             leaders = leaders or _Leaders(_unpacked(shard["queries"]), k, mean_length, k1, b)
-            arrays = (inflate(shard[name].as_py(), kind) for name, kind in POSTINGS_TYPES._asdict().items())
+            _release_spare_memory()
+            arrays = (inflate(shard[name].as_buffer(), kind) for name, kind in POSTINGS_TYPES._asdict().items())
             leaders.visit(Postings(*arrays), shard["doc_ids"].values)
         yield from leaders.hits().to_batches()
+    _release_spare_memory()
+
+
+def _release_spare_memory() -> None:
+    """A worker alternates between Arrow and NumPy, which cannot use the memory that Arrow keeps for itself."""
+    pa.default_memory_pool().release_unused()
 
 
 def _unpacked(queries: pa.BinaryScalar) -> pa.Table:

@@ -3,34 +3,46 @@
 The classic algorithm moves one cursor at a time, which is too slow in Python. This one applies the same two tests,
 first on the lists' maxima and then on their blocks' maxima, to whole arrays of queries and documents. A query that
 fails the first test passes over the shard without a bound for any of its documents.
+
+Blocks vary in size and their maxima are rounded up to a few levels (Mallia et al., SIGIR 2017), so a query adds them
+up as bytes. Rounding only widens a bound. Every document that passes is scored in double precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import compress, pairwise, repeat
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from bursar.llm.batches import regroup, run_edges, split_words
+from bursar.llm.batches import ranges, regroup, run_edges, split_words
 
 SCORE_DECIMALS = 6
-# The maxima of hundreds of query terms add up, so only very small blocks give bounds that prune.
-BLOCK_DOCS = 2
 
+# The maxima of hundreds of query terms add up, so a block prunes only if it is about as long as an average document.
+_BLOCK_LENGTH = 1.1
 # A list is long if it holds one document in this many. Long lists get blocks and random access, and can be skipped.
-_LONG_LIST = 12
+_LONG_LIST = 25
 # Smaller shards count as this many documents, or every word of a few huge texts would make a long list.
 _FEW_DOCS = 256
+# The room for long lists times documents. Lists that find none are read through like the short ones.
+_TABLE_BYTES = 32 << 20
+# A block's maximum is one of these levels, so a byte holds the sum of `_ROWS_PER_BYTE`, and two that of `_MOST_ROWS`.
+_LEVELS = 32
+_ROWS_PER_BYTE, _MOST_ROWS = 0xFF // (_LEVELS - 1), 0xFFFF // (_LEVELS - 1)
+# A document of so many blocks' length matches enough terms for the rounding to add up, and gets a second digit.
+_TWO_DIGIT_BLOCKS, _SUBLEVELS = 3, 0x100 // _LEVELS
+_PAGE = 8
 # The lists that are left behind may promise this share of the threshold. Any share below 1 is exact.
 _LAGGING_SHARE = 0.05
-_SEEDS_PER_HIT = 3
+_SEEDS_PER_HIT = 2
 # With so many pivots, the best are scored first, as they may raise the threshold for the rest.
-_MANY_PIVOTS_PER_HIT = 20
+_PIVOTS_PER_SEED = 5
 _LOOKUPS_AT_ONCE = 1 << 18
-_QUERIES_AT_ONCE = 256
+_POSTINGS_AT_ONCE = 1 << 16
+_QUERIES_AT_ONCE = 32
 _SCORE_SCALE = 10.0**SCORE_DECIMALS
 _SLACK = 2 / _SCORE_SCALE
 _BATCH_BYTES = 4 << 20
@@ -78,109 +90,142 @@ class Hits(NamedTuple):
 
 
 _NO_HITS = Hits(np.empty(0, np.intp), np.empty(0))
+# Each list's number of pages, and the documents and impacts with one row per page.
+_Pages = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Shard:
     """Posting lists that hold each document's share of a BM25 score, under the statistics of the whole corpus.
 
-    Short lists are always read. They are kept as byte strings, so those of a query are gathered by plain copying.
-    Long lists are never read through: their maxima bound a score, and only documents that pass are looked up.
+    Short lists are always read. They are kept in small pages, so those of a query are gathered by plain copying.
+    Long lists are never read through: their maxima bound a score, and only documents that pass are looked up. The
+    few postings of a long list whose frequency does not fit a byte form a short list beside it.
+
+    Bounds and the short lists' impacts are counted in `step`s, the distance between two levels of a block's maximum.
     """
 
     def __init__(self, postings: Postings, weights: np.ndarray, mean_length: float, k1: float, b: float):
         """`weights` has one entry for each term of `postings`. A term with the weight 0 is left out."""
-        sizes, docs, frequencies = postings.sizes, postings.docs, postings.frequencies
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        self.damping = np.maximum(k1 * (1 - b + b * postings.lengths / mean_length), np.finfo(np.float64).tiny)
-        ceilings = weights * (k1 + 1)
-        impacts = _saturation(frequencies, self.damping.take(docs))
-        impacts *= np.repeat(ceilings, sizes)
         self.width, self.bounded, self.evaluated = len(postings.lengths), 0, 0
-        self.maxima = np.append(np.maximum.reduceat(impacts, edges[:-1]), 0)
-        blocks = -(-self.width // BLOCK_DOCS)
-
-        # Long lists are numbered weakest first, which is the order in which a query leaves them behind.
-        long = np.flatnonzero((sizes * _LONG_LIST >= max(self.width, _FEW_DOCS)) & (weights > 0))
-        long = long[np.argsort(weights[long])]
-        # The extra last entry answers for list -1, which stands for a term that the shard does not have.
-        self.long_rows, self.long_ceilings = np.full(len(sizes) + 1, -1, np.int32), ceilings[long]
-        self.long_rows[long] = np.arange(len(long))
-        table = np.zeros((len(long), self.width), np.min_scalar_type(frequencies.max(initial=0)))
-        self.block_maxima = np.empty((len(long), blocks), np.float32)
-        for row, entries in enumerate(map(slice, edges[long], edges[long + 1])):
-            spread = np.zeros(blocks * BLOCK_DOCS, np.float32)
-            spread[docs[entries]], table[row][docs[entries]] = impacts[entries], frequencies[entries]
-            self.block_maxima[row] = spread.reshape(BLOCK_DOCS, blocks).max(axis=0)
-        self.long_frequencies = np.ascontiguousarray(table.T)
-        # A block is every `blocks`-th document. Its maxima get a margin for being added up in single precision.
-        self.block_maxima *= 1 + (len(long) + 2) * np.finfo(np.float32).eps
-        self.list_maxima = self.block_maxima.max(axis=1)
-
-        short = np.flatnonzero((self.long_rows[:-1] < 0) & (weights > 0))
-        self.docs = _Slices(docs.astype(np.min_scalar_type(self.width)), edges, short)
-        self.impacts = _Slices(impacts, edges, short)
-
-    def top(self, queries: Sequence[np.ndarray], k: int, thresholds: np.ndarray) -> Iterator[Hits]:
+        self.damping = np.maximum(k1 * (1 - b + b * postings.lengths / mean_length), np.finfo(np.float64).tiny)
+        self.block_of, self.two_digits = _blocks(postings.lengths / (_BLOCK_LENGTH * mean_length))
+        self.blocks = int(self.block_of.max()) + 1
+
+        ceilings, long = weights * (k1 + 1), _long_lists(postings.sizes * (weights > 0), self.width)
+        # Row 0 is empty. The extra last entry answers for list -1, which stands for a term that the shard lacks.
+        self.long_rows, self.long_ceilings = np.zeros(len(weights) + 1, np.uint16), np.append(0, ceilings[long])
+        self.long_rows[long] = np.arange(1, len(long) + 1)
+        self.step = (self.long_ceilings.max() or 1) / (_LEVELS - 1 - 1 / _SUBLEVELS)
+        self.long_frequencies = np.zeros((self.width, len(long) + 1), np.uint8)
+        self.block_maxima = np.zeros((len(long) + 1, self.blocks + self.two_digits), np.uint8)
+        self.maxima = np.zeros(len(weights) + 1)
+        pages, self.docs, self.impacts = map(np.concatenate, zip(*self._fill(postings, ceilings)))
+        self.pages = np.append(pages, 0).astype(np.int32)
+        self.first_pages = self.pages.cumsum(dtype=np.int32) - self.pages
+
+        # The first digit is rounded up, and the second says by how much.
+        self.block_maxima[:, self.blocks :] = -self.block_maxima[:, : self.two_digits] % _SUBLEVELS
+        self.block_maxima[:, : self.blocks] += _SUBLEVELS - 1
+        self.block_maxima[:, : self.blocks] //= _SUBLEVELS
+
+    def _fill(self, postings: Postings, ceilings: np.ndarray) -> Iterator[_Pages]:
+        """Enter a few lists at a time into the tables, and yield what has no place there."""
+        edges = _totals(postings.sizes)
+        cuts = np.unique(edges.searchsorted(np.arange(_POSTINGS_AT_ONCE, edges[-2:][0], _POSTINGS_AT_ONCE)))
+        for first, last in pairwise([0, *cuts, len(ceilings)]):
+            lists, entries = slice(first, last), slice(edges[first], edges[last])
+            sizes, starts = postings.sizes[lists], edges[lists] - edges[first]
+            docs, frequencies = postings.docs[entries].astype(np.intp), postings.frequencies[entries]
+            impacts = _saturation(frequencies, self.damping.take(docs))
+            impacts *= np.repeat(ceilings[lists] / self.step, sizes)
+            self.maxima[lists] = np.maximum.reduceat(impacts, starts)
+
+            rows = np.repeat(self.long_rows[lists], sizes)
+            tabled = (rows > 0) & (frequencies <= 0xFF)
+            (long,), (short,) = tabled.nonzero(), (~tabled & (impacts > 0)).nonzero()
+            rows, holders = rows.take(long).astype(np.intp), docs.take(long)
+            self.long_frequencies.ravel()[holders * len(self.long_ceilings) + rows] = frequencies.take(long)
+            cells = rows * self.block_maxima.shape[1] + self.block_of.take(holders)
+            np.maximum.at(self.block_maxima.ravel(), cells, np.ceil(impacts.take(long) * _SUBLEVELS).astype(np.uint8))
+            left = np.diff(short.searchsorted(starts), append=len(short))
+            yield self._paged(left, docs.take(short), impacts.take(short))
+
+    def _paged(self, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> _Pages:
+        pages = (sizes + _PAGE - 1) // _PAGE
+        shape, places = (pages.sum(), _PAGE), ranges((pages.cumsum() - pages) * _PAGE, sizes)
+        # The padding adds nothing to its documents. They differ so that one addition need not wait for the other.
+        paged_docs = np.full(shape, np.arange(_PAGE) % self.width, np.min_scalar_type(self.width))
+        paged_impacts = np.zeros(shape)
+        paged_docs.ravel()[places], paged_impacts.ravel()[places] = docs, impacts
+        return pages, paged_docs, paged_impacts
+
+    def top(self, queries: Iterable[np.ndarray], k: int, thresholds: np.ndarray) -> Iterator[Hits]:
         """For each query, the `k` best documents that reach its threshold, and any that tie with them.
 
-        A query is given by the numbers of its lists, as `Postings.lists_of` returns them.
+        A query is given by the numbers of its lists, as `Postings.lists_of` returns them. Any order gives the same
+        hits, and the most lists are left behind if the weakest come first.
         """
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            asked, least = queries[first : first + _QUERIES_AT_ONCE], thresholds[first : first + _QUERIES_AT_ONCE]
-            in_reach = [self.maxima.take(lists).sum() for lists in asked] > np.maximum(least - _SLACK, 0)
-            found = self._search_all(list(compress(asked, in_reach)), k, least[in_reach])
-            yield from (next(found) if reached else _NO_HITS for reached in in_reach)
-
-    def _search_all(self, queries: Sequence[np.ndarray], k: int, thresholds: np.ndarray) -> Iterator[Hits]:
-        self.bounded += len(queries) * self.width
-        short, long = self._split(queries)
-        yield from map(self._search, short, long, self._block_bounds(long, thresholds), thresholds, repeat(k))
-
-    def _split(self, queries: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each query's short lists, and the rows of its long ones."""
-        lists, edges = np.concatenate(queries), np.cumsum([0, *map(len, queries)])
-        rows = self.long_rows.take(lists)
-
-        def per_query(values: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-            (places,) = wanted.nonzero()
-            values = values.take(places).astype(np.intp, copy=False)
-            return [values[start:stop] for start, stop in pairwise(places.searchsorted(edges).tolist())]
+        for some in batched(zip(queries, thresholds.tolist()), _QUERIES_AT_ONCE):
+            asked, least = zip(*some)
+            yield from self._search_all(asked, np.array(least), k)
 
-        return per_query(lists, (rows < 0) & (lists >= 0)), per_query(rows, rows >= 0)
+    def _search_all(self, queries: Sequence[np.ndarray], thresholds: np.ndarray, k: int) -> list[Hits]:
+        lists, sizes = np.concatenate(queries, dtype=np.intp), np.array([*map(len, queries)])
+        edges, maxima = _totals(sizes), self.maxima.take(lists)
+        promised = _totals(maxima)[edges]
+        in_reach = promised[1:] - promised[:-1] >= (thresholds - _SLACK) / self.step
 
-    def _block_bounds(self, queries: Sequence[np.ndarray], thresholds: np.ndarray) -> np.ndarray:
-        """For each query and block, the most that the query's long lists add to a score."""
-        asked = np.zeros((len(queries), len(self.list_maxima)), bool)
-        for marks, rows in zip(asked, queries):
-            marks[rows] = True
+        rows = self.long_rows.take(lists)
+        (long,) = (rows > 0).nonzero()
+        rows, long_edges = rows.take(long).astype(np.intp), long.searchsorted(edges)
         # Lists whose maxima stay below the threshold together cannot supply a pivot, so their blocks are not visited.
-        leading = asked & ((asked * self.list_maxima).cumsum(axis=1) >= _LAGGING_SHARE * thresholds[:, None])
-        visited = leading.any(axis=0)
-        bounds = leading[:, visited].astype(np.float32) @ self.block_maxima[visited]
-        bounds += ((asked & ~leading) @ self.list_maxima)[:, None]
-        return bounds
-
-    def _search(self, short: np.ndarray, rows: np.ndarray, block_bounds: np.ndarray, threshold: float, k: int) -> Hits:
-        bounds = np.concatenate([block_bounds] * BLOCK_DOCS, dtype=np.float64)[: self.width]
-        np.add.at(bounds, self.docs.joined(short), self.impacts.joined(short))
-
+        promised = _totals(maxima.take(long))
+        before = promised[long_edges[:-1]]
+        leading = promised.searchsorted(before + thresholds * (_LAGGING_SHARE / self.step), "right") - 1
+        leading = np.minimum(leading, long_edges[1:])
+        lagging = (promised[leading] - before).tolist()
+
+        counts = self.pages.take(lists) * in_reach.repeat(sizes)
+        pages, page_edges = ranges(self.first_pages.take(lists), counts), _totals(counts)[edges].tolist()
+
+        found, long_edges, leading = [_NO_HITS] * len(queries), long_edges.tolist(), leading.tolist()
+        for at in in_reach.nonzero()[0].tolist():
+            short = pages[page_edges[at] : page_edges[at + 1]]
+            block_bounds = self._block_bounds(rows[leading[at] : long_edges[at + 1]])
+            bounds = block_bounds.take(self.block_of, mode="wrap")
+            np.add.at(bounds, self.docs.take(short, 0).ravel().astype(np.intp), self.impacts.take(short, 0).ravel())
+            own = rows[long_edges[at] : long_edges[at + 1]]
+            found[at] = self._search(own, bounds, block_bounds, lagging[at], thresholds[at], k)
+            self.bounded += self.width
+        return found
+
+    def _block_bounds(self, rows: np.ndarray) -> np.ndarray:
+        """For each block, the most that the long lists `rows` add to a score."""
+        groups = len(rows) // _ROWS_PER_BYTE + 1
+        padded = np.zeros(len(rows) + -len(rows) % groups, np.intp)
+        padded[: len(rows)] = rows
+        maxima = self.block_maxima.take(padded.reshape(-1, groups), axis=0)
+        sums = np.add.reduce(np.add.reduce(maxima, 0, np.uint8).astype(np.uint16), 0, np.uint16).astype(np.float64)
+        sums[: self.two_digits] -= sums[self.blocks :] * (1 / _LEVELS)
+        return sums
+
+    def _search(
+        self, rows: np.ndarray, bounds: np.ndarray, block_bounds: np.ndarray, lagging: float, threshold: float, k: int
+    ) -> Hits:
         def evaluate(docs: np.ndarray) -> np.ndarray:
-            return self._complete(docs, bounds[docs] - block_bounds.take(docs, mode="wrap"), rows)
+            return self._complete(docs, (bounds[docs] - block_bounds[self.block_of[docs]]) * self.step, rows)
 
-        if not threshold and self.width >= _SEEDS_PER_HIT * k:
-            # The most hopeful document of each stretch of the shard gives a first threshold.
-            stretch = self.width // (_SEEDS_PER_HIT * k)
-            starts = np.arange(_SEEDS_PER_HIT * k) * stretch
-            seeds = starts + bounds[: len(starts) * stretch].reshape(-1, stretch).argmax(axis=1)
-            threshold = max(threshold, np.sort(evaluate(seeds))[-k])
+        def passing(threshold: float) -> np.ndarray:
+            return (bounds > max(threshold - _SLACK, 0) / self.step - lagging).nonzero()[0]
 
-        (pivots,) = (bounds > max(threshold - _SLACK, 0)).nonzero()
+        pivots = passing(threshold)
         if not len(pivots):
             return _NO_HITS
-        if len(pivots) > _MANY_PIVOTS_PER_HIT * k:
-            best = pivots[bounds[pivots].argpartition(-k)[-k:]]
-            threshold = max(threshold, evaluate(best).min())
-            pivots = pivots[bounds[pivots] > threshold - _SLACK]
+        seeds = _SEEDS_PER_HIT * k
+        while len(pivots) > _PIVOTS_PER_SEED * seeds:
+            best = pivots[bounds[pivots].argpartition(-seeds)[-seeds:]]
+            threshold = max(threshold, np.sort(evaluate(best))[-k])
+            pivots, seeds = passing(threshold), seeds * _PIVOTS_PER_SEED
         scores = evaluate(pivots)
         if len(scores) > k:
             threshold = max(threshold, np.sort(scores)[-k])
@@ -190,7 +235,7 @@ class Shard:
     def _complete(self, docs: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Add the long lists `rows` to the `scores` that `docs` have from the short ones, and round them."""
         self.evaluated += len(docs)
-        at_once = _LOOKUPS_AT_ONCE // (len(self.long_ceilings) + 1) + 1
+        at_once = _LOOKUPS_AT_ONCE // len(self.long_ceilings) + 1
         for first in range(0, len(docs), at_once):
             some = slice(first, first + at_once)
             frequencies = self.long_frequencies.take(docs[some], axis=0).take(rows, axis=1).astype(np.float64)
@@ -199,20 +244,25 @@ class Shard:
         return np.where(scores > 0, np.rint(scores * _SCORE_SCALE) / _SCORE_SCALE, -1.0)
 
 
+def _blocks(lengths: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each document's block, longest first, and how many get two digits. The `lengths` are shares of a full block."""
+    order, blocks = np.argsort(-lengths, kind="stable"), np.empty(len(lengths), np.intp)
+    room = lengths[order].clip(1 / 16, 1)
+    blocks[order] = room.cumsum() - room
+    return blocks, int((lengths >= _TWO_DIGIT_BLOCKS).sum())
+
+
+def _long_lists(sizes: np.ndarray, width: int) -> np.ndarray:
+    (long,) = (sizes * _LONG_LIST >= max(width, _FEW_DOCS)).nonzero()
+    return long[np.argsort(-sizes[long], kind="stable")[: min(_TABLE_BYTES // width, _MOST_ROWS)]]
+
+
 def _saturation(frequencies: np.ndarray, damping: np.ndarray) -> np.ndarray:
     """The share of its ceiling that a term earns by occurring so often. `damping` is positive."""
     shares = frequencies + damping
     return np.divide(frequencies, shares, out=shares)
 
 
-class _Slices:
-    """The `kept` slices of an array that is cut at `edges`. Any choice of them can be laid end to end quickly."""
-
-    def __init__(self, values: np.ndarray, edges: np.ndarray, kept: np.ndarray):
-        buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
-        slices = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        self._slices, self._kind = np.full(len(slices), b"", object), values.dtype
-        self._slices[kept] = slices.take(kept).to_numpy(zero_copy_only=False)
-
-    def joined(self, chosen: np.ndarray) -> np.ndarray:
-        return np.frombuffer(b"".join(self._slices.take(chosen).tolist()), self._kind)
+def _totals(values: np.ndarray) -> np.ndarray:
+    """The sum of the `values` before each one, followed by that of all."""
+    return np.concatenate([[0], values.cumsum()])

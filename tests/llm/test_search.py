@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bursar.llm.search import Index
-from bursar.llm.wand import Shard, invert
+from bursar.llm.wand import Postings, Shard, invert
 from tests.llm.corpora import Document, frame, numbered, odd_documents, prose, words_of
 
 QUERIES = "query_id long, text string"
@@ -85,6 +86,36 @@ def test_a_shard_that_cannot_reach_the_threshold_gets_no_bounds():
     assert [shard.bounded for shard in shards] == [503, 0]
 
 
+def test_short_documents_share_blocks_and_long_ones_keep_their_exact_scores():
+    texts = [prose(n, 2000 if n % 50 == 0 else 10, vocabulary=2000) for n in range(1000)]
+    documents = numbered([*texts, "w1 w2 " * 300, "w1 " * 70_000])
+    postings = invert(pa.record_batch({"text": [text for _, text, _ in documents]}))
+    weights = np.log1p((len(documents) - postings.sizes + 0.5) / (postings.sizes + 0.5))
+    shard = Shard(postings, weights, postings.lengths.mean(), 1.2, 0.75)
+    queries = dict(enumerate(["w1", "w1 w2", *texts[:3], prose(-1, 200, vocabulary=2000)]))
+    lists = [postings.lists_of(invert(pa.record_batch({"text": [query]})).terms) for query in queries.values()]
+    ranked = (sorted(zip(*hits), key=lambda hit: (-hit[1], hit[0])) for hits in shard.top(lists, 5, np.zeros(6)))
+    found = [(query, rank, *hit) for query, hits in enumerate(ranked) for rank, hit in enumerate(hits[:5], 1)]
+    assert found == brute_force(documents, queries, 5)
+    assert shard.block_maxima.shape[1] < len(documents) / 5
+
+
+def test_opening_a_shard_takes_memory_only_for_the_lists_that_are_asked_for():
+    lists, size, width = 20_000, 100, 10_000
+    docs = (np.arange(lists)[:, None] % size + np.arange(0, width, size)).astype(np.int32).ravel()
+    postings = Postings(np.arange(lists), np.full(lists, size), docs, np.ones_like(docs), np.bincount(docs))
+    weights = (np.arange(lists) % 20 == 0).astype(float)
+    tracemalloc.start()
+    try:
+        shard = Shard(postings, weights, 200, 1.2, 0.75)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    [hits] = shard.top([np.array([0, 100])], 1, np.zeros(1))
+    assert hits.docs.tolist() == list(range(0, width, size)) and set(hits.scores) == {2}
+    assert peak < 4 * len(docs)
+
+
 def test_more_query_blocks_start_no_more_jobs(spark):
     docs, context = frame(spark, numbered([prose(n, 30) for n in range(40)])), spark.sparkContext
     index, jobs = Index.build(docs), []
