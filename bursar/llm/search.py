@@ -16,6 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import feather
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from bursar.plans.joins import lookup_in_lanes
 _SHARDS = ", ".join(["doc_ids array<long>, words long", *(f"{name} binary" for name in Postings._fields)])
 _QUERY_BLOCKS = "block int, queries binary"
 _HITS = pa.schema({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 24
 _BATCH_BYTES = 4 << 20
 _ROW_ID_BITS = 33
 
@@ -66,7 +67,7 @@ class Index:
         return cls(shards, frequencies, documents or 0, words / documents if words else 1.0)
 
     def search(
-        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1 << 20
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1 << 22
     ) -> DataFrame:
         """The `k` best documents for each of `queries(query_id, text)`, as `query_id`, `rank`, `doc_id` and `score`.
 
@@ -92,14 +93,14 @@ class Index:
         return ranked.where(F.col("rank") <= k)
 
     def _weigh(self, queries: DataFrame) -> DataFrame:
-        """Each query's `terms` that occur in the corpus, with their weights."""
+        """Each query's `terms` that occur in the corpus, with their weights, weakest first."""
         texts = queries.select(F.col("query_id").cast("long"), whole_text())
         weight = F.log1p((self.documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
         asked = texts.mapInArrow(_query_terms, "query_id long, term long")
         return settle(
             lookup_in_lanes(asked, self.frequencies, ["term"], "documents", ["query_id"], "inner")
             .groupBy("query_id")
-            .agg(F.sort_array(F.collect_set(F.struct("term", weight.alias("weight")))).alias("terms"))
+            .agg(F.sort_array(F.collect_set(F.struct(weight.alias("weight"), "term"))).alias("terms"))
         )
 
 
@@ -119,16 +120,37 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _in_blocks(weighted: DataFrame, block_terms: int) -> DataFrame:
     """One row and one partition for each `block`, with its `queries` as a compressed Arrow table."""
-
-    def packed(queries: pa.Table) -> pa.Table:
-        stream = pa.BufferOutputStream()
-        feather.write_feather(queries, stream, compression="zstd")
-        return pa.table({"block": queries["block"][:1], "queries": [stream.getvalue().to_pybytes()]})
-
     placed = with_total_before(weighted, ["query_id"], F.size("terms"), "before")
     numbered = placed.select("query_id", "terms", F.floor(F.col("before") / block_terms).cast("int").alias("block"))
     blocks = (weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // block_terms + 1
-    return settle(numbered.repartitionById(blocks, "block").groupBy("block").applyInArrow(packed, _QUERY_BLOCKS))
+    return settle(numbered.repartitionById(blocks, "block").groupBy("block").applyInArrow(_packed, _QUERY_BLOCKS))
+
+
+def _packed(queries: pa.Table) -> pa.Table:
+    """A block travels beside every shard, so it names each term and its weight once, and each different query once.
+
+    Queries with the same commonest terms come side by side, since they tend to need the same lists.
+    """
+    terms = pc.list_flatten(queries["terms"])
+    vocabulary = pc.unique(pc.struct_field(terms, "term")).sort()
+    codes = pc.index_in(pc.struct_field(terms, "term"), vocabulary).to_numpy()
+    weights = np.zeros(len(vocabulary))
+    weights[codes] = pc.struct_field(terms, "weight").to_numpy()
+
+    ends = pc.list_value_length(queries["terms"]).to_numpy().cumsum()
+    asked = [codes[start:stop].tobytes() for start, stop in pairwise([0, *ends])]
+    numbers = {query: number for number, query in enumerate(sorted(set(asked)))}
+    parts = {
+        "vocabulary": vocabulary,
+        "weights": pa.array(weights),
+        "codes": pa.array(list(numbers), pa.binary()),
+        "query_id": queries["query_id"].combine_chunks(),
+        "query": pa.array([numbers[query] for query in asked], pa.int64()),
+    }
+    stream = pa.BufferOutputStream()
+    row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in parts.items()}
+    feather.write_feather(pa.table(row), stream, compression="zstd")
+    return pa.table({"block": queries["block"][:1], "queries": [stream.getvalue().to_pybytes()]})
 
 
 def _search_shards(
@@ -151,32 +173,19 @@ def _release_spare_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def _unpacked(queries: pa.BinaryScalar) -> pa.Table:
-    return feather.read_table(pa.BufferReader(queries.as_buffer()), use_threads=False)
+def _unpacked(queries: pa.BinaryScalar) -> dict[str, pa.Array]:
+    row = feather.read_table(pa.BufferReader(queries.as_buffer()), use_threads=False)
+    return {name: row[name][0].values for name in row.column_names}
 
 
 class _Leaders:
-    """The best hits of a block of queries within one task. A query's k-th score prunes the shards that follow.
-
-    Queries with the same terms are searched once. Those with the same commonest term run side by side, since they
-    tend to need the same lists.
-    """
+    """The best hits of a block of queries within one task. A query's k-th score prunes the shards that follow."""
 
-    def __init__(self, block: pa.Table, k: int, mean_length: float, k1: float, b: float):
-        terms = block["terms"].combine_chunks()
+    def __init__(self, block: dict[str, pa.Array], k: int, mean_length: float, k1: float, b: float):
         self._k, self._scoring = k, (mean_length, k1, b)
-        coded = terms.values.field("term").dictionary_encode()
-        self._vocabulary, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        codes = places[coded.indices.to_numpy()]
-        self._weights = np.zeros(len(self._vocabulary))
-        self._weights[codes] = terms.values.field("weight").to_numpy()
-
-        asked = [codes[start:stop] for start, stop in pairwise(terms.offsets.to_numpy())]
-        distinct = {query.tobytes(): query for query in asked}
-        self._queries = sorted(distinct.values(), key=lambda query: self._weights[query].min())
-        numbers = {query.tobytes(): number for number, query in enumerate(self._queries)}
-        numbered = pa.array([numbers[query.tobytes()] for query in asked], pa.int64())
-        self._askers = pa.table({"query_id": block["query_id"], "query": numbered})
+        self._vocabulary, self._weights = block["vocabulary"].to_numpy(), block["weights"].to_numpy()
+        self._queries = [np.frombuffer(codes.as_buffer(), np.int32) for codes in block["codes"]]
+        self._askers = pa.table({"query_id": block["query_id"], "query": block["query"]})
         self._thresholds = np.zeros(len(self._queries))
         self._best = _HITS.empty_table().rename_columns({"query_id": "query"})
 
@@ -184,7 +193,7 @@ class _Leaders:
         lists, weights = postings.lists_of(self._vocabulary), np.zeros(len(postings.terms))
         weights[lists[lists >= 0]] = self._weights[lists >= 0]
         shard = Shard(postings, weights, *self._scoring)
-        found = list(shard.top([lists.take(query) for query in self._queries], self._k, self._thresholds))
+        found = list(shard.top(map(lists.take, self._queries), self._k, self._thresholds))
         if found:
             docs, scores = map(np.concatenate, zip(*found))
             queries = np.repeat(np.arange(len(found)), [len(hits.docs) for hits in found])

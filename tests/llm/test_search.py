@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bursar.llm import search
 from bursar.llm.search import Index
 from bursar.llm.wand import Postings, Shard, invert
 from tests.llm.corpora import Document, frame, numbered, odd_documents, prose, words_of
@@ -116,6 +117,21 @@ def test_opening_a_shard_takes_memory_only_for_the_lists_that_are_asked_for():
     assert peak < 4 * len(docs)
 
 
+def test_a_million_query_terms_open_each_shard_only_once(spark, monkeypatch):
+    in_blocks, blocks = search._in_blocks, []
+
+    def recorded(*arguments):
+        blocks.append(in_blocks(*arguments))
+        return blocks[-1]
+
+    monkeypatch.setattr(search, "_in_blocks", recorded)
+    text = " ".join(f"w{n}" for n in range(1000))
+    documents, queries = numbered([text, "w1"]), dict.fromkeys(range(1100), text)
+    found = Index.build(frame(spark, documents)).search(spark.createDataFrame(queries.items(), QUERIES))
+    assert Counter(map(tuple, found.collect())) == Counter(brute_force(documents, queries, 10))
+    assert blocks[0].count() == 1
+
+
 def test_more_query_blocks_start_no_more_jobs(spark):
     docs, context = frame(spark, numbered([prose(n, 30) for n in range(40)])), spark.sparkContext
     index, jobs = Index.build(docs), []
