@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -78,23 +78,35 @@ def pack(
 
 
 def _close_gaps(placed: DataFrame, capacity: int, partition_size: int, rounds: int | None) -> DataFrame:
-    """Pair the partitions that have a gap anew in each round. An odd one out borrows the roomiest certified one."""
+    """Pair the partitions that have a gap anew in each round. An odd one out borrows the roomiest certified one.
+
+    A round stores only the partitions that took part, as a new version, so all gaps lie in the newest one. Certified
+    partitions stay where they are, and a certificate names the `version` that holds its partition.
+    """
     has_gap, room = F.col("sequences") > F.col("lower_bound"), F.col("sequences") * capacity - F.col("tokens")
-    standing = (math.inf, math.inf)
+    versions, standing = [placed], (math.inf, math.inf)
+    certificates = pin(_certificates(placed).withColumn("version", F.lit(0)))
     for number in islice(count(), rounds):
-        seating = {"certified": ~has_gap, "lot": F.xxhash64(F.lit(number), "part")}
-        certificates = pin(_certificates(placed).withColumns(seating))
         sequences, gaps = certificates.agg(F.sum("sequences"), F.count_if(has_gap)).first()
         if not gaps or (sequences, gaps) >= standing:
             break
         standing = (sequences, gaps)
-        borrowed = certificates.where("certified").orderBy(room.desc(), "part").limit(gaps % 2)
-        seats = with_total_before(certificates.where(has_gap).union(borrowed), [*seating, "part"], F.lit(1), "seat")
+        borrowed = certificates.where(~has_gap).orderBy(room.desc(), "part").take(gaps % 2)
+        takes_part = has_gap | F.col("part").isin([lender.part for lender in borrowed])
+        older = [versions[each.version].where(F.col("part") == each.part) for each in borrowed if each.version < number]
+        seating = {"certified": ~has_gap, "lot": F.xxhash64(F.lit(number), "part")}
+        seated = certificates.where(takes_part).withColumns(seating)
+        seats = with_total_before(seated, [*seating, "part"], F.lit(1), "seat")
         pairs = broadcast_if_small(pin(seats.select("part", F.expr("seat div 2").alias("task"))))
+        pooled = reduce(DataFrame.unionByName, older, versions[-1]).join(pairs, "part")
         exchange = partial(_exchange, capacity=capacity, most_pieces=2 * partition_size)
-        exchanged = _per_task(placed.join(pairs, "part"), (gaps + 1) // 2, exchange)
-        placed = settle(placed.join(pairs, "part", "left_anti").unionByName(exchanged))
-    return placed
+        versions.append(settle(_per_task(pooled, (gaps + 1) // 2, exchange)))
+        renewed = _certificates(versions[-1]).withColumn("version", F.lit(number + 1))
+        certificates = pin(certificates.where(~takes_part).unionByName(renewed))
+
+    numbered = (version.withColumn("version", F.lit(number)) for number, version in enumerate(versions))
+    current = broadcast_if_small(certificates.select("part", "version"))
+    return reduce(DataFrame.unionByName, numbered).join(current, current.columns, "left_semi").select(*placed.columns)
 
 
 def _per_task(items: DataFrame, tasks: int, work: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:

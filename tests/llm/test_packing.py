@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bursar.llm.bins import best_fit_decreasing, lower_bound
+from bursar.llm.corpus import settle
 from bursar.llm.packing import pack
 from bursar.llm.queries import TOKENIZER, training_pieces
 from bursar.llm.tokens import Encoder
@@ -126,6 +127,27 @@ def test_a_lone_partition_with_a_gap_borrows_a_certified_one(spark):
     assert sum(row.sequences for row in after) < sum(row.sequences for row in before)
 
 
+def test_exchanges_do_not_store_certified_partitions_again(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(settle(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("bursar.llm.packing.settle", recorded)
+    draw = random.Random(1)
+    pieces = pieces_of(spark, [draw.randrange(1, 101) for _ in range(600)])
+    plain = pack(pieces, 100, 30, exchanges=0)
+    gaps = sum(row.sequences > row.lower_bound for row in plain.certificates.collect())
+    without_exchanges = sum(rows.count() for rows in stored)
+    stored.clear()
+    placed = pack(pieces, 100, 30, exchanges=1).pieces.collect()
+    assert 0 < gaps < 15
+    assert sum(rows.count() for rows in stored) - without_exchanges == (gaps + gaps % 2) * 30
+    assert sorted(row[:3] for row in placed) == sorted(pieces.collect())
+    assert count_gapless_sequences(placed, 100) <= count_gapless_sequences(plain.pieces.collect(), 100)
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     packing = pack(training_pieces(frame(spark, [])), 1024)
     assert packing.sequences().collect() == packing.certificates.collect() == []
