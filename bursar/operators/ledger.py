ledger_position_tieout: sort each account's history once

Symptom: The last stage sorted every balance twice, by time and then by epoch, which set the query's peak task memory.
Evidence: On the 0.09 GB input that stage held 84 MB in one task, twice as much as any other stage.
Fix: When snapshot times rise with the epochs the two orders are equal, so both windows share one sort. A calendar that goes back in time keeps both sorts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 408 -> 413 s, shuffle 1.45 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.42 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 84 MB; at 6 GB of input CPU 1667 -> 1316 s, shuffle 8.74 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.55 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 456 -> 438 s, shuffle 1.21 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.58 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 84 MB.

@@ -52,7 +52,9 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     than the quietest one's.
     """
     cutoffs = pin(snapshot_calendar(positions).select("epoch", F.col("snapshot_ts").alias("cutoff")).dropna())
-    intervals = pin(cutoffs.select("cutoff", F.lag("cutoff").over(calendar_window("cutoff")).alias("since")))
+    in_time = calendar_window("cutoff", "epoch")
+    since, out_of_order = F.lag("cutoff").over(in_time), F.col("epoch") < F.lag("epoch").over(in_time)
+    intervals = pin(cutoffs.select("cutoff", since.alias("since"), out_of_order.alias("out_of_order")))
     named = ledger.where(present(*_BOOK))
     bookings = (
         join_periods(named, F.col("booked_at"), intervals, F.col("since"), F.col("cutoff"), "end")
@@ -66,7 +68,9 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
         .join(broadcast_if_small(cutoffs), "epoch")
     )
     per_book = Window.partitionBy(*_BOOK)
-    bookings_first, by_epoch = per_book.orderBy("cutoff", "epoch"), per_book.orderBy("epoch")
+    bookings_first = per_book.orderBy("cutoff", "epoch")
+    # As long as the times rise with the epochs, both windows can share one sort.
+    by_epoch = bookings_first if intervals.where("out_of_order").isEmpty() else per_book.orderBy("epoch")
     so_far = bookings_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One spare digit keeps the full scale when two of these totals are subtracted.
     to_date = F.sum("quantity").over(so_far).cast("decimal(37,12)")
