@@ -11,7 +11,7 @@ from bursar.functions.numbers import decimal_total, or_zero, total
 from bursar.functions.quotes import is_executed, signed
 from bursar.operators.runs import snapshot_calendar
 from bursar.plans.components import connected_components
-from bursar.plans.joins import join_lookup, join_periods
+from bursar.plans.joins import in_crowded_bucket, join_lookup, join_periods
 from bursar.plans.ordered import Ordering, calendar_window
 from bursar.plans.small import broadcast_if_small, pin, restrict
 from bursar.session import materialize
@@ -49,7 +49,7 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The steps between an account's successive balances that differ from what the ledger booked meanwhile.
 
     The ledger is first summed per interval between snapshots, so the busiest account's window is no longer
-    than the quietest one's.
+    than the quietest one's. Positions are shuffled only for that window, whose order also shows their repeats.
     """
     cutoffs = pin(snapshot_calendar(positions).select("epoch", F.col("snapshot_ts").alias("cutoff")).dropna())
     in_time = calendar_window("cutoff", "epoch")
@@ -60,17 +60,15 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
         join_periods(named, F.col("booked_at"), intervals, F.col("since"), F.col("cutoff"), "end")
         .groupBy(*_BOOK, "cutoff")
         .agg(F.sum("quantity").alias("quantity"))
+        .repartition(*_BOOK)
     )
-    balances = (
-        positions.where(present(*_BOOK, "current_quantity"))
-        .groupBy(*_BOOK, "epoch")
-        .agg(F.max("current_quantity").alias("balance"))
-        .join(broadcast_if_small(cutoffs), "epoch")
-    )
+    # The union keeps the partitioning that both sides share, so neither is shuffled with the other's columns.
+    balances = _reported_balances(positions).repartition(*_BOOK).join(broadcast_if_small(cutoffs), "epoch")
     per_book = Window.partitionBy(*_BOOK)
-    bookings_first = per_book.orderBy("cutoff", "epoch")
+    bookings_first = per_book.orderBy("cutoff", "epoch", "balance")
     # As long as the times rise with the epochs, both windows can share one sort.
     by_epoch = bookings_first if intervals.where("out_of_order").isEmpty() else per_book.orderBy("epoch")
+    is_largest = ~F.col("epoch").eqNullSafe(F.lead("epoch").over(bookings_first))
     so_far = bookings_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # One spare digit keeps the full scale when two of these totals are subtracted.
     to_date = F.sum("quantity").over(so_far).cast("decimal(37,12)")
@@ -79,8 +77,8 @@ def position_tieout(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     booked = F.when(moved_forward, F.col("to_date") - booked_before).cast("double")
     return (
         balances.unionByName(bookings, allowMissingColumns=True)
-        .withColumn("to_date", to_date)
-        .where(present("epoch"))
+        .withColumns({"to_date": to_date, "is_largest": is_largest})
+        .where(present("epoch") & F.col("is_largest"))
         .select(
             *_BOOK,
             "epoch",
@@ -141,3 +139,12 @@ def transfer_groups(ledger: DataFrame, positions: DataFrame, desk: Desk = DEFAUL
         .agg(F.min("account").alias("group_name"), F.count("*").alias("group_size"), total("gap").alias("group_gap"))
     )
     return join_lookup(members, groups, ["component"]).drop("component")
+
+
+def _reported_balances(positions: DataFrame) -> DataFrame:
+    """The known balances with their repeats. Where those could overload a task, only each epoch's largest is left."""
+    known = positions.where(present(*_BOOK, "current_quantity"))
+    reported = known.select(*_BOOK, "epoch", F.col("current_quantity").alias("balance"))
+    crowded = in_crowded_bucket(reported, _BOOK)
+    largest = reported.where(crowded).groupBy(*_BOOK, "epoch").agg(F.max("balance").alias("balance"))
+    return reported.where(~crowded).unionByName(largest)

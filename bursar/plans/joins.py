@@ -16,6 +16,7 @@ from bursar.plans.ordered import Ordering
 
 _SLOTS_PER_PERIOD = 4
 _LANES_PER_TASK = 4
+_BUCKETS_PER_TASK = 32
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,6 +42,17 @@ def crowded_keys(counts: DataFrame, keys: Sequence[str], uses: str) -> DataFrame
     return small.pin(sized.where("_lanes > 1").groupBy("_crowd").agg(F.max("_lanes").alias("_lanes")))
 
 
+def in_crowded_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether one of the `rows` has one of the `crowded_keys`, or shares a hash bucket with one.
+
+    The rows are counted per bucket and not per key, so the count shuffles little however many keys there are.
+    """
+    buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    crowded = crowded_keys(small.pin(rows.groupBy(bucket.alias("_bucket")).count()), ["_bucket"], "count")
+    return F.xxhash64(bucket).isin([row["_crowd"] for row in crowded.collect()])
+
+
 def join_in_lanes(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: Sequence[str], how: str
 ) -> DataFrame:

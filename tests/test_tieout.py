@@ -7,9 +7,11 @@ import re
 
 import pytest
 
+from bursar.plans import small
 from bursar.queries.catalog import QUERIES, sql_definition
 from tests.builders import at, numbered, records, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
+from tests.metrics import rows_shuffled
 
 TIEOUT = QUERIES["ledger_position_tieout"]
 POSITION = "epoch snapshot_ts account asset current_quantity"
@@ -26,8 +28,12 @@ def steady_positions():
     return [(epoch, time, wallet, "BTC", epoch) for epoch, time in CALENDARS["rising"].items() for wallet in WALLETS]
 
 
+@pytest.mark.parametrize("max_rows", [small.MAX_ROWS, 2], ids=["broadcast", "shuffled"])
 @pytest.mark.parametrize("calendar", CALENDARS)
-def test_repeated_missing_and_null_rows_give_what_the_definition_gives(spark, tmp_path, calendar):
+def test_repeated_missing_and_null_rows_give_what_the_definition_gives(
+    spark, tmp_path, monkeypatch, calendar, max_rows
+):
+    monkeypatch.setattr(small, "MAX_ROWS", max_rows)
     # The rows are made up, with deliberate repeats, gaps and unusable quantities.
     dice = random.Random(4)
     books = [*((wallet, "BTC") for wallet in WALLETS), (None, "BTC"), ("wallet 1", None)]
@@ -48,3 +54,19 @@ def test_snapshots_in_time_order_are_sorted_once(spark, tmp_path):
     folder = write_tables(tmp_path, positions=records(POSITION, *steady_positions()))
     plan = TIEOUT(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_positions_are_shuffled_once(spark, tmp_path):
+    held = steady_positions()
+    folder = write_tables(tmp_path, positions=records(POSITION, *held))
+    assert rows_shuffled(spark, lambda: rows_of(TIEOUT(spark, str(folder)))) < 1.2 * len(held)
+
+
+def test_the_repeats_of_a_crowded_account_and_asset_are_not_shuffled(spark, tmp_path):
+    held = steady_positions()
+    repeats = [(epoch, at(epoch), "SI", "USDT", epoch * n) for epoch in (1, 2, 3) for n in range(1000)]
+    moved = [(at(2), "SI", "USDT", 1)] * 999
+    ledger = numbered("mutation_id", records(MOVEMENT, *moved))
+    folder = write_tables(tmp_path, positions=records(POSITION, *held, *repeats), ledger_mutations=ledger)
+    assert rows_shuffled(spark, lambda: rows_of(TIEOUT(spark, str(folder)))) < 1.2 * len(held)
+    assert rows_of(TIEOUT(spark, str(folder)).where("account = 'SI'")) == [("SI", "USDT", 3, 2, 999, 0, 999)]
