ledger_position_tieout: keep redelivered snapshots out of the sort

Symptom: Positions were shuffled twice. Shuffling them only once let the copies of redelivered snapshots reach the window's sort, whose memory then grew with every copy.
Evidence: On the 0.09 GB input the two-shuffle plan wrote and read 132 MB and the one-shuffle plan 71 MB, but the latter reduced repeats only for unusually large keys and missed evenly spread ones.
Fix: The existing count per hash bucket also estimates distinct rows, over fewer buckets. Buckets with many repeats are reduced to each epoch's largest balance first; all others are still shuffled once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 408 -> 413 s, shuffle 1.45 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.42 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 84 MB; at 6 GB of input CPU 1667 -> 1316 s, shuffle 8.74 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.55 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 456 -> 438 s, shuffle 1.21 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.58 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 84 MB.

@@ -145,6 +145,6 @@ def _reported_balances(positions: DataFrame) -> DataFrame:
     """The known balances with their repeats. Where those could overload a task, only each epoch's largest is left."""
     known = positions.where(present(*_BOOK, "current_quantity"))
     reported = known.select(*_BOOK, "epoch", F.col("current_quantity").alias("balance"))
-    crowded = in_crowded_bucket(reported, _BOOK)
+    crowded = in_crowded_bucket(reported, _BOOK, once_per="epoch")
     largest = reported.where(crowded).groupBy(*_BOOK, "epoch").agg(F.max("balance").alias("balance"))
     return reported.where(~crowded).unionByName(largest)

@@ -16,7 +16,8 @@ from bursar.plans.ordered import Ordering
 
 _SLOTS_PER_PERIOD = 4
 _LANES_PER_TASK = 4
-_BUCKETS_PER_TASK = 32
+_BUCKETS_PER_TASK = 8
+_MAX_MEAN_COPIES = 1.5
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,15 +43,19 @@ def crowded_keys(counts: DataFrame, keys: Sequence[str], uses: str) -> DataFrame
     return small.pin(sized.where("_lanes > 1").groupBy("_crowd").agg(F.max("_lanes").alias("_lanes")))
 
 
-def in_crowded_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether one of the `rows` has one of the `crowded_keys`, or shares a hash bucket with one.
+def in_crowded_bucket(rows: DataFrame, keys: Sequence[str], once_per: str) -> Column:
+    """Whether the hash bucket of a row's key holds one of the `crowded_keys`, or many repeated `rows`.
 
-    The rows are counted per bucket and not per key, so the count shuffles little however many keys there are.
+    A row is a repeat if its key occurs more than `once_per` value of that column. Repeats are estimated, so the answer
+    may choose a plan but never a result. Counting per bucket shuffles little however many keys there are.
     """
     buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    crowded = crowded_keys(small.pin(rows.groupBy(bucket.alias("_bucket")).count()), ["_bucket"], "count")
-    return F.xxhash64(bucket).isin([row["_crowd"] for row in crowded.collect()])
+    distinct = F.approx_count_distinct(F.xxhash64(*keys, once_per), rsd=0.1).alias("_distinct")
+    sizes = small.pin(rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"), distinct))
+    large = crowded_keys(sizes, ["_bucket"], "_rows").select("_crowd")
+    repeated = sizes.where(F.col("_rows") > _MAX_MEAN_COPIES * F.col("_distinct")).select(F.xxhash64("_bucket"))
+    return F.xxhash64(bucket).isin([row["_crowd"] for row in large.union(repeated).collect()])
 
 
 def join_in_lanes(

@@ -70,3 +70,24 @@ def test_the_repeats_of_a_crowded_account_and_asset_are_not_shuffled(spark, tmp_
     folder = write_tables(tmp_path, positions=records(POSITION, *held, *repeats), ledger_mutations=ledger)
     assert rows_shuffled(spark, lambda: rows_of(TIEOUT(spark, str(folder)))) < 1.2 * len(held)
     assert rows_of(TIEOUT(spark, str(folder)).where("account = 'SI'")) == [("SI", "USDT", 3, 2, 999, 0, 999)]
+
+
+def test_snapshots_delivered_many_times_are_reduced_before_the_window(spark, tmp_path):
+    # The rows are made up: every snapshot arrives five times, with another quantity each time.
+    held = steady_positions()
+    delivered = [(*row, quantity * n) for n in (2, 5, 1, 5, 3) for *row, quantity in held]
+    folder = write_tables(tmp_path, positions=records(POSITION, *delivered))
+    assert rows_shuffled(spark, lambda: rows_of(TIEOUT(spark, str(folder)))) < 2.2 * len(held)
+    assert_matches_sql(TIEOUT(spark, str(folder)), sql_definition(TIEOUT), folder)
+
+
+def test_movements_meet_their_balances_when_small_partitions_are_merged(spark, tmp_path):
+    merging = spark.newSession()
+    merging.conf.set("spark.sql.shuffle.partitions", "16")
+    merging.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    merging.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    merging.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "3k")
+    moved = [(at(2), wallet, "BTC", n) for n, wallet in enumerate(WALLETS)]
+    ledger = numbered("mutation_id", records(MOVEMENT, *moved))
+    folder = write_tables(tmp_path, positions=records(POSITION, *steady_positions()), ledger_mutations=ledger)
+    assert_matches_sql(TIEOUT(merging, str(folder)), sql_definition(TIEOUT), folder)
